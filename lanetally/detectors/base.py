@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.functions.reasons import anomaly_reason
-from lanetally.operators.lookup import join_lookup
+from lanetally.operators.lookup import as_lookup
 
 ANOMALY_QUANTILE = 0.99
 
@@ -51,7 +51,7 @@ class Detection:
         hidden = {name: f"_unit_{name}" for name in self.keys}
         lookup = verdicts.select(*self.keys, "anomaly_score", "flagged").withColumnsRenamed(hidden)
         keyed = self.rows.withColumns({hidden[name]: key for name, key in self.keys.items()})
-        return join_lookup(keyed, lookup, list(hidden.values()), how)
+        return keyed.join(as_lookup(lookup), list(hidden.values()), how)
 
 
 class Detector(Protocol):

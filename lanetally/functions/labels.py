@@ -15,7 +15,9 @@ _WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 def strip(text: Column) -> Column:
     """Remove outer whitespace, including the tabs, line ends and no-break spaces that ``trim`` leaves."""
-    return F.btrim(text, F.lit(_WHITESPACE))
+    # Trimming by a set of characters is slow, and nearly all values begin and end in plain ASCII.
+    plain = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(plain, text).otherwise(F.btrim(text, F.lit(_WHITESPACE)))
 
 
 def or_unnamed(text: Column | str) -> Column:
@@ -25,8 +27,9 @@ def or_unnamed(text: Column | str) -> Column:
 
 def device_identity(host: str, port: str) -> Column:
     """``host:port``, or the host alone when the port is null, blank or the text ``nan``."""
-    real_port = F.nullif(strip(F.nullif(F.col(port), F.lit("nan"))), F.lit(""))
-    return F.concat_ws(":", strip(or_unnamed(host)), real_port)
+    stripped_port = strip(F.col(port))
+    real_port = F.when((F.col(port) != "nan") & (stripped_port != ""), stripped_port)
+    return F.concat_ws(":", or_unnamed(strip(F.col(host))), real_port)
 
 
 def movement_label(origin: str, destination: str) -> Column:

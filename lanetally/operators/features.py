@@ -38,5 +38,5 @@ def count_or_zero() -> Column:
 
 
 def total_count() -> Column:
-    """The aggregate that sums counts, as ``total_count``."""
-    return F.sum(count_or_zero()).alias("total_count")
+    """The aggregate that sums counts, as ``total_count``; 0 if all are missing."""
+    return F.coalesce(F.sum("vehicle_count"), F.lit(0)).alias("total_count")

@@ -10,7 +10,7 @@ from lanetally.functions.labels import UNNAMED, or_unnamed
 from lanetally.operators.components import TASK_EDGES, connected_components
 from lanetally.operators.features import count_or_zero
 from lanetally.operators.intervals import with_run_start
-from lanetally.operators.lookup import join_lookup
+from lanetally.operators.lookup import as_lookup
 from lanetally.operators.numbering import number_rows
 from lanetally.operators.series import explode_range
 from lanetally.runtime import materialize
@@ -89,7 +89,7 @@ def contributors(scored: DataFrame, rows: DataFrame, group_by: str, how_many: in
 
     readings = rows.withColumns({"series": F.col(group_by), "slot": slot_of("start_time")}).withColumn("phase", phase)
     by_device = materialize(
-        join_lookup(readings, flagged.drop("slot").distinct(), time_of_day)
+        readings.join(as_lookup(flagged.drop("slot").distinct()), time_of_day)
         .groupBy(*time_of_day, "days", "slot", or_unnamed("device_id").alias("device_id"))
         .agg(F.sum(count_or_zero()).alias("device_count"))
     )

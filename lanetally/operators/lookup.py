@@ -1,37 +1,36 @@
-"""Joining a large table to a derived one whose size is not known beforehand."""
+"""Preparing a derived table of unknown size for a join with a large one."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from lanetally.runtime import materialize_measuring
 
 _FIELD_BYTES = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, after computing and measuring the lookup.
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Compute and measure ``frame``, and hint how it should be joined as the right side.
 
-    If it is within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and ``rows`` are never shuffled;
-    left to itself, Spark would learn the size only once that shuffle is under way. A larger lookup gets a
-    sort-merge join, in which adaptive execution splits the hot keys.
+    Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, so the left side is never shuffled; left
+    to itself, Spark would learn the size only once that shuffle is under way. A larger one gets a sort-merge
+    join, in which adaptive execution splits the left side's hot keys.
     """
-    lookup, measured = materialize_measuring(lookup, size=F.sum(_row_bytes(lookup)))
-    fits = (measured["size"] or 0) <= _broadcast_limit(rows.sparkSession)
-    return rows.join(lookup.hint("broadcast" if fits else "merge"), list(keys), how)
+    frame, measured = materialize_measuring(frame, size=F.sum(_row_bytes(frame)))
+    fits = (measured["size"] or 0) <= _broadcast_limit(frame.sparkSession)
+    return frame.hint("broadcast" if fits else "merge")
 
 
 def _row_bytes(frame: DataFrame) -> Column:
     if not all(isinstance(field.dataType, AtomicType) for field in frame.schema):
         raise TypeError("only a lookup of plain columns can be measured")
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
+    varying = [field.name for field in frame.schema if isinstance(field.dataType, StringType | BinaryType)]
     fixed = F.lit(_FIELD_BYTES * len(frame.columns)).cast("long")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), fixed)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import MINUTES_PER_DAY, minutes, wall_clock
-from lanetally.operators.repeats import first_copies, later_copies
+from lanetally.operators.lookup import as_lookup
+from lanetally.operators.repeats import with_copies
 from lanetally.operators.rollup import feed_readings, roll_up, unusable_counts
-from lanetally.runtime import concurrently, materialize, materialize_measuring
+from lanetally.runtime import concurrently, materialize_measuring
 from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, VALUE_COLUMNS
 from lanetally.sources.feeds import Feeds
 from lanetally.sources.store import VersionedTable, Warehouse, day_key, write_files
@@ -30,14 +31,14 @@ INCREMENTAL_SCHEMA = (
 def upsert_by_grain(table: VersionedTable, fresh: DataFrame) -> DataFrame:
     """Let each fresh count replace all stored rows of its grain; only the days it touches are rewritten.
 
-    A replacing row inherits the lowest of their ids. Returns the grains that were written.
+    A replacing row inherits the lowest of their ids. Returns those ids.
     """
     fresh, measured = materialize_measuring(fresh, days=F.collect_set(day_key("start_time")))
     stored = table.read(measured["days"])
-    changes = fresh.join(stored.groupBy(*GRAIN).agg(F.min("id").alias("id")), GRAIN, "left")
-    untouched = stored.join(fresh, GRAIN, "left_anti")
-    table.replace_days(untouched.unionByName(changes, allowMissingColumns=True), measured["days"])
-    return fresh.select(*GRAIN)
+    matched = as_lookup(stored.groupBy(*GRAIN).agg(F.min("id").alias("id")).join(fresh, GRAIN, "left_semi"))
+    untouched, changed = stored.join(matched, GRAIN, "left_anti"), fresh.join(matched, GRAIN, "left")
+    table.replace_days(untouched.unionByName(changed, allowMissingColumns=True), measured["days"])
+    return matched.select("id")
 
 
 def load_new_days(feeds: Feeds, table: VersionedTable, quarantine: VersionedTable, through: str | date | None) -> None:
@@ -86,13 +87,12 @@ def compact(table: VersionedTable, removed: VersionedTable) -> DataFrame:
 
     The repeats are saved to ``removed`` first, once per table version, so a stop in between loses nothing.
     """
-    rows = table.read()
-    firsts = materialize(first_copies(rows, VALUE_COLUMNS))
+    rows, first = with_copies(table.read(), VALUE_COLUMNS), F.col("id") == F.col("first_id")
     if removed.marks.get(COMPACTED_VERSION) != table.version:
-        removed.append(later_copies(rows, firsts), {COMPACTED_VERSION: table.version})
-    kept = table.replace(rows.join(removed.read_last_written(), "id", "left_anti"))
+        removed.append(rows.where(~first), {COMPACTED_VERSION: table.version})
+    kept = table.replace(rows.where(first))
     log.info("compaction kept %d rows", kept)
-    return firsts.select(*COUNT_COLUMNS, "copies")
+    return rows.where(first).select(*COUNT_COLUMNS, "copies")
 
 
 def merge_report(stored: VersionedTable, flagged: DataFrame, run: int) -> None:

@@ -87,11 +87,13 @@ def peak_hours(buckets: DataFrame) -> DataFrame:
     Days are not filled in. Besides the hours that hold a bucket, only two kinds can be the earliest best:
     the day's first, and one that starts just after a bucket with a negative total.
     """
-    midnight = F.col("slot") - F.pmod("slot", F.lit(SLOTS_PER_DAY))
+    days = buckets.withColumn("midnight", F.col("slot") - F.pmod("slot", F.lit(SLOTS_PER_DAY)))
+    midnight = F.col("midnight")
     earliest = F.greatest(F.col("slot") - (SLOTS_PER_HOUR - 1), midnight)
     latest = F.least(F.col("slot") + (F.col("total_count") < 0).cast("int"), midnight + SLOTS_PER_DAY - SLOTS_PER_HOUR)
-    starts = F.array_union(F.sequence(earliest, latest), F.array(midnight))
-    candidates = buckets.select("*", midnight.alias("midnight"), F.explode(starts).alias("start"))
+    starts = F.sequence(earliest, latest)
+    starts = F.when(earliest > midnight, F.array_append(starts, midnight)).otherwise(starts)
+    candidates = days.repartition("series", "midnight").withColumn("start", F.explode(starts))
 
     within_hour = (F.col("slot") - F.col("start")).between(0, SLOTS_PER_HOUR - 1)
     hours = candidates.groupBy("series", "midnight", "start").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanetally.functions.clock import slot_of
 from lanetally.functions.reasons import WEATHER
 from lanetally.operators.features import total_count
-from lanetally.operators.lookup import join_lookup
+from lanetally.operators.lookup import as_lookup
 
 WEATHER_SCHEMA = (
     "device_id string, observed_at timestamp_ntz, rain_mm double, snow_cm double, wind_kmh double, visibility_m double"
@@ -38,12 +38,8 @@ class BadWeather:
 def explain_by_weather(report: DataFrame, weather: DataFrame, limits: BadWeather = BadWeather()) -> DataFrame:
     """Change the reason to ``weather`` where bad weather was observed at the row's device in the same hour."""
     bad_hours = weather.where(limits.observed()).select("device_id", slot_of("observed_at", 60).alias("clock_hour"))
-    joined = join_lookup(
-        report.withColumn("clock_hour", slot_of("start_time", 60)),
-        bad_hours.distinct().withColumn("weather", F.lit(WEATHER)),
-        ["device_id", "clock_hour"],
-        "left",
-    )
+    bad_hours = as_lookup(bad_hours.distinct().withColumn("weather", F.lit(WEATHER)))
+    joined = report.withColumn("clock_hour", slot_of("start_time", 60)).join(bad_hours, ["device_id", "clock_hour"], "left")
     return joined.withColumn("reason", F.coalesce("weather", "reason")).select(*report.columns)
 
 

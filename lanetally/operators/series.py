@@ -18,9 +18,11 @@ _SEQUENCE_LIMIT = 4096
 
 def bucket_totals(rows: DataFrame, group_by: str, step_minutes: int = STEP_MINUTES) -> DataFrame:
     """Sum rows per group and bucket. Rows without a group or a time belong to no series."""
+    # With columns that cannot be null, Spark infers no filters on them, so all users of the result share one scan.
+    slot = F.coalesce(slot_of("start_time", step_minutes), F.lit(0))
     return (
         rows.where(F.col(group_by).isNotNull() & F.col("start_time").isNotNull())
-        .groupBy(F.col(group_by).alias("series"), slot_of("start_time", step_minutes).alias("slot"))
+        .groupBy(F.col(group_by).alias("series"), slot.alias("slot"))
         .agg(total_count(), F.count("*").alias("stored_rows"))
     )
 

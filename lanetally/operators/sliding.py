@@ -31,6 +31,19 @@ class WindowFunction(NamedTuple):
     apply: Callable[[np.ndarray], np.ndarray]
 
 
+class WindowBatch(NamedTuple):
+    """Some points, and the sorted ``values`` around them in which each point has its ``place``."""
+
+    points: pa.RecordBatch
+    values: np.ndarray
+    place: np.ndarray
+
+    def full_windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the points end a full window, and a matrix with those windows as its rows."""
+        full = self.points["position"].to_numpy() >= width
+        return full, sliding_window_view(self.values, width)[self.place[full] - (width - 1)]
+
+
 def min_max_scaled(value: Column, lowest: Column, highest: Column) -> Column:
     """``value`` on a scale from ``lowest`` (0) to ``highest`` (1); 0 if those are equal."""
     low = lowest.cast("double")
@@ -71,14 +84,14 @@ def apply_to_windows(points: DataFrame, functions: Mapping[str, WindowFunction])
     kept = [field for field in points.schema if field.name != "value"]
     kept_names = [field.name for field in kept]
 
-    def evaluate(batches: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for batch, windows in batches:
-            result = batch.select(kept_names)
+    def evaluate(batches: Iterator[WindowBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            result = batch.points.select(kept_names)
             for name, (width, apply) in functions.items():
-                full = batch["position"].to_numpy() >= width
+                full, windows = batch.full_windows(width)
                 values = np.zeros(len(full))
-                if full.any():
-                    values[full] = one_result_each(apply, windows[full, widest - width :])
+                if len(windows):
+                    values[full] = one_result_each(apply, windows)
                 result = result.append_column(name, pa.array(values, mask=~full))
             yield result
 
@@ -88,22 +101,19 @@ def apply_to_windows(points: DataFrame, functions: Mapping[str, WindowFunction])
 def map_windows(
     points: DataFrame,
     width: int,
-    function: Callable[[Iterator[tuple[pa.RecordBatch, np.ndarray]]], Iterator[pa.RecordBatch]],
+    function: Callable[[Iterator[WindowBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Like ``mapInArrow``, but each batch of points comes with the matrix of the windows ending at them.
-
-    Only the last ``position`` values of a window belong to its series.
-    """
+    """Like ``mapInArrow``, but each batch can give the windows of up to ``width`` values that end at its points."""
 
-    def with_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    def with_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[WindowBatch]:
         earlier = np.zeros(width - 1)
         for batch in batches:
             values = np.concatenate([earlier, batch["value"].to_numpy()])
             earlier = values[len(batch) :]
             own = batch["own"].to_numpy(zero_copy_only=False)
             if own.any():
-                yield batch.filter(own), sliding_window_view(values, width)[own]
+                yield WindowBatch(batch.filter(own), values, np.flatnonzero(own) + (width - 1))
 
     tasks = task_count(points.sparkSession)
     in_turn = F.pmod(F.hash("series") + F.col("block"), F.lit(tasks)).cast("int")

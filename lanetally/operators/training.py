@@ -18,7 +18,7 @@ from lanetally.models import lstm_gradient, transformer
 from lanetally.models.forecasters import CONTEXT_LENGTH, LinearForecaster, ordinary_peak
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.weights import Gradient, Weights, descend, unflatten
-from lanetally.operators.sliding import map_windows
+from lanetally.operators.sliding import WindowBatch, map_windows
 from lanetally.runtime import materialize, task_count
 
 SEED = 42
@@ -34,8 +34,8 @@ def forecast_examples(series: DataFrame, context_length: int = CONTEXT_LENGTH) -
     points = materialize(series.select("series", "position", F.col("total_count").cast("double").alias("value")))
 
     def add_up(fold: Fold) -> np.ndarray:
-        def run(batches: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-            yield _as_rows(fold(windows[batch["position"].to_numpy() > context_length] for batch, windows in batches))
+        def run(batches: Iterator[WindowBatch]) -> Iterator[pa.RecordBatch]:
+            yield _as_rows(fold(batch.full_windows(context_length + 1)[1] for batch in batches))
 
         return _sum_of_vectors(map_windows(points, context_length + 1, run, _VECTOR_SCHEMA))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.operators.rollup import feed_readings, roll_up, unusable_counts
-from lanetally.runtime import concurrently
+from lanetally.runtime import concurrently, materialize
 from lanetally.sources.counts import GRAIN
 from lanetally.sources.exports import bad_lines, check_headers, parse_lines, read_exports, rejected_files, typed_rows
 from lanetally.sources.feeds import LAYOUTS, Feeds
@@ -33,7 +33,7 @@ def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_line_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store each line of the accepted files as a typed feed row or as a bad line; returns the bad lines."""
     warehouse = Warehouse(spark, output_dir)
-    lines = parse_lines(check_headers(read_exports(spark, data_dir)))
+    lines = materialize(parse_lines(check_headers(read_exports(spark, data_dir))))
     tables = {BAD_LINES: bad_lines(lines)} | {f"export_{feed.name}_rows": typed_rows(lines, feed) for feed in LAYOUTS}
     return concurrently(spark, *(partial(warehouse.save, name, rows) for name, rows in tables.items()))[0]
 
@@ -42,7 +42,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Store and return the 15-minute counts of all files, setting aside every file and line not counted."""
     warehouse = Warehouse(spark, output_dir)
     files = check_headers(read_exports(spark, data_dir))
-    lines = parse_lines(files)
+    lines = materialize(parse_lines(files))
     feeds = Feeds(*(typed_rows(lines, layout) for layout in LAYOUTS))
     table = warehouse.table("export_counts", by_day_of="start_time")
     concurrently(

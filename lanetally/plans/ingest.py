@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import MINUTES_PER_DAY, minutes, wall_clock
-from lanetally.operators.loading import from_pooled_feeds, load_sources, load_unfinished_sources, outcome_table
+from lanetally.operators.loading import load_sources, load_unfinished_sources, outcome_table
 from lanetally.operators.merging import INCREMENTAL_SCHEMA, load_new_days, upsert_by_grain
 from lanetally.operators.rollup import feed_readings, gate_readings, od_readings, roll_up, unusable_counts
 from lanetally.runtime import concurrently
-from lanetally.sources.counts import COUNT_COLUMNS, COUNT_TABLE, GRAIN, VALUE_COLUMNS, count_table, working_copy
-from lanetally.sources.feeds import GATE, LAYOUTS, OD, Feeds, read_feed, read_feeds
+from lanetally.sources.counts import COUNT_COLUMNS, COUNT_TABLE, VALUE_COLUMNS, count_table, working_copy
+from lanetally.sources.feeds import GATE, LAYOUTS, OD, Feeds, from_pooled_feeds, read_feed, read_feeds
 from lanetally.sources.jdbc import (
     CountsRefused,
     Database,
@@ -154,10 +154,10 @@ def ingest_upsert_by_grain(spark: SparkSession, data_dir: str, *, output_dir: st
         lambda: quarantine_unusable_counts(feeds.od, warehouse),
     )
     first_new_id = table.next_id()
-    changes = upsert_by_grain(table, roll_up(feed_readings(feeds), apart=[]))
-    merged = table.read().join(changes.withColumn("changed", F.lit(True)), GRAIN, "left")
+    updated = upsert_by_grain(table, roll_up(feed_readings(feeds), apart=[]))
+    merged = table.read().join(updated.withColumn("updated", F.lit(True)), "id", "left")
     inserted = F.col("id") >= first_new_id
-    outcome = F.when(inserted, "inserted").when(F.col("changed"), "updated").otherwise("kept")
+    outcome = F.when(inserted, "inserted").when(F.col("updated"), "updated").otherwise("kept")
     return merged.select(*VALUE_COLUMNS, outcome.alias("outcome"), F.when(~inserted, F.col("id")).alias("old_id"))
 
 

@@ -112,11 +112,12 @@ def forest_anomaly_report(spark: SparkSession, data_dir: str, *, output_dir: str
     The flagged rows are stored whole as the report; all rows' scores are returned.
     """
     rows = prepared_counts(spark, data_dir)
-    detection = IsolationForest.fit(rows).detect(rows)
-    store = partial(store_report, detection, Warehouse(spark, output_dir), "isolation_forest_report")
-    scored, _ = concurrently(spark, detection.scored, store)
-    reason = F.when(F.col("label") == 1, anomaly_reason())
-    return scored.select("id", "vehicle_count", "anomaly_score", "label", reason.alias("reason"))
+    flagged = F.col("label") == 1
+    scored = IsolationForest.fit(rows).detect(rows).scored().withColumn("reason", F.when(flagged, anomaly_reason()))
+    report = Warehouse(spark, output_dir).table("isolation_forest_report")
+    flagged_rows = report.replace(scored.where(flagged).drop("label"))
+    log.info("%s: %d rows flagged", report.path, flagged_rows)
+    return scored.select("id", "vehicle_count", "anomaly_score", "label", "reason")
 
 
 def report_both_groupings(

@@ -89,11 +89,10 @@ def read_counts(
     """
     stored = Warehouse(spark, data_dir).table(table)
     if stored.version:
-        days = stored.days(_day(start), _day(end)) if start or end else None
-        counts = stored.read(days).select(*COUNT_COLUMNS)
+        counts = stored.read_span(_day(start), _day(end)) if start or end else stored.read()
     else:
-        counts = spark.read.schema(ddl(COUNT_COLUMNS)).parquet(f"{data_dir}/{table}.parquet").select(*COUNT_COLUMNS)
-    return filter_counts(counts, category, start, end)
+        counts = spark.read.schema(ddl(COUNT_COLUMNS)).parquet(f"{data_dir}/{table}.parquet")
+    return filter_counts(counts.select(*COUNT_COLUMNS), category, start, end)
 
 
 def working_copy(data_dir: str, warehouse: Warehouse, name: str = COUNT_TABLE, by_day: bool = False) -> VersionedTable:

@@ -10,14 +10,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetally.runtime import task_count
 from lanetally.sources.feeds import LAYOUTS, OD, FeedLayout
 
 EXPORT_SCHEMA = "export_id bigint, source_name string, feed string, body string"
 SEPARATOR = ";"
 
+# Lines are parsed in pages of this many, so that one huge file is shared between tasks.
+PAGE_LINES = 1000
+
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?\z"
 _DECIMAL = r"\A-?\d+(\.\d+)?\z"
 
+# The columns that a file of either feed can hold, and how each type must be written.
+_COLUMN_TYPES = {name: layout.columns[name] for layout in LAYOUTS for name in layout.sensor_columns}
+_PATTERNS = {"timestamp_ntz": _TIME, "double": _DECIMAL}
+_HEADER_NAMES = {ours: theirs for layout in LAYOUTS for theirs, ours in layout.aliases.items()}
+
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered file."""
@@ -27,59 +36,47 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_headers(exports: DataFrame) -> DataFrame:
     """Add each file's ``lines``, its normalised ``header``, what is wrong with that, and ``accepted``."""
     body = F.replace(F.coalesce("body", F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    header = F.split(F.translate(F.lower(F.col("lines")[0]), " ", "_"), SEPARATOR)
-    needed = _by_feed(lambda layout: F.lit(sorted(_header_name(layout, name) for name in layout.needed)))
-
-    def needed_names(test: Callable[[Column], Column]) -> Column:
-        failing = F.filter(needed, lambda name: test(F.size(F.filter("header", lambda found: found == name))))
-        return F.concat_ws(",", failing)
-
-    return (
-        exports.withColumn("lines", F.split(body, "\n"))
-        .withColumn("header", header)
-        .withColumn("missing_columns", needed_names(lambda times: times == 0))
-        .withColumn("repeated_columns", needed_names(lambda times: times > 1))
-        .withColumn("accepted", needed.isNotNull() & (F.concat("missing_columns", "repeated_columns") == ""))
-    )
+    header = F.split(F.translate(F.lower(F.substring_index(body, "\n", 1)), " ", "_"), SEPARATOR)
+    needed = _by_feed(lambda layout: F.lit(sorted(_HEADER_NAMES.get(name, name) for name in layout.needed)))
+    repeated = F.filter(needed, lambda name: F.size("header") - F.size(F.array_remove("header", name)) > 1)
+    findings = {
+        "missing_columns": F.concat_ws(",", F.array_except(needed, "header")),
+        "repeated_columns": F.concat_ws(",", repeated),
+    }
+    files = exports.withColumns({"lines": F.split(body, "\n"), "header": header}).withColumns(findings)
+    return files.withColumn("accepted", needed.isNotNull() & (F.concat(*findings) == ""))
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty data line of the accepted files, with its ``fields`` and first ``problem``.
+    """One row per non-empty data line of the accepted files, with its typed values and first ``problem``.
 
-    A file's lines carry only the places of the known columns, not its whole header.
+    Only a line with a problem keeps its ``line_text``. Materialize the result before filtering it, or Spark
+    parses each line again for every condition.
     """
-    names = dict.fromkeys(name for layout in LAYOUTS for name in _file_columns(layout))
-    places = [
-        _by_feed(lambda layout, name=name: F.array_position("header", _header_name(layout, name)) - 1)
-        .cast("int")
-        .alias(name)
-        for name in names
-    ]
-    lines = (
-        files.where("accepted")
-        .withColumns({"place": F.struct(*places), "width": F.size("header")})
-        .select("export_id", "source_name", "feed", "place", "width", F.posexplode("lines").alias("index", "line_text"))
-        .where((F.col("index") > 0) & (F.col("line_text") != ""))
-        .withColumns({"line_number": F.col("index") + 1, "fields": F.split("line_text", SEPARATOR)})
-    )
-    start = _by_feed(lambda layout: _field(layout.start))
+    lines = _data_lines(files.where("accepted")).withColumn("fields", F.split("line_text", SEPARATOR))
+    fields = {name: F.nullif(F.get("fields", F.col(f"place.{name}")), F.lit("")) for name in _COLUMN_TYPES}
+    values = {name: _parsed(name, kind) for name, kind in _COLUMN_TYPES.items()}
     problem = (
         F.when(F.size("fields") != F.col("width"), "field_count")
-        .when(_field("category").isNull(), "no_category")
-        .when(start.isNull(), "no_start")
-        .when(_parse_time(start).isNull(), "bad_start")
-        .when((F.col("feed") == OD.name) & _parse_count(_field("vehicle_count")).isNull(), "bad_count")
+        .when(F.col("category").isNull(), "no_category")
+        .when(F.col("start_text").isNull(), "no_start")
+        .when(_by_feed(lambda layout: F.col(layout.start)).isNull(), "bad_start")
+        .when((F.col("feed") == OD.name) & F.col("vehicle_count").isNull(), "bad_count")
+    )
+    return (
+        lines.withColumns(fields)
+        .withColumns({"start_text": _by_feed(lambda layout: F.col(layout.start)), **values})
+        .withColumn("problem", problem)
+        .withColumn("line_text", F.when(F.col("problem").isNotNull(), F.col("line_text")))
+        .select("export_id", "source_name", "feed", "line_number", "problem", "line_text", *values)
     )
-    return lines.withColumn("problem", problem)
 
 
 def typed_rows(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     """One feed's sound lines in that feed's layout, each with the file and line it came from."""
-    parsers = {"string": lambda text: text, "timestamp_ntz": _parse_time, "double": _parse_count}
-    values = [parsers[layout.columns[name]](_field(name)).alias(name) for name in _file_columns(layout)]
     sound = lines.where((F.col("feed") == layout.name) & F.col("problem").isNull())
     not_recorded = F.lit(None).cast("timestamp_ntz").alias("received_at")
-    return sound.select("export_id", "line_number", *values, "source_name", not_recorded)
+    return sound.select("export_id", "line_number", *layout.sensor_columns, "source_name", not_recorded)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -93,25 +90,28 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return rejected.select("export_id", "source_name", "feed", "missing_columns", "repeated_columns", "body")
 
 
-def _file_columns(layout: FeedLayout) -> list[str]:
-    return [name for name in layout.columns if name not in ("source_name", "received_at")]
-
-
-def _header_name(layout: FeedLayout, column: str) -> str:
-    return next((theirs for theirs, ours in layout.aliases.items() if ours == column), column)
+def _data_lines(files: DataFrame) -> DataFrame:
+    """The numbered lines. Instead of the header they carry its ``width`` and each known column's ``place``."""
+    places = ((F.array_position("header", _HEADER_NAMES.get(n, n)) - 1).cast("int").alias(n) for n in _COLUMN_TYPES)
+    about_file = ["export_id", "source_name", "feed", "place", "width"]
+    pages = (
+        files.withColumns({"place": F.struct(*places), "width": F.size("header")})
+        .withColumn("first_line", F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(PAGE_LINES))))
+        .select(*about_file, "first_line", F.slice("lines", F.col("first_line"), PAGE_LINES).alias("lines"))
+        .repartition(task_count(files.sparkSession), "export_id", "first_line")
+    )
+    return (
+        pages.select(*about_file, "first_line", F.posexplode("lines").alias("offset", "line_text"))
+        .withColumn("line_number", F.col("first_line") + F.col("offset"))
+        .where((F.col("line_number") > 1) & (F.col("line_text") != ""))
+    )
 
 
 def _by_feed(value: Callable[[FeedLayout], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("feed") == layout.name, value(layout)) for layout in LAYOUTS))
 
 
-def _field(column: str) -> Column:
-    return F.nullif(F.get("fields", F.col("place")[column]), F.lit(""))
-
-
-def _parse_time(text: Column) -> Column:
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
-
-
-def _parse_count(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+def _parsed(column: str, kind: str) -> Column:
+    """Text as ``kind``, or null. The pattern comes first, as a cast alone accepts much more."""
+    text = F.col(column)
+    return F.when(text.rlike(_PATTERNS[kind]), text.try_cast(kind)) if kind in _PATTERNS else text

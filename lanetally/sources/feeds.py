@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,10 +26,15 @@ class FeedLayout:
     host: str
     places: tuple[str, ...]
 
+    @property
+    def sensor_columns(self) -> list[str]:
+        """What a sensor sends; the source and the time of receipt are added on arrival."""
+        return [name for name in self.columns if name not in ("source_name", "received_at")]
+
     @property
     def needed(self) -> list[str]:
         """The columns without which the feed cannot be counted."""
-        return [name for name in self.columns if name not in ("port", "source_name", "received_at", self.end)]
+        return [name for name in self.sensor_columns if name not in ("port", self.end)]
 
     def match(self, found: list[str]) -> dict[str, str]:
         return match_columns(found, self.columns, self.needed, self.aliases, f"the {self.name} feed")
@@ -90,6 +95,15 @@ class Feeds(NamedTuple):
         return Feeds(self.od.where(condition), self.gate.where(condition))
 
 
+# Returns the feed rows of the named sources.
+FeedReader = Callable[[Sequence[str]], Feeds]
+
+
+def from_pooled_feeds(feeds: Feeds) -> FeedReader:
+    """A reader for sources whose rows lie together in one pair of tables."""
+    return lambda names: feeds.where(F.col("source_name").isin(list(names)))
+
+
 def conform_feed(raw: DataFrame, layout: FeedLayout) -> DataFrame:
     """Give a feed its declared names and types. Absent optional columns, such as the port, are null."""
     spelled = layout.match(raw.columns)

@@ -6,9 +6,10 @@ JDBC passes times through the JVM's time zone, so run the JVMs in UTC to keep ev
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lanetally.runtime import materialize_measuring
 from lanetally.sources.columns import match_columns
 from lanetally.sources.counts import COUNT_ALIASES, TEXT_LIMITS, VALUE_COLUMNS, conform_counts, too_long
-from lanetally.sources.feeds import GATE, OD, FeedLayout, Feeds, conform_feed
+from lanetally.sources.feeds import GATE, OD, FeedLayout, FeedReader, Feeds, conform_feed
 
 # The names of the two feeds in a source database.
 FEED_TABLES = {OD.name: "od_matrix_view", GATE.name: "gate_data"}
@@ -52,6 +53,16 @@ def read_database_feeds(spark: SparkSession, database: Database, source_name: st
     return Feeds(read(OD), read(GATE))
 
 
+def from_databases(spark: SparkSession, databases: Mapping[str, Database]) -> FeedReader:
+    """A reader for sources that each have their own database, given by source name."""
+
+    def read(names: Sequence[str]) -> Feeds:
+        each = [read_database_feeds(spark, databases[name], name) for name in names]
+        return Feeds(*(reduce(DataFrame.unionByName, feed) for feed in zip(*each)))
+
+    return read
+
+
 def read_database_counts(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """A SQL count table. Filters on the result run in the database."""
     time_column = _count_columns(spark, database, table)["start_time"]

@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from lanetally.runtime import materialize_measuring, shared_folder, small_frame
 from lanetally.sources.files import Files
 
-NO_DAY = "none"
+# Rows without a time are stored under the name that Spark gives a null partition.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 MIXED_DAYS = "mixed"
 LAST_ID = "last_id"
 
@@ -32,7 +33,7 @@ Marks = Mapping[str, Any]
 
 
 def day_key(time: str) -> Column:
-    """The day a row is stored under: its ISO date, or ``none`` without a time."""
+    """The day a row is stored under: its ISO date, or ``NO_DAY``."""
     return F.coalesce(F.to_date(time).cast("string"), F.lit(NO_DAY))
 
 
@@ -51,7 +52,7 @@ def write_files(
     layout = list(split_by)
     if by_day_of:
         layout.append(_DAY_COLUMN)
-        rows = rows.withColumn(_DAY_COLUMN, day_key(by_day_of))
+        rows = rows.withColumn(_DAY_COLUMN, F.to_date(by_day_of))
     if layout:
         rows = rows.hint("rebalance", *layout)
     measures = [F.count("*").alias("rows")]
@@ -122,6 +123,11 @@ class VersionedTable:
             rows = rows.where(day_key(state.by_day_of).isin(list(days)))
         return rows
 
+    def read_span(self, first: str | None, last: str | None) -> DataFrame:
+        """At least the rows of the days within optional inclusive bounds; linked files are not narrowed down."""
+        days = [*self.days(first, last), MIXED_DAYS]
+        return self._scan([folder for day in days for folder in self._current.folders.get(day, [])], self._current)
+
     def read_last_written(self) -> DataFrame:
         """The rows that the latest commit wrote."""
         return self._scan([folder for _, folder in self._current.written], self._current)

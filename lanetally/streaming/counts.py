@@ -15,7 +15,7 @@ from lanetally.sources.columns import ddl
 from lanetally.sources.counts import GRAIN, STORED_COLUMNS, VALUE_COLUMNS
 from lanetally.sources.feeds import GATE, LAYOUTS, OD, Feeds
 from lanetally.sources.store import Warehouse, day_key
-from lanetally.streaming.runner import Batch, count_stream, feed_stream, run_stream
+from lanetally.streaming.runner import Batch, Flow, count_stream, feed_stream, run_flows
 
 SESSION_SCHEMA = "device_id string, first_crossing timestamp_ntz, last_crossing timestamp_ntz, crossings bigint"
 PUNCTUALITY_SCHEMA = (
@@ -33,17 +33,13 @@ def stream_feeds_to_count_table(
     keys = [name for name in columns if name != "vehicle_count"]
     counts = warehouse.table("streamed_counts", _count_schema(columns), by_day_of="start_time")
     quarantine = warehouse.table("streamed_unusable_counts", ddl(OD.columns))
-
-    def apply(batch: Batch) -> None:
-        feeds = Feeds(*(batch.rows.where(F.col("feed") == layout.name) for layout in LAYOUTS))
-        concurrently(
-            spark,
-            lambda: batch.accumulate(counts, roll_up(feed_readings(feeds)), keys),
-            lambda: batch.append(quarantine, unusable_counts(feeds.od)),
-        )
-
-    od, gate = (feed_stream(spark, data_dir, layout).withColumn("feed", F.lit(layout.name)) for layout in LAYOUTS)
-    run_stream(od.unionByName(gate, allowMissingColumns=True), warehouse, "streamed_counts", apply, every)
+    feeds = Feeds(*(feed_stream(spark, data_dir, layout) for layout in LAYOUTS))
+    run_flows(
+        warehouse,
+        Flow("streamed_counts", feed_readings(feeds), lambda batch: batch.add_up(counts, roll_up(batch.rows), keys)),
+        Flow("streamed_unusable_counts", unusable_counts(feeds.od), lambda batch: batch.append(quarantine, batch.rows)),
+        every=every,
+    )
     return counts.read()
 
 
@@ -67,10 +63,10 @@ def stream_gate_dedup_rollup(
                 fresh = fresh.subtract(seen.read(days))
             seen.append(fresh, batch.mark)
         crossings = seen.read_last_written().withColumn("received_at", F.lit(None))
-        batch.accumulate(counts, roll_up(gate_readings(crossings), apart=[]).select(*GRAIN, "vehicle_count"), GRAIN)
+        batch.add_up(counts, roll_up(gate_readings(crossings), apart=[]).select(*GRAIN, "vehicle_count"), GRAIN)
 
     crossings = feed_stream(spark, data_dir, GATE).where(is_placeable(GATE)).select(*identity)
-    run_stream(crossings, warehouse, "distinct_gate_counts", apply, every)
+    run_flows(warehouse, Flow("distinct_gate_counts", crossings, apply), every=every)
     return counts.read()
 
 
@@ -98,11 +94,12 @@ def stream_late_crossings(
             F.count_if(~late).alias("on_time_count"), F.count_if(late).alias("late_count")
         )
         concurrently(
-            spark, lambda: batch.accumulate(counts, tally, keys), lambda: batch.append(diverted, batch.rows.where(late))
+            spark, lambda: batch.add_up(counts, tally, keys), lambda: batch.append(diverted, batch.rows.where(late))
         )
 
     crossings = feed_stream(spark, data_dir, GATE).where(is_placeable(GATE))
-    run_stream(crossings.withColumn("bucket_start", floor_time(GATE.start)), warehouse, "punctual_counts", apply, every)
+    crossings = crossings.withColumn("bucket_start", floor_time(GATE.start))
+    run_flows(warehouse, Flow("punctual_counts", crossings, apply), every=every)
     return counts.read()
 
 
@@ -149,7 +146,7 @@ def stream_device_sessions(
         start.alias("last_crossing"),
         F.lit(1).alias("crossings"),
     )
-    run_stream(crossings, warehouse, "device_sessions", apply, every)
+    run_flows(warehouse, Flow("device_sessions", crossings, apply), every=every)
     return sessions.read()
 
 
@@ -163,14 +160,14 @@ def stream_top_directions(
     rank = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("total_count"), "direction"))
 
     def apply(batch: Batch) -> None:
-        batch.accumulate(totals, totals_by(batch.rows, "date", "direction"), keys=["date", "direction"])
+        batch.add_up(totals, totals_by(batch.rows, "date", "direction"), keys=["date", "direction"])
         if batch.is_due(ranking):
             days = totals.days_last_written()
             fresh = totals.read(days).withColumn("direction_rank", rank).where(F.col("direction_rank") <= directions)
             ranking.replace(ranking.read().where(~day_key("date").isin(days)).unionByName(fresh), batch.mark)
 
     rows = count_stream(spark, data_dir).select(F.to_date("start_time").alias("date"), "direction", "vehicle_count")
-    run_stream(rows, warehouse, "daily_top_directions", apply, every)
+    run_flows(warehouse, Flow("daily_top_directions", rows, apply), every=every)
     return ranking.read()
 
 
