@@ -95,7 +95,8 @@ def apply_to_windows(points: DataFrame, functions: Mapping[str, WindowFunction])
                 result = result.append_column(name, pa.array(values, mask=~full))
             yield result
 
-    return map_windows(points, widest, evaluate, StructType(kept + [StructField(n, DoubleType()) for n in functions]))
+    schema = StructType(kept + [StructField(name, DoubleType()) for name in functions])
+    return map_windows(points, widest, evaluate, schema, task_count(points.sparkSession))
 
 
 def map_windows(
@@ -103,6 +104,7 @@ def map_windows(
     width: int,
     function: Callable[[Iterator[WindowBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
+    tasks: int,
 ) -> DataFrame:
     """Like ``mapInArrow``, but each batch can give the windows of up to ``width`` values that end at its points."""
 
@@ -115,7 +117,6 @@ def map_windows(
             if own.any():
                 yield WindowBatch(batch.filter(own), values, np.flatnonzero(own) + (width - 1))
 
-    tasks = task_count(points.sparkSession)
     in_turn = F.pmod(F.hash("series") + F.col("block"), F.lit(tasks)).cast("int")
     return (
         _overlapping_blocks(points, width)

@@ -19,10 +19,14 @@ from lanetally.models.forecasters import CONTEXT_LENGTH, LinearForecaster, ordin
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.weights import Gradient, Weights, descend, unflatten
 from lanetally.operators.sliding import WindowBatch, map_windows
-from lanetally.runtime import materialize, task_count
+from lanetally.runtime import materialize, materialize_measuring
 
 SEED = 42
 
+# A task needs enough points for a good many training steps, and few enough that losing it costs little.
+MIN_TASK_POINTS = 8192
+MAX_TASK_POINTS = 20_000_000
+
 _VECTOR_SCHEMA = "index long, value double"
 
 Fold = Callable[[Iterator[np.ndarray]], np.ndarray]
@@ -31,25 +35,26 @@ Examples = Callable[[Fold], np.ndarray]
 
 def forecast_examples(series: DataFrame, context_length: int = CONTEXT_LENGTH) -> Examples:
     """Every full context of gap-free series followed by its target. Windows exist only inside the tasks."""
-    points = materialize(series.select("series", "position", F.col("total_count").cast("double").alias("value")))
+    points, tasks = _with_task_count(series.select("series", "position", F.col("total_count").cast("double").alias("value")))
 
     def add_up(fold: Fold) -> np.ndarray:
         def run(batches: Iterator[WindowBatch]) -> Iterator[pa.RecordBatch]:
             yield _as_rows(fold(batch.full_windows(context_length + 1)[1] for batch in batches))
 
-        return _sum_of_vectors(map_windows(points, context_length + 1, run, _VECTOR_SCHEMA))
+        return _sum_of_vectors(map_windows(points, context_length + 1, run, _VECTOR_SCHEMA, tasks))
 
     return add_up
 
 
 def sequence_examples(points: DataFrame, length: int) -> Examples:
     """Numbered series cut end to end into sequences, so each point is in exactly one; NaN pads a series' last."""
-    tile = F.floor((F.col("position") - 1) / length).alias("tile")
+    points, tasks = _with_task_count(points.select("series", "position", "value"))
+    tile = F.floor((F.col("position") - 1) / length)
     values = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
     padding = F.array_repeat(F.lit(float("nan")), length - F.size("values"))
     tiles = materialize(
         points.withColumn("tile", tile)
-        .repartition(task_count(points.sparkSession), "series", "tile")
+        .repartition(tasks, "series", "tile")
         .groupBy("series", "tile")
         .agg(values.alias("values"))
         .sortWithinPartitions(F.xxhash64("series", "tile"))
@@ -135,6 +140,13 @@ def pretrain_transformer(series: DataFrame, epochs: int) -> transformer.PatchTra
     return transformer.PatchTransformer(weights)
 
 
+def _with_task_count(points: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize training points and choose how many tasks share them: one per core, within the bounds."""
+    points, measured = materialize_measuring(points, count=F.count("*"))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return points, max(min(cores, measured["count"] // MIN_TASK_POINTS), measured["count"] // MAX_TASK_POINTS + 1)
+
+
 def _train_copy(
     weights: Weights, gradient: Gradient, minibatch: int, rate: float, epoch: int, batches: Iterator[np.ndarray]
 ) -> np.ndarray:

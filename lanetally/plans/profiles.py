@@ -6,7 +6,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lanetally.functions.labels import short_label
 from lanetally.operators.clustering import cluster_vectors
@@ -26,9 +25,10 @@ from lanetally.operators.profile import (
 )
 from lanetally.operators.series import bucket_totals
 from lanetally.runtime import concurrently, materialize, small_frame
+from lanetally.sources.columns import conform
 from lanetally.sources.counts import COUNT_TABLE, read_counts
 from lanetally.sources.feeds import OD, read_feed
-from lanetally.sources.store import Warehouse, conform
+from lanetally.sources.store import Warehouse
 
 PROFILE_SCHEMA = "section string, label string, start_time timestamp_ntz, weekday int, hour int, total_count bigint"
 
@@ -61,11 +61,11 @@ def traffic_profile(
         "heatmap": weekday_hour_totals(margins),
         "top_direction": listed.withColumnRenamed("direction_total", "total_count"),
     }
-    warehouse, schema = Warehouse(spark, output_dir), StructType.fromDDL(PROFILE_SCHEMA)
+    warehouse = Warehouse(spark, output_dir)
 
     def store(section: str) -> DataFrame:
         stored = warehouse.save(f"profile_{section}", sections[section]).withColumn("section", F.lit(section))
-        return conform(stored.withColumnsRenamed({"category": "label", "direction": "label"}), schema)
+        return conform(stored.withColumnsRenamed({"category": "label", "direction": "label"}), PROFILE_SCHEMA)
 
     return reduce(DataFrame.unionByName, concurrently(spark, *(partial(store, section) for section in sections)))
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class SchemaMismatch(ValueError):
@@ -22,6 +23,19 @@ def raw_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def conform(rows: DataFrame, schema: StructType | str, spelled: Mapping[str, str] | None = None) -> DataFrame:
+    """Select and cast the schema's columns, found under their ``spelled`` names; those absent are null."""
+    found = {field.name: field.dataType for field in rows.schema}
+    columns: list[Column | str] = []
+    for field in StructType.fromDDL(schema) if isinstance(schema, str) else schema:
+        name = (spelled or {}).get(field.name, field.name)
+        if name == field.name and found.get(name) == field.dataType:
+            columns.append(name)
+        else:
+            columns.append((raw_column(name) if name in found else F.lit(None)).cast(field.dataType).alias(field.name))
+    return rows.select(*columns)
+
+
 def match_columns(
     found: Iterable[str], known: Collection[str], needed: Collection[str], aliases: Mapping[str, str], what: str
 ) -> dict[str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import wall_clock
-from lanetally.sources.columns import ddl, match_columns, raw_column
+from lanetally.sources.columns import conform, ddl, match_columns
 from lanetally.sources.store import VersionedTable, Warehouse
 
 COUNT_TABLE = "traffic_counts"
@@ -47,8 +47,7 @@ def conform_counts(raw: DataFrame, renamed: Mapping[str, str] | None = None) ->
     raw = raw.withColumnsRenamed(dict(renamed or {}))
     needed = ("start_time", "vehicle_count")
     spelled = match_columns(raw.columns, COUNT_COLUMNS, needed, COUNT_ALIASES, "the count table")
-    values = {name: raw_column(spelling) for name, spelling in spelled.items()}
-    return raw.select(*(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in COUNT_COLUMNS.items()))
+    return conform(raw, ddl(COUNT_COLUMNS), spelled)
 
 
 def too_long() -> Column:

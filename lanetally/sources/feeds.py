@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
-from lanetally.sources.columns import match_columns, raw_column
+from lanetally.sources.columns import conform, ddl, match_columns, raw_column
 
 
 @dataclass(frozen=True)
@@ -107,12 +107,12 @@ def from_pooled_feeds(feeds: Feeds) -> FeedReader:
 def conform_feed(raw: DataFrame, layout: FeedLayout) -> DataFrame:
     """Give a feed its declared names and types. Absent optional columns, such as the port, are null."""
     spelled = layout.match(raw.columns)
-    values = {name: raw_column(spelling) for name, spelling in spelled.items()}
-    if "port" in spelled and isinstance(raw.schema[spelled["port"]].dataType, NumericType):
-        values["port"] = values["port"].try_cast("long")
-    if "vehicle_count" in spelled:
-        values["vehicle_count"] = values["vehicle_count"].try_cast("double")
-    return raw.select(*(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in layout.columns.items()))
+    port, count = spelled.get("port"), spelled.get("vehicle_count")
+    if port and isinstance(raw.schema[port].dataType, NumericType):
+        raw = raw.withColumn(port, raw_column(port).try_cast("long"))
+    if count and not isinstance(raw.schema[count].dataType, NumericType):
+        raw = raw.withColumn(count, raw_column(count).try_cast("double"))
+    return conform(raw, ddl(layout.columns), spelled)
 
 
 def feed_file_schema(spark: SparkSession, path: str, layout: FeedLayout) -> StructType:

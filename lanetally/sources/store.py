@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanetally.runtime import materialize_measuring, shared_folder, small_frame
+from lanetally.sources.columns import conform
 from lanetally.sources.files import Files
 
 # Rows without a time are stored under the name that Spark gives a null partition.
@@ -28,6 +29,7 @@ MIXED_DAYS = "mixed"
 LAST_ID = "last_id"
 
 _DAY_COLUMN = "stored_day"
+_LINKED = "linked"
 
 Marks = Mapping[str, Any]
 
@@ -136,6 +138,11 @@ class VersionedTable:
         """The days that the latest commit wrote."""
         return sorted({day for day, _ in self._current.written})
 
+    def superseded_folders(self) -> list[str]:
+        """The folders written for this table that only its older versions still need."""
+        written = {folder for number in range(self.version) for _, folder in self._version(number + 1).written}
+        return sorted(written.difference(*self._current.folders.values(), self.marks.get(_LINKED, ())))
+
     def next_id(self) -> int:
         """An id above every one the table has held."""
         last = self.marks.get(LAST_ID)
@@ -186,7 +193,7 @@ class VersionedTable:
         names = files.names(path)
         if not names or any("=" in name for name in names):
             return False
-        self._commit([(MIXED_DAYS, files.root)], (), {LAST_ID: None})
+        self._commit([(MIXED_DAYS, files.root)], (), {LAST_ID: None, _LINKED: [*self.marks.get(_LINKED, ()), files.root]})
         return True
 
     def publish(self, folders: Sequence[str], marks: Marks | None = None, replacing: bool = False) -> None:
@@ -284,11 +291,3 @@ class Warehouse:
         table = self.table(name)
         table.replace(rows, marks)
         return table.read()
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast the schema's columns; those that ``rows`` lacks are null."""
-    present = set(rows.columns)
-    return rows.select(
-        *((F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
-    )

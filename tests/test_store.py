@@ -23,6 +23,7 @@ def test_changes_make_versions_and_remove_nothing(spark, warehouse):
     assert rows_of(reopened.read()) == [(7,)]
     assert rows_of(reopened.read(version=2)) == [(0,), (1,), (2,)]
     assert all(file.exists() for file in files)
+    assert rows_of(spark.read.parquet(*reopened.superseded_folders())) == [(0,), (1,), (2,)]
 
 
 def test_the_latest_of_many_versions_is_found(warehouse):
@@ -70,6 +71,7 @@ def test_a_linked_copy_can_be_changed_by_day_without_touching_the_original(spark
     table.replace_days(table.read().limit(0), ["2024-03-19"])
     assert rows_of(working_copy(data_dir, warehouse).read(), "id") == [(1,)]
     assert spark.read.parquet(f"{data_dir}/traffic_counts.parquet").count() == 2
+    assert all(folder.startswith(table.path) for folder in table.superseded_folders())
 
 
 def test_a_copy_keeps_values_that_the_original_holds_in_folder_names(spark, tmp_path, warehouse):
