@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from lanetally.plans import (
+    databases,
     estimates,
     exports,
     forecasts,
@@ -27,13 +28,15 @@ from lanetally.plans import (
 from lanetally.session import build_session
 from lanetally.streaming import alerts, counts
 
-_MODULES = (ingest, exports, quality, preparation, profiles, reports, seasonal, forecasts, training, estimates)
+_LOADING = (ingest, databases, exports, quality)
+_ANALYSIS = (preparation, profiles, reports, seasonal, forecasts, training, estimates)
+_STREAMING = (counts, alerts)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that needs only a session and a data folder, by name."""
     found = {}
-    for module in (*_MODULES, counts, alerts):
+    for module in (*_LOADING, *_ANALYSIS, *_STREAMING):
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_":
                 if inspect.getfullargspec(function).args == ["spark", "data_dir"]:

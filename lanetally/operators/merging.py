@@ -1,11 +1,12 @@
-"""Changing stored tables: upserts, daily increments, compaction and report refreshes."""
+"""Changing stored tables: running totals, upserts, daily increments, compaction and report refreshes."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import MINUTES_PER_DAY, minutes, wall_clock
@@ -15,7 +16,7 @@ from lanetally.operators.rollup import feed_readings, roll_up, unusable_counts
 from lanetally.runtime import concurrently, materialize_measuring
 from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, VALUE_COLUMNS
 from lanetally.sources.feeds import Feeds
-from lanetally.sources.store import VersionedTable, Warehouse, day_key, write_files
+from lanetally.sources.store import Marks, VersionedTable, Warehouse, day_key, write_files
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,31 @@ INCREMENTAL_SCHEMA = (
 )
 
 
+def accumulate(
+    table: VersionedTable,
+    delta: DataFrame,
+    combine: Mapping[str, Callable[[str], Column]],
+    marks: Marks,
+    days: Sequence[str] | None = None,
+) -> None:
+    """Fold ``delta`` into a table: the ``combine`` columns are aggregated, and all others are the key.
+
+    ``delta`` has one row per key. Only the ``days`` it touches are rewritten; they are found if not given.
+    """
+    if not table.version:
+        table.append(delta, marks)
+        return
+    if table.by_day_of and days is None:
+        delta, measured = materialize_measuring(delta, days=F.collect_set(day_key(table.by_day_of)))
+        days = measured["days"]
+    keyed = table.read(days).unionByName(delta).groupBy(*(name for name in delta.columns if name not in combine))
+    merged = keyed.agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
+    if table.by_day_of:
+        table.replace_days(merged, days, marks)
+    else:
+        table.replace(merged, marks)
+
+
 def upsert_by_grain(table: VersionedTable, fresh: DataFrame) -> DataFrame:
     """Let each fresh count replace all stored rows of its grain; only the days it touches are rewritten.
 
@@ -67,18 +93,9 @@ def load_new_days(feeds: Feeds, table: VersionedTable, quarantine: VersionedTabl
 
     rollups = table.spark.read.schema(rollups.schema).parquet(folder)
     increments = rollups.select(*keys, "vehicle_count", *(F.col("load").alias(n) for n in ("first_load", "last_load")))
+    combine = {"vehicle_count": F.sum, "first_load": F.min, "last_load": F.max}
     for load, days in sorted(rollups.groupBy("load").agg(F.collect_set(day_key("start_time"))).collect()):
-        merged = (
-            table.read(days)
-            .unionByName(increments.where(F.col("first_load") == load))
-            .groupBy(*keys)
-            .agg(
-                F.sum("vehicle_count").alias("vehicle_count"),
-                F.min("first_load").alias("first_load"),
-                F.max("last_load").alias("last_load"),
-            )
-        )
-        table.replace_days(merged, days, {LOADED_THROUGH: load.isoformat()})
+        accumulate(table, increments.where(F.col("first_load") == load), combine, {LOADED_THROUGH: str(load)}, days)
         log.info("loaded the rows received on %s into %d stored days", load, len(days))
 
 

@@ -19,14 +19,6 @@ from lanetally.operators.rollup import feed_readings, gate_readings, od_readings
 from lanetally.runtime import concurrently
 from lanetally.sources.counts import COUNT_COLUMNS, COUNT_TABLE, VALUE_COLUMNS, count_table, working_copy
 from lanetally.sources.feeds import GATE, LAYOUTS, OD, Feeds, from_pooled_feeds, read_feed, read_feeds
-from lanetally.sources.jdbc import (
-    CountsRefused,
-    Database,
-    create_count_table,
-    read_database_counts,
-    read_database_feeds,
-    write_database_counts,
-)
 from lanetally.sources.registry import pick_source, read_sources
 from lanetally.sources.store import Warehouse
 
@@ -122,26 +114,6 @@ def ingest_resumable(
     return by_day.agg(F.count("*").alias("stored_rows"), F.sum("vehicle_count").alias("total_count"))
 
 
-def ingest_between_databases(
-    spark: SparkSession, source: Database, target: Database, table: str = COUNT_TABLE, replace: bool = False
-) -> DataFrame:
-    """Roll a source database's feeds up into a SQL count table and return that table.
-
-    Nothing is written if any count is unusable or any row does not fit the table.
-    """
-    feeds = read_database_feeds(spark, source)
-    create_count_table(spark, target, table)
-    try:
-        unusable = unusable_counts(feeds.od).count()
-        if unusable:
-            raise CountsRefused(f"{unusable} counts are missing or not finite")
-        rows = write_database_counts(roll_up(feed_readings(feeds), apart=["feed"]), target, table, replace)
-        log.info("wrote %d rows to %s", rows, table)
-    except CountsRefused as refusal:
-        log.warning("nothing was written to %s: %s", table, refusal)
-    return read_database_counts(spark, target, table)
-
-
 def ingest_upsert_by_grain(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the feeds' counts into the count table so that loading again replaces them instead of doubling.
 

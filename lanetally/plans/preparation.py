@@ -13,14 +13,24 @@ from lanetally.operators.profile import by_facet
 from lanetally.operators.series import bucket_totals, coverage, gap_free_series, impute_gaps, with_names
 from lanetally.operators.sliding import scaled_rows, window_arrays
 from lanetally.sources.counts import COUNT_TABLE, Moment, read_counts
+from lanetally.sources.jdbc import Connections, read_database_counts
 
 # Where jobs that fit on earlier rows and judge later ones draw the line, unless told otherwise.
 DEFAULT_CUTOFF = "2024-03-25"
 
 
-def prepared_counts(spark: SparkSession, data_dir: str, table: str = COUNT_TABLE) -> DataFrame:
+def stored_counts(spark: SparkSession, data_dir: str, table: str, connections: str | None) -> DataFrame:
+    """A count table in the data folder or, given a connections file, in its target database."""
+    if connections:
+        return read_database_counts(spark, Connections.from_file(connections).target, table)
+    return read_counts(spark, data_dir, table)
+
+
+def prepared_counts(
+    spark: SparkSession, data_dir: str, table: str = COUNT_TABLE, connections: str | None = None
+) -> DataFrame:
     """The count table with calendar fields and default directions: what every detector starts from."""
-    return with_features(read_counts(spark, data_dir, table))
+    return with_features(stored_counts(spark, data_dir, table, connections))
 
 
 def load_counts_filtered(

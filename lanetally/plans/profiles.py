@@ -24,6 +24,7 @@ from lanetally.operators.profile import (
     zone_flows,
 )
 from lanetally.operators.series import bucket_totals
+from lanetally.plans.preparation import stored_counts
 from lanetally.runtime import concurrently, materialize, small_frame
 from lanetally.sources.columns import conform
 from lanetally.sources.counts import COUNT_TABLE, read_counts
@@ -38,6 +39,7 @@ def traffic_profile(
     data_dir: str,
     *,
     table: str = COUNT_TABLE,
+    connections: str | None = None,
     listed_directions: int = 10,
     plotted_directions: int = 5,
     output_dir: str | None = None,
@@ -47,7 +49,7 @@ def traffic_profile(
     They are traffic over time, overall and for the busiest directions; traffic by category; traffic by
     weekday and hour; and the ranking of directions. One scan yields all but the directions' own series.
     """
-    counts = read_counts(spark, data_dir, table)
+    counts = stored_counts(spark, data_dir, table, connections)
     dimensions = ["start_time", "category", "direction"]
     margins = materialize(
         counts.groupingSets([[name] for name in dimensions], *dimensions).agg(total_count().alias("vehicle_count"))

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanetally.detectors import Detection, IsolationForest, LstmDetector, SeasonalModel
+from lanetally.detectors import Detection, ForecastDetector, IsolationForest, LstmDetector, SeasonalModel
 from lanetally.detectors.base import score_and_label
 from lanetally.detectors.runs import DETECTORS, SuppliedModel, detect_by_grouping
 from lanetally.functions.clock import wall_clock
@@ -69,6 +69,7 @@ def anomaly_report(
     grouping: str = "category",
     model: str | SuppliedModel = None,
     table: str = COUNT_TABLE,
+    connections: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load, detect and explain, with the table, detector and grouping chosen by name.
@@ -76,7 +77,7 @@ def anomaly_report(
     Every run's report is stored. With both groupings, the one by category is returned.
     """
     model = supplied_model(spark, data_dir, detector, model)
-    rows = prepared_counts(spark, data_dir, table)
+    rows = prepared_counts(spark, data_dir, table, connections)
     return next(iter(anomaly_reports(rows, Warehouse(spark, output_dir), detector, grouping, model).values()))
 
 
@@ -92,6 +93,18 @@ def forecast_anomaly_report(
     return anomaly_report(spark, data_dir, detector="forecast", model=model, output_dir=output_dir)
 
 
+def forecast_unbucketed_report(
+    spark: SparkSession, data_dir: str, *, model: str = "base", output_dir: str | None = None
+) -> DataFrame:
+    """The forecast report on each category's times exactly as stored, for sensors that keep no fixed step.
+
+    Equal times are summed, but none is floored and no gap is filled, so silence is not taken for an empty road.
+    """
+    detector = ForecastDetector(read_forecaster(spark, data_dir, model), step_minutes=None)
+    detection = detector.detect(prepared_counts(spark, data_dir), "category")
+    return store_report(detection, Warehouse(spark, output_dir), "unbucketed_forecast_report")
+
+
 def lstm_anomaly_report(
     spark: SparkSession, data_dir: str, *, model: str | SuppliedModel = "standard", output_dir: str | None = None
 ) -> DataFrame:
@@ -188,13 +201,14 @@ def anomaly_overlay(
     grouping: str = "category",
     model: str | SuppliedModel = None,
     table: str = COUNT_TABLE,
+    connections: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store each group's series, its flagged points, and the two laid over each other; returns the last.
 
     With both groupings the tables' names end in the grouping, and the overlay by category is returned.
     """
-    rows, warehouse = prepared_counts(spark, data_dir, table), Warehouse(spark, output_dir)
+    rows, warehouse = prepared_counts(spark, data_dir, table, connections), Warehouse(spark, output_dir)
     runs = detect_by_grouping(rows, detector, grouping, supplied_model(spark, data_dir, detector, model))
 
     def store(facet: str) -> DataFrame:
@@ -246,14 +260,14 @@ def report_refresh_merge(
 
 
 def weather_explained_report(
-    spark: SparkSession, data_dir: str, *, weather: DataFrame | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, weather: DataFrame | str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The seasonal report, with the reason ``weather`` for rows whose device had bad weather in that hour.
 
-    Observations come from ``weather``, or else from ``weather_observations.parquet`` in the data folder.
+    ``weather`` is the observations or their path; by default ``weather_observations.parquet`` in the data folder.
     """
-    if weather is None:
-        weather = spark.read.schema(WEATHER_SCHEMA).parquet(f"{data_dir}/weather_observations.parquet")
+    if not isinstance(weather, DataFrame):
+        weather = spark.read.schema(WEATHER_SCHEMA).parquet(weather or f"{data_dir}/weather_observations.parquet")
     report = _seasonal_run(prepared_counts(spark, data_dir), "category").report()
     return Warehouse(spark, output_dir).save("weather_explained_report", explain_by_weather(report, weather))
 

@@ -7,6 +7,7 @@ from lanetally.plans.shared_sql import (
     REASON,
     ROLLUPS,
     TOTAL,
+    featured,
     floored,
     regular,
     seasonal_rows,
@@ -19,6 +20,15 @@ FORECAST_REPORT = f"""WITH {regular("category")}, {BASE_ERRORS}, {POOLED}
 SELECT f.*, anomaly_score, {REASON} AS reason
 FROM featured f JOIN pooled ON grp = category AND bucket_start = {floored("start_time")} WHERE flagged"""
 
+UNBUCKETED_FORECAST_REPORT = f"""WITH {featured()},
+regular AS (
+    SELECT category AS grp, start_time AS bucket_start, {TOTAL} AS total_count,
+           row_number() OVER (PARTITION BY category ORDER BY start_time) AS pos
+    FROM featured WHERE category IS NOT NULL AND start_time IS NOT NULL GROUP BY category, start_time),
+{BASE_ERRORS}, {POOLED}
+SELECT f.*, anomaly_score, {REASON} AS reason
+FROM featured f JOIN pooled ON grp = category AND bucket_start = start_time WHERE flagged"""
+
 REPORTS_OF_BOTH_GROUPINGS = " UNION ALL ".join(
     f"""(WITH {seasonal_rows(group)}
 SELECT '{group}' AS grouped_by, id, {group} AS group_value, start_time, vehicle_count, reason FROM judged WHERE flagged)"""

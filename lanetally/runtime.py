@@ -63,8 +63,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for work that costs far more than its bytes suggest, so Spark must not coalesce it."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for work that costs far more than its bytes suggest, so Spark must not coalesce it.
+
+    One per core, or more if the session was given more shuffle partitions.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanetally.runtime import task_count
 from lanetally.sources.feeds import LAYOUTS, OD, FeedLayout
 
 EXPORT_SCHEMA = "export_id bigint, source_name string, feed string, body string"
@@ -98,7 +97,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
         files.withColumns({"place": F.struct(*places), "width": F.size("header")})
         .withColumn("first_line", F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(PAGE_LINES))))
         .select(*about_file, "first_line", F.slice("lines", F.col("first_line"), PAGE_LINES).alias("lines"))
-        .repartition(task_count(files.sparkSession), "export_id", "first_line")
+        .repartition("export_id", "first_line")
     )
     return (
         pages.select(*about_file, "first_line", F.posexplode("lines").alias("offset", "line_text"))

@@ -18,6 +18,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The names of the entries directly in ``folder``; none if it is missing."""
         if not self.exists(folder):

@@ -5,11 +5,13 @@ JDBC passes times through the JVM's time zone, so run the JVMs in UTC to keep ev
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,21 @@ class Database:
     connections: int = 8
 
 
+@dataclass(frozen=True)
+class Connections:
+    """The database that holds the count tables, and each source's own."""
+
+    target: Database
+    sources: Mapping[str, Database]
+
+    @classmethod
+    def from_file(cls, path: str) -> Connections:
+        """Read ``{"target": {"url": ..., "options": {...}}, "sources": {name: {...}}}`` from a local JSON file."""
+        described = json.loads(Path(path).read_text(encoding="utf-8"))
+        sources = {name: Database(**source) for name, source in described.get("sources", {}).items()}
+        return cls(Database(**described["target"]), sources)
+
+
 def read_database_feeds(spark: SparkSession, database: Database, source_name: str | None = None) -> Feeds:
     """Both feeds of one source database, whatever the case of their column names."""
 

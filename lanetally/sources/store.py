@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanetally.runtime import materialize_measuring, shared_folder, small_frame
+from lanetally.runtime import shared_folder, small_frame
 from lanetally.sources.columns import conform
 from lanetally.sources.files import Files
 
@@ -111,6 +111,10 @@ class VersionedTable:
     def marks(self) -> Marks:
         return self._current.marks
 
+    @property
+    def by_day_of(self) -> str | None:
+        return self._current.by_day_of
+
     def days(self, first: str | None = None, last: str | None = None) -> list[str]:
         """The stored days, as ISO dates, within optional inclusive bounds."""
         dated = sorted(self._current.folders.keys() - {NO_DAY, MIXED_DAYS})
@@ -166,24 +170,6 @@ class VersionedTable:
             self.replace(self.read())
         return self._write(rows, days, marks)
 
-    def accumulate(
-        self, delta: DataFrame, keys: Sequence[str], combine: Mapping[str, Column], marks: Marks | None = None
-    ) -> None:
-        """Fold ``delta``, which has one row per key, into the stored rows, rewriting only the days it touches."""
-        if not self._current.folders:
-            self.append(delta, marks)
-            return
-        days = None
-        if self._current.by_day_of:
-            delta, measured = materialize_measuring(delta, days=F.collect_set(day_key(self._current.by_day_of)))
-            days = measured["days"]
-        aggregates = [aggregate.alias(name) for name, aggregate in combine.items()]
-        merged = self.read(days).unionByName(delta).groupBy(*keys).agg(*aggregates)
-        if days is None:
-            self.replace(merged, marks)
-        else:
-            self.replace_days(merged, days, marks)
-
     def link(self, path: str) -> bool:
         """Add finished Parquet files to the table without moving a byte; they are only ever read.
 

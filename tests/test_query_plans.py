@@ -7,9 +7,11 @@ import pytest
 from lanetally.cli import jobs
 from lanetally.detectors import SeasonalModel
 from lanetally.operators.lookup import as_lookup
-from lanetally.plans import ingest, preparation, profiles, reports, seasonal
+from lanetally.plans import ingest, preparation, profiles, seasonal
 from tests import tables
 
+NEED_OTHER_INPUT = ("ingest_databases", "weather_explained_report")
+
 
 def final_plan(frame) -> str:
     frame.collect()
@@ -66,7 +68,7 @@ def empty_tables(tmp_path_factory):
     return tables.write(tmp_path_factory.mktemp("empty"), **emptied)
 
 
-@pytest.mark.parametrize("job", [job for job in jobs().values() if job is not reports.weather_explained_report])
+@pytest.mark.parametrize("job", [job for name, job in jobs().items() if name not in NEED_OTHER_INPUT])
 def test_every_job_copes_with_empty_tables_and_joins_only_on_keys(spark, empty_tables, job):
     result = job(spark, empty_tables)
     assert not re.search("CartesianProduct|NestedLoop", result._jdf.queryExecution().executedPlan().toString())
