@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="where to run, if spark-submit does not say")
-        command.add_argument("--result-dir", help="a new folder for the result as Parquet; otherwise its start is shown")
+        command.add_argument("--result-dir", help="a new folder for the result as Parquet; else its start is shown")
         for option, default in (inspect.getfullargspec(job).kwonlydefaults or {}).items():
             shown = None if default is None else "default: %(default)s"
             command.add_argument("--" + option.replace("_", "-"), default=default, help=shown, **_parsing_of(default))

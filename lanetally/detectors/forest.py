@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lanetally.detectors.base import Detection
 from lanetally.models.trees import PackedTrees, grow_tree
 from lanetally.operators.quantiles import exact_quantiles
-from lanetally.runtime import materialize
+from lanetally.runtime import materialize, materialize_measuring
 from lanetally.sources.store import VersionedTable
 
 TREES = 100
@@ -62,18 +62,20 @@ class IsolationForest:
             nodes = grow_tree(_matrix(sample, names), np.random.default_rng([seed, tree_id]))
             return pa.Table.from_pylist([{"tree_id": tree_id, **node._asdict()} for node in nodes], _NODE_SCHEMA)
 
+        distinct, measured = materialize_measuring(_distinct_values(rows, values), total=F.sum("rows"))
         points = rows.select("id", *(value.alias(name) for name, value in values.items()))
-        samples = _tree_samples(points, trees, sample_rows, seed)
+        samples = _tree_samples(points, measured["total"] or 1, trees, sample_rows, seed)
         forest = cls(materialize(samples.groupBy("tree_id").applyInArrow(grow, _NODE_DDL)), tuple(features))
-        scores = materialize(forest._distinct_scores(rows))
+        scores = materialize(forest._with_scores(distinct))
         (threshold,) = exact_quantiles(scores, "anomaly_score", [1 - contamination], weight="rows")
         return replace(forest, threshold=threshold)
 
     def detect(self, rows: DataFrame, group_by: str | None = None) -> Detection:
         """Score every row from 0 to 1, higher being more unusual. One forest serves all groups."""
         above = F.lit(False) if self.threshold is None else F.col("anomaly_score") > self.threshold
-        verdicts = self._distinct_scores(rows).withColumn("flagged", above)
-        return Detection(rows, verdicts, _feature_values(self.features), self.threshold)
+        values = _feature_values(self.features)
+        verdicts = self._with_scores(_distinct_values(rows, values)).withColumn("flagged", above)
+        return Detection(rows, verdicts, values, self.threshold)
 
     def save(self, table: VersionedTable) -> None:
         table.replace(self.nodes, {"features": list(self.features), "threshold": self.threshold})
@@ -82,11 +84,8 @@ class IsolationForest:
     def load(cls, table: VersionedTable) -> IsolationForest:
         return cls(table.read(), tuple(table.marks["features"]), table.marks["threshold"])
 
-    def _distinct_scores(self, rows: DataFrame) -> DataFrame:
-        """Each distinct set of feature values with its number of ``rows`` and its ``anomaly_score``."""
-        values = _feature_values(self.features)
-        names = list(values)
-        distinct = rows.groupBy(*(value.alias(name) for name, value in values.items())).agg(F.count("*").alias("rows"))
+    def _with_scores(self, distinct: DataFrame) -> DataFrame:
+        names = list(_feature_values(self.features))
         nodes = self.nodes.toArrow()
         if not len(nodes):
             return distinct.withColumn("anomaly_score", F.lit(0.5))
@@ -111,11 +110,16 @@ def _feature_values(features: Sequence[str]) -> dict[str, Column]:
     }
 
 
+def _distinct_values(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Each distinct set of feature values with its number of ``rows``."""
+    return rows.groupBy(*(value.alias(name) for name, value in values.items())).agg(F.count("*").alias("rows"))
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in names])
 
 
-def _tree_samples(points: DataFrame, trees: int, size: int, seed: int) -> DataFrame:
+def _tree_samples(points: DataFrame, total: int, trees: int, size: int, seed: int) -> DataFrame:
     """For each ``tree_id``, ``size`` rows drawn uniformly without replacement: those with the lowest tickets.
 
     Two filters spare the work of ranking every row for every tree. The first keeps a random pool, the second
@@ -125,7 +129,6 @@ def _tree_samples(points: DataFrame, trees: int, size: int, seed: int) -> DataFr
     def ticket(*salt: Column) -> Column:
         return F.xxhash64("id", F.lit(seed), *salt) / 2.0**64 + 0.5
 
-    total = max(points.count(), 1)
     per_tree = 2 * size + 256
     pool_rows = min(total, trees * per_tree)
     return (

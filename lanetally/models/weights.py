@@ -49,7 +49,9 @@ def unflatten(vector: np.ndarray, like: Weights) -> Weights:
     return {name: part.reshape(tensor.shape) for (name, tensor), part in zip(like.items(), parts)}
 
 
-def descend(start: Weights, gradient: Gradient, minibatches: Iterable[np.ndarray], rate: float) -> tuple[np.ndarray, int]:
+def descend(
+    start: Weights, gradient: Gradient, minibatches: Iterable[np.ndarray], rate: float
+) -> tuple[np.ndarray, int]:
     """Take one Adam step per minibatch; return the flattened weights and the number of examples seen."""
     vector = flatten(start, start)
     weights, mean, square, seen = unflatten(vector, start), np.zeros_like(vector), np.zeros_like(vector), 0

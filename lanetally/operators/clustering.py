@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 SEEDING_SAMPLE = 2048
 SEEDING_TRIALS = 10
 MAX_ITERATIONS = 300
-SETTLED_SHIFT = 1e-5
+SETTLED_SHIFT = 1e-4
 
 
 def cluster_vectors(

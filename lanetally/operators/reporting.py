@@ -39,7 +39,8 @@ def explain_by_weather(report: DataFrame, weather: DataFrame, limits: BadWeather
     """Change the reason to ``weather`` where bad weather was observed at the row's device in the same hour."""
     bad_hours = weather.where(limits.observed()).select("device_id", slot_of("observed_at", 60).alias("clock_hour"))
     bad_hours = as_lookup(bad_hours.distinct().withColumn("weather", F.lit(WEATHER)))
-    joined = report.withColumn("clock_hour", slot_of("start_time", 60)).join(bad_hours, ["device_id", "clock_hour"], "left")
+    timed = report.withColumn("clock_hour", slot_of("start_time", 60))
+    joined = timed.join(bad_hours, ["device_id", "clock_hour"], "left")
     return joined.withColumn("reason", F.coalesce("weather", "reason")).select(*report.columns)
 
 

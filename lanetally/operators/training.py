@@ -35,7 +35,8 @@ Examples = Callable[[Fold], np.ndarray]
 
 def forecast_examples(series: DataFrame, context_length: int = CONTEXT_LENGTH) -> Examples:
     """Every full context of gap-free series followed by its target. Windows exist only inside the tasks."""
-    points, tasks = _with_task_count(series.select("series", "position", F.col("total_count").cast("double").alias("value")))
+    value = F.col("total_count").cast("double").alias("value")
+    points, tasks = _with_task_count(series.select("series", "position", value))
 
     def add_up(fold: Fold) -> np.ndarray:
         def run(batches: Iterator[WindowBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +136,8 @@ def reconstruction_error(examples: Examples, checkpoint: LstmCheckpoint) -> tupl
 
 def pretrain_transformer(series: DataFrame, epochs: int) -> transformer.PatchTransformer:
     """Train the small transformer to forecast every bucket of the gap-free series that has a full context."""
-    start = transformer.initial_weights(SEED)
-    weights = train_by_averaging(forecast_examples(series), start, transformer.gradient, epochs, minibatch=64, rate=0.003)
+    examples, start = forecast_examples(series), transformer.initial_weights(SEED)
+    weights = train_by_averaging(examples, start, transformer.gradient, epochs, minibatch=64, rate=0.003)
     return transformer.PatchTransformer(weights)
 
 

@@ -41,7 +41,8 @@ FROM featured LEFT JOIN pooled ON grp = direction AND bucket_start = {floored("s
 
 MEDIAN_SCORES = f"""WITH {regular("category")}, {HISTORIES},
 errors AS (
-    SELECT grp, bucket_start, total_count, list_median(history) AS forecast, abs(total_count - forecast) AS anomaly_score
+    SELECT grp, bucket_start, total_count, list_median(history) AS forecast,
+           abs(total_count - forecast) AS anomaly_score
     FROM histories WHERE pos > 256),
 {POOLED}
 SELECT grp AS category, * EXCLUDE (grp) FROM pooled"""

@@ -33,7 +33,8 @@ SELECT source_name,
 FROM sources"""
 
 STORED_ROWS_PER_SOURCE_AND_DAY = f"""WITH {_SOURCES}
-SELECT source_name, start_time::DATE AS date, count(*) AS stored_rows, {TOTAL} AS total_count FROM loaded GROUP BY ALL"""
+SELECT source_name, start_time::DATE AS date, count(*) AS stored_rows, {TOTAL} AS total_count
+FROM loaded GROUP BY ALL"""
 
 COUNTS_AFTER_UPSERT = f"""WITH {ROLLUPS},
 fresh AS (
@@ -43,7 +44,8 @@ lowest AS (SELECT direction, category, start_time, device_id, min(id) AS old_id
 SELECT {COUNT_VALUES}, CASE WHEN old_id IS NULL THEN 'inserted' ELSE 'updated' END AS outcome, old_id
 FROM fresh LEFT JOIN lowest USING (direction, category, start_time, device_id)
 UNION ALL
-SELECT {COUNT_VALUES}, 'kept', id FROM traffic_counts ANTI JOIN fresh USING (direction, category, start_time, device_id)"""
+SELECT {COUNT_VALUES}, 'kept', id
+FROM traffic_counts ANTI JOIN fresh USING (direction, category, start_time, device_id)"""
 
 COUNTS_WITH_LOAD_DATES = f"""WITH {READINGS}
 SELECT feed, direction, category, start_time, device_id, {TOTAL} AS vehicle_count,

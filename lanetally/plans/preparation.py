@@ -78,7 +78,8 @@ def sliding_sequences(spark: SparkSession, data_dir: str, *, length: int = DEFAU
 def forecast_contexts(spark: SparkSession, data_dir: str, *, context_length: int = CONTEXT_LENGTH) -> DataFrame:
     """Each category's buckets, paired with the history from which a forecaster would predict them."""
     series = gap_free_series(read_counts(spark, data_dir), "category").drop("stored_rows")
-    windows = with_names(window_arrays(series.withColumnRenamed("total_count", "value"), context_length + 1), "category")
+    points = series.withColumnRenamed("total_count", "value")
+    windows = with_names(window_arrays(points, context_length + 1), "category")
     context = F.slice("window", 1, context_length).alias("context_values")
     return windows.select("category", "bucket_start", F.col("value").alias("total_count"), context)
 

@@ -70,4 +70,5 @@ summed AS (
     FROM hours h LEFT JOIN featured f ON f.direction = h.direction AND f.date = h.date
          AND start_time >= peak_start AND start_time < peak_start + INTERVAL 1 HOUR
     GROUP BY ALL)
-SELECT * FROM summed QUALIFY row_number() OVER (PARTITION BY direction, date ORDER BY peak_count DESC, peak_start) = 1"""
+SELECT * FROM summed
+QUALIFY row_number() OVER (PARTITION BY direction, date ORDER BY peak_count DESC, peak_start) = 1"""

@@ -52,7 +52,9 @@ FEED_AND_STORED_TOTALS = f"""WITH sent AS (
            CASE WHEN isfinite(vehicle_count) THEN trunc(vehicle_count)::BIGINT END AS vehicle_count
     FROM od_matrix
     UNION ALL SELECT {device("device_id")}, trajectory_start_time::DATE, category, 1 FROM gate_data),
-feeds AS (SELECT device_id, date, {TOTAL} AS feed_count FROM sent WHERE category IS NOT NULL AND date IS NOT NULL GROUP BY ALL),
+feeds AS (
+    SELECT device_id, date, {TOTAL} AS feed_count
+    FROM sent WHERE category IS NOT NULL AND date IS NOT NULL GROUP BY ALL),
 store AS (
     SELECT coalesce(device_id, 'None') AS device_id, start_time::DATE AS date, {TOTAL} AS stored_count
     FROM traffic_counts WHERE category IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL)

@@ -31,7 +31,8 @@ FROM featured f JOIN pooled ON grp = category AND bucket_start = start_time WHER
 
 REPORTS_OF_BOTH_GROUPINGS = " UNION ALL ".join(
     f"""(WITH {seasonal_rows(group)}
-SELECT '{group}' AS grouped_by, id, {group} AS group_value, start_time, vehicle_count, reason FROM judged WHERE flagged)"""
+SELECT '{group}' AS grouped_by, id, {group} AS group_value, start_time, vehicle_count, reason
+FROM judged WHERE flagged)"""
     for group in ("category", "direction")
 )
 

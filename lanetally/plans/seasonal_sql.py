@@ -45,7 +45,8 @@ SELECT grp AS direction, (hour(bucket_start) * 60 + minute(bucket_start))::INT A
 FROM pass5 GROUP BY ALL"""
 
 CATEGORY_BUCKET_SCORES = f"""WITH {regular("category")}, {seasonal()}
-SELECT grp AS category, bucket_start, total_count, stored_rows, expected_count, residual, fence, flagged FROM seasonal"""
+SELECT grp AS category, bucket_start, total_count, stored_rows, expected_count, residual, fence, flagged
+FROM seasonal"""
 
 WEEKLY_ANOMALIES = f"""WITH {regular("category")}, {seasonal(672)}
 SELECT grp AS category, bucket_start, total_count, expected_count, fence FROM seasonal WHERE flagged"""

@@ -41,7 +41,8 @@ filled AS (
     SELECT {group} AS grp, {floored("start_time", minutes)} AS bucket_start, {TOTAL} AS total, count(*) AS n
     FROM featured WHERE {group} IS NOT NULL AND start_time IS NOT NULL AND {where} GROUP BY ALL),
 grid AS (
-    SELECT grp, unnest(generate_series(min(bucket_start), max(bucket_start), INTERVAL {minutes} MINUTES)) AS bucket_start
+    SELECT grp,
+           unnest(generate_series(min(bucket_start), max(bucket_start), INTERVAL {minutes} MINUTES)) AS bucket_start
     FROM filled GROUP BY grp),
 regular AS (
     SELECT grp, bucket_start, coalesce(total, 0) AS total_count, coalesce(n, 0) AS stored_rows,
@@ -74,7 +75,8 @@ judged AS (
 
 MEDIAN_MODELS = """models AS (
     SELECT model_name, quantile_level, intercept, lag_weights[1:256] AS weights FROM forecast_models
-    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY round(abs(quantile_level - 0.5), 12), quantile_level) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY model_name
+                               ORDER BY round(abs(quantile_level - 0.5), 12), quantile_level) = 1)"""
 
 HISTORIES = """histories AS (
     SELECT *, list(total_count::DOUBLE) OVER (PARTITION BY grp ORDER BY pos ROWS BETWEEN 256 PRECEDING AND 1 PRECEDING)

@@ -55,7 +55,9 @@ def too_long() -> Column:
     return F.greatest(*(F.length(name) - limit for name, limit in TEXT_LIMITS.items())) > 0
 
 
-def filter_counts(counts: DataFrame, category: str | None = None, start: Moment = None, end: Moment = None) -> DataFrame:
+def filter_counts(
+    counts: DataFrame, category: str | None = None, start: Moment = None, end: Moment = None
+) -> DataFrame:
     """Keep one category and the buckets that start from ``start`` to ``end``, both included.
 
     An empty value filters nothing. All three conditions reach the Parquet or JDBC scan.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ CHECKPOINT_SCHEMA = f"checkpoint_name string, seq_len int, hidden_size int, num_
 FORECASTER_SCHEMA = (
     "model_name string, quantile_level double, intercept double, lag_weights array<double>, spike_factor double"
 )
-MAX_FORECASTERS = 1000
+MAX_FORECASTER_ROWS = 10_000
 
 
 def read_checkpoint(spark: SparkSession, data_dir: str, name: str) -> LstmCheckpoint:
@@ -41,16 +43,14 @@ def read_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_forecasters(models: DataFrame) -> dict[str, LinearForecaster]:
     """Each model at its quantile level nearest 0.5, the lower on ties, with at most 256 lags."""
-    level = F.col("quantile_level")
+    shortened = models.withColumn("lag_weights", F.slice("lag_weights", 1, CONTEXT_LENGTH))
+    rows = collect_bounded(shortened, MAX_FORECASTER_ROWS, "rows of forecast models")
     # In binary floating point 0.7 is nearer to 0.5 than 0.3 is; as decimals they tie.
-    nearness = F.struct(F.round(F.abs(level - 0.5), 12), level)
-    lags = F.slice("lag_weights", 1, CONTEXT_LENGTH).alias("lag_weights")
-    chosen = models.groupBy("model_name").agg(
-        F.min_by(F.struct("intercept", lags, "quantile_level", "spike_factor"), nearness).alias("model")
-    )
+    rows.sort(key=lambda row: (row.model_name, round(abs(row.quantile_level - 0.5), 12), row.quantile_level))
+    nearest = (next(levels) for _, levels in groupby(rows, key=lambda row: row.model_name))
     return {
-        name: LinearForecaster(model.intercept, tuple(model.lag_weights), model.quantile_level, model.spike_factor)
-        for name, model in sorted(collect_bounded(chosen, MAX_FORECASTERS, "forecast models"))
+        row.model_name: LinearForecaster(row.intercept, tuple(row.lag_weights), row.quantile_level, row.spike_factor)
+        for row in nearest
     }
 
 

@@ -27,9 +27,9 @@ from lanetally.sources.files import Files
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 MIXED_DAYS = "mixed"
 LAST_ID = "last_id"
+MAX_LINKED_FILES = 10_000
 
 _DAY_COLUMN = "stored_day"
-_LINKED = "linked"
 
 Marks = Mapping[str, Any]
 
@@ -145,7 +145,7 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """The folders written for this table that only its older versions still need."""
         written = {folder for number in range(self.version) for _, folder in self._version(number + 1).written}
-        return sorted(written.difference(*self._current.folders.values(), self.marks.get(_LINKED, ())))
+        return sorted(written.difference(*self._current.folders.values()))
 
     def next_id(self) -> int:
         """An id above every one the table has held."""
@@ -171,15 +171,16 @@ class VersionedTable:
         return self._write(rows, days, marks)
 
     def link(self, path: str) -> bool:
-        """Add finished Parquet files to the table without moving a byte; they are only ever read.
+        """Add the Parquet files now at ``path`` to the table without moving a byte; they are only ever read.
 
-        Returns false, changing nothing, if ``path`` is missing or keeps column values in folder names.
+        Returns false, changing nothing, if there are none or too many to list, or if folder names hold values.
         """
         files = Files(self.spark, path)
-        names = files.names(path)
-        if not names or any("=" in name for name in names):
+        names = [name for name in files.names(path) if "=" in name or not name.startswith((".", "_"))]
+        if not 0 < len(names) <= MAX_LINKED_FILES or any("=" in name for name in names):
             return False
-        self._commit([(MIXED_DAYS, files.root)], (), {LAST_ID: None, _LINKED: [*self.marks.get(_LINKED, ()), files.root]})
+        linked = [files.root] if files.is_file(path) else [f"{files.root}/{name}" for name in names]
+        self._commit([], (), {LAST_ID: None}, linked=linked)
         return True
 
     def publish(self, folders: Sequence[str], marks: Marks | None = None, replacing: bool = False) -> None:
@@ -219,9 +220,10 @@ class VersionedTable:
         dropped_days: Collection[str],
         marks: Marks | None,
         schema: StructType | None = None,
+        linked: Sequence[str] = (),
     ) -> None:
         folders = {day: list(paths) for day, paths in self._current.folders.items() if day not in dropped_days}
-        for day, folder in added:
+        for day, folder in [*added, *((MIXED_DAYS, file) for file in linked)]:
             folders.setdefault(day, []).append(folder)
         schema = self._declared or schema
         state = replace(

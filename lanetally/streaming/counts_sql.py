@@ -10,7 +10,8 @@ SELECT coalesce(gate_name, 'None') AS direction, category, {floored("trajectory_
 FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM gate_data)
 WHERE category IS NOT NULL AND trajectory_start_time IS NOT NULL GROUP BY 1, 2, 3, 4"""
 
-PUNCTUAL_AND_LATE_COUNTS = f"""WITH placed AS (SELECT *, {floored("trajectory_start_time")} AS bucket_start FROM gate_data)
+PUNCTUAL_AND_LATE_COUNTS = f"""WITH placed AS (
+    SELECT *, {floored("trajectory_start_time")} AS bucket_start FROM gate_data)
 SELECT source_name, category, bucket_start,
        count(*) FILTER (received_at <= bucket_start + INTERVAL 75 MINUTES) AS on_time_count,
        count(*) FILTER (received_at > bucket_start + INTERVAL 75 MINUTES) AS late_count

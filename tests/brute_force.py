@@ -14,7 +14,8 @@ def lstm_errors(checkpoint: LstmCheckpoint, windows) -> np.ndarray:
     windows = np.array(windows, dtype=float)
     inputs = list(windows.T[:, :, None])
     for layer in range(checkpoint.num_layers):
-        w_ih, w_hh, b_ih, b_hh = (tensors[f"lstm.{n}_l{layer}"] for n in ("weight_ih", "weight_hh", "bias_ih", "bias_hh"))
+        parts = ("weight_ih", "weight_hh", "bias_ih", "bias_hh")
+        w_ih, w_hh, b_ih, b_hh = (tensors[f"lstm.{part}_l{layer}"] for part in parts)
         h = c = np.zeros((len(windows), checkpoint.hidden_size))
         for step, x in enumerate(inputs):
             i, f, g, o = np.split(x @ w_ih.T + b_ih + h @ w_hh.T + b_hh, 4, axis=1)
@@ -75,6 +76,7 @@ def average_path(size: int) -> float:
 def forest_scores(training: np.ndarray, points: np.ndarray, trees: int) -> np.ndarray:
     """Isolation scores from many independent trees, each grown and walked in one recursion."""
     random, size = np.random.default_rng(0), min(256, len(training))
+    points, place = np.unique(points, axis=0, return_inverse=True)
     paths = np.zeros(len(points))
 
     def descend(sample, here, depth):
@@ -89,4 +91,4 @@ def forest_scores(training: np.ndarray, points: np.ndarray, trees: int) -> np.nd
 
     for _ in range(trees):
         descend(random.choice(training, size, replace=False), np.arange(len(points)), 0)
-    return 2 ** (-paths / trees / average_path(size))
+    return 2 ** (-paths[place] / trees / average_path(size))

@@ -31,7 +31,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
         if name in exact:
-            assert ours.equals(theirs) or ours.to_pylist() == theirs.to_pylist(), _first_difference(actual, expected, name)
+            assert ours.equals(theirs), _first_difference(actual, expected, name)
             continue
         if pa.types.is_list(ours.type):
             assert pc.list_value_length(ours).equals(pc.list_value_length(theirs)), name

@@ -35,7 +35,8 @@ SCHEMAS = {
         {"source_name": "string", "list_position": "bigint", "database_name": "string", "target_table": "string"}
     ),
     "forecast_models": _schema(
-        {"model_name": "string", "quantile_level": "double", "intercept": "double", "lag_weights": pa.list_(pa.float64())}
+        {"model_name": "string", "quantile_level": "double", "intercept": "double"}
+        | {"lag_weights": pa.list_(pa.float64())}
     ),
     "lstm_checkpoints": _schema(
         {"checkpoint_name": "string"}
@@ -59,7 +60,8 @@ def count_row(start, count, direction="north", category="car", device_id="cam",
     """A count row that starts at a time, or that many steps after ``MONDAY``."""
     start = MONDAY + start * STEP if isinstance(start, int) else start
     bucket = {"start_time": start, "end_time": start and start + STEP, "interval_minutes": 15.0}
-    return {"direction": direction, "category": category, "device_id": device_id, "vehicle_count": count} | bucket | other
+    names = {"direction": direction, "category": category, "device_id": device_id}
+    return names | bucket | {"vehicle_count": count} | other
 
 
 def with_ids(rows):
@@ -72,7 +74,8 @@ def count_frame(spark, rows):
 
 def crossing(start=FEED_START, **other):
     times = {"trajectory_start_time": start, "trajectory_end_time": start, "received_at": start or FEED_START}
-    return {"device_id": "cam", "port": None, "gate_name": "north", "category": "car", "source_name": "a"} | times | other
+    names = {"device_id": "cam", "port": None, "gate_name": "north", "category": "car", "source_name": "a"}
+    return names | times | other
 
 
 def movement(count, start=FEED_START, **other):
@@ -127,14 +130,16 @@ def _awkward_counts(chance):
     names = [None, "", " ", "unknown", "Ａ", "\U0001f697" * 31, "x" * 256]
     for _ in range(300):
         start = chance.choice([None, *[MONDAY + timedelta(seconds=chance.uniform(0, 14 * 86400))] * 9])
-        category, device = chance.choice([None, "", "Car", "car ", "car"]), chance.choice([None, "None", "cam", "spare"])
+        category = chance.choice([None, "", "Car", "car ", "car"])
+        device = chance.choice([None, "None", "cam", "spare"])
         row = count_row(start, chance.choice([None, 0, -3, 4, 10]), chance.choice(names), category, device)
         rows.append(row | chance.choice([{}, {"end_time": None}, {"interval_minutes": float("nan")}]))
     rows += [count_row(slot, -1, "drain", "test", "drain") for slot in (0, 1, 3, 6, 95, *range(96, 192))]
     rows += [count_row(slot, 7, "steady", "steady", "steady") for slot in range(400, 700)]
     rows += [count_row(slot, 30, "paused", "paused", "paused") for slot in (*range(300), *range(1100, 1110))]
     rows += [count_row(slot, 5, "young", "young", "young") for slot in range(650, 690)]
-    rows += [count_row(-60 * 96, 2, "stray", "stray"), count_row(9, 2, "stray", "stray"), count_row(5, 2**40, "absurd", "test")]
+    rows += [count_row(-60 * 96, 2, "stray", "stray"), count_row(9, 2, "stray", "stray")]
+    rows += [count_row(5, 2**40, "absurd", "test")]
     rows += [count_row(800, 1)] * (len(rows) // 2)
     chance.shuffle(rows)
     return with_ids(rows)
@@ -161,7 +166,8 @@ def _awkward_crossings(chance):
     rows += [row | {"received_at": row["received_at"] + timedelta(days=1)} for row in rows[:40]]
     in_gap, tick = FEED_START + timedelta(hours=2), timedelta(microseconds=1)
     rows += [crossing(in_gap + offset, device_id="edge") for offset in (-tick, 2 * STEP - tick, 4 * STEP - 2 * tick)]
-    rows += [crossing(in_gap, received_at=in_gap + 5 * STEP + extra, trajectory_end_time=None) for extra in (0 * tick, tick)]
+    closing = in_gap + 5 * STEP
+    rows += [crossing(in_gap, received_at=time, trajectory_end_time=None) for time in (closing, closing + tick)]
     return rows + [crossing(in_gap)] * (len(rows) // 2)
 
 

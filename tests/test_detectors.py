@@ -62,7 +62,8 @@ def test_a_spike_taints_its_time_of_day_until_the_pattern_is_refitted(spark):
 
 
 def test_a_stored_seasonal_model_keeps_its_step_and_judges_only_what_it_knows(spark, warehouse):
-    SeasonalModel.fit(series_frame(spark, [5] * 8), "category", step_minutes=60, period=24).save(warehouse.table("model"))
+    hourly = SeasonalModel.fit(series_frame(spark, [5] * 8), "category", step_minutes=60, period=24)
+    hourly.save(warehouse.table("model"))
     next_day = [tables.count_row(96, 20), tables.count_row(100, 21), tables.count_row(104, 99)]
     rows = tables.count_frame(spark, [*next_day, tables.count_row(96, 98, category="unseen")])
     assert flagged_counts(SeasonalModel.load(warehouse.table("model")), rows) == [21]
@@ -109,7 +110,8 @@ def test_the_chronos_adapter_asks_for_one_median(monkeypatch):
 
     # A made-up stand-in for the optional package.
     pipelines = SimpleNamespace(from_pretrained=lambda *_, **__: SimpleNamespace(predict_quantiles=predict_quantiles))
-    monkeypatch.setitem(sys.modules, "chronos", SimpleNamespace(Chronos2Pipeline=pipelines, __spec__=ModuleSpec("", None)))
+    package = SimpleNamespace(Chronos2Pipeline=pipelines, __spec__=ModuleSpec("chronos", None))
+    monkeypatch.setitem(sys.modules, "chronos", package)
     assert ChronosForecaster("some/model").predict(np.array([[1.0, 2.0], [3.0, 4.0]])).tolist() == [2, 4]
 
 
@@ -157,7 +159,8 @@ def test_groups_shorter_than_a_window_are_not_judged(spark):
 
 
 def test_forest_nodes_form_proper_trees(spark, any_tables, warehouse):
-    nodes = {(n.tree_id, n.node_id): n for n in training.forest_fit(spark, any_tables, output_dir=warehouse.folder).collect()}
+    fitted = training.forest_fit(spark, any_tables, output_dir=warehouse.folder)
+    nodes = {(node.tree_id, node.node_id): node for node in fitted.collect()}
     assert [nodes[tree, 1].sample_rows for tree in range(100)] == [256] * 100
     for (tree, number), node in nodes.items():
         assert node.depth == number.bit_length() - 1
@@ -191,7 +194,8 @@ def test_forest_scores_are_near_those_of_many_more_trees(spark, any_tables):
     features = prepared_counts(spark, any_tables).select("id", "vehicle_count", "weekday", "hour").fillna(0)
     scored = training.forest_score_new_period(spark, any_tables).join(features, "id").toPandas()
     points = scored[["vehicle_count", "weekday", "hour"]].to_numpy(float)
-    assert np.abs(scored.anomaly_score - brute_force.forest_scores(points[scored.in_training], points, 600)).max() < 0.06
+    expected = brute_force.forest_scores(points[scored.in_training], points, trees=600)
+    assert np.abs(scored.anomaly_score - expected).max() < 0.06
     threshold = np.quantile(scored.anomaly_score[scored.in_training], 0.95)
     assert scored.label.tolist() == (scored.anomaly_score > threshold).tolist()
 
@@ -212,7 +216,8 @@ def test_equal_counts_all_score_one_half(spark, counts):
 
 
 def test_the_summary_agrees_with_the_reports(spark, awkward_tables):
-    summary = {(row.detector, row.grouped_by): row for row in reports.detector_run_summary(spark, awkward_tables).collect()}
+    runs = reports.detector_run_summary(spark, awkward_tables).collect()
+    summary = {(run.detector, run.grouped_by): run for run in runs}
     rows = prepared_counts(spark, awkward_tables).toArrow()
     assert len(summary) == 8
     for (_, column), run in summary.items():
@@ -226,7 +231,8 @@ def test_the_summary_agrees_with_the_reports(spark, awkward_tables):
 
 
 def test_overlays_of_both_groupings_are_named_by_grouping(spark, awkward_tables, warehouse):
-    reports.anomaly_overlay(spark, awkward_tables, detector="isolation_forest", grouping="both", output_dir=warehouse.folder)
+    choice = {"detector": "isolation_forest", "grouping": "both"}
+    reports.anomaly_overlay(spark, awkward_tables, **choice, output_dir=warehouse.folder)
     for facet in ("category", "direction"):
         series, points, overlay = (
             warehouse.table(f"{name}_by_{facet}").read() for name in ("plain_series", "flagged_points", "overlay")

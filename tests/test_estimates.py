@@ -70,7 +70,8 @@ def test_many_active_series_are_estimated_whatever_the_repeats(spark, tmp_path):
     results = []
     for copy in (devices, devices.where("id % 3 = 0").repartition(3)):
         copy.write.mode("append").parquet(f"{tmp_path}/traffic_counts.parquet")
-        results.append(rows_of(estimates.approx_active_series(spark, str(tmp_path)), "device_estimate", "series_estimate"))
+        active = estimates.approx_active_series(spark, str(tmp_path))
+        results.append(rows_of(active, "device_estimate", "series_estimate"))
     assert results[0] == results[1]
     assert np.array(results[0]) == pytest.approx(100_000, rel=0.03)
 
@@ -91,7 +92,8 @@ def test_heavy_directions(spark, any_tables):
 def test_heavy_directions_among_more_gates_than_the_sketch_holds(spark, tmp_path):
     place = F.col("id") % 1000
     name = F.when(place < 10, "one percent").when(place < 17, "less").when(place < 350, "a third")
-    values = {"gate_name": name.otherwise(F.col("id").cast("string")), "category": F.lit("car"), GATE.start: F.lit("2024")}
+    name = name.otherwise(F.col("id").cast("string"))
+    values = {"gate_name": name, "category": F.lit("car"), GATE.start: F.lit("2024")}
     columns = [values.get(column, F.lit(None)).cast(kind).alias(column) for column, kind in GATE.columns.items()]
     spark.range(300_000).select(*columns).write.parquet(f"{tmp_path}/gate_data.parquet")
     assert_heavy_directions(spark, tables.write(tmp_path, od_matrix=[]))

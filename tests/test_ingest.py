@@ -59,9 +59,8 @@ def test_a_source_that_fails_while_running_stops_no_other(spark, tmp_path, wareh
 
 def test_a_rebuild_from_only_failing_sources_leaves_an_empty_table(spark, tmp_path):
     counts = tables.with_ids([tables.count_row(0, 1)])
-    data_dir = tables.write(
-        tmp_path, od_matrix=[tables.movement(None)], gate_data=[], feed_sources=[("a", 1, "a", None)], traffic_counts=counts
-    )
+    feeds = {"od_matrix": [tables.movement(None)], "gate_data": []}
+    data_dir = tables.write(tmp_path, **feeds, feed_sources=[("a", 1, "a", None)], traffic_counts=counts)
     assert ingest.ingest_all_replace_shared(spark, data_dir).count() == 0
 
 
@@ -149,5 +148,5 @@ def test_report_statuses_over_three_runs(spark, warehouse):
 
 
 def test_refreshing_the_report_again_changes_nothing(spark, awkward_tables, warehouse):
-    first, second = (rows_of(report_refresh_merge(spark, awkward_tables, output_dir=warehouse.folder)) for _ in range(2))
-    assert first == second
+    first, second = (report_refresh_merge(spark, awkward_tables, output_dir=warehouse.folder) for _ in range(2))
+    assert rows_of(first) == rows_of(second)

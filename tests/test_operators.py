@@ -49,7 +49,8 @@ def test_numbering_equals_row_number_and_splits_the_large_group(spark, setting,
     group = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 7).alias("group")
     rows = spark.range(4000).select("id", group, F.nullif(F.col("id") % 3, F.lit(0)).alias("time"))
     order, whole = [F.asc_nulls_last("time"), "id"], Window.partitionBy("group")
-    expected = rows.select("id", F.row_number().over(whole.orderBy(*order)), F.min("id").over(whole), F.max("id").over(whole))
+    position = F.row_number().over(whole.orderBy(*order))
+    expected = rows.select("id", position, F.min("id").over(whole), F.max("id").over(whole))
     with (
         setting("spark.sql.adaptive.coalescePartitions.enabled", "false"),
         setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit),

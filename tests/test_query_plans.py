@@ -20,7 +20,8 @@ def final_plan(frame) -> str:
 
 def test_filters_reach_the_scan(spark, sample_tables, setting):
     with setting("spark.sql.maxMetadataStringLength", "1000"):
-        pushed = re.search(r"PushedFilters: \[(.*?)\]", final_plan(preparation.load_counts_filtered(spark, sample_tables)))
+        plan = final_plan(preparation.load_counts_filtered(spark, sample_tables))
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)
     for condition in ("EqualTo(category,car)", "GreaterThanOrEqual(start_time", "LessThanOrEqual(start_time"):
         assert condition in pushed.group(1)
 
@@ -55,7 +56,9 @@ def test_the_table_is_scanned_once(spark, sample_tables, job):
     assert final_plan(job(spark, sample_tables)).count("FileScan") == 1
 
 
-@pytest.mark.parametrize(("limit", "join"), [("16k", "BroadcastHashJoin"), ("15k", "SortMergeJoin"), ("-1", "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [("16k", "BroadcastHashJoin"), ("15k", "SortMergeJoin"), ("-1", "SortMergeJoin")]
+)
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, setting, limit, join):
     with setting("spark.sql.autoBroadcastJoinThreshold", limit):
         assert join in final_plan(spark.range(5000).join(as_lookup(spark.range(1000)), "id"))

@@ -27,7 +27,9 @@ def write_without(path, table, rows, column):
 
 def test_a_feed_is_read_whatever_its_spelling_and_types(spark):
     rows = [("A", 7, "car", "2024-03-31 02:20:00", " cam ", count, 8080.0) for count in ("2.7", "3.9", "n/a")]
-    schema = "ORIGIN string, Destination int, Category string, StartTime string, DeviceID string, Count string, Port double"
+    schema = (
+        "ORIGIN string, Destination int, Category string, StartTime string, DeviceID string, Count string, Port double"
+    )
     counts = roll_up(od_readings(conform_feed(small_frame(spark, rows, schema), OD)), apart=[])
     bucket = datetime(2024, 3, 31, 2, 15), datetime(2024, 3, 31, 2, 30)
     assert rows_of(counts) == [("A - 7", "car", *bucket, 15.0, "cam:8080", 5)]

@@ -36,8 +36,9 @@ def test_the_latest_of_many_versions_is_found(warehouse):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("numbers")
     table.append(spark.range(1))
+    failing = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("halfway"))
     with pytest.raises(Exception, match="halfway"):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("halfway"))))
+        table.replace(spark.range(100).select(failing.alias("id")))
     assert rows_of(warehouse.table("numbers").read()) == [(0,)]
 
 
@@ -67,10 +68,11 @@ def test_replacing_a_day_keeps_the_files_and_ids_of_the_others(spark, warehouse)
 def test_a_linked_copy_can_be_changed_by_day_without_touching_the_original(spark, tmp_path, warehouse):
     data_dir = tables.write(tmp_path, traffic_counts=tables.with_ids([tables.count_row(slot, 1) for slot in (0, 96)]))
     table = working_copy(data_dir, warehouse)
+    tables.write(tmp_path, traffic_counts=[tables.count_row(97, 1, id=99)])
     assert rows_of(table.read(["2024-03-19"]), "id") == [(4,)]
     table.replace_days(table.read().limit(0), ["2024-03-19"])
     assert rows_of(working_copy(data_dir, warehouse).read(), "id") == [(1,)]
-    assert spark.read.parquet(f"{data_dir}/traffic_counts.parquet").count() == 2
+    assert spark.read.parquet(f"{data_dir}/traffic_counts.parquet").count() == 3
     assert all(folder.startswith(table.path) for folder in table.superseded_folders())
 
 

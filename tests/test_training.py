@@ -100,7 +100,8 @@ def test_the_trained_lstm_reconstructs_other_tables_better_than_an_untrained_one
 
 def test_the_transformer_beats_yesterday_on_series_it_has_not_seen(spark, sample_tables, warehouse):
     report = rows_of(training.transformer_forecast_report(spark, sample_tables, output_dir=warehouse.folder), "id")
-    forecasters = {"transformer": pick_transformer(warehouse.table("patch_transformer").read()), "naive": LagForecaster(96)}
+    stored = pick_transformer(warehouse.table("patch_transformer").read())
+    forecasters = {"transformer": stored, "naive": LagForecaster(96)}
     forecasts = forecasts_by_model(gap_free_series(prepared_counts(spark, sample_tables), "category"), forecasters)
     errors = dict(forecasts.groupBy("model_name").agg(F.avg(F.abs(F.col("forecast") - F.col("total_count")))).collect())
     assert errors["transformer"] < 0.85 * errors["naive"]
