@@ -19,7 +19,7 @@ from lanetally.runtime import concurrently
 
 DETECTORS = ("seasonal", "forecast", "lstm", "isolation_forest")
 
-SuppliedModel = Forecaster | LstmCheckpoint | None
+SuppliedModel = Forecaster | LstmCheckpoint | SeasonalModel | IsolationForest | None
 
 
 def fit_detector(
@@ -29,13 +29,13 @@ def fit_detector(
     model: SuppliedModel = None,
     features: Sequence[str] = ("vehicle_count",),
 ) -> Detector:
-    """Fit the named detector on ``rows``. ``forecast`` and ``lstm`` only wrap the ``model`` they are given."""
+    """The named detector, from the given ``model``. Without one, the pattern and the forest are fitted on ``rows``."""
     if name not in DETECTORS:
         raise ValueError(f"unknown detector {name!r}; choose from {', '.join(DETECTORS)}")
     if name == "seasonal":
-        return SeasonalModel.fit(rows, group_by)
+        return model or SeasonalModel.fit(rows, group_by)
     if name == "isolation_forest":
-        return IsolationForest.fit(rows, features)
+        return model or IsolationForest.fit(rows, features)
     if model is None:
         raise ValueError(f"the {name} detector needs a model")
     return ForecastDetector(model) if name == "forecast" else LstmDetector(model)
@@ -50,6 +50,6 @@ def detect_by_grouping(
 ) -> dict[str, Detection]:
     """One independent run per column of the grouping. Only the seasonal model is fitted anew for each."""
     columns = group_columns(grouping)
-    shared = None if name == "seasonal" else fit_detector(name, rows, model=model, features=features)
+    shared = None if name == "seasonal" and not model else fit_detector(name, rows, model=model, features=features)
     runs = [partial((shared or fit_detector(name, rows, column)).detect, rows, column) for column in columns]
     return dict(zip(columns, concurrently(rows.sparkSession, *runs)))

@@ -110,30 +110,25 @@ def _beyond_fence() -> Column:
 
 
 def _weighted_samples(buckets: DataFrame, period: int) -> DataFrame:
-    """Each bucket with ``weight`` 1, and for each phase a row of no traffic weighing as much as its gaps."""
+    """For each series and phase, the distinct totals as ``value`` and how often each occurs as ``weight``.
+
+    A series' first bucket enters every phase as if it were all gaps. Each bucket then adds its own total and
+    takes one gap away, so gaps are counted without being created or joined.
+    """
     whole = Window.partitionBy("series")
-    spanned = buckets.select(
-        "series",
-        "slot",
-        "total_count",
-        F.min("slot").over(whole).alias("first_slot"),
-        (F.max("slot").over(whole) - F.min("slot").over(whole)).alias("last_step"),
-    )
-    # A series' first bucket brings the gap rows of all its phases along, which spares a join.
-    own_phase = F.array(_phase(period))
-    all_phases = F.sequence(F.lit(0), F.least("last_step", F.lit(period - 1)).cast("int"))
-    phases = F.when(F.col("slot") == F.col("first_slot"), F.concat(own_phase, all_phases)).otherwise(own_phase)
-    samples = spanned.select("*", F.posexplode(phases).alias("index", "phase"))
-
-    measured = F.col("index") == 0
-    occurrences = F.floor((F.col("last_step") - F.col("phase")) / period) + 1
-    gaps = occurrences - F.count_if(measured).over(Window.partitionBy("series", "phase"))
-    return samples.select(
-        "series",
-        "phase",
-        "first_slot",
-        F.when(measured, F.col("total_count")).otherwise(0).cast("double").alias("value"),
-        F.when(measured, 1).otherwise(gaps).alias("weight"),
+    spanned = buckets.withColumns({"first_slot": F.min("slot").over(whole), "last_slot": F.max("slot").over(whole)})
+    last_step = F.col("last_slot") - F.col("first_slot")
+    own_twice = F.array_repeat(_phase(period), 2)
+    every_phase = F.sequence(F.lit(0), F.least(last_step, F.lit(period - 1)).cast("int"))
+    phases = F.when(F.col("slot") == F.col("first_slot"), F.concat(own_twice, every_phase)).otherwise(own_twice)
+
+    entry = F.col("entry")
+    value = F.when(entry == 0, F.col("total_count")).otherwise(0.0)
+    weight = F.when(entry == 0, 1).when(entry == 1, -1).otherwise(F.floor((last_step - F.col("phase")) / period) + 1)
+    return (
+        spanned.select("*", F.posexplode(phases).alias("entry", "phase"))
+        .groupBy("series", "phase", "first_slot", value.alias("value"))
+        .agg(F.sum(weight).alias("weight"))
     )
 
 

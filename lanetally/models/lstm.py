@@ -17,6 +17,10 @@ DEFAULT_NUM_LAYERS = 2
 # Hidden units times windows in one step of the forward pass; this many keep its arrays in the CPU cache.
 _CHUNK_CELLS = 16_384
 
+# A network this small costs less than moving its rows, so it runs in double precision. Larger ones run in the
+# single precision of their weights, which is twice as fast and moves a score by less than a millionth of it.
+_DOUBLE_PRECISION_UNITS = 16
+
 
 def tensor_shapes(hidden_size: int, num_layers: int) -> dict[str, tuple[int, ...]]:
     """The tensors of a checkpoint, under PyTorch's names. Gates are stacked input, forget, cell, output."""
@@ -60,12 +64,13 @@ class LstmCheckpoint:
 
         Chunks are padded to one size, so a window's score does not depend on its neighbours in the batch.
         """
-        layers = [self._fused_layer(layer) for layer in range(self.num_layers)]
+        precision = np.float64 if self.hidden_size <= _DOUBLE_PRECISION_UNITS else np.float32
+        layers = [self._fused_layer(layer).astype(precision) for layer in range(self.num_layers)]
         size = max(_CHUNK_CELLS // self.hidden_size // 64, 1) * 64
         errors = np.empty(len(windows))
         for start in range(0, len(windows), size):
             chunk = windows[start : start + size]
-            steps = np.zeros((windows.shape[1], size), np.float32)
+            steps = np.zeros((windows.shape[1], size), precision)
             steps[:, : len(chunk)] = chunk.T
             rebuilt = np.ascontiguousarray(self._reconstruct(steps, layers).T[: len(chunk)], dtype=float)
             errors[start : start + size] = np.square(rebuilt + self.tensors["fc.bias"] - chunk).mean(axis=1)
@@ -79,17 +84,18 @@ class LstmCheckpoint:
         weight_ih, weight_hh, bias_ih, bias_hh = (
             self.tensors[f"lstm.{part}_l{layer}"] for part in ("weight_ih", "weight_hh", "bias_ih", "bias_hh")
         )
-        admit, forget, candidate, emit = np.split(np.column_stack([weight_ih, weight_hh, bias_ih + bias_hh]), 4)
+        bias = bias_ih.astype(float) + bias_hh
+        admit, forget, candidate, emit = np.split(np.column_stack([weight_ih, weight_hh, bias]), 4)
         return np.vstack([admit / 2, forget / 2, emit / 2, candidate])
 
     def _reconstruct(self, steps: np.ndarray, layers: list[np.ndarray]) -> np.ndarray:
         """Run all windows, one per column of ``steps``, from zero state; the output bias is left to the caller."""
         units, width = self.hidden_size, steps.shape[1]
-        inputs = [np.zeros((layer.shape[1], width), np.float32) for layer in layers]
-        cells = [np.zeros((units, width), np.float32) for _ in layers]
+        inputs = [np.zeros((layer.shape[1], width), steps.dtype) for layer in layers]
+        cells = [np.zeros((units, width), steps.dtype) for _ in layers]
         for stacked in inputs:
             stacked[-1] = 1
-        gates = np.empty((4 * units, width), np.float32)
+        gates = np.empty((4 * units, width), steps.dtype)
         sigmoids = gates[: 3 * units]
         admit, forget, emit, candidate = np.split(gates, 4)
         rebuilt = np.empty_like(steps)

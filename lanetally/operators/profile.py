@@ -38,7 +38,7 @@ def top_directions(counts: DataFrame, how_many: int) -> Ranking:
 def ranked_series(counts: DataFrame, ranking: Ranking) -> DataFrame:
     """The totals over time of just the ranked directions, whose names are pushed into the scan."""
     chosen = counts.where(F.col("direction").isin([direction for _, direction, _ in ranking]))
-    ranks = small_frame(counts.sparkSession, ranking, RANKING_SCHEMA)
+    ranks = F.broadcast(small_frame(counts.sparkSession, ranking, RANKING_SCHEMA))
     return totals_by(chosen, "direction", "start_time").join(ranks, "direction")
 
 

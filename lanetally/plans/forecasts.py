@@ -29,10 +29,10 @@ OUT_OF_REACH = 1e-8
 def one_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplied model's median forecast for every bucket of every direction, from the buckets before it."""
     models = median_forecasters(read_forecast_models(spark, data_dir))
-    levels = [(name, model.quantile_level) for name, model in models.items()]
+    chosen = [(name, model.quantile_level) for name, model in models.items()]
+    levels = F.broadcast(small_frame(spark, chosen, "model_name string, quantile_level double"))
     forecasts = forecasts_by_model(gap_free_series(prepared_counts(spark, data_dir), "direction"), models)
-    forecasts = forecasts.join(small_frame(spark, levels, "model_name string, quantile_level double"), "model_name")
-    return with_names(forecasts, "direction").select(
+    return with_names(forecasts.join(levels, "model_name"), "direction").select(
         "model_name", "direction", "bucket_start", "quantile_level", "total_count", "forecast"
     )
 

@@ -31,14 +31,19 @@ log = logging.getLogger(__name__)
 SUMMARY_SCHEMA = "detector string, grouped_by string, input_rows bigint, group_count bigint, flagged_rows bigint"
 
 
-def supplied_model(spark: SparkSession, data_dir: str, detector: str, model: str | SuppliedModel) -> SuppliedModel:
-    """The model a detector needs: the one given, the one of that name in ``data_dir``, or the usual one."""
-    if model is None or isinstance(model, str):
-        if detector == "forecast":
-            return read_forecaster(spark, data_dir, model or "base")
-        if detector == "lstm":
-            return read_checkpoint(spark, data_dir, model or "standard")
-    return model
+def supplied_model(spark: SparkSession, folder: str, detector: str, model: str | SuppliedModel) -> SuppliedModel:
+    """The model for a detector: the one given, or the one of that name in ``folder``.
+
+    Without a name, ``forecast`` and ``lstm`` take their usual model, and the other two get none.
+    """
+    if not isinstance(model, str | None):
+        return model
+    if detector == "forecast":
+        return read_forecaster(spark, folder, model or "base")
+    if detector == "lstm":
+        return read_checkpoint(spark, folder, model or "standard")
+    fitted = {"seasonal": SeasonalModel, "isolation_forest": IsolationForest}.get(detector)
+    return fitted.load(Warehouse(spark, folder).table(model)) if fitted and model else None
 
 
 def store_report(detection: Detection, warehouse: Warehouse, name: str) -> DataFrame:
@@ -68,15 +73,17 @@ def anomaly_report(
     detector: str = "forecast",
     grouping: str = "category",
     model: str | SuppliedModel = None,
+    model_dir: str | None = None,
     table: str = COUNT_TABLE,
     connections: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load, detect and explain, with the table, detector and grouping chosen by name.
 
-    Every run's report is stored. With both groupings, the one by category is returned.
+    ``model`` names a supplied or stored model in ``model_dir``, by default the data folder. Every run's report
+    is stored. With both groupings, the one by category is returned.
     """
-    model = supplied_model(spark, data_dir, detector, model)
+    model = supplied_model(spark, model_dir or data_dir, detector, model)
     rows = prepared_counts(spark, data_dir, table, connections)
     return next(iter(anomaly_reports(rows, Warehouse(spark, output_dir), detector, grouping, model).values()))
 
@@ -200,6 +207,7 @@ def anomaly_overlay(
     detector: str = "seasonal",
     grouping: str = "category",
     model: str | SuppliedModel = None,
+    model_dir: str | None = None,
     table: str = COUNT_TABLE,
     connections: str | None = None,
     output_dir: str | None = None,
@@ -209,7 +217,7 @@ def anomaly_overlay(
     With both groupings the tables' names end in the grouping, and the overlay by category is returned.
     """
     rows, warehouse = prepared_counts(spark, data_dir, table, connections), Warehouse(spark, output_dir)
-    runs = detect_by_grouping(rows, detector, grouping, supplied_model(spark, data_dir, detector, model))
+    runs = detect_by_grouping(rows, detector, grouping, supplied_model(spark, model_dir or data_dir, detector, model))
 
     def store(facet: str) -> DataFrame:
         suffix = f"_by_{facet}" if len(runs) > 1 else ""

@@ -12,7 +12,7 @@ from lanetally.functions.clock import slot_start, wall_clock
 from lanetally.models.lstm import DEFAULT_HIDDEN_SIZE, DEFAULT_NUM_LAYERS, DEFAULT_SEQ_LEN
 from lanetally.models.transformer import ChronosForecaster
 from lanetally.operators.forecasting import with_forecasts
-from lanetally.operators.series import gap_free_series, with_names
+from lanetally.operators.series import bucket_totals, fill_gaps, gap_free_series, with_names
 from lanetally.operators.sliding import scaled_rows
 from lanetally.operators.training import (
     fit_linear_forecaster,
@@ -24,11 +24,12 @@ from lanetally.operators.training import (
 from lanetally.plans.forecasts import SAME_TIME_YESTERDAY
 from lanetally.plans.preparation import DEFAULT_CUTOFF, prepared_counts
 from lanetally.plans.reports import anomaly_reports
+from lanetally.runtime import materialize
 from lanetally.sources.models import (
-    checkpoint_row,
-    forecaster_row,
-    pick_forecaster,
     pick_transformer,
+    read_forecaster,
+    store_checkpoint,
+    store_forecaster,
     transformer_row,
 )
 from lanetally.sources.store import Warehouse
@@ -53,12 +54,11 @@ def forest_score_new_period(
 
     With the calendar among the features, a count that is ordinary at noon can stand out at night.
     """
-    earlier = F.coalesce(F.col("start_time") < wall_clock(cutoff), F.lit(False))
-    rows = prepared_counts(spark, data_dir)
+    rows, earlier = prepared_counts(spark, data_dir), F.col("start_time") < wall_clock(cutoff)
     table = Warehouse(spark, output_dir).table("isolation_forest_before_cutoff")
-    IsolationForest.fit(rows.where(F.col("start_time") < wall_clock(cutoff)), features).save(table)
+    IsolationForest.fit(rows.where(earlier), features).save(table)
     scored = IsolationForest.load(table).detect(rows).scored()
-    return scored.select("id", earlier.alias("in_training"), "anomaly_score", "label")
+    return scored.select("id", F.coalesce(earlier, F.lit(False)).alias("in_training"), "anomaly_score", "label")
 
 
 def forecaster_train(
@@ -73,10 +73,11 @@ def forecaster_train(
 
     It is stored as a row like those of the supplied forecasters. ``baseline`` is the same time yesterday.
     """
-    series = gap_free_series(prepared_counts(spark, data_dir), "direction").drop("stored_rows")
+    series = fill_gaps(materialize(bucket_totals(prepared_counts(spark, data_dir), "direction").drop("stored_rows")))
     earlier = slot_start("slot") < wall_clock(cutoff)
-    fitted = forecaster_row(spark, name, fit_linear_forecaster(series.where(earlier)))
-    forecaster = pick_forecaster(Warehouse(spark, output_dir).save("forecast_models", fitted), name)
+    warehouse = Warehouse(spark, output_dir)
+    store_forecaster(warehouse, name, fit_linear_forecaster(series.where(earlier)))
+    forecaster = read_forecaster(spark, warehouse.folder, name)
     forecasts = with_forecasts(series, {"baseline": SAME_TIME_YESTERDAY, "forecast": forecaster})
     return with_names(forecasts.where(~earlier & F.col("forecast").isNotNull()), "direction").select(
         "direction", "bucket_start", "total_count", F.col("baseline").cast("long").alias("baseline"), "forecast"
@@ -103,8 +104,7 @@ def lstm_train_checkpoint(
     checkpoint = train_lstm(examples, seq_len, hidden_size, num_layers, epochs)
     rows, error = reconstruction_error(examples, checkpoint)
     measures = {"training_rows": F.lit(rows).cast("long"), "training_error": F.lit(error).cast("double")}
-    trained = checkpoint_row(spark, name, checkpoint).withColumns(measures)
-    return Warehouse(spark, output_dir).save("lstm_checkpoints", trained)
+    return store_checkpoint(Warehouse(spark, output_dir), name, checkpoint).withColumns(measures)
 
 
 def transformer_forecast_report(

@@ -120,11 +120,13 @@ def write_database_counts(counts: DataFrame, database: Database, table: str, rep
         writer.jdbc(database.url, _quoted(staging), "append", dict(database.options))
         with _transaction(spark, database) as connection:
             statement = connection.createStatement()
+            staged = statement.executeQuery(f"SELECT COUNT(*) FROM {_quoted(staging)}")
+            distinct = "DISTINCT" if staged.next() and staged.getLong(1) > measured["rows"] else ""
             if replace:
                 statement.executeUpdate(f"DELETE FROM {_quoted(table)}")
             statement.executeUpdate(
                 f"INSERT INTO {_quoted(table)} ({target_columns}) SELECT {', '.join(map(_quoted, VALUE_COLUMNS))} "
-                f"FROM (SELECT DISTINCT * FROM {_quoted(staging)}) staged"
+                f"FROM (SELECT {distinct} * FROM {_quoted(staging)}) staged"
             )
     finally:
         with _transaction(spark, database) as connection:

@@ -12,7 +12,7 @@ from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.transformer import SHAPES, PatchTransformer
 from lanetally.models.weights import load_weights, stored_form
 from lanetally.runtime import collect_bounded, small_frame
-from lanetally.sources.store import Warehouse
+from lanetally.sources.store import VersionedTable, Warehouse
 
 STATE_SCHEMA = "state_dict array<struct<tensor_name string, shape array<int>, weights array<float>>>"
 CHECKPOINT_SCHEMA = f"checkpoint_name string, seq_len int, hidden_size int, num_layers int, {STATE_SCHEMA}"
@@ -22,13 +22,9 @@ FORECASTER_SCHEMA = (
 MAX_FORECASTER_ROWS = 10_000
 
 
-def read_checkpoint(spark: SparkSession, data_dir: str, name: str) -> LstmCheckpoint:
-    """One of the supplied LSTM checkpoints."""
-    return pick_checkpoint(_model_table(spark, data_dir, "lstm_checkpoints", CHECKPOINT_SCHEMA), name)
-
-
-def pick_checkpoint(checkpoints: DataFrame, name: str) -> LstmCheckpoint:
-    """Load and validate the named row of a checkpoint table."""
+def read_checkpoint(spark: SparkSession, folder: str, name: str) -> LstmCheckpoint:
+    """Load and validate the LSTM checkpoint of that name."""
+    checkpoints = _model_table(spark, folder, "lstm_checkpoints", CHECKPOINT_SCHEMA)
     rows = collect_bounded(checkpoints.where(F.col("checkpoint_name") == name), 1, f"checkpoint named {name!r}")
     if not rows:
         raise LookupError(f"there is no checkpoint named {name!r}")
@@ -36,9 +32,9 @@ def pick_checkpoint(checkpoints: DataFrame, name: str) -> LstmCheckpoint:
     return LstmCheckpoint.from_state(row.state_dict, row.seq_len, row.hidden_size, row.num_layers)
 
 
-def read_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supplied linear forecasters: one row per model and quantile level."""
-    return _model_table(spark, data_dir, "forecast_models", FORECASTER_SCHEMA)
+def read_forecast_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear forecasters: one row per model and quantile level."""
+    return _model_table(spark, folder, "forecast_models", FORECASTER_SCHEMA)
 
 
 def median_forecasters(models: DataFrame) -> dict[str, LinearForecaster]:
@@ -54,39 +50,44 @@ def median_forecasters(models: DataFrame) -> dict[str, LinearForecaster]:
     }
 
 
-def pick_forecaster(models: DataFrame, name: str) -> LinearForecaster:
+def read_forecaster(spark: SparkSession, folder: str, name: str) -> LinearForecaster:
     """The median forecaster of the named model."""
-    found = median_forecasters(models.where(F.col("model_name") == name))
+    found = median_forecasters(read_forecast_models(spark, folder).where(F.col("model_name") == name))
     if not found:
         raise LookupError(f"there is no forecast model named {name!r}")
     return found[name]
 
 
-def read_forecaster(spark: SparkSession, data_dir: str, name: str) -> LinearForecaster:
-    """One of the supplied forecasters."""
-    return pick_forecaster(read_forecast_models(spark, data_dir), name)
-
-
 def pick_transformer(table: DataFrame) -> PatchTransformer:
     """Load and validate the one row of a transformer's table."""
     (row,) = collect_bounded(table, 1, "transformer")
     return PatchTransformer(load_weights(row.state_dict, SHAPES))
 
 
-def checkpoint_row(spark: SparkSession, name: str, checkpoint: LstmCheckpoint) -> DataFrame:
+def store_checkpoint(warehouse: Warehouse, name: str, checkpoint: LstmCheckpoint) -> DataFrame:
+    """Add a checkpoint to the warehouse's checkpoints, in place of any of that name, and return its row."""
     shape = (checkpoint.seq_len, checkpoint.hidden_size, checkpoint.num_layers)
-    return small_frame(spark, [(name, *shape, stored_form(checkpoint.tensors))], CHECKPOINT_SCHEMA)
+    row = (name, *shape, stored_form(checkpoint.tensors))
+    return _store_model(warehouse.table("lstm_checkpoints", CHECKPOINT_SCHEMA), row)
 
 
-def forecaster_row(spark: SparkSession, name: str, model: LinearForecaster) -> DataFrame:
+def store_forecaster(warehouse: Warehouse, name: str, model: LinearForecaster) -> DataFrame:
+    """Add a forecaster to the warehouse's forecast models, in place of any of that name, and return its row."""
     row = (name, model.quantile_level, model.intercept, model.lag_weights, model.spike_factor)
-    return small_frame(spark, [row], FORECASTER_SCHEMA)
+    return _store_model(warehouse.table("forecast_models", FORECASTER_SCHEMA), row)
 
 
 def transformer_row(spark: SparkSession, model: PatchTransformer) -> DataFrame:
     return small_frame(spark, [(stored_form(model.weights),)], STATE_SCHEMA)
 
 
+def _store_model(table: VersionedTable, row: tuple) -> DataFrame:
+    stored = table.read()
+    same_name = F.col(stored.columns[0]) == row[0]
+    table.replace(stored.where(~same_name).union(small_frame(table.spark, [row], stored.schema)))
+    return table.read().where(same_name)
+
+
 def _model_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """The table that a training job stored in ``folder``, or else the supplied files ``<name>.parquet``."""
     stored = Warehouse(spark, folder).table(name)

@@ -9,6 +9,7 @@ the last loaded day, so progress is recorded together with the data. Nothing is
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -23,6 +24,8 @@ from lanetally.runtime import shared_folder, small_frame
 from lanetally.sources.columns import conform
 from lanetally.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 # Rows without a time are stored under the name that Spark gives a null partition.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 MIXED_DAYS = "mixed"
@@ -236,6 +239,7 @@ class VersionedTable:
         )
         self._files.create_text(self._version_file(state.number), json.dumps(asdict(state), indent=1))
         self._current = state
+        log.info("committed version %d of %s", state.number, self.path)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

@@ -1,5 +1,6 @@
 import sys
 from datetime import timedelta
+from functools import partial
 from importlib.machinery import ModuleSpec
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from lanetally.detectors.runs import DETECTORS, fit_detector
 from lanetally.models.forecasters import LagForecaster, LinearForecaster
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.transformer import ChronosForecaster
-from lanetally.plans import reports, reports_sql, training
+from lanetally.plans import reports, reports_sql, seasonal, training
 from lanetally.plans.preparation import prepared_counts
 from lanetally.sources.models import read_checkpoint
 from tests import brute_force, tables
@@ -69,6 +70,17 @@ def test_a_stored_seasonal_model_keeps_its_step_and_judges_only_what_it_knows(sp
     assert flagged_counts(SeasonalModel.load(warehouse.table("model")), rows) == [21]
 
 
+def test_a_later_run_reports_by_the_stored_pattern(spark, tmp_path, warehouse):
+    def two_days_of(count):
+        rows = tables.with_ids([tables.count_row(slot, count) for slot in range(192)])
+        return tables.write(tmp_path / str(count), traffic_counts=rows)
+
+    seasonal.seasonal_fit(spark, two_days_of(20), output_dir=warehouse.folder)
+    report = partial(reports.anomaly_report, spark, two_days_of(50), detector="seasonal", grouping="direction")
+    assert report().count() == 0
+    assert report(model=seasonal.MODEL_TABLE, model_dir=warehouse.folder).count() == 192
+
+
 @pytest.mark.parametrize(
     ("errors", "threshold", "flagged"),
     [(range(1, 101), 99.01, [100]), ([0] * 200 + [5], 0, []), ([3] * 4, 3, [3] * 4), ([], None, [])],
@@ -140,7 +152,7 @@ def test_lstm_row_scores(spark, any_tables):
     scores = brute_force.lstm_scores(read_checkpoint(spark, any_tables, "compact"), rows, "direction")
     found = rows_of(reports.lstm_row_scores(spark, any_tables))
     expected = {row["id"]: scores.get(row["id"], 0) for row in rows}
-    assert {id_: score for id_, score, _ in found} == pytest.approx(expected, rel=5e-6)
+    assert {id_: score for id_, score, _ in found} == pytest.approx(expected, rel=1e-9)
     assert_flags_top_percent({id_ for id_, _, label in found if label}, scores)
 
 
@@ -148,7 +160,7 @@ def test_lstm_report(spark, awkward_tables):
     rows = prepared_counts(spark, awkward_tables).toArrow().to_pylist()
     scores = brute_force.lstm_scores(read_checkpoint(spark, awkward_tables, "standard"), rows, "category")
     found = dict(rows_of(reports.lstm_anomaly_report(spark, awkward_tables), "id", "anomaly_score"))
-    assert found == pytest.approx({id_: scores[id_] for id_ in found}, rel=5e-6)
+    assert found == pytest.approx({id_: scores[id_] for id_ in found}, rel=1e-9)
     assert_flags_top_percent(set(found), scores)
 
 

@@ -73,7 +73,7 @@ def test_lstm_windows_carry_across_batches_and_take_in_late_rows(spark, tmp_path
                 ranges[row["device_id"]] = min(counts_so_far), max(counts_so_far)
         streamed = [row for row in rows if row["start_time"] >= CUTOFF and row["device_id"] in ranges]
         expected = brute_force.lstm_scores(read_checkpoint(spark, data_dir, "compact"), streamed, "device_id", ranges)
-        assert dict(rows_of(result, "id", "anomaly_score")) == pytest.approx(expected, rel=1e-5)
+        assert dict(rows_of(result, "id", "anomaly_score")) == pytest.approx(expected, rel=1e-9)
 
 
 def test_side_tables_hold_each_diverted_row_once(spark, awkward_tables, warehouse):

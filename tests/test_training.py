@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanetally.models import lstm_gradient, transformer
-from lanetally.models.forecasters import LagForecaster, ordinary_peak
+from lanetally.models.forecasters import LagForecaster, LinearForecaster, ordinary_peak
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.operators.forecasting import forecasts_by_model
 from lanetally.operators.series import gap_free_series
@@ -11,7 +11,7 @@ from lanetally.operators.sliding import scaled_rows
 from lanetally.operators.training import fit_linear_forecaster, reconstruction_error, sequence_examples
 from lanetally.plans import reports, training
 from lanetally.plans.preparation import prepared_counts
-from lanetally.sources.models import pick_transformer, read_checkpoint, read_forecaster
+from lanetally.sources.models import pick_transformer, read_checkpoint, read_forecaster, store_forecaster
 from tests import brute_force, tables
 from tests.compare import assert_same_rows, rows_of
 
@@ -57,8 +57,14 @@ def root_mean_square(forecasts, column):
 def test_the_trained_forecaster_beats_yesterday_on_the_held_out_week(spark, any_tables, warehouse):
     forecasts = training.forecaster_train(spark, any_tables, output_dir=warehouse.folder)
     assert root_mean_square(forecasts, "forecast") < 0.9 * root_mean_square(forecasts, "baseline")
-    stored = read_forecaster(spark, warehouse.folder, "trained")
-    assert reports.forecast_anomaly_report(spark, any_tables, model=stored).count() > 0
+    assert reports.anomaly_report(spark, any_tables, model="trained", model_dir=warehouse.folder).count() > 0
+
+
+def test_storing_a_model_replaces_only_the_one_of_its_name(spark, warehouse):
+    for name, intercept in (("a", 1.0), ("b", 2.0), ("a", 3.0)):
+        store_forecaster(warehouse, name, LinearForecaster(intercept, (1.0,), spike_factor=5.0))
+    stored = [read_forecaster(spark, warehouse.folder, name) for name in "ab"]
+    assert stored == [LinearForecaster(intercept, (1.0,), spike_factor=5.0) for intercept in (3.0, 2.0)]
 
 
 def test_later_rows_change_no_earlier_forecast(spark, awkward_tables, tmp_path, setting):
