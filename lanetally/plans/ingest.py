@@ -1,7 +1,7 @@
 """Jobs that turn the raw feeds into stored 15-minute counts.
 
-Loads by source are strict: one unusable count refuses the whole source, and the rest carry on. Loads over
-all feed rows instead set such rows aside in the table ``unusable_counts`` and count the others.
+In loads by source, one unusable count refuses the whole source, and the rest carry on. Loads over all feed
+rows instead set such rows aside in the table ``unusable_counts`` and count the others.
 """
 
 from __future__ import annotations
@@ -47,20 +47,31 @@ def gate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_source_append(
-    spark: SparkSession, data_dir: str, *, source: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    strict: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Add one source's counts, by default the first registered, to the count table and return the table.
 
     New rows are never merged with stored ones, so loading the same feed rows twice counts them twice.
+    A refused source adds nothing; with ``strict`` it also fails the job, so that a scheduler notices.
     """
-    return _ingest_one_source(spark, data_dir, source, output_dir, replace=False)
+    return _ingest_one_source(spark, data_dir, source, output_dir, strict, replace=False)
 
 
 def ingest_source_replace(
-    spark: SparkSession, data_dir: str, *, source: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    strict: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the count table from one source and return it. A refused source leaves the old rows in place."""
-    return _ingest_one_source(spark, data_dir, source, output_dir, replace=True)
+    return _ingest_one_source(spark, data_dir, source, output_dir, strict, replace=True)
 
 
 def ingest_all_sources(
@@ -170,10 +181,12 @@ def backfill_one_day(
 
 
 def _ingest_one_source(
-    spark: SparkSession, data_dir: str, name: str | None, output_dir: str | None, replace: bool
+    spark: SparkSession, data_dir: str, name: str | None, output_dir: str | None, strict: bool, replace: bool
 ) -> DataFrame:
     source = pick_source(read_sources(spark, data_dir), name)
     reader, warehouse = from_pooled_feeds(read_feeds(spark, data_dir)), Warehouse(spark, output_dir)
     working_copy(data_dir, warehouse)
-    load_sources(reader, [source], warehouse, COUNT_TABLE, replace=replace)
+    (outcome,) = load_sources(reader, [source], warehouse, COUNT_TABLE, replace=replace)
+    if strict and outcome.error:
+        raise ValueError(f"{source.name} was not loaded: {outcome.error}")
     return count_table(warehouse).read().select(*COUNT_COLUMNS)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanetally.sources.files import Files
+
 MAX_CONCURRENT_ACTIONS = 8
 
 _checkpoint_setup = threading.Lock()
@@ -24,13 +26,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_setup:
-        if context.getCheckpointDir() is None:
-            named = spark.conf.get("spark.checkpoint.dir", None)
-            if not named and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if named:
+            if not (current and current.startswith(f"{Files(spark, named).root}/")):
+                context.setCheckpointDir(named)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="lanetally-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="lanetally-"))
         return context.getCheckpointDir()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanetally.functions.clock import STEP_MINUTES, floor_time, minutes, slot_of
 from lanetally.functions.labels import device_identity
 from lanetally.operators.intervals import with_run_start
+from lanetally.operators.lookup import as_lookup
 from lanetally.operators.profile import totals_by
 from lanetally.operators.rollup import feed_readings, gate_readings, is_placeable, roll_up, unusable_counts
 from lanetally.runtime import concurrently, materialize_measuring
@@ -48,7 +49,7 @@ def stream_gate_dedup_rollup(
 ) -> DataFrame:
     """Keep 15-minute gate counts current, counting a crossing once however often and late it is resent.
 
-    A resent crossing keeps its start, so only the crossings stored for the same days are compared.
+    A resent crossing keeps its start, so only stored crossings of the same day and instant are compared.
     """
     warehouse = Warehouse(spark, output_dir)
     identity = {name: kind for name, kind in GATE.columns.items() if name != "received_at"}
@@ -59,8 +60,9 @@ def stream_gate_dedup_rollup(
         if batch.is_due(seen):
             fresh = batch.rows.distinct()
             if seen.days():
-                (days,) = batch.rows.agg(F.collect_set(day_key(GATE.start))).first()
-                fresh = fresh.subtract(seen.read(days))
+                starts = as_lookup(batch.rows.select(GATE.start).distinct())
+                (days,) = starts.agg(F.collect_set(day_key(GATE.start))).first()
+                fresh = fresh.subtract(seen.read(days).join(starts, GATE.start, "left_semi").select(*identity))
             seen.append(fresh, batch.mark)
         crossings = seen.read_last_written().withColumn("received_at", F.lit(None))
         batch.add_up(counts, roll_up(gate_readings(crossings), apart=[]).select(*GRAIN, "vehicle_count"), GRAIN)

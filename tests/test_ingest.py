@@ -30,6 +30,8 @@ def test_appending_keeps_old_rows_and_numbers_new_ones_above_them(spark, awkward
 def test_a_refused_source_replaces_nothing(spark, awkward_tables, source):
     table = ingest.ingest_source_replace(spark, awkward_tables, source=source)
     assert_matches_sql(table, "FROM traffic_counts", awkward_tables)
+    with pytest.raises(ValueError, match="was not loaded"):
+        ingest.ingest_source_replace(spark, awkward_tables, source=source, strict=True)
 
 
 def test_an_unknown_source_is_an_error(spark, awkward_tables):

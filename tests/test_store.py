@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lanetally.runtime import collect_bounded, shared_folder
+from lanetally.runtime import collect_bounded, materialize, shared_folder
+from lanetally.session import build_session
 from lanetally.sources.counts import count_table, working_copy
 from lanetally.sources.store import Warehouse
 from tests import tables
@@ -94,6 +95,18 @@ def test_outputs_default_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in Warehouse(spark).folder
 
 
+def test_the_shared_folder_follows_the_setting(spark, tmp_path):
+    before = spark.conf.get("spark.checkpoint.dir")
+    build_session(settings={"spark.checkpoint.dir": f"{tmp_path}/moved/"})
+    try:
+        assert shared_folder(spark) == shared_folder(spark)
+        assert materialize(spark.range(3)).count() == 3
+    finally:
+        build_session(settings={"spark.checkpoint.dir": before})
+    assert list((tmp_path / "moved").rglob("part-*"))
+    assert before in shared_folder(spark)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
