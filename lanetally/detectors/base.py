@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.functions.reasons import anomaly_reason
-from lanetally.operators.lookup import as_lookup
+from lanetally.operators.lookup import Lookup
 
 ANOMALY_QUANTILE = 0.99
 
@@ -48,10 +48,12 @@ class Detection:
         return self.flagged().withColumn("reason", anomaly_reason(weekday=weekday))
 
     def _joined(self, verdicts: DataFrame, how: str) -> DataFrame:
+        verdicts = verdicts.select(*self.keys, "anomaly_score", "flagged")
+        if "id" in self.keys:
+            return self.rows.join(Lookup(verdicts).hinted, "id", how)
         hidden = {name: f"_unit_{name}" for name in self.keys}
-        lookup = verdicts.select(*self.keys, "anomaly_score", "flagged").withColumnsRenamed(hidden)
         keyed = self.rows.withColumns({hidden[name]: key for name, key in self.keys.items()})
-        return keyed.join(as_lookup(lookup), list(hidden.values()), how)
+        return Lookup(verdicts.withColumnsRenamed(hidden)).join(keyed, list(hidden.values()), how)
 
 
 class Detector(Protocol):

@@ -23,9 +23,12 @@ class _Trace(NamedTuple):
 
 
 def initial_weights(hidden_size: int, num_layers: int, seed: int) -> Weights:
-    random, bound = np.random.default_rng(seed), hidden_size**-0.5
-    shapes = tensor_shapes(hidden_size, num_layers)
-    return {name: random.uniform(-bound, bound, shape).astype(np.float32) for name, shape in shapes.items()}
+    """Small random weights and no biases; scaled counts are often tiny, and random biases would drown them."""
+    random = np.random.default_rng(seed)
+    return {
+        name: (random.uniform(-1, 1, shape) * (0 if "bias" in name else shape[-1] ** -0.5)).astype(np.float32)
+        for name, shape in tensor_shapes(hidden_size, num_layers).items()
+    }
 
 
 def squared_error(weights: Weights, sequences: np.ndarray) -> float:

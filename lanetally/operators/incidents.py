@@ -10,7 +10,7 @@ from lanetally.functions.labels import UNNAMED, or_unnamed
 from lanetally.operators.components import TASK_EDGES, connected_components
 from lanetally.operators.features import count_or_zero
 from lanetally.operators.intervals import with_run_start
-from lanetally.operators.lookup import as_lookup
+from lanetally.operators.lookup import Lookup
 from lanetally.operators.numbering import number_rows
 from lanetally.operators.series import explode_range
 from lanetally.runtime import materialize
@@ -88,8 +88,9 @@ def contributors(scored: DataFrame, rows: DataFrame, group_by: str, how_many: in
     flagged = materialize(timed.where("flagged").select(*time_of_day, "slot", "days"))
 
     readings = rows.withColumns({"series": F.col(group_by), "slot": slot_of("start_time")}).withColumn("phase", phase)
+    flagged_times = Lookup(flagged.drop("slot").distinct())
     by_device = materialize(
-        readings.join(as_lookup(flagged.drop("slot").distinct()), time_of_day)
+        flagged_times.join(readings, time_of_day)
         .groupBy(*time_of_day, "days", "slot", or_unnamed("device_id").alias("device_id"))
         .agg(F.sum(count_or_zero()).alias("device_count"))
     )

@@ -1,28 +1,61 @@
-"""Preparing a derived table of unknown size for a join with a large one."""
+"""Joining a large table to a derived one whose size is not known beforehand."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from lanetally.runtime import materialize_measuring
+from lanetally.runtime import materialize_measuring, task_count
+
+# A key with this share of the rows is salted; there are at most a hundred such keys.
+HOT_SHARE = 0.01
+SALTS_PER_TASK = 4
 
 _FIELD_BYTES = 16
 
 
-def as_lookup(frame: DataFrame) -> DataFrame:
-    """Compute and measure ``frame``, and hint how it should be joined as the right side.
+class Lookup:
+    """A table with one row per key, computed and measured once so that each join can choose its strategy.
 
-    Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, so the left side is never shuffled; left
-    to itself, Spark would learn the size only once that shuffle is under way. A larger one gets a sort-merge
-    join, in which adaptive execution splits the left side's hot keys.
+    Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the other side is never shuffled.
+    Left to itself, Spark would learn the size only once that shuffle is under way.
     """
-    frame, measured = materialize_measuring(frame, size=F.sum(_row_bytes(frame)))
-    fits = (measured["size"] or 0) <= _broadcast_limit(frame.sparkSession)
-    return frame.hint("broadcast" if fits else "merge")
+
+    def __init__(self, frame: DataFrame):
+        self.frame, measured = materialize_measuring(frame, size=F.sum(_row_bytes(frame)))
+        self.fits = (measured["size"] or 0) <= _broadcast_limit(frame.sparkSession)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The right side for a join whose left side cannot have hot keys."""
+        return self.frame.hint("broadcast" if self.fits else "merge")
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, on the left, to the lookup. Null keys match each other.
+
+        If the lookup is too large to broadcast, one pass finds the hot keys. Their rows are spread over all
+        tasks, and their one lookup row is repeated for each.
+        """
+        if any(rows.schema[key].dataType != self.frame.schema[key].dataType for key in keys):
+            raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+        theirs = {key: f"_lookup_{key}" for key in keys}
+        lookup, condition = self.hinted, [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
+        if not self.fits:
+            key_hash = F.xxhash64(*keys)
+            (hot,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
+            salts = F.when(key_hash.isin(hot), SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
+            identity = ["id"] if "id" in rows.columns else rows.columns
+            rows = rows.withColumn("_route", key_hash.bitwiseXOR(F.pmod(F.hash(*identity), salts)))
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            lookup = lookup.withColumn("_lookup_route", key_hash.bitwiseXOR(F.col("_salt")))
+            # As the first key, the salted hash also spares the sort nearly all comparisons of text.
+            condition.insert(0, F.col("_route") == F.col("_lookup_route"))
+        joined = rows.join(lookup.withColumnsRenamed(theirs), condition, how)
+        return joined.drop(*theirs.values(), "_route", "_salt", "_lookup_route")
 
 
 def _row_bytes(frame: DataFrame) -> Column:

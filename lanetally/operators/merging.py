@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import MINUTES_PER_DAY, minutes, wall_clock
-from lanetally.operators.lookup import as_lookup
-from lanetally.operators.repeats import with_copies
+from lanetally.operators.lookup import Lookup
+from lanetally.operators.repeats import repeated_values
 from lanetally.operators.rollup import feed_readings, roll_up, unusable_counts
 from lanetally.runtime import concurrently, materialize_measuring
 from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, VALUE_COLUMNS
@@ -61,10 +61,10 @@ def upsert_by_grain(table: VersionedTable, fresh: DataFrame) -> DataFrame:
     """
     fresh, measured = materialize_measuring(fresh, days=F.collect_set(day_key("start_time")))
     stored = table.read(measured["days"])
-    matched = as_lookup(stored.groupBy(*GRAIN).agg(F.min("id").alias("id")).join(fresh, GRAIN, "left_semi"))
-    untouched, changed = stored.join(matched, GRAIN, "left_anti"), fresh.join(matched, GRAIN, "left")
+    matched = Lookup(stored.groupBy(*GRAIN).agg(F.min("id").alias("id")).join(fresh, GRAIN, "left_semi"))
+    untouched, changed = matched.join(stored, GRAIN, "left_anti"), fresh.join(matched.hinted, GRAIN, "left")
     table.replace_days(untouched.unionByName(changed, allowMissingColumns=True), measured["days"])
-    return matched.select("id")
+    return matched.hinted.select("id")
 
 
 def load_new_days(feeds: Feeds, table: VersionedTable, quarantine: VersionedTable, through: str | date | None) -> None:
@@ -94,8 +94,8 @@ def load_new_days(feeds: Feeds, table: VersionedTable, quarantine: VersionedTabl
     rollups = table.spark.read.schema(rollups.schema).parquet(folder)
     increments = rollups.select(*keys, "vehicle_count", *(F.col("load").alias(n) for n in ("first_load", "last_load")))
     combine = {"vehicle_count": F.sum, "first_load": F.min, "last_load": F.max}
-    for load, days in sorted(rollups.groupBy("load").agg(F.collect_set(day_key("start_time"))).collect()):
-        accumulate(table, increments.where(F.col("first_load") == load), combine, {LOADED_THROUGH: str(load)}, days)
+    for load, days in sorted(rollups.groupBy(day_key("load")).agg(F.collect_set(day_key("start_time"))).collect()):
+        accumulate(table, increments.where(F.col("first_load") == load), combine, {LOADED_THROUGH: load}, days)
         log.info("loaded the rows received on %s into %d stored days", load, len(days))
 
 
@@ -104,12 +104,15 @@ def compact(table: VersionedTable, removed: VersionedTable) -> DataFrame:
 
     The repeats are saved to ``removed`` first, once per table version, so a stop in between loses nothing.
     """
-    rows, first = with_copies(table.read(), VALUE_COLUMNS), F.col("id") == F.col("first_id")
+    rows = table.read()
+    repeated = repeated_values(rows, VALUE_COLUMNS)
     if removed.marks.get(COMPACTED_VERSION) != table.version:
-        removed.append(rows.where(~first), {COMPACTED_VERSION: table.version})
-    kept = table.replace(rows.where(first))
+        repeats = repeated.join(rows, VALUE_COLUMNS).where(F.col("id") > F.col("first_id"))
+        removed.append(repeats, {COMPACTED_VERSION: table.version})
+    kept = table.replace(rows.join(Lookup(removed.read_last_written().select("id")).hinted, "id", "left_anti"))
     log.info("compaction kept %d rows", kept)
-    return rows.where(first).select(*COUNT_COLUMNS, "copies")
+    copies = repeated.hinted.select(F.col("first_id").alias("id"), "copies")
+    return table.read().select(*COUNT_COLUMNS).join(copies, "id", "left").fillna({"copies": 1})
 
 
 def merge_report(stored: VersionedTable, flagged: DataFrame, run: int) -> None:

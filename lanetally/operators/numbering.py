@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanetally.operators.lookup import as_lookup
+from lanetally.operators.lookup import Lookup
 from lanetally.runtime import materialize
 
 
@@ -32,5 +32,5 @@ def number_rows(
         summary.append(F.min(F.min(extremes_of)).over(group).alias("lowest"))
         summary.append(F.max(F.max(extremes_of)).over(group).alias("highest"))
     keys = [*group_by, "_stretch"]
-    numbered = ordered.join(as_lookup(ordered.groupBy(*keys).agg(*summary)), keys)
+    numbered = ordered.join(Lookup(ordered.groupBy(*keys).agg(*summary)).hinted, keys)
     return numbered.withColumn("position", F.col("_serial") + F.col("_shift")).drop("_stretch", "_serial", "_shift")

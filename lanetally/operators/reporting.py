@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanetally.functions.clock import slot_of
 from lanetally.functions.reasons import WEATHER
 from lanetally.operators.features import total_count
-from lanetally.operators.lookup import as_lookup
+from lanetally.operators.lookup import Lookup
 
 WEATHER_SCHEMA = (
     "device_id string, observed_at timestamp_ntz, rain_mm double, snow_cm double, wind_kmh double, visibility_m double"
@@ -38,9 +38,9 @@ class BadWeather:
 def explain_by_weather(report: DataFrame, weather: DataFrame, limits: BadWeather = BadWeather()) -> DataFrame:
     """Change the reason to ``weather`` where bad weather was observed at the row's device in the same hour."""
     bad_hours = weather.where(limits.observed()).select("device_id", slot_of("observed_at", 60).alias("clock_hour"))
-    bad_hours = as_lookup(bad_hours.distinct().withColumn("weather", F.lit(WEATHER)))
+    bad_hours = Lookup(bad_hours.dropna().distinct().withColumn("weather", F.lit(WEATHER)))
     timed = report.withColumn("clock_hour", slot_of("start_time", 60))
-    joined = timed.join(bad_hours, ["device_id", "clock_hour"], "left")
+    joined = bad_hours.join(timed, ["device_id", "clock_hour"], "left")
     return joined.withColumn("reason", F.coalesce("weather", "reason")).select(*report.columns)
 
 
@@ -60,6 +60,7 @@ def overlay(series: DataFrame, points: DataFrame, facet: str) -> DataFrame:
     This is a left join, written as two so that a time with very many points can be split between tasks.
     """
     keys = [facet, "start_time"]
-    marked = points.join(series, keys).withColumn("has_anomaly", F.lit(True))
-    plain = series.join(points.select(*keys).distinct(), keys, "left_anti").withColumn("has_anomaly", F.lit(False))
+    flagged_times = points.select(*keys).distinct()
+    marked = Lookup(series.join(flagged_times, keys)).join(points, keys).withColumn("has_anomaly", F.lit(True))
+    plain = series.join(flagged_times, keys, "left_anti").withColumn("has_anomaly", F.lit(False))
     return plain.unionByName(marked, allowMissingColumns=True)

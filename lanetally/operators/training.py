@@ -117,7 +117,7 @@ def train_by_averaging(
 def train_lstm(examples: Examples, seq_len: int, hidden_size: int, num_layers: int, epochs: int) -> LstmCheckpoint:
     """Train a reconstruction LSTM from random weights on ``sequence_examples``."""
     start = lstm_gradient.initial_weights(hidden_size, num_layers, SEED)
-    weights = train_by_averaging(examples, start, lstm_gradient.gradient, epochs, minibatch=16, rate=0.02)
+    weights = train_by_averaging(examples, start, lstm_gradient.gradient, epochs, minibatch=16, rate=0.01)
     return LstmCheckpoint(seq_len, hidden_size, num_layers, weights)
 
 

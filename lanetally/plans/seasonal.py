@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanetally.detectors.seasonal import SeasonalModel, score_against_own_pattern
 from lanetally.functions.clock import SLOTS_PER_DAY, STEP_MINUTES, slot_of, slot_start, wall_clock
 from lanetally.operators.incidents import contributors, episodes, incidents, silences
-from lanetally.operators.lookup import as_lookup
+from lanetally.operators.lookup import Lookup
 from lanetally.operators.series import bucket_totals, with_names
 from lanetally.plans.preparation import DEFAULT_CUTOFF, prepared_counts
 from lanetally.runtime import materialize
@@ -44,7 +44,8 @@ def seasonal_score_new_period(
     verdicts = model.score_buckets(bucket_totals(later, "direction")).withColumnRenamed("series", "direction")
     keys = ["direction", "slot"]
     label = F.when(F.col("flagged"), 1).otherwise(0)
-    return later.join(as_lookup(verdicts.select(*keys, "flagged")), keys, "left").select(
+    judged = Lookup(verdicts.select(*keys, "flagged")).join(later, keys, "left")
+    return judged.select(
         "id",
         "direction",
         F.col("flagged").isNotNull().alias("has_model"),

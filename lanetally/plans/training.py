@@ -93,7 +93,7 @@ def lstm_train_checkpoint(
     seq_len: int = DEFAULT_SEQ_LEN,
     hidden_size: int = DEFAULT_HIDDEN_SIZE,
     num_layers: int = DEFAULT_NUM_LAYERS,
-    epochs: int = 4,
+    epochs: int = 3,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train the LSTM detector's network on all rows, scaled and ordered as the detector will see them.

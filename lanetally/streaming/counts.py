@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanetally.functions.clock import STEP_MINUTES, floor_time, minutes, slot_of
 from lanetally.functions.labels import device_identity
 from lanetally.operators.intervals import with_run_start
-from lanetally.operators.lookup import as_lookup
+from lanetally.operators.lookup import Lookup
 from lanetally.operators.profile import totals_by
 from lanetally.operators.rollup import feed_readings, gate_readings, is_placeable, roll_up, unusable_counts
 from lanetally.runtime import concurrently, materialize_measuring
@@ -60,9 +60,9 @@ def stream_gate_dedup_rollup(
         if batch.is_due(seen):
             fresh = batch.rows.distinct()
             if seen.days():
-                starts = as_lookup(batch.rows.select(GATE.start).distinct())
-                (days,) = starts.agg(F.collect_set(day_key(GATE.start))).first()
-                fresh = fresh.subtract(seen.read(days).join(starts, GATE.start, "left_semi").select(*identity))
+                starts = Lookup(batch.rows.select(GATE.start).distinct())
+                (days,) = starts.frame.agg(F.collect_set(day_key(GATE.start))).first()
+                fresh = fresh.subtract(starts.join(seen.read(days), [GATE.start], "left_semi"))
             seen.append(fresh, batch.mark)
         crossings = seen.read_last_written().withColumn("received_at", F.lit(None))
         batch.add_up(counts, roll_up(gate_readings(crossings), apart=[]).select(*GRAIN, "vehicle_count"), GRAIN)

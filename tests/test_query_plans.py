@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanetally.cli import jobs
 from lanetally.detectors import SeasonalModel
-from lanetally.operators.lookup import as_lookup
+from lanetally.operators.lookup import Lookup
 from lanetally.plans import ingest, preparation, profiles, seasonal
 from tests import tables
+from tests.compare import assert_same_rows
 
 NEED_OTHER_INPUT = ("ingest_databases", "weather_explained_report")
 
@@ -61,7 +63,24 @@ def test_the_table_is_scanned_once(spark, sample_tables, job):
 )
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, setting, limit, join):
     with setting("spark.sql.autoBroadcastJoinThreshold", limit):
-        assert join in final_plan(spark.range(5000).join(as_lookup(spark.range(1000)), "id"))
+        assert join in final_plan(Lookup(spark.range(1000)).join(spark.range(5000), ["id"]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_are_spread_when_the_lookup_is_too_large_to_broadcast(spark, setting, how):
+    fifth = F.col("id") % 5
+    key = F.when(fifth < 2, 8).when(fifth == 2, None).when(fifth == 3, -1).otherwise(F.col("id"))
+    rows = spark.range(20_000).withColumn("key", key)
+    lookup = spark.range(0, 20_000, 4).select(F.nullif("id", F.lit(0)).alias("key"), F.col("id").alias("found"))
+    expected = rows.join(lookup.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
+    with (
+        setting("spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting("spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        joined = Lookup(lookup).join(rows, ["key"], how)
+        assert_same_rows(joined.toArrow(), expected.toArrow())
+        per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.3 * sum(per_task)
 
 
 @pytest.fixture(scope="module")

@@ -104,6 +104,14 @@ def test_the_trained_lstm_reconstructs_other_tables_better_than_an_untrained_one
     assert reconstruction_error(held_out, read_checkpoint(spark, warehouse.folder, "trained"))[1] < 0.5 * min(errors)
 
 
+def test_the_default_training_explains_most_of_the_variance_of_other_series(spark, sample_tables, warehouse):
+    training.lstm_train_checkpoint(spark, sample_tables, output_dir=warehouse.folder)
+    by_device = scaled_rows(prepared_counts(spark, sample_tables), "device_id")
+    checkpoint = read_checkpoint(spark, warehouse.folder, "trained")
+    _, error = reconstruction_error(sequence_examples(by_device, checkpoint.seq_len), checkpoint)
+    assert error < 0.3 * by_device.agg(F.variance("value")).first()[0]
+
+
 def test_the_transformer_beats_yesterday_on_series_it_has_not_seen(spark, sample_tables, warehouse):
     report = rows_of(training.transformer_forecast_report(spark, sample_tables, output_dir=warehouse.folder), "id")
     stored = pick_transformer(warehouse.table("patch_transformer").read())
