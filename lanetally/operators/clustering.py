@@ -1,7 +1,7 @@
 """k-means that gives the same clusters however the rows are partitioned, and never an empty one.
 
-MLlib's k-means promises neither. Here a bounded sample, chosen by hash, proposes the starting centres; Lloyd's
-iterations then run on all rows, one aggregation each, until the centres stop moving.
+MLlib's k-means promises neither. Here every random draw is a hash of a vector, and each of Lloyd's iterations is
+one aggregation over all rows, of which only the centres come back.
 """
 
 from __future__ import annotations
@@ -16,25 +16,19 @@ from lanetally.runtime import materialize
 
 log = logging.getLogger(__name__)
 
-SEEDING_SAMPLE = 2048
-SEEDING_TRIALS = 10
 MAX_ITERATIONS = 300
 SETTLED_SHIFT = 1e-4
 
 
-def cluster_vectors(
-    rows: DataFrame, column: str, clusters: int, seed: int = 42, seeding_sample: int = SEEDING_SAMPLE
-) -> tuple[DataFrame, np.ndarray]:
+def cluster_vectors(rows: DataFrame, column: str, clusters: int, seed: int = 42) -> tuple[DataFrame, np.ndarray]:
     """Add ``cluster_id`` and ``centre_distance`` to rows with an array ``column``; also return the centres.
 
     There are fewer than ``clusters`` clusters only if there are fewer distinct vectors.
     """
     rows = materialize(rows)
-    sample = rows.select(column).distinct().orderBy(F.xxhash64(column, F.lit(seed))).take(max(seeding_sample, clusters))
-    if not sample:
-        return rows.withColumns({"cluster_id": F.lit(0), "centre_distance": F.lit(0.0)}), np.empty((0, 0))
-    centres = _starting_centres(np.array([row[0] for row in sample]), min(clusters, len(sample)), seed)
-
+    centres = _starting_centres(rows, column, clusters, seed)
+    if not len(centres):
+        return rows.withColumns({"cluster_id": F.lit(0), "centre_distance": F.lit(0.0)}), centres
     for _ in range(MAX_ITERATIONS):
         moved = _next_centres(_assign(rows, column, centres), column, centres)
         if np.linalg.norm(moved - centres, axis=1).max() <= SETTLED_SHIFT:
@@ -60,7 +54,9 @@ def _next_centres(assigned: DataFrame, column: str, centres: np.ndarray) -> np.n
     """Each cluster's mean. A cluster that lost all its rows starts again at the row that fits worst."""
     parts = assigned.select("cluster_id", F.posexplode(column).alias("dimension", "value"))
     moved, empty = centres.copy(), set(range(len(centres)))
-    for cluster, dimension, mean in parts.groupBy("cluster_id", "dimension").agg(F.avg("value")).collect():
+    # Unlike doubles, decimals add up to the same sum in any order.
+    exact_mean = F.avg(F.col("value").cast("decimal(28,15)")).cast("double")
+    for cluster, dimension, mean in parts.groupBy("cluster_id", "dimension").agg(exact_mean).collect():
         moved[cluster, dimension] = mean
         empty.discard(cluster)
     if empty:
@@ -68,24 +64,19 @@ def _next_centres(assigned: DataFrame, column: str, centres: np.ndarray) -> np.n
     return moved
 
 
-def _starting_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The tightest of several k-means++ starts (Arthur and Vassilvitskii, 2007), each refined on the sample."""
-    random = np.random.default_rng(seed)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(sample[:, None] - centres).sum(axis=2)
-
-    def trial() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < clusters:
-            gaps = squared_distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(MAX_ITERATIONS):
-            nearest, before = squared_distances(centres).argmin(axis=1), centres.copy()
-            for cluster in np.unique(nearest):
-                centres[cluster] = sample[nearest == cluster].mean(axis=0)
-            if np.array_equal(centres, before):
-                break
-        return centres
+def _starting_centres(rows: DataFrame, column: str, clusters: int, seed: int) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007): draw each centre with odds of its squared distance to the others.
 
-    return min((trial() for _ in range(SEEDING_TRIALS)), key=lambda found: squared_distances(found).min(axis=1).sum())
+    Every row waits a random time at that rate, and the shortest wait wins, so a draw is one top-1 query.
+    """
+    centres: list[list[float]] = []
+    candidates = rows.withColumn("centre_distance", F.lit(1.0))
+    for draw in range(clusters):
+        uniform = F.xxhash64(column, F.lit(seed), F.lit(draw)) / 2.0**64 + 0.5
+        wait = -F.log(uniform) / F.pow("centre_distance", 2)
+        winner = candidates.where(F.col("centre_distance") > 0).orderBy(wait).select(column).first()
+        if winner is None:
+            break
+        centres.append(winner[column])
+        candidates = _assign(rows, column, np.array(centres))
+    return np.array(centres)

@@ -21,7 +21,8 @@ from lanetally.operators.features import count_or_zero
 from lanetally.operators.numbering import number_rows
 from lanetally.runtime import task_count
 
-BLOCK_POINTS = 2048
+# Small blocks share the work out evenly. A block is at least eight windows long, so an eighth at most is copied.
+BLOCK_POINTS = 512
 
 
 class WindowFunction(NamedTuple):
@@ -136,7 +137,7 @@ def one_result_each(apply: Callable[[np.ndarray], np.ndarray], windows: np.ndarr
 
 
 def _block_of(position: Column, width: int) -> Column:
-    return F.floor((position - 1) / max(BLOCK_POINTS, 4 * width))
+    return F.floor((position - 1) / max(BLOCK_POINTS, 8 * width))
 
 
 def _overlapping_blocks(points: DataFrame, width: int) -> DataFrame:

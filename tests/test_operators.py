@@ -143,10 +143,10 @@ def test_direction_clusters_are_settled_and_repeatable(spark, any_tables, wareho
 
 
 @pytest.mark.parametrize("distinct", [2, 120])
-def test_clustering_from_a_poor_start_or_too_few_shapes(spark, distinct):
+def test_clustering_scattered_or_too_few_shapes(spark, distinct):
     shapes = np.random.default_rng(2).random((distinct, 3)).tolist()
     rows = small_frame(spark, [(shape,) for shape in shapes * 2], "shape array<double>")
-    assigned, _ = clustering.cluster_vectors(rows, "shape", 4, seeding_sample=4)
+    assigned, _ = clustering.cluster_vectors(rows, "shape", 4)
     assert_settled(*zip(*rows_of(assigned)))
 
 
