@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lanetally.detectors.base import Detection, Detector
+from lanetally.detectors.base import ANOMALY_QUANTILE, Detection, Detector
 from lanetally.detectors.forecast import ForecastDetector
 from lanetally.detectors.forest import IsolationForest
 from lanetally.detectors.lstm import LstmDetector
 from lanetally.detectors.seasonal import SeasonalModel
+from lanetally.functions.clock import SLOTS_PER_DAY, STEP_MINUTES
 from lanetally.models.forecasters import Forecaster
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.operators.features import group_columns
@@ -22,34 +24,38 @@ DETECTORS = ("seasonal", "forecast", "lstm", "isolation_forest")
 SuppliedModel = Forecaster | LstmCheckpoint | SeasonalModel | IsolationForest | None
 
 
-def fit_detector(
-    name: str,
-    rows: DataFrame,
-    group_by: str = "category",
-    model: SuppliedModel = None,
-    features: Sequence[str] = ("vehicle_count",),
-) -> Detector:
-    """The named detector, from the given ``model``. Without one, the pattern and the forest are fitted on ``rows``."""
-    if name not in DETECTORS:
-        raise ValueError(f"unknown detector {name!r}; choose from {', '.join(DETECTORS)}")
-    if name == "seasonal":
-        return model or SeasonalModel.fit(rows, group_by)
-    if name == "isolation_forest":
-        return model or IsolationForest.fit(rows, features)
-    if model is None:
-        raise ValueError(f"the {name} detector needs a model")
-    return ForecastDetector(model) if name == "forecast" else LstmDetector(model)
-
-
-def detect_by_grouping(
-    rows: DataFrame,
-    name: str,
-    grouping: str = "category",
-    model: SuppliedModel = None,
-    features: Sequence[str] = ("vehicle_count",),
-) -> dict[str, Detection]:
-    """One independent run per column of the grouping. Only the seasonal model is fitted anew for each."""
-    columns = group_columns(grouping)
-    shared = None if name == "seasonal" and not model else fit_detector(name, rows, model=model, features=features)
-    runs = [partial((shared or fit_detector(name, rows, column)).detect, rows, column) for column in columns]
-    return dict(zip(columns, concurrently(rows.sparkSession, *runs)))
+@dataclass(frozen=True)
+class DetectorChoice:
+    """A detector's name and settings; each detector takes those that concern it.
+
+    ``forecast`` and ``lstm`` need a ``model``. The other two are fitted, unless they are given a fitted one.
+    """
+
+    name: str
+    model: SuppliedModel = None
+    step_minutes: int = STEP_MINUTES
+    period: int = SLOTS_PER_DAY
+    quantile: float = ANOMALY_QUANTILE
+    features: Sequence[str] = ("vehicle_count",)
+
+    def __post_init__(self):
+        if self.name not in DETECTORS:
+            raise ValueError(f"unknown detector {self.name!r}; choose from {', '.join(DETECTORS)}")
+        if self.model is None and self.name in ("forecast", "lstm"):
+            raise ValueError(f"the {self.name} detector needs a model")
+
+    def fit(self, rows: DataFrame, group_by: str) -> Detector:
+        if self.name == "seasonal":
+            return self.model or SeasonalModel.fit(rows, group_by, self.step_minutes, self.period)
+        if self.name == "isolation_forest":
+            return self.model or IsolationForest.fit(rows, self.features)
+        if self.name == "forecast":
+            return ForecastDetector(self.model, self.quantile, self.step_minutes)
+        return LstmDetector(self.model, self.quantile)
+
+    def detect_by(self, rows: DataFrame, grouping: str = "category") -> dict[str, Detection]:
+        """One independent run per column of the grouping. Only the seasonal model is fitted anew for each."""
+        columns = group_columns(grouping)
+        shared = None if self.name == "seasonal" else self.fit(rows, columns[0])
+        runs = [partial((shared or self.fit(rows, column)).detect, rows, column) for column in columns]
+        return dict(zip(columns, concurrently(rows.sparkSession, *runs)))

@@ -22,6 +22,9 @@ from lanetally.sources.models import read_forecaster
 # A sketch keeps 2**14 hashes: it is exact below that many values and within about 1% above.
 DISTINCT_SKETCH_BITS = 14
 
+# Gates are shared out over this many sketches, so that no single task has to merge those of all input splits.
+FREQUENT_ITEM_SKETCHES = 32
+
 
 def approx_forecast_threshold(
     spark: SparkSession, data_dir: str, *, model: str = "base", quantile: float = ANOMALY_QUANTILE
@@ -82,7 +85,7 @@ def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_directions(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
     """The gates that carry at least ``share`` of all crossings, found in one pass over the raw feed.
 
-    A frequent-items sketch keeps memory fixed however many gates there are. Its error is below a twentieth
+    Frequent-items sketches keep memory fixed however many gates there are. Their error is below a twentieth
     of the share, so reporting from nine tenths of the share misses no gate that reaches it.
     """
     reported_share = 0.9 * share
@@ -90,7 +93,9 @@ def approx_heavy_directions(spark: SparkSession, data_dir: str, *, share: float
     frequent = F.call_function("approx_top_k", F.col("direction"), F.lit(candidates), F.lit(40 * candidates))
     return (
         gate_readings(read_feed(spark, data_dir, GATE))
-        .agg(frequent.alias("frequent"), F.count("*").alias("all_crossings"))
+        .groupBy(F.pmod(F.hash("direction"), F.lit(FREQUENT_ITEM_SKETCHES)))
+        .agg(frequent.alias("frequent"), F.count("*").alias("crossings"))
+        .agg(F.flatten(F.collect_list("frequent")).alias("frequent"), F.sum("crossings").alias("all_crossings"))
         .select(F.inline("frequent").alias("direction", "crossing_estimate"), "all_crossings")
         .where(F.col("crossing_estimate") >= reported_share * F.col("all_crossings"))
     )

@@ -12,25 +12,36 @@ from lanetally.operators.features import with_features
 from lanetally.operators.profile import by_facet
 from lanetally.operators.series import bucket_totals, coverage, gap_free_series, impute_gaps, with_names
 from lanetally.operators.sliding import scaled_rows, window_arrays
-from lanetally.sources.counts import COUNT_TABLE, Moment, read_counts
+from lanetally.runtime import materialize
+from lanetally.sources.counts import COUNT_TABLE, Moment, filter_counts, read_counts
 from lanetally.sources.jdbc import Connections, read_database_counts
 
 # Where jobs that fit on earlier rows and judge later ones draw the line, unless told otherwise.
 DEFAULT_CUTOFF = "2024-03-25"
 
 
-def stored_counts(spark: SparkSession, data_dir: str, table: str, connections: str | None) -> DataFrame:
-    """A count table in the data folder or, given a connections file, in its target database."""
-    if connections:
-        return read_database_counts(spark, Connections.from_file(connections).target, table)
-    return read_counts(spark, data_dir, table)
+def stored_counts(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    connections: str | None,
+    category: str | None = None,
+    start: Moment = None,
+    end: Moment = None,
+) -> DataFrame:
+    """A count table in the data folder or, given a connections file, in its target database.
 
+    A database is read once, with the filters in its query; detectors go over their rows several times.
+    """
+    if not connections:
+        return read_counts(spark, data_dir, table, category, start, end)
+    counts = read_database_counts(spark, Connections.from_file(connections).target, table)
+    return materialize(filter_counts(counts, category, start, end))
 
-def prepared_counts(
-    spark: SparkSession, data_dir: str, table: str = COUNT_TABLE, connections: str | None = None
-) -> DataFrame:
+
+def prepared_counts(spark: SparkSession, data_dir: str, table: str = COUNT_TABLE) -> DataFrame:
     """The count table with calendar fields and default directions: what every detector starts from."""
-    return with_features(stored_counts(spark, data_dir, table, connections))
+    return with_features(read_counts(spark, data_dir, table))
 
 
 def load_counts_filtered(
@@ -38,12 +49,13 @@ def load_counts_filtered(
     data_dir: str,
     *,
     table: str = COUNT_TABLE,
+    connections: str | None = None,
     category: str | None = "car",
     start: Moment = "2024-03-11 06:00:00",
     end: Moment = "2024-03-17 09:00:00",
 ) -> DataFrame:
     """The stored rows of one category that start from ``start`` to ``end``. An empty value filters nothing."""
-    return read_counts(spark, data_dir, table, category, start, end)
+    return stored_counts(spark, data_dir, table, connections, category, start, end)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

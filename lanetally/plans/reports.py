@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.detectors import Detection, ForecastDetector, IsolationForest, LstmDetector, SeasonalModel
-from lanetally.detectors.base import score_and_label
-from lanetally.detectors.runs import DETECTORS, SuppliedModel, detect_by_grouping
-from lanetally.functions.clock import wall_clock
+from lanetally.detectors.base import ANOMALY_QUANTILE, score_and_label
+from lanetally.detectors.runs import DETECTORS, DetectorChoice, SuppliedModel
+from lanetally.functions.clock import SLOTS_PER_DAY, STEP_MINUTES, wall_clock
 from lanetally.functions.reasons import anomaly_reason
 from lanetally.operators.features import with_features
 from lanetally.operators.merging import merge_report
@@ -19,9 +20,9 @@ from lanetally.operators.profile import by_facet, totals_by
 from lanetally.operators.reporting import WEATHER_SCHEMA, explain_by_weather, flags_over_time, overlay
 from lanetally.operators.rollup import feed_readings, roll_up
 from lanetally.plans.ingest import quarantine_unusable_counts
-from lanetally.plans.preparation import DEFAULT_CUTOFF, prepared_counts
+from lanetally.plans.preparation import DEFAULT_CUTOFF, prepared_counts, stored_counts
 from lanetally.runtime import concurrently, small_frame
-from lanetally.sources.counts import COUNT_TABLE, GRAIN, count_table
+from lanetally.sources.counts import COUNT_TABLE, GRAIN, Moment, count_table
 from lanetally.sources.feeds import read_feeds
 from lanetally.sources.models import read_checkpoint, read_forecaster
 from lanetally.sources.store import Warehouse
@@ -58,11 +59,11 @@ def store_report(detection: Detection, warehouse: Warehouse, name: str) -> DataF
 
 
 def anomaly_reports(
-    rows: DataFrame, warehouse: Warehouse, detector: str, grouping: str = "category", model: SuppliedModel = None
+    rows: DataFrame, warehouse: Warehouse, choice: DetectorChoice, grouping: str = "category"
 ) -> dict[str, DataFrame]:
     """Run a detector for each column of the grouping, and store and return each run's report."""
-    runs = detect_by_grouping(rows, detector, grouping, model)
-    stores = [partial(store_report, run, warehouse, f"{detector}_report_by_{column}") for column, run in runs.items()]
+    runs = choice.detect_by(rows, grouping)
+    stores = [partial(store_report, run, warehouse, f"{choice.name}_report_by_{by}") for by, run in runs.items()]
     return dict(zip(runs, concurrently(warehouse.spark, *stores)))
 
 
@@ -74,8 +75,15 @@ def anomaly_report(
     grouping: str = "category",
     model: str | SuppliedModel = None,
     model_dir: str | None = None,
+    step_minutes: int = STEP_MINUTES,
+    period: int = SLOTS_PER_DAY,
+    quantile: float = ANOMALY_QUANTILE,
+    features: Sequence[str] = ("vehicle_count",),
     table: str = COUNT_TABLE,
     connections: str | None = None,
+    category: str | None = None,
+    start: Moment = None,
+    end: Moment = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load, detect and explain, with the table, detector and grouping chosen by name.
@@ -84,8 +92,9 @@ def anomaly_report(
     is stored. With both groupings, the one by category is returned.
     """
     model = supplied_model(spark, model_dir or data_dir, detector, model)
-    rows = prepared_counts(spark, data_dir, table, connections)
-    return next(iter(anomaly_reports(rows, Warehouse(spark, output_dir), detector, grouping, model).values()))
+    choice = DetectorChoice(detector, model, step_minutes, period, quantile, features)
+    rows = with_features(stored_counts(spark, data_dir, table, connections, category, start, end))
+    return next(iter(anomaly_reports(rows, Warehouse(spark, output_dir), choice, grouping).values()))
 
 
 def seasonal_anomaly_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -144,7 +153,8 @@ def report_both_groupings(
     spark: SparkSession, data_dir: str, *, grouping: str = "both", output_dir: str | None = None
 ) -> DataFrame:
     """The seasonal reports by category and by direction in one table; a row can be in either or both."""
-    reports = anomaly_reports(prepared_counts(spark, data_dir), Warehouse(spark, output_dir), "seasonal", grouping)
+    rows = prepared_counts(spark, data_dir)
+    reports = anomaly_reports(rows, Warehouse(spark, output_dir), DetectorChoice("seasonal"), grouping)
     columns = ["grouped_by", "id", "group_value", "start_time", "vehicle_count", "reason"]
     named = (
         report.withColumns({"grouped_by": F.lit(column), "group_value": F.col(column)}).select(*columns)
@@ -172,7 +182,7 @@ def detector_run_summary(
 
     def summarise(detector: str) -> dict[str, tuple[int, int]]:
         model = supplied_model(spark, data_dir, detector, models.get(detector))
-        runs = detect_by_grouping(rows, detector, grouping, model)
+        runs = DetectorChoice(detector, model).detect_by(rows, grouping)
         return dict(zip(runs, concurrently(spark, *(partial(tally, run) for run in runs.values()))))
 
     def count_groups() -> dict[str, int]:
@@ -196,7 +206,7 @@ def feeds_to_anomaly_report(spark: SparkSession, data_dir: str, *, output_dir: s
         lambda: table.replace(roll_up(feed_readings(feeds))),
         lambda: quarantine_unusable_counts(feeds.od, warehouse),
     )
-    report = anomaly_reports(with_features(table.read()), warehouse, "seasonal")["category"]
+    report = anomaly_reports(with_features(table.read()), warehouse, DetectorChoice("seasonal"))["category"]
     return report.select("source_name", "feed", *GRAIN, "vehicle_count", "reason")
 
 
@@ -216,8 +226,9 @@ def anomaly_overlay(
 
     With both groupings the tables' names end in the grouping, and the overlay by category is returned.
     """
-    rows, warehouse = prepared_counts(spark, data_dir, table, connections), Warehouse(spark, output_dir)
-    runs = detect_by_grouping(rows, detector, grouping, supplied_model(spark, model_dir or data_dir, detector, model))
+    rows, warehouse = with_features(stored_counts(spark, data_dir, table, connections)), Warehouse(spark, output_dir)
+    model = supplied_model(spark, model_dir or data_dir, detector, model)
+    runs = DetectorChoice(detector, model).detect_by(rows, grouping)
 
     def store(facet: str) -> DataFrame:
         suffix = f"_by_{facet}" if len(runs) > 1 else ""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.detectors import IsolationForest
+from lanetally.detectors.runs import DetectorChoice
 from lanetally.functions.clock import slot_start, wall_clock
 from lanetally.models.lstm import DEFAULT_HIDDEN_SIZE, DEFAULT_NUM_LAYERS, DEFAULT_SEQ_LEN
 from lanetally.models.transformer import ChronosForecaster
@@ -128,4 +129,4 @@ def transformer_forecast_report(
         if not stored.version:
             stored.replace(transformer_row(spark, pretrain_transformer(gap_free_series(rows, "direction"), epochs)))
         forecaster = pick_transformer(stored.read())
-    return anomaly_reports(rows, warehouse, "forecast", model=forecaster)["category"]
+    return anomaly_reports(rows, warehouse, DetectorChoice("forecast", forecaster))["category"]

@@ -9,15 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanetally.detectors import ForecastDetector, IsolationForest, LstmDetector, SeasonalModel
-from lanetally.detectors.runs import DETECTORS, fit_detector
+from lanetally.detectors.runs import DETECTORS, DetectorChoice
 from lanetally.models.forecasters import LagForecaster, LinearForecaster
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.transformer import ChronosForecaster
-from lanetally.plans import reports, reports_sql, seasonal, training
+from lanetally.plans import reports, reports_sql, seasonal, shared_sql, training
 from lanetally.plans.preparation import prepared_counts
 from lanetally.sources.models import read_checkpoint
 from tests import brute_force, tables
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def series_frame(spark, counts, **other):
@@ -33,7 +33,7 @@ def test_every_row_gets_one_verdict_however_it_is_partitioned_or_joined(spark, a
     rows, model = prepared_counts(spark, awkward_tables), reports.supplied_model(spark, awkward_tables, name, None)
 
     def scored(frame):
-        return fit_detector(name, frame, "category", model).detect(frame, "category").scored().toArrow()
+        return DetectorChoice(name, model).fit(frame, "category").detect(frame, "category").scored().toArrow()
 
     plain = scored(rows)
     assert_same_rows(plain.drop_columns(["anomaly_score", "label"]), rows.toArrow())
@@ -42,11 +42,22 @@ def test_every_row_gets_one_verdict_however_it_is_partitioned_or_joined(spark, a
         assert_same_rows(scored(rows.repartition(5)), plain)
 
 
-def test_detectors_must_be_named_rightly_and_given_their_model(spark):
+def test_detectors_must_be_named_rightly_and_given_their_model():
     with pytest.raises(ValueError, match="unknown detector"):
-        fit_detector("prophecy", series_frame(spark, [1]))
+        DetectorChoice("prophecy")
     with pytest.raises(ValueError, match="needs a model"):
-        fit_detector("lstm", series_frame(spark, [1]))
+        DetectorChoice("lstm")
+
+
+def test_a_report_with_its_own_step_period_and_rows(spark, awkward_tables):
+    settings = {"step_minutes": 30, "period": 48, "category": "van", "start": "2024-03-20"}
+    report = reports.anomaly_report(spark, awkward_tables, detector="seasonal", grouping="origin", **settings)
+    chosen = "category = 'van' AND start_time >= DATE '2024-03-20'"
+    sql = f"""WITH {shared_sql.regular("direction", chosen, minutes=30)}, {shared_sql.seasonal(48)}
+        SELECT id FROM featured JOIN seasonal
+        ON grp = direction AND bucket_start = {shared_sql.floored("start_time", 30)} WHERE flagged AND {chosen}"""
+    assert report.count() > 0
+    assert_matches_sql(report.select("id"), sql, awkward_tables)
 
 
 def test_a_spike_taints_its_time_of_day_until_the_pattern_is_refitted(spark):
