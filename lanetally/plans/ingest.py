@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import MINUTES_PER_DAY, minutes, wall_clock
-from lanetally.operators.loading import load_sources, load_unfinished_sources, outcome_table
+from lanetally.operators.loading import FINISHED_SOURCES, load_sources, load_unfinished_sources, outcome_table
 from lanetally.operators.merging import INCREMENTAL_SCHEMA, load_new_days, upsert_by_grain
 from lanetally.operators.rollup import feed_readings, gate_readings, od_readings, roll_up, unusable_counts
 from lanetally.runtime import concurrently
@@ -102,7 +102,7 @@ def ingest_all_replace_shared(
     reader = from_pooled_feeds(read_feeds(spark, data_dir))
     outcomes = load_sources(reader, read_sources(spark, data_dir), warehouse, table, replace=True)
     if all(outcome.error for outcome in outcomes):
-        stored.publish([], replacing=True)
+        stored.publish([], {FINISHED_SOURCES: {}}, replacing=True)
     return count_table(warehouse, table).read().select(*COUNT_COLUMNS)
 
 

@@ -72,8 +72,9 @@ def filter_counts(
 
 
 def count_table(warehouse: Warehouse, name: str = COUNT_TABLE) -> VersionedTable:
-    """A count table to write to: stored by day, with ids given out on writing."""
-    return VersionedTable(warehouse.spark, warehouse.path(name), ddl(STORED_COLUMNS), "start_time", assign_ids=True)
+    """A count table to write to: stored by day, with ids given out on writing. Its name's padding is ignored."""
+    path = warehouse.path(name.strip())
+    return VersionedTable(warehouse.spark, path, ddl(STORED_COLUMNS), "start_time", assign_ids=True)
 
 
 def read_counts(

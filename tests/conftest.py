@@ -1,5 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -38,6 +40,28 @@ def any_tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture(scope="module")
+def run_job(request, spark):
+    """Gives a job's result on a data folder, as a DataFrame and as rows.
+
+    On small tables a job mostly waits for planning, so the jobs of all selected tests are run side by side.
+    """
+    tests = [test for test in request.session.items if test.module is request.module and "run_job" in test.fixturenames]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+
+    def run(job, data_dir):
+        frame = job(spark, data_dir)
+        return frame, frame.toArrow()
+
+    @cache
+    def started(data_dir):
+        return {job: pool.submit(run, job, data_dir) for job in jobs}
+
+    pool = ThreadPoolExecutor(4)
+    yield lambda job, data_dir: started(data_dir)[job].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

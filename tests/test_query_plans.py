@@ -91,8 +91,8 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [job for name, job in jobs().items() if name not in NEED_OTHER_INPUT])
-def test_every_job_copes_with_empty_tables_and_joins_only_on_keys(spark, empty_tables, job):
-    result = job(spark, empty_tables)
+def test_every_job_copes_with_empty_tables_and_joins_only_on_keys(run_job, empty_tables, job):
+    result, rows = run_job(job, empty_tables)
     assert not re.search("CartesianProduct|NestedLoop", result._jdf.queryExecution().executedPlan().toString())
     always_present = {
         "ingest_all_sources": 6,
@@ -104,4 +104,4 @@ def test_every_job_copes_with_empty_tables_and_joins_only_on_keys(spark, empty_t
         "approx_forecast_threshold": 1,
         "lstm_train_checkpoint": 1,
     }
-    assert len(result.collect()) == always_present.get(job.__name__, 0)
+    assert len(rows) == always_present.get(job.__name__, 0)
