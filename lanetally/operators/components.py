@@ -6,61 +6,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.runtime import materialize, materialize_measuring
 
-# Half a million edges are 8 MB, less than any ordinary task reads.
-TASK_EDGES = 500_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` of the undirected edges ``(a, b)`` the number of its ``component``; loops are ignored.
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Give every ``node`` of the undirected edges ``(a, b)`` the number of its ``component``.
-
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020), which takes a
-    logarithmic number of passes even on long chains. Once a count shows that what is left fits
-    ``task_edges``, one task finishes it.
+    The graph is contracted until no edge is left. The first pass merges nodes into their lowest neighbour,
+    which settles stars at once. Later passes draw the order at random (Bögeholz, Brand and Todor, 2020), so
+    even a long chain takes only a logarithmic number of them.
     """
-    contractions = []
-    edges, measured = materialize_measuring(_simple(edges), count=F.count("*"))
-    while measured["count"] > task_edges:
-        merged_into = materialize(_lowest_neighbours(edges, salt=len(contractions)))
+    contractions, remaining = [], 1
+    edges = materialize(_thinned(edges))
+    while remaining:
+        merged_into = materialize(_first_neighbours(edges, draw=len(contractions)))
         contractions.append(merged_into)
-        for end in ("a", "b"):
-            edges = edges.join(merged_into.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
-        edges, measured = materialize_measuring(_simple(edges), count=F.count("*"))
+        # The hubs are in ``a``. Replacing ``b`` first folds a star's rays into one edge before its hub is looked up.
+        edges = _renamed(_renamed(edges, "b", merged_into).distinct(), "a", merged_into)
+        edges, measured = materialize_measuring(_thinned(edges), count=F.count("*"))
+        remaining = measured["count"]
 
-    labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
+    labels = contractions.pop().toDF("node", "component")
     for merged_into in reversed(contractions):
         labelled = merged_into.join(labels.withColumnRenamed("node", "into"), "into", "left")
         labels = labelled.select("node", F.coalesce("component", "into").alias("component"))
     return labels
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``count`` - 1 of a graph held in memory, the lowest node that each is connected to."""
+    parent = np.arange(count)
+    while len(a):
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        apart = parent[a] != parent[b]
+        a, b = parent[a[apart]], parent[b[apart]]
+    return parent
+
 
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Replace each batch of edges by stars that connect the same nodes, as a combiner ahead of the shuffle."""
+    proper = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where(F.col("a") != F.col("b"))
+    return proper.mapInArrow(_stars, "a long, b long")
 
-def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    """Map each node ``into`` the one with the lowest hash among itself and its neighbours."""
-    lower_end = F.when(F.xxhash64("a", F.lit(salt)) < F.xxhash64("b", F.lit(salt)), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("into"))
-    return offers.groupBy("node").agg(F.min_by("into", F.xxhash64("into", F.lit(salt))).alias("into"))
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]), return_inverse=True)
+        hubs = nodes[lowest_connected(len(nodes), *ends.reshape(2, -1))]
+        yield pa.record_batch({"a": hubs[hubs != nodes], "b": nodes[hubs != nodes]})
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    parent = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        ends = parent[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})
+
+def _first_neighbours(edges: DataFrame, draw: int) -> DataFrame:
+    """Map each node ``into`` the first, in this pass's order, of itself and its neighbours."""
+
+    def order(node: str) -> Column:
+        return F.xxhash64(node, F.lit(draw)) if draw else F.col(node)
+
+    first_end = F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("into"))
+    return offers.groupBy("node").agg(F.min_by("into", order("into")).alias("into"))
+
+
+def _renamed(edges: DataFrame, end: str, merged_into: DataFrame) -> DataFrame:
+    return edges.join(merged_into.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")

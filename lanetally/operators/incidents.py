@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanetally.functions.clock import SLOTS_PER_DAY, slot_of, slot_start
 from lanetally.functions.labels import UNNAMED, or_unnamed
-from lanetally.operators.components import TASK_EDGES, connected_components
+from lanetally.operators.components import connected_components
 from lanetally.operators.features import count_or_zero
 from lanetally.operators.intervals import with_run_start
 from lanetally.operators.lookup import Lookup
@@ -41,7 +41,7 @@ def silences(buckets: DataFrame, at_least: int) -> DataFrame:
     return stretches.where(F.col("buckets") >= at_least)
 
 
-def incidents(flagged: DataFrame, rows: DataFrame, group_by: str, task_edges: int = TASK_EDGES) -> DataFrame:
+def incidents(flagged: DataFrame, rows: DataFrame, group_by: str) -> DataFrame:
     """Name each flagged bucket's incident by its earliest bucket, and give the incident's size.
 
     Buckets at most one step apart belong together if their series is the same or shares a device. Series
@@ -61,7 +61,7 @@ def incidents(flagged: DataFrame, rows: DataFrame, group_by: str, task_edges: in
     )
     edges = sightings.join(hubs, ["device_id", "first_slot"]).select(F.col("node").alias("a"), "b")
 
-    labelled = nodes.join(connected_components(edges, task_edges), "node", "left")
+    labelled = nodes.join(connected_components(edges), "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     summaries = labelled.groupBy("component").agg(
         F.min(F.struct("first_slot", "series")).alias("earliest"), F.sum("buckets").alias("incident_buckets")

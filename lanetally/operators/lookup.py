@@ -26,7 +26,8 @@ class Lookup:
     """
 
     def __init__(self, frame: DataFrame):
-        self.frame, measured = materialize_measuring(frame, size=F.sum(_row_bytes(frame)))
+        self.frame, measured = materialize_measuring(frame, rows=F.count("*"), size=F.sum(_row_bytes(frame)))
+        self.is_empty = not measured["rows"]
         self.fits = (measured["size"] or 0) <= _broadcast_limit(frame.sparkSession)
 
     @property
@@ -34,11 +35,11 @@ class Lookup:
         """The right side for a join whose left side cannot have hot keys."""
         return self.frame.hint("broadcast" if self.fits else "merge")
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "id") -> DataFrame:
         """Join ``rows``, on the left, to the lookup. Null keys match each other.
 
         If the lookup is too large to broadcast, one pass finds the hot keys. Their rows are spread over all
-        tasks, and their one lookup row is repeated for each.
+        tasks, by the column ``spread_by`` or else by all columns, and their one lookup row is repeated for each.
         """
         if any(rows.schema[key].dataType != self.frame.schema[key].dataType for key in keys):
             raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
@@ -48,7 +49,7 @@ class Lookup:
             key_hash = F.xxhash64(*keys)
             (hot,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
             salts = F.when(key_hash.isin(hot), SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
-            identity = ["id"] if "id" in rows.columns else rows.columns
+            identity = [spread_by] if spread_by in rows.columns else rows.columns
             rows = rows.withColumn("_route", key_hash.bitwiseXOR(F.pmod(F.hash(*identity), salts)))
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             lookup = lookup.withColumn("_lookup_route", key_hash.bitwiseXOR(F.col("_salt")))

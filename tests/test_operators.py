@@ -86,14 +86,15 @@ def test_a_stray_time_decades_away_is_filled_in_pieces(spark):
     assert tuple(summary) == (4 - stray, 4 - stray, 6, 4)
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_random_links(spark, task_edges):
+@pytest.mark.parametrize("batch_edges", [1, 40, 10_000])
+def test_components_of_chains_stars_and_random_links(spark, setting, batch_edges):
     chance = random.Random(1)
     edges = [(n, n + 1) for n in range(80)] + [(100, 101 + n) for n in range(60)]
     edges += [tuple(chance.sample(range(200, 320), 2)) for _ in range(70)]
     found = {}
-    for node, component in connected_components(small_frame(spark, edges, "a bigint, b bigint"), task_edges).collect():
-        found.setdefault(component, []).append(node)
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_edges):
+        for node, component in connected_components(small_frame(spark, edges, "a bigint, b bigint")).collect():
+            found.setdefault(component, []).append(node)
     pairs = {frozenset(edge) for edge in edges}
     expected = brute_force.components(set().union(*pairs), lambda a, b: frozenset((a, b)) in pairs)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
