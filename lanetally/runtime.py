@@ -41,8 +41,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if execution.optimizedPlan().stats().sizeInBytes() < 2**63:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and a join multiplies estimates. In a loop their digits double
+    # with each pass until planning stalls, so an estimate that has lost all meaning is dropped.
+    unestimated = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unestimated, spark)
 
 
 def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
