@@ -2,7 +2,8 @@
 
 A run starts with all sets in one bucket. A bucket has a few branches; each samples some places of the sketches, and
 sets that share the tokens there go on together. Small buckets are compared by brute force and large ones are split
-again, unless their sets are all alike, which no split would end. Runs are repeated until the recall is reached.
+again, unless their sets are so alike on average that splitting would only multiply them. Runs are repeated until the
+recall is reached.
 
 What leaves this module is not pairs but edges that connect them, so a group of n near copies costs about n rows.
 """
@@ -25,10 +26,11 @@ from lanetally.operators.lookup import Lookup
 from lanetally.runtime import materialize, materialize_measuring
 
 SMALL_BUCKET = 128
-# About this many sets of a large bucket are looked at to tell whether all are alike.
-PROBES = 24
+# About this many sets of a large bucket are looked at to tell how alike they are.
+# On average they must agree in this share of the tokens that make a candidate; chance alone then connects them all.
+PROBES, ALIKE_SHARE = 24, 0.8
 # Runs are planned for this depth, and more are added if a bucket goes deeper.
-EXPECTED_DEPTH = 2
+EXPECTED_DEPTH = 3
 
 
 @dataclass(frozen=True)
@@ -98,10 +100,10 @@ def _split(
 
     crowded = materialize(sized.where(F.col("size").isNotNull()))
     probes = crowded.where(F.pmod(F.xxhash64("id", "bucket"), "size") < PROBES)
-    seen = F.sort_array(F.collect_list("sketch")).alias("seen")
+    seen = F.sort_array(F.collect_list(F.struct(F.xxhash64("sketch"), "sketch"))).sketch.alias("seen")
     probed = probes.groupBy("bucket").agg(F.min("id").alias("hub"), seen)
-    all_alike = F.forall("seen", lambda sketch: _agreement(sketch, F.col("seen")[0]) >= shape.least_agreement)
-    judged = Lookup(probed.where(all_alike).drop("seen")).join(crowded, ["bucket"], "left")
+    uniform = probed.where(_mean_agreement(F.col("seen")) >= ALIKE_SHARE * shape.least_agreement)
+    judged = Lookup(uniform.drop("seen")).join(crowded, ["bucket"], "left")
     alike.append(judged.where(F.col("hub").isNotNull()).select(F.col("hub").alias("a"), F.col("id").alias("b")))
     mixed, measured = materialize_measuring(judged.where(F.col("hub").isNull()).drop("size", "hub"), rows=F.count("*"))
     return mixed if measured["rows"] else None
@@ -115,9 +117,15 @@ def _token(sketch: Column, place: Column) -> Column:
     return F.substring(sketch, (place * TOKEN_BYTES + 1).cast("int"), TOKEN_BYTES)
 
 
-def _agreement(one: Column, other: Column) -> Column:
-    places = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
-    return F.size(F.filter(places, lambda place: _token(one, place) == _token(other, place)))
+def _mean_agreement(sketches: Column) -> Column:
+    """In how many tokens each of some sketches agrees with the next; null for a single one."""
+
+    def with_next(sketch: Column, number: Column) -> Column:
+        places, following = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1)), F.get(sketches, number + 1)
+        return F.size(F.filter(places, lambda place: _token(sketch, place) == _token(following, place)))
+
+    total = F.aggregate(F.transform(sketches, with_next), F.lit(0), lambda so_far, agreement: so_far + agreement)
+    return F.try_divide(total, F.size(sketches) - 1)
 
 
 def _brute_force(placed: DataFrame, sets: DataFrame, shape: PathShape) -> DataFrame:
