@@ -9,6 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -31,21 +32,23 @@ from lanetally.streaming import alerts, counts
 _LOADING = (ingest, databases, exports, quality)
 _ANALYSIS = (preparation, profiles, reports, seasonal, forecasts, training, estimates)
 _STREAMING = (counts, alerts)
+_MODULES = (*_LOADING, *_ANALYSIS, *_STREAMING)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that needs only a session and a data folder, by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that makes a DataFrame from only a session and a data folder, by name."""
     found = {}
-    for module in (*_LOADING, *_ANALYSIS, *_STREAMING):
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_":
-                if inspect.getfullargspec(function).args == ["spark", "data_dir"]:
+                signature = inspect.getfullargspec(function)
+                if signature.args == ["spark", "data_dir"] and signature.annotations["return"] == "DataFrame":
                     found[name] = function
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(_parser(modules).parse_args(arguments))
     job, master, result_dir = options.pop("job"), options.pop("master"), options.pop("result_dir")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lanetally").setLevel(logging.INFO)
@@ -56,17 +59,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lanetally", description="Traffic-count jobs on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lanetally", description="Jobs on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="where to run, if spark-submit does not say")
         command.add_argument("--result-dir", help="a new folder for the result as Parquet; else its start is shown")
-        for option, default in (inspect.getfullargspec(job).kwonlydefaults or {}).items():
+        signature = inspect.getfullargspec(job)
+        reading = dict.fromkeys(preparation.CountOptions.__annotations__ if signature.varkw else ())
+        for option, default in (reading | (signature.kwonlydefaults or {})).items():
             shown = None if default is None else "default: %(default)s"
             command.add_argument("--" + option.replace("_", "-"), default=default, help=shown, **_parsing_of(default))
     return parser

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -24,7 +24,7 @@ class Detection:
 
     ``verdicts`` has an ``anomaly_score`` and a ``flagged`` column for each unit the detector judges: a
     bucket, a row or a set of feature values. ``keys`` says how a row finds its unit. ``skipped`` lists the
-    series that were too short to judge.
+    series that were too short to judge. ``columns`` are those of ``rows`` to show, by default all.
     """
 
     rows: DataFrame
@@ -32,21 +32,25 @@ class Detection:
     keys: Mapping[str, Column]
     threshold: float | None = None
     skipped: DataFrame | None = None
+    columns: Sequence[str] | None = None
 
     def scored(self) -> DataFrame:
         """Every input row once, with ``anomaly_score`` and ``label``; both are 0 for rows not judged."""
         joined = self._joined(self.verdicts.where(F.col("anomaly_score") != 0), "left")
-        return joined.select(*self.rows.columns, *score_and_label())
+        return joined.select(*self._shown(), *score_and_label())
 
     def flagged(self) -> DataFrame:
         """Only the flagged rows, with ``anomaly_score``. Few units are flagged, so this is the cheaper call."""
-        return self._joined(self.verdicts.where("flagged"), "inner").select(*self.rows.columns, "anomaly_score")
+        return self._joined(self.verdicts.where("flagged"), "inner").select(*self._shown(), "anomaly_score")
 
     def report(self) -> DataFrame:
         """The flagged rows with their ``anomaly_score`` and most likely ``reason``."""
         weekday = "weekday" if "weekday" in self.rows.columns else None
         return self.flagged().withColumn("reason", anomaly_reason(weekday=weekday))
 
+    def _shown(self) -> Sequence[str]:
+        return self.columns or self.rows.columns
+
     def _joined(self, verdicts: DataFrame, how: str) -> DataFrame:
         verdicts = verdicts.select(*self.keys, "anomaly_score", "flagged")
         if "id" in self.keys:

@@ -1,7 +1,8 @@
 """The isolation forest: flags the rows whose feature values random splits isolate soonest.
 
-Spark draws every tree's sample from the whole table and grows the trees in parallel. Scoring walks only the
-distinct feature values through the forest; counts repeat heavily, so that is a sliver of the rows.
+One scan counts the rows of each distinct set of feature values; counts repeat heavily, so those are a sliver of the
+rows. Every tree draws its own sample from that table, the trees grow in parallel, and only the distinct values are
+walked through the forest.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ from pyspark.sql import functions as F
 from lanetally.detectors.base import Detection
 from lanetally.models.trees import PackedTrees, grow_tree
 from lanetally.operators.quantiles import exact_quantiles
-from lanetally.runtime import materialize, materialize_measuring
-from lanetally.sources.store import VersionedTable
+from lanetally.runtime import materialize, small_frame
+from lanetally.sources.store import StoredTable
 
 TREES = 100
 SAMPLE_ROWS = 256
 CONTAMINATION = 0.05
 SEED = 42
 
+# The distinct values are shared out over this many groups, within which their rows are numbered.
+_NUMBERING_GROUPS = 1024
+
 _NODE_SCHEMA = pa.schema(
     [(name, pa.int32()) for name in ("tree_id", "node_id", "depth", "sample_rows", "feature")]
     + [(name, pa.float64()) for name in ("min_value", "max_value", "split_value")]
@@ -42,6 +46,8 @@ class IsolationForest:
     nodes: DataFrame
     features: tuple[str, ...]
     threshold: float | None = None
+    # The rows it was fitted on and the scores of their values, which judging those same rows need not work out again.
+    training: tuple[DataFrame, DataFrame] | None = None
 
     @classmethod
     def fit(
@@ -53,7 +59,7 @@ class IsolationForest:
         contamination: float = CONTAMINATION,
         seed: int = SEED,
     ) -> IsolationForest:
-        """Fit on rows with a unique ``id``. The result does not depend on their order or partitioning."""
+        """Fit on all rows. The result does not depend on their order, partitioning or other columns."""
         values = _feature_values(features)
         names = list(values)
 
@@ -62,26 +68,28 @@ class IsolationForest:
             nodes = grow_tree(_matrix(sample, names), np.random.default_rng([seed, tree_id]))
             return pa.Table.from_pylist([{"tree_id": tree_id, **node._asdict()} for node in nodes], _NODE_SCHEMA)
 
-        distinct, measured = materialize_measuring(_distinct_values(rows, values), total=F.sum("rows"))
-        points = rows.select("id", *(value.alias(name) for name, value in values.items()))
-        samples = _tree_samples(points, measured["total"] or 1, trees, sample_rows, seed)
+        distinct = materialize(_distinct_values(rows, values))
+        samples = _tree_samples(distinct, names, trees, sample_rows, seed)
         forest = cls(materialize(samples.groupBy("tree_id").applyInArrow(grow, _NODE_DDL)), tuple(features))
         scores = materialize(forest._with_scores(distinct))
         (threshold,) = exact_quantiles(scores, "anomaly_score", [1 - contamination], weight="rows")
-        return replace(forest, threshold=threshold)
+        return replace(forest, threshold=threshold, training=(rows, scores))
 
     def detect(self, rows: DataFrame, group_by: str | None = None) -> Detection:
         """Score every row from 0 to 1, higher being more unusual. One forest serves all groups."""
         above = F.lit(False) if self.threshold is None else F.col("anomaly_score") > self.threshold
         values = _feature_values(self.features)
-        verdicts = self._with_scores(_distinct_values(rows, values)).withColumn("flagged", above)
-        return Detection(rows, verdicts, values, self.threshold)
+        if self.training and self.training[0] is rows:
+            scores = self.training[1]
+        else:
+            scores = self._with_scores(_distinct_values(rows, values))
+        return Detection(rows, scores.withColumn("flagged", above), values, self.threshold)
 
-    def save(self, table: VersionedTable) -> None:
+    def save(self, table: StoredTable) -> None:
         table.replace(self.nodes, {"features": list(self.features), "threshold": self.threshold})
 
     @classmethod
-    def load(cls, table: VersionedTable) -> IsolationForest:
+    def load(cls, table: StoredTable) -> IsolationForest:
         return cls(table.read(), tuple(table.marks["features"]), table.marks["threshold"])
 
     def _with_scores(self, distinct: DataFrame) -> DataFrame:
@@ -119,23 +127,19 @@ def _matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray
     return np.column_stack([rows[name].to_numpy() for name in names])
 
 
-def _tree_samples(points: DataFrame, total: int, trees: int, size: int, seed: int) -> DataFrame:
-    """For each ``tree_id``, ``size`` rows drawn uniformly without replacement: those with the lowest tickets.
+def _tree_samples(distinct: DataFrame, names: Sequence[str], trees: int, size: int, seed: int) -> DataFrame:
+    """For each ``tree_id``, the values of ``size`` rows drawn uniformly without replacement from the whole table.
 
-    Two filters spare the work of ranking every row for every tree. The first keeps a random pool, the second
-    a few times ``size`` tickets per tree; the chance that fewer than ``size`` get through is below 1e-50.
+    The rows are thought of as numbered, group by group and value by value. Each tree draws its own numbers, and
+    these few are joined to the values whose range they fall in.
     """
-
-    def ticket(*salt: Column) -> Column:
-        return F.xxhash64("id", F.lit(seed), *salt) / 2.0**64 + 0.5
-
-    per_tree = 2 * size + 256
-    pool_rows = min(total, trees * per_tree)
-    return (
-        points.where(ticket() <= pool_rows / total)
-        .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        .withColumn("ticket", ticket(F.col("tree_id")))
-        .where(F.col("ticket") <= per_tree / pool_rows)
-        .withColumn("draw", F.row_number().over(Window.partitionBy("tree_id").orderBy("ticket", "id")))
-        .where(F.col("draw") <= size)
-    )
+    grouped = distinct.withColumn("group", F.pmod(F.xxhash64(*names), F.lit(_NUMBERING_GROUPS)))
+    groups, sizes = np.array(sorted(grouped.groupBy("group").sum("rows").collect()), np.int64).reshape(-1, 2).T
+    ends, total, draws = np.cumsum(sizes), int(sizes.sum()), []
+    for tree_id in range(trees):
+        numbers = np.random.default_rng([seed, tree_id, 1]).choice(total, min(size, total), replace=False)
+        place = np.searchsorted(ends, numbers, "right")
+        draws += zip([tree_id] * size, groups[place].tolist(), (numbers - (ends - sizes)[place]).tolist())
+    drawn = F.broadcast(small_frame(distinct.sparkSession, draws, "tree_id int, group bigint, number bigint"))
+    ranged = grouped.withColumn("end", F.sum("rows").over(Window.partitionBy("group").orderBy(*names)))
+    return ranged.join(drawn, "group").where(F.col("number").between(F.col("end") - F.col("rows"), F.col("end") - 1))

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from lanetally.detectors.base import ANOMALY_QUANTILE, Detection, reaches
 from lanetally.models.lstm import LstmCheckpoint
+from lanetally.operators.numbering import with_ids
 from lanetally.operators.quantiles import exact_quantiles
 from lanetally.operators.sliding import WindowFunction, apply_to_windows, scaled_rows
 from lanetally.runtime import materialize
+from lanetally.sources.counts import ROW_ORDER
+
+# The most rows in a task: a few minutes of work for the default network, and so all that a lost executor costs.
+TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class LstmDetector:
-    """Judges raw rows, not buckets, by a checkpoint; nothing is trained. Rows need a unique ``id``."""
+    """Judges raw rows, not buckets, by a checkpoint; nothing is trained."""
 
     checkpoint: LstmCheckpoint
     quantile: float = ANOMALY_QUANTILE
@@ -25,15 +30,17 @@ class LstmDetector:
         """Give every row the error of the window it ends. The threshold is pooled over all groups.
 
         A group's first rows end no window; their verdict has no score and stays out of the threshold.
+        Rows of equal time are taken in the order of their ``id`` or, without that column, of their values.
         """
+        columns, rows = rows.columns, with_ids(rows, ROW_ORDER)
         errors = with_reconstruction_errors(scaled_rows(rows, group_by), self.checkpoint)
         scores = materialize(errors.select("id", "anomaly_score"))
         (threshold,) = exact_quantiles(scores, "anomaly_score", [self.quantile])
         verdicts = scores.withColumn("flagged", reaches("anomaly_score", threshold, tolerance=0))
-        return Detection(rows, verdicts, {"id": F.col("id")}, threshold)
+        return Detection(rows, verdicts, {"id": F.col("id")}, threshold, columns=columns)
 
 
 def with_reconstruction_errors(points: DataFrame, checkpoint: LstmCheckpoint) -> DataFrame:
     """Add ``anomaly_score`` to numbered, scaled points; null for those that end no full window."""
     function = WindowFunction(checkpoint.seq_len, checkpoint.reconstruction_errors)
-    return apply_to_windows(points, {"anomaly_score": function})
+    return apply_to_windows(points, {"anomaly_score": function}, min_tasks=-(-points.count() // TASK_ROWS))

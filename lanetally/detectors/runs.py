@@ -19,7 +19,9 @@ from lanetally.models.lstm import LstmCheckpoint
 from lanetally.operators.features import group_columns
 from lanetally.runtime import concurrently
 
-DETECTORS = ("seasonal", "forecast", "lstm", "isolation_forest")
+# The first two judge buckets and need only their totals; the others judge single rows.
+BUCKET_DETECTORS = ("seasonal", "forecast")
+DETECTORS = (*BUCKET_DETECTORS, "lstm", "isolation_forest")
 
 SuppliedModel = Forecaster | LstmCheckpoint | SeasonalModel | IsolationForest | None
 
@@ -57,5 +59,7 @@ class DetectorChoice:
         """One independent run per column of the grouping. Only the seasonal model is fitted anew for each."""
         columns = group_columns(grouping)
         shared = None if self.name == "seasonal" else self.fit(rows, columns[0])
+        if self.name == "isolation_forest":
+            return dict.fromkeys(columns, shared.detect(rows))
         runs = [partial((shared or self.fit(rows, column)).detect, rows, column) for column in columns]
         return dict(zip(columns, concurrently(rows.sparkSession, *runs)))

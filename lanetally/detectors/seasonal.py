@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lanetally.detectors.base import TOLERANCE, Detection
 from lanetally.functions.clock import SLOTS_PER_DAY, STEP_MINUTES, slot_of
 from lanetally.operators.series import bucket_totals, fill_gaps
-from lanetally.sources.store import VersionedTable
+from lanetally.sources.store import StoredTable
 
 FENCE_FACTOR = 3
 
@@ -86,11 +86,11 @@ class SeasonalModel:
         keys = {"series": F.col(group_by), "slot": slot_of("start_time", self.step_minutes)}
         return Detection(rows, scores.withColumn("anomaly_score", F.col("flagged").cast("double")), keys)
 
-    def save(self, table: VersionedTable) -> None:
+    def save(self, table: StoredTable) -> None:
         table.replace(self.profile, {"step_minutes": self.step_minutes, "period": self.period})
 
     @classmethod
-    def load(cls, table: VersionedTable) -> SeasonalModel:
+    def load(cls, table: StoredTable) -> SeasonalModel:
         return cls(table.read(), table.marks["step_minutes"], table.marks["period"])
 
 

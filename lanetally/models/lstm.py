@@ -17,10 +17,6 @@ DEFAULT_NUM_LAYERS = 2
 # Hidden units times windows in one step of the forward pass; this many keep its arrays in the CPU cache.
 _CHUNK_CELLS = 16_384
 
-# A network this small costs less than moving its rows, so it runs in double precision. Larger ones run in the
-# single precision of their weights, which is twice as fast and moves a score by less than a millionth of it.
-_DOUBLE_PRECISION_UNITS = 16
-
 
 def tensor_shapes(hidden_size: int, num_layers: int) -> dict[str, tuple[int, ...]]:
     """The tensors of a checkpoint, under PyTorch's names. Gates are stacked input, forget, cell, output."""
@@ -36,12 +32,20 @@ def tensor_shapes(hidden_size: int, num_layers: int) -> dict[str, tuple[int, ...
 
 @dataclass(frozen=True, eq=False)
 class LstmCheckpoint:
-    """Validated weights and the window length they are meant for."""
+    """Validated weights, the window length they are meant for, and the ``precision`` to run them in.
+
+    ``float32`` is twice as fast as ``float64`` and moves a score by about a millionth of it.
+    """
 
     seq_len: int
     hidden_size: int
     num_layers: int
     tensors: Weights
+    precision: str = "float64"
+
+    def __post_init__(self):
+        if self.precision not in ("float32", "float64"):
+            raise ValueError(f"the precision must be float32 or float64, not {self.precision!r}")
 
     @classmethod
     def from_state(
@@ -64,13 +68,12 @@ class LstmCheckpoint:
 
         Chunks are padded to one size, so a window's score does not depend on its neighbours in the batch.
         """
-        precision = np.float64 if self.hidden_size <= _DOUBLE_PRECISION_UNITS else np.float32
-        layers = [self._fused_layer(layer).astype(precision) for layer in range(self.num_layers)]
+        layers = [self._fused_layer(layer).astype(self.precision) for layer in range(self.num_layers)]
         size = max(_CHUNK_CELLS // self.hidden_size // 64, 1) * 64
         errors = np.empty(len(windows))
         for start in range(0, len(windows), size):
             chunk = windows[start : start + size]
-            steps = np.zeros((windows.shape[1], size), precision)
+            steps = np.zeros((windows.shape[1], size), self.precision)
             steps[:, : len(chunk)] = chunk.T
             rebuilt = np.ascontiguousarray(self._reconstruct(steps, layers).T[: len(chunk)], dtype=float)
             errors[start : start + size] = np.square(rebuilt + self.tensors["fc.bias"] - chunk).mean(axis=1)

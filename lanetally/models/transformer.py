@@ -1,36 +1,19 @@
-"""Transformer forecasters: an adapter for published Chronos-2 weights, and a small one to pretrain at home.
-
-The small one cuts its context into patches (Nie et al., "A Time Series is Worth 64 Words", 2023). The newest
-patch attends to all patches, and a feed-forward block turns the result into the next bucket's median. Each
-context is scaled by its own ordinary peak, so one model serves quiet lanes and whole networks alike.
-"""
+"""Pretrained transformer forecasters: one whose weights are supplied in a table, and an adapter for Chronos-2."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
 from importlib.util import find_spec
-from types import SimpleNamespace
-from typing import Any, ClassVar
+from typing import Any
 
 import numpy as np
 
-from lanetally.models.forecasters import CONTEXT_LENGTH, ordinary_peak
+from lanetally.models.forecasters import CONTEXT_LENGTH
 from lanetally.models.weights import Weights
 
-PATCH = 8
-WIDTH = 32
-HEADS = 4
-
-SHAPES = {
-    "embed": (PATCH, WIDTH),
-    "place": (CONTEXT_LENGTH // PATCH, WIDTH),
-    "query": (WIDTH, HEADS * WIDTH),
-    "merge": (HEADS * WIDTH, WIDTH),
-    "widen": (WIDTH, 2 * WIDTH),
-    "narrow": (2 * WIDTH, WIDTH),
-    "head": (WIDTH, 1),
-}
+# This many contexts at a time keep a forward pass's arrays in the CPU cache.
+_CHUNK_CONTEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -57,59 +40,69 @@ class ChronosForecaster:
         return np.array([median.item() for median in medians])
 
 
+def tensor_shapes(patches: int, patch_size: int, width: int, layers: int, levels: int) -> dict[str, tuple[int, ...]]:
+    """The tensors of a patch transformer that reads up to so many patches and forecasts so many quantile levels."""
+    square = dict.fromkeys(("query", "key", "value", "output"), (width, width))
+    per_layer = {"norm1": (width,), "norm2": (width,), **square, "up": (2 * width, width), "down": (width, 2 * width)}
+    return {
+        "embed.weight": (width, patch_size),
+        "embed.bias": (width,),
+        "position": (patches, width),
+        **{f"layer{layer}.{name}": shape for layer in range(layers) for name, shape in per_layer.items()},
+        "head.weight": (levels, width),
+        "head.bias": (levels,),
+    }
+
+
 @dataclass(frozen=True, eq=False)
 class PatchTransformer:
-    """The small transformer, with weights of the given ``SHAPES``."""
+    """An encoder over patches of the standardised context (Nie et al., "A Time Series is Worth 64 Words", 2023).
+
+    The newest patch's last state gives the forecast for the quantile level with the number ``level``.
+    """
 
     weights: Weights
-    context_length: ClassVar[int] = CONTEXT_LENGTH
+    heads: int
+    layers: int
+    level: int
+    context_length: int
 
     def predict(self, contexts: np.ndarray) -> np.ndarray:
-        scale = ordinary_peak(contexts)
-        return (np.sinh(_forward(self.weights, np.arcsinh(contexts / scale)).output) * scale)[:, 0]
-
-
-def initial_weights(seed: int) -> Weights:
-    random = np.random.default_rng(seed)
-    return {name: random.normal(0, 0.5 * shape[0] ** -0.5, shape).astype(np.float32) for name, shape in SHAPES.items()}
-
-
-def gradient(weights: Weights, windows: np.ndarray) -> Weights:
-    """The gradient of the mean absolute scaled error. Each window is a context followed by its target."""
-    scaled = np.arcsinh((windows / ordinary_peak(windows[:, :-1])).astype(weights["head"].dtype))
-    at = _forward(weights, scaled[:, :-1])
-    d_output = np.sign(at.output - scaled[:, -1:]) / len(windows)
-    d_state = d_output @ weights["head"].T
-    d_wide = (d_state @ weights["narrow"].T) * (at.wide > 0)
-    d_attended = d_state + d_wide @ weights["widen"].T
-    d_mixed = (d_attended @ weights["merge"].T).reshape(at.queries.shape)
-    d_attention = d_mixed @ at.tokens.swapaxes(1, 2)
-    d_match = at.attention * (d_attention - (d_attention * at.attention).sum(axis=2, keepdims=True))
-    d_queries = (d_match @ at.tokens).reshape(len(windows), -1)
-    d_tokens = at.attention.swapaxes(1, 2) @ d_mixed + d_match.swapaxes(1, 2) @ at.queries
-    d_tokens[:, -1] += d_attended + d_queries @ weights["query"].T
-    return {
-        "embed": at.patches.T @ d_tokens.reshape(-1, WIDTH),
-        "place": d_tokens.sum(axis=0),
-        "query": at.tokens[:, -1].T @ d_queries,
-        "merge": at.mixed.T @ d_attended,
-        "widen": at.attended.T @ d_wide,
-        "narrow": at.wide.T @ d_state,
-        "head": at.state.T @ d_output,
-    }
-
-
-def _forward(weights: Weights, contexts: np.ndarray) -> SimpleNamespace:
-    """All intermediate values. Each head's key and value projections are folded into ``query`` and ``merge``."""
-    at = SimpleNamespace(patches=contexts.reshape(-1, PATCH))
-    at.tokens = (at.patches @ weights["embed"]).reshape(len(contexts), -1, WIDTH) + weights["place"]
-    at.queries = (at.tokens[:, -1] @ weights["query"]).reshape(-1, HEADS, WIDTH)
-    match = at.queries @ at.tokens.swapaxes(1, 2)
-    odds = np.exp(match - match.max(axis=2, keepdims=True))
-    at.attention = odds / odds.sum(axis=2, keepdims=True)
-    at.mixed = (at.attention @ at.tokens).reshape(len(contexts), -1)
-    at.attended = at.tokens[:, -1] + at.mixed @ weights["merge"]
-    at.wide = np.maximum(at.attended @ weights["widen"], 0)
-    at.state = at.attended + at.wide @ weights["narrow"]
-    at.output = at.state @ weights["head"]
-    return at
+        mean, spread = contexts.mean(axis=1), contexts.std(axis=1)
+        forecasts, varying = mean.copy(), np.flatnonzero(spread > 0)
+        weights = {name: tensor.astype(float) for name, tensor in self.weights.items()}
+        for start in range(0, len(varying), _CHUNK_CONTEXTS):
+            rows = varying[start : start + _CHUNK_CONTEXTS]
+            scaled = np.arcsinh((contexts[rows] - mean[rows, None]) / spread[rows, None])
+            forecasts[rows] += spread[rows] * np.sinh(self._forward(weights, scaled))
+        return forecasts
+
+    def _forward(self, weights: Weights, scaled: np.ndarray) -> np.ndarray:
+        patches = scaled.reshape(len(scaled), -1, weights["embed.weight"].shape[1])
+        places = weights["position"][: patches.shape[1]][::-1]
+        states = _times(weights["embed.weight"], patches) + weights["embed.bias"] + places
+        for layer in range(self.layers):
+            own = {name.removeprefix(f"layer{layer}."): tensor for name, tensor in weights.items()}
+            normed = _rms(states) * own["norm1"]
+            # After the last layer only the newest patch is read, so only it needs updating there.
+            updated = slice(-1, None) if layer == self.layers - 1 else slice(None)
+            states = states[:, updated] + _times(own["output"], self._attend(own, normed[:, updated], normed))
+            states += _times(own["down"], np.maximum(_times(own["up"], _rms(states) * own["norm2"]), 0))
+        return states[:, -1] @ weights["head.weight"][self.level] + weights["head.bias"][self.level]
+
+    def _attend(self, layer: Weights, asking: np.ndarray, offering: np.ndarray) -> np.ndarray:
+        queries, keys, values = (
+            _times(layer[name], states).reshape(*states.shape[:2], self.heads, -1).swapaxes(1, 2)
+            for name, states in (("query", asking), ("key", offering), ("value", offering))
+        )
+        match = queries @ keys.swapaxes(2, 3) / np.sqrt(keys.shape[3])
+        odds = np.exp(match - match.max(axis=3, keepdims=True))
+        return (odds @ values / odds.sum(axis=3, keepdims=True)).swapaxes(1, 2).reshape(asking.shape)
+
+
+def _times(matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (vectors.reshape(-1, vectors.shape[-1]) @ matrix.T).reshape(*vectors.shape[:-1], -1)
+
+
+def _rms(states: np.ndarray) -> np.ndarray:
+    return states / np.sqrt(np.square(states).mean(axis=-1, keepdims=True) + 1e-6)

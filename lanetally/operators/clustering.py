@@ -6,17 +6,14 @@ one aggregation over all rows, of which only the centres come back.
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.runtime import materialize
 
-log = logging.getLogger(__name__)
-
-MAX_ITERATIONS = 300
+# Every iteration lowers the sum of squares, so the centres settle; this only guards against rounding in a circle.
+MAX_ITERATIONS = 10_000
 SETTLED_SHIFT = 1e-4
 
 
@@ -32,11 +29,9 @@ def cluster_vectors(rows: DataFrame, column: str, clusters: int, seed: int = 42)
     for _ in range(MAX_ITERATIONS):
         moved = _next_centres(_assign(rows, column, centres), column, centres)
         if np.linalg.norm(moved - centres, axis=1).max() <= SETTLED_SHIFT:
-            break
+            return _assign(rows, column, centres), centres
         centres = moved
-    else:
-        log.warning("the centres were still moving after %d iterations", MAX_ITERATIONS)
-    return _assign(rows, column, centres), centres
+    raise RuntimeError(f"the centres were still moving after {MAX_ITERATIONS} iterations")
 
 
 def _assign(rows: DataFrame, column: str, centres: np.ndarray) -> DataFrame:

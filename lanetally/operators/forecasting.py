@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanetally.models.forecasters import Forecaster, LagForecaster
-from lanetally.operators.sliding import WindowFunction, apply_to_windows, one_result_each
+from lanetally.operators.sliding import WindowFunction, apply_to_windows, one_result_each, with_lag
 
 
 def with_forecasts(series: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
     """Add one column of one-step forecasts per forecaster; null until a series has filled its context.
 
-    Plain lags stay in the JVM. All other forecasters share one pass over blocks of the series.
+    Plain lags on their own stay in the JVM. Otherwise the forecasters share one pass over blocks of the series.
     """
-    in_order = Window.partitionBy("series").orderBy("position")
     functions = {}
+    only_lags = all(isinstance(forecaster, LagForecaster) for forecaster in forecasters.values())
     for name, forecaster in forecasters.items():
-        if isinstance(forecaster, LagForecaster):
-            earlier = F.lag("total_count", forecaster.lag).over(in_order).cast("double")
-            series = series.withColumn(name, F.when(F.col("position") > forecaster.context_length, earlier))
+        if only_lags:
+            forecast = F.when(F.col("position") > forecaster.context_length, F.col(name).cast("double"))
+            series = with_lag(series, name, "total_count", forecaster.lag).withColumn(name, forecast)
         else:
             functions[name] = _hiding_the_target(forecaster)
     if not functions:

@@ -1,105 +1,120 @@
-"""Changing stored tables: running totals, upserts, daily increments, compaction and report refreshes."""
+"""Changing stored tables: partial sums, upserts, daily increments, compaction and report refreshes."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanetally.functions.clock import MINUTES_PER_DAY, minutes, wall_clock
+from lanetally.functions.clock import wall_clock
 from lanetally.operators.lookup import Lookup
 from lanetally.operators.repeats import repeated_values
-from lanetally.operators.rollup import feed_readings, roll_up, unusable_counts
+from lanetally.operators.rollup import feed_readings, in_buckets, unusable_counts
 from lanetally.runtime import concurrently, materialize_measuring
 from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, VALUE_COLUMNS
-from lanetally.sources.feeds import Feeds
-from lanetally.sources.store import Marks, VersionedTable, Warehouse, day_key, write_files
+from lanetally.sources.feeds import LAYOUTS, OD, Feeds
+from lanetally.sources.store import StoredTable, Warehouse, write_files
 
 log = logging.getLogger(__name__)
 
-LOADED_THROUGH = "loaded_through"
+# A table of partial results has this mark, which names the aggregate that combines each of its measures.
+COMBINED_BY = "combined_by"
+LOADED_THROUGH, RESUME_FROM = "loaded_through", "resume_from"
 COMPACTED_VERSION = "compacted_version"
 
-INCREMENTAL_SCHEMA = (
+INCREMENT_SCHEMA = (
     "feed string, direction string, category string, start_time timestamp_ntz, device_id string, "
-    "vehicle_count bigint, first_load date, last_load date"
+    "vehicle_count bigint, first_load date, last_load date, readings bigint, newest_receipt timestamp_ntz"
 )
+_INCREMENT_MEASURES = {"vehicle_count": "sum", "first_load": "min", "last_load": "max", "readings": "sum"}
 
 
-def accumulate(
-    table: VersionedTable,
-    delta: DataFrame,
-    combine: Mapping[str, Callable[[str], Column]],
-    marks: Marks,
-    days: Sequence[str] | None = None,
-) -> None:
-    """Fold ``delta`` into a table: the ``combine`` columns are aggregated, and all others are the key.
+def combined(parts: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """One row per key of a table to which partial results were appended. All but the ``measures`` are its key.
 
-    ``delta`` has one row per key. Only the ``days`` it touches are rewritten; they are found if not given.
+    Appending costs what a load brings, whereas updating rows in place would rewrite every day that it touches.
     """
-    if not table.version:
-        table.append(delta, marks)
-        return
-    if table.by_day_of and days is None:
-        delta, measured = materialize_measuring(delta, days=F.collect_set(day_key(table.by_day_of)))
-        days = measured["days"]
-    keyed = table.read(days).unionByName(delta).groupBy(*(name for name in delta.columns if name not in combine))
-    merged = keyed.agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
-    if table.by_day_of:
-        table.replace_days(merged, days, marks)
-    else:
-        table.replace(merged, marks)
-
-
-def upsert_by_grain(table: VersionedTable, fresh: DataFrame) -> DataFrame:
+    keys = [name for name in parts.columns if name not in measures]
+    totals = (F.call_function(measures[name], name).alias(name) for name in parts.columns if name in measures)
+    return parts.groupBy(*keys).agg(*totals).select(*parts.columns)
+
+
+def upsert_by_grain(table: StoredTable, fresh: DataFrame) -> DataFrame:
     """Let each fresh count replace all stored rows of its grain; only the days it touches are rewritten.
 
     A replacing row inherits the lowest of their ids. Returns those ids.
     """
-    fresh, measured = materialize_measuring(fresh, days=F.collect_set(day_key("start_time")))
+    fresh, measured = materialize_measuring(fresh, days=F.collect_set(table.split.period()))
     stored = table.read(measured["days"])
     matched = Lookup(stored.groupBy(*GRAIN).agg(F.min("id").alias("id")).join(fresh, GRAIN, "left_semi"))
     untouched, changed = matched.join(stored, GRAIN, "left_anti"), fresh.join(matched.hinted, GRAIN, "left")
-    table.replace_days(untouched.unionByName(changed, allowMissingColumns=True), measured["days"])
+    table.replace_periods(untouched.unionByName(changed, allowMissingColumns=True), measured["days"])
     return matched.hinted.select("id")
 
 
-def load_new_days(feeds: Feeds, table: VersionedTable, quarantine: VersionedTable, through: str | date | None) -> None:
-    """Add the feed rows received since the last loaded date, one date per commit, oldest first.
+def load_new_rows(feeds: Feeds, table: StoredTable, quarantine: StoredTable, warehouse: Warehouse) -> None:
+    """Append the counts of the feed rows received since the last load, one date per commit, oldest first.
 
-    The feeds are rolled up once however many dates are due. Each commit records its date, so a load that
-    was stopped is simply made again and a finished one never is.
+    Each commit records the time of receipt from which each feed goes on, so a date can be loaded while it is still
+    open, a stopped load is simply made again, and a finished one never is. More rows can arrive with a feed's newest
+    time, so that instant is read again, and what it gave before is taken off.
     """
-    one_day = minutes(MINUTES_PER_DAY)
-    loaded = table.marks.get(LOADED_THROUGH)
-    if loaded:
-        feeds = feeds.where(F.col("received_at") >= wall_clock(loaded) + one_day)
-    if through:
-        feeds = feeds.where(F.col("received_at") < wall_clock(through) + one_day)
-
-    keys = ["feed", *GRAIN]
-    readings = feed_readings(feeds).withColumn("load", F.to_date("received_at"))
-    rollups = roll_up(readings, apart=["feed", "load"]).select(*keys, "vehicle_count", "load")
-    folder = Warehouse(table.spark).new_load_folder()
-    unfinished = [day for day in quarantine.days() if day > (loaded or "")]
+    resume = table.marks.get(RESUME_FROM, {})
+    due = Feeds(*(_received_from(feed, resume.get(layout.name)) for feed, layout in zip(feeds, LAYOUTS)))
+    newest = newest_receipts(due)
+    if not newest:
+        return
+
+    readings = in_buckets(feed_readings(due)).withColumn("readings", F.lit(1))
+    given_before = table.read().where(F.col("newest_receipt") == per_feed(resume))
+    taken_off = {"vehicle_count": -F.col("vehicle_count"), "readings": -F.col("readings")}
+    correction = given_before.withColumnRenamed("newest_receipt", "received_at").withColumns(taken_off)
+    at_newest = F.when(F.col("received_at") == per_feed(newest), F.col("received_at"))
+    increments = (
+        readings.unionByName(correction, allowMissingColumns=True)
+        .groupBy("feed", *GRAIN, F.to_date("received_at").alias("load"), at_newest.alias("newest_receipt"))
+        .agg(F.sum("vehicle_count").alias("vehicle_count"), F.sum("readings").alias("readings"))
+        .where(F.col("readings") != 0)
+        .withColumns({"first_load": F.col("load"), "last_load": F.col("load")})
+    )
+    folder, open_date = warehouse.new_load_folder(), resume.get(OD.name, "")[:10]
+    set_aside = unusable_counts(_received_from(feeds.od, open_date))
     concurrently(
         table.spark,
-        lambda: write_files(rollups, folder, split_by=["load"]),
-        lambda: quarantine.replace_days(unusable_counts(feeds.od), unfinished),
+        lambda: write_files(increments, folder, table.split, apart=["load"]),
+        lambda: quarantine.replace_periods(set_aside, quarantine.periods(first=open_date)),
     )
 
-    rollups = table.spark.read.schema(rollups.schema).parquet(folder)
-    increments = rollups.select(*keys, "vehicle_count", *(F.col("load").alias(n) for n in ("first_load", "last_load")))
-    combine = {"vehicle_count": F.sum, "first_load": F.min, "last_load": F.max}
-    for load, days in sorted(rollups.groupBy(day_key("load")).agg(F.collect_set(day_key("start_time"))).collect()):
-        accumulate(table, increments.where(F.col("first_load") == load), combine, {LOADED_THROUGH: load}, days)
-        log.info("loaded the rows received on %s into %d stored days", load, len(days))
+    for load in warehouse.parts(folder, "load"):
+        next_midnight = datetime.combine(date.fromisoformat(load) + timedelta(days=1), time()).isoformat(" ")
+        reached = {feed: max(min(receipt, next_midnight), resume.get(feed, "")) for feed, receipt in newest.items()}
+        marks = {LOADED_THROUGH: max(load, table.marks.get(LOADED_THROUGH, "")), RESUME_FROM: resume | reached}
+        table.publish([f"{folder}/load={load}"], marks | {COMBINED_BY: _INCREMENT_MEASURES})
+        log.info("loaded the rows received on %s", load)
+
+
+def loaded_counts(table: StoredTable) -> DataFrame:
+    """One row per feed and bucket of all that ``load_new_rows`` appended."""
+    return combined(table.read().drop("readings", "newest_receipt"), _INCREMENT_MEASURES)
 
 
-def compact(table: VersionedTable, removed: VersionedTable) -> DataFrame:
+def newest_receipts(feeds: Feeds) -> dict[str, str]:
+    """The latest ``received_at`` of each feed that has rows."""
+    od, gate = (feed.select(F.lit(layout.name).alias("feed"), "received_at") for feed, layout in zip(feeds, LAYOUTS))
+    latest = od.union(gate).groupBy("feed").agg(F.max("received_at").cast("string"))
+    return {feed: receipt for feed, receipt in latest.collect() if receipt}
+
+
+def per_feed(moments: Mapping[str, str]) -> Column:
+    """The moment that is given for a reading's ``feed``, or null."""
+    chosen = (F.when(F.col("feed") == feed, wall_clock(moment)) for feed, moment in moments.items())
+    return F.coalesce(*chosen, F.lit(None).cast("timestamp_ntz"))
+
+
+def compact(table: StoredTable, removed: StoredTable) -> DataFrame:
     """Rewrite a count table without rows that repeat an earlier one; returns the rest with their ``copies``.
 
     The repeats are saved to ``removed`` first, once per table version, so a stop in between loses nothing.
@@ -115,13 +130,19 @@ def compact(table: VersionedTable, removed: VersionedTable) -> DataFrame:
     return table.read().select(*COUNT_COLUMNS).join(copies, "id", "left").fillna({"copies": 1})
 
 
-def merge_report(stored: VersionedTable, flagged: DataFrame, run: int) -> None:
-    """Merge the rows flagged by detection run number ``run`` into a stored report, by ``id``.
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes whenever a row is added, removed or altered, whatever their order."""
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{count} rows, checksum {checksum}"
 
-    ``status`` says whether a row is ``new``, ``kept`` from the run before, or ``withdrawn``. A run that has
-    been merged already is ignored.
+
+def merge_report(stored: StoredTable, flagged: DataFrame, run: str | int) -> None:
+    """Merge the rows flagged by a detection run into a stored report, by ``id``. ``run`` names its input.
+
+    ``status`` says whether a row is ``new``, ``kept`` from the run before, or ``withdrawn``. A run on the same
+    input as the last one is ignored.
     """
-    if stored.version and run <= stored.marks["run"]:
+    if run == stored.marks.get("run"):
         return
     merged = flagged.withColumn("status", F.lit("new"))
     if stored.version:
@@ -132,3 +153,7 @@ def merge_report(stored: VersionedTable, flagged: DataFrame, run: int) -> None:
         merged = both.select("id", F.coalesce("now", "before").alias("row"), status.otherwise("new").alias("status"))
         merged = merged.select("id", "row.*", "status")
     stored.replace(merged, {"run": run})
+
+
+def _received_from(feed: DataFrame, moment: str | None) -> DataFrame:
+    return feed.where(F.col("received_at") >= wall_clock(moment) if moment else F.col("received_at").isNotNull())

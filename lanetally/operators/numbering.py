@@ -11,6 +11,16 @@ from lanetally.operators.lookup import Lookup
 from lanetally.runtime import materialize
 
 
+def with_ids(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Give rows that have no ``id`` column one: their number when sorted by those of ``order_by`` that they have."""
+    if "id" in rows.columns:
+        return rows
+    keys = [F.col(name).alias(f"key_{place}") for place, name in enumerate(order_by) if name in rows.columns]
+    packed = rows.select(F.lit(0).alias("table"), *keys, F.struct("*").alias("row"))
+    numbered = number_rows(packed, ["table"], packed.columns[1:-1])
+    return numbered.select(F.col("position").alias("id"), "row.*")
+
+
 def number_rows(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], extremes_of: str | None = None
 ) -> DataFrame:

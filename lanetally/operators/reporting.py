@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import slot_of
+from lanetally.functions.labels import strip
 from lanetally.functions.reasons import WEATHER
 from lanetally.operators.features import total_count
 from lanetally.operators.lookup import Lookup
@@ -19,7 +20,10 @@ WEATHER_SCHEMA = (
 
 @dataclass(frozen=True)
 class BadWeather:
-    """From where an hour's weather counts as bad: moderate rain, settling snow, a gale, or fog."""
+    """From where an hour's weather counts as bad: moderate rain, settling snow, a gale, or fog.
+
+    A reading that is missing, not a number or negative, as stations send for a broken sensor, is never bad.
+    """
 
     rain_mm: float = 2.5
     snow_cm: float = 0.5
@@ -31,13 +35,14 @@ class BadWeather:
             (F.nanvl("rain_mm", F.lit(0.0)) >= self.rain_mm)
             | (F.nanvl("snow_cm", F.lit(0.0)) >= self.snow_cm)
             | (F.nanvl("wind_kmh", F.lit(0.0)) >= self.wind_kmh)
-            | (F.col("visibility_m") < self.visibility_m)
+            | ((F.col("visibility_m") >= 0) & (F.col("visibility_m") < self.visibility_m))
         )
 
 
 def explain_by_weather(report: DataFrame, weather: DataFrame, limits: BadWeather = BadWeather()) -> DataFrame:
     """Change the reason to ``weather`` where bad weather was observed at the row's device in the same hour."""
-    bad_hours = weather.where(limits.observed()).select("device_id", slot_of("observed_at", 60).alias("clock_hour"))
+    device = strip(F.col("device_id")).alias("device_id")
+    bad_hours = weather.where(limits.observed()).select(device, slot_of("observed_at", 60).alias("clock_hour"))
     bad_hours = Lookup(bad_hours.dropna().distinct().withColumn("weather", F.lit(WEATHER)))
     timed = report.withColumn("clock_hour", slot_of("start_time", 60))
     joined = bad_hours.join(timed, ["device_id", "clock_hour"], "left")

@@ -45,14 +45,18 @@ def feed_readings(feeds: Feeds) -> DataFrame:
     return od_readings(feeds.od).unionByName(gate_readings(feeds.gate))
 
 
+def in_buckets(readings: DataFrame) -> DataFrame:
+    """Move each reading's ``start_time`` back to the start of its 15-minute bucket."""
+    return readings.withColumn("start_time", F.window("start_time", f"{STEP_MINUTES} minutes")["start"])
+
+
 def roll_up(readings: DataFrame, apart: Sequence[str] = PER_SOURCE_AND_FEED) -> DataFrame:
     """Sum readings per direction, category, 15-minute bucket and device, keeping the ``apart`` columns apart.
 
     Tasks sum their own rows before the one shuffle, so a busy device or bucket costs no more than a quiet one.
     """
-    bucket = F.window("start_time", f"{STEP_MINUTES} minutes")
     return (
-        readings.withColumn("start_time", bucket["start"])
+        in_buckets(readings)
         .groupBy(*apart, *GRAIN)
         .agg(F.sum("vehicle_count").alias("vehicle_count"))
         .withColumn("end_time", F.col("start_time") + minutes(STEP_MINUTES))

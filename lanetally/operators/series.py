@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanetally.functions.clock import SLOTS_PER_DAY, STEP_MINUTES, is_weekend, slot_of, slot_start
 from lanetally.operators.features import total_count
+from lanetally.runtime import task_count
 
 _SEQUENCE_LIMIT = 4096
 
@@ -28,14 +29,16 @@ def bucket_totals(rows: DataFrame, group_by: str, step_minutes: int = STEP_MINUT
 
 
 def explode_range(frame: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every whole number from ``first`` to ``last``, which must not be lower.
+    """Repeat each row of a ``series`` for every whole number from ``first`` to ``last``, which must not be lower.
 
-    The range is cut into pieces first, so a stray timestamp decades away never builds one huge array.
+    The range is cut into pieces, which are shared out over all tasks. A stray timestamp decades away therefore
+    neither builds one huge array nor leaves one task with all of its gap.
     """
     piece = F.col("_piece")
     pieces = frame.withColumn("_piece", F.explode(F.sequence(first, last, F.lit(_SEQUENCE_LIMIT))))
+    spread = pieces.repartition(task_count(frame.sparkSession), "series", F.floor(piece / _SEQUENCE_LIMIT))
     numbers = F.sequence(piece, F.least(piece + (_SEQUENCE_LIMIT - 1), last))
-    return pieces.withColumn(name, F.explode(numbers)).drop("_piece")
+    return spread.withColumn(name, F.explode(numbers)).drop("_piece")
 
 
 def fill_gaps(buckets: DataFrame) -> DataFrame:

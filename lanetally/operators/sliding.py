@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -76,7 +76,14 @@ def window_arrays(points: DataFrame, width: int) -> DataFrame:
     return ends.where(F.col("index") >= width - 1).select("series", "point.*", window.alias("window"))
 
 
-def apply_to_windows(points: DataFrame, functions: Mapping[str, WindowFunction]) -> DataFrame:
+def with_lag(points: DataFrame, name: str, column: str, lag: int) -> DataFrame:
+    """Add, as ``name``, what ``column`` was ``lag`` positions earlier; null if the series had not begun."""
+    earlier = F.lag(column, lag).over(Window.partitionBy("series", "block").orderBy("position"))
+    lagged = _overlapping_blocks(points, lag + 1).withColumn(name, earlier)
+    return lagged.where(F.col("block") == _block_of(F.col("position"), lag + 1)).drop("block")
+
+
+def apply_to_windows(points: DataFrame, functions: Mapping[str, WindowFunction], min_tasks: int = 1) -> DataFrame:
     """Add one column per function: its result on the window ending at each point, or null without a full one.
 
     The job fails if a function returns more or fewer results than it was given windows.
@@ -97,7 +104,7 @@ def apply_to_windows(points: DataFrame, functions: Mapping[str, WindowFunction])
             yield result
 
     schema = StructType(kept + [StructField(name, DoubleType()) for name in functions])
-    return map_windows(points, widest, evaluate, schema, task_count(points.sparkSession))
+    return map_windows(points, widest, evaluate, schema, max(min_tasks, task_count(points.sparkSession)))
 
 
 def map_windows(

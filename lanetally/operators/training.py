@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetally.models import lstm_gradient, transformer
+from lanetally.models import lstm_gradient
 from lanetally.models.forecasters import CONTEXT_LENGTH, LinearForecaster, ordinary_peak
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.weights import Gradient, Weights, descend, unflatten
@@ -23,9 +24,13 @@ from lanetally.runtime import materialize, materialize_measuring
 
 SEED = 42
 
-# A task needs enough points for a good many training steps, and few enough that losing it costs little.
-MIN_TASK_POINTS = 8192
-MAX_TASK_POINTS = 20_000_000
+# The copies of a network that are trained side by side. This number is part of the model: the same examples and
+# shards give the same weights on any cluster. Raise it with the table, to about one shard per million rows.
+SHARDS = 4
+# A regression is a plain sum, which any number of tasks gives alike; this many points keep a lost task cheap.
+TASK_POINTS = 20_000_000
+# A shard shuffles this many of its examples at a time.
+_SHUFFLED_EXAMPLES = 4096
 
 _VECTOR_SCHEMA = "index long, value double"
 
@@ -36,7 +41,8 @@ Examples = Callable[[Fold], np.ndarray]
 def forecast_examples(series: DataFrame, context_length: int = CONTEXT_LENGTH) -> Examples:
     """Every full context of gap-free series followed by its target. Windows exist only inside the tasks."""
     value = F.col("total_count").cast("double").alias("value")
-    points, tasks = _with_task_count(series.select("series", "position", value))
+    points, measured = materialize_measuring(series.select("series", "position", value), count=F.count("*"))
+    tasks = max(series.sparkSession.sparkContext.defaultParallelism, -(-measured["count"] // TASK_POINTS))
 
     def add_up(fold: Fold) -> np.ndarray:
         def run(batches: Iterator[WindowBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,18 +53,19 @@ def forecast_examples(series: DataFrame, context_length: int = CONTEXT_LENGTH) -
     return add_up
 
 
-def sequence_examples(points: DataFrame, length: int) -> Examples:
-    """Numbered series cut end to end into sequences, so each point is in exactly one; NaN pads a series' last."""
-    points, tasks = _with_task_count(points.select("series", "position", "value"))
-    tile = F.floor((F.col("position") - 1) / length)
+def sequence_examples(points: DataFrame, length: int, shards: int = SHARDS) -> Examples:
+    """Numbered series cut end to end into sequences, so each point is in exactly one; NaN pads a series' last.
+
+    A hash of its series and place decides which of the ``shards`` a sequence is in, and where.
+    """
+    tile, draw = F.floor((F.col("position") - 1) / length), F.xxhash64("series", "tile")
     values = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
     padding = F.array_repeat(F.lit(float("nan")), length - F.size("values"))
     tiles = materialize(
-        points.withColumn("tile", tile)
-        .repartition(tasks, "series", "tile")
-        .groupBy("series", "tile")
+        points.groupBy("series", tile.alias("tile"))
         .agg(values.alias("values"))
-        .sortWithinPartitions(F.xxhash64("series", "tile"))
+        .repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int"))
+        .sortWithinPartitions(draw)
         .select(F.concat("values", padding).alias("values"))
     )
 
@@ -104,8 +111,8 @@ def train_by_averaging(
 ) -> Weights:
     """Parallel stochastic gradient descent (Zinkevich et al., 2010), with a rate that falls every epoch.
 
-    In an epoch each task trains a copy of the weights on its examples, and the copies are then averaged by
-    how many they saw. Tasks do not talk to each other, so a lost one is simply run again.
+    In an epoch each shard trains a copy of the weights on its examples, and the copies are then averaged by
+    how many they saw. Shards do not talk to each other, so a lost one is simply run again.
     """
     for epoch in range(epochs):
         total = examples(partial(_train_copy, weights, gradient, minibatch, rate * (1 - epoch / epochs), epoch))
@@ -117,7 +124,7 @@ def train_by_averaging(
 def train_lstm(examples: Examples, seq_len: int, hidden_size: int, num_layers: int, epochs: int) -> LstmCheckpoint:
     """Train a reconstruction LSTM from random weights on ``sequence_examples``."""
     start = lstm_gradient.initial_weights(hidden_size, num_layers, SEED)
-    weights = train_by_averaging(examples, start, lstm_gradient.gradient, epochs, minibatch=16, rate=0.01)
+    weights = train_by_averaging(examples, start, lstm_gradient.gradient, epochs, minibatch=8, rate=0.01)
     return LstmCheckpoint(seq_len, hidden_size, num_layers, weights)
 
 
@@ -134,20 +141,6 @@ def reconstruction_error(examples: Examples, checkpoint: LstmCheckpoint) -> tupl
     return int(total[0]), total[1] / total[0] if total[0] else None
 
 
-def pretrain_transformer(series: DataFrame, epochs: int) -> transformer.PatchTransformer:
-    """Train the small transformer to forecast every bucket of the gap-free series that has a full context."""
-    examples, start = forecast_examples(series), transformer.initial_weights(SEED)
-    weights = train_by_averaging(examples, start, transformer.gradient, epochs, minibatch=64, rate=0.003)
-    return transformer.PatchTransformer(weights)
-
-
-def _with_task_count(points: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize training points and choose how many tasks share them: one per core, within the bounds."""
-    points, measured = materialize_measuring(points, count=F.count("*"))
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    return points, max(min(cores, measured["count"] // MIN_TASK_POINTS), measured["count"] // MAX_TASK_POINTS + 1)
-
-
 def _train_copy(
     weights: Weights, gradient: Gradient, minibatch: int, rate: float, epoch: int, batches: Iterator[np.ndarray]
 ) -> np.ndarray:
@@ -157,9 +150,10 @@ def _train_copy(
 
 
 def _minibatches(batches: Iterator[np.ndarray], size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    for batch in batches:
-        order = random.permutation(len(batch))
-        yield from (batch[order[start : start + size]] for start in range(0, len(batch), size))
+    """Shuffled minibatches that do not depend on how Spark batched the examples."""
+    for pool in batched(chain.from_iterable(batches), _SHUFFLED_EXAMPLES):
+        shuffled = random.permutation(pool)
+        yield from (shuffled[start : start + size] for start in range(0, len(pool), size))
 
 
 def _as_rows(vector: np.ndarray) -> pa.RecordBatch:

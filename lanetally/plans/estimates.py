@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from lanetally.operators.forecasting import forecast_errors
 from lanetally.operators.quantiles import sketched_quantiles
 from lanetally.operators.rollup import gate_readings
 from lanetally.operators.series import gap_free_series
-from lanetally.plans.preparation import prepared_counts
+from lanetally.plans.preparation import CountOptions, prepared_counts
 from lanetally.runtime import materialize
 from lanetally.sources.feeds import GATE, LAYOUTS, read_feed
 from lanetally.sources.models import read_forecaster
@@ -27,10 +28,15 @@ FREQUENT_ITEM_SKETCHES = 32
 
 
 def approx_forecast_threshold(
-    spark: SparkSession, data_dir: str, *, model: str = "base", quantile: float = ANOMALY_QUANTILE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = "base",
+    quantile: float = ANOMALY_QUANTILE,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """The forecast detector's threshold over all directions, to within 0.01% in rank, and what it would flag."""
-    series = gap_free_series(prepared_counts(spark, data_dir), "direction")
+    series = gap_free_series(prepared_counts(spark, data_dir, **options), "direction")
     errors = materialize(forecast_errors(series, read_forecaster(spark, data_dir, model)).select("anomaly_score"))
     (threshold,) = errors.agg(F.percentile_approx("anomaly_score", quantile, 10_000)).first()
     return errors.agg(
@@ -41,10 +47,14 @@ def approx_forecast_threshold(
 
 
 def approx_count_percentiles(
-    spark: SparkSession, data_dir: str, *, levels: Sequence[float] = (0.25, 0.5, 0.75, 0.99)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    levels: Sequence[float] = (0.25, 0.5, 0.75, 0.99),
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """The usual range of a row's count for each category and hour of day, to within 0.1% in rank."""
-    rows = prepared_counts(spark, data_dir).where(F.col("category").isNotNull() & F.col("start_time").isNotNull())
+    rows = prepared_counts(spark, data_dir, **options).dropna(subset=["category", "start_time"])
     sketched = sketched_quantiles(rows, ["category", "hour"], "vehicle_count", levels, accuracy=1000)
     return sketched.withColumnRenamed("rows", "stored_rows")
 
@@ -61,7 +71,7 @@ def approx_feed_delay(spark: SparkSession, data_dir: str, *, levels: Sequence[fl
     return sketched.withColumnsRenamed({"rows": "measured_rows", "estimate": "delay_seconds"})
 
 
-def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_series(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """How many devices and count series reported on each day and in each week.
 
     Weeks merge their days' sketches, so the rows are read once.
@@ -69,7 +79,8 @@ def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = F.col("start_time").isNotNull() & F.col("device_id").isNotNull() & F.col("category").isNotNull()
     identities = {"device": ["device_id"], "series": ["device_id", "direction", "category"]}
     sketches = [F.theta_sketch_agg(F.xxhash64(*key), DISTINCT_SKETCH_BITS).alias(n) for n, key in identities.items()]
-    days = prepared_counts(spark, data_dir).where(complete).groupBy("date").agg(F.count("*").alias("rows"), *sketches)
+    rows = prepared_counts(spark, data_dir, **options).where(complete)
+    days = rows.groupBy("date").agg(F.count("*").alias("rows"), *sketches)
     spans = F.create_map(F.lit("day"), F.col("date"), F.lit("week"), F.date_sub("date", F.weekday("date")))
     merged = {name: F.theta_union_agg(name, DISTINCT_SKETCH_BITS) for name in identities}
     return (

@@ -12,7 +12,7 @@ from lanetally.runtime import concurrently, materialize
 from lanetally.sources.counts import GRAIN
 from lanetally.sources.exports import bad_lines, check_headers, parse_lines, read_exports, rejected_files, typed_rows
 from lanetally.sources.feeds import LAYOUTS, Feeds
-from lanetally.sources.store import Warehouse
+from lanetally.sources.store import Warehouse, by_day
 
 BAD_LINES = "export_bad_lines"
 
@@ -44,7 +44,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, *, output_dir: str |
     files = check_headers(read_exports(spark, data_dir))
     lines = materialize(parse_lines(files))
     feeds = Feeds(*(typed_rows(lines, layout) for layout in LAYOUTS))
-    table = warehouse.table("export_counts", by_day_of="start_time")
+    table = warehouse.table("export_counts", split=by_day("start_time"))
     concurrently(
         spark,
         lambda: table.replace(roll_up(feed_readings(feeds), apart=["feed"]).select("feed", *GRAIN, "vehicle_count")),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.detectors import ForecastDetector
@@ -13,11 +14,11 @@ from lanetally.detectors.seasonal import score_against_own_pattern
 from lanetally.functions.clock import SLOTS_PER_DAY
 from lanetally.models.forecasters import CONTEXT_LENGTH, LagForecaster, MedianForecaster
 from lanetally.operators.forecasting import forecast_ahead, forecast_errors, forecasts_by_model
+from lanetally.operators.lookup import Lookup
 from lanetally.operators.quantiles import exact_quantiles
 from lanetally.operators.series import bucket_totals, gap_free_series, with_names
-from lanetally.plans.preparation import prepared_counts
+from lanetally.plans.preparation import CountOptions, prepared_counts, stored_counts
 from lanetally.runtime import materialize, small_frame
-from lanetally.sources.counts import read_counts
 from lanetally.sources.models import median_forecasters, read_forecast_models, read_forecaster
 
 SAME_TIME_YESTERDAY = LagForecaster(SLOTS_PER_DAY)
@@ -26,34 +27,42 @@ SAME_TIME_YESTERDAY = LagForecaster(SLOTS_PER_DAY)
 OUT_OF_REACH = 1e-8
 
 
-def one_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_step_forecast(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Every supplied model's median forecast for every bucket of every direction, from the buckets before it."""
     models = median_forecasters(read_forecast_models(spark, data_dir))
     chosen = [(name, model.quantile_level) for name, model in models.items()]
     levels = F.broadcast(small_frame(spark, chosen, "model_name string, quantile_level double"))
-    forecasts = forecasts_by_model(gap_free_series(prepared_counts(spark, data_dir), "direction"), models)
+    forecasts = forecasts_by_model(gap_free_series(prepared_counts(spark, data_dir, **options), "direction"), models)
     return with_names(forecasts.join(levels, "model_name"), "direction").select(
         "model_name", "direction", "bucket_start", "quantile_level", "total_count", "forecast"
     )
 
 
 def forecast_day_ahead(
-    spark: SparkSession, data_dir: str, *, model: str = "base", steps: int = SLOTS_PER_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = "base",
+    steps: int = SLOTS_PER_DAY,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """The 24 hours after each direction's last bucket, forecast one step at a time."""
-    buckets = bucket_totals(prepared_counts(spark, data_dir), "direction")
+    buckets = bucket_totals(prepared_counts(spark, data_dir, **options), "direction")
     ahead = forecast_ahead(buckets, read_forecaster(spark, data_dir, model), steps)
     return with_names(ahead, "direction").select("direction", "steps_ahead", "bucket_start", "forecast")
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, *, model: str = "base") -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, *, model: str = "base", **options: Unpack[CountOptions]
+) -> DataFrame:
     """Whether a supplied model earns its keep: its errors per direction beside those of two naive forecasts."""
     forecasters = {
         "previous_bucket": LagForecaster(1),
         "previous_day": SAME_TIME_YESTERDAY,
         model: read_forecaster(spark, data_dir, model),
     }
-    forecasts = forecasts_by_model(gap_free_series(prepared_counts(spark, data_dir), "direction"), forecasters)
+    series = gap_free_series(prepared_counts(spark, data_dir, **options), "direction")
+    forecasts = forecasts_by_model(series, forecasters)
     error = F.col("forecast") - F.col("total_count")
     return (
         forecasts.where(F.col("position") > CONTEXT_LENGTH)
@@ -67,15 +76,15 @@ def forecast_backtest(spark: SparkSession, data_dir: str, *, model: str = "base"
     )
 
 
-def forecast_row_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_row_scores(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """A score and label for every row, from how much its direction differs from the same time yesterday."""
-    detection = ForecastDetector(SAME_TIME_YESTERDAY).detect(prepared_counts(spark, data_dir), "direction")
+    detection = ForecastDetector(SAME_TIME_YESTERDAY).detect(prepared_counts(spark, data_dir, **options), "direction")
     return detection.scored().select("id", "anomaly_score", "label")
 
 
-def context_median_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def context_median_scores(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Forecast-error detection without a model: each category's buckets against the median of their history."""
-    detection = ForecastDetector(MedianForecaster()).detect(read_counts(spark, data_dir), "category")
+    detection = ForecastDetector(MedianForecaster()).detect(stored_counts(spark, data_dir, **options), "category")
     threshold = F.lit(detection.threshold).cast("double").alias("threshold")
     return with_names(detection.verdicts, "category").select(
         "category", "bucket_start", "total_count", "forecast", "anomaly_score", threshold, "flagged"
@@ -83,11 +92,15 @@ def context_median_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_threshold_sweep(
-    spark: SparkSession, data_dir: str, *, levels: Sequence[float] = (0.5, 0.9, 0.95, 0.99, 0.999)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    levels: Sequence[float] = (0.5, 0.9, 0.95, 0.99, 0.999),
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """How many buckets and rows each quantile would flag, to pick an alert volume that people can handle."""
-    errors = forecast_errors(gap_free_series(read_counts(spark, data_dir), "category"), SAME_TIME_YESTERDAY)
-    errors = materialize(errors.select("anomaly_score", "stored_rows"))
+    series = gap_free_series(stored_counts(spark, data_dir, **options), "category")
+    errors = materialize(forecast_errors(series, SAME_TIME_YESTERDAY).select("anomaly_score", "stored_rows"))
     *thresholds, largest = exact_quantiles(errors, "anomaly_score", [*levels, 1])
     outcomes = []
     for level, threshold in zip(levels, thresholds):
@@ -104,20 +117,28 @@ def forecast_threshold_sweep(
 
 
 def forecast_group_thresholds(
-    spark: SparkSession, data_dir: str, *, model: str = "base", quantile: float = ANOMALY_QUANTILE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = "base",
+    quantile: float = ANOMALY_QUANTILE,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """The buckets beyond their own direction's threshold, so that busy directions do not take all alerts."""
-    series = gap_free_series(prepared_counts(spark, data_dir), "direction")
-    errors = forecast_errors(series, read_forecaster(spark, data_dir, model))
-    judged = errors.withColumn("threshold", F.percentile("anomaly_score", quantile).over(Window.partitionBy("series")))
+    series = gap_free_series(prepared_counts(spark, data_dir, **options), "direction")
+    errors = materialize(forecast_errors(series, read_forecaster(spark, data_dir, model)))
+    # A long gap repeats one error, which enters its series' quantile as a single weighted row.
+    distinct = errors.groupBy("series", "anomaly_score").count()
+    limits = distinct.groupBy("series").agg(F.percentile("anomaly_score", quantile, F.col("count")).alias("threshold"))
+    judged = Lookup(limits).join(errors, ["series"], spread_by="slot")
     return with_names(judged.where(reaches("anomaly_score", F.col("threshold"))), "direction").select(
         "direction", "bucket_start", "total_count", "anomaly_score", "threshold"
     )
 
 
-def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_agreement(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Per category, how many buckets the seasonal detector, the forecast detector, both or neither flag."""
-    scored = score_against_own_pattern(bucket_totals(read_counts(spark, data_dir), "category"))
+    scored = score_against_own_pattern(bucket_totals(stored_counts(spark, data_dir, **options), "category"))
     series = scored.select("series", "position", "total_count", F.col("flagged").alias("by_season"))
     judged, _ = ForecastDetector(SAME_TIME_YESTERDAY).judge_series(series)
     by_season, by_forecast = F.col("by_season"), F.col("flagged")

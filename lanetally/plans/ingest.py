@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import MINUTES_PER_DAY, minutes, wall_clock
-from lanetally.operators.loading import FINISHED_SOURCES, load_sources, load_unfinished_sources, outcome_table
-from lanetally.operators.merging import INCREMENTAL_SCHEMA, load_new_days, upsert_by_grain
+from lanetally.operators.loading import load_sources, load_unfinished_sources, outcome_table
+from lanetally.operators.merging import INCREMENT_SCHEMA, load_new_rows, loaded_counts, upsert_by_grain
 from lanetally.operators.rollup import feed_readings, gate_readings, od_readings, roll_up, unusable_counts
+from lanetally.plans.preparation import working_copy
 from lanetally.runtime import concurrently
-from lanetally.sources.counts import COUNT_COLUMNS, COUNT_TABLE, VALUE_COLUMNS, count_table, working_copy
+from lanetally.sources.counts import COUNT_COLUMNS, COUNT_TABLE, VALUE_COLUMNS, count_table
 from lanetally.sources.feeds import GATE, LAYOUTS, OD, Feeds, from_pooled_feeds, read_feed, read_feeds
 from lanetally.sources.registry import pick_source, read_sources
-from lanetally.sources.store import Warehouse
+from lanetally.sources.store import Warehouse, by_day
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,8 @@ QUARANTINE = "unusable_counts"
 
 def quarantine_unusable_counts(od: DataFrame, warehouse: Warehouse, day: str | None = None) -> None:
     """Store the raw movements that cannot be counted, in place of those stored for the feed or for that day."""
-    table = warehouse.table(QUARANTINE, by_day_of=OD.start)
-    rows = table.replace_days(unusable_counts(od), [day]) if day else table.replace(unusable_counts(od))
+    table = warehouse.table(QUARANTINE, split=by_day(OD.start))
+    rows = table.replace_periods(unusable_counts(od), [day]) if day else table.replace(unusable_counts(od))
     log.info("set aside %d rows with unusable counts in %s", rows, table.path)
 
 
@@ -46,20 +47,47 @@ def gate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up(gate_readings(read_feed(spark, data_dir, GATE)), apart=["source_name"])
 
 
+def ingest_source(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    table: str | None = None,
+    replace: bool = False,
+    strict: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load one source, by default the first registered, and report the ``rows_written`` or the error.
+
+    Its counts go into ``table``, or else into the source's own target, which is created if missing. A refused source
+    changes nothing; with ``strict`` it also fails the job, so that a scheduler notices.
+    """
+    entry, warehouse = pick_source(read_sources(spark, data_dir), source), Warehouse(spark, output_dir)
+    reader = from_pooled_feeds(read_feeds(spark, data_dir))
+    if target := entry.target(table) or table:
+        working_copy(data_dir, warehouse, target)
+    (outcome,) = load_sources(reader, [entry], warehouse, table, replace=replace)
+    if strict and outcome.error:
+        raise ValueError(f"{entry.name} was not loaded: {outcome.error}")
+    return outcome_table(spark, [outcome])
+
+
 def ingest_source_append(
     spark: SparkSession,
     data_dir: str,
     *,
     source: str | None = None,
+    table: str = COUNT_TABLE,
     strict: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Add one source's counts, by default the first registered, to the count table and return the table.
+    """Add one source's counts to a count table, as ``ingest_source`` does, and return the table.
 
     New rows are never merged with stored ones, so loading the same feed rows twice counts them twice.
-    A refused source adds nothing; with ``strict`` it also fails the job, so that a scheduler notices.
     """
-    return _ingest_one_source(spark, data_dir, source, output_dir, strict, replace=False)
+    warehouse = Warehouse(spark, output_dir)
+    ingest_source(spark, data_dir, source=source, table=table, strict=strict, output_dir=warehouse.folder)
+    return count_table(warehouse, table).read().select(*COUNT_COLUMNS)
 
 
 def ingest_source_replace(
@@ -67,11 +95,14 @@ def ingest_source_replace(
     data_dir: str,
     *,
     source: str | None = None,
+    table: str = COUNT_TABLE,
     strict: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild the count table from one source and return it. A refused source leaves the old rows in place."""
-    return _ingest_one_source(spark, data_dir, source, output_dir, strict, replace=True)
+    """Rebuild a count table from one source and return it. A refused source leaves the old rows in place."""
+    warehouse = Warehouse(spark, output_dir)
+    ingest_source(spark, data_dir, source=source, table=table, replace=True, strict=strict, output_dir=warehouse.folder)
+    return count_table(warehouse, table).read().select(*COUNT_COLUMNS)
 
 
 def ingest_all_sources(
@@ -94,15 +125,12 @@ def ingest_all_replace_shared(
 ) -> DataFrame:
     """Rebuild one table from all sources and return it.
 
-    It is replaced in one commit, so no source wipes out another. No old row stays, even if every source
-    fails; the old rows can still be read as the table's previous version.
+    It is replaced in one commit, so no source wipes out another. If every source fails, the old rows stay.
     """
     warehouse = Warehouse(spark, output_dir)
-    stored = working_copy(data_dir, warehouse, table)
+    working_copy(data_dir, warehouse, table)
     reader = from_pooled_feeds(read_feeds(spark, data_dir))
-    outcomes = load_sources(reader, read_sources(spark, data_dir), warehouse, table, replace=True)
-    if all(outcome.error for outcome in outcomes):
-        stored.publish([], {FINISHED_SOURCES: {}}, replacing=True)
+    load_sources(reader, read_sources(spark, data_dir), warehouse, table, replace=True)
     return count_table(warehouse, table).read().select(*COUNT_COLUMNS)
 
 
@@ -125,20 +153,22 @@ def ingest_resumable(
     return by_day.agg(F.count("*").alias("stored_rows"), F.sum("vehicle_count").alias("total_count"))
 
 
-def ingest_upsert_by_grain(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_upsert_by_grain(
+    spark: SparkSession, data_dir: str, *, table: str = COUNT_TABLE, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feeds' counts into the count table so that loading again replaces them instead of doubling.
 
     Returns the table with each row's ``outcome`` (kept, updated or inserted) and the id it had before.
     """
     warehouse, feeds = Warehouse(spark, output_dir), read_feeds(spark, data_dir)
-    table, _ = concurrently(
+    stored, _ = concurrently(
         spark,
-        lambda: working_copy(data_dir, warehouse, by_day=True),
+        lambda: working_copy(data_dir, warehouse, table),
         lambda: quarantine_unusable_counts(feeds.od, warehouse),
     )
-    first_new_id = table.next_id()
-    updated = upsert_by_grain(table, roll_up(feed_readings(feeds), apart=[]))
-    merged = table.read().join(updated.withColumn("updated", F.lit(True)), "id", "left")
+    first_new_id = stored.next_id()
+    updated = upsert_by_grain(stored, roll_up(feed_readings(feeds), apart=[]))
+    merged = stored.read().join(updated.withColumn("updated", F.lit(True)), "id", "left")
     inserted = F.col("id") >= first_new_id
     outcome = F.when(inserted, "inserted").when(F.col("updated"), "updated").otherwise("kept")
     return merged.select(*VALUE_COLUMNS, outcome.alias("outcome"), F.when(~inserted, F.col("id")).alias("old_id"))
@@ -149,17 +179,26 @@ def ingest_daily_increments(
 ) -> DataFrame:
     """Load what was received since the last run, adding late rows to their stored buckets; returns the table.
 
-    A date is loaded only once, so while today's rows are still arriving pass yesterday as ``through``.
+    It can run at any time of day. ``through`` names a last date to load. Each load appends its own sums, which
+    are added up on reading; ``fold_partial_results`` merges them for good.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("incremental_counts", INCREMENTAL_SCHEMA, by_day_of="start_time")
-    quarantine = warehouse.table(f"incremental_{QUARANTINE}", by_day_of="received_at")
-    load_new_days(read_feeds(spark, data_dir), table, quarantine, through)
-    return table.read()
+    table = warehouse.table("incremental_counts", INCREMENT_SCHEMA, split=by_day("start_time"))
+    quarantine = warehouse.table(f"incremental_{QUARANTINE}", split=by_day("received_at"))
+    feeds = read_feeds(spark, data_dir)
+    if through:
+        feeds = feeds.where(F.col("received_at") < wall_clock(through) + minutes(MINUTES_PER_DAY))
+    load_new_rows(feeds, table, quarantine, warehouse)
+    return loaded_counts(table)
 
 
 def backfill_one_day(
-    spark: SparkSession, data_dir: str, *, day: str | date = "2024-03-31", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: str | date = "2024-03-31",
+    table: str = COUNT_TABLE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Recount one day from the raw feeds, however late its rows came, and return the whole count table."""
     day = date.fromisoformat(str(day)).isoformat()
@@ -170,23 +209,11 @@ def backfill_one_day(
             for feed, layout in zip(read_feeds(spark, data_dir), LAYOUTS)
         )
     )
-    table, _ = concurrently(
+    stored, _ = concurrently(
         spark,
-        lambda: working_copy(data_dir, warehouse, by_day=True),
+        lambda: working_copy(data_dir, warehouse, table),
         lambda: quarantine_unusable_counts(that_day.od, warehouse, day),
     )
-    rows = table.replace_days(roll_up(feed_readings(that_day)), [day])
+    rows = stored.replace_periods(roll_up(feed_readings(that_day)), [day])
     log.info("%s now has %d rows", day, rows)
-    return table.read().select(*COUNT_COLUMNS)
-
-
-def _ingest_one_source(
-    spark: SparkSession, data_dir: str, name: str | None, output_dir: str | None, strict: bool, replace: bool
-) -> DataFrame:
-    source = pick_source(read_sources(spark, data_dir), name)
-    reader, warehouse = from_pooled_feeds(read_feeds(spark, data_dir)), Warehouse(spark, output_dir)
-    working_copy(data_dir, warehouse)
-    (outcome,) = load_sources(reader, [source], warehouse, COUNT_TABLE, replace=replace)
-    if strict and outcome.error:
-        raise ValueError(f"{source.name} was not loaded: {outcome.error}")
-    return count_table(warehouse).read().select(*COUNT_COLUMNS)
+    return stored.read().select(*COUNT_COLUMNS)

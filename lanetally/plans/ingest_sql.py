@@ -2,11 +2,13 @@
 
 from lanetally.plans.shared_sql import COUNT_VALUES, READINGS, ROLLUPS, TOTAL, stripped
 
-_SOURCES = f"""{ROLLUPS},
+LOADED_SOURCES = f"""{ROLLUPS},
 sources AS (
     SELECT *, list_position = min(list_position) OVER () AS is_default,
            coalesce(database_name, '') <> '' AND source_name NOT IN (
-               SELECT source_name FROM od_matrix WHERE isfinite(vehicle_count) IS NOT TRUE) AS sound
+               SELECT source_name FROM od_matrix WHERE isfinite(vehicle_count) IS NOT TRUE) AS sound,
+           CASE WHEN database_name <> '' THEN coalesce(nullif({stripped("target_table")}, ''),
+               'traffic_counts_from_' || translate(database_name, ' -', '__')) END AS target
     FROM feed_sources),
 loaded AS (SELECT * FROM rollups JOIN sources USING (source_name) WHERE sound)"""
 
@@ -14,25 +16,22 @@ MOVEMENT_COUNTS = f"WITH {ROLLUPS} SELECT source_name, {COUNT_VALUES} FROM rollu
 
 CROSSING_COUNTS = f"WITH {ROLLUPS} SELECT source_name, {COUNT_VALUES} FROM rollups WHERE feed = 'gate'"
 
-COUNTS_AFTER_APPEND = f"""WITH {_SOURCES}
+COUNTS_AFTER_APPEND = f"""WITH {LOADED_SOURCES}
 SELECT {COUNT_VALUES} FROM traffic_counts UNION ALL SELECT {COUNT_VALUES} FROM loaded WHERE is_default"""
 
-COUNTS_AFTER_REPLACE = f"""WITH {_SOURCES}
+COUNTS_AFTER_REPLACE = f"""WITH {LOADED_SOURCES}
 SELECT {COUNT_VALUES} FROM traffic_counts WHERE NOT (SELECT sound FROM sources WHERE is_default)
 UNION ALL SELECT {COUNT_VALUES} FROM loaded WHERE is_default"""
 
-COUNTS_OF_ALL_SOURCES = f"WITH {_SOURCES} SELECT {COUNT_VALUES} FROM loaded"
+COUNTS_OF_ALL_SOURCES = f"WITH {LOADED_SOURCES} SELECT {COUNT_VALUES} FROM loaded"
 
-ROWS_WRITTEN_PER_SOURCE = f"""WITH {_SOURCES}
-SELECT source_name,
-       CASE WHEN database_name <> '' THEN coalesce(nullif({stripped("target_table")}, ''),
-           'traffic_counts_from_' || translate(database_name, ' -', '__')) END AS target_table,
-       CASE WHEN sound THEN 'ok' ELSE 'error' END AS status,
+ROWS_WRITTEN_PER_SOURCE = f"""WITH {LOADED_SOURCES}
+SELECT source_name, target AS target_table, CASE WHEN sound THEN 'ok' ELSE 'error' END AS status,
        (SELECT count(*) FROM loaded WHERE loaded.source_name = sources.source_name) AS rows_written,
        (SELECT count(*) FROM loaded) AS total_rows
 FROM sources"""
 
-STORED_ROWS_PER_SOURCE_AND_DAY = f"""WITH {_SOURCES}
+STORED_ROWS_PER_SOURCE_AND_DAY = f"""WITH {LOADED_SOURCES}
 SELECT source_name, start_time::DATE AS date, count(*) AS stored_rows, {TOTAL} AS total_count
 FROM loaded GROUP BY ALL"""
 

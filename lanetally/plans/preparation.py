@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import TypedDict, Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,77 +11,129 @@ from lanetally.functions.reasons import anomaly_reason
 from lanetally.models.forecasters import CONTEXT_LENGTH
 from lanetally.models.lstm import DEFAULT_SEQ_LEN
 from lanetally.operators.features import with_features
+from lanetally.operators.numbering import with_ids
 from lanetally.operators.profile import by_facet
 from lanetally.operators.series import bucket_totals, coverage, gap_free_series, impute_gaps, with_names
 from lanetally.operators.sliding import scaled_rows, window_arrays
 from lanetally.runtime import materialize
-from lanetally.sources.counts import COUNT_TABLE, Moment, filter_counts, read_counts
-from lanetally.sources.jdbc import Connections, read_database_counts
+from lanetally.sources.counts import (
+    COUNT_TABLE,
+    ROW_ORDER,
+    Moment,
+    conform_counts,
+    count_spellings,
+    count_table,
+    filter_counts,
+    raw_counts,
+)
+from lanetally.sources.files import Files
+from lanetally.sources.jdbc import Connections, raw_database_counts
+from lanetally.sources.store import StoredTable, Warehouse
 
 # Where jobs that fit on earlier rows and judge later ones draw the line, unless told otherwise.
 DEFAULT_CUTOFF = "2024-03-25"
 
 
-def stored_counts(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    connections: str | None,
-    category: str | None = None,
-    start: Moment = None,
-    end: Moment = None,
-) -> DataFrame:
-    """A count table in the data folder or, given a connections file, in its target database.
+class CountOptions(TypedDict, total=False):
+    """Which counts a job reads; every job that reads counts takes these. ``stored_counts`` describes them."""
+
+    table: str
+    connections: str | None
+    category: str | None
+    start: Moment
+    end: Moment
+    time_column: str | None
+    count_column: str | None
+    category_column: str | None
+    direction_column: str | None
+
+
+def own_column_names(options: CountOptions) -> dict[str, str]:
+    """Map the column names that the options give to ours."""
+    ours = {"time": "start_time", "count": "vehicle_count", "category": "category", "direction": "direction"}
+    return {theirs: name for role, name in ours.items() if (theirs := options.get(f"{role}_column"))}
+
+
+def counts_as_kept(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
+    """The chosen rows of a count table, validated but with the table's own columns. A database is read once."""
+    if unknown := options.keys() - CountOptions.__annotations__:
+        raise TypeError(f"unknown options: {', '.join(sorted(unknown))}")
+    table, renamed = options.get("table") or COUNT_TABLE, own_column_names(options)
+    connections, *filters = (options.get(name) for name in ("connections", "category", "start", "end"))
+    if connections:
+        raw = raw_database_counts(spark, Connections.from_file(connections).target, table, renamed)
+    else:
+        raw = raw_counts(spark, data_dir, table, *filters[1:])
+    chosen = filter_counts(raw, *filters, count_spellings(raw.columns, renamed, table))
+    return materialize(chosen) if connections else chosen
 
-    A database is read once, with the filters in its query; detectors go over their rows several times.
+
+def stored_counts(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
+    """The count ``table`` in the data folder or, given a ``connections`` file, in its target database.
+
+    ``category``, ``start`` and ``end`` filter it in the scan. The four ``*_column`` options name its columns where
+    they differ from ours. A table without a time, count or category is refused; one without ids is numbered in the
+    order of its values, which costs a sort.
     """
-    if not connections:
-        return read_counts(spark, data_dir, table, category, start, end)
-    counts = read_database_counts(spark, Connections.from_file(connections).target, table)
-    return materialize(filter_counts(counts, category, start, end))
+    return with_ids(conform_counts(counts_as_kept(spark, data_dir, **options), own_column_names(options)), ROW_ORDER)
 
 
-def prepared_counts(spark: SparkSession, data_dir: str, table: str = COUNT_TABLE) -> DataFrame:
+def prepared_counts(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """The count table with calendar fields and default directions: what every detector starts from."""
-    return with_features(read_counts(spark, data_dir, table))
+    return with_features(stored_counts(spark, data_dir, **options))
+
+
+def working_copy(data_dir: str, warehouse: Warehouse, name: str = COUNT_TABLE) -> StoredTable:
+    """A count table in ``warehouse``. On first use it gets the rows of its namesake in ``data_dir``, if any."""
+    spark, table = warehouse.spark, count_table(warehouse, name)
+    if not table.version:
+        originals = f"{data_dir}/{name}.parquet", count_table(Warehouse(spark, data_dir), name).path
+        if any(map(Files(spark, str(data_dir)).holds_data, originals)):
+            table.append(stored_counts(spark, data_dir, table=name))
+    return table
 
 
 def load_counts_filtered(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: str = COUNT_TABLE,
-    connections: str | None = None,
     category: str | None = "car",
     start: Moment = "2024-03-11 06:00:00",
     end: Moment = "2024-03-17 09:00:00",
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """The stored rows of one category that start from ``start`` to ``end``. An empty value filters nothing."""
-    return stored_counts(spark, data_dir, table, connections, category, start, end)
+    return stored_counts(spark, data_dir, category=category, start=start, end=end, **options)
 
 
-def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_features(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Every stored row with its weekday, hour and date, and the reason it would be given if flagged."""
-    return prepared_counts(spark, data_dir).withColumn("reason", anomaly_reason())
+    return prepared_counts(spark, data_dir, **options).withColumn("reason", anomaly_reason())
 
 
-def regular_series(spark: SparkSession, data_dir: str, *, group_by: str = "direction") -> DataFrame:
+def regular_series(
+    spark: SparkSession, data_dir: str, *, group_by: str = "direction", **options: Unpack[CountOptions]
+) -> DataFrame:
     """Each direction as a 15-minute series without holes; a bucket that has no rows counts 0."""
-    series = gap_free_series(prepared_counts(spark, data_dir), group_by)
+    series = gap_free_series(prepared_counts(spark, data_dir, **options), group_by)
     return with_names(series, group_by).select(group_by, "bucket_start", "total_count", "stored_rows")
 
 
-def series_coverage(spark: SparkSession, data_dir: str, *, context_length: int = CONTEXT_LENGTH) -> DataFrame:
+def series_coverage(
+    spark: SparkSession, data_dir: str, *, context_length: int = CONTEXT_LENGTH, **options: Unpack[CountOptions]
+) -> DataFrame:
     """How complete each category's and direction's series is, and whether it is long enough to forecast."""
-    faceted = by_facet(read_counts(spark, data_dir)).where(F.col("facet_value").isNotNull())
+    faceted = by_facet(stored_counts(spark, data_dir, **options)).where(F.col("facet_value").isNotNull())
     group = F.struct(F.col("facet").alias("grouped_by"), F.col("facet_value").alias("group_value"))
     spans = coverage(bucket_totals(faceted.withColumn("group", group), "group"), context_length)
     return spans.select("series.*", "*").drop("series")
 
 
-def sliding_sequences(spark: SparkSession, data_dir: str, *, length: int = DEFAULT_SEQ_LEN) -> DataFrame:
+def sliding_sequences(
+    spark: SparkSession, data_dir: str, *, length: int = DEFAULT_SEQ_LEN, **options: Unpack[CountOptions]
+) -> DataFrame:
     """For each row with enough rows before it in its category, the window of scaled counts that it ends."""
-    return window_arrays(scaled_rows(read_counts(spark, data_dir), "category"), length).select(
+    return window_arrays(scaled_rows(stored_counts(spark, data_dir, **options), "category"), length).select(
         "id",
         F.col("series").alias("category"),
         F.col("position").alias("row_position"),
@@ -87,17 +141,19 @@ def sliding_sequences(spark: SparkSession, data_dir: str, *, length: int = DEFAU
     )
 
 
-def forecast_contexts(spark: SparkSession, data_dir: str, *, context_length: int = CONTEXT_LENGTH) -> DataFrame:
+def forecast_contexts(
+    spark: SparkSession, data_dir: str, *, context_length: int = CONTEXT_LENGTH, **options: Unpack[CountOptions]
+) -> DataFrame:
     """Each category's buckets, paired with the history from which a forecaster would predict them."""
-    series = gap_free_series(read_counts(spark, data_dir), "category").drop("stored_rows")
+    series = gap_free_series(stored_counts(spark, data_dir, **options), "category").drop("stored_rows")
     points = series.withColumnRenamed("total_count", "value")
     windows = with_names(window_arrays(points, context_length + 1), "category")
     context = F.slice("window", 1, context_length).alias("context_values")
     return windows.select("category", "bucket_start", F.col("value").alias("total_count"), context)
 
 
-def gap_imputed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_imputed_series(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Each device's series with its holes filled by its usual traffic, for totals that outages must not dent."""
-    measured = read_counts(spark, data_dir).where(F.col("vehicle_count").isNotNull())
+    measured = stored_counts(spark, data_dir, **options).where(F.col("vehicle_count").isNotNull())
     filled = impute_gaps(gap_free_series(measured, "device_id"))
     return with_names(filled, "device_id").select("device_id", "bucket_start", "filled_count", "imputed")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial, reduce
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,9 @@ from lanetally.operators.profile import (
     zone_flows,
 )
 from lanetally.operators.series import bucket_totals
-from lanetally.plans.preparation import stored_counts
+from lanetally.plans.preparation import CountOptions, stored_counts
 from lanetally.runtime import concurrently, materialize, small_frame
 from lanetally.sources.columns import conform
-from lanetally.sources.counts import COUNT_TABLE, read_counts
 from lanetally.sources.feeds import OD, read_feed
 from lanetally.sources.store import Warehouse
 
@@ -38,18 +38,17 @@ def traffic_profile(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: str = COUNT_TABLE,
-    connections: str | None = None,
     listed_directions: int = 10,
     plotted_directions: int = 5,
     output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Store the tables behind the overview charts, and return them as the sections of one table.
 
     They are traffic over time, overall and for the busiest directions; traffic by category; traffic by
     weekday and hour; and the ranking of directions. One scan yields all but the directions' own series.
     """
-    counts = stored_counts(spark, data_dir, table, connections)
+    counts = stored_counts(spark, data_dir, **options)
     dimensions = ["start_time", "category", "direction"]
     margins = materialize(
         counts.groupingSets([[name] for name in dimensions], *dimensions).agg(total_count().alias("vehicle_count"))
@@ -72,9 +71,11 @@ def traffic_profile(
     return reduce(DataFrame.unionByName, concurrently(spark, *(partial(store, section) for section in sections)))
 
 
-def top_direction_series(spark: SparkSession, data_dir: str, *, directions: int = 5) -> DataFrame:
+def top_direction_series(
+    spark: SparkSession, data_dir: str, *, directions: int = 5, **options: Unpack[CountOptions]
+) -> DataFrame:
     """The busiest directions' traffic over time, with their rank and a label short enough for a legend."""
-    counts = read_counts(spark, data_dir)
+    counts = stored_counts(spark, data_dir, **options)
     return ranked_series(counts, top_directions(counts, directions)).select(
         "direction",
         "start_time",
@@ -85,28 +86,28 @@ def top_direction_series(spark: SparkSession, data_dir: str, *, directions: int
     )
 
 
-def facet_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_series(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Traffic over time for every category and every direction, exactly as stored.
 
     A table without any category gets one overall series in their place, so that its chart is not blank.
     """
-    counts = read_counts(spark, data_dir)
+    counts = stored_counts(spark, data_dir, **options)
     faceted = by_facet(counts.where(F.col("start_time").isNotNull()))
     if not counts.where(F.col("category").isNotNull()).isEmpty():
         faceted = faceted.where(F.col("facet_value").isNotNull())
     return faceted.groupBy("facet", "facet_value", "start_time").agg(total_count())
 
 
-def facet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_totals(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Every category and direction with its rows and traffic, and its place by name and by size."""
-    faceted = by_facet(read_counts(spark, data_dir)).where(F.col("facet_value").isNotNull())
+    faceted = by_facet(stored_counts(spark, data_dir, **options)).where(F.col("facet_value").isNotNull())
     totals = faceted.groupBy("facet", "facet_value").agg(F.count("*").alias("stored_rows"), total_count())
     return with_name_and_size_positions(totals)
 
 
-def weekday_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_hour_pivot(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Traffic as a full grid: a row for each weekday from Monday (0), and the columns ``h00`` to ``h23``."""
-    cells = weekday_hour_totals(read_counts(spark, data_dir))
+    cells = weekday_hour_totals(stored_counts(spark, data_dir, **options))
     grid = cells.groupBy("weekday").pivot("hour", list(range(HOURS))).sum("total_count")
     return grid.toDF("weekday", *(f"h{hour:02d}" for hour in range(HOURS)))
 
@@ -116,17 +117,22 @@ def od_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_flows(read_feed(spark, data_dir, OD))
 
 
-def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_peak_hour(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Each direction's busiest hour of each day, to the quarter hour, beside the day's total."""
-    buckets = bucket_totals(with_features(read_counts(spark, data_dir)), "direction")
+    buckets = bucket_totals(with_features(stored_counts(spark, data_dir, **options)), "direction")
     return peak_hours(buckets).withColumnRenamed("series", "direction")
 
 
 def direction_profile_clusters(
-    spark: SparkSession, data_dir: str, *, clusters: int = 4, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clusters: int = 4,
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Group directions by how their traffic is spread over the day, and store each group's typical shape."""
-    profiles = hourly_shares(with_features(read_counts(spark, data_dir)), "direction")
+    profiles = hourly_shares(with_features(stored_counts(spark, data_dir, **options)), "direction")
     assigned, centres = cluster_vectors(profiles, "shares", clusters)
     stored = small_frame(spark, enumerate(centres.tolist()), "cluster_id int, shares array<double>")
     Warehouse(spark, output_dir).save("direction_cluster_centres", stored)

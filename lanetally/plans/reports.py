@@ -3,33 +3,45 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
+from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.detectors import Detection, ForecastDetector, IsolationForest, LstmDetector, SeasonalModel
 from lanetally.detectors.base import ANOMALY_QUANTILE, score_and_label
-from lanetally.detectors.runs import DETECTORS, DetectorChoice, SuppliedModel
+from lanetally.detectors.runs import BUCKET_DETECTORS, DETECTORS, DetectorChoice, SuppliedModel
 from lanetally.functions.clock import SLOTS_PER_DAY, STEP_MINUTES, wall_clock
 from lanetally.functions.reasons import anomaly_reason
-from lanetally.operators.features import with_features
-from lanetally.operators.merging import merge_report
-from lanetally.operators.profile import by_facet, totals_by
+from lanetally.models.transformer import ChronosForecaster
+from lanetally.operators.features import group_columns, with_features
+from lanetally.operators.loading import load_sources
+from lanetally.operators.merging import fingerprint, merge_report
+from lanetally.operators.profile import totals_by
 from lanetally.operators.reporting import WEATHER_SCHEMA, explain_by_weather, flags_over_time, overlay
 from lanetally.operators.rollup import feed_readings, roll_up
+from lanetally.operators.series import bucket_totals, with_names
 from lanetally.plans.ingest import quarantine_unusable_counts
-from lanetally.plans.preparation import DEFAULT_CUTOFF, prepared_counts, stored_counts
-from lanetally.runtime import concurrently, small_frame
-from lanetally.sources.counts import COUNT_TABLE, GRAIN, Moment, count_table
-from lanetally.sources.feeds import read_feeds
-from lanetally.sources.models import read_checkpoint, read_forecaster
+from lanetally.plans.preparation import DEFAULT_CUTOFF, CountOptions, counts_as_kept, own_column_names, prepared_counts
+from lanetally.runtime import concurrently, materialize, small_frame
+from lanetally.sources.columns import conform, raw_column
+from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, count_spellings, count_table
+from lanetally.sources.feeds import from_pooled_feeds, read_feeds
+from lanetally.sources.models import read_checkpoint, read_forecaster, read_transformer
+from lanetally.sources.registry import read_sources
 from lanetally.sources.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 SUMMARY_SCHEMA = "detector string, grouped_by string, input_rows bigint, group_count bigint, flagged_rows bigint"
+TARGET_REPORT_SCHEMA = (
+    "target_table string, rows_written bigint, direction string, category string, start_time timestamp_ntz, "
+    "device_id string, vehicle_count bigint, anomaly_score double, reason string"
+)
 
 
 def supplied_model(spark: SparkSession, folder: str, detector: str, model: str | SuppliedModel) -> SuppliedModel:
@@ -47,10 +59,13 @@ def supplied_model(spark: SparkSession, folder: str, detector: str, model: str |
     return fitted.load(Warehouse(spark, folder).table(model)) if fitted and model else None
 
 
-def store_report(detection: Detection, warehouse: Warehouse, name: str) -> DataFrame:
-    """Store and return a run's report. Its threshold becomes a mark; skipped series go to a table beside it."""
+def store_report(detection: Detection, warehouse: Warehouse, name: str, shown: DataFrame | None = None) -> DataFrame:
+    """Store and return a run's report, or the view of it that is to be ``shown``.
+
+    The threshold becomes a mark of the table; skipped series go to a table beside it.
+    """
     report = warehouse.table(name)
-    actions = [lambda: report.replace(detection.report(), {"threshold": detection.threshold})]
+    actions = [lambda: report.replace(shown or detection.report(), {"threshold": detection.threshold})]
     if detection.skipped is not None:
         actions.append(lambda: warehouse.table(f"{name}_skipped").replace(detection.skipped))
     flagged, *skipped = concurrently(warehouse.spark, *actions)
@@ -79,12 +94,8 @@ def anomaly_report(
     period: int = SLOTS_PER_DAY,
     quantile: float = ANOMALY_QUANTILE,
     features: Sequence[str] = ("vehicle_count",),
-    table: str = COUNT_TABLE,
-    connections: str | None = None,
-    category: str | None = None,
-    start: Moment = None,
-    end: Moment = None,
     output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Load, detect and explain, with the table, detector and grouping chosen by name.
 
@@ -93,67 +104,155 @@ def anomaly_report(
     """
     model = supplied_model(spark, model_dir or data_dir, detector, model)
     choice = DetectorChoice(detector, model, step_minutes, period, quantile, features)
-    rows = with_features(stored_counts(spark, data_dir, table, connections, category, start, end))
+    rows = prepared_counts(spark, data_dir, **options)
     return next(iter(anomaly_reports(rows, Warehouse(spark, output_dir), choice, grouping).values()))
 
 
-def seasonal_anomaly_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def seasonal_anomaly_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **options: Unpack[CountOptions]
+) -> DataFrame:
     """The rows in buckets that break their category's daily pattern, each with a reason."""
-    return anomaly_report(spark, data_dir, detector="seasonal", output_dir=output_dir)
+    return anomaly_report(spark, data_dir, detector="seasonal", output_dir=output_dir, **options)
 
 
 def forecast_anomaly_report(
-    spark: SparkSession, data_dir: str, *, model: str | SuppliedModel = "base", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | SuppliedModel = "base",
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """The rows in the one percent of category buckets that a supplied forecaster misses by most."""
-    return anomaly_report(spark, data_dir, detector="forecast", model=model, output_dir=output_dir)
+    return anomaly_report(spark, data_dir, detector="forecast", model=model, output_dir=output_dir, **options)
 
 
 def forecast_unbucketed_report(
-    spark: SparkSession, data_dir: str, *, model: str = "base", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = "base",
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """The forecast report on each category's times exactly as stored, for sensors that keep no fixed step.
 
     Equal times are summed, but none is floored and no gap is filled, so silence is not taken for an empty road.
     """
     detector = ForecastDetector(read_forecaster(spark, data_dir, model), step_minutes=None)
-    detection = detector.detect(prepared_counts(spark, data_dir), "category")
+    detection = detector.detect(prepared_counts(spark, data_dir, **options), "category")
     return store_report(detection, Warehouse(spark, output_dir), "unbucketed_forecast_report")
 
 
+def transformer_forecast_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = "standard",
+    chronos_model: str | None = None,
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
+) -> DataFrame:
+    """The rows in the one percent of category buckets that a pretrained transformer misses by most.
+
+    ``model`` names a row of ``transformer_models``; ``chronos_model`` names published Chronos-2 weights instead.
+    Nothing is trained.
+    """
+    forecaster = ChronosForecaster(chronos_model) if chronos_model else read_transformer(spark, data_dir, model)
+    return anomaly_report(spark, data_dir, detector="forecast", model=forecaster, output_dir=output_dir, **options)
+
+
 def lstm_anomaly_report(
-    spark: SparkSession, data_dir: str, *, model: str | SuppliedModel = "standard", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | SuppliedModel = "standard",
+    precision: str = "float32",
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
-    """The one percent of rows whose window within their category a supplied LSTM reconstructs worst."""
-    return anomaly_report(spark, data_dir, detector="lstm", model=model, output_dir=output_dir)
+    """The one percent of rows whose window within their category a supplied LSTM reconstructs worst.
+
+    The network runs in the single precision of its weights, unless ``precision`` is ``float64``.
+    """
+    checkpoint = replace(supplied_model(spark, data_dir, "lstm", model), precision=precision)
+    return anomaly_report(spark, data_dir, detector="lstm", model=checkpoint, output_dir=output_dir, **options)
 
 
-def lstm_row_scores(spark: SparkSession, data_dir: str, *, model: str = "compact") -> DataFrame:
+def lstm_row_scores(
+    spark: SparkSession, data_dir: str, *, model: str = "compact", **options: Unpack[CountOptions]
+) -> DataFrame:
     """A score and label for every row, from how well a supplied LSTM reconstructs its direction's last rows."""
     detector = LstmDetector(read_checkpoint(spark, data_dir, model))
     # Every row has a direction and so a verdict of its own; nothing needs joining back.
-    return detector.detect(prepared_counts(spark, data_dir), "direction").verdicts.select("id", *score_and_label())
+    verdicts = detector.detect(prepared_counts(spark, data_dir, **options), "direction").verdicts
+    return verdicts.select("id", *score_and_label())
 
 
-def forest_anomaly_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forest_anomaly_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **options: Unpack[CountOptions]
+) -> DataFrame:
     """Score every row's count with an isolation forest, and explain the most unusual five percent.
 
     The flagged rows are stored whole as the report; all rows' scores are returned.
     """
-    rows = prepared_counts(spark, data_dir)
-    flagged = F.col("label") == 1
-    scored = IsolationForest.fit(rows).detect(rows).scored().withColumn("reason", F.when(flagged, anomaly_reason()))
-    report = Warehouse(spark, output_dir).table("isolation_forest_report")
-    flagged_rows = report.replace(scored.where(flagged).drop("label"))
-    log.info("%s: %d rows flagged", report.path, flagged_rows)
-    return scored.select("id", "vehicle_count", "anomaly_score", "label", "reason")
+    rows = prepared_counts(spark, data_dir, **options)
+    detection = IsolationForest.fit(rows).detect(rows)
+    store_report(detection, Warehouse(spark, output_dir), "isolation_forest_report")
+    reason = F.when(F.col("label") == 1, anomaly_reason()).alias("reason")
+    return detection.scored().select("id", "vehicle_count", "anomaly_score", "label", reason)
+
+
+def report_on_outside_table(
+    table: DataFrame, renamed: Mapping[str, str], choice: DetectorChoice, group_by: str, warehouse: Warehouse
+) -> DataFrame:
+    """Store and return the report on a count table as another system keeps it, with all its columns and their names.
+
+    ``renamed`` maps those of its names that differ to ours. A missing direction reads ``unknown``. The calendar
+    fields, score and reason follow, in place of any columns of their names.
+    """
+    spelled = count_spellings(table.columns, renamed)
+    ours = (raw_column(theirs).cast(COUNT_COLUMNS[name]).alias(name) for name, theirs in spelled.items())
+    rows = with_features(table.select(*ours, F.struct("*").alias("as_kept")))
+    detection = choice.fit(rows, group_by).detect(rows, group_by)
+
+    added = ["weekday", "hour", "date", "anomaly_score", "reason"]
+    kept = {name: F.col("as_kept")[name] for name in table.columns if name.lower() not in added}
+    shown = kept | {spelled.get("direction", "direction"): F.col("direction")}
+    report = detection.report().select(*(column.alias(name) for name, column in shown.items()), *added)
+    return store_report(detection, warehouse, "outside_table_report", report)
+
+
+def outside_table_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    detector: str = "forecast",
+    group_by: str = "category",
+    model: str | SuppliedModel = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
+) -> DataFrame:
+    """Validate a count table that another system keeps, and report its anomalies under its own column names.
+
+    The table can lie in files or in a SQL database and needs no ids. Name its columns with the ``*_column`` options.
+    """
+    choice = DetectorChoice(detector, supplied_model(spark, model_dir or data_dir, detector, model))
+    table = counts_as_kept(spark, data_dir, **options)
+    return report_on_outside_table(table, own_column_names(options), choice, group_by, Warehouse(spark, output_dir))
 
 
 def report_both_groupings(
-    spark: SparkSession, data_dir: str, *, grouping: str = "both", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grouping: str = "both",
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """The seasonal reports by category and by direction in one table; a row can be in either or both."""
-    rows = prepared_counts(spark, data_dir)
+    rows = prepared_counts(spark, data_dir, **options)
     reports = anomaly_reports(rows, Warehouse(spark, output_dir), DetectorChoice("seasonal"), grouping)
     columns = ["grouped_by", "id", "group_value", "start_time", "vehicle_count", "reason"]
     named = (
@@ -167,36 +266,69 @@ def detector_run_summary(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: str = COUNT_TABLE,
     detectors: tuple[str, ...] = DETECTORS,
     grouping: str = "both",
     forecaster: str = "base",
     checkpoint: str = "compact",
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
-    """How many rows each detector flags under each grouping, to compare them before choosing one."""
-    rows = prepared_counts(spark, data_dir, table)
+    """How many rows each detector flags under each grouping, to compare them before choosing one.
+
+    The bucket detectors share one table of totals per grouping, and flagged rows are counted from the verdicts
+    without joining those back to the rows.
+    """
+    rows, columns = prepared_counts(spark, data_dir, **options), group_columns(grouping)
     models = {"forecast": forecaster, "lstm": checkpoint}
 
-    def tally(run: Detection) -> tuple[int, int]:
-        return run.scored().agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    def totals(column: str) -> DataFrame:
+        buckets = with_names(bucket_totals(rows, column), column)
+        return materialize(buckets.withColumnsRenamed({"bucket_start": "start_time", "total_count": "vehicle_count"}))
 
-    def summarise(detector: str) -> dict[str, tuple[int, int]]:
-        model = supplied_model(spark, data_dir, detector, models.get(detector))
-        runs = DetectorChoice(detector, model).detect_by(rows, grouping)
-        return dict(zip(runs, concurrently(spark, *(partial(tally, run) for run in runs.values()))))
+    def sizes() -> Row:
+        return rows.agg(F.count("*").alias("rows"), *(F.count_distinct(name).alias(name) for name in columns)).first()
 
-    def count_groups() -> dict[str, int]:
-        return dict(by_facet(rows).groupBy("facet").agg(F.count_distinct("facet_value")).collect())
+    measured, *summed = concurrently(spark, sizes, *(partial(totals, column) for column in columns))
 
-    groups, *tallies = concurrently(spark, count_groups, *(partial(summarise, detector) for detector in detectors))
+    def flagged_rows(detector: str) -> list[int]:
+        choice = DetectorChoice(detector, supplied_model(spark, data_dir, detector, models.get(detector)))
+        if detector in BUCKET_DETECTORS:
+            runs = (choice.fit(buckets, column).detect(buckets, column) for buckets, column in zip(summed, columns))
+            return [run.flagged().agg(F.sum("stored_rows")).first()[0] or 0 for run in runs]
+        rows_per_verdict = F.col("rows") if detector == "isolation_forest" else F.lit(1)
+        runs = choice.detect_by(rows, grouping).values()
+        return [run.verdicts.where("flagged").agg(F.sum(rows_per_verdict)).first()[0] or 0 for run in runs]
+
+    tallies = concurrently(spark, *(partial(flagged_rows, detector) for detector in detectors))
     summary = [
-        (detector, column, input_rows, groups.get(column, 0), flagged_rows)
-        for detector, runs in zip(detectors, tallies)
-        for column, (input_rows, flagged_rows) in runs.items()
+        (detector, column, measured.rows, measured[column], flagged)
+        for detector, tally in zip(detectors, tallies)
+        for column, flagged in zip(columns, tally)
     ]
     return small_frame(spark, summary, SUMMARY_SCHEMA)
 
 
+def ingest_and_detect_per_target(
+    spark: SparkSession, data_dir: str, *, model: str = "base", output_dir: str | None = None
+) -> DataFrame:
+    """Set up from nothing: load every source into its own target table, and report each table's anomalies.
+
+    Each table is judged alone by the forecast detector, with its own threshold, and gets its own stored report.
+    Running again rebuilds the tables, so nothing is counted twice.
+    """
+    warehouse, reader = Warehouse(spark, output_dir), from_pooled_feeds(read_feeds(spark, data_dir))
+    detector, written = ForecastDetector(read_forecaster(spark, data_dir, model)), Counter()
+    for outcome in load_sources(reader, read_sources(spark, data_dir), warehouse, replace=True):
+        written[outcome.target] += outcome.rows
+
+    def report_on(table: str) -> DataFrame:
+        detection = detector.detect(prepared_counts(spark, warehouse.folder, table=table), "category")
+        labels = {"target_table": F.lit(table), "rows_written": F.lit(written[table])}
+        return conform(store_report(detection, warehouse, f"{table}_report").withColumns(labels), TARGET_REPORT_SCHEMA)
+
+    reports = concurrently(spark, *(partial(report_on, table) for table in +written))
+    return reduce(DataFrame.union, reports, small_frame(spark, [], TARGET_REPORT_SCHEMA))
+
+
 def feeds_to_anomaly_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The whole way in one run: count the raw feeds, store the counts, and report their seasonal anomalies."""
     warehouse, feeds = Warehouse(spark, output_dir), read_feeds(spark, data_dir)
@@ -218,15 +350,14 @@ def anomaly_overlay(
     grouping: str = "category",
     model: str | SuppliedModel = None,
     model_dir: str | None = None,
-    table: str = COUNT_TABLE,
-    connections: str | None = None,
     output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Store each group's series, its flagged points, and the two laid over each other; returns the last.
 
     With both groupings the tables' names end in the grouping, and the overlay by category is returned.
     """
-    rows, warehouse = with_features(stored_counts(spark, data_dir, table, connections)), Warehouse(spark, output_dir)
+    rows, warehouse = prepared_counts(spark, data_dir, **options), Warehouse(spark, output_dir)
     model = supplied_model(spark, model_dir or data_dir, detector, model)
     runs = DetectorChoice(detector, model).detect_by(rows, grouping)
 
@@ -243,52 +374,64 @@ def anomaly_overlay(
     return concurrently(spark, *(partial(store, facet) for facet in runs))[0]
 
 
-def bucket_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_anomaly_flags(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """The whole network's traffic over time, marking the times at which some direction broke its pattern."""
-    rows = prepared_counts(spark, data_dir)
+    rows = prepared_counts(spark, data_dir, **options)
     return flags_over_time(_seasonal_run(rows, "direction").scored())
 
 
-def reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_counts(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """For each direction, how many rows broke its daily pattern for each reason."""
-    report = _seasonal_run(prepared_counts(spark, data_dir), "direction").report()
+    report = _seasonal_run(prepared_counts(spark, data_dir, **options), "direction").report()
     return report.groupBy("direction", "reason").agg(F.count("*").alias("flagged_rows"))
 
 
-def report_preview(spark: SparkSession, data_dir: str, *, rows: int = 10) -> DataFrame:
+def report_preview(spark: SparkSession, data_dir: str, *, rows: int = 10, **options: Unpack[CountOptions]) -> DataFrame:
     """A quick look at the seasonal report: its first rows in load order, and how many it has in all."""
-    report = _seasonal_run(prepared_counts(spark, data_dir), "category").report()
+    report = _seasonal_run(prepared_counts(spark, data_dir, **options), "category").report()
     first = report.select("id", "vehicle_count", "anomaly_score", "reason").orderBy("id").limit(rows)
     return first.withColumn("report_rows", F.lit(report.count()).cast("long"))
 
 
 def report_refresh_merge(
-    spark: SparkSession, data_dir: str, *, cutoff: str = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: str = DEFAULT_CUTOFF,
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Show how new data changes the seasonal report: which anomalies are new, kept or withdrawn.
 
-    The report on the rows before ``cutoff`` is stored, and the one on all rows is merged into it.
+    The first run into an output folder stores the report on the rows before ``cutoff``. Every run then merges in
+    the report on all present rows, unless they are the very rows that were merged last.
     """
-    rows = prepared_counts(spark, data_dir).select("id", "category", "start_time", "vehicle_count")
-    periods = [rows.where(F.col("start_time") < wall_clock(cutoff)), rows]
+    rows = prepared_counts(spark, data_dir, **options).select("id", "category", "start_time", "vehicle_count")
     stored = Warehouse(spark, output_dir).table("seasonal_report_history")
-    reports = concurrently(spark, *(_seasonal_run(period, "category").flagged for period in periods))
-    for run, flagged in enumerate(reports, start=1):
+    runs = {} if stored.version else {f"rows before {cutoff}": rows.where(F.col("start_time") < wall_clock(cutoff))}
+    if (present := fingerprint(rows)) != stored.marks.get("run"):
+        runs[present] = rows
+    reports = concurrently(spark, *(_seasonal_run(judged, "category").flagged for judged in runs.values()))
+    for run, flagged in zip(runs, reports):
         merge_report(stored, flagged.drop("anomaly_score"), run)
     return stored.read()
 
 
-def weather_explained_report(
-    spark: SparkSession, data_dir: str, *, weather: DataFrame | str | None = None, output_dir: str | None = None
+def weather_reason_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weather: str | None = None,
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
-    """The seasonal report, with the reason ``weather`` for rows whose device had bad weather in that hour.
+    """The seasonal report, with the reason ``weather`` for rows whose device had bad weather in that clock hour.
 
-    ``weather`` is the observations or their path; by default ``weather_observations.parquet`` in the data folder.
+    ``weather`` is the path of the observations; by default ``weather_observations.parquet`` in the data folder.
     """
-    if not isinstance(weather, DataFrame):
-        weather = spark.read.schema(WEATHER_SCHEMA).parquet(weather or f"{data_dir}/weather_observations.parquet")
-    report = _seasonal_run(prepared_counts(spark, data_dir), "category").report()
-    return Warehouse(spark, output_dir).save("weather_explained_report", explain_by_weather(report, weather))
+    observations = spark.read.schema(WEATHER_SCHEMA).parquet(weather or f"{data_dir}/weather_observations.parquet")
+    report = _seasonal_run(prepared_counts(spark, data_dir, **options), "category").report()
+    return Warehouse(spark, output_dir).save("weather_reason_report", explain_by_weather(report, observations))
 
 
 def _seasonal_run(rows: DataFrame, group_by: str) -> Detection:

@@ -1,5 +1,6 @@
 """The results of the report jobs in DuckDB SQL."""
 
+from lanetally.plans.ingest_sql import LOADED_SOURCES
 from lanetally.plans.shared_sql import (
     BASE_ERRORS,
     BEFORE_CUTOFF,
@@ -11,6 +12,7 @@ from lanetally.plans.shared_sql import (
     floored,
     regular,
     seasonal_rows,
+    stripped,
 )
 
 SEASONAL_REPORT = f"""WITH {seasonal_rows("category")}
@@ -60,3 +62,21 @@ later AS (SELECT id FROM ({SEASONAL_REPORT}))
 SELECT id, category, start_time, vehicle_count,
        CASE WHEN id NOT IN (FROM later) THEN 'withdrawn' WHEN id IN (FROM earlier) THEN 'kept' ELSE 'new' END AS status
 FROM traffic_counts WHERE id IN (FROM earlier UNION FROM later)"""
+
+REPORT_WITH_WEATHER = f"""WITH bad_hours AS (
+    SELECT {stripped("device_id")} AS device, date_trunc('hour', observed_at) AS clock_hour FROM weather_observations
+    WHERE (rain_mm >= 2.5 AND NOT isnan(rain_mm)) OR (snow_cm >= 0.5 AND NOT isnan(snow_cm))
+       OR (wind_kmh >= 62 AND NOT isnan(wind_kmh)) OR (visibility_m >= 0 AND visibility_m < 1000))
+SELECT * REPLACE (
+    CASE WHEN EXISTS (FROM bad_hours WHERE device = device_id AND clock_hour = date_trunc('hour', start_time))
+         THEN 'weather' ELSE reason END AS reason)
+FROM ({SEASONAL_REPORT})"""
+
+REPORTS_PER_TARGET = f"""WITH {LOADED_SOURCES},
+stored AS (SELECT *, [target, category] AS series, count(*) OVER (PARTITION BY target) AS rows_written FROM loaded),
+{regular("series", table="stored")}, {BASE_ERRORS},
+judged AS (SELECT *, quantile_cont(anomaly_score, 0.99) OVER (PARTITION BY grp[1]) AS threshold FROM errors)
+SELECT target AS target_table, rows_written, direction, category, start_time, device_id, vehicle_count, anomaly_score,
+       {REASON} AS reason
+FROM featured JOIN judged ON grp = series AND bucket_start = start_time
+WHERE threshold > 0 AND anomaly_score >= threshold - 1e-9"""

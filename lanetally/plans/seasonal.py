@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,19 @@ from lanetally.functions.clock import SLOTS_PER_DAY, STEP_MINUTES, slot_of, slot
 from lanetally.operators.incidents import contributors, episodes, incidents, silences
 from lanetally.operators.lookup import Lookup
 from lanetally.operators.series import bucket_totals, with_names
-from lanetally.plans.preparation import DEFAULT_CUTOFF, prepared_counts
+from lanetally.plans.preparation import DEFAULT_CUTOFF, CountOptions, prepared_counts, stored_counts
 from lanetally.runtime import materialize
-from lanetally.sources.counts import read_counts
 from lanetally.sources.store import Warehouse
 
 MODEL_TABLE = "seasonal_model_by_direction"
 
 
-def seasonal_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def seasonal_fit(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **options: Unpack[CountOptions]
+) -> DataFrame:
     """Fit and store each direction's daily pattern and fence, for later runs to judge other data by."""
-    model = _stored(SeasonalModel.fit(prepared_counts(spark, data_dir), "direction"), Warehouse(spark, output_dir))
+    rows = prepared_counts(spark, data_dir, **options)
+    model = _stored(SeasonalModel.fit(rows, "direction"), Warehouse(spark, output_dir))
     return model.profile.select(
         F.col("series").alias("direction"),
         "phase",
@@ -32,13 +36,18 @@ def seasonal_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def seasonal_score_new_period(
-    spark: SparkSession, data_dir: str, *, cutoff: str = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: str = DEFAULT_CUTOFF,
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Label the rows from ``cutoff`` on with stored patterns that were fitted only on earlier rows.
 
     ``has_model`` tells rows found ordinary from those whose direction has no pattern to be judged by.
     """
-    rows, earlier = prepared_counts(spark, data_dir), F.col("start_time") < wall_clock(cutoff)
+    rows, earlier = prepared_counts(spark, data_dir, **options), F.col("start_time") < wall_clock(cutoff)
     model = _stored(SeasonalModel.fit(rows.where(earlier), "direction"), Warehouse(spark, output_dir))
     later = rows.where(~earlier).withColumn("slot", slot_of("start_time"))
     verdicts = model.score_buckets(bucket_totals(later, "direction")).withColumnRenamed("series", "direction")
@@ -54,9 +63,11 @@ def seasonal_score_new_period(
     )
 
 
-def seasonal_robust_refit(spark: SparkSession, data_dir: str, *, passes: int = 5) -> DataFrame:
+def seasonal_robust_refit(
+    spark: SparkSession, data_dir: str, *, passes: int = 5, **options: Unpack[CountOptions]
+) -> DataFrame:
     """Each direction's daily pattern, refitted without its anomalies so that a spike does not become the norm."""
-    profile = SeasonalModel.fit(prepared_counts(spark, data_dir), "direction", passes=passes).profile
+    profile = SeasonalModel.fit(prepared_counts(spark, data_dir, **options), "direction", passes=passes).profile
     minute_of_day = F.pmod(F.col("first_slot") + F.col("phase"), F.lit(SLOTS_PER_DAY)) * STEP_MINUTES
     return profile.select(
         F.col("series").alias("direction"),
@@ -67,24 +78,24 @@ def seasonal_robust_refit(spark: SparkSession, data_dir: str, *, passes: int = 5
     )
 
 
-def seasonal_bucket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_bucket_scores(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Every bucket of every category against its daily pattern. Empty buckets show the outages that rows cannot."""
-    buckets = materialize(bucket_totals(read_counts(spark, data_dir), "category"))
+    buckets = materialize(bucket_totals(stored_counts(spark, data_dir, **options), "category"))
     return with_names(score_against_own_pattern(buckets), "category").select(
         "category", "bucket_start", "total_count", "stored_rows", "expected_count", "residual", "fence", "flagged"
     )
 
 
-def seasonal_weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_weekly_anomalies(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """The buckets that break their category's weekly pattern, in which a quiet Sunday is nothing unusual."""
-    buckets = bucket_totals(read_counts(spark, data_dir), "category")
+    buckets = bucket_totals(stored_counts(spark, data_dir, **options), "category")
     flagged = score_against_own_pattern(buckets, period=7 * SLOTS_PER_DAY).where("flagged")
     return with_names(flagged, "category").select("category", "bucket_start", "total_count", "expected_count", "fence")
 
 
-def seasonal_hourly_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_hourly_by_device(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """The hours in which a device counted far more or less than it usually does, which point to faulty sensors."""
-    buckets = bucket_totals(read_counts(spark, data_dir), "device_id", step_minutes=60)
+    buckets = bucket_totals(stored_counts(spark, data_dir, **options), "device_id", step_minutes=60)
     flagged = score_against_own_pattern(buckets, step_minutes=60, period=24).where("flagged")
     side = F.when(F.col("total_count") > F.col("expected_count"), "high").otherwise("low")
     return with_names(flagged, "device_id", step_minutes=60).select(
@@ -92,9 +103,9 @@ def seasonal_hourly_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_episodes(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """One row per unbroken run of a direction's anomalous buckets, so that a long jam is one alert."""
-    return episodes(_flagged_direction_buckets(prepared_counts(spark, data_dir))).select(
+    return episodes(_flagged_direction_buckets(prepared_counts(spark, data_dir, **options))).select(
         F.col("series").alias("direction"),
         slot_start("first_slot").alias("episode_start"),
         slot_start(F.col("last_slot") + 1).alias("episode_end"),
@@ -104,26 +115,30 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def anomaly_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_incident_groups(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """Group anomalous buckets into incidents: those that touch in time, in one direction or at one device."""
-    rows = prepared_counts(spark, data_dir)
+    rows = prepared_counts(spark, data_dir, **options)
     grouped = with_names(incidents(_flagged_direction_buckets(rows), rows, "direction"), "direction")
     first_direction = F.col("incident_series").alias("incident_direction")
     return grouped.select("direction", "bucket_start", "incident_start", first_direction, "incident_buckets")
 
 
-def anomaly_contributors(spark: SparkSession, data_dir: str, *, devices: int = 3) -> DataFrame:
+def anomaly_contributors(
+    spark: SparkSession, data_dir: str, *, devices: int = 3, **options: Unpack[CountOptions]
+) -> DataFrame:
     """Where to look when a whole category is anomalous: the devices that deviate most in that bucket."""
-    rows = read_counts(spark, data_dir)
+    rows = stored_counts(spark, data_dir, **options)
     ranked = contributors(score_against_own_pattern(bucket_totals(rows, "category")), rows, "category", devices)
     return with_names(ranked, "category").select(
         "category", "bucket_start", "device_rank", "device_id", "device_count", "expected_count"
     )
 
 
-def device_outages(spark: SparkSession, data_dir: str, *, min_buckets: int = 8) -> DataFrame:
+def device_outages(
+    spark: SparkSession, data_dir: str, *, min_buckets: int = 8, **options: Unpack[CountOptions]
+) -> DataFrame:
     """The stretches, by default of two hours or more, in which a device counted nothing and then resumed."""
-    active = bucket_totals(read_counts(spark, data_dir).where(F.col("vehicle_count") > 0), "device_id")
+    active = bucket_totals(stored_counts(spark, data_dir, **options).where(F.col("vehicle_count") > 0), "device_id")
     return silences(active, min_buckets).withColumnRenamed("series", "device_id")
 
 

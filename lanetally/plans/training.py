@@ -3,43 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.detectors import IsolationForest
-from lanetally.detectors.runs import DetectorChoice
 from lanetally.functions.clock import slot_start, wall_clock
 from lanetally.models.lstm import DEFAULT_HIDDEN_SIZE, DEFAULT_NUM_LAYERS, DEFAULT_SEQ_LEN
-from lanetally.models.transformer import ChronosForecaster
 from lanetally.operators.forecasting import with_forecasts
-from lanetally.operators.series import bucket_totals, fill_gaps, gap_free_series, with_names
+from lanetally.operators.series import bucket_totals, fill_gaps, with_names
 from lanetally.operators.sliding import scaled_rows
 from lanetally.operators.training import (
+    SHARDS,
     fit_linear_forecaster,
-    pretrain_transformer,
     reconstruction_error,
     sequence_examples,
     train_lstm,
 )
 from lanetally.plans.forecasts import SAME_TIME_YESTERDAY
-from lanetally.plans.preparation import DEFAULT_CUTOFF, prepared_counts
-from lanetally.plans.reports import anomaly_reports
+from lanetally.plans.preparation import DEFAULT_CUTOFF, CountOptions, prepared_counts
 from lanetally.runtime import materialize
-from lanetally.sources.models import (
-    pick_transformer,
-    read_forecaster,
-    store_checkpoint,
-    store_forecaster,
-    transformer_row,
-)
+from lanetally.sources.models import read_forecaster, store_checkpoint, store_forecaster
 from lanetally.sources.store import Warehouse
 
 
-def forest_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def forest_fit(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **options: Unpack[CountOptions]
+) -> DataFrame:
     """Fit an isolation forest on all rows' counts, store it with its threshold, and return its nodes."""
     table = Warehouse(spark, output_dir).table("isolation_forest")
-    IsolationForest.fit(prepared_counts(spark, data_dir)).save(table)
+    IsolationForest.fit(prepared_counts(spark, data_dir, **options)).save(table)
     return table.read().drop("feature")
 
 
@@ -50,12 +44,13 @@ def forest_score_new_period(
     features: Sequence[str] = ("vehicle_count", "weekday", "hour"),
     cutoff: str = DEFAULT_CUTOFF,
     output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Score all rows with a stored forest that has seen only those before ``cutoff``.
 
     With the calendar among the features, a count that is ordinary at noon can stand out at night.
     """
-    rows, earlier = prepared_counts(spark, data_dir), F.col("start_time") < wall_clock(cutoff)
+    rows, earlier = prepared_counts(spark, data_dir, **options), F.col("start_time") < wall_clock(cutoff)
     table = Warehouse(spark, output_dir).table("isolation_forest_before_cutoff")
     IsolationForest.fit(rows.where(earlier), features).save(table)
     scored = IsolationForest.load(table).detect(rows).scored()
@@ -69,12 +64,14 @@ def forecaster_train(
     name: str = "trained",
     cutoff: str = DEFAULT_CUTOFF,
     output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Learn a linear forecaster from all directions before ``cutoff``, and show how it does from then on.
 
     It is stored as a row like those of the supplied forecasters. ``baseline`` is the same time yesterday.
     """
-    series = fill_gaps(materialize(bucket_totals(prepared_counts(spark, data_dir), "direction").drop("stored_rows")))
+    rows = prepared_counts(spark, data_dir, **options)
+    series = fill_gaps(materialize(bucket_totals(rows, "direction").drop("stored_rows")))
     earlier = slot_start("slot") < wall_clock(cutoff)
     warehouse = Warehouse(spark, output_dir)
     store_forecaster(warehouse, name, fit_linear_forecaster(series.where(earlier)))
@@ -95,38 +92,18 @@ def lstm_train_checkpoint(
     hidden_size: int = DEFAULT_HIDDEN_SIZE,
     num_layers: int = DEFAULT_NUM_LAYERS,
     epochs: int = 3,
+    shards: int = SHARDS,
     output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Train the LSTM detector's network on all rows, scaled and ordered as the detector will see them.
 
     Stores and returns one row like those of the supplied checkpoints, with its error on the training rows.
+    ``shards`` copies are trained side by side and averaged; allow about one per million rows. The weights depend
+    on that number, but not on the cluster.
     """
-    examples = sequence_examples(scaled_rows(prepared_counts(spark, data_dir), group_by), seq_len)
+    examples = sequence_examples(scaled_rows(prepared_counts(spark, data_dir, **options), group_by), seq_len, shards)
     checkpoint = train_lstm(examples, seq_len, hidden_size, num_layers, epochs)
     rows, error = reconstruction_error(examples, checkpoint)
     measures = {"training_rows": F.lit(rows).cast("long"), "training_error": F.lit(error).cast("double")}
     return store_checkpoint(Warehouse(spark, output_dir), name, checkpoint).withColumns(measures)
-
-
-def transformer_forecast_report(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    chronos_model: str | None = None,
-    epochs: int = 2,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """The rows in the one percent of category buckets that a pretrained transformer misses by most.
-
-    ``chronos_model`` names published weights. Without it, the small transformer stored in ``output_dir`` is
-    used; the first run pretrains that on the directions' series, so it has never seen the categories' own.
-    """
-    rows, warehouse = prepared_counts(spark, data_dir), Warehouse(spark, output_dir)
-    if chronos_model:
-        forecaster = ChronosForecaster(chronos_model)
-    else:
-        stored = warehouse.table("patch_transformer")
-        if not stored.version:
-            stored.replace(transformer_row(spark, pretrain_transformer(gap_free_series(rows, "direction"), epochs)))
-        forecaster = pick_transformer(stored.read())
-    return anomaly_reports(rows, warehouse, DetectorChoice("forecast", forecaster))["category"]

@@ -36,6 +36,10 @@ def conform(rows: DataFrame, schema: StructType | str, spelled: Mapping[str, str
     return rows.select(*columns)
 
 
+def plain_name(spelling: str) -> str:
+    return spelling.lower().replace(" ", "_")
+
+
 def match_columns(
     found: Iterable[str], known: Collection[str], needed: Collection[str], aliases: Mapping[str, str], what: str
 ) -> dict[str, str]:
@@ -46,7 +50,7 @@ def match_columns(
     """
     spellings: dict[str, list[str]] = {name: [] for name in known}
     for spelling in found:
-        plain = spelling.lower().replace(" ", "_")
+        plain = plain_name(spelling)
         spellings.get(aliases.get(plain, plain), []).append(spelling)
     missing = sorted(name for name in needed if not spellings[name])
     if missing:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import wall_clock
-from lanetally.sources.columns import conform, ddl, match_columns
-from lanetally.sources.store import VersionedTable, Warehouse
+from lanetally.sources.columns import conform, ddl, match_columns, plain_name, raw_column
+from lanetally.sources.store import StoredTable, Warehouse, by_day
 
 COUNT_TABLE = "traffic_counts"
 
@@ -26,6 +26,9 @@ COUNT_COLUMNS = {
 }
 VALUE_COLUMNS = [name for name in COUNT_COLUMNS if name != "id"]
 GRAIN = ["direction", "category", "start_time", "device_id"]
+# The order in which the rows of a table without ids are numbered.
+ROW_ORDER = ["start_time", "category", "direction", "device_id", "vehicle_count", "end_time", "interval_minutes"]
+NEEDED_COLUMNS = ("start_time", "vehicle_count", "category")
 
 # Tables written here also record where each row came from.
 STORED_COLUMNS = {**COUNT_COLUMNS, "source_name": "string", "feed": "string"}
@@ -39,15 +42,24 @@ TEXT_LIMITS = {"direction": 255, "category": 100, "device_id": 150}
 Moment = str | date | None
 
 
-def conform_counts(raw: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
-    """Give an outside count table our names and types; ``renamed`` maps its own names to ours.
+def count_spellings(
+    found: Collection[str], renamed: Mapping[str, str] | None = None, what: str = "the count table"
+) -> dict[str, str]:
+    """Map our column names to a count table's own; ``renamed`` maps those of its names that differ to ours.
 
-    Only the time and the count are needed. Other columns are null when absent.
+    A table is refused if it lacks the time, the count or the category, as every result would silently be empty.
     """
-    raw = raw.withColumnsRenamed(dict(renamed or {}))
-    needed = ("start_time", "vehicle_count")
-    spelled = match_columns(raw.columns, COUNT_COLUMNS, needed, COUNT_ALIASES, "the count table")
-    return conform(raw, ddl(COUNT_COLUMNS), spelled)
+    given = {plain_name(theirs): ours for theirs, ours in (renamed or {}).items()}
+    usual = (*COUNT_COLUMNS, *COUNT_ALIASES)
+    displaced = {name: "" for name in usual if COUNT_ALIASES.get(name, name) in given.values()}
+    return match_columns(found, COUNT_COLUMNS, NEEDED_COLUMNS, COUNT_ALIASES | displaced | given, what)
+
+
+def conform_counts(raw: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
+    """Give an outside count table our names and types. An absent ``id`` is left out; other absent columns are null."""
+    spelled = count_spellings(raw.columns, renamed)
+    names = COUNT_COLUMNS if "id" in spelled else VALUE_COLUMNS
+    return conform(raw, ddl({name: COUNT_COLUMNS[name] for name in names}), spelled)
 
 
 def too_long() -> Column:
@@ -56,58 +68,40 @@ def too_long() -> Column:
 
 
 def filter_counts(
-    counts: DataFrame, category: str | None = None, start: Moment = None, end: Moment = None
+    counts: DataFrame,
+    category: str | None = None,
+    start: Moment = None,
+    end: Moment = None,
+    spelled: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Keep one category and the buckets that start from ``start`` to ``end``, both included.
 
     An empty value filters nothing. All three conditions reach the Parquet or JDBC scan.
     """
+    kind, time = (raw_column((spelled or {}).get(name, name)) for name in ("category", "start_time"))
     if category:
-        counts = counts.where(F.col("category") == category)
+        counts = counts.where(kind.cast("string") == category)
     if start:
-        counts = counts.where(F.col("start_time") >= wall_clock(start))
+        counts = counts.where(time.cast("timestamp_ntz") >= wall_clock(start))
     if end:
-        counts = counts.where(F.col("start_time") <= wall_clock(end))
+        counts = counts.where(time.cast("timestamp_ntz") <= wall_clock(end))
     return counts
 
 
-def count_table(warehouse: Warehouse, name: str = COUNT_TABLE) -> VersionedTable:
+def count_table(warehouse: Warehouse, name: str = COUNT_TABLE) -> StoredTable:
     """A count table to write to: stored by day, with ids given out on writing. Its name's padding is ignored."""
-    path = warehouse.path(name.strip())
-    return VersionedTable(warehouse.spark, path, ddl(STORED_COLUMNS), "start_time", assign_ids=True)
+    path = f"{warehouse.path(name.strip())}.parquet"
+    return StoredTable(warehouse.spark, path, ddl(STORED_COLUMNS), by_day("start_time"), assign_ids=True)
 
 
-def read_counts(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = COUNT_TABLE,
-    category: str | None = None,
-    start: Moment = None,
-    end: Moment = None,
+def raw_counts(
+    spark: SparkSession, data_dir: str, table: str = COUNT_TABLE, start: Moment = None, end: Moment = None
 ) -> DataFrame:
-    """Read a count table that an ingest job stored in ``data_dir``, or else the files ``<table>.parquet``.
-
-    Of a stored table, only the days within the time range are opened.
-    """
-    stored = Warehouse(spark, data_dir).table(table)
+    """The table ``<table>.parquet`` with its own columns. If a job stored it, only the days in range are opened."""
+    stored = count_table(Warehouse(spark, data_dir), table)
     if stored.version:
-        counts = stored.read_span(_day(start), _day(end)) if start or end else stored.read()
-    else:
-        counts = spark.read.schema(ddl(COUNT_COLUMNS)).parquet(f"{data_dir}/{table}.parquet")
-    return filter_counts(counts.select(*COUNT_COLUMNS), category, start, end)
-
-
-def working_copy(data_dir: str, warehouse: Warehouse, name: str = COUNT_TABLE, by_day: bool = False) -> VersionedTable:
-    """A count table in ``warehouse`` that starts out, on first use, as a copy of the one in ``data_dir``.
-
-    Plain Parquet files are linked instead of rewritten, unless the caller is about to change single days.
-    """
-    table = count_table(warehouse, name)
-    if table.version == 0:
-        original = read_counts(warehouse.spark, data_dir)
-        if by_day or not table.link(f"{data_dir}/{COUNT_TABLE}.parquet"):
-            table.append(original)
-    return table
+        return stored.read(stored.periods(_day(start), _day(end)) if stored.split and (start or end) else None)
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def _day(moment: Moment) -> str | None:

@@ -21,9 +21,8 @@ PAGE_LINES = 1000
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?\z"
 _DECIMAL = r"\A-?\d+(\.\d+)?\z"
 
-# The columns that a file of either feed can hold, and how each type must be written.
+# The columns that a file of either feed can hold.
 _COLUMN_TYPES = {name: layout.columns[name] for layout in LAYOUTS for name in layout.sensor_columns}
-_PATTERNS = {"timestamp_ntz": _TIME, "double": _DECIMAL}
 _HEADER_NAMES = {ours: theirs for layout in LAYOUTS for theirs, ours in layout.aliases.items()}
 
 
@@ -60,10 +59,11 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(F.col("category").isNull(), "no_category")
         .when(F.col("start_text").isNull(), "no_start")
         .when(_by_feed(lambda layout: F.col(layout.start)).isNull(), "bad_start")
-        .when((F.col("feed") == OD.name) & F.col("vehicle_count").isNull(), "bad_count")
+        .when((F.col("feed") == OD.name) & ~F.col("count_text").rlike(_DECIMAL), "bad_count")
     )
     return (
         lines.withColumns(fields)
+        .withColumn("count_text", F.coalesce("vehicle_count", F.lit("")))
         .withColumns({"start_text": _by_feed(lambda layout: F.col(layout.start)), **values})
         .withColumn("problem", problem)
         .withColumn("line_text", F.when(F.col("problem").isNotNull(), F.col("line_text")))
@@ -113,4 +113,8 @@ def _by_feed(value: Callable[[FeedLayout], Column]) -> Column:
 def _parsed(column: str, kind: str) -> Column:
     """Text as ``kind``, or null. The pattern comes first, as a cast alone accepts much more."""
     text = F.col(column)
-    return F.when(text.rlike(_PATTERNS[kind]), text.try_cast(kind)) if kind in _PATTERNS else text
+    if kind == "double":
+        # A double, or a cast that drops decimals, could round a count up before it is truncated.
+        shortened = F.regexp_extract(text, r"-?\d+(\.\d{1,18})?", 0)
+        return F.when(text.rlike(_DECIMAL), shortened.try_cast("decimal(38,18)"))
+    return F.when(text.rlike(_TIME), text.try_cast(kind)) if kind == "timestamp_ntz" else text

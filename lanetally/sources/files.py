@@ -27,6 +27,10 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def holds_data(self, path: str) -> bool:
+        """Whether ``path`` is a file, or a folder with anything in it that Spark does not hide."""
+        return any(not name.startswith(("_", ".")) for name in self.names(path))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -34,6 +38,13 @@ class Files:
         finally:
             stream.close()
 
+    def move_once(self, source: str, target: str) -> None:
+        """Rename a folder, unless that has been done."""
+        if not self.exists(target):
+            self._system.mkdirs(self._path(target).getParent())
+            if not self._system.rename(self._path(source), self._path(target)) and not self.exists(target):
+                raise OSError(f"{source} could not be renamed to {target}")
+
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all; raise if ``path`` is taken."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")

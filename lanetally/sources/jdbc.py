@@ -7,27 +7,38 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import reduce
+from itertools import accumulate
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from lanetally.runtime import materialize_measuring
-from lanetally.sources.columns import match_columns
-from lanetally.sources.counts import COUNT_ALIASES, TEXT_LIMITS, VALUE_COLUMNS, conform_counts, too_long
+from lanetally.runtime import collect_bounded, materialize_measuring
+from lanetally.sources.counts import TEXT_LIMITS, VALUE_COLUMNS, conform_counts, count_spellings, too_long
 from lanetally.sources.feeds import GATE, OD, FeedLayout, FeedReader, Feeds, conform_feed
 
 # The names of the two feeds in a source database.
 FEED_TABLES = {OD.name: "od_matrix_view", GATE.name: "gate_data"}
 
-# Column types in standard SQL, and where SQL Server differs.
-_STANDARD_TYPES = {"identity": "BIGINT GENERATED BY DEFAULT AS IDENTITY", "text": "VARCHAR", "time": "TIMESTAMP"}
-_SQL_SERVER_TYPES = {"identity": "BIGINT IDENTITY(1,1)", "text": "NVARCHAR", "time": "DATETIME2"}
+# Column types and the row count in standard SQL, and where SQL Server differs.
+_STANDARD_TYPES = {
+    "identity": "BIGINT GENERATED BY DEFAULT AS IDENTITY",
+    "text": "VARCHAR",
+    "time": "TIMESTAMP",
+    "count": "COUNT",
+}
+_SQL_SERVER_TYPES = {"identity": "BIGINT IDENTITY(1,1)", "text": "NVARCHAR", "time": "DATETIME2", "count": "COUNT_BIG"}
+
+# The days of the years 1 to 9999.
+_MAX_DAYS = 3_652_059
 
 
 class CountsRefused(ValueError):
@@ -80,10 +91,19 @@ def from_databases(spark: SparkSession, databases: Mapping[str, Database]) -> Fe
     return read
 
 
-def read_database_counts(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """A SQL count table. Filters on the result run in the database."""
-    time_column = _count_columns(spark, database, table)["start_time"]
-    return conform_counts(_read_in_ranges(spark, database, _quoted(table), time_column))
+def raw_database_counts(
+    spark: SparkSession, database: Database, table: str, renamed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A SQL count table with its own columns. Filters on the result run in the database."""
+    found = _read(spark, database, _quoted(table)).columns
+    return _read_in_ranges(spark, database, _quoted(table), count_spellings(found, renamed, table)["start_time"])
+
+
+def read_database_counts(
+    spark: SparkSession, database: Database, table: str, renamed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A SQL count table under our column names."""
+    return conform_counts(raw_database_counts(spark, database, table, renamed), renamed)
 
 
 def create_count_table(spark: SparkSession, database: Database, table: str) -> None:
@@ -110,7 +130,7 @@ def write_database_counts(counts: DataFrame, database: Database, table: str, rep
         raise CountsRefused(f"{measured['misfits']} rows have a name that is too long or a count beyond 32 bits")
 
     create_count_table(spark, database, table)
-    spelled = _count_columns(spark, database, table)
+    spelled = count_spellings(_read(spark, database, _quoted(table)).columns, what=table)
     target_columns = ", ".join(_quoted(spelled[name]) for name in VALUE_COLUMNS)
     staging = f"staging_{uuid.uuid4().hex}"
     with _transaction(spark, database) as connection:
@@ -140,21 +160,44 @@ def _read(spark: SparkSession, database: Database, table: str, predicates: list[
 
 
 def _read_in_ranges(spark: SparkSession, database: Database, table: str, time_column: str) -> DataFrame:
-    """Read a table over several connections, each taking an equal range of its times."""
-    time = _quoted(time_column)
-    extremes = _read(spark, database, f"(SELECT MIN({time}) AS earliest, MAX({time}) AS latest FROM {table}) span")
-    earliest, latest = extremes.first()
-    if database.connections < 2 or earliest == latest or isinstance(earliest, str):
-        return _read(spark, database, table)
-    step = (latest - earliest) / database.connections
-    cuts = [f"{{ts '{(earliest + n * step).isoformat(' ', 'seconds')}'}}" for n in range(1, database.connections)]
+    """Read a table over several connections, each taking a range of times with about as many rows as the others.
+
+    The database counts its rows per day, so a stray time far from the rest unbalances nothing. Times kept as text
+    are cut between their ISO dates.
+    """
+    whole, time = _read(spark, database, table), _quoted(time_column)
+    if database.connections < 2:
+        return whole
+    as_text = isinstance(whole.schema[time_column].dataType, StringType)
+    day = f"{{fn SUBSTRING({time}, 1, 10)}}" if as_text else f"CAST({time} AS DATE)"
+    counted = (
+        f"(SELECT MIN(seen) AS earliest, MAX(seen) AS latest, {_types(database)['count']}(*) AS held "
+        f"FROM (SELECT {time} AS seen, {day} AS seen_on FROM {table} WHERE {time} IS NOT NULL) timed "
+        "GROUP BY seen_on) days"
+    )
+    days = _read(spark, database, counted).toDF("earliest", "latest", "held")
+    if as_text:
+        days = days.where(F.col("earliest").rlike(r"^\d{4}-\d\d-\d\d"))
+    cuts = _equal_row_cuts(sorted(collect_bounded(days, _MAX_DAYS, "days")), database.connections)
+    if not cuts:
+        return whole
     between = [f"{time} >= {low} AND {time} < {high}" for low, high in zip(cuts, cuts[1:])]
     return _read(spark, database, table, [f"({time} < {cuts[0]} OR {time} IS NULL)", *between, f"{time} >= {cuts[-1]}"])
 
 
-def _count_columns(spark: SparkSession, database: Database, table: str) -> dict[str, str]:
-    found = _read(spark, database, _quoted(table)).columns
-    return match_columns(found, VALUE_COLUMNS, ("start_time", "vehicle_count"), COUNT_ALIASES, f"table {table}")
+def _equal_row_cuts(days: Sequence[Row], ranges: int) -> list[str]:
+    """SQL literals that cut the days' rows into equal ranges, taking a day's rows to be evenly spread."""
+    ends, cuts = list(accumulate(day.held for day in days)), set()
+    for number in range(1, ranges if days else 0):
+        rows_before = ends[-1] * number / ranges
+        place = bisect_right(ends, rows_before)
+        earliest, latest, held = days[place]
+        if isinstance(earliest, str):
+            cuts.add(f"'{earliest[:10]}'")
+        else:
+            cut = datetime.fromisoformat(str(latest - (latest - earliest) * ((ends[place] - rows_before) / held)))
+            cuts.add(f"{{ts '{cut.isoformat(' ', 'seconds')}'}}")
+    return sorted(cuts)
 
 
 def _create(connection: Any, database: Database, table: str, id_column: str) -> None:

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from lanetally.models.forecasters import CONTEXT_LENGTH, LinearForecaster
 from lanetally.models.lstm import LstmCheckpoint
-from lanetally.models.transformer import SHAPES, PatchTransformer
+from lanetally.models.transformer import PatchTransformer, tensor_shapes
 from lanetally.models.weights import load_weights, stored_form
 from lanetally.runtime import collect_bounded, small_frame
-from lanetally.sources.store import VersionedTable, Warehouse
+from lanetally.sources.store import StoredTable, Warehouse
 
 STATE_SCHEMA = "state_dict array<struct<tensor_name string, shape array<int>, weights array<float>>>"
 CHECKPOINT_SCHEMA = f"checkpoint_name string, seq_len int, hidden_size int, num_layers int, {STATE_SCHEMA}"
 FORECASTER_SCHEMA = (
     "model_name string, quantile_level double, intercept double, lag_weights array<double>, spike_factor double"
 )
+TRANSFORMER_SCHEMA = (
+    "model_name string, context_length int, patch_size int, hidden_size int, num_heads int, num_layers int, "
+    f"quantile_levels array<double>, {STATE_SCHEMA}"
+)
 MAX_FORECASTER_ROWS = 10_000
 
 
@@ -41,8 +45,7 @@ def median_forecasters(models: DataFrame) -> dict[str, LinearForecaster]:
     """Each model at its quantile level nearest 0.5, the lower on ties, with at most 256 lags."""
     shortened = models.withColumn("lag_weights", F.slice("lag_weights", 1, CONTEXT_LENGTH))
     rows = collect_bounded(shortened, MAX_FORECASTER_ROWS, "rows of forecast models")
-    # In binary floating point 0.7 is nearer to 0.5 than 0.3 is; as decimals they tie.
-    rows.sort(key=lambda row: (row.model_name, round(abs(row.quantile_level - 0.5), 12), row.quantile_level))
+    rows.sort(key=lambda row: (row.model_name, _from_median(row.quantile_level)))
     nearest = (next(levels) for _, levels in groupby(rows, key=lambda row: row.model_name))
     return {
         row.model_name: LinearForecaster(row.intercept, tuple(row.lag_weights), row.quantile_level, row.spike_factor)
@@ -58,10 +61,16 @@ def read_forecaster(spark: SparkSession, folder: str, name: str) -> LinearForeca
     return found[name]
 
 
-def pick_transformer(table: DataFrame) -> PatchTransformer:
-    """Load and validate the one row of a transformer's table."""
-    (row,) = collect_bounded(table, 1, "transformer")
-    return PatchTransformer(load_weights(row.state_dict, SHAPES))
+def read_transformer(spark: SparkSession, folder: str, name: str) -> PatchTransformer:
+    """Load and validate the named transformer, set to its level nearest the median and at most 256 buckets."""
+    models = _model_table(spark, folder, "transformer_models", TRANSFORMER_SCHEMA)
+    rows = collect_bounded(models.where(F.col("model_name") == name), 1, f"transformer named {name!r}")
+    if not rows:
+        raise LookupError(f"there is no transformer named {name!r}")
+    _, longest, patch_size, width, heads, layers, levels, state = rows[0]
+    weights = load_weights(state, tensor_shapes(longest // patch_size, patch_size, width, layers, len(levels)))
+    context_length = min(longest, CONTEXT_LENGTH) // patch_size * patch_size
+    return PatchTransformer(weights, heads, layers, levels.index(min(levels, key=_from_median)), context_length)
 
 
 def store_checkpoint(warehouse: Warehouse, name: str, checkpoint: LstmCheckpoint) -> DataFrame:
@@ -77,11 +86,13 @@ def store_forecaster(warehouse: Warehouse, name: str, model: LinearForecaster) -
     return _store_model(warehouse.table("forecast_models", FORECASTER_SCHEMA), row)
 
 
-def transformer_row(spark: SparkSession, model: PatchTransformer) -> DataFrame:
-    return small_frame(spark, [(stored_form(model.weights),)], STATE_SCHEMA)
+def _from_median(level: float) -> tuple[float, float]:
+    """Sorts quantile levels by their distance from 0.5, the lower first on ties."""
+    # In binary floating point 0.7 is nearer to 0.5 than 0.3 is; as decimals they tie.
+    return round(abs(level - 0.5), 12), level
 
 
-def _store_model(table: VersionedTable, row: tuple) -> DataFrame:
+def _store_model(table: StoredTable, row: tuple) -> DataFrame:
     stored = table.read()
     same_name = F.col(stored.columns[0]) == row[0]
     table.replace(stored.where(~same_name).union(small_frame(table.spark, [row], stored.schema)))

@@ -1,19 +1,22 @@
-"""Parquet tables whose changes become visible all at once.
+"""Plain Parquet tables that a stopped job leaves neither short nor doubled.
 
-Spark's own overwrite deletes before it writes, and its append can stop halfway, so a stopped load would
-lose or double counts. Here every change is an ordinary Spark write into a new folder, followed by one
-small version file that lists the folders now making up the table. The same file carries *marks*, such as
-the last loaded day, so progress is recorded together with the data. Nothing is ever deleted.
+Spark's own overwrite deletes before it writes, and its append can stop halfway. Here rows are first written to a
+hidden folder. One small file then commits the change, together with *marks* such as the last loaded day, and the
+folder is renamed into the table. If a job stops among the renames, whoever opens the table next completes them.
+
+``spark.read.parquet`` reads these tables as they are. Nothing is ever deleted: replaced folders are kept under
+``_replaced`` in the table's folder.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,38 +29,49 @@ from lanetally.sources.files import Files
 
 log = logging.getLogger(__name__)
 
+# The partition columns: a row's day or hour if the table is split by time, and the load that brought it.
+DAY, HOUR, LOAD = "stored_day", "stored_hour", "stored_load"
 # Rows without a time are stored under the name that Spark gives a null partition.
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-MIXED_DAYS = "mixed"
-LAST_ID = "last_id"
-MAX_LINKED_FILES = 10_000
-
-_DAY_COLUMN = "stored_day"
+NO_TIME = "__HIVE_DEFAULT_PARTITION__"
+# Marks that tables keep themselves: the highest id given out, and the last commit that took rows away.
+LAST_ID, LAST_REWRITE = "last_id", "last_rewrite"
 
 Marks = Mapping[str, Any]
 
 
-def day_key(time: str) -> Column:
-    """The day a row is stored under: its ISO date, or ``NO_DAY``."""
-    return F.coalesce(F.to_date(time).cast("string"), F.lit(NO_DAY))
+class Split(NamedTuple):
+    """A table's partitioning: by the ``DAY`` or ``HOUR`` of a ``time`` column."""
+
+    unit: str
+    time: str
+
+    def period(self) -> Column:
+        """The name of a row's partition, such as ``2024-03-31`` or ``2024-03-31T05``."""
+        day = F.to_date(self.time).cast("string")
+        name = day if self.unit == DAY else F.concat(day, F.format_string("T%02d", F.hour(self.time)))
+        return F.coalesce(name, F.lit(NO_TIME))
+
+
+def by_day(time: str) -> Split:
+    return Split(DAY, time)
+
+
+def by_hour(time: str) -> Split:
+    return Split(HOUR, time)
 
 
 def write_files(
-    rows: DataFrame,
-    folder: str,
-    by_day_of: str | None = None,
-    first_id: int | None = None,
-    split_by: Sequence[str] = (),
+    rows: DataFrame, folder: str, split: Split | None = None, first_id: int | None = None, apart: Sequence[str] = ()
 ) -> tuple[int, int | None]:
     """Write ``rows`` into a new folder and return their number and, if ids are given out, the highest.
 
     With ``first_id``, rows whose ``id`` is null get unique, though not consecutive, ids from there on.
     They are numbered after the last shuffle, so a retried task cannot repeat another task's ids.
     """
-    layout = list(split_by)
-    if by_day_of:
-        layout.append(_DAY_COLUMN)
-        rows = rows.withColumn(_DAY_COLUMN, F.to_date(by_day_of))
+    layout = list(apart)
+    if split:
+        layout.append(split.unit)
+        rows = rows.withColumn(split.unit, split.period())
     if layout:
         rows = rows.hint("rebalance", *layout)
     measures = [F.count("*").alias("rows")]
@@ -71,22 +85,23 @@ def write_files(
 
 
 @dataclass(frozen=True)
-class Version:
-    """What one version file says: all of the table's folders by day, and which of them this commit wrote."""
+class _Commit:
+    """One change: the places in the table that it ``empties``, and those that it ``fills`` from written folders."""
 
     number: int = 0
+    loads: int = 0
     schema: dict | None = None
-    by_day_of: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    written: list[tuple[str, str]] = field(default_factory=list)
+    split: Sequence[str] | None = None
+    empties: list[str] = field(default_factory=list)
+    fills: dict[str, str] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
 
-class VersionedTable:
+class StoredTable:
     """A table with one writer at a time. It is created by its first commit.
 
-    ``by_day_of`` names the time column to store it by. With ``assign_ids``, new rows get an ``id`` above
-    all earlier ones. The schema is the given one, or else that of the rows written.
+    With ``assign_ids``, new rows get an ``id`` above all earlier ones. The schema is the given one, or else that of
+    the rows written.
     """
 
     def __init__(
@@ -94,7 +109,7 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         schema: str | StructType | None = None,
-        by_day_of: str | None = None,
+        split: Split | None = None,
         assign_ids: bool = False,
     ):
         self.spark = spark
@@ -102,60 +117,41 @@ class VersionedTable:
         self.path = self._files.root
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._assign_ids = assign_ids
-        latest = self._latest_number()
-        self._current = self._version(latest) if latest else Version(by_day_of=by_day_of)
+        self._last = self._read_last_commit() or _Commit(split=split)
+        self.split = Split(*self._last.split) if self._last.split else None
+        self._complete()
 
     @property
     def version(self) -> int:
         """The number of commits so far; 0 if the table does not exist yet."""
-        return self._current.number
+        return self._last.number
 
     @property
     def marks(self) -> Marks:
-        return self._current.marks
+        return self._last.marks
 
     @property
-    def by_day_of(self) -> str | None:
-        return self._current.by_day_of
-
-    def days(self, first: str | None = None, last: str | None = None) -> list[str]:
-        """The stored days, as ISO dates, within optional inclusive bounds."""
-        dated = sorted(self._current.folders.keys() - {NO_DAY, MIXED_DAYS})
-        return [day for day in dated if (first or day) <= day <= (last or day)]
-
-    def read(self, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The table's rows, optionally only those of some days or as of an earlier version."""
-        state = self._version(version) if version else self._current
-        wanted = state.folders.keys() if days is None else state.folders.keys() & {*days, MIXED_DAYS}
-        rows = self._scan([folder for day in sorted(wanted) for folder in state.folders[day]], state)
-        if days is not None and MIXED_DAYS in wanted:
-            rows = rows.where(day_key(state.by_day_of).isin(list(days)))
-        return rows
-
-    def read_span(self, first: str | None, last: str | None) -> DataFrame:
-        """At least the rows of the days within optional inclusive bounds; linked files are not narrowed down."""
-        days = [*self.days(first, last), MIXED_DAYS]
-        return self._scan([folder for day in days for folder in self._current.folders.get(day, [])], self._current)
+    def schema(self) -> StructType:
+        if not (self._last.schema or self._declared):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return StructType.fromJson(self._last.schema) if self._last.schema else self._declared
 
-    def read_last_written(self) -> DataFrame:
-        """The rows that the latest commit wrote."""
-        return self._scan([folder for _, folder in self._current.written], self._current)
+    def periods(self, first: str | None = None, last: str | None = None) -> list[str]:
+        """The stored days or hours within optional inclusive bounds."""
+        names = (place.partition("=")[2] for place in self._places(self.path, self.split.unit))
+        return [name for name in names if name != NO_TIME and (first or name) <= name <= (last or name)]
 
-    def days_last_written(self) -> list[str]:
-        """The days that the latest commit wrote."""
-        return sorted({day for day, _ in self._current.written})
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, optionally only those of some days or hours."""
+        return self._scan(self._partitions(periods) if periods is not None else [""] * bool(self._last.loads))
 
-    def superseded_folders(self) -> list[str]:
-        """The folders written for this table that only its older versions still need."""
-        written = {folder for number in range(self.version) for _, folder in self._version(number + 1).written}
-        return sorted(written.difference(*self._current.folders.values()))
+    def read_last_written(self) -> DataFrame:
+        """The rows that the latest commit wrote."""
+        return self._scan(self._last.fills)
 
     def next_id(self) -> int:
         """An id above every one the table has held."""
-        last = self.marks.get(LAST_ID)
-        if last is None and self._current.folders:
-            last = self.read().agg(F.max("id")).first()[0]
-        return (last or 0) + 1
+        return self.marks.get(LAST_ID, 0) + 1
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add ``rows`` and return their number."""
@@ -163,120 +159,114 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._write(rows, list(self._current.folders), marks)
-
-    def replace_days(self, rows: DataFrame, days: Collection[str], marks: Marks | None = None) -> int:
-        """Drop the given days and add ``rows``. The files of other days are neither read nor rewritten."""
-        if self._current.by_day_of is None:
-            raise ValueError(f"{self.path} is not stored by day")
-        if MIXED_DAYS in self._current.folders:
-            self.replace(self.read())
-        return self._write(rows, days, marks)
-
-    def link(self, path: str) -> bool:
-        """Add the Parquet files now at ``path`` to the table without moving a byte; they are only ever read.
-
-        Returns false, changing nothing, if there are none or too many to list, or if folder names hold values.
-        """
-        files = Files(self.spark, path)
-        names = [name for name in files.names(path) if "=" in name or not name.startswith((".", "_"))]
-        if not 0 < len(names) <= MAX_LINKED_FILES or any("=" in name for name in names):
-            return False
-        linked = [files.root] if files.is_file(path) else [f"{files.root}/{name}" for name in names]
-        self._commit([], (), {LAST_ID: None}, linked=linked)
-        return True
+        return self._write(rows, None, marks)
+
+    def replace_periods(self, rows: DataFrame, periods: Collection[str], marks: Marks | None = None) -> int:
+        """Empty the given days or hours and add ``rows``. The other files are neither read nor rewritten."""
+        return self._write(rows, periods, marks)
 
     def publish(self, folders: Sequence[str], marks: Marks | None = None, replacing: bool = False) -> None:
         """Commit folders made by ``write_files``, in addition to or in place of the present rows."""
-        added = [entry for folder in folders for entry in self._day_folders(folder)]
-        self._commit(added, list(self._current.folders) if replacing else (), marks)
+        self._commit(folders, None if replacing else (), marks or {}, self._declared)
 
-    def _scan(self, folders: Sequence[str], state: Version) -> DataFrame:
-        schema = StructType.fromJson(state.schema) if state.schema else self._declared
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+    def _scan(self, places: Collection[str]) -> DataFrame:
+        if not places:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{place}" for place in places))
 
-    def _write(self, rows: DataFrame, dropped_days: Collection[str], marks: Marks | None) -> int:
+    def _write(self, rows: DataFrame, emptied: Collection[str] | None, marks: Marks | None) -> int:
         if self._declared is not None:
             rows = conform(rows, self._declared)
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        folder = f"{self.path}/_incoming/{uuid.uuid4().hex}"
         first_id = self.next_id() if self._assign_ids else None
-        written, last_id = write_files(rows, folder, self._current.by_day_of, first_id)
+        written, last_id = write_files(rows, folder, self.split, first_id)
         id_mark = {} if last_id is None else {LAST_ID: max(last_id, first_id - 1)}
-        added = self._day_folders(folder) if written else []
-        self._commit(added, dropped_days, {**(marks or {}), **id_mark}, rows.schema)
+        self._commit([folder] if written else [], emptied, {**(marks or {}), **id_mark}, rows.schema)
         return written
 
-    def _day_folders(self, folder: str) -> list[tuple[str, str]]:
-        if self._current.by_day_of is None:
-            return [(MIXED_DAYS, folder)]
-        prefix = f"{_DAY_COLUMN}="
-        names = [name for name in self._files.names(folder) if name.startswith(prefix)]
-        return [(name.removeprefix(prefix), f"{folder}/{name}") for name in names]
-
     def _commit(
-        self,
-        added: Sequence[tuple[str, str]],
-        dropped_days: Collection[str],
-        marks: Marks | None,
-        schema: StructType | None = None,
-        linked: Sequence[str] = (),
+        self, folders: Sequence[str], emptied: Collection[str] | None, marks: Marks, schema: StructType | None
     ) -> None:
-        folders = {day: list(paths) for day, paths in self._current.folders.items() if day not in dropped_days}
-        for day, folder in [*added, *((MIXED_DAYS, file) for file in linked)]:
-            folders.setdefault(day, []).append(folder)
-        schema = self._declared or schema
-        state = replace(
-            self._current,
-            number=self.version + 1,
-            schema=schema.toNullable().jsonValue() if schema else self._current.schema,
-            folders=folders,
-            written=list(added),
-            marks={**self.marks, **(marks or {})},
+        """``emptied`` names the periods whose rows go; ``None`` means all rows."""
+        if not self.version and self._files.holds_data(self.path):
+            raise FileExistsError(f"{self.path} holds files that were not stored by this library")
+        number, fills = self.version + 1, {}
+        for load, folder in enumerate(folders, start=self._last.loads + 1):
+            for partition in self._partitions(None, folder):
+                fills[f"{partition}{LOAD}={load}"] = f"{folder}/{partition}"
+        partitions = self._partitions(emptied) if emptied is None or emptied else []
+        empties = [part + load for part in partitions for load in self._places(f"{self.path}/{part}", LOAD)]
+        commit = _Commit(
+            number,
+            self._last.loads + len(folders),
+            schema.toNullable().jsonValue() if schema else self._last.schema,
+            self.split,
+            empties,
+            fills,
+            {**self.marks, **marks, **({LAST_REWRITE: number} if empties else {})},
         )
-        self._files.create_text(self._version_file(state.number), json.dumps(asdict(state), indent=1))
-        self._current = state
-        log.info("committed version %d of %s", state.number, self.path)
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
-
-    def _version(self, number: int) -> Version:
-        return Version(**json.loads(self._files.read_text(self._version_file(number))))
-
-    def _latest_number(self) -> int:
-        """Versions have no holes, so a few probes find the last without listing a stream's thousands."""
-        latest, stride = 0, 1
+        self._files.create_text(self._commit_file(number), json.dumps(asdict(commit), indent=1))
+        self._last = commit
+        self._complete()
+        log.info("committed change %d of %s", number, self.path)
+
+    def _complete(self) -> None:
+        """Make the last commit's renames. No place is ever used twice, so making them again does no harm."""
+        moves = [(f"{self.path}/{place}", f"{self.path}/_replaced/{place}") for place in self._last.empties]
+        moves += [(folder, f"{self.path}/{place}") for place, folder in self._last.fills.items()]
+        if moves and not self._files.exists(moves[-1][1]):
+            for source, target in moves:
+                self._files.move_once(source, target)
+
+    def _partitions(self, periods: Collection[str] | None, folder: str | None = None) -> list[str]:
+        """The partition folders of some or all periods that exist, relative and with a closing slash."""
+        if self.split is None:
+            if periods is not None:
+                raise ValueError(f"{self.path} is not split by time")
+            return [""]
+        places = self._places(folder or self.path, self.split.unit)
+        return [f"{place}/" for place in places if periods is None or place.partition("=")[2] in periods]
+
+    def _places(self, folder: str, column: str) -> list[str]:
+        return [name for name in self._files.names(folder) if name.startswith(f"{column}=")]
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
+    def _read_last_commit(self) -> _Commit | None:
+        """Commit numbers have no holes, so a few probes find the last without listing a stream's thousands."""
+        last, stride = 0, 1
         while stride:
-            if self._files.exists(self._version_file(latest + stride)):
-                latest, stride = latest + stride, stride * 2
+            if self._files.exists(self._commit_file(last + stride)):
+                last, stride = last + stride, stride * 2
             else:
                 stride //= 2
-        return latest
+        return _Commit(**json.loads(self._files.read_text(self._commit_file(last)))) if last else None
 
 
 class Warehouse:
-    """A folder of versioned tables. Without ``folder``, a new one under ``spark.checkpoint.dir`` is used."""
+    """A folder of stored tables, laid out like a data folder. By default a new one under ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = Files(spark, str(folder or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}")).root
 
     def path(self, name: str) -> str:
-        """Where ``name`` lives. Names can come from data, so they are escaped and cannot leave the folder."""
-        return f"{self.folder}/{quote(name, safe='').replace('.', '%2E')}"
+        """Where ``name`` lives. Names can come from data, so they are escaped: none leaves the folder or is hidden."""
+        return f"{self.folder}/" + re.sub("^_", "%5F", quote(name, safe="").replace(".", "%2E"))
 
     def new_load_folder(self) -> str:
-        """An unused folder for one write that several tables will share. No table name maps to its parent."""
-        return f"{self.folder}/shared.loads/{uuid.uuid4().hex}"
+        """An unused folder for one write that several commits will share."""
+        return f"{self.folder}/_incoming/{uuid.uuid4().hex}"
+
+    def parts(self, folder: str, column: str) -> list[str]:
+        """The values of ``column`` that a write into a load folder kept apart, in order."""
+        names = Files(self.spark, folder).names(folder)
+        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
-    def table(
-        self, name: str, schema: str | StructType | None = None, by_day_of: str | None = None
-    ) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(name), schema, by_day_of)
+    def table(self, name: str, schema: str | StructType | None = None, split: Split | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path(name)}.parquet", schema, split)
 
     def save(self, name: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Store ``rows`` as the new content of a table and return them as stored."""

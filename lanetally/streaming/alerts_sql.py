@@ -1,7 +1,7 @@
 """What the alert streams' tables hold once all rows have arrived, in DuckDB SQL."""
 
 from lanetally.plans.seasonal_sql import earlier_pattern
-from lanetally.plans.shared_sql import BASE_ERRORS, BEFORE_CUTOFF, regular
+from lanetally.plans.shared_sql import BASE_ERRORS, BEFORE_CUTOFF, READINGS, regular, seasonal
 
 SEASONAL_ALERTS = f"""WITH {earlier_pattern("category")}, {regular("category", f"NOT {BEFORE_CUTOFF}")}
 SELECT r.grp AS category, bucket_start, total_count, expected_count, fence
@@ -15,3 +15,17 @@ FORECAST_ALERTS = f"""WITH earlier AS (
 SELECT grp AS category, bucket_start, total_count, anomaly_score, threshold
 FROM errors JOIN earlier ON threshold > 0 AND anomaly_score >= threshold - 1e-9
 WHERE bucket_start >= TIMESTAMP '2024-03-25'"""
+
+_GO_LIVE = "TIMESTAMP '2024-04-04'"
+
+ALERTS_ON_FEEDS = f"""WITH {READINGS},
+pattern AS (
+    WITH {regular("category", f"received_at < {_GO_LIVE} AND start_time < {_GO_LIVE}", table="readings")}, {seasonal()}
+    SELECT DISTINCT grp, bucket_start::TIME AS clock, expected_count, fence FROM seasonal),
+live AS (
+    SELECT direction, category, start_time, vehicle_count FROM readings WHERE start_time >= {_GO_LIVE}
+    UNION ALL SELECT NULL, category, {_GO_LIVE}, 0 FROM readings WHERE start_time >= {_GO_LIVE}),
+{regular("category", table="live")}
+SELECT r.grp AS category, bucket_start, total_count, expected_count, fence
+FROM regular r JOIN pattern p ON p.grp = r.grp AND clock = bucket_start::TIME
+WHERE abs(total_count - expected_count) > fence + 1e-9"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,39 +12,65 @@ from lanetally.functions.clock import STEP_MINUTES, floor_time, minutes, slot_of
 from lanetally.functions.labels import device_identity
 from lanetally.operators.intervals import with_run_start
 from lanetally.operators.lookup import Lookup
+from lanetally.operators.merging import COMBINED_BY, combined
 from lanetally.operators.profile import totals_by
 from lanetally.operators.rollup import feed_readings, gate_readings, is_placeable, roll_up, unusable_counts
-from lanetally.runtime import concurrently, materialize_measuring
+from lanetally.plans.preparation import CountOptions
+from lanetally.runtime import concurrently
 from lanetally.sources.columns import ddl
-from lanetally.sources.counts import GRAIN, STORED_COLUMNS, VALUE_COLUMNS
+from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, VALUE_COLUMNS, count_table
 from lanetally.sources.feeds import GATE, LAYOUTS, OD, Feeds
-from lanetally.sources.store import Warehouse, day_key
-from lanetally.streaming.runner import Batch, Flow, count_stream, feed_stream, run_flows
+from lanetally.sources.store import StoredTable, Warehouse, by_day, by_hour
+from lanetally.streaming.runner import Batch, Flow, count_flow, feed_stream, run_flows
 
+STREAMED_COUNTS = "streamed_counts"
 SESSION_SCHEMA = "device_id string, first_crossing timestamp_ntz, last_crossing timestamp_ntz, crossings bigint"
 PUNCTUALITY_SCHEMA = (
     "source_name string, category string, bucket_start timestamp_ntz, on_time_count bigint, late_count bigint"
 )
 RANKING_SCHEMA = "date date, direction_rank int, direction string, total_count bigint"
 
+_COUNT_MEASURES = {"id": "min", "vehicle_count": "sum"}
+_SESSION_MEASURES = {"first_crossing": "min", "last_crossing": "max", "crossings": "sum"}
+_PAUSE_MINUTES = "pause_minutes"
+
+
+def counting_flows(
+    warehouse: Warehouse, name: str, counts: StoredTable, feeds: Feeds, then: Callable[[Batch], None] | None = None
+) -> list[Flow]:
+    """Flows that append the feed streams' counts to a count table, and their unusable rows to a table beside it.
+
+    ``then`` gets each batch's counts once they are stored.
+    """
+    quarantine = warehouse.table(f"{name}_unusable", ddl(OD.columns))
+
+    def apply(batch: Batch) -> None:
+        batch.append(counts, roll_up(batch.rows), {COMBINED_BY: _COUNT_MEASURES})
+        if then:
+            then(Batch(counts.read_last_written(), batch.number))
+
+    return [
+        Flow(name, feed_readings(feeds), apply),
+        Flow(f"{name}_unusable", unusable_counts(feeds.od), lambda batch: batch.append(quarantine, batch.rows)),
+    ]
+
 
 def stream_feeds_to_count_table(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = STREAMED_COUNTS,
+    every: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each source's and feed's 15-minute counts current. A late row updates its bucket, however late."""
-    warehouse = Warehouse(spark, output_dir)
-    columns = ["source_name", "feed", *VALUE_COLUMNS]
-    keys = [name for name in columns if name != "vehicle_count"]
-    counts = warehouse.table("streamed_counts", _count_schema(columns), by_day_of="start_time")
-    quarantine = warehouse.table("streamed_unusable_counts", ddl(OD.columns))
-    feeds = Feeds(*(feed_stream(spark, data_dir, layout) for layout in LAYOUTS))
-    run_flows(
-        warehouse,
-        Flow("streamed_counts", feed_readings(feeds), lambda batch: batch.add_up(counts, roll_up(batch.rows), keys)),
-        Flow("streamed_unusable_counts", unusable_counts(feeds.od), lambda batch: batch.append(quarantine, batch.rows)),
-        every=every,
-    )
-    return counts.read()
+    """Keep each source's and feed's 15-minute counts current. A late row adds to its bucket, however late.
+
+    The stored table is a count table like any other, so detectors can read it and other streams follow it.
+    """
+    warehouse, feeds = Warehouse(spark, output_dir), Feeds(*(feed_stream(spark, data_dir, feed) for feed in LAYOUTS))
+    counts = count_table(warehouse, table)
+    run_flows(warehouse, *counting_flows(warehouse, table, counts, feeds), every=every)
+    return combined(counts.read().select("source_name", "feed", *VALUE_COLUMNS), _COUNT_MEASURES)
 
 
 def stream_gate_dedup_rollup(
@@ -49,27 +78,28 @@ def stream_gate_dedup_rollup(
 ) -> DataFrame:
     """Keep 15-minute gate counts current, counting a crossing once however often and late it is resent.
 
-    A resent crossing keeps its start, so only stored crossings of the same day and instant are compared.
+    A resent crossing keeps its start, so a batch opens only the stored hours in which its own crossings start.
     """
     warehouse = Warehouse(spark, output_dir)
     identity = {name: kind for name, kind in GATE.columns.items() if name != "received_at"}
-    seen = warehouse.table("distinct_crossings", ddl(identity), by_day_of=GATE.start)
-    counts = warehouse.table("distinct_gate_counts", _count_schema([*GRAIN, "vehicle_count"]), by_day_of="start_time")
+    seen = warehouse.table("distinct_crossings", ddl(identity), by_hour(GATE.start))
+    schema = ddl({name: COUNT_COLUMNS[name] for name in (*GRAIN, "vehicle_count")})
+    counts = warehouse.table("distinct_gate_counts", schema, by_day("start_time"))
 
     def apply(batch: Batch) -> None:
         if batch.is_due(seen):
             fresh = batch.rows.distinct()
-            if seen.days():
+            if seen.version:
                 starts = Lookup(batch.rows.select(GATE.start).distinct())
-                (days,) = starts.frame.agg(F.collect_set(day_key(GATE.start))).first()
-                fresh = fresh.subtract(starts.join(seen.read(days), [GATE.start], "left_semi"))
+                (hours,) = starts.frame.agg(F.collect_set(seen.split.period())).first()
+                fresh = fresh.subtract(starts.join(seen.read(hours), [GATE.start], "left_semi"))
             seen.append(fresh, batch.mark)
         crossings = seen.read_last_written().withColumn("received_at", F.lit(None))
-        batch.add_up(counts, roll_up(gate_readings(crossings), apart=[]).select(*GRAIN, "vehicle_count"), GRAIN)
+        batch.add_up(counts, roll_up(gate_readings(crossings), apart=[]), ["vehicle_count"])
 
     crossings = feed_stream(spark, data_dir, GATE).where(is_placeable(GATE)).select(*identity)
     run_flows(warehouse, Flow("distinct_gate_counts", crossings, apply), every=every)
-    return counts.read()
+    return combined(counts.read(), _COUNT_MEASURES)
 
 
 def stream_late_crossings(
@@ -85,9 +115,9 @@ def stream_late_crossings(
     Lateness is judged by when the source received a row, so it does not depend on when the stream runs.
     """
     warehouse = Warehouse(spark, output_dir)
-    counts = warehouse.table("punctual_counts", PUNCTUALITY_SCHEMA, by_day_of="bucket_start")
-    diverted = warehouse.table("late_crossings", ddl(GATE.columns), by_day_of=GATE.start)
-    keys = ["source_name", "category", "bucket_start"]
+    counts = warehouse.table("punctual_counts", PUNCTUALITY_SCHEMA, by_day("bucket_start"))
+    diverted = warehouse.table("late_crossings", ddl(GATE.columns), by_day(GATE.start))
+    keys, measures = ["source_name", "category", "bucket_start"], ["on_time_count", "late_count"]
     closing = F.col("bucket_start") + minutes(STEP_MINUTES + grace_minutes)
     late = F.coalesce(F.col("received_at") > closing, F.lit(False))
 
@@ -96,13 +126,13 @@ def stream_late_crossings(
             F.count_if(~late).alias("on_time_count"), F.count_if(late).alias("late_count")
         )
         concurrently(
-            spark, lambda: batch.add_up(counts, tally, keys), lambda: batch.append(diverted, batch.rows.where(late))
+            spark, lambda: batch.add_up(counts, tally, measures), lambda: batch.append(diverted, batch.rows.where(late))
         )
 
     crossings = feed_stream(spark, data_dir, GATE).where(is_placeable(GATE))
     crossings = crossings.withColumn("bucket_start", floor_time(GATE.start))
     run_flows(warehouse, Flow("punctual_counts", crossings, apply), every=every)
-    return counts.read()
+    return combined(counts.read(), dict.fromkeys(measures, "sum"))
 
 
 def stream_device_sessions(
@@ -116,29 +146,15 @@ def stream_device_sessions(
     """Keep each device's spells of activity current. A pause ends one; a late crossing can unite two.
 
     Crossings are first reduced to one fragment per step shorter than the pause, which cannot hold a break.
-    Sessions are stored by the day they end, so those that ended before a batch's reach are left alone.
+    A batch appends the sessions that its own crossings form, and those that meet are united on reading.
     """
     warehouse = Warehouse(spark, output_dir)
-    sessions = warehouse.table("device_sessions", SESSION_SCHEMA, by_day_of="last_crossing")
-    pause = minutes(pause_minutes)
+    sessions = warehouse.table("device_sessions", SESSION_SCHEMA)
     step = slot_of("first_crossing", STEP_MINUTES if pause_minutes >= STEP_MINUTES else 1)
-    extent = [
-        F.min("first_crossing").alias("first_crossing"),
-        F.max("last_crossing").alias("last_crossing"),
-        F.sum("crossings").alias("crossings"),
-    ]
 
     def apply(batch: Batch) -> None:
-        if not batch.is_due(sessions):
-            return
-        fragments = batch.rows.groupBy("device_id", step.alias("step")).agg(*extent).drop("step")
-        days = sessions.days()
-        if days:
-            fragments, measured = materialize_measuring(fragments, reach=F.to_date(F.min("first_crossing") - pause))
-            days = sessions.days(first=measured["reach"].isoformat()) if measured["reach"] else []
-        pieces = fragments.unionByName(sessions.read(days))
-        united = with_run_start(pieces, "device_id", "first_crossing", "last_crossing", pause)
-        sessions.replace_days(united.groupBy("device_id", "run_start").agg(*extent), days, batch.mark)
+        fragments = combined(batch.rows.withColumn("step", step), _SESSION_MEASURES).drop("step")
+        batch.append(sessions, _united(fragments, pause_minutes), {_PAUSE_MINUTES: pause_minutes})
 
     start = F.col(GATE.start)
     timed = feed_stream(spark, data_dir, GATE).where(start.isNotNull())
@@ -149,29 +165,56 @@ def stream_device_sessions(
         F.lit(1).alias("crossings"),
     )
     run_flows(warehouse, Flow("device_sessions", crossings, apply), every=every)
-    return sessions.read()
+    return _united(sessions.read(), pause_minutes)
 
 
 def stream_top_directions(
-    spark: SparkSession, data_dir: str, *, directions: int = 10, every: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    directions: int = 10,
+    every: str | None = None,
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Keep each day's busiest directions current. All totals are kept, as a late row can promote any direction."""
     warehouse = Warehouse(spark, output_dir)
-    totals = warehouse.table("daily_direction_totals", by_day_of="date")
-    ranking = warehouse.table("daily_top_directions", RANKING_SCHEMA)
+    totals = warehouse.table("daily_direction_totals", split=by_day("date"))
+    ranking = warehouse.table("daily_top_directions", RANKING_SCHEMA, by_day("date"))
     rank = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("total_count"), "direction"))
 
     def apply(batch: Batch) -> None:
-        batch.add_up(totals, totals_by(batch.rows, "date", "direction"), keys=["date", "direction"])
+        rows = batch.rows.withColumn("date", F.to_date("start_time"))
+        batch.add_up(totals, totals_by(rows, "date", "direction"), ["total_count"])
         if batch.is_due(ranking):
-            days = totals.days_last_written()
-            fresh = totals.read(days).withColumn("direction_rank", rank).where(F.col("direction_rank") <= directions)
-            ranking.replace(ranking.read().where(~day_key("date").isin(days)).unionByName(fresh), batch.mark)
+            (days,) = totals.read_last_written().agg(F.collect_set(totals.split.period())).first()
+            ranked = combined(totals.read(days), totals.marks[COMBINED_BY]).withColumn("direction_rank", rank)
+            ranking.replace_periods(ranked.where(F.col("direction_rank") <= directions), days, batch.mark)
 
-    rows = count_stream(spark, data_dir).select(F.to_date("start_time").alias("date"), "direction", "vehicle_count")
-    run_flows(warehouse, Flow("daily_top_directions", rows, apply), every=every)
+    run_flows(warehouse, count_flow("daily_top_directions", warehouse, data_dir, apply, **options), every=every)
     return ranking.read()
 
 
-def _count_schema(columns: list[str]) -> str:
-    return ddl({name: STORED_COLUMNS[name] for name in columns})
+def fold_partial_results(
+    spark: SparkSession, data_dir: str, *, table: str = STREAMED_COUNTS, since: str | None = None
+) -> DataFrame:
+    """Merge what a stream or the daily load has appended to a table into one row per key, and return the table.
+
+    Here ``data_dir`` is that job's output folder, which is changed. Run it now and then, while that job is paused,
+    to keep files few; ``since`` limits it to the days from a date on. No total changes, but a stream that follows
+    the table has to start afresh.
+    """
+    stored = Warehouse(spark, data_dir).table(table)
+    if _PAUSE_MINUTES in stored.marks:
+        stored.replace(_united(stored.read(), stored.marks[_PAUSE_MINUTES]))
+    elif COMBINED_BY in stored.marks:
+        days = stored.periods(first=since)
+        stored.replace_periods(combined(stored.read(days), stored.marks[COMBINED_BY]), days)
+    else:
+        raise ValueError(f"{stored.path} is not a table of partial results")
+    return stored.read()
+
+
+def _united(pieces: DataFrame, pause_minutes: int) -> DataFrame:
+    runs = with_run_start(pieces, "device_id", "first_crossing", "last_crossing", minutes(pause_minutes))
+    return combined(runs, _SESSION_MEASURES).drop("run_start")

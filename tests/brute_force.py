@@ -41,6 +41,33 @@ def lstm_scores(checkpoint: LstmCheckpoint, rows: list[dict], group_by: str, ran
     return scores
 
 
+def transformer_forecasts(model: dict, history: np.ndarray) -> np.ndarray:
+    """All quantile levels of a row of ``transformer_models``, patch by patch and head by head."""
+    w = {tensor["tensor_name"]: np.reshape(tensor["weights"], tensor["shape"]) for tensor in model["state_dict"]}
+    if history.std() == 0:
+        return np.full(len(model["quantile_levels"]), history.mean())
+
+    def rms(state):
+        return state / np.sqrt(np.mean(state * state) + 1e-6)
+
+    patches = np.arcsinh((history - history.mean()) / history.std()).reshape(-1, model["patch_size"])
+    states = [w["embed.weight"] @ p + w["embed.bias"] + w["position"][age] for age, p in enumerate(patches[::-1])]
+    for layer in (f"layer{number}." for number in range(model["num_layers"])):
+        queries, keys, values = (
+            [np.split(w[layer + name] @ (rms(state) * w[layer + "norm1"]), model["num_heads"]) for state in states]
+            for name in ("query", "key", "value")
+        )
+        for patch, own_queries in enumerate(queries):
+            sums = []
+            for head, query in enumerate(own_queries):
+                odds = np.exp([query @ key[head] / np.sqrt(len(query)) for key in keys])
+                sums.append(np.average([value[head] for value in values], axis=0, weights=odds))
+            state = states[patch] + w[layer + "output"] @ np.concatenate(sums)
+            wide = np.maximum(0, w[layer + "up"] @ (rms(state) * w[layer + "norm2"]))
+            states[patch] = state + w[layer + "down"] @ wide
+    return history.mean() + history.std() * np.sinh(w["head.weight"] @ states[0] + w["head.bias"])
+
+
 def components(nodes, linked) -> list[set]:
     """Flood fill over all pairs."""
     remaining, found = set(nodes), []

@@ -18,7 +18,7 @@ def stop_at_commit(number: int, of_table: str = ""):
     create_text, lock, attempts, refused = Files.create_text, threading.Lock(), [], []
 
     def create_or_stop(files, path, text):
-        if f"{of_table}/versions/" in path:
+        if f"{of_table}.parquet/_commits/" in path:
             with lock:
                 attempts.append(path)
                 if len(attempts) >= number:

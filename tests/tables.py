@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lanetally.models.lstm import tensor_shapes
+from lanetally.models import lstm, transformer
 from lanetally.runtime import small_frame
 from lanetally.sources.columns import ddl
 from lanetally.sources.counts import COUNT_COLUMNS
@@ -43,6 +43,15 @@ SCHEMAS = {
         | dict.fromkeys(("seq_len", "hidden_size", "num_layers"), pa.int32())
         | {"state_dict": pa.list_(_TENSOR)}
     ),
+    "transformer_models": _schema(
+        {"model_name": "string"}
+        | dict.fromkeys(("context_length", "patch_size", "hidden_size", "num_heads", "num_layers"), pa.int32())
+        | {"quantile_levels": pa.list_(pa.float64()), "state_dict": pa.list_(_TENSOR)}
+    ),
+    "weather_observations": _schema(
+        {"device_id": "string", "observed_at": "timestamp_ntz"}
+        | dict.fromkeys(("rain_mm", "snow_cm", "wind_kmh", "visibility_m"), "double")
+    ),
 }
 
 
@@ -84,9 +93,12 @@ def movement(count, start=FEED_START, **other):
     return names | times | {"vehicle_count": count} | other
 
 
-def random_state(hidden_size, num_layers, seed=1):
-    generator = np.random.default_rng(seed)
-    shapes = tensor_shapes(hidden_size, num_layers)
+def random_state(hidden_size, num_layers):
+    return _random_tensors(lstm.tensor_shapes(hidden_size, num_layers))
+
+
+def _random_tensors(shapes):
+    generator = np.random.default_rng(1)
     return [(name, shape, generator.uniform(-0.7, 0.7, shape).ravel().tolist()) for name, shape in shapes.items()]
 
 
@@ -113,9 +125,23 @@ def awkward():
             ("short", 0.5, 0.0, [0.75, 0.25]),
         ],
         "lstm_checkpoints": [("standard", 12, 5, 2, random_state(5, 2)), ("compact", 6, 3, 1, random_state(3, 1))],
+        "transformer_models": [
+            ("standard", 24, 8, 4, 2, 2, [0.1, 0.4, 0.6], _random_tensors(transformer.tensor_shapes(3, 8, 4, 2, 3)))
+        ],
+        "weather_observations": _awkward_weather(chance),
     }
 
 
+def _awkward_weather(chance):
+    def reading(calm, limit):
+        return chance.choice([calm] * 8 + [limit, None, float("nan"), -999.0])
+
+    devices = ["cam", "cam", " cam:80\t", "None", None]
+    times = [None, *(MONDAY + timedelta(minutes=20 * step) for step in range(14 * 72))]
+    limits = [(2.4, 2.5), (0.0, 0.5), (20.0, 62.0), (1000.0, 0.0)]
+    return [(chance.choice(devices), chance.choice(times), *(reading(*pair) for pair in limits)) for _ in range(2000)]
+
+
 def _awkward_counts(chance):
     rows = []
     lanes = [("north", "car", "cam"), ("south", "car", "cam"), ("south", "van", "cam:80"), ("east", "van", "None")]
@@ -187,6 +213,7 @@ def _awkward_exports():
     times = ["2024-03-31 02:14:59.9999999", "2024-03-31T02:15:00", "2024-02-30 10:00:00", "2024-04-01 24:00:00", ""]
     times += ["2024-04-01 10:00:60", "2024-4-1 10:00:00", " 2024-04-01 10:00:00", "2024-04-01 10:00:00Z", "2024-04-01"]
     counts = ["2.7", "3.9", "-1.5", "007", "2,5", "n/a", "", "1e3", "+2", ".5", "5.", " 5", "٥", "NaN"]
+    counts += ["2.99999999999999999", "-0." + "9" * 40, "9007199254740993"]
     gate_lines = [f"car;{time};junk;; cam ;nan" for time in times] + ["", ";;;;;", "car;cut off", " "]
     od_lines = [f"A;;car;2024-04-01 10:00:00;;cam;{count}" for count in counts]
     good = "car;2024-04-01 10:00:00;;north;cam; 80"

@@ -15,7 +15,7 @@ from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.transformer import ChronosForecaster
 from lanetally.plans import reports, reports_sql, seasonal, shared_sql, training
 from lanetally.plans.preparation import prepared_counts
-from lanetally.sources.models import read_checkpoint
+from lanetally.sources.models import read_checkpoint, read_transformer
 from tests import brute_force, tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -138,6 +138,40 @@ def test_the_chronos_adapter_asks_for_one_median(monkeypatch):
     assert ChronosForecaster("some/model").predict(np.array([[1.0, 2.0], [3.0, 4.0]])).tolist() == [2, 4]
 
 
+@pytest.mark.parametrize(("name", "context_length"), [("standard", 256), ("compact", 128)])
+def test_supplied_transformers_follow_the_textbook(spark, sample_tables, name, context_length):
+    (model,) = run_sql(f"FROM transformer_models WHERE model_name = '{name}'", sample_tables).to_pylist()
+    median = np.abs(np.array(model["quantile_levels"]) - 0.5).round(9).argmin()
+    forecaster = read_transformer(spark, sample_tables, name)
+    contexts = np.random.default_rng(0).poisson(9, (70, context_length)) * (np.arange(70) != 3)[:, None] + 2.0
+    expected = [brute_force.transformer_forecasts(model, context)[median] for context in contexts]
+    assert forecaster.context_length == context_length and forecaster.predict(contexts) == pytest.approx(expected)
+
+
+def test_the_transformer_report_flags_the_largest_errors(spark, awkward_tables):
+    (model,) = run_sql("FROM transformer_models", awkward_tables).to_pylist()
+    series = f"WITH {shared_sql.regular('category')}, {shared_sql.HISTORIES} FROM histories WHERE pos > 24"
+    errors = {
+        (bucket["grp"], bucket["bucket_start"]): abs(
+            bucket["total_count"] - brute_force.transformer_forecasts(model, np.array(bucket["history"][-24:]))[1]
+        )
+        for bucket in run_sql(series, awkward_tables).to_pylist()
+    }
+    placed = run_sql(f"SELECT id, category, {shared_sql.floored('start_time')} FROM traffic_counts", awkward_tables)
+    scores = {id_: errors.get(tuple(bucket), 0) for id_, *bucket in map(dict.values, placed.to_pylist())}
+    threshold = np.quantile(list(errors.values()), 0.99)
+    found = dict(rows_of(reports.transformer_forecast_report(spark, awkward_tables), "id", "anomaly_score"))
+    assert found and found == pytest.approx({id_: score for id_, score in scores.items() if score >= threshold})
+
+
+def test_lstm_tasks_follow_the_number_of_rows(spark, awkward_tables, monkeypatch):
+    usual = reports.lstm_row_scores(spark, awkward_tables)
+    monkeypatch.setattr("lanetally.detectors.lstm.TASK_ROWS", 300)
+    spread = reports.lstm_row_scores(spark, awkward_tables)
+    assert spread.rdd.getNumPartitions() > usual.count() / 300 > usual.rdd.getNumPartitions()
+    assert_same_rows(spread.toArrow(), usual.toArrow())
+
+
 def test_a_network_of_zeros_reconstructs_nothing():
     state = [(name, shape, [0.0] * len(weights)) for name, shape, weights in tables.random_state(2, 1)]
     errors = LstmCheckpoint.from_state(state, 3, 2, 1).reconstruction_errors(np.array([[0, 0.5, 1]]))
@@ -167,11 +201,13 @@ def test_lstm_row_scores(spark, any_tables):
     assert_flags_top_percent({id_ for id_, _, label in found if label}, scores)
 
 
-def test_lstm_report(spark, awkward_tables):
+@pytest.mark.parametrize(("precision", "tolerance"), [("float64", 1e-9), ("float32", 1e-5)])
+def test_lstm_report(spark, awkward_tables, precision, tolerance):
     rows = prepared_counts(spark, awkward_tables).toArrow().to_pylist()
     scores = brute_force.lstm_scores(read_checkpoint(spark, awkward_tables, "standard"), rows, "category")
-    found = dict(rows_of(reports.lstm_anomaly_report(spark, awkward_tables), "id", "anomaly_score"))
-    assert found == pytest.approx({id_: scores[id_] for id_ in found}, rel=1e-9)
+    report = reports.lstm_anomaly_report(spark, awkward_tables, precision=precision)
+    found = dict(rows_of(report, "id", "anomaly_score"))
+    assert found == pytest.approx({id_: scores[id_] for id_ in found}, rel=tolerance)
     assert_flags_top_percent(set(found), scores)
 
 
@@ -232,6 +268,13 @@ def test_tree_samples_come_from_the_whole_of_a_large_table(spark):
     assert from_last_quarter.std() == pytest.approx(np.sqrt(256 * 3 / 16), rel=0.3)
 
 
+def test_trees_draw_their_rows_independently_of_each_other(spark):
+    rows = spark.range(400_000).select(F.col("id").alias("vehicle_count"))
+    roots = IsolationForest.fit(rows, trees=1000, sample_rows=2).nodes.where("node_id = 1")
+    drawn = np.ravel(rows_of(roots, "min_value", "max_value"))
+    assert len(drawn) == 2000 and len(set(drawn)) > 1980 and drawn.mean() == pytest.approx(200_000, rel=0.05)
+
+
 @pytest.mark.parametrize("counts", [[4], [4] * 30, [None, 0]])
 def test_equal_counts_all_score_one_half(spark, counts):
     rows = series_frame(spark, counts)

@@ -1,24 +1,30 @@
 """What the ingest jobs do to stored tables when they are repeated, stopped, or given a failing source."""
 
+import logging
 from datetime import timedelta
 
 import pytest
 
 from lanetally.operators.merging import merge_report
 from lanetally.plans import ingest, ingest_sql
+from lanetally.plans.preparation import stored_counts
 from lanetally.plans.quality import compact_count_table
-from lanetally.plans.reports import report_refresh_merge, seasonal_anomaly_report
+from lanetally.plans.reports import feeds_to_anomaly_report, report_refresh_merge, seasonal_anomaly_report
 from lanetally.runtime import small_frame
-from lanetally.sources.counts import GRAIN, count_table, read_counts
+from lanetally.sources.counts import GRAIN, count_table
+from lanetally.sources.store import Warehouse
+from lanetally.streaming.counts import fold_partial_results
 from tests import tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.events import logged_work
 from tests.stops import stop_at_commit
 
 UNUSABLE_ROWS = 9
+UNUSABLE_SQL = "FROM od_matrix WHERE isfinite(vehicle_count) IS NOT TRUE"
 
 
 def test_appending_keeps_old_rows_and_numbers_new_ones_above_them(spark, awkward_tables, warehouse):
-    old = read_counts(spark, awkward_tables)
+    old = stored_counts(spark, awkward_tables)
     highest = max(rows_of(old, "id"))[0]
     once = ingest.ingest_source_append(spark, awkward_tables, output_dir=warehouse.folder)
     twice = ingest.ingest_source_append(spark, awkward_tables, output_dir=warehouse.folder)
@@ -59,11 +65,56 @@ def test_a_source_that_fails_while_running_stops_no_other(spark, tmp_path, wareh
     assert sorted(stored.values()) == ["a", "c", "d"]
 
 
-def test_a_rebuild_from_only_failing_sources_leaves_an_empty_table(spark, tmp_path):
+def test_a_rebuild_from_only_failing_sources_keeps_the_old_rows(spark, tmp_path):
     counts = tables.with_ids([tables.count_row(0, 1)])
     feeds = {"od_matrix": [tables.movement(None)], "gate_data": []}
     data_dir = tables.write(tmp_path, **feeds, feed_sources=[("a", 1, "a", None)], traffic_counts=counts)
-    assert ingest.ingest_all_replace_shared(spark, data_dir).count() == 0
+    assert_matches_sql(ingest.ingest_all_replace_shared(spark, data_dir), "FROM traffic_counts", data_dir)
+
+
+@pytest.fixture
+def only_feeds(tmp_path):
+    feeds = {"od_matrix": [tables.movement(4.0)], "gate_data": [tables.crossing()]}
+    return tables.write(tmp_path / "feeds", **feeds, feed_sources=[("a", 1, "a-db", None)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.ingest_source_append,
+        ingest.ingest_source_replace,
+        ingest.ingest_all_replace_shared,
+        ingest.ingest_upsert_by_grain,
+        ingest.backfill_one_day,
+    ],
+)
+@pytest.mark.parametrize("table", ["traffic_counts", "north side"])
+def test_the_first_load_creates_its_table(spark, only_feeds, warehouse, job, table):
+    assert rows_of(job(spark, only_feeds, table=table, output_dir=warehouse.folder), "vehicle_count") == [(1,), (4,)]
+    assert stored_counts(spark, warehouse.folder, table=table).count() == 2
+
+
+@pytest.mark.parametrize(("table", "target"), [("named", "named"), (None, "traffic_counts_from_a_db")])
+def test_a_single_source_load_reports_its_rows(spark, only_feeds, warehouse, caplog, table, target):
+    with caplog.at_level(logging.INFO, "lanetally"):
+        outcome = ingest.ingest_source(spark, only_feeds, table=table, output_dir=warehouse.folder)
+    assert rows_of(outcome, "target_table", "rows_written") == [(target, 2)]
+    assert f"a: wrote 2 rows to {target}" in caplog.messages
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_all_replace_shared, ingest.ingest_source_append])
+def test_a_storage_error_fails_the_job_and_keeps_the_old_rows(spark, awkward_tables, warehouse, monkeypatch, job):
+    below_a_file = f"{awkward_tables}/feed_sources.parquet/0.parquet/load"
+    monkeypatch.setattr(Warehouse, "new_load_folder", lambda _: below_a_file)
+    with pytest.raises(Exception, match="0.parquet"):
+        job(spark, awkward_tables, output_dir=warehouse.folder)
+    assert_matches_sql(stored_counts(spark, warehouse.folder), "FROM traffic_counts", awkward_tables)
+
+
+@pytest.mark.parametrize("job", [ingest.od_rollup, feeds_to_anomaly_report])
+def test_unusable_counts_are_set_aside(spark, awkward_tables, warehouse, job):
+    job(spark, awkward_tables, output_dir=warehouse.folder)
+    assert_matches_sql(warehouse.table(ingest.QUARANTINE).read(), UNUSABLE_SQL, awkward_tables)
 
 
 def test_a_stopped_load_resumes_without_reloading(spark, awkward_tables, warehouse):
@@ -84,10 +135,10 @@ def test_a_stopped_load_resumes_without_reloading(spark, awkward_tables, warehou
 
 def test_upserting_again_changes_no_row(spark, awkward_tables, warehouse):
     first = ingest.ingest_upsert_by_grain(spark, awkward_tables, output_dir=warehouse.folder)
+    assert set(rows_of(first, "outcome")) == {("inserted",), ("kept",), ("updated",)}
     before = count_table(warehouse).read().toArrow()
     second = ingest.ingest_upsert_by_grain(spark, awkward_tables, output_dir=warehouse.folder)
     assert_same_rows(count_table(warehouse).read().toArrow(), before)
-    assert set(rows_of(first, "outcome")) == {("inserted",), ("kept",), ("updated",)}
     assert set(rows_of(second, "outcome")) == {("kept",), ("updated",)}
     assert warehouse.table(ingest.QUARANTINE).read().count() == UNUSABLE_ROWS
 
@@ -106,6 +157,31 @@ def test_daily_loads_survive_stops_and_repeats(spark, awkward_tables, warehouse)
     assert warehouse.table("incremental_unusable_counts").read().count() == UNUSABLE_ROWS
 
 
+def test_daily_loads_lose_nothing_when_a_date_or_even_an_instant_is_split(spark, tmp_path, warehouse):
+    whole = tables.awkward()
+    feeds = {name: sorted(whole[name], key=lambda row: row["received_at"]) for name in ("od_matrix", "gate_data")}
+    unusable = next(place for place, row in enumerate(feeds["od_matrix"]) if row["vehicle_count"] is None)
+    copied = feeds["gate_data"].index(whole["gate_data"][-1])
+    cuts = {
+        "od_matrix": [0, unusable + 2, 100, 100, 400, None],
+        "gate_data": [0, copied + 9, copied + 30, 1200, 1200, None],
+    }
+    for run in range(5):
+        arrived = {name: rows[slice(*cuts[name][run : run + 2])] for name, rows in feeds.items()}
+        data_dir = tables.write(tmp_path / "data", **arrived)
+        loaded = ingest.ingest_daily_increments(spark, data_dir, output_dir=warehouse.folder)
+        assert_matches_sql(loaded, ingest_sql.COUNTS_WITH_LOAD_DATES, data_dir)
+        assert_matches_sql(warehouse.table("incremental_unusable_counts").read(), UNUSABLE_SQL, data_dir)
+        if run == 1:
+            fold_partial_results(spark, warehouse.folder, table="incremental_counts")
+
+
+def test_daily_loads_write_little_more_than_the_table_holds(spark, sample_tables, tmp_path):
+    with logged_work(spark, tmp_path / "events") as work:
+        rows = ingest.ingest_daily_increments(spark, sample_tables).count()
+    assert rows <= work.rows_written < 1.2 * rows
+
+
 def test_backfilling_again_gives_the_same_counts_and_keeps_other_ids(spark, awkward_tables, warehouse):
     for _ in range(2):
         table = ingest.backfill_one_day(spark, awkward_tables, output_dir=warehouse.folder)
@@ -116,7 +192,7 @@ def test_backfilling_again_gives_the_same_counts_and_keeps_other_ids(spark, awkw
 
 
 def test_compaction_survives_a_stop_and_then_finds_nothing_more(spark, awkward_tables, warehouse):
-    every_id = rows_of(read_counts(spark, awkward_tables), "id")
+    every_id = rows_of(stored_counts(spark, awkward_tables), "id")
     with stop_at_commit(2, "traffic_counts") as refused:
         compact_count_table(spark, awkward_tables, output_dir=warehouse.folder)
     assert refused and rows_of(count_table(warehouse).read(), "id") == every_id
@@ -125,7 +201,7 @@ def test_compaction_survives_a_stop_and_then_finds_nothing_more(spark, awkward_t
     again = compact_count_table(spark, awkward_tables, output_dir=warehouse.folder)
     assert set(rows_of(again, "copies")) == {(1,)}
     assert rows_of(count_table(warehouse).read(), "id") == kept
-    assert sorted(kept + rows_of(warehouse.table("removed_repeats").read(), "id")) == every_id
+    assert sorted(kept + rows_of(warehouse.table("traffic_counts_repeats").read(), "id")) == every_id
 
 
 def test_detection_reads_what_ingest_stored(spark, awkward_tables, warehouse, tmp_path):
@@ -133,7 +209,7 @@ def test_detection_reads_what_ingest_stored(spark, awkward_tables, warehouse, tm
     stored.write.parquet(f"{tmp_path}/traffic_counts.parquet")
     reports = [rows_of(seasonal_anomaly_report(spark, folder), "id", *GRAIN) for folder in (warehouse.folder, tmp_path)]
     assert reports[0] and reports[0] == reports[1]
-    monday = [read_counts(spark, folder, end="2024-03-18 12:00") for folder in (warehouse.folder, awkward_tables)]
+    monday = [stored_counts(spark, folder, end="2024-03-18 12:00") for folder in (warehouse.folder, awkward_tables)]
     assert rows_of(monday[0], "id") == rows_of(monday[1], "id")
 
 
@@ -149,6 +225,19 @@ def test_report_statuses_over_three_runs(spark, warehouse):
     assert merge(3, 1, 3) == [(1, 3, "new"), (2, 2, "withdrawn"), (3, 3, "kept")]
 
 
-def test_refreshing_the_report_again_changes_nothing(spark, awkward_tables, warehouse):
-    first, second = (report_refresh_merge(spark, awkward_tables, output_dir=warehouse.folder) for _ in range(2))
-    assert rows_of(first) == rows_of(second)
+def test_a_refresh_takes_in_new_rows_and_otherwise_changes_nothing(spark, tmp_path, warehouse):
+    rows, last_days = tables.awkward()["traffic_counts"], tables.MONDAY + timedelta(days=10)
+    later = {row["id"] for row in rows if row["start_time"] and row["start_time"] >= last_days}
+
+    def refresh():
+        return dict(rows_of(report_refresh_merge(spark, data_dir, output_dir=warehouse.folder), "id", "status"))
+
+    data_dir = tables.write(tmp_path / "data", traffic_counts=[row for row in rows if row["id"] not in later])
+    before = refresh()
+    assert refresh() == before
+    tables.write(data_dir, traffic_counts=[row for row in rows if row["id"] in later])
+    after = refresh()
+    flagged = {id_ for (id_,) in rows_of(seasonal_anomaly_report(spark, data_dir), "id")}
+    assert {id_ for id_, status in after.items() if status != "withdrawn"} == flagged
+    assert {after[id_] for id_ in flagged & later} == {"new"} and before.keys() <= after.keys()
+    assert refresh() == after

@@ -84,6 +84,7 @@ def test_a_stray_time_decades_away_is_filled_in_pieces(spark):
     series = gap_free_series(tables.count_frame(spark, rows), "category")
     summary = series.agg(F.count("*"), F.max("position"), F.sum("total_count"), F.sum("stored_rows")).first()
     assert tuple(summary) == (4 - stray, 4 - stray, 6, 4)
+    assert max(size for _, size in series.groupBy(F.spark_partition_id()).count().collect()) < -stray / 4
 
 
 @pytest.mark.parametrize("batch_edges", [1, 40, 10_000])

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import inspect
 import re
 
 import pytest
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from lanetally.cli import jobs
 from lanetally.detectors import SeasonalModel
 from lanetally.operators.lookup import Lookup
-from lanetally.plans import ingest, preparation, profiles, seasonal
+from lanetally.plans import ingest, preparation, profiles, reports, seasonal
+from lanetally.runtime import concurrently
 from tests import tables
 from tests.compare import assert_same_rows
+from tests.events import logged_work
 
-NEED_OTHER_INPUT = ("ingest_databases", "weather_explained_report")
+NEED_OTHER_INPUT = ("ingest_databases", "fold_partial_results")
 
 
 def final_plan(frame) -> str:
@@ -58,6 +61,16 @@ def test_the_table_is_scanned_once(spark, sample_tables, job):
     assert final_plan(job(spark, sample_tables)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(reports.detector_run_summary, 8), (reports.forest_anomaly_report, 3), (reports.forecast_anomaly_report, 2)],
+)
+def test_whole_jobs_need_few_scans(spark, sample_tables, tmp_path, job, scans):
+    with logged_work(spark, tmp_path / "events") as work:
+        job(spark, sample_tables).collect()
+    assert 0 < work.rows_read // preparation.stored_counts(spark, sample_tables).count() <= scans
+
+
 @pytest.mark.parametrize(
     ("limit", "join"), [("16k", "BroadcastHashJoin"), ("15k", "SortMergeJoin"), ("-1", "SortMergeJoin")]
 )
@@ -85,16 +98,19 @@ def test_hot_keys_are_spread_when_the_lookup_is_too_large_to_broadcast(spark, se
 
 @pytest.fixture(scope="module")
 def empty_tables(tmp_path_factory):
-    fixed = ("feed_sources", "forecast_models", "lstm_checkpoints")
+    fixed = ("feed_sources", "forecast_models", "lstm_checkpoints", "transformer_models")
     emptied = {name: rows if name in fixed else [] for name, rows in tables.awkward().items()}
     return tables.write(tmp_path_factory.mktemp("empty"), **emptied)
 
 
-@pytest.mark.parametrize("job", [job for name, job in jobs().items() if name not in NEED_OTHER_INPUT])
-def test_every_job_copes_with_empty_tables_and_joins_only_on_keys(run_job, empty_tables, job):
-    result, rows = run_job(job, empty_tables)
-    assert not re.search("CartesianProduct|NestedLoop", result._jdf.queryExecution().executedPlan().toString())
-    always_present = {
+def test_every_job_copes_with_empty_tables_and_joins_only_on_keys(spark, empty_tables, tmp_path):
+    runnable = {name: job for name, job in jobs().items() if name not in NEED_OTHER_INPUT}
+    with logged_work(spark, tmp_path / "events") as work:
+        runs = (lambda job=job: job(spark, empty_tables).collect() for job in runnable.values())
+        results = concurrently(spark, *runs)
+    assert "HashAggregate" in work.plan_nodes and not work.plan_nodes & {"CartesianProduct", "BroadcastNestedLoopJoin"}
+    assert {name: len(rows) for name, rows in zip(runnable, results) if rows} == {
+        "ingest_source": 1,
         "ingest_all_sources": 6,
         "count_table_audit": 10,
         "traffic_profile": 168,
@@ -104,4 +120,11 @@ def test_every_job_copes_with_empty_tables_and_joins_only_on_keys(run_job, empty
         "approx_forecast_threshold": 1,
         "lstm_train_checkpoint": 1,
     }
-    assert len(rows) == always_present.get(job.__name__, 0)
+
+
+def test_every_job_that_reads_counts_reads_the_table_it_is_given(spark, empty_tables):
+    for job in jobs().values():
+        source = inspect.getsource(job)
+        if re.search(r"(stored|prepared)_counts\(spark, data_dir|anomaly_report\(spark, data_dir,|count_flow", source):
+            with pytest.raises(Exception, match="elsewhere.parquet"):
+                job(spark, empty_tables, table="elsewhere")

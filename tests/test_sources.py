@@ -4,21 +4,25 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lanetally.detectors.runs import DETECTORS
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.weights import BadCheckpoint
 from lanetally.operators.rollup import od_readings, roll_up
 from lanetally.plans.exports import export_line_quarantine, ingest_export_files
 from lanetally.plans.exports_sql import HEADER_FINDINGS
 from lanetally.plans.ingest import gate_rollup
-from lanetally.plans.preparation import calendar_features
+from lanetally.plans.preparation import calendar_features, stored_counts
+from lanetally.plans.reports import anomaly_report, outside_table_report
 from lanetally.runtime import small_frame
 from lanetally.sources.columns import SchemaMismatch
-from lanetally.sources.counts import conform_counts, count_table, read_counts
+from lanetally.sources.counts import conform_counts, count_table
 from lanetally.sources.feeds import GATE, OD, conform_feed, read_feed
 from lanetally.sources.models import median_forecasters, read_checkpoint, read_forecast_models, read_forecaster
 from lanetally.sources.registry import Source, pick_source, read_sources
 from tests import tables
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
+
+OLDER_NAMES = {"vehicle_count": "count", "interval_minutes": "interval"}
 
 
 def write_without(path, table, rows, column):
@@ -65,12 +69,49 @@ def test_a_count_table_with_its_own_column_names(spark):
     assert rows_of(counts, "start_time", "vehicle_count", "category") == [(datetime(2024, 3, 4, 8), 4, "bus")]
 
 
+def test_the_older_names_of_count_and_interval_give_the_same_report(spark, awkward_tables, tmp_path):
+    older = stored_counts(spark, awkward_tables).withColumnsRenamed(OLDER_NAMES)
+    older.write.parquet(f"{tmp_path}/traffic_counts.parquet")
+    reports = (anomaly_report(spark, str(folder), detector="seasonal") for folder in (tmp_path, awkward_tables))
+    assert_same_rows(*(report.toArrow() for report in reports))
+
+
+@pytest.mark.parametrize("column", ["start_time", "vehicle_count", "category"])
+def test_a_count_table_that_lacks_a_needed_column_is_refused(spark, tmp_path, column):
+    write_without(tmp_path / "traffic_counts.parquet", "traffic_counts", [tables.count_row(0, 5)], column)
+    with pytest.raises(SchemaMismatch, match=column):
+        calendar_features(spark, str(tmp_path))
+
+
+def test_misspelt_columns_and_options_are_refused(spark, awkward_tables):
+    with pytest.raises(SchemaMismatch, match="vehicle_count"):
+        calendar_features(spark, awkward_tables, count_column="cuont")
+    with pytest.raises(TypeError, match="tabel"):
+        calendar_features(spark, awkward_tables, tabel="other")
+
+
+@pytest.mark.parametrize("detector", DETECTORS)
+def test_an_outside_table_needs_no_ids_and_its_order_changes_nothing(spark, awkward_tables, tmp_path, detector):
+    own = {"start_time": "seen.at", "category": "Kind", "end_time": "start_time", **OLDER_NAMES}
+    table = stored_counts(spark, awkward_tables).drop("id", "direction").withColumnsRenamed(own).toArrow()
+    pq.write_table(table, tmp_path / "one.parquet")
+    pq.write_table(table[::-1].select(table.column_names[::-1]), tmp_path / "other.parquet")
+    told = {"detector": detector, "model_dir": awkward_tables, "time_column": "seen.at", "category_column": "kind"}
+    one, other = (outside_table_report(spark, str(tmp_path), table=name, **told) for name in ("one", "other"))
+    assert one.columns == [*table.column_names, "direction", "weekday", "hour", "date", "anomaly_score", "reason"]
+    assert set(rows_of(one, "direction")) == {("unknown",)}
+    assert_same_rows(one.toArrow(), other.toArrow().select(one.columns))
+    numbered = anomaly_report(spark, str(tmp_path), table="other", **told)
+    assert len(set(rows_of(numbered, "id"))) == one.count()
+
+
 def test_filters_are_optional_and_open_only_the_days_they_need(spark, warehouse):
     rows = [tables.count_row(slot, slot) for slot in (0, 96, 132, 133, 192)] + [tables.count_row(None, -1)]
     count_table(warehouse, "stored").append(tables.count_frame(spark, rows))
 
     def read(*filters):
-        return read_counts(spark, warehouse.folder, "stored", *filters)
+        named = dict(zip(("category", "start", "end"), filters))
+        return stored_counts(spark, warehouse.folder, table="stored", **named)
 
     morning = read("car", date(2024, 3, 19), "2024-03-19 09:00:00")
     assert rows_of(morning, "vehicle_count") == [(96,), (132,)]

@@ -4,27 +4,60 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lanetally.plans.preparation import stored_counts, working_copy
 from lanetally.runtime import collect_bounded, materialize, shared_folder
 from lanetally.session import build_session
-from lanetally.sources.counts import count_table, working_copy
+from lanetally.sources.counts import count_table
+from lanetally.sources.files import Files
 from lanetally.sources.store import Warehouse
 from tests import tables
 from tests.compare import rows_of
+from tests.stops import Stopped
 
 
-def test_changes_make_versions_and_remove_nothing(spark, warehouse):
+def test_plain_spark_reads_the_table_and_replaced_rows_are_kept_aside(spark, warehouse):
     table = warehouse.table("numbers")
     assert table.append(spark.range(2), {"step": 1, "origin": "test"}) == 2
     table.append(spark.range(2, 3))
-    files = set(Path(warehouse.folder.removeprefix("file:")).rglob("*"))
+    assert rows_of(spark.read.parquet(f"{warehouse.folder}/numbers.parquet"), "id") == [(0,), (1,), (2,)]
     table.replace(spark.range(7, 8), {"step": 2})
 
     reopened = warehouse.table("numbers")
-    assert (reopened.version, reopened.marks) == (3, {"step": 2, "origin": "test"})
-    assert rows_of(reopened.read()) == [(7,)]
-    assert rows_of(reopened.read(version=2)) == [(0,), (1,), (2,)]
-    assert all(file.exists() for file in files)
-    assert rows_of(spark.read.parquet(*reopened.superseded_folders())) == [(0,), (1,), (2,)]
+    assert (reopened.version, reopened.marks) == (3, {"step": 2, "origin": "test", "last_rewrite": 3})
+    assert rows_of(reopened.read()) == rows_of(spark.read.parquet(table.path), "id") == [(7,)]
+    assert rows_of(spark.read.parquet(f"{table.path}/_replaced/*"), "id") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_among_the_renames_is_completed_by_the_next_reader(spark, warehouse, monkeypatch, renames):
+    def two_days_of(count):
+        return tables.count_frame(spark, [tables.count_row(slot, count) for slot in (0, 96)])
+
+    def move_or_stop(*arguments, allowed=iter(range(renames)), move=Files.move_once):
+        if next(allowed, None) is None:
+            raise Stopped
+        move(*arguments)
+
+    count_table(warehouse).append(two_days_of(1))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Files, "move_once", move_or_stop)
+        count_table(warehouse).replace(two_days_of(2))
+    assert rows_of(stored_counts(spark, warehouse.folder), "vehicle_count") == [(2,), (2,)]
+
+
+def test_a_commit_does_not_grow_with_the_table(spark, warehouse):
+    table = warehouse.table("numbers")
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+    commits = Path(table.path.removeprefix("file:")).glob("_commits/*.json")
+    assert len({commit.stat().st_size for commit in commits}) == 1
+
+
+def test_files_that_someone_else_wrote_are_never_touched(spark, tmp_path):
+    data_dir = tables.write(tmp_path, traffic_counts=tables.with_ids([tables.count_row(0, 1)]))
+    with pytest.raises(FileExistsError, match="not stored by this library"):
+        count_table(Warehouse(spark, data_dir)).replace(tables.count_frame(spark, []))
+    assert stored_counts(spark, data_dir).count() == 1
 
 
 def test_the_latest_of_many_versions_is_found(warehouse):
@@ -61,20 +94,20 @@ def test_replacing_a_day_keeps_the_files_and_ids_of_the_others(spark, warehouse)
     table = count_table(warehouse)
     table.append(tables.count_frame(spark, [tables.count_row(start, 1) for start in (0, None, 96)]))
     others = set(table.read().inputFiles()) - set(table.read(["2024-03-19"]).inputFiles())
-    table.replace_days(tables.count_frame(spark, [tables.count_row(100, 2)]).drop("id"), ["2024-03-19"])
+    table.replace_periods(tables.count_frame(spark, [tables.count_row(100, 2)]).drop("id"), ["2024-03-19"])
     assert rows_of(table.read(), "id", "vehicle_count") == [(1, 1), (4, 1), (8, 2)]
     assert len(others) == 2 and others < set(table.read().inputFiles())
 
 
-def test_a_linked_copy_can_be_changed_by_day_without_touching_the_original(spark, tmp_path, warehouse):
+def test_a_copy_stands_on_its_own_and_can_be_changed_by_day(spark, tmp_path, warehouse):
     data_dir = tables.write(tmp_path, traffic_counts=tables.with_ids([tables.count_row(slot, 1) for slot in (0, 96)]))
     table = working_copy(data_dir, warehouse)
     tables.write(tmp_path, traffic_counts=[tables.count_row(97, 1, id=99)])
     assert rows_of(table.read(["2024-03-19"]), "id") == [(4,)]
-    table.replace_days(table.read().limit(0), ["2024-03-19"])
+    assert all("/warehouse/" in file for file in table.read().inputFiles())
+    table.replace_periods(table.read().limit(0), ["2024-03-19"])
     assert rows_of(working_copy(data_dir, warehouse).read(), "id") == [(1,)]
     assert spark.read.parquet(f"{data_dir}/traffic_counts.parquet").count() == 3
-    assert all(folder.startswith(table.path) for folder in table.superseded_folders())
 
 
 def test_a_copy_keeps_values_that_the_original_holds_in_folder_names(spark, tmp_path, warehouse):
@@ -116,3 +149,10 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_an_unexpectedly_large_table_is_not_collected(spark):
     with pytest.raises(ValueError, match="at most 3 things"):
         collect_bounded(spark.range(4), 3, "things")
+
+
+def test_size_estimates_stay_small_through_a_long_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(12):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows.count() == 3 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63

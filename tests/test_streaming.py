@@ -1,14 +1,19 @@
 """Streams must end at the batch result however their rows are cut up, ordered or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 
-from lanetally.sources.models import read_checkpoint
+from lanetally.plans import ingest, reports, reports_sql
+from lanetally.plans.preparation import stored_counts
+from lanetally.sources.models import read_checkpoint, read_forecaster
 from lanetally.streaming import alerts, alerts_sql, counts, counts_sql
 from tests import brute_force, tables
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.events import logged_work
 from tests.stops import stop_at_commit
 
 CUTOFF = datetime(2024, 3, 25)
@@ -32,8 +37,8 @@ def deliveries():
     for name, column in TIME_COLUMNS.items():
         middle = datetime(2024, 3, 29, 7) if name == "traffic_counts" else datetime(2024, 4, 1, 0, 10)
         for row in whole[name]:
-            time = row[column] or CUTOFF
-            part = 0 if time < CUTOFF else 2 if chance.random() < 0.2 else int(time >= middle)
+            start = row[column] or CUTOFF
+            part = 0 if start < CUTOFF else 2 if chance.random() < 0.2 else int(start >= middle)
             parts[part].setdefault(name, []).append(row)
     return parts
 
@@ -83,7 +88,7 @@ def test_side_tables_hold_each_diverted_row_once(spark, awkward_tables, warehous
         AND received_at > time_bucket(INTERVAL 15 MINUTES, trajectory_start_time) + INTERVAL 75 MINUTES"""
     assert_matches_sql(warehouse.table("late_crossings").read(), late, awkward_tables)
     unusable = "FROM od_matrix WHERE isfinite(vehicle_count) IS NOT TRUE"
-    assert_matches_sql(warehouse.table("streamed_unusable_counts").read(), unusable, awkward_tables)
+    assert_matches_sql(warehouse.table("streamed_counts_unusable").read(), unusable, awkward_tables)
 
 
 def test_a_late_row_withdraws_the_alert_on_its_gap(spark, tmp_path, warehouse):
@@ -95,3 +100,115 @@ def test_a_late_row_withdraws_the_alert_on_its_gap(spark, tmp_path, warehouse):
     assert deliver(range(672)) == []
     assert deliver([672, 674]) == [(0,)]
     assert deliver([673]) == []
+
+
+def sample_feeds(sample_tables, where="true"):
+    chosen = f"WHERE {where} ORDER BY received_at"
+    return {name: run_sql(f"FROM {name} {chosen}", sample_tables).to_pylist() for name in ("od_matrix", "gate_data")}
+
+
+@pytest.fixture(scope="module")
+def twenty_files(tmp_path_factory, sample_tables):
+    """A day of crossings and a week of counts in twenty files each, after the counts' history."""
+    whole, folder = tables.awkward(), tmp_path_factory.mktemp("twenty")
+    rows = sorted((row for row in whole["traffic_counts"] if row["start_time"]), key=lambda row: row["start_time"])
+    crossings = sample_feeds(sample_tables, "received_at::DATE = '2024-04-02'")["gate_data"]
+    arriving = {"gate_data": crossings, "traffic_counts": [row for row in rows if row["start_time"] >= CUTOFF]}
+    history = [row for row in rows if row["start_time"] < CUTOFF]
+    tables.write(folder, od_matrix=[], traffic_counts=history, lstm_checkpoints=whole["lstm_checkpoints"])
+    for name, rows in arriving.items():
+        for part in range(20):
+            tables.write(folder, **{name: rows[len(rows) * part // 20 : len(rows) * (part + 1) // 20]})
+    return str(folder), {name: len(rows) for name, rows in arriving.items()}
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows_per_row"),
+    [
+        (counts.stream_feeds_to_count_table, "gate_data", 1),
+        (counts.stream_device_sessions, "gate_data", 1),
+        (counts.stream_gate_dedup_rollup, "gate_data", 2),
+        (alerts.stream_lstm_scores, "traffic_counts", 2.1),
+    ],
+)
+def test_twenty_batches_write_in_proportion_to_what_they_bring(
+    spark, twenty_files, tmp_path, warehouse, monkeypatch, job, table, rows_per_row
+):
+    data_dir, received = twenty_files
+    monkeypatch.setattr("lanetally.streaming.runner.FILES_PER_BATCH", 1)
+    with logged_work(spark, tmp_path / "events") as work:
+        job(spark, data_dir, output_dir=warehouse.folder)
+    assert list(tmp_path.glob("warehouse/*/_commits/*20.json"))
+    assert 0 < work.rows_written <= rows_per_row * received[table]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(counts.stream_feeds_to_count_table, "streamed_counts"), (counts.stream_device_sessions, "device_sessions")],
+)
+def test_folding_between_runs_leaves_one_row_per_key_and_changes_no_result(spark, tmp_path, warehouse, job, table):
+    for part in deliveries():
+        data_dir = tables.write(tmp_path / "data", **part)
+        result = job(spark, data_dir, output_dir=warehouse.folder)
+        assert_matches_sql(result, dict(STREAMS)[job], data_dir)
+        folded = counts.fold_partial_results(spark, warehouse.folder, table=table)
+        assert_matches_sql(folded.select(*result.columns), dict(STREAMS)[job], data_dir)
+
+
+def test_detectors_read_what_the_feed_stream_stored(spark, awkward_tables, warehouse):
+    counts.stream_feeds_to_count_table(spark, awkward_tables, output_dir=warehouse.folder)
+    report = reports.seasonal_anomaly_report(spark, warehouse.folder, table="streamed_counts")
+    columns = ["direction", "category", "start_time", "device_id", "vehicle_count", "reason"]
+    expected = f"SELECT {', '.join(columns)} FROM ({reports_sql.REPORT_ON_FEEDS})"
+    assert not report.isEmpty()
+    assert_matches_sql(report[columns], expected, awkward_tables)
+
+
+def test_an_alert_stream_follows_what_ingest_appends_but_refuses_a_rewrite(spark, awkward_tables, tmp_path, warehouse):
+    def follow():
+        return alerts.stream_seasonal_alerts(spark, warehouse.folder, output_dir=f"{tmp_path}/alerts")
+
+    for source in "ab":
+        ingest.ingest_source_append(spark, awkward_tables, source=source, output_dir=warehouse.folder)
+        stored_counts(spark, warehouse.folder).write.parquet(f"{tmp_path}/{source}/traffic_counts.parquet")
+        assert_matches_sql(follow(), alerts_sql.SEASONAL_ALERTS, f"{tmp_path}/{source}")
+    ingest.ingest_source_replace(spark, awkward_tables, output_dir=warehouse.folder)
+    with pytest.raises(Exception, match="was rewritten"):
+        follow()
+
+
+def test_going_live_survives_stops_and_late_rows(spark, sample_tables, tmp_path, warehouse):
+    live = "received_at >= '2024-04-04'"
+    for arrived in (f"NOT {live}", f"{live} AND second(received_at) >= 9", f"{live} AND second(received_at) < 9"):
+        data_dir = tables.write(tmp_path / "data", **sample_feeds(sample_tables, arrived))
+        result = run_with_stops(lambda: alerts.stream_feeds_to_alerts(spark, data_dir, output_dir=warehouse.folder))
+        assert_matches_sql(result, alerts_sql.ALERTS_ON_FEEDS, data_dir)
+    unusable = "FROM od_matrix WHERE isfinite(vehicle_count) IS NOT TRUE"
+    assert_matches_sql(warehouse.table("live_counts_unusable").read(), unusable, data_dir)
+    assert not reports.forecast_anomaly_report(
+        spark, warehouse.folder, table="live_counts", model=read_forecaster(spark, sample_tables, "base")
+    ).isEmpty()
+
+
+def test_with_an_interval_a_stream_keeps_running_and_takes_up_new_files(spark, tmp_path, warehouse):
+    data_dir = tables.write(tmp_path / "data", gate_data=[tables.crossing()])
+
+    def wait_for_commit(number):
+        deadline = time.monotonic() + 60
+        while warehouse.table("device_sessions").version < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        options = {"every": "200 milliseconds", "output_dir": warehouse.folder}
+        running = pool.submit(counts.stream_device_sessions, spark, data_dir, **options)
+        try:
+            wait_for_commit(1)
+            tables.write(tmp_path / "next", gate_data=[tables.crossing()] * 2)
+            (tmp_path / "data/gate_data.parquet/1.parquet").hardlink_to(tmp_path / "next/gate_data.parquet/0.parquet")
+            wait_for_commit(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        assert rows_of(running.result(), "crossings") == [(3,)]

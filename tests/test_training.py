@@ -2,18 +2,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lanetally.models import lstm_gradient, transformer
-from lanetally.models.forecasters import LagForecaster, LinearForecaster, ordinary_peak
+from lanetally.models import lstm_gradient
+from lanetally.models.forecasters import LinearForecaster
 from lanetally.models.lstm import LstmCheckpoint
-from lanetally.operators.forecasting import forecasts_by_model
 from lanetally.operators.series import gap_free_series
 from lanetally.operators.sliding import scaled_rows
 from lanetally.operators.training import fit_linear_forecaster, reconstruction_error, sequence_examples
 from lanetally.plans import reports, training
 from lanetally.plans.preparation import prepared_counts
-from lanetally.sources.models import pick_transformer, read_checkpoint, read_forecaster, store_forecaster
+from lanetally.sources.models import read_checkpoint, read_forecaster, store_forecaster
 from tests import brute_force, tables
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 
 
 def assert_is_gradient(slopes, loss, weights):
@@ -38,18 +37,6 @@ def test_lstm_gradient_with_a_sequence_that_ends_early():
     assert_is_gradient(slopes, lambda nudged: lstm_gradient.squared_error(nudged, sequences) / 25, weights)
 
 
-def test_transformer_gradient():
-    weights = in_double_precision(transformer.initial_weights(seed=1))
-    windows = np.random.default_rng(1).poisson(9, (5, 257)).astype(float)
-    scale = ordinary_peak(windows[:, :-1])[:, 0]
-
-    def loss(nudged):
-        forecasts = transformer.PatchTransformer(nudged).predict(windows[:, :-1])
-        return np.abs(np.arcsinh(forecasts / scale) - np.arcsinh(windows[:, -1] / scale)).mean()
-
-    assert_is_gradient(transformer.gradient(weights, windows), loss, weights)
-
-
 def root_mean_square(forecasts, column):
     return forecasts.agg(F.sqrt(F.avg(F.pow(F.col(column) - F.col("total_count"), 2)))).first()[0]
 
@@ -112,14 +99,12 @@ def test_the_default_training_explains_most_of_the_variance_of_other_series(spar
     assert error < 0.3 * by_device.agg(F.variance("value")).first()[0]
 
 
-def test_the_transformer_beats_yesterday_on_series_it_has_not_seen(spark, sample_tables, warehouse):
-    report = rows_of(training.transformer_forecast_report(spark, sample_tables, output_dir=warehouse.folder), "id")
-    stored = pick_transformer(warehouse.table("patch_transformer").read())
-    forecasters = {"transformer": stored, "naive": LagForecaster(96)}
-    forecasts = forecasts_by_model(gap_free_series(prepared_counts(spark, sample_tables), "category"), forecasters)
-    errors = dict(forecasts.groupBy("model_name").agg(F.avg(F.abs(F.col("forecast") - F.col("total_count")))).collect())
-    assert errors["transformer"] < 0.85 * errors["naive"]
+def test_the_trained_lstm_depends_on_its_shards_but_not_on_the_cluster(spark, awkward_tables, setting, monkeypatch):
+    def weights(shards):
+        small = {"seq_len": 12, "hidden_size": 4, "num_layers": 1, "epochs": 2}
+        return training.lstm_train_checkpoint(spark, awkward_tables, **small, shards=shards).first().state_dict
 
-    again = training.transformer_forecast_report(spark, sample_tables, output_dir=warehouse.folder)
-    assert report and rows_of(again, "id") == report
-    assert warehouse.table("patch_transformer").version == 1
+    usual = weights(3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with setting("spark.sql.shuffle.partitions", "1"), setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        assert weights(3) == usual != weights(2)
