@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanetally.llm.columns import url_host
-from lanetally.llm.html_outline import Element, Outline
+from lanetally.llm.html_outline import Outline
 from lanetally.llm.words import shard_udf, shards
 from lanetally.operators.lookup import Lookup
 
@@ -80,19 +80,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, batch = batch[: len(shard)], batch[len(shard) :]
             texts, paths, agreed = [], [], []
             for outline, winners in zip(_outlines(shard), rows["paths"].to_pylist()):
-                elected = _elected(outline, winners.split(" ") if winners else [])
+                elected = next(filter(None, map(outline.at, (winners or "").split())), None)
                 article = elected or outline.best()
                 texts.append(outline.text(article) if article else "")
                 paths.append(article.path() if article else None)
                 agreed.append(elected is not None)
             found = {"text": texts, "content_path": pa.array(paths, pa.string()), "by_consensus": agreed}
             yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], **found})
-
-
-def _elected(outline: Outline, winners: list[str]) -> Element | None:
-    """The best container at the first winning path that the page has."""
-    for path in winners:
-        step = path.rpartition("/")[2]
-        if found := [element for element in outline.containers if element.kind.step == step and element.path() == path]:
-            return outline.best(found)
-    return None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 _MARKUP = re.compile(
@@ -47,9 +48,10 @@ _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # A container hands this share of its text on to its parent, which thus wins only if the text is spread out.
+# Within an ``article`` element nothing is lost on the way up.
 INHERITED_SHARE = 0.6
-# Factors for a container that calls itself content, and for one inside a frame.
-CONTENT_BONUS, FRAMED_PENALTY = 2.0, 0.2
+# Factors for a container that calls itself content, for its own text if it has a headline, and for one in a frame.
+CONTENT_BONUS, HEADLINE_BONUS, FRAMED_PENALTY = 2.0, 2.0, 0.2
 MENU_LINK_SHARE = 0.75
 
 
@@ -65,23 +67,30 @@ class Kind:
 
 
 class Element:
-    """An element that holds the blocks ``first`` up to ``end`` of its page."""
+    """An element that holds the blocks ``first`` up to ``end`` of its page, inside ``depth`` containers.
 
-    __slots__ = ("kind", "parent", "first", "end", "aside", "framed", "weight", "chars", "link_chars", "links", "score")
+    ``weight`` is its unlinked text, of which it has ``inherited`` some from inner containers.
+    """
+
+    weight = inherited = chars = link_chars = links = score = 0
+    headed = False
 
     def __init__(self, kind: Kind, parent: Element | None, first: int):
         self.kind, self.parent, self.first, self.end = kind, parent, first, first
+        self.depth = parent.depth + (kind.tag in _CONTAINERS) if parent else 0
         self.aside = kind.aside or (parent is not None and parent.aside)
         self.framed = kind.frame or (parent is not None and parent.framed)
-        self.weight = self.chars = self.link_chars = self.links = self.score = 0
 
-    def path(self) -> str:
-        """The steps of the containers from the page down to this one, such as ``/div.page/article.post``."""
-        steps, element = [], self
+    def lineage(self) -> Iterator[Element]:
+        """This element and those around it, without the page itself."""
+        element = self
         while element.parent is not None:
-            if element.kind.tag in _CONTAINERS:
-                steps.append(element.kind.step)
+            yield element
             element = element.parent
+
+    def path(self) -> str:
+        """The steps of the containers from the page down to this one, such as ``/div.page/article.post``."""
+        steps = [element.kind.step for element in self.lineage() if element.kind.tag in _CONTAINERS]
         return "/" + "/".join(reversed(steps))
 
 
@@ -95,10 +104,10 @@ class Outline:
         self.blocks: list[str] = []
         self.containers: list[Element] = []
         self._clutter: list[Element] = []
-        self._titles: set[int] = set()
+        self._headings: dict[int, str] = {}
         self._open, self._pieces, self._link_chars = Counter(), [], 0
         self._current = Element(Kind("div"), None, 0)
-        parts = _MARKUP.split(markup.removeprefix("﻿"))
+        parts = _MARKUP.split(markup.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag and closing:
@@ -115,19 +124,30 @@ class Outline:
     def best(self, among: list[Element] | None = None) -> Element | None:
         return max(self.containers if among is None else among, key=lambda element: element.score, default=None)
 
+    def at(self, path: str) -> Element | None:
+        """The best container with that path, if any."""
+        ending = path.rstrip("/").count("/"), path.rpartition("/")[2]
+        likely = (container for container in self.containers if (container.depth, container.kind.step) == ending)
+        return self.best([container for container in likely if container.path() == path])
+
     def text(self, article: Element) -> str:
-        """The blocks of ``article`` and of its siblings with the same named opening tag, less frames and menus."""
+        """The blocks of ``article`` and of its siblings with the same named opening tag, less frames and menus.
+
+        A headline just ahead of it belongs to it, and so do the headings in its own header.
+        """
         named = article.kind.step not in ("div", "td", "section", "")
-        parts = [part for part in self.containers if part.parent is article.parent and part.kind is article.kind]
-        kept = []
-        for part in parts if named else [article]:
-            dropped = set()
-            for clutter in self._clutter:
-                if part.first <= clutter.first and clutter.end <= part.end and not _encloses(clutter, part):
-                    titles = self._titles if "header" in clutter.kind.step else ()
-                    dropped.update(block for block in range(clutter.first, clutter.end) if block not in titles)
-            kept += [self.blocks[block] for block in range(part.first, part.end) if block not in dropped]
-        return "\n".join(kept)
+        alike = (part for part in self.containers if part.parent is article.parent and part.kind is article.kind)
+        blocks = [block for part in (alike if named else [article]) for block in range(part.first, part.end)]
+
+        around = set(article.lineage())
+        clutter = [element for element in self._clutter if element not in around]
+        in_header = _covered(element for element in clutter if "header" in element.kind.step)
+        dropped = _covered(element for element in clutter if "header" not in element.kind.step)
+        headlines = {block for block, tag in self._headings.items() if tag == "h1"}
+        if blocks[0] - 1 in headlines - in_header and headlines.isdisjoint(blocks):
+            blocks.insert(0, blocks[0] - 1)
+        dropped |= in_header - self._headings.keys()
+        return "\n".join(self.blocks[block] for block in blocks if block not in dropped)
 
     def _add_text(self, text: str) -> None:
         if not self._current.aside:
@@ -156,8 +176,8 @@ class Outline:
     def _end_block(self) -> None:
         if self._pieces:
             if block := " ".join("".join(self._pieces).split()):
-                if self._open["h1"] or self._current.kind.tag in _HEADINGS:
-                    self._titles.add(len(self.blocks))
+                if self._current.kind.tag in _HEADINGS:
+                    self._headings[len(self.blocks)] = self._current.kind.tag
                 self.blocks.append(block)
                 linked = min(self._link_chars, len(block))
                 self._current.weight += len(block) - linked
@@ -175,20 +195,29 @@ class Outline:
             self._clutter.append(element)
             return
         if is_container and element.weight and (kind.content or not element.framed or self._open["form"]):
-            element.score = element.weight * CONTENT_BONUS**kind.content * FRAMED_PENALTY**element.framed
+            own = (element.weight - element.inherited) * HEADLINE_BONUS**element.headed
+            element.score = (own + element.inherited) * CONTENT_BONUS**kind.content * FRAMED_PENALTY**element.framed
             self.containers.append(element)
         if parent is not None:
-            within_article = self._open["article"] and kind.tag != "article"
-            parent.weight += element.weight * (INHERITED_SHARE if is_container and not within_article else 1)
+            if is_container and (kind.tag == "article" or not self._open["article"]):
+                parent.weight += INHERITED_SHARE * element.weight
+                parent.inherited += INHERITED_SHARE * element.weight
+            else:
+                parent.weight += element.weight
+                parent.inherited += element.inherited
+                parent.headed |= element.headed or kind.tag == "h1"
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links + (kind.tag == "a")
 
 
-def _encloses(outer: Element, inner: Element | None) -> bool:
-    while inner is not None and inner is not outer:
-        inner = inner.parent
-    return inner is outer
+def _covered(elements: Iterable[Element]) -> set[int]:
+    """The blocks in any of the elements, each visited once however deeply they are nested."""
+    blocks, reached = set(), 0
+    for first, end in sorted((element.first, element.end) for element in elements):
+        blocks.update(range(max(first, reached), end))
+        reached = max(reached, end)
+    return blocks
 
 
 def _kind(tag: str, attributes: str) -> Kind:

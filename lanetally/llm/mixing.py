@@ -36,7 +36,7 @@ class Mixer:
         names = (F.array("source") if sources is None else sources).cast("array<string>")
         pattern = F.coalesce(F.to_json(F.array_sort(F.array_distinct(names))), F.lit("[]"))
         size = shard_udf(_word_counts, "long")("text")
-        self._rows = materialize(documents.select("doc_id", pattern.alias("pattern"), size.alias("size")))
+        self._rows = materialize(documents.select("doc_id", _row_hash(), pattern.alias("pattern"), size.alias("size")))
         totals = self._rows.groupBy("pattern").agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
         self._patterns = sorted(collect_bounded(totals, MAX_PATTERNS, "membership patterns"))
 
@@ -65,7 +65,7 @@ class Mixer:
 
         Documents are drawn whole, at most ``max_epochs`` times, and never if they have no word. What a pattern gives
         to a source misses its share of the target by half a document at most, and usually by a few words. The plan
-        depends on the rows and the seed only.
+        depends on the rows and the seed only. ``row_hash`` tells different texts under one ``doc_id`` apart.
         """
         sizes = {_parsed(row.pattern): row.size for row in self._patterns}
         flow = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
@@ -76,30 +76,32 @@ class Mixer:
 
         cuts = [(row.pattern, -(-row.documents // bucket_documents)) for row in self._patterns]
         buckets = F.broadcast(small_frame(self._rows.sparkSession, cuts, "pattern string, buckets long"))
-        rows = self._rows.join(buckets, "pattern").withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+        rows = self._rows.join(buckets, "pattern").withColumn("draw", F.xxhash64("row_hash", F.lit(seed)))
         rows = rows.withColumn("bucket", F.pmod("draw", "buckets"))
         earlier = F.sum(F.sum("size")).over(Window.partitionBy("pattern").orderBy("bucket")) - F.sum("size")
         starts = materialize(rows.groupBy("pattern", "bucket").agg(earlier).toDF("of", "number", "start"))
-        drawn = (
-            rows.groupBy("pattern", "bucket")
-            .cogroup(starts.groupBy("of", "number"))
-            .applyInArrow(draw, "doc_id long, pattern string, size long, drawn_for array<string>")
-        )
+        schema = f"{self._rows.schema.toDDL()}, drawn_for array<string>"
+        drawn = rows.groupBy("pattern", "bucket").cogroup(starts.groupBy("of", "number")).applyInArrow(draw, schema)
         sources, taken = F.from_json("pattern", "array<string>"), F.col("size") * F.size("drawn_for")
-        return drawn.select("doc_id", sources.alias("sources"), "size", "drawn_for", taken.alias("taken"))
+        return drawn.select("doc_id", sources.alias("sources"), "size", "drawn_for", taken.alias("taken"), "row_hash")
 
 
 def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each planned copy as a row of ``documents``, with its ``epoch`` from 0 and ``drawn_for``.
 
-    Rows that share a ``doc_id``, null included, pool their copies on the one with the last text.
+    Rows with the same ``doc_id`` and text pool their copies on one of them.
     """
-    copies = plan.groupBy("doc_id").agg(F.flatten(F.collect_list("drawn_for"))).toDF("planned_id", "copies")
-    rows = documents.drop("epoch", "drawn_for").select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(copies.where(F.size("copies") > 0), F.col("doc_id").eqNullSafe(F.col("planned_id")))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").desc()))
-    single = joined.withColumn("place", place).where(F.col("place") == 1)
-    return single.select("row.*", F.posexplode(F.sort_array("copies")).alias("epoch", "drawn_for"))
+    key = ["id_hash", "row_hash"]
+    id_hash, pooled = F.xxhash64("doc_id").alias("id_hash"), F.sort_array(F.flatten(F.collect_list("drawn_for")))
+    copies = plan.where(F.size("drawn_for") > 0).groupBy(id_hash, "row_hash").agg(pooled.alias("copies"))
+    rows = documents.drop("epoch", "drawn_for").select(id_hash, _row_hash(), F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0)))
+    single = rows.join(copies, key).withColumn("place", place).where(F.col("place") == 1)
+    return single.select("row.*", F.posexplode("copies").alias("epoch", "drawn_for"))
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row_hash")
 
 
 def _parsed(pattern: str) -> Pattern:
@@ -116,7 +118,7 @@ def _draw_bucket(routes: Mapping[str, tuple[int, dict]], rows: pa.Table, bucket:
     The pattern's buckets lie on a line that repeats for every epoch, and its sources take consecutive stretches of
     that line. A bucket that lies whole in a stretch goes whole to that source.
     """
-    rows = rows.sort_by([("draw", "ascending"), ("size", "ascending")])
+    rows = rows.sort_by("draw")
     sizes, (pattern_size, shares) = rows["size"].to_numpy(), routes[bucket["of"][0].as_py()]
     stretch_ends = np.cumsum([0, *shares.values()])
     copies = [np.empty((0, 2), np.int64)]
@@ -130,8 +132,7 @@ def _draw_bucket(routes: Mapping[str, tuple[int, dict]], rows: pa.Table, bucket:
     row, source = np.concatenate(copies).T
     order = np.argsort(row, kind="stable")
     drawn_for = lists_by_owner(row[order], pa.array(list(shares), pa.string()).take(source[order]), len(rows))
-    ids = rows["doc_id"].cast(pa.int64())
-    return pa.table({"doc_id": ids, "pattern": rows["pattern"], "size": sizes, "drawn_for": drawn_for})
+    return rows.select(["doc_id", "row_hash", "pattern", "size"]).append_column("drawn_for", drawn_for)
 
 
 def _fill(sizes: np.ndarray, candidates: np.ndarray, allowance: int) -> np.ndarray:
