@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanetally.runtime import materialize, materialize_measuring
+from lanetally.operators.lookup import Lookup
+from lanetally.runtime import materialize_packed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,21 +20,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which settles stars at once. Later passes draw the order at random (Bögeholz, Brand and Todor, 2020), so
     even a long chain takes only a logarithmic number of them.
     """
-    contractions, remaining = [], 1
-    edges = materialize(_thinned(edges))
-    while remaining:
-        merged_into = materialize(_first_neighbours(edges, draw=len(contractions)))
+    contractions: list[Lookup] = []
+    edges, size_left = materialize_packed(_thinned(edges))
+    while size_left or not contractions:
+        merged_into = Lookup(_first_neighbours(edges, draw=len(contractions)))
         contractions.append(merged_into)
-        # The hubs are in ``a``. Replacing ``b`` first folds a star's rays into one edge before its hub is looked up.
-        edges = _renamed(_renamed(edges, "b", merged_into).distinct(), "a", merged_into)
-        edges, measured = materialize_measuring(_thinned(edges), count=F.count("*"))
-        remaining = measured["count"]
+        # Only a star's hub can be a hot key.
+        hubs_merged = merged_into.join(edges.toDF("node", "id"), ["node"]).select("into", "id").toDF("a", "node")
+        both_merged = hubs_merged.join(merged_into.hinted, "node").withColumnRenamed("into", "b")
+        edges, size_left = materialize_packed(_thinned(both_merged))
 
-    labels = contractions.pop().toDF("node", "component")
+    final = contractions.pop()
     for merged_into in reversed(contractions):
-        labelled = merged_into.join(labels.withColumnRenamed("node", "into"), "into", "left")
-        labels = labelled.select("node", F.coalesce("component", "into").alias("component"))
-    return labels
+        followed = final.join(merged_into.frame.toDF("id", "node"), ["node"], "left")
+        final = Lookup(followed.select("id", F.coalesce("into", "node")).toDF("node", "into"))
+    return final.frame.toDF("node", "component")
 
 
 def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -70,7 +71,3 @@ def _first_neighbours(edges: DataFrame, draw: int) -> DataFrame:
     first_end = F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("into"))
     return offers.groupBy("node").agg(F.min_by("into", order("into")).alias("into"))
-
-
-def _renamed(edges: DataFrame, end: str, merged_into: DataFrame) -> DataFrame:
-    return edges.join(merged_into.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")

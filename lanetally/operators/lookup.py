@@ -5,18 +5,15 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from lanetally.runtime import materialize_measuring, task_count
+from lanetally.runtime import materialize_packed, task_count
 
 # A key with this share of the rows is salted; there are at most a hundred such keys.
 HOT_SHARE = 0.01
 SALTS_PER_TASK = 4
 
-_FIELD_BYTES = 16
-
 
 class Lookup:
     """A table with one row per key, computed and measured once so that each join can choose its strategy.
@@ -26,9 +23,8 @@ class Lookup:
     """
 
     def __init__(self, frame: DataFrame):
-        self.frame, measured = materialize_measuring(frame, rows=F.count("*"), size=F.sum(_row_bytes(frame)))
-        self.is_empty = not measured["rows"]
-        self.fits = (measured["size"] or 0) <= _broadcast_limit(frame.sparkSession)
+        self.frame, size = materialize_packed(frame)
+        self.is_empty, self.fits = not size, size <= _broadcast_limit(frame.sparkSession)
 
     @property
     def hinted(self) -> DataFrame:
@@ -59,14 +55,6 @@ class Lookup:
         return joined.drop(*theirs.values(), "_route", "_salt", "_lookup_route")
 
 
-def _row_bytes(frame: DataFrame) -> Column:
-    if not all(isinstance(field.dataType, AtomicType) for field in frame.schema):
-        raise TypeError("only a lookup of plain columns can be measured")
-    varying = [field.name for field in frame.schema if isinstance(field.dataType, StringType | BinaryType)]
-    fixed = F.lit(_FIELD_BYTES * len(frame.columns)).cast("long")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), fixed)
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -11,13 +11,16 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from lanetally.sources.files import Files
 
 MAX_CONCURRENT_ACTIONS = 8
+TASK_BYTES = 16 << 20
 
+_FIELD_BYTES = 16
 _checkpoint_setup = threading.Lock()
 
 
@@ -60,6 +63,17 @@ def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFra
     return materialize(observed), observation.get
 
 
+def materialize_packed(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize a frame of plain columns, and return it with its size in bytes, which is 0 if it has no rows.
+
+    Spark packs small input files into one task, but reads each file of a checkpoint in its own. A table that has
+    shrunk, as in the later passes of a loop, is therefore packed here, though never into fewer tasks than cores.
+    """
+    stored, measured = materialize_measuring(frame, size=F.sum(_row_bytes(frame)))
+    size = measured["size"] or 0
+    return stored.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))), size
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table of settings or model parameters, refusing one that is unexpectedly large."""
     rows = frame.take(limit + 1)
@@ -88,3 +102,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _row_bytes(frame: DataFrame) -> Column:
+    if not all(isinstance(field.dataType, AtomicType) for field in frame.schema):
+        raise TypeError("only a table of plain columns can be measured")
+    varying = [field.name for field in frame.schema if isinstance(field.dataType, StringType | BinaryType)]
+    fixed = F.lit(_FIELD_BYTES * len(frame.columns)).cast("long")
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), fixed)
