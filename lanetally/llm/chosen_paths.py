@@ -23,7 +23,7 @@ from lanetally.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
 from lanetally.llm.words import lists_by_owner, records, runs, spread
 from lanetally.operators.components import lowest_connected
 from lanetally.operators.lookup import Lookup
-from lanetally.runtime import materialize, materialize_measuring
+from lanetally.runtime import materialize_packed
 
 SMALL_BUCKET = 128
 # About this many sets of a large bucket are looked at to tell how alike they are.
@@ -98,15 +98,15 @@ def _split(
     sized = large.join(placed, ["bucket"], "left")
     small.append(sized.where(F.col("size").isNull()).select("bucket", "id"))
 
-    crowded = materialize(sized.where(F.col("size").isNotNull()))
+    crowded, _ = materialize_packed(sized.where(F.col("size").isNotNull()))
     probes = crowded.where(F.pmod(F.xxhash64("id", "bucket"), "size") < PROBES)
     seen = F.sort_array(F.collect_list(F.struct(F.xxhash64("sketch"), "sketch"))).sketch.alias("seen")
     probed = probes.groupBy("bucket").agg(F.min("id").alias("hub"), seen)
     uniform = probed.where(_mean_agreement(F.col("seen")) >= ALIKE_SHARE * shape.least_agreement)
     judged = Lookup(uniform.drop("seen")).join(crowded, ["bucket"], "left")
     alike.append(judged.where(F.col("hub").isNotNull()).select(F.col("hub").alias("a"), F.col("id").alias("b")))
-    mixed, measured = materialize_measuring(judged.where(F.col("hub").isNull()).drop("size", "hub"), rows=F.count("*"))
-    return mixed if measured["rows"] else None
+    mixed, size = materialize_packed(judged.where(F.col("hub").isNull()).drop("size", "hub"))
+    return mixed if size else None
 
 
 def _next(bucket: str, choice: int) -> Column:

@@ -17,7 +17,7 @@ from lanetally.llm.columns import with_fields
 from lanetally.llm.words import records
 from lanetally.operators.components import lowest_connected
 from lanetally.operators.lookup import Lookup
-from lanetally.runtime import materialize
+from lanetally.runtime import materialize_packed
 
 # The shingles in a block. A set counts as at least the root of this many, which also bounds the sets in a block.
 BLOCK_SHINGLES = 1 << 19
@@ -78,7 +78,8 @@ def _zoned(members: DataFrame, threshold: float, block_shingles: int) -> DataFra
     samples = sampled.groupBy("neighbourhood").agg(F.collect_list("shingles").alias("sample"))
     centres = Lookup(samples.select("neighbourhood", F.arrow_udf(centre, "binary")("sample").alias("centre")))
     recoding = F.arrow_udf(recode, "shingles binary, zone int")("shingles", "centre")
-    zoned = materialize(with_fields(centres.join(members, ["neighbourhood"], "left"), recoding).drop("centre"))
+    with_centres = centres.join(members, ["neighbourhood"], "left")
+    zoned, _ = materialize_packed(with_fields(with_centres, recoding).drop("centre"))
 
     def total(zone: int, value: Column) -> Column:
         return F.sum(F.when(F.col("zone") == zone, value).otherwise(0))

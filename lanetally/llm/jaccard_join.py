@@ -6,7 +6,7 @@ the texts in a neighbourhood are read again and compared exactly. No step lists
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,7 +19,7 @@ from lanetally.llm.shingles import SHINGLE_WORDS, fingerprints, shingle_sets
 from lanetally.llm.words import shard_udf
 from lanetally.operators.components import connected_components
 from lanetally.operators.lookup import Lookup
-from lanetally.runtime import materialize
+from lanetally.runtime import materialize_packed
 
 THRESHOLD = 0.8
 RECALL = 0.999
@@ -50,31 +50,17 @@ def jaccard_classes(
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     texts = texts.withColumn("version", F.xxhash64("text"))
     sketch = shard_udf(partial(fingerprints, shingle_words), "digest binary, size long, sketch binary")
-    rows = materialize(with_fields(texts, sketch("text")).drop("text"))
+    rows, _ = materialize_packed(with_fields(texts, sketch("text")).drop("text"))
     first_row = F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version")
     folded = rows.groupBy("digest", "size", "sketch").agg(F.count("*").alias("copies"), *first_row)
-    sets = materialize(folded.withColumn("id", F.monotonically_increasing_id()))
+    sets, _ = materialize_packed(folded.withColumn("id", F.monotonically_increasing_id()))
 
     edges = candidate_edges(sets, PathShape(threshold, recall), small_bucket)
     members = sets.drop("digest", "sketch").join(connected_components(edges).toDF("id", "neighbourhood"), "id")
-    found = materialize(exact_links(_with_shingles(members, texts, shingle_words), threshold, block_shingles))
+    found, _ = materialize_packed(exact_links(_with_shingles(members, texts, shingle_words), threshold, block_shingles))
 
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    components = connected_components(found.select(F.col("hub").alias("a"), F.col("id").alias("b")))
-    linked = sets.join(components.toDF("id", "component").join(links, "id"), "id", "left")
-    grouped = materialize(
-        linked.where(F.col("component").isNotNull() | (F.col("copies") > 1)).select(
-            "id",
-            "digest",
-            "doc_id",
-            "copies",
-            F.coalesce("component", "id").alias("component"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    classes = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    verdicts = Lookup(classes).join(grouped, ["component"]).select("digest", "class_id", "n_links", "class_size")
-    judged = Lookup(verdicts).join(rows.select("doc_id", "digest"), ["digest"], "left", spread_by="doc_id")
+    verdicts = Lookup(_verdicts(sets, found))
+    judged = verdicts.join(rows.select("doc_id", "digest"), ["digest"], "left", spread_by="doc_id")
     alone = {"class_id": F.col("doc_id"), "n_links": F.lit(0), "class_size": F.lit(1)}
     return judged.select("doc_id", *(F.coalesce(name, default).alias(name) for name, default in alone.items()))
 
@@ -91,11 +77,25 @@ def drop_near_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
 
 
+def _verdicts(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """The class and links of each set that has copies or partners, by its ``digest``."""
+    components = connected_components(found.select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    parts = sets.select("id", "digest", "doc_id", "copies"), found.drop("hub"), components.toDF("id", "component")
+    gathered = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("id").agg(
+        *(F.max(name).alias(name) for name in ("digest", "doc_id", "copies")),
+        F.coalesce(F.max("component"), F.col("id")).alias("component"),
+        (F.coalesce(F.sum("links"), F.lit(0)) + F.max("copies") - 1).alias("n_links"),
+    )
+    linked, _ = materialize_packed(gathered.where(F.col("n_links") > 0))
+    classes = linked.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    return Lookup(classes).join(linked, ["component"]).select("digest", "class_id", "n_links", "class_size")
+
+
 def _with_shingles(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Read one text of each set again. ``version`` tells it from other texts under the same ``doc_id``."""
     fetched = texts.join(Lookup(members).hinted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
     shingles = shard_udf(partial(_packed_sets, shingle_words), "binary")("text")
-    return materialize(fetched.select("id", "neighbourhood", "copies", "size", shingles.alias("shingles")))
+    return materialize_packed(fetched.select("id", "neighbourhood", "copies", "size", shingles.alias("shingles")))[0]
 
 
 def _packed_sets(width: int, shard: pa.Array) -> pa.Array:
