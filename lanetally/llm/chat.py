@@ -98,7 +98,6 @@ def chat_windows(
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text", "tokens")
     segments = (
         _in_segments(turns, segment_turns, history_turns)
-        .repartition("conv_id", "segment")
         .groupBy("conv_id", "segment")
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
