@@ -138,7 +138,8 @@ def near_duplicate_classes(
     spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, recall: float = RECALL
 ) -> DataFrame:
     """Give every document its class of near duplicates, and the number of documents it is similar to."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"), threshold=threshold, recall=recall)
+    classes = jaccard_classes(read_table(spark, data_dir, "documents"), threshold=threshold, recall=recall)
+    return classes.select("doc_id", "class_id", "n_links")
 
 
 def _in_fold(fold: int, folds: int) -> Column:
