@@ -26,6 +26,7 @@ from lanetally.plans import (
     seasonal,
     training,
 )
+from lanetally.plans.inputs import CountOptions
 from lanetally.session import build_session
 from lanetally.streaming import alerts, counts
 
@@ -70,7 +71,7 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
         command.add_argument("--master", help="where to run, if spark-submit does not say")
         command.add_argument("--result-dir", help="a new folder for the result as Parquet; else its start is shown")
         signature = inspect.getfullargspec(job)
-        reading = dict.fromkeys(preparation.CountOptions.__annotations__ if signature.varkw else ())
+        reading = dict.fromkeys(CountOptions.__annotations__ if signature.varkw else ())
         for option, default in (reading | (signature.kwonlydefaults or {})).items():
             shown = None if default is None else "default: %(default)s"
             command.add_argument("--" + option.replace("_", "-"), default=default, help=shown, **_parsing_of(default))

@@ -67,15 +67,13 @@ class SeasonalModel:
 
     def score_buckets(self, buckets: DataFrame) -> DataFrame:
         """Keep the buckets that have a fitted mean; add ``expected_count``, ``residual``, ``fence``, ``flagged``."""
-        patterns = self.profile.groupBy("series").agg(
-            F.first("first_slot").alias("first_slot"),
-            F.first("fence").alias("fence"),
-            F.sort_array(F.collect_list(F.struct("phase", "mean_count")))["mean_count"].alias("means"),
-        )
+        # Joining on the place in the period as well spreads even a very long series over many tasks. As it cannot
+        # be null, Spark infers no filter on it, and fitting and scoring can share one scan.
+        place = F.pmod(F.col("first_slot") + F.col("phase"), F.lit(self.period)).alias("place")
+        patterns = self.profile.select("series", place, F.col("mean_count").alias("expected_count"), "fence")
         return (
-            buckets.join(patterns.hint("merge"), "series")
-            .withColumn("expected_count", F.get("means", _phase(self.period)))
-            .where(F.col("expected_count").isNotNull())
+            buckets.withColumn("place", F.coalesce(F.pmod("slot", F.lit(self.period)), F.lit(0)))
+            .join(patterns.hint("merge"), ["series", "place"])
             .withColumn("residual", F.abs(F.col("total_count") - F.col("expected_count")))
             .select(*buckets.columns, "expected_count", "residual", "fence", _beyond_fence().alias("flagged"))
         )

@@ -1,6 +1,7 @@
 """Batch jobs. Each takes a session and a data folder and returns its result as a DataFrame.
 
-Jobs never change the data folder. Those that store something take an ``output_dir``; without one they
-write to a new folder under ``spark.checkpoint.dir``. A ``*_sql`` module states the results of the jobs
-beside it in plain DuckDB SQL, which the tests compare them with.
+Jobs never change the data folder. Those that read counts take the ``CountOptions`` of ``inputs``.
+Those that store something take an ``output_dir``; without one they write to a new folder under
+``spark.checkpoint.dir``. A ``*_sql`` module states the results of the jobs beside it in plain DuckDB SQL, which the
+tests compare them with.
 """

@@ -15,7 +15,7 @@ from lanetally.operators.forecasting import forecast_errors
 from lanetally.operators.quantiles import sketched_quantiles
 from lanetally.operators.rollup import gate_readings
 from lanetally.operators.series import gap_free_series
-from lanetally.plans.preparation import CountOptions, prepared_counts
+from lanetally.plans.inputs import CountOptions, prepared_counts
 from lanetally.runtime import materialize
 from lanetally.sources.feeds import GATE, LAYOUTS, read_feed
 from lanetally.sources.models import read_forecaster

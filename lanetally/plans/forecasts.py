@@ -17,7 +17,7 @@ from lanetally.operators.forecasting import forecast_ahead, forecast_errors, for
 from lanetally.operators.lookup import Lookup
 from lanetally.operators.quantiles import exact_quantiles
 from lanetally.operators.series import bucket_totals, gap_free_series, with_names
-from lanetally.plans.preparation import CountOptions, prepared_counts, stored_counts
+from lanetally.plans.inputs import CountOptions, prepared_counts, stored_counts
 from lanetally.runtime import materialize, small_frame
 from lanetally.sources.models import median_forecasters, read_forecast_models, read_forecaster
 

@@ -16,7 +16,7 @@ from lanetally.functions.clock import MINUTES_PER_DAY, minutes, wall_clock
 from lanetally.operators.loading import load_sources, load_unfinished_sources, outcome_table
 from lanetally.operators.merging import INCREMENT_SCHEMA, load_new_rows, loaded_counts, upsert_by_grain
 from lanetally.operators.rollup import feed_readings, gate_readings, od_readings, roll_up, unusable_counts
-from lanetally.plans.preparation import working_copy
+from lanetally.plans.inputs import working_copy
 from lanetally.runtime import concurrently
 from lanetally.sources.counts import COUNT_COLUMNS, COUNT_TABLE, VALUE_COLUMNS, count_table
 from lanetally.sources.feeds import GATE, LAYOUTS, OD, Feeds, from_pooled_feeds, read_feed, read_feeds

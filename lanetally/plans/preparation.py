@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import TypedDict, Unpack
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,87 +10,11 @@ from pyspark.sql import functions as F
 from lanetally.functions.reasons import anomaly_reason
 from lanetally.models.forecasters import CONTEXT_LENGTH
 from lanetally.models.lstm import DEFAULT_SEQ_LEN
-from lanetally.operators.features import with_features
-from lanetally.operators.numbering import with_ids
 from lanetally.operators.profile import by_facet
 from lanetally.operators.series import bucket_totals, coverage, gap_free_series, impute_gaps, with_names
 from lanetally.operators.sliding import scaled_rows, window_arrays
-from lanetally.runtime import materialize
-from lanetally.sources.counts import (
-    COUNT_TABLE,
-    ROW_ORDER,
-    Moment,
-    conform_counts,
-    count_spellings,
-    count_table,
-    filter_counts,
-    raw_counts,
-)
-from lanetally.sources.files import Files
-from lanetally.sources.jdbc import Connections, raw_database_counts
-from lanetally.sources.store import StoredTable, Warehouse
-
-# Where jobs that fit on earlier rows and judge later ones draw the line, unless told otherwise.
-DEFAULT_CUTOFF = "2024-03-25"
-
-
-class CountOptions(TypedDict, total=False):
-    """Which counts a job reads; every job that reads counts takes these. ``stored_counts`` describes them."""
-
-    table: str
-    connections: str | None
-    category: str | None
-    start: Moment
-    end: Moment
-    time_column: str | None
-    count_column: str | None
-    category_column: str | None
-    direction_column: str | None
-
-
-def own_column_names(options: CountOptions) -> dict[str, str]:
-    """Map the column names that the options give to ours."""
-    ours = {"time": "start_time", "count": "vehicle_count", "category": "category", "direction": "direction"}
-    return {theirs: name for role, name in ours.items() if (theirs := options.get(f"{role}_column"))}
-
-
-def counts_as_kept(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
-    """The chosen rows of a count table, validated but with the table's own columns. A database is read once."""
-    if unknown := options.keys() - CountOptions.__annotations__:
-        raise TypeError(f"unknown options: {', '.join(sorted(unknown))}")
-    table, renamed = options.get("table") or COUNT_TABLE, own_column_names(options)
-    connections, *filters = (options.get(name) for name in ("connections", "category", "start", "end"))
-    if connections:
-        raw = raw_database_counts(spark, Connections.from_file(connections).target, table, renamed)
-    else:
-        raw = raw_counts(spark, data_dir, table, *filters[1:])
-    chosen = filter_counts(raw, *filters, count_spellings(raw.columns, renamed, table))
-    return materialize(chosen) if connections else chosen
-
-
-def stored_counts(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
-    """The count ``table`` in the data folder or, given a ``connections`` file, in its target database.
-
-    ``category``, ``start`` and ``end`` filter it in the scan. The four ``*_column`` options name its columns where
-    they differ from ours. A table without a time, count or category is refused; one without ids is numbered in the
-    order of its values, which costs a sort.
-    """
-    return with_ids(conform_counts(counts_as_kept(spark, data_dir, **options), own_column_names(options)), ROW_ORDER)
-
-
-def prepared_counts(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
-    """The count table with calendar fields and default directions: what every detector starts from."""
-    return with_features(stored_counts(spark, data_dir, **options))
-
-
-def working_copy(data_dir: str, warehouse: Warehouse, name: str = COUNT_TABLE) -> StoredTable:
-    """A count table in ``warehouse``. On first use it gets the rows of its namesake in ``data_dir``, if any."""
-    spark, table = warehouse.spark, count_table(warehouse, name)
-    if not table.version:
-        originals = f"{data_dir}/{name}.parquet", count_table(Warehouse(spark, data_dir), name).path
-        if any(map(Files(spark, str(data_dir)).holds_data, originals)):
-            table.append(stored_counts(spark, data_dir, table=name))
-    return table
+from lanetally.plans.inputs import CountOptions, prepared_counts, stored_counts
+from lanetally.sources.counts import Moment
 
 
 def load_counts_filtered(

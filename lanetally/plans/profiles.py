@@ -25,7 +25,7 @@ from lanetally.operators.profile import (
     zone_flows,
 )
 from lanetally.operators.series import bucket_totals
-from lanetally.plans.preparation import CountOptions, stored_counts
+from lanetally.plans.inputs import CountOptions, stored_counts
 from lanetally.runtime import concurrently, materialize, small_frame
 from lanetally.sources.columns import conform
 from lanetally.sources.feeds import OD, read_feed

@@ -26,7 +26,7 @@ from lanetally.operators.reporting import WEATHER_SCHEMA, explain_by_weather, fl
 from lanetally.operators.rollup import feed_readings, roll_up
 from lanetally.operators.series import bucket_totals, with_names
 from lanetally.plans.ingest import quarantine_unusable_counts
-from lanetally.plans.preparation import DEFAULT_CUTOFF, CountOptions, counts_as_kept, own_column_names, prepared_counts
+from lanetally.plans.inputs import DEFAULT_CUTOFF, CountOptions, counts_as_kept, own_column_names, prepared_counts
 from lanetally.runtime import concurrently, materialize, small_frame
 from lanetally.sources.columns import conform, raw_column
 from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, count_spellings, count_table

@@ -12,7 +12,7 @@ from lanetally.functions.clock import SLOTS_PER_DAY, STEP_MINUTES, slot_of, slot
 from lanetally.operators.incidents import contributors, episodes, incidents, silences
 from lanetally.operators.lookup import Lookup
 from lanetally.operators.series import bucket_totals, with_names
-from lanetally.plans.preparation import DEFAULT_CUTOFF, CountOptions, prepared_counts, stored_counts
+from lanetally.plans.inputs import DEFAULT_CUTOFF, CountOptions, prepared_counts, stored_counts
 from lanetally.runtime import materialize
 from lanetally.sources.store import Warehouse
 

@@ -22,7 +22,7 @@ from lanetally.operators.training import (
     train_lstm,
 )
 from lanetally.plans.forecasts import SAME_TIME_YESTERDAY
-from lanetally.plans.preparation import DEFAULT_CUTOFF, CountOptions, prepared_counts
+from lanetally.plans.inputs import DEFAULT_CUTOFF, CountOptions, prepared_counts
 from lanetally.runtime import materialize
 from lanetally.sources.models import read_forecaster, store_checkpoint, store_forecaster
 from lanetally.sources.store import Warehouse

@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from lanetally.sources.files import Files
 
@@ -64,12 +64,13 @@ def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFra
 
 
 def materialize_packed(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize a frame of plain columns, and return it with its size in bytes, which is 0 if it has no rows.
+    """Materialize a frame without arrays, and return it with its size in bytes, which is 0 if it has no rows.
 
     Spark packs small input files into one task, but reads each file of a checkpoint in its own. A table that has
     shrunk, as in the later passes of a loop, is therefore packed here, though never into fewer tasks than cores.
     """
-    stored, measured = materialize_measuring(frame, size=F.sum(_row_bytes(frame)))
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in frame.schema)
+    stored, measured = materialize_measuring(frame, size=F.sum(row_bytes))
     size = measured["size"] or 0
     return stored.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))), size
 
@@ -104,9 +105,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
-def _row_bytes(frame: DataFrame) -> Column:
-    if not all(isinstance(field.dataType, AtomicType) for field in frame.schema):
-        raise TypeError("only a table of plain columns can be measured")
-    varying = [field.name for field in frame.schema if isinstance(field.dataType, StringType | BinaryType)]
-    fixed = F.lit(_FIELD_BYTES * len(frame.columns)).cast("long")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), fixed)
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """An upper bound on the room that a value takes in a row."""
+    fixed = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), fixed)
+    if not isinstance(kind, AtomicType):
+        raise TypeError("arrays and maps cannot be measured")
+    return fixed + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, StringType | BinaryType) else fixed

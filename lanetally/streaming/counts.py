@@ -15,7 +15,7 @@ from lanetally.operators.lookup import Lookup
 from lanetally.operators.merging import COMBINED_BY, combined
 from lanetally.operators.profile import totals_by
 from lanetally.operators.rollup import feed_readings, gate_readings, is_placeable, roll_up, unusable_counts
-from lanetally.plans.preparation import CountOptions
+from lanetally.plans.inputs import CountOptions
 from lanetally.runtime import concurrently
 from lanetally.sources.columns import ddl
 from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, VALUE_COLUMNS, count_table

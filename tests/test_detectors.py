@@ -14,7 +14,7 @@ from lanetally.models.forecasters import LagForecaster, LinearForecaster
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.transformer import ChronosForecaster
 from lanetally.plans import reports, reports_sql, seasonal, shared_sql, training
-from lanetally.plans.preparation import prepared_counts
+from lanetally.plans.inputs import prepared_counts
 from lanetally.sources.models import read_checkpoint, read_transformer
 from tests import brute_force, tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql

@@ -7,7 +7,7 @@ import pytest
 
 from lanetally.operators.merging import merge_report
 from lanetally.plans import ingest, ingest_sql
-from lanetally.plans.preparation import stored_counts
+from lanetally.plans.inputs import stored_counts
 from lanetally.plans.quality import compact_count_table
 from lanetally.plans.reports import feeds_to_anomaly_report, report_refresh_merge, seasonal_anomaly_report
 from lanetally.runtime import small_frame

@@ -12,7 +12,7 @@ from lanetally.operators.components import connected_components
 from lanetally.operators.numbering import number_rows
 from lanetally.operators.reporting import WEATHER_SCHEMA, explain_by_weather
 from lanetally.operators.series import gap_free_series
-from lanetally.plans.preparation import prepared_counts
+from lanetally.plans.inputs import prepared_counts
 from lanetally.plans.profiles import direction_profile_clusters, facet_series
 from lanetally.plans.seasonal import anomaly_contributors, anomaly_incident_groups
 from lanetally.plans.seasonal_sql import FLAGGED_DIRECTION_BUCKETS, MOST_DEVIATING_DEVICES

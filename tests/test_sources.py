@@ -11,7 +11,8 @@ from lanetally.operators.rollup import od_readings, roll_up
 from lanetally.plans.exports import export_line_quarantine, ingest_export_files
 from lanetally.plans.exports_sql import HEADER_FINDINGS
 from lanetally.plans.ingest import gate_rollup
-from lanetally.plans.preparation import calendar_features, stored_counts
+from lanetally.plans.inputs import stored_counts
+from lanetally.plans.preparation import calendar_features
 from lanetally.plans.reports import anomaly_report, outside_table_report
 from lanetally.runtime import small_frame
 from lanetally.sources.columns import SchemaMismatch

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lanetally.plans.preparation import stored_counts, working_copy
+from lanetally.plans.inputs import stored_counts, working_copy
 from lanetally.runtime import collect_bounded, materialize, shared_folder
 from lanetally.session import build_session
 from lanetally.sources.counts import count_table

@@ -4,16 +4,18 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from lanetally.plans import ingest, reports, reports_sql
-from lanetally.plans.preparation import stored_counts
+from lanetally.plans.inputs import stored_counts
+from lanetally.runtime import concurrently
 from lanetally.sources.models import read_checkpoint, read_forecaster
 from lanetally.streaming import alerts, alerts_sql, counts, counts_sql
 from tests import brute_force, tables
 from tests.compare import assert_matches_sql, rows_of, run_sql
-from tests.events import logged_work
 from tests.stops import stop_at_commit
 
 CUTOFF = datetime(2024, 3, 25)
@@ -122,24 +124,20 @@ def twenty_files(tmp_path_factory, sample_tables):
     return str(folder), {name: len(rows) for name, rows in arriving.items()}
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "rows_per_row"),
-    [
-        (counts.stream_feeds_to_count_table, "gate_data", 1),
-        (counts.stream_device_sessions, "gate_data", 1),
-        (counts.stream_gate_dedup_rollup, "gate_data", 2),
-        (alerts.stream_lstm_scores, "traffic_counts", 2.1),
-    ],
-)
-def test_twenty_batches_write_in_proportion_to_what_they_bring(
-    spark, twenty_files, tmp_path, warehouse, monkeypatch, job, table, rows_per_row
-):
+def test_twenty_batches_write_in_proportion_to_what_they_bring(spark, twenty_files, tmp_path, monkeypatch):
     data_dir, received = twenty_files
+    allowed = {
+        counts.stream_feeds_to_count_table: received["gate_data"],
+        counts.stream_device_sessions: received["gate_data"],
+        counts.stream_gate_dedup_rollup: 2 * received["gate_data"],
+        alerts.stream_lstm_scores: 2.1 * received["traffic_counts"],
+    }
     monkeypatch.setattr("lanetally.streaming.runner.FILES_PER_BATCH", 1)
-    with logged_work(spark, tmp_path / "events") as work:
-        job(spark, data_dir, output_dir=warehouse.folder)
-    assert list(tmp_path.glob("warehouse/*/_commits/*20.json"))
-    assert 0 < work.rows_written <= rows_per_row * received[table]
+    concurrently(spark, *(partial(job, spark, data_dir, output_dir=f"{tmp_path}/{job.__name__}") for job in allowed))
+    for job, rows in allowed.items():
+        # No file is ever deleted, so the files hold every row that was written.
+        written = sum(pq.read_metadata(file).num_rows for file in (tmp_path / job.__name__).rglob("part-*"))
+        assert 0 < written <= rows and list(tmp_path.glob(f"{job.__name__}/*/_commits/*20.json")), job.__name__
 
 
 @pytest.mark.parametrize(

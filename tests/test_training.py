@@ -9,7 +9,7 @@ from lanetally.operators.series import gap_free_series
 from lanetally.operators.sliding import scaled_rows
 from lanetally.operators.training import fit_linear_forecaster, reconstruction_error, sequence_examples
 from lanetally.plans import reports, training
-from lanetally.plans.preparation import prepared_counts
+from lanetally.plans.inputs import prepared_counts
 from lanetally.sources.models import read_checkpoint, read_forecaster, store_forecaster
 from tests import brute_force, tables
 from tests.compare import assert_same_rows
