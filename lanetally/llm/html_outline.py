@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# No character has such a number, and Python refuses to parse the longest of them.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # HTML elements by the part they play.
@@ -25,8 +28,9 @@ _GROUPS = frozenset("blockquote details dl fieldset figure hgroup ol table tbody
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LINES = _HEADINGS | frozenset("address br caption dd dt figcaption hr legend li p pre summary th".split())
 _BLOCKS = _CONTAINERS | _GROUPS | _LINES
-_ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"},
-              "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
+# The open elements that an opening tag closes.
+_ENDS_OPEN = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 # Tags, ARIA roles and words in class names or ids. An article is never inside an aside; a frame may wrap one.
 _ASIDE_TAGS = frozenset("aside audio button canvas dialog footer label object select svg template video".split())
@@ -34,16 +38,16 @@ _FRAME_TAGS = frozenset("form header menu nav".split())
 _ASIDE_WORDS = frozenset(
     "ad adbox ads adsbygoogle advert advertisement advertising adverts alert alertdialog breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion disqus foot footer gdpr modal newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond share sharing signup social sponsor sponsored subscribe".split()
+    "discussion disqus foot footer gdpr modal newsletter notice pager pagination paywall popup promo recommended "
+    "related replies reply respond share sharing signup social sponsor sponsored subscribe".split()
 )
 _FRAME_WORDS = frozenset(
     "aside banner header masthead menu nav navbar navigation search side sidebar toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # Class names that tell a state or a topic, not what the element is.
-_INCIDENTAL_NAME = re.compile(r"(?:has|no|with|without|is|tag|category)[-_]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_INCIDENTAL_NAME = re.compile(r"(has|no|with|without|is|tag|category)[-_]|.*[-_](open|closed|enabled|disabled|free)$")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -81,6 +85,11 @@ class Element:
         self.aside = kind.aside or (parent is not None and parent.aside)
         self.framed = kind.frame or (parent is not None and parent.framed)
 
+    def is_menu(self) -> bool:
+        """Whether it is a part of the page that is mostly links: at least two, or three within a single line."""
+        several = self.links >= (3 if self.kind.tag in _LINES else 2) and self.kind.tag in _BLOCKS
+        return several and self.link_chars > MENU_LINK_SHARE * self.chars and self.parent is not None
+
     def lineage(self) -> Iterator[Element]:
         """This element and those around it, without the page itself."""
         element = self
@@ -107,7 +116,7 @@ class Outline:
         self._headings: dict[int, str] = {}
         self._open, self._pieces, self._link_chars = Counter(), [], 0
         self._current = Element(Kind("div"), None, 0)
-        parts = _MARKUP.split(markup.removeprefix("\ufeff"))
+        parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", markup.removeprefix("\ufeff")))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag and closing:
@@ -169,8 +178,8 @@ class Outline:
     def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        still_open = self._open[tag] - 1
-        while self._open[tag] > max(still_open, 0):
+        outer_ones = max(self._open[tag] - 1, 0)
+        while self._open[tag] > outer_ones:
             self._close()
 
     def _end_block(self) -> None:
@@ -190,8 +199,7 @@ class Outline:
         self._current, element.end = parent, len(self.blocks)
         self._open[kind.tag] -= 1
         is_container = kind.tag in _CONTAINERS
-        is_menu = element.links > 1 and element.link_chars > MENU_LINK_SHARE * element.chars
-        if element.chars and (kind.frame or (is_menu and (is_container or kind.tag in _GROUPS))):
+        if element.chars and (kind.frame or element.is_menu()):
             self._clutter.append(element)
             return
         if is_container and element.weight and (kind.content or not element.framed or self._open["form"]):
@@ -226,7 +234,7 @@ def _kind(tag: str, attributes: str) -> Kind:
     names = " ".join([*classes, *(values.get(name, "") for name in ("role", "itemprop"))])
     # The id of a heading or a section is mostly made of its title, which may be about anything.
     own_id = "" if tag in _HEADINGS or values.get("id", "").count("-") > 1 else values.get("id", "")
-    words = {word.lower() for word in _NAME_WORD.findall(f"{names} {own_id}")}
+    words = {word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(f"{names} {own_id}")}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     frame = tag in _FRAME_TAGS or bool(words & _FRAME_WORDS)
     return Kind(

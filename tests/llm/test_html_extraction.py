@@ -33,6 +33,7 @@ LAYOUTS = [
     f'<div role="dialog">{OTHER}</div><div><p hidden>{OTHER}<h1>Title</h1>{ONE}<br>{TWO}<button>More</button></div>',
     f'<div class="post"><h1>Title</h1><div class="post-body"><p>{ONE}<p>{TWO}</div></div>',
     f'<main><div class="k1">{BODY}</div><div class="k2"><div>{ONE}</div><div>{TWO}</div></div></main>',
+    f'{LINKS.replace(" | ", "") * 200}<div class="x3ad9 comments-open">{BODY}<p>{LINKS}</p></div>',
     f"<DIV title='a > b'><!-- <p>{OTHER}</p> -->{BODY}<SCRIPT>x = '</div>{OTHER}'</SCRIPT><style>p{{}}</style>",
 ]
 
@@ -54,6 +55,7 @@ def test_the_article_is_found_in_common_layouts(markup):
 def test_references_are_decoded_once_and_inline_markup_leaves_no_trace():
     markup = "<p> a&amp;lt;b &#233;&#x1F600;&nbsp;\n c<b>d</b> <a href=x>link</a> 1 < 2 </p><p> </p><li>x<li>y"
     assert own_text(markup) == "a&lt;b é\U0001f600 cd link 1 < 2\nx\ny"
+    assert own_text(f"&#{'9' * 5000};&#xD800;") == "\ufffd\ufffd"
 
 
 @given(st.lists(st.sampled_from("< > </ <!-- --> = \" ' & a p div td script <p> </p> <div> </div> <nav> x".split())))
