@@ -11,7 +11,7 @@ import hashlib
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ MAX_LANGUAGES = 5_000
 
 # Texts that are profiled together: few enough for their keys to fit 63 bits and their vectors a few megabytes.
 _TEXTS_AT_ONCE = 512
+# Trigrams are counted in pieces of this many characters, so that a very long text needs no very long sort.
+_CHARACTERS_AT_ONCE = 1 << 21
 # Unit vectors are summed in fixed point, so that the order of the sum cannot change the model.
 _UNIT = 1 << 20
 # The number of bits that can be added up in one byte.
@@ -73,11 +75,8 @@ def text_profiles(texts: list[bytes], dimensions: int) -> np.ndarray:
 
     A trigram is bundled once more for each doubling of its count, so that no repeated word drowns out the rest.
     """
-    alphabet, letters, owners = _letters(texts)
+    alphabet, keys, counts = _trigram_counts(texts)
     size = len(alphabet)
-    centred_on_letter = letters[1:-1] != 0
-    keys = ((owners[1:-1] * size + letters[:-2]) * size + letters[1:-1]) * size + letters[2:]
-    keys, counts = np.unique(keys[centred_on_letter], return_counts=True)
     owners, trigrams = np.divmod(keys, size**3)
     trigrams, trigram = np.unique(trigrams, return_inverse=True)
 
@@ -99,15 +98,32 @@ def text_profiles(texts: list[bytes], dimensions: int) -> np.ndarray:
     return _unit_length(profiles)
 
 
-def _letters(texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The lower-case alphabet in use, each character's number in it, and its text. 0 stands for any non-letter."""
+def _trigram_counts(texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The lower-case alphabet in use, and how often each text has each trigram around a letter.
+
+    A key's digits, to the base of the alphabet, are the text and the three letters; 0 stands for any non-letter.
+    """
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    numbers = np.bincount(points)
+    points, starts = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, padded)))
+    numbers = np.zeros(points.max() + 1, np.int64)
+    numbers[points] = 1
     used = [point for point in np.flatnonzero(numbers) if unicodedata.category(chr(point))[0] in "LM"]
-    numbers[:] = 0
-    numbers[used] = np.arange(1, len(used) + 1)
-    return [" ", *map(chr, used)], numbers[points], np.repeat(np.arange(len(texts)), [len(text) for text in padded])
+    size, numbers[:] = len(used) + 1, 0
+    numbers[used] = np.arange(1, size)
+
+    def count(first: int) -> tuple[np.ndarray, np.ndarray]:
+        letters = numbers[points[first : first + _CHARACTERS_AT_ONCE + 2]]
+        owners = np.repeat(np.arange(len(texts)), np.diff(starts.clip(first, first + len(letters))))
+        keys = ((owners[1:-1] * size + letters[:-2]) * size + letters[1:-1]) * size + letters[2:]
+        return np.unique(keys[letters[1:-1] != 0], return_counts=True)
+
+    return [" ", *map(chr, used)], *reduce(_added, map(count, range(0, len(points), _CHARACTERS_AT_ONCE)))
+
+
+def _added(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*tallies))
+    keys, place = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(place, counts)
 
 
 def _profiles(shard: pa.Array, dimensions: int) -> Iterator[np.ndarray]:

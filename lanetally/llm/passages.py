@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from lanetally.llm.words import UNSPACED, Words, mixed, offsets_of, spread, window_hashes
+from lanetally.llm.words import SHARD_BYTES, UNSPACED, Words, mixed, offsets_of, runs, spread, window_hashes
 
 PASSAGE_WORDS = 48
 WORD_BUCKETS = 128
@@ -60,10 +60,13 @@ def passage_features(shard: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _shares(kinds: np.ndarray, lengths: np.ndarray, kind_count: int) -> np.ndarray:
     """The share of each kind in each of consecutive runs."""
-    cells = np.repeat(np.arange(len(lengths)) * kind_count, lengths)
-    cells += kinds
-    counts = np.bincount(cells, minlength=len(lengths) * kind_count).reshape(-1, kind_count)
-    return counts / np.maximum(lengths, 1)[:, None]
+    shares, offsets = np.empty((len(lengths), kind_count), np.float32), offsets_of(lengths)
+    for start, stop in runs(lengths, SHARD_BYTES):
+        cells = np.repeat(np.arange(stop - start) * kind_count, lengths[start:stop])
+        cells += kinds[offsets[start] : offsets[stop]]
+        shares[start:stop] = np.bincount(cells, minlength=(stop - start) * kind_count).reshape(-1, kind_count)
+    shares /= np.maximum(lengths, 1)[:, None]
+    return shares
 
 
 def _byte_shares(words: Words, first_words: np.ndarray, lengths: np.ndarray) -> np.ndarray:

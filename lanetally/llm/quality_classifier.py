@@ -42,9 +42,10 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Learn from the ``text`` of the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-        The sample is bounded: ``max_documents`` drawn by a seeded hash, each with at most ``max_passages`` spread
-        over its whole text, which is under 100 MB by default. A repeated row counts once, and labels that disagree
-        are averaged. Texts without words teach nothing; with nothing to learn from, every text scores 0.5.
+        The sample is bounded: ``max_documents`` drawn from the labels by a seeded hash, each with at most
+        ``max_passages`` spread over its whole text, which is under 100 MB by default. A repeated row counts once, and
+        labels that disagree are averaged. Texts without words teach nothing; with nothing to learn from, every text
+        scores 0.5.
         """
         draw = F.xxhash64("doc_id", F.lit(seed))
         usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -58,3 +59,11 @@ def test_an_item_at_the_end_of_a_very_long_repetitive_text_is_found(spark):
     benchmark = small_frame(spark, [(1, prose(1, 12))], "item_id long, text string")
     found = find_contamination(texts_frame(spark, ["la " * 400_000 + prose(1, 12)]), benchmark)
     assert [(span.first_word, span.end_word) for span in by_id(found, "spans")[0]] == [(400_000, 400_012)]
+
+
+@pytest.mark.parametrize("items", [[], [(1, None), (2, " ... ")]])
+def test_a_benchmark_without_words_marks_nothing(spark, items):
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    for texts, words in (([None, ""], 0), (["two words"], 2)):
+        found = find_contamination(texts_frame(spark, texts), benchmark)
+        assert set(by_id(found, "n_words", "n_hit", "contaminated")) == {(words, 0, False)}

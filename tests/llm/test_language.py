@@ -26,7 +26,10 @@ def examples(spark):
     return small_frame(spark, EXAMPLES, "text string, lang string")
 
 
-def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors():
+@pytest.mark.parametrize("piece", [7, 1_000_000])
+def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors(monkeypatch, piece):
+    monkeypatch.setattr("lanetally.llm.language._CHARACTERS_AT_ONCE", piece)
+
     def vector(letter, place):
         bits = np.unpackbits(np.frombuffer(hashlib.shake_128(letter.encode()).digest(16), np.uint8))
         return np.roll(1 - 2 * bits.astype(int), 8 * (2 - place))

@@ -15,7 +15,7 @@ from lanetally.llm.html_extraction import extract_main_text
 from lanetally.llm.language import LanguageProfiles
 from lanetally.llm.licenses import LicenseIndex
 from lanetally.llm.quality_classifier import QualityClassifier
-from lanetally.llm.quality_rules import apply_policy, rule_ledger
+from lanetally.llm.quality_rules import RULES, apply_policy, rule_ledger
 from lanetally.llm.url_filter import filter_urls
 from lanetally.runtime import materialize
 from tests.llm import corpus
@@ -106,6 +106,17 @@ def test_empty_tables_give_empty_results(run_job, empty_corpus, job):
     assert len(run_job(job, empty_corpus)[1]) == 0
 
 
+@pytest.fixture(scope="module")
+def null_corpus(tmp_path_factory):
+    return corpus.write(tmp_path_factory.mktemp("nulls"), **dict.fromkeys(corpus.SCHEMAS, [(1,), (2,)]))
+
+
+@pytest.mark.parametrize("job", [*jobs_of([jobs]).values(), corpus_pipeline.run])
+def test_rows_that_have_nothing_but_an_id_each_get_a_result(run_job, null_corpus, job):
+    expected = {jobs.rule_ablations: len(RULES), corpus_pipeline.run: 0}
+    assert len(run_job(job, null_corpus)[1]) == expected.get(job, 2)
+
+
 def test_a_job_runs_from_the_command_line(spark, awkward_corpus, capsys):
     main(["rule_ablations", awkward_corpus], [jobs])
     assert "too_few_words" in capsys.readouterr().out
