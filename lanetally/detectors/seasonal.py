@@ -67,16 +67,20 @@ class SeasonalModel:
 
     def score_buckets(self, buckets: DataFrame) -> DataFrame:
         """Keep the buckets that have a fitted mean; add ``expected_count``, ``residual``, ``fence``, ``flagged``."""
-        # Joining on the place in the period as well spreads even a very long series over many tasks. As it cannot
-        # be null, Spark infers no filter on it, and fitting and scoring can share one scan.
+        patterns = self.profile.groupBy("series").agg(
+            F.first("first_slot").alias("first_slot"),
+            F.first("fence").alias("fence"),
+            F.sort_array(F.collect_list(F.struct("phase", "mean_count")))["mean_count"].alias("means"),
+        )
+        joined = buckets.join(patterns.hint("merge"), "series")
+        return _judged(joined.withColumn("expected_count", F.get("means", _phase(self.period))), buckets.columns)
+
+    def score_series(self, series: DataFrame) -> DataFrame:
+        """As ``score_buckets`` for gap-free series, which one stray time can make too long for a single task."""
         place = F.pmod(F.col("first_slot") + F.col("phase"), F.lit(self.period)).alias("place")
         patterns = self.profile.select("series", place, F.col("mean_count").alias("expected_count"), "fence")
-        return (
-            buckets.withColumn("place", F.coalesce(F.pmod("slot", F.lit(self.period)), F.lit(0)))
-            .join(patterns.hint("merge"), ["series", "place"])
-            .withColumn("residual", F.abs(F.col("total_count") - F.col("expected_count")))
-            .select(*buckets.columns, "expected_count", "residual", "fence", _beyond_fence().alias("flagged"))
-        )
+        placed = series.withColumn("place", F.pmod("slot", F.lit(self.period)))
+        return _judged(placed.join(patterns.hint("merge"), ["series", "place"]), series.columns)
 
     def detect(self, rows: DataFrame, group_by: str) -> Detection:
         """Give every row its bucket's verdict. The score is 1 or 0, like the label."""
@@ -96,7 +100,15 @@ def score_against_own_pattern(
     buckets: DataFrame, step_minutes: int = STEP_MINUTES, period: int = SLOTS_PER_DAY
 ) -> DataFrame:
     """Fit on ``buckets`` and score them, gaps included, so that a total outage shows as well."""
-    return SeasonalModel.fit_buckets(buckets, step_minutes, period).score_buckets(fill_gaps(buckets))
+    return SeasonalModel.fit_buckets(buckets, step_minutes, period).score_series(fill_gaps(buckets))
+
+
+def _judged(buckets: DataFrame, columns: list[str]) -> DataFrame:
+    return (
+        buckets.where(F.col("expected_count").isNotNull())
+        .withColumn("residual", F.abs(F.col("total_count") - F.col("expected_count")))
+        .select(*columns, "expected_count", "residual", "fence", _beyond_fence().alias("flagged"))
+    )
 
 
 def _phase(period: int) -> Column:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
+from lanetally.runtime import concurrently
 from lanetally.sources.columns import conform, ddl, match_columns, raw_column
 
 
@@ -136,4 +138,4 @@ def read_feed(spark: SparkSession, data_dir: str, layout: FeedLayout) -> DataFra
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
-    return Feeds(read_feed(spark, data_dir, OD), read_feed(spark, data_dir, GATE))
+    return Feeds(*concurrently(spark, *(partial(read_feed, spark, data_dir, layout) for layout in LAYOUTS)))

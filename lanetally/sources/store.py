@@ -143,7 +143,9 @@ class StoredTable:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The table's rows, optionally only those of some days or hours."""
-        return self._scan(self._partitions(periods) if periods is not None else [""] * bool(self._last.loads))
+        if periods is not None:
+            return self._scan(self._partitions(periods))
+        return self._scan([""] if self._last.loads else [])
 
     def read_last_written(self) -> DataFrame:
         """The rows that the latest commit wrote."""
@@ -215,7 +217,9 @@ class StoredTable:
         """Make the last commit's renames. No place is ever used twice, so making them again does no harm."""
         moves = [(f"{self.path}/{place}", f"{self.path}/_replaced/{place}") for place in self._last.empties]
         moves += [(folder, f"{self.path}/{place}") for place, folder in self._last.fills.items()]
-        if moves and not self._files.exists(moves[-1][1]):
+        # The table itself tells whether the last rename was made; ``_replaced`` may have been cleared out since.
+        places = [*self._last.empties, *self._last.fills]
+        if places and self._files.exists(f"{self.path}/{places[-1]}") != bool(self._last.fills):
             for source, target in moves:
                 self._files.move_once(source, target)
 

@@ -45,9 +45,9 @@ def counting_flows(
     quarantine = warehouse.table(f"{name}_unusable", ddl(OD.columns))
 
     def apply(batch: Batch) -> None:
-        batch.append(counts, roll_up(batch.rows), {COMBINED_BY: _COUNT_MEASURES})
+        added = batch.append(counts, roll_up(batch.rows), {COMBINED_BY: _COUNT_MEASURES})
         if then:
-            then(Batch(counts.read_last_written(), batch.number))
+            then(Batch(added, batch.number))
 
     return [
         Flow(name, feed_readings(feeds), apply),
@@ -185,9 +185,9 @@ def stream_top_directions(
 
     def apply(batch: Batch) -> None:
         rows = batch.rows.withColumn("date", F.to_date("start_time"))
-        batch.add_up(totals, totals_by(rows, "date", "direction"), ["total_count"])
+        added = batch.add_up(totals, totals_by(rows, "date", "direction"), ["total_count"])
         if batch.is_due(ranking):
-            (days,) = totals.read_last_written().agg(F.collect_set(totals.split.period())).first()
+            (days,) = added.agg(F.collect_set(totals.split.period())).first()
             ranked = combined(totals.read(days), totals.marks[COMBINED_BY]).withColumn("direction_rank", rank)
             ranking.replace_periods(ranked.where(F.col("direction_rank") <= directions), days, batch.mark)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lanetally.operators import clustering, quantiles, sliding
+from lanetally.operators.clustering import cluster_vectors
 from lanetally.operators.components import connected_components
 from lanetally.operators.numbering import number_rows
 from lanetally.operators.reporting import WEATHER_SCHEMA, explain_by_weather
@@ -177,3 +178,9 @@ def test_weather_explains_only_its_own_device_and_hour(spark):
     ]
     explained = explain_by_weather(report, small_frame(spark, weather, WEATHER_SCHEMA))
     assert [reason for _, reason in rows_of(explained, "id", "reason")] == ["weather"] + ["unknown"] * 5
+
+
+def test_centres_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("lanetally.operators.clustering.MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="still moving"):
+        cluster_vectors(spark.range(20).select(F.array(F.pow("id", 2)).alias("vector")), "vector", 2)

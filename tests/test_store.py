@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -45,6 +46,13 @@ def test_a_stop_among_the_renames_is_completed_by_the_next_reader(spark, warehou
     assert rows_of(stored_counts(spark, warehouse.folder), "vehicle_count") == [(2,), (2,)]
 
 
+def test_a_table_does_not_depend_on_the_rows_it_has_put_aside(spark, warehouse, tmp_path):
+    warehouse.table("numbers").append(spark.range(2))
+    warehouse.table("numbers").replace(spark.range(0))
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=shutil.ignore_patterns("_replaced", "_incoming"))
+    assert Warehouse(spark, f"{tmp_path}/copy").table("numbers").read().isEmpty()
+
+
 def test_a_commit_does_not_grow_with_the_table(spark, warehouse):
     table = warehouse.table("numbers")
     for number in range(5):
