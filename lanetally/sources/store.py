@@ -169,8 +169,13 @@ class StoredTable:
 
     def publish(self, folders: Sequence[str], marks: Marks | None = None, replacing: bool = False) -> None:
         """Commit folders made by ``write_files``, in addition to or in place of the present rows."""
+        self._refuse_foreign_files()
         self._commit(folders, None if replacing else (), marks or {}, self._declared)
 
+    def _refuse_foreign_files(self) -> None:
+        if not self.version and self._files.holds_data(self.path):
+            raise FileExistsError(f"{self.path} holds files that were not stored by this library")
+
     def _scan(self, places: Collection[str]) -> DataFrame:
         if not places:
             return small_frame(self.spark, [], self.schema)
@@ -178,6 +183,7 @@ class StoredTable:
         return reader.parquet(*(f"{self.path}/{place}" for place in places))
 
     def _write(self, rows: DataFrame, emptied: Collection[str] | None, marks: Marks | None) -> int:
+        self._refuse_foreign_files()
         if self._declared is not None:
             rows = conform(rows, self._declared)
         folder = f"{self.path}/_incoming/{uuid.uuid4().hex}"
@@ -191,8 +197,6 @@ class StoredTable:
         self, folders: Sequence[str], emptied: Collection[str] | None, marks: Marks, schema: StructType | None
     ) -> None:
         """``emptied`` names the periods whose rows go; ``None`` means all rows."""
-        if not self.version and self._files.holds_data(self.path):
-            raise FileExistsError(f"{self.path} holds files that were not stored by this library")
         number, fills = self.version + 1, {}
         for load, folder in enumerate(folders, start=self._last.loads + 1):
             for partition in self._partitions(None, folder):

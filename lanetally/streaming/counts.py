@@ -201,17 +201,19 @@ def fold_partial_results(
     """Merge what a stream or the daily load has appended to a table into one row per key, and return the table.
 
     Here ``data_dir`` is that job's output folder, which is changed. Run it now and then, while that job is paused,
-    to keep files few; ``since`` limits it to the days from a date on. No total changes, but a stream that follows
-    the table has to start afresh.
+    to keep files few; in a table stored by day, ``since`` limits it to the days from a date on. No total changes,
+    but a stream that follows the table has to start afresh.
     """
     stored = Warehouse(spark, data_dir).table(table)
     if _PAUSE_MINUTES in stored.marks:
         stored.replace(_united(stored.read(), stored.marks[_PAUSE_MINUTES]))
-    elif COMBINED_BY in stored.marks:
+    elif COMBINED_BY not in stored.marks:
+        raise ValueError(f"{stored.path} is not a table of partial results")
+    elif stored.split and since:
         days = stored.periods(first=since)
         stored.replace_periods(combined(stored.read(days), stored.marks[COMBINED_BY]), days)
     else:
-        raise ValueError(f"{stored.path} is not a table of partial results")
+        stored.replace(combined(stored.read(), stored.marks[COMBINED_BY]))
     return stored.read()
 
 

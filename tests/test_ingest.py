@@ -173,7 +173,7 @@ def test_daily_loads_lose_nothing_when_a_date_or_even_an_instant_is_split(spark,
         assert_matches_sql(loaded, ingest_sql.COUNTS_WITH_LOAD_DATES, data_dir)
         assert_matches_sql(warehouse.table("incremental_unusable_counts").read(), UNUSABLE_SQL, data_dir)
         if run == 1:
-            fold_partial_results(spark, warehouse.folder, table="incremental_counts")
+            fold_partial_results(spark, warehouse.folder, table="incremental_counts", since="2024-03-31")
 
 
 def test_daily_loads_write_little_more_than_the_table_holds(spark, sample_tables, tmp_path):
