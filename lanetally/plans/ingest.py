@@ -179,8 +179,9 @@ def ingest_daily_increments(
 ) -> DataFrame:
     """Load what was received since the last run, adding late rows to their stored buckets; returns the table.
 
-    It can run at any time of day. ``through`` names a last date to load. Each load appends its own sums, which
-    are added up on reading; ``fold_partial_results`` merges them for good.
+    It can run at any time of day, provided that each feed's rows are delivered in the order of ``received_at``; where
+    they are not, use ``stream_feeds_to_count_table``, which goes by files. ``through`` names a last date to load.
+    Each load appends its own sums, which are added up on reading; ``fold_partial_results`` merges them for good.
     """
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table("incremental_counts", INCREMENT_SCHEMA, split=by_day("start_time"))
