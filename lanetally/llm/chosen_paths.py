@@ -143,7 +143,8 @@ def _brute_force(placed: DataFrame, sets: DataFrame, shape: PathShape) -> DataFr
         return pa.concat_arrays([connect(bucket_sets[start:stop]) for start, stop in runs(sizes, 64 * SMALL_BUCKET)])
 
     edges = F.arrow_udf(compare, "array<struct<a long, b long>>").asNondeterministic()
-    return buckets.select(edges("sets").alias("edges")).select(F.inline("edges"))
+    # Stored, as a further Python step in the same task would double the workers, and the memory, of each executor.
+    return materialize_packed(buckets.select(edges("sets").alias("edges")).select(F.inline("edges")))[0]
 
 
 def _connecting_edges(least_agreement: int, buckets: pa.Array) -> pa.Array:
