@@ -9,37 +9,31 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.llm.columns import url_host
-from lanetally.llm.html_outline import Outline
+from lanetally.llm.html_outline import DIGEST_BYTES, Outline
 from lanetally.llm.words import shard_udf, shards
 from lanetally.operators.lookup import Lookup
+from lanetally.operators.numbering import number_rows
+from lanetally.runtime import materialize
 
 # A page's ballot lists its best containers; the first gets the vote, and the others count as having stood.
 BALLOT_LENGTH = 8
 MIN_VOTES = 2
-MAX_TEMPLATES = 32
+
+_BALLOT = pa.struct({"choice": pa.string(), "candidates": pa.list_(pa.binary())})
 
 
 def host_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
-    """The winning paths of each ``host``: its ``path``, ``votes``, the ``pages`` it stood on, and its ``rank``.
+    """All winning paths of each ``host``: its ``path``, ``votes``, the ``pages`` it stood on, and its ``rank``.
 
     Each page (``url``, ``html``) votes for the generalised tag-class path of its best container. A path wins with
     ``min_votes`` and a majority of the pages it stood on, so every template of a host can have its own winner. Pages
-    without a host or a text do not vote. Pages beyond a host's first ``MAX_TEMPLATES`` winners judge for themselves.
+    without a host or a text do not vote.
     """
-    hosted = pages.select(url_host("url").alias("host"), "html").where(F.col("host") != "")
-    ballots = hosted.select("host", shard_udf(_ballots, "array<string>")("html").alias("ballot"))
-    tally = (
-        ballots.select("host", F.posexplode("ballot").alias("place", "path"))
-        .groupBy("host", "path")
-        .agg(F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("pages"))
-        .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-    )
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    return tally.withColumn("rank", rank).where(F.col("rank") <= MAX_TEMPLATES)
+    return _winners(_ballots(pages), min_votes)
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -50,15 +44,62 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     none of its host's winning ``paths`` takes its own best container, and ``by_consensus`` is false. Null or empty
     ``html``, or a page without an article, gives an empty text and no path. Other columns are not carried along.
 
-    Pages are parsed a second time, which costs less than storing them in between, and are shuffled only if the
-    winners are too many to broadcast; a large host is then spread over all tasks.
+    A page's own paths are joined to the winners, so its cost does not depend on how many its host has. Pages are
+    parsed a second time, which costs less than storing them in between, and are shuffled only if the winners or the
+    overruled pages are too many to broadcast; a large host is then spread over all tasks.
     """
-    ranked = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "path"))).path, " ")
-    winners = (host_paths(pages) if paths is None else paths).groupBy("host").agg(ranked.alias("paths"))
+    ballots = materialize(_ballots(pages))
+    ranked = _winners(ballots, MIN_VOTES) if paths is None else paths
+    distinct = ranked.groupBy("host", "path").agg(F.min("rank").alias("rank"))
+    winners = Lookup(distinct.withColumn("candidate", _digest("path")))
+    overruled = (
+        winners.join(_candidates(ballots).drop("vote"), ["host", "candidate"], spread_by="page_id")
+        .groupBy("host", "markup")
+        .agg(F.min(F.struct("rank", "path", "place")).alias("elected"))
+        .where(F.col("elected.place") > 0)
+        .select("host", "markup", "elected.path")
+    )
+
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    guided = Lookup(winners).join(rows.withColumn("host", url_host("url")), ["host"], "left", spread_by="page_id")
-    returns = "page_id long, url string, text string, content_path string, by_consensus boolean"
-    return guided.drop("host").mapInArrow(_extract, returns)
+    keyed = rows.withColumns({"host": url_host("url"), "markup": _digest("html")})
+    guided = Lookup(overruled).join(keyed, ["host", "markup"], "left", spread_by="page_id").drop("host", "markup")
+    texts = guided.mapInArrow(_extract, "page_id long, url string, text string, content_path string")
+    found = texts.withColumns({"host": url_host("url"), "candidate": _digest("content_path")})
+    judged = winners.join(found, ["host", "candidate"], "left", spread_by="page_id")
+    return judged.select(*texts.columns, F.col("path").isNotNull().alias("by_consensus"))
+
+
+def _digest(text: str) -> Column:
+    return F.substring(F.unhex(F.sha2(F.col(text).cast("string"), 256)), 1, DIGEST_BYTES)
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Per page its ``choice`` of path, and as ``candidates`` the digests of all its paths, that of the choice first.
+
+    Ids may repeat, so a page is known by its ``host`` and the digest of its ``markup``.
+    """
+    hosted = pages.withColumn("host", url_host("url")).where(F.col("host") != "")
+    ids = ["page_id"] if "page_id" in pages.columns else []
+    ballot = shard_udf(_fill_in, "choice string, candidates array<binary>")("html")
+    return hosted.select(*ids, "host", _digest("html").alias("markup"), ballot.alias("ballot"))
+
+
+def _candidates(ballots: DataFrame) -> DataFrame:
+    """One row per page and ``candidate``. The one in ``place`` 0 has its path as the ``vote``."""
+    listed = ballots.select("*", F.posexplode("ballot.candidates").alias("place", "candidate"))
+    return listed.withColumn("vote", F.when(F.col("place") == 0, F.col("ballot.choice"))).drop("ballot")
+
+
+def _winners(ballots: DataFrame, min_votes: int) -> DataFrame:
+    tally = (
+        _candidates(ballots)
+        .where(F.col("place") < BALLOT_LENGTH)
+        .groupBy("host", "candidate")
+        .agg(F.max("vote").alias("path"), F.count("vote").alias("votes"), F.count("*").alias("pages"))
+        .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
+        .drop("candidate")
+    )
+    return number_rows(tally, ["host"], [F.desc("votes"), "path"]).withColumnRenamed("position", "rank")
 
 
 def _outlines(shard: pa.Array) -> Iterator[Outline]:
@@ -66,24 +107,23 @@ def _outlines(shard: pa.Array) -> Iterator[Outline]:
     return (Outline(markup.decode(errors="replace"), kinds) for markup in shard.to_pylist())
 
 
-def _ballots(shard: pa.Array) -> pa.Array:
+def _fill_in(shard: pa.Array) -> pa.Array:
     ballots = []
     for outline in _outlines(shard):
-        leaders = sorted(outline.containers, key=lambda container: -container.score)[:BALLOT_LENGTH]
-        ballots.append(list(dict.fromkeys(container.path() for container in leaders)))
-    return pa.array(ballots, pa.list_(pa.string()))
+        leaders, digests = sorted(outline.containers, key=lambda container: -container.score), outline.path_digests()
+        candidates = list(dict.fromkeys(digests[container] for container in leaders))
+        ballots.append({"choice": leaders[0].path() if leaders else None, "candidates": candidates})
+    return pa.array(ballots, _BALLOT)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in shards(batch["html"]):
             rows, batch = batch[: len(shard)], batch[len(shard) :]
-            texts, paths, agreed = [], [], []
-            for outline, winners in zip(_outlines(shard), rows["paths"].to_pylist()):
-                elected = next(filter(None, map(outline.at, (winners or "").split())), None)
-                article = elected or outline.best()
+            texts, paths = [], []
+            for outline, elected in zip(_outlines(shard), rows["path"].to_pylist()):
+                article = outline.at(elected) if elected else outline.best()
                 texts.append(outline.text(article) if article else "")
                 paths.append(article.path() if article else None)
-                agreed.append(elected is not None)
-            found = {"text": texts, "content_path": pa.array(paths, pa.string()), "by_consensus": agreed}
+            found = {"text": texts, "content_path": pa.array(paths, pa.string())}
             yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], **found})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -57,6 +59,8 @@ INHERITED_SHARE = 0.6
 # Factors for a container that calls itself content, for its own text if it has a headline, and for one in a frame.
 CONTENT_BONUS, HEADLINE_BONUS, FRAMED_PENALTY = 2.0, 2.0, 0.2
 MENU_LINK_SHARE = 0.75
+# A digest is this much of the SHA-256 of a text.
+DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -139,6 +143,18 @@ class Outline:
         likely = (container for container in self.containers if (container.depth, container.kind.step) == ending)
         return self.best([container for container in likely if container.path() == path])
 
+    def path_digests(self) -> dict[Element, bytes]:
+        """The digest of each container's path. Written out, the paths would grow with the square of the nesting."""
+        states, digests = {}, {}
+        for container in self.containers:
+            for element in reversed(list(takewhile(lambda outer: outer not in states, container.lineage()))):
+                states[element] = states[element.parent].copy() if element.parent in states else hashlib.sha256()
+                if element.kind.tag in _CONTAINERS:
+                    states[element].update(f"/{element.kind.step}".encode())
+            state = states[container] if container.parent else hashlib.sha256(b"/")
+            digests[container] = state.digest()[:DIGEST_BYTES]
+        return digests
+
     def text(self, article: Element) -> str:
         """The blocks of ``article`` and of its siblings with the same named opening tag, less frames and menus.
 

@@ -1,5 +1,6 @@
 """All pages here are made up."""
 
+import hashlib
 import html
 import re
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from lanetally.llm import jobs
 from lanetally.llm.html_extraction import extract_main_text, host_paths
-from lanetally.llm.html_outline import Outline
+from lanetally.llm.html_outline import DIGEST_BYTES, Outline
 from lanetally.runtime import small_frame
 from tests.compare import rows_of
 from tests.llm.corpus import by_id, prose
@@ -85,6 +86,26 @@ def test_the_host_overrules_a_page_on_which_readers_wrote_more_than_the_author(s
         assert by_id(extract_main_text(pages), "text", "by_consensus") == found
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_template_of_a_host_keeps_its_winner(spark, setting, broadcast_limit):
+    def page(template, article, thread):
+        markup = f'<div class="t{template}">{article}</div><div><div class="k">{thread}</div></div>'
+        return "https://example.com/", markup
+
+    unusual = pages_frame(spark, [page(template, TWO, ONE * 3) for template in range(40)])
+    usual = pages_frame(spark, [page(template, ONE, OTHER) for template in range(40)] * 2)
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        found = by_id(extract_main_text(unusual.union(usual)), "text", "by_consensus")
+    assert sorted(found) == sorted([(TWO, True)] * 40 + [(ONE, True)] * 80)
+
+
+def test_path_digests_are_those_of_the_paths_however_deep_the_page():
+    for outline in (Outline(markup, {}) for markup in LAYOUTS):
+        expected = {part: hashlib.sha256(part.path().encode()).digest()[:DIGEST_BYTES] for part in outline.containers}
+        assert outline.path_digests() == expected
+    assert len(set(Outline("<div>x" * 50_000, {}).path_digests().values())) == 50_001
+
+
 def test_pages_without_a_url_or_an_article(spark):
     pages = pages_frame(spark, [(None, BODY), *(("http://a/", markup) for markup in (None, "", f"<nav>{ONE}</nav>"))])
     assert by_id(extract_main_text(pages.union(pages)), "text") == [TEXT] * 2 + [""] * 6
