@@ -19,8 +19,6 @@ from lanetally.operators.lookup import Lookup
 from lanetally.operators.numbering import number_rows
 from lanetally.runtime import materialize
 
-# A page's ballot lists its best containers; the first gets the vote, and the others count as having stood.
-BALLOT_LENGTH = 8
 MIN_VOTES = 2
 
 _BALLOT = pa.struct({"choice": pa.string(), "candidates": pa.list_(pa.binary())})
@@ -93,7 +91,6 @@ def _candidates(ballots: DataFrame) -> DataFrame:
 def _winners(ballots: DataFrame, min_votes: int) -> DataFrame:
     tally = (
         _candidates(ballots)
-        .where(F.col("place") < BALLOT_LENGTH)
         .groupBy("host", "candidate")
         .agg(F.max("vote").alias("path"), F.count("vote").alias("votes"), F.count("*").alias("pages"))
         .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))

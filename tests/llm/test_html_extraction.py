@@ -106,6 +106,15 @@ def test_path_digests_are_those_of_the_paths_however_deep_the_page():
     assert len(set(Outline("<div>x" * 50_000, {}).path_digests().values())) == 50_001
 
 
+def test_a_small_box_stands_on_every_page_that_has_it(spark):
+    box = f'<div class="box">{OTHER}</div>'
+    crowded = f"<main>{BODY}</main>" + f"<div><div><div><div>{TWO}</div></div></div></div>" * 9 + box
+    markups = [f"<article>{BODY}</article>{box}", *[crowded] * 3, *[box] * 2]
+    pages = pages_frame(spark, [("https://example.com/", markup) for markup in markups])
+    assert rows_of(host_paths(pages), "path", "votes", "pages") == [("/main", 3, 3)]
+    assert by_id(extract_main_text(pages), "text", "by_consensus")[0] == (TEXT, False)
+
+
 def test_pages_without_a_url_or_an_article(spark):
     pages = pages_frame(spark, [(None, BODY), *(("http://a/", markup) for markup in (None, "", f"<nav>{ONE}</nav>"))])
     assert by_id(extract_main_text(pages.union(pages)), "text") == [TEXT] * 2 + [""] * 6
