@@ -36,22 +36,20 @@ class QualityClassifier:
         labels: DataFrame,
         *,
         max_documents: int = 8_000,
-        max_passages: int = 32,
         steps: int = 1_500,
         seed: int = 0,
     ) -> QualityClassifier:
         """Learn from the ``text`` of the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-        The sample is bounded: ``max_documents`` drawn from the labels by a seeded hash, each with at most
-        ``max_passages`` spread over its whole text, which is under 100 MB by default. A repeated row counts once, and
-        labels that disagree are averaged. Texts without words teach nothing; with nothing to learn from, every text
-        scores 0.5.
+        The sample is ``max_documents`` drawn from the labels by a seeded hash, each with all its passages. It is held
+        in memory, at about 1.5 kB a passage. A repeated row counts once, and labels that disagree are averaged. Texts
+        without words teach nothing; with nothing to learn from, every text scores 0.5.
         """
         draw = F.xxhash64("doc_id", F.lit(seed))
         usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
         chosen = materialize(usable.orderBy(draw).limit(max_documents))
         examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        bag = shard_udf(partial(_training_bags, max_passages), "binary")("text")
+        bag = shard_udf(_training_bags, "binary")("text")
         bags = examples.select(draw.alias("draw"), "quality", bag.alias("bag")).distinct()
         sample = bags.where(F.length("bag") > 0).orderBy("draw", "bag").limit(max_documents).toArrow()
 
@@ -80,11 +78,10 @@ class QualityClassifier:
         return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
 
 
-def _training_bags(max_passages: int, shard: pa.Array) -> pa.Array:
+def _training_bags(shard: pa.Array) -> pa.Array:
     features, sizes = passage_features(shard)
     bags = np.split(features.astype(np.float16), np.cumsum(sizes)[:-1])
-    evenly = (np.linspace(0, size - 1, min(size, max_passages)).round().astype(int) for size in sizes)
-    return pa.array([bag[rows].tobytes() for bag, rows in zip(bags, evenly)], pa.binary())
+    return pa.array([bag.tobytes() for bag in bags], pa.binary())
 
 
 def _judged(weights: Weights, shard: pa.Array) -> pa.Array:

@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,15 @@ def test_the_end_of_a_very_long_text_is_read(spark, classifier):
     assert by_id(scored, "n_passages", "key_passage") == [(5001, 5000)]
 
 
+def test_every_passage_of_a_long_labelled_text_is_learned_from(spark):
+    documents = texts_frame(spark, [prose(1, 48 * 100), f"{prose(2, 48)} {JUNK} {prose(3, 48 * 498)}"])
+    labels = small_frame(spark, [(0, 1), (1, 0)], "doc_id long, quality int")
+    with patch.object(attention, "train", wraps=attention.train) as train:
+        QualityClassifier.fit(documents, labels, steps=1)
+    instances, sizes, *_ = train.call_args.args
+    assert sorted(sizes) == [100, 500] and len(instances) == 600
+
+
 def test_texts_without_words_score_zero_and_other_odd_ones_get_a_probability(spark, classifier):
     scores = by_id(classifier.score(texts_frame(spark, ODD_TEXTS)), "score")
     assert scores[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in scores)
@@ -58,9 +69,9 @@ def test_texts_without_words_score_zero_and_other_odd_ones_get_a_probability(spa
 
 def test_the_sample_is_the_same_however_rows_are_partitioned_or_repeated(examples):
     documents, labels = examples
-    once = QualityClassifier.fit(documents, labels, max_documents=50, max_passages=4, steps=20)
+    once = QualityClassifier.fit(documents, labels, max_documents=50, steps=20)
     doubled = (frame.union(frame).repartition(5) for frame in examples)
-    again = QualityClassifier.fit(*doubled, max_documents=50, max_passages=4, steps=20)
+    again = QualityClassifier.fit(*doubled, max_documents=50, steps=20)
     assert all(np.array_equal(once.weights[name], again.weights[name]) for name in once.weights)
 
 
