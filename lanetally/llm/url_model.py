@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanetally.llm.columns import or_empty, url_host, url_path
+from lanetally.llm.columns import or_empty, url_host
 from lanetally.operators.lookup import Lookup
 from lanetally.runtime import materialize
 
@@ -40,7 +40,7 @@ class UrlModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, context_chars: int = CONTEXT_CHARS) -> UrlModel:
-        """Learn from all distinct hosts with paths of ``url`` whose ``rejected`` is not null.
+        """Learn from all distinct addresses of ``url`` whose ``rejected`` is not null.
 
         A fixed share of them only fits the logistic curve that turns ratios into probabilities (Platt, 1999), from
         a histogram of their ratios. Without examples every URL gets a probability of one half.
@@ -107,9 +107,13 @@ class UrlModel:
 
 
 def address_of(url: Column | str) -> Column:
-    """What the models read of a URL: its host and path. Text without ``://`` is read whole, and null as empty."""
+    """What the models read of a URL: its host, path, query and fragment.
+
+    Text without ``://`` is read whole, and null as empty.
+    """
     url = or_empty(url)
-    return F.when(url.contains("://"), F.concat(url_host(url), url_path(url))).otherwise(url)
+    after_host = F.regexp_extract(url, "(?s)://[^/?#]*(.*)", 1)
+    return F.when(url.contains("://"), F.concat(url_host(url), after_host)).otherwise(url)
 
 
 def _grams(addresses: DataFrame, context_chars: int) -> DataFrame:

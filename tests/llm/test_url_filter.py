@@ -78,6 +78,17 @@ def test_the_model_carries_the_rules_over_to_other_hosts(spark):
     assert verdicts == [ALLOW, BLOCK] * 250 + [ALLOW]
 
 
+@pytest.mark.parametrize("mark", ["?", "#"])
+def test_the_model_reads_query_and_fragment_but_the_rules_do_not(spark, mark):
+    def url(number):
+        return f"https://example.org/page{mark}topic={WORDS[number % 2][number // 2 % 4]}&n={number}"
+
+    model = UrlModel.fit(small_frame(spark, [(url(n), n % 2 == 1) for n in range(200)], "url string, rejected boolean"))
+    pages = pages_frame(spark, map(url, range(200, 208)))
+    judged = filter_urls(pages, [Rule(BLOCK, "example.org", f"/page{mark}")], model)
+    assert by_id(judged, "path", "rule", "verdict") == [("/page", None, ALLOW), ("/page", None, BLOCK)] * 4
+
+
 def test_probabilities_are_calibrated_on_noisy_labels(spark):
     chance = random.Random(3)
     rows = [(made_up_url(chance, shady, "example"), chance.random() < (0.1, 0.7)[shady]) for shady in [0, 1] * 2000]
