@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from lanetally.operators.numbering import number_rows
 
 TOKEN_BUDGET = 2_048
 HISTORY_TURNS = 2
-# No task gathers more turns of one conversation than this; longer ones are cut into segments.
+# Longer conversations are formatted in segments of whole windows: at most this many turns and one window more.
 SEGMENT_TURNS = 256
 
 # Roughly what a subword tokenizer makes one token of: up to four letters, up to three digits, or another character.
@@ -79,7 +80,8 @@ def chat_windows(
     Each window takes as many new turns as fit the ``budget``. It starts with the conversation's opening system turn,
     if there is one, and repeats up to ``history_turns`` earlier turns, as far as they fit into half the budget and
     leave room for a new turn. A turn that fits nowhere is not cut; it gets a window that is ``over_budget``. ``tokens``
-    is a row's token count; where it is null or not given, the count is estimated.
+    is a row's token count; where it is null or not given, the count is estimated. ``segment_turns`` only spreads the
+    work and changes no window.
 
     Returns ``conv_id``, the ``first_turn`` that is new (counted from 0), the numbers of leading ``repeated_turns`` and
     of ``new_turns``, ``n_tokens``, ``over_budget``, the ``text``, and ``loss_spans``: the ``start`` (from 0) and
@@ -97,7 +99,7 @@ def chat_windows(
     )
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text", "tokens")
     segments = (
-        _in_segments(turns, segment_turns, history_turns)
+        _in_segments(turns, budget, segment_turns, history_turns)
         .groupBy("conv_id", "segment")
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
@@ -109,7 +111,7 @@ def chat_windows(
     system = (F.col("has_opening") & (F.col("turns")[0].role == "system")).cast("int")
     before = F.aggregate("turns", F.array(F.lit(0).cast("long")), lambda s, t: F.array_append(s, _last(s) + t.tokens))
     summed = with_fields(segments, F.struct(system.alias("system"), before.alias("before")))
-    windows = F.transform(_spans(budget, history_turns), lambda span: _window(span, template, budget, segment_turns))
+    windows = F.transform(_spans(budget, history_turns), lambda span: _window(span, template, budget))
     return summed.select("conv_id", F.inline(windows))
 
 
@@ -138,10 +140,11 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
     )
 
 
-def _in_segments(turns: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
+def _in_segments(turns: DataFrame, budget: int, segment_turns: int, history_turns: int) -> DataFrame:
     """Give each turn its ``segment``, and copy the turns that later segments repeat into them as ``borrowed``.
 
-    Only conversations of more than one segment need their turns numbered, which a sort across the cluster does.
+    A segment is named by the place of its first own turn, which also opens a window. Only conversations of more than
+    ``segment_turns`` need their turns numbered, which a sort across the cluster does.
     """
     lengths = turns.groupBy("conv_id").agg(F.count("*").alias("length"))
     long = Lookup(lengths.where(F.col("length") > segment_turns))
@@ -154,23 +157,79 @@ def _in_segments(turns: DataFrame, segment_turns: int, history_turns: int) -> Da
     named = marked.where(F.col("length").isNotNull()).withColumn("name", or_empty(F.col("conv_id").cast("string")))
     numbered = number_rows(named, ["name"], [F.col("turn").asc_nulls_last(), "role", "text", "tokens"])
     place, opening = F.col("position") - 1, (F.col("position") == 1) & (F.col("role") == "system")
-    reach = F.when(opening, F.col("length") - 1).otherwise(F.least(place + history_turns, F.col("length") - 1))
-    own = F.floor(place / segment_turns)
-    spread = numbered.withColumn("segment", F.explode(F.sequence(own, F.floor(reach / segment_turns))))
-    cut = spread.withColumns({"borrowed": F.col("segment") != own, "opening": opening}).drop("name", "position")
+    blocked = numbered.withColumns({"block": F.floor(place / segment_turns).cast("int"), "opening": opening})
+    borders = Lookup(_borders(blocked, budget, segment_turns, history_turns))
+
+    own = F.when(place >= F.col("border"), F.col("border")).otherwise(F.col("previous"))
+    borrowers = F.filter(F.array("border", "next"), lambda start: ~opening & (start - place).between(1, history_turns))
+    segments = F.explode(F.array_union(F.array(own), borrowers))
+    spread = blocked.join(borders.hinted, ["name", "block"]).withColumn("segment", segments)
+    later = borders.hinted.where(F.col("border") > F.col("previous")).select("name", F.col("border").alias("segment"))
+    copies = spread.drop("previous", "border", "next").unionByName(blocked.where("opening").join(later, "name"))
+    cut = copies.withColumn("borrowed", F.col("segment") > place).drop("name", "position", "block")
     return marked.where(F.col("length").isNull()).withColumns(whole).unionByName(cut)
 
 
+def _borders(turns: DataFrame, budget: int, block_turns: int, history_turns: int) -> DataFrame:
+    """Per ``block``, the ``border`` where the window of its last turn opens, and the ``previous`` and ``next`` block's.
+
+    Each border depends on the one before, so a conversation's token counts, but not its texts, meet in one row.
+    """
+    counts = F.sort_array(F.collect_list(F.struct("position", "tokens"))).tokens
+    blocks = turns.groupBy("name", "block").agg(counts.alias("costs"), F.bool_or("opening").alias("opening"))
+    conversations = blocks.groupBy("name").agg(
+        F.flatten(F.sort_array(F.collect_list(F.struct("block", "costs"))).costs).alias("costs"),
+        F.bool_or("opening").cast("int").alias("system"),
+        F.count("*").cast("int").alias("blocks"),
+    )
+    costs, system, every_block = F.col("costs"), F.col("system"), indices(0, F.col("blocks"))
+
+    def between(start: Column, end: Column) -> Column:
+        return F.aggregate(indices(start, end), F.lit(0).cast("long"), lambda total, place: total + costs[place])
+
+    def window(new: Column, tokens: Column) -> Column:
+        return F.struct(new.alias("new"), tokens.alias("tokens"))
+
+    def add_turn(last: Column, place: Column) -> Column:
+        longer = last.tokens + costs[place]
+        fresh = system * costs[0] + between(_history_start(place, between, budget, history_turns), place + 1)
+        return F.when((place <= system) | (longer <= budget), window(last.new, longer)).otherwise(window(place, fresh))
+
+    def add_block(lasts: Column, block: Column) -> Column:
+        places = indices(block * block_turns, F.least((block + 1) * block_turns, F.size(costs)))
+        return F.array_append(lasts, F.aggregate(places, _last(lasts), add_turn))
+
+    def around(starts: Column, block: Column) -> Column:
+        following = starts[F.least(block + 2, F.col("blocks"))].alias("next")
+        return F.struct(
+            block.alias("block"), starts[block].alias("previous"), starts[block + 1].alias("border"), following
+        )
+
+    lasts = F.aggregate(every_block, F.array(window(F.lit(0), F.lit(0).cast("long"))), add_block)
+    rows = let(lasts.new, lambda starts: F.transform(every_block, lambda block: around(starts, block)))
+    return conversations.select("name", F.inline(rows))
+
+
+def _history_start(
+    place: Column, between: Callable[[Column, Column], Column], budget: int, history_turns: int
+) -> Column:
+    """The first turn that a window opened at ``place`` repeats. ``between`` sums the tokens of a range of turns."""
+    system = F.col("system")
+
+    def affordable(start: Column) -> Column:
+        whole = between(F.lit(0), system) + between(start, place + 1)
+        return (2 * between(start, place) <= budget) & (whole <= budget)
+
+    earliest = F.array_min(F.filter(indices(F.greatest(system, place - history_turns), place), affordable))
+    return F.coalesce(earliest, F.greatest(system, place))
+
+
 def _spans(budget: int, history_turns: int) -> Column:
     """A segment's windows as places in its turns: where ``history`` and ``new`` turns start, and their ``end``."""
     before, system = F.col("before"), F.col("system")
 
     def opened_at(place: Column) -> Column:
-        def affordable(start: Column) -> Column:
-            return (2 * (before[place] - before[start]) <= budget) & (_tokens(start, place + 1) <= budget)
-
-        earliest = F.array_min(F.filter(indices(F.greatest(system, place - history_turns), place), affordable))
-        history = F.coalesce(earliest, F.greatest(system, place))
+        history = _history_start(place, lambda start, end: before[end] - before[start], budget, history_turns)
         return F.struct(history.alias("history"), place.alias("new"), (place + 1).alias("end"))
 
     def add(spans: Column, place: Column) -> Column:
@@ -187,7 +246,7 @@ def _tokens(start: Column, end: Column) -> Column:
     return before[F.col("system")] + before[end] - before[start]
 
 
-def _window(span: Column, template: ChatTemplate, budget: int, segment_turns: int) -> Column:
+def _window(span: Column, template: ChatTemplate, budget: int) -> Column:
     def piece(place: Column) -> Column:
         turn = F.col("turns")[place]
         head = F.concat(F.lit(template.turn_start), template.escape(turn.role), F.lit(template.role_end))
@@ -203,7 +262,7 @@ def _window(span: Column, template: ChatTemplate, budget: int, segment_turns: in
         unmasked = F.struct(F.lit(0).alias("chars"), F.array().cast(_SPANS).alias("spans"))
         formatted = F.transform(pieces, lambda piece: F.concat(piece.head, piece.body, F.lit(template.turn_end)))
         return F.struct(
-            (F.col("segment") * segment_turns + span.new - F.col("borrowed")).alias("first_turn"),
+            (F.col("segment") + span.new - F.col("borrowed")).alias("first_turn"),
             (F.size(pieces) - (span.end - span.new)).alias("repeated_turns"),
             (span.end - span.new).alias("new_turns"),
             _tokens(span.history, span.end).alias("n_tokens"),

@@ -48,12 +48,31 @@ def test_history_gives_way_to_a_large_turn_and_no_turn_is_cut(spark):
 def test_system_turn_and_history_reach_across_the_segments_of_a_long_conversation(spark, opening):
     turns = conversation(spark, (opening, 10), *[("assistant", 10), ("system", 10)] * 4)
     retained = "0 " * (opening == "system")
-    windows = layout(chat_windows(turns, tokens=F.col("cost"), segment_turns=4))
+    windows = layout(chat_windows(turns, budget=50, tokens=F.col("cost"), segment_turns=4))
+    later = {"system": [("3 4 5 6", "5"), ("5 6 7 8", "7")], "user": [("3 4 5 6 7", "5 7"), ("6 7 8", "")]}[opening]
     assert [window[:2] for window in windows] == [
-        ("0 1 2 3", "1 3"),
-        (retained + "2 3 4 5 6 7", "5 7"),
-        (retained + "6 7 8", ""),
+        ("0 1 2 3 4", "1 3"),
+        *((retained + said, targets) for said, targets in later),
     ]
+    unbroken = layout(chat_windows(turns, tokens=F.col("cost"), segment_turns=4))
+    assert unbroken == [("0 1 2 3 4 5 6 7 8", "1 3 5 7", 90)]
+
+
+@pytest.mark.parametrize(("budget", "segment_turns", "history_turns"), [(2048, 256, 2), (60, 4, 3), (300, 5, 0)])
+def test_segments_change_no_window(spark, budget, segment_turns, history_turns):
+    chance = random.Random(budget)
+    rows = [
+        (conv_id, n, chance.choice(["user", "assistant"]) if n else opening, str(n), chance.choice([0, 1, 5, 9, 70]))
+        for conv_id, opening, length in [(None, "system", 600), (1, "user", 512), (2, "system", 257), (3, "user", 3)]
+        for n in range(length)
+    ]
+    turns = small_frame(spark, rows, f"{SCHEMA}, cost int").repartition(3)
+    options = {"budget": budget, "history_turns": history_turns, "tokens": F.col("cost")}
+    cut, whole = (
+        chat_windows(turns, **options, segment_turns=size).orderBy("conv_id", "first_turn").collect()
+        for size in (segment_turns, 1000)
+    )
+    assert cut == whole
 
 
 @pytest.mark.parametrize(("budget", "segment_turns"), [(2048, 256), (40, 256), (60, 5)])
