@@ -7,8 +7,9 @@ model, and Spark adds those vectors up. What comes back is therefore bounded by
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import batched, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,14 @@ from lanetally.models.forecasters import CONTEXT_LENGTH, LinearForecaster, ordin
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.models.weights import Gradient, Weights, descend, unflatten
 from lanetally.operators.sliding import WindowBatch, map_windows
-from lanetally.runtime import materialize, materialize_measuring
+from lanetally.runtime import materialize, materialize_measuring, task_count
 
 SEED = 42
 
-# The copies of a network that are trained side by side. This number is part of the model: the same examples and
-# shards give the same weights on any cluster. Raise it with the table, to about one shard per million rows.
-SHARDS = 4
+# One copy of a network is trained per shard. Their number is part of the model, so it follows the table and never the
+# cluster. It is not simply large, as a copy with few examples takes too few steps to learn.
+MIN_SHARDS = 4
+SHARD_POINTS = 100_000
 # A regression is a plain sum, which any number of tasks gives alike; this many points keep a lost task cheap.
 TASK_POINTS = 20_000_000
 # A shard shuffles this many of its examples at a time.
@@ -38,6 +40,13 @@ Fold = Callable[[Iterator[np.ndarray]], np.ndarray]
 Examples = Callable[[Fold], np.ndarray]
 
 
+class Sequences(NamedTuple):
+    """The same examples twice: ``sharded`` in a fixed order for training, and ``spread`` over all tasks for sums."""
+
+    sharded: Examples
+    spread: Examples
+
+
 def forecast_examples(series: DataFrame, context_length: int = CONTEXT_LENGTH) -> Examples:
     """Every full context of gap-free series followed by its target. Windows exist only inside the tasks."""
     value = F.col("total_count").cast("double").alias("value")
@@ -53,29 +62,39 @@ def forecast_examples(series: DataFrame, context_length: int = CONTEXT_LENGTH) -
     return add_up
 
 
-def sequence_examples(points: DataFrame, length: int, shards: int = SHARDS) -> Examples:
+def sequence_examples(points: DataFrame, length: int, shards: int | None = None) -> Sequences:
     """Numbered series cut end to end into sequences, so each point is in exactly one; NaN pads a series' last.
 
-    A hash of its series and place decides which of the ``shards`` a sequence is in, and where.
+    A hash of its series and place decides which of the ``shards`` a sequence is in, and where. By default there is one
+    shard per ``SHARD_POINTS`` points, and at least ``MIN_SHARDS``.
     """
     tile, draw = F.floor((F.col("position") - 1) / length), F.xxhash64("series", "tile")
     values = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
     padding = F.array_repeat(F.lit(float("nan")), length - F.size("values"))
-    tiles = materialize(
-        points.groupBy("series", tile.alias("tile"))
+    tiles, measured = materialize_measuring(
+        points.withColumn("tile", tile)
+        .repartition(task_count(points.sparkSession), "series", "tile")
+        .groupBy("series", "tile")
         .agg(values.alias("values"))
-        .repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int"))
-        .sortWithinPartitions(draw)
-        .select(F.concat("values", padding).alias("values"))
+        .select(draw.alias("draw"), "values"),
+        points=F.sum(F.size("values")),
     )
+    if shards is None:
+        shards = max(MIN_SHARDS, -(-(measured["points"] or 0) // SHARD_POINTS))
 
-    def add_up(fold: Fold) -> np.ndarray:
+    @cache
+    def sharded() -> DataFrame:
+        dealt = tiles.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+        return materialize(dealt.sortWithinPartitions("draw"))
+
+    def add_up(frame: DataFrame, fold: Fold) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _as_rows(fold(batch["values"].flatten().to_numpy().reshape(-1, length) for batch in batches))
 
-        return _sum_of_vectors(tiles.mapInArrow(run, _VECTOR_SCHEMA))
+        padded = frame.select(F.concat("values", padding).alias("values"))
+        return _sum_of_vectors(padded.mapInArrow(run, _VECTOR_SCHEMA))
 
-    return add_up
+    return Sequences(lambda fold: add_up(sharded(), fold), partial(add_up, tiles))
 
 
 def fit_linear_forecaster(
@@ -121,14 +140,14 @@ def train_by_averaging(
     return weights
 
 
-def train_lstm(examples: Examples, seq_len: int, hidden_size: int, num_layers: int, epochs: int) -> LstmCheckpoint:
+def train_lstm(examples: Sequences, seq_len: int, hidden_size: int, num_layers: int, epochs: int) -> LstmCheckpoint:
     """Train a reconstruction LSTM from random weights on ``sequence_examples``."""
     start = lstm_gradient.initial_weights(hidden_size, num_layers, SEED)
-    weights = train_by_averaging(examples, start, lstm_gradient.gradient, epochs, minibatch=8, rate=0.01)
+    weights = train_by_averaging(examples.sharded, start, lstm_gradient.gradient, epochs, minibatch=8, rate=0.01)
     return LstmCheckpoint(seq_len, hidden_size, num_layers, weights)
 
 
-def reconstruction_error(examples: Examples, checkpoint: LstmCheckpoint) -> tuple[int, float | None]:
+def reconstruction_error(examples: Sequences, checkpoint: LstmCheckpoint) -> tuple[int, float | None]:
     """The number of points in ``sequence_examples`` and the checkpoint's mean squared error on them."""
 
     def tally(batches: Iterator[np.ndarray]) -> np.ndarray:
@@ -137,7 +156,7 @@ def reconstruction_error(examples: Examples, checkpoint: LstmCheckpoint) -> tupl
             total += np.isfinite(sequences).sum(), lstm_gradient.squared_error(checkpoint.tensors, sequences)
         return total
 
-    total = examples(tally).tolist()
+    total = examples.spread(tally).tolist()
     return int(total[0]), total[1] / total[0] if total[0] else None
 
 

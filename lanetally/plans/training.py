@@ -14,13 +14,7 @@ from lanetally.models.lstm import DEFAULT_HIDDEN_SIZE, DEFAULT_NUM_LAYERS, DEFAU
 from lanetally.operators.forecasting import with_forecasts
 from lanetally.operators.series import bucket_totals, fill_gaps, with_names
 from lanetally.operators.sliding import scaled_rows
-from lanetally.operators.training import (
-    SHARDS,
-    fit_linear_forecaster,
-    reconstruction_error,
-    sequence_examples,
-    train_lstm,
-)
+from lanetally.operators.training import fit_linear_forecaster, reconstruction_error, sequence_examples, train_lstm
 from lanetally.plans.forecasts import SAME_TIME_YESTERDAY
 from lanetally.plans.inputs import DEFAULT_CUTOFF, CountOptions, prepared_counts
 from lanetally.runtime import materialize
@@ -92,15 +86,15 @@ def lstm_train_checkpoint(
     hidden_size: int = DEFAULT_HIDDEN_SIZE,
     num_layers: int = DEFAULT_NUM_LAYERS,
     epochs: int = 3,
-    shards: int = SHARDS,
+    shards: int | None = None,
     output_dir: str | None = None,
     **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Train the LSTM detector's network on all rows, scaled and ordered as the detector will see them.
 
     Stores and returns one row like those of the supplied checkpoints, with its error on the training rows.
-    ``shards`` copies are trained side by side and averaged; allow about one per million rows. The weights depend
-    on that number, but not on the cluster.
+    ``shards`` copies are trained side by side and averaged; by default their number grows with the table. The
+    weights depend on that number, but not on the cluster.
     """
     examples = sequence_examples(scaled_rows(prepared_counts(spark, data_dir, **options), group_by), seq_len, shards)
     checkpoint = train_lstm(examples, seq_len, hidden_size, num_layers, epochs)

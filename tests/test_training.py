@@ -108,3 +108,15 @@ def test_the_trained_lstm_depends_on_its_shards_but_not_on_the_cluster(spark, aw
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     with setting("spark.sql.shuffle.partitions", "1"), setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
         assert weights(3) == usual != weights(2)
+
+
+def test_training_spreads_with_the_table_and_the_error_pass_with_the_cluster(spark, setting):
+    def tasks_and_points(batches):
+        return np.array([1.0, sum(np.isfinite(batch).sum() for batch in batches)])
+
+    points = spark.range(1, 1_000_001).select(F.lit(0).alias("series"), F.col("id").alias("position"))
+    with setting("spark.sql.shuffle.partitions", "12"):
+        examples = sequence_examples(points.withColumn("value", F.lit(0.5)), 96)
+    assert examples.sharded(tasks_and_points).tolist() == [10, 1_000_000]
+    tasks, seen = examples.spread(tasks_and_points)
+    assert tasks >= 12 and seen == 1_000_000
