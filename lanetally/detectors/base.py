@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lanetally.functions.reasons import anomaly_reason
 from lanetally.operators.lookup import Lookup
+from lanetally.sources.columns import raw_column
 
 ANOMALY_QUANTILE = 0.99
 
@@ -24,7 +25,8 @@ class Detection:
 
     ``verdicts`` has an ``anomaly_score`` and a ``flagged`` column for each unit the detector judges: a
     bucket, a row or a set of feature values. ``keys`` says how a row finds its unit. ``skipped`` lists the
-    series that were too short to judge. ``columns`` are those of ``rows`` to show, by default all.
+    series that were too short to judge. ``columns`` are those of ``rows`` to show, by default all; the outcome
+    takes the place of any that have its names.
     """
 
     rows: DataFrame
@@ -37,22 +39,23 @@ class Detection:
     def scored(self) -> DataFrame:
         """Every input row once, with ``anomaly_score`` and ``label``; both are 0 for rows not judged."""
         joined = self._joined(self.verdicts.where(F.col("anomaly_score") != 0), "left")
-        return joined.select(*self._shown(), *score_and_label())
+        return joined.select(*self._shown("anomaly_score", "label"), *score_and_label("_score", "_flagged"))
 
     def flagged(self) -> DataFrame:
         """Only the flagged rows, with ``anomaly_score``. Few units are flagged, so this is the cheaper call."""
-        return self._joined(self.verdicts.where("flagged"), "inner").select(*self._shown(), "anomaly_score")
+        joined = self._joined(self.verdicts.where("flagged"), "inner")
+        return joined.select(*self._shown("anomaly_score"), F.col("_score").alias("anomaly_score"))
 
     def report(self) -> DataFrame:
         """The flagged rows with their ``anomaly_score`` and most likely ``reason``."""
         weekday = "weekday" if "weekday" in self.rows.columns else None
-        return self.flagged().withColumn("reason", anomaly_reason(weekday=weekday))
+        return self.flagged().drop("reason").withColumn("reason", anomaly_reason(weekday=weekday))
 
-    def _shown(self) -> Sequence[str]:
-        return self.columns or self.rows.columns
+    def _shown(self, *replaced: str) -> list[Column]:
+        return [raw_column(name) for name in self.columns or self.rows.columns if name.lower() not in replaced]
 
     def _joined(self, verdicts: DataFrame, how: str) -> DataFrame:
-        verdicts = verdicts.select(*self.keys, "anomaly_score", "flagged")
+        verdicts = verdicts.select(*self.keys, "anomaly_score", "flagged").toDF(*self.keys, "_score", "_flagged")
         if "id" in self.keys:
             return self.rows.join(Lookup(verdicts).hinted, "id", how)
         hidden = {name: f"_unit_{name}" for name in self.keys}
@@ -67,10 +70,9 @@ class Detector(Protocol):
         """Judge ``rows`` as one series per value of ``group_by``."""
 
 
-def score_and_label() -> tuple[Column, Column]:
+def score_and_label(score: str = "anomaly_score", flagged: str = "flagged") -> tuple[Column, Column]:
     """A verdict as ``anomaly_score`` and ``label``; both are 0 where there is none."""
-    score = F.coalesce("anomaly_score", F.lit(0.0))
-    return score.alias("anomaly_score"), F.when(F.col("flagged"), 1).otherwise(0).alias("label")
+    return F.coalesce(score, F.lit(0.0)).alias("anomaly_score"), F.when(F.col(flagged), 1).otherwise(0).alias("label")
 
 
 def reaches(score: str, threshold: Column | float | None, tolerance: float = TOLERANCE) -> Column:

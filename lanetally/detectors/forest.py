@@ -7,6 +7,7 @@ walked through the forest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,11 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lanetally.detectors.base import Detection
 from lanetally.models.trees import PackedTrees, grow_tree
 from lanetally.operators.quantiles import exact_quantiles
 from lanetally.runtime import materialize, small_frame
+from lanetally.sources.columns import SchemaMismatch, raw_column
 from lanetally.sources.store import StoredTable
 
 TREES = 100
@@ -59,8 +62,8 @@ class IsolationForest:
         contamination: float = CONTAMINATION,
         seed: int = SEED,
     ) -> IsolationForest:
-        """Fit on all rows. The result does not depend on their order, partitioning or other columns."""
-        values = _feature_values(features)
+        """Fit on any numeric ``features`` of all rows. Their order, partitioning and other columns change nothing."""
+        values = _feature_values(rows, features)
         names = list(values)
 
         def grow(sample: pa.Table) -> pa.Table:
@@ -78,7 +81,7 @@ class IsolationForest:
     def detect(self, rows: DataFrame, group_by: str | None = None) -> Detection:
         """Score every row from 0 to 1, higher being more unusual. One forest serves all groups."""
         above = F.lit(False) if self.threshold is None else F.col("anomaly_score") > self.threshold
-        values = _feature_values(self.features)
+        values = _feature_values(rows, self.features)
         if self.training and self.training[0] is rows:
             scores = self.training[1]
         else:
@@ -93,7 +96,7 @@ class IsolationForest:
         return cls(table.read(), tuple(table.marks["features"]), table.marks["threshold"])
 
     def _with_scores(self, distinct: DataFrame) -> DataFrame:
-        names = list(_feature_values(self.features))
+        names = _neutral_names(self.features)
         nodes = self.nodes.toArrow()
         if not len(nodes):
             return distinct.withColumn("anomaly_score", F.lit(0.5))
@@ -107,15 +110,22 @@ class IsolationForest:
         return walked.withColumn("anomaly_score", F.pow(F.lit(2.0), -F.col("path"))).drop("path")
 
 
-def _feature_values(features: Sequence[str]) -> dict[str, Column]:
-    """The features as doubles under neutral names, with missing values as 0."""
+def _neutral_names(features: Sequence[str]) -> list[str]:
+    return [f"feature_{number}" for number in range(len(features))]
+
+
+def _feature_values(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """The features as doubles under neutral names. A value that is missing or not finite reads 0."""
     if not features:
         raise ValueError("a forest needs at least one feature column")
-    zero = F.lit(0.0)
-    return {
-        f"feature_{number}": F.coalesce(F.nanvl(F.col(name).cast("double"), zero), zero)
-        for number, name in enumerate(features)
-    }
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    for name in features:
+        if name not in numeric:
+            fault = "is not numeric" if name in rows.columns else "is missing"
+            raise SchemaMismatch(f"the feature {name} {fault}; choose from {', '.join(numeric)}")
+    values = (raw_column(name).cast("double") for name in features)
+    finite = (F.when(F.abs(value) < math.inf, value).otherwise(0.0) for value in values)
+    return dict(zip(_neutral_names(features), finite))
 
 
 def _distinct_values(rows: DataFrame, values: dict[str, Column]) -> DataFrame:

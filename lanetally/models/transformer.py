@@ -1,11 +1,8 @@
-"""Pretrained transformer forecasters: one whose weights are supplied in a table, and an adapter for Chronos-2."""
+"""A pretrained transformer forecaster whose weights are supplied in a table."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
-from importlib.util import find_spec
-from typing import Any
 
 import numpy as np
 
@@ -16,30 +13,6 @@ from lanetally.models.weights import Weights
 _CHUNK_CONTEXTS = 64
 
 
-@dataclass(frozen=True)
-class ChronosForecaster:
-    """The median forecast of a Chronos-2 model. Executors need the optional package ``chronos-forecasting``."""
-
-    model_id: str
-    context_length: int = CONTEXT_LENGTH
-    device: str = "cpu"
-
-    def __post_init__(self):
-        if find_spec("chronos") is None:
-            raise ImportError("Chronos models need the package chronos-forecasting")
-
-    @cached_property
-    def _pipeline(self) -> Any:
-        from chronos import Chronos2Pipeline
-
-        return Chronos2Pipeline.from_pretrained(self.model_id, device_map=self.device)
-
-    def predict(self, contexts: np.ndarray) -> np.ndarray:
-        series = list(contexts.astype(np.float32))
-        medians, _ = self._pipeline.predict_quantiles(series, prediction_length=1, quantile_levels=[0.5])
-        return np.array([median.item() for median in medians])
-
-
 def tensor_shapes(patches: int, patch_size: int, width: int, layers: int, levels: int) -> dict[str, tuple[int, ...]]:
     """The tensors of a patch transformer that reads up to so many patches and forecasts so many quantile levels."""
     square = dict.fromkeys(("query", "key", "value", "output"), (width, width))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.runtime import materialize_packed, task_count
+from lanetally.sources.columns import raw_column
 
 # A key with this share of the rows is salted; there are at most a hundred such keys.
 HOT_SHARE = 0.01
@@ -45,7 +46,7 @@ class Lookup:
             key_hash = F.xxhash64(*keys)
             (hot,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
             salts = F.when(key_hash.isin(hot), SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
-            identity = [spread_by] if spread_by in rows.columns else rows.columns
+            identity = [spread_by] if spread_by in rows.columns else map(raw_column, rows.columns)
             rows = rows.withColumn("_route", key_hash.bitwiseXOR(F.pmod(F.hash(*identity), salts)))
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             lookup = lookup.withColumn("_lookup_route", key_hash.bitwiseXOR(F.col("_salt")))

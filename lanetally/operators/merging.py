@@ -1,46 +1,23 @@
-"""Changing stored tables: partial sums, upserts, daily increments, compaction and report refreshes."""
+"""Changing stored tables: upserts, compaction and report refreshes."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetally.functions.clock import wall_clock
 from lanetally.operators.lookup import Lookup
 from lanetally.operators.repeats import repeated_values
-from lanetally.operators.rollup import feed_readings, in_buckets, unusable_counts
-from lanetally.runtime import concurrently, materialize_measuring
-from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, VALUE_COLUMNS
-from lanetally.sources.feeds import LAYOUTS, OD, Feeds
-from lanetally.sources.store import StoredTable, Warehouse, write_files
+from lanetally.runtime import materialize_measuring
+from lanetally.sources.columns import raw_column
+from lanetally.sources.counts import COUNT_COLUMNS, GRAIN
+from lanetally.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
 
-# A table of partial results has this mark, which names the aggregate that combines each of its measures.
-COMBINED_BY = "combined_by"
-LOADED_THROUGH, RESUME_FROM = "loaded_through", "resume_from"
 COMPACTED_VERSION = "compacted_version"
 
-INCREMENT_SCHEMA = (
-    "feed string, direction string, category string, start_time timestamp_ntz, device_id string, "
-    "vehicle_count bigint, first_load date, last_load date, readings bigint, newest_receipt timestamp_ntz"
-)
-_INCREMENT_MEASURES = {"vehicle_count": "sum", "first_load": "min", "last_load": "max", "readings": "sum"}
-
-
-def combined(parts: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    """One row per key of a table to which partial results were appended. All but the ``measures`` are its key.
-
-    Appending costs what a load brings, whereas updating rows in place would rewrite every day that it touches.
-    """
-    keys = [name for name in parts.columns if name not in measures]
-    totals = (F.call_function(measures[name], name).alias(name) for name in parts.columns if name in measures)
-    return parts.groupBy(*keys).agg(*totals).select(*parts.columns)
-
 
 def upsert_by_grain(table: StoredTable, fresh: DataFrame) -> DataFrame:
     """Let each fresh count replace all stored rows of its grain; only the days it touches are rewritten.
@@ -55,75 +32,18 @@ def upsert_by_grain(table: StoredTable, fresh: DataFrame) -> DataFrame:
     return matched.hinted.select("id")
 
 
-def load_new_rows(feeds: Feeds, table: StoredTable, quarantine: StoredTable, warehouse: Warehouse) -> None:
-    """Append the counts of the feed rows received since the last load, one date per commit, oldest first.
+def compact(rows: DataFrame, table: StoredTable, removed: StoredTable) -> DataFrame:
+    """Make ``table`` the count ``rows`` without those that repeat an earlier one in every column but the id.
 
-    Each commit records the time of receipt from which each feed goes on, so a date can be loaded while it is still
-    open, a stopped load is simply made again, and a finished one never is. More rows can arrive with a feed's newest
-    time, so that instant is read again, and what it gave before is taken off.
+    Returns the rest with their ``copies``. The repeats are saved to ``removed`` first, once per table version, so a
+    stop in between loses nothing.
     """
-    resume = table.marks.get(RESUME_FROM, {})
-    due = Feeds(*(_received_from(feed, resume.get(layout.name)) for feed, layout in zip(feeds, LAYOUTS)))
-    newest = newest_receipts(due)
-    if not newest:
-        return
-
-    readings = in_buckets(feed_readings(due)).withColumn("readings", F.lit(1))
-    given_before = table.read().where(F.col("newest_receipt") == per_feed(resume))
-    taken_off = {"vehicle_count": -F.col("vehicle_count"), "readings": -F.col("readings")}
-    correction = given_before.withColumnRenamed("newest_receipt", "received_at").withColumns(taken_off)
-    at_newest = F.when(F.col("received_at") == per_feed(newest), F.col("received_at"))
-    increments = (
-        readings.unionByName(correction, allowMissingColumns=True)
-        .groupBy("feed", *GRAIN, F.to_date("received_at").alias("load"), at_newest.alias("newest_receipt"))
-        .agg(F.sum("vehicle_count").alias("vehicle_count"), F.sum("readings").alias("readings"))
-        .where(F.col("readings") != 0)
-        .withColumns({"first_load": F.col("load"), "last_load": F.col("load")})
-    )
-    folder, open_date = warehouse.new_load_folder(), resume.get(OD.name, "")[:10]
-    set_aside = unusable_counts(_received_from(feeds.od, open_date))
-    concurrently(
-        table.spark,
-        lambda: write_files(increments, folder, table.split, apart=["load"]),
-        lambda: quarantine.replace_periods(set_aside, quarantine.periods(first=open_date)),
-    )
-
-    for load in warehouse.parts(folder, "load"):
-        next_midnight = datetime.combine(date.fromisoformat(load) + timedelta(days=1), time()).isoformat(" ")
-        reached = {feed: max(min(receipt, next_midnight), resume.get(feed, "")) for feed, receipt in newest.items()}
-        marks = {LOADED_THROUGH: max(load, table.marks.get(LOADED_THROUGH, "")), RESUME_FROM: resume | reached}
-        table.publish([f"{folder}/load={load}"], marks | {COMBINED_BY: _INCREMENT_MEASURES})
-        log.info("loaded the rows received on %s", load)
-
-
-def loaded_counts(table: StoredTable) -> DataFrame:
-    """One row per feed and bucket of all that ``load_new_rows`` appended."""
-    return combined(table.read().drop("readings", "newest_receipt"), _INCREMENT_MEASURES)
-
-
-def newest_receipts(feeds: Feeds) -> dict[str, str]:
-    """The latest ``received_at`` of each feed that has rows."""
-    od, gate = (feed.select(F.lit(layout.name).alias("feed"), "received_at") for feed, layout in zip(feeds, LAYOUTS))
-    latest = od.union(gate).groupBy("feed").agg(F.max("received_at").cast("string"))
-    return {feed: receipt for feed, receipt in latest.collect() if receipt}
-
-
-def per_feed(moments: Mapping[str, str]) -> Column:
-    """The moment that is given for a reading's ``feed``, or null."""
-    chosen = (F.when(F.col("feed") == feed, wall_clock(moment)) for feed, moment in moments.items())
-    return F.coalesce(*chosen, F.lit(None).cast("timestamp_ntz"))
-
-
-def compact(table: StoredTable, removed: StoredTable) -> DataFrame:
-    """Rewrite a count table without rows that repeat an earlier one; returns the rest with their ``copies``.
-
-    The repeats are saved to ``removed`` first, once per table version, so a stop in between loses nothing.
-    """
-    rows = table.read()
-    repeated = repeated_values(rows, VALUE_COLUMNS)
+    values = F.struct(*(raw_column(name) for name in rows.columns if name != "id")).alias("values")
+    packed = rows.select("id", values)
+    repeated = repeated_values(packed, ["values"])
     if removed.marks.get(COMPACTED_VERSION) != table.version:
-        repeats = repeated.join(rows, VALUE_COLUMNS).where(F.col("id") > F.col("first_id"))
-        removed.append(repeats, {COMPACTED_VERSION: table.version})
+        repeats = repeated.join(packed, ["values"]).where(F.col("id") > F.col("first_id"))
+        removed.append(repeats.select("id", "values.*"), {COMPACTED_VERSION: table.version})
     kept = table.replace(rows.join(Lookup(removed.read_last_written().select("id")).hinted, "id", "left_anti"))
     log.info("compaction kept %d rows", kept)
     copies = repeated.hinted.select(F.col("first_id").alias("id"), "copies")
@@ -153,7 +73,3 @@ def merge_report(stored: StoredTable, flagged: DataFrame, run: str | int) -> Non
         merged = both.select("id", F.coalesce("now", "before").alias("row"), status.otherwise("new").alias("status"))
         merged = merged.select("id", "row.*", "status")
     stored.replace(merged, {"run": run})
-
-
-def _received_from(feed: DataFrame, moment: str | None) -> DataFrame:
-    return feed.where(F.col("received_at") >= wall_clock(moment) if moment else F.col("received_at").isNotNull())

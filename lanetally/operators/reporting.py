@@ -42,11 +42,10 @@ class BadWeather:
 def explain_by_weather(report: DataFrame, weather: DataFrame, limits: BadWeather = BadWeather()) -> DataFrame:
     """Change the reason to ``weather`` where bad weather was observed at the row's device in the same hour."""
     device = strip(F.col("device_id")).alias("device_id")
-    bad_hours = weather.where(limits.observed()).select(device, slot_of("observed_at", 60).alias("clock_hour"))
-    bad_hours = Lookup(bad_hours.dropna().distinct().withColumn("weather", F.lit(WEATHER)))
-    timed = report.withColumn("clock_hour", slot_of("start_time", 60))
-    joined = bad_hours.join(timed, ["device_id", "clock_hour"], "left")
-    return joined.withColumn("reason", F.coalesce("weather", "reason")).select(*report.columns)
+    bad_hours = weather.where(limits.observed()).select(device, slot_of("observed_at", 60).alias("_hour"))
+    bad_hours = Lookup(bad_hours.dropna().distinct().withColumn("_weather", F.lit(WEATHER)))
+    joined = bad_hours.join(report.withColumn("_hour", slot_of("start_time", 60)), ["device_id", "_hour"], "left")
+    return joined.withColumn("reason", F.coalesce("_weather", "reason")).drop("_hour", "_weather")
 
 
 def flags_over_time(scored: DataFrame, *facets: str) -> DataFrame:

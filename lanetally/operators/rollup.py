@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,9 @@ def od_readings(od: DataFrame) -> DataFrame:
     return _readings(od.where(whole_count().isNotNull()), OD, movement_label(*OD.places), whole_count())
 
 
-def gate_readings(gate: DataFrame) -> DataFrame:
-    """The countable crossings as readings of one road user each."""
-    return _readings(gate, GATE, or_unnamed("gate_name"), F.lit(1).cast("long"))
+def gate_readings(gate: DataFrame, *further: Column) -> DataFrame:
+    """The countable crossings as readings of one road user each, with any ``further`` columns."""
+    return _readings(gate, GATE, or_unnamed("gate_name"), F.lit(1).cast("long"), *further)
 
 
 def feed_readings(feeds: Feeds) -> DataFrame:
@@ -50,22 +50,36 @@ def in_buckets(readings: DataFrame) -> DataFrame:
     return readings.withColumn("start_time", F.window("start_time", f"{STEP_MINUTES} minutes")["start"])
 
 
-def roll_up(readings: DataFrame, apart: Sequence[str] = PER_SOURCE_AND_FEED) -> DataFrame:
+def roll_up(
+    readings: DataFrame, apart: Sequence[str] = PER_SOURCE_AND_FEED, measures: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Sum readings per direction, category, 15-minute bucket and device, keeping the ``apart`` columns apart.
 
-    Tasks sum their own rows before the one shuffle, so a busy device or bucket costs no more than a quiet one.
+    ``measures`` are further aggregates. Tasks sum their own rows before the one shuffle, so a busy device or bucket
+    costs no more than a quiet one.
     """
+    measures = measures or {}
     return (
         in_buckets(readings)
         .groupBy(*apart, *GRAIN)
-        .agg(F.sum("vehicle_count").alias("vehicle_count"))
+        .agg(F.sum("vehicle_count").alias("vehicle_count"), *(value.alias(name) for name, value in measures.items()))
         .withColumn("end_time", F.col("start_time") + minutes(STEP_MINUTES))
         .withColumn("interval_minutes", F.lit(float(STEP_MINUTES)))
-        .select(*apart, *VALUE_COLUMNS)
+        .select(*apart, *VALUE_COLUMNS, *measures)
     )
 
 
-def _readings(raw: DataFrame, layout: FeedLayout, direction: Column, count: Column) -> DataFrame:
+def timed_gate_counts(gate: DataFrame) -> DataFrame:
+    """Gate counts with ``crossing_seconds``, the mean time of the crossings that do not end before they start.
+
+    The times are summed as decimals, so the mean does not depend on the order of the rows.
+    """
+    seconds = (F.col(GATE.end) - F.col(GATE.start)).cast("decimal(19,6)")
+    readings = gate_readings(gate, F.when(seconds >= 0, seconds).alias("seconds"))
+    return roll_up(readings, measures={"crossing_seconds": F.sum("seconds").cast("double") / F.count("seconds")})
+
+
+def _readings(raw: DataFrame, layout: FeedLayout, direction: Column, count: Column, *further: Column) -> DataFrame:
     return raw.where(is_placeable(layout)).select(
         "source_name",
         F.lit(layout.name).alias("feed"),
@@ -75,4 +89,5 @@ def _readings(raw: DataFrame, layout: FeedLayout, direction: Column, count: Colu
         device_identity(layout.host, "port").alias("device_id"),
         count.alias("vehicle_count"),
         "received_at",
+        *further,
     )

@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lanetally.operators.features import count_or_zero
 from lanetally.operators.numbering import number_rows
 from lanetally.runtime import task_count
+from lanetally.sources.counts import tie_breakers
 
 # Small blocks share the work out evenly. A block is at least eight windows long, so an eighth at most is copied.
 BLOCK_POINTS = 512
@@ -53,10 +54,11 @@ def min_max_scaled(value: Column, lowest: Column, highest: Column) -> Column:
 
 def scaled_rows(rows: DataFrame, group_by: str) -> DataFrame:
     """Each group's raw rows as a series: in order of time, then id, with counts scaled to the group's range."""
+    ties = tie_breakers(rows)
     points = rows.where(F.col(group_by).isNotNull()).select(
-        F.col(group_by).alias("series"), "start_time", "id", count_or_zero().alias("value")
+        F.col(group_by).alias("series"), "start_time", *ties, count_or_zero().alias("value")
     )
-    numbered = number_rows(points, ["series"], [F.asc_nulls_last("start_time"), "id"], extremes_of="value")
+    numbered = number_rows(points, ["series"], [F.asc_nulls_last("start_time"), *ties], extremes_of="value")
     scaled = min_max_scaled(F.col("value"), F.col("lowest"), F.col("highest"))
     return numbered.select("series", "position", "id", scaled.alias("value"))
 

@@ -7,21 +7,32 @@ rows instead set such rows aside in the table ``unusable_counts`` and count the
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import MINUTES_PER_DAY, minutes, wall_clock
-from lanetally.operators.loading import load_sources, load_unfinished_sources, outcome_table
-from lanetally.operators.merging import INCREMENT_SCHEMA, load_new_rows, loaded_counts, upsert_by_grain
+from lanetally.operators.loading import (
+    Outcome,
+    Staged,
+    load_sources,
+    load_unfinished_sources,
+    outcome_table,
+    publish_sources,
+    stage_sources,
+    targets_of,
+)
+from lanetally.operators.merging import upsert_by_grain
 from lanetally.operators.rollup import feed_readings, gate_readings, od_readings, roll_up, unusable_counts
-from lanetally.plans.inputs import working_copy
+from lanetally.plans.inputs import original_counts, working_copy
 from lanetally.runtime import concurrently
 from lanetally.sources.counts import COUNT_COLUMNS, COUNT_TABLE, VALUE_COLUMNS, count_table
 from lanetally.sources.feeds import GATE, LAYOUTS, OD, Feeds, from_pooled_feeds, read_feed, read_feeds
-from lanetally.sources.registry import pick_source, read_sources
+from lanetally.sources.registry import Source, pick_source, read_sources
 from lanetally.sources.store import Warehouse, by_day
+from lanetally.streaming.increments import DailyLoads
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +74,7 @@ def ingest_source(
     changes nothing; with ``strict`` it also fails the job, so that a scheduler notices.
     """
     entry, warehouse = pick_source(read_sources(spark, data_dir), source), Warehouse(spark, output_dir)
-    reader = from_pooled_feeds(read_feeds(spark, data_dir))
-    if target := entry.target(table) or table:
-        working_copy(data_dir, warehouse, target)
-    (outcome,) = load_sources(reader, [entry], warehouse, table, replace=replace)
+    (outcome,) = _load_over_original(data_dir, [entry], warehouse, entry.target(table) or table, replace)
     if strict and outcome.error:
         raise ValueError(f"{entry.name} was not loaded: {outcome.error}")
     return outcome_table(spark, [outcome])
@@ -128,9 +136,7 @@ def ingest_all_replace_shared(
     It is replaced in one commit, so no source wipes out another. If every source fails, the old rows stay.
     """
     warehouse = Warehouse(spark, output_dir)
-    working_copy(data_dir, warehouse, table)
-    reader = from_pooled_feeds(read_feeds(spark, data_dir))
-    load_sources(reader, read_sources(spark, data_dir), warehouse, table, replace=True)
+    _load_over_original(data_dir, read_sources(spark, data_dir), warehouse, table, replace=True)
     return count_table(warehouse, table).read().select(*COUNT_COLUMNS)
 
 
@@ -179,18 +185,14 @@ def ingest_daily_increments(
 ) -> DataFrame:
     """Load what was received since the last run, adding late rows to their stored buckets; returns the table.
 
-    It can run at any time of day, provided that each feed's rows are delivered in the order of ``received_at``; where
-    they are not, use ``stream_feeds_to_count_table``, which goes by files. ``through`` names a last date to load.
-    Each load appends its own sums, which are added up on reading; ``fold_partial_results`` merges them for good.
+    Progress goes by delivered files, so it can run at any time of day, and a source may lag behind the others by any
+    amount. A file that has changed since it was loaded is refused. ``through`` names a last date of receipt; later
+    rows wait for another run. Each load appends its own sums, and every reader gets them added up.
     """
-    warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table("incremental_counts", INCREMENT_SCHEMA, split=by_day("start_time"))
-    quarantine = warehouse.table(f"incremental_{QUARANTINE}", split=by_day("received_at"))
-    feeds = read_feeds(spark, data_dir)
-    if through:
-        feeds = feeds.where(F.col("received_at") < wall_clock(through) + minutes(MINUTES_PER_DAY))
-    load_new_rows(feeds, table, quarantine, warehouse)
-    return loaded_counts(table)
+    loads = DailyLoads(Warehouse(spark, output_dir))
+    loads.take_new_files(data_dir)
+    loads.load(through)
+    return loads.table.read()
 
 
 def backfill_one_day(
@@ -218,3 +220,28 @@ def backfill_one_day(
     rows = stored.replace_periods(roll_up(feed_readings(that_day)), [day])
     log.info("%s now has %d rows", day, rows)
     return stored.read().select(*COUNT_COLUMNS)
+
+
+def _load_over_original(
+    data_dir: str, sources: Sequence[Source], warehouse: Warehouse, table: str | None, replace: bool
+) -> list[Outcome]:
+    """Load into a table that, on first use, starts from its namesake in ``data_dir``.
+
+    Those rows are copied only if they are kept: beside the rollup of an append, or when no source can replace them.
+    """
+    spark = warehouse.spark
+    stored = count_table(warehouse, table) if table else None
+    original = original_counts(spark, data_dir, table) if stored and not stored.version else None
+    if not original:
+        return load_sources(from_pooled_feeds(read_feeds(spark, data_dir)), sources, warehouse, table, replace=replace)
+
+    def stage() -> Staged:
+        feeds, (highest_id,) = concurrently(
+            spark, lambda: read_feeds(spark, data_dir), lambda: [0] if replace else original.agg(F.max("id")).first()
+        )
+        return stage_sources(from_pooled_feeds(feeds), targets_of(sources, table), warehouse, (highest_id or 0) + 1)
+
+    staged, *_ = concurrently(spark, stage, *([] if replace else [lambda: stored.append(original)]))
+    if replace and not staged.loads:
+        stored.append(original)
+    return publish_sources(staged, warehouse, replace)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lanetally.operators.features import with_features
 from lanetally.operators.numbering import with_ids
 from lanetally.runtime import materialize
+from lanetally.sources.columns import plain_name
 from lanetally.sources.counts import (
+    COUNT_ALIASES,
     COUNT_TABLE,
     ROW_ORDER,
+    CountTable,
     Moment,
     conform_counts,
     count_spellings,
@@ -19,9 +23,8 @@ from lanetally.sources.counts import (
     filter_counts,
     raw_counts,
 )
-from lanetally.sources.files import Files
 from lanetally.sources.jdbc import Connections, raw_database_counts
-from lanetally.sources.store import StoredTable, Warehouse
+from lanetally.sources.store import Warehouse
 
 # Where jobs that fit on earlier rows and judge later ones draw the line, unless told otherwise.
 DEFAULT_CUTOFF = "2024-03-25"
@@ -31,7 +34,7 @@ class CountOptions(TypedDict, total=False):
     """Which counts a job reads; every job that reads counts takes these. ``stored_counts`` describes them."""
 
     table: str
-    connections: str | None
+    connections: str | Connections | None
     category: str | None
     start: Moment
     end: Moment
@@ -47,6 +50,13 @@ def own_column_names(options: CountOptions) -> dict[str, str]:
     return {theirs: name for role, name in ours.items() if (theirs := options.get(f"{role}_column"))}
 
 
+def as_prepared(columns: Sequence[str], rows: DataFrame, renamed: Mapping[str, str]) -> list[str]:
+    """The names under which some columns of a count table are found in its prepared ``rows``."""
+    given = {plain_name(theirs): ours for theirs, ours in renamed.items()}
+    names = COUNT_ALIASES | {plain_name(name): name for name in rows.columns} | given
+    return [name if name in rows.columns else names.get(plain_name(name), name) for name in columns]
+
+
 def counts_as_kept(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
     """The chosen rows of a count table, validated but with the table's own columns. A database is read once."""
     if unknown := options.keys() - CountOptions.__annotations__:
@@ -54,19 +64,17 @@ def counts_as_kept(spark: SparkSession, data_dir: str, **options: Unpack[CountOp
     table, renamed = options.get("table") or COUNT_TABLE, own_column_names(options)
     connections, *filters = (options.get(name) for name in ("connections", "category", "start", "end"))
     if connections:
-        raw = raw_database_counts(spark, Connections.from_file(connections).target, table, renamed)
-    else:
-        raw = raw_counts(spark, data_dir, table, *filters[1:])
-    chosen = filter_counts(raw, *filters, count_spellings(raw.columns, renamed, table))
-    return materialize(chosen) if connections else chosen
+        return materialize(raw_database_counts(spark, Connections.of(connections).target, table, renamed, *filters))
+    raw = raw_counts(spark, data_dir, table, *filters[1:])
+    return filter_counts(raw, *filters, count_spellings(raw.columns, renamed, table))
 
 
 def stored_counts(spark: SparkSession, data_dir: str, **options: Unpack[CountOptions]) -> DataFrame:
-    """The count ``table`` in the data folder or, given a ``connections`` file, in its target database.
+    """The count ``table`` in the data folder or, given ``connections``, in their target database.
 
     ``category``, ``start`` and ``end`` filter it in the scan. The four ``*_column`` options name its columns where
-    they differ from ours. A table without a time, count or category is refused; one without ids is numbered in the
-    order of its values, which costs a sort.
+    they differ from ours, and its further columns are carried along. A table without a time, count or category is
+    refused; one without ids is numbered in the order of its values, which costs a sort.
     """
     return with_ids(conform_counts(counts_as_kept(spark, data_dir, **options), own_column_names(options)), ROW_ORDER)
 
@@ -76,11 +84,16 @@ def prepared_counts(spark: SparkSession, data_dir: str, **options: Unpack[CountO
     return with_features(stored_counts(spark, data_dir, **options))
 
 
-def working_copy(data_dir: str, warehouse: Warehouse, name: str = COUNT_TABLE) -> StoredTable:
+def original_counts(spark: SparkSession, data_dir: str, name: str = COUNT_TABLE) -> DataFrame | None:
+    """The count table of that name in ``data_dir``, if there is one."""
+    data = Warehouse(spark, data_dir)
+    places = {f"{data.folder}/{name}.parquet", f"{data.path(name.strip())}.parquet"}
+    return stored_counts(spark, data_dir, table=name) if any(map(data.files.holds_data, places)) else None
+
+
+def working_copy(data_dir: str, warehouse: Warehouse, name: str = COUNT_TABLE) -> CountTable:
     """A count table in ``warehouse``. On first use it gets the rows of its namesake in ``data_dir``, if any."""
-    spark, table = warehouse.spark, count_table(warehouse, name)
-    if not table.version:
-        originals = f"{data_dir}/{name}.parquet", count_table(Warehouse(spark, data_dir), name).path
-        if any(map(Files(spark, str(data_dir)).holds_data, originals)):
-            table.append(stored_counts(spark, data_dir, table=name))
+    table = count_table(warehouse, name)
+    if not table.version and (original := original_counts(warehouse.spark, data_dir, name)):
+        table.append(original)
     return table

@@ -17,20 +17,26 @@ from lanetally.detectors.base import ANOMALY_QUANTILE, score_and_label
 from lanetally.detectors.runs import BUCKET_DETECTORS, DETECTORS, DetectorChoice, SuppliedModel
 from lanetally.functions.clock import SLOTS_PER_DAY, STEP_MINUTES, wall_clock
 from lanetally.functions.reasons import anomaly_reason
-from lanetally.models.transformer import ChronosForecaster
 from lanetally.operators.features import group_columns, with_features
 from lanetally.operators.loading import load_sources
 from lanetally.operators.merging import fingerprint, merge_report
 from lanetally.operators.profile import totals_by
 from lanetally.operators.reporting import WEATHER_SCHEMA, explain_by_weather, flags_over_time, overlay
-from lanetally.operators.rollup import feed_readings, roll_up
+from lanetally.operators.rollup import feed_readings, roll_up, timed_gate_counts
 from lanetally.operators.series import bucket_totals, with_names
 from lanetally.plans.ingest import quarantine_unusable_counts
-from lanetally.plans.inputs import DEFAULT_CUTOFF, CountOptions, counts_as_kept, own_column_names, prepared_counts
+from lanetally.plans.inputs import (
+    DEFAULT_CUTOFF,
+    CountOptions,
+    as_prepared,
+    counts_as_kept,
+    own_column_names,
+    prepared_counts,
+)
 from lanetally.runtime import concurrently, materialize, small_frame
-from lanetally.sources.columns import conform, raw_column
-from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, count_spellings, count_table
-from lanetally.sources.feeds import from_pooled_feeds, read_feeds
+from lanetally.sources.columns import conform
+from lanetally.sources.counts import GRAIN, VALUE_COLUMNS, conform_counts, count_spellings, count_table
+from lanetally.sources.feeds import GATE, from_pooled_feeds, read_feed, read_feeds
 from lanetally.sources.models import read_checkpoint, read_forecaster, read_transformer
 from lanetally.sources.registry import read_sources
 from lanetally.sources.store import Warehouse
@@ -100,11 +106,13 @@ def anomaly_report(
     """Load, detect and explain, with the table, detector and grouping chosen by name.
 
     ``model`` names a supplied or stored model in ``model_dir``, by default the data folder. Every run's report
-    is stored. With both groupings, the one by category is returned.
+    is stored, with all the table's columns. With both groupings, the one by category is returned. The forest's
+    ``features`` can be any of the table's numeric columns, and ``weekday`` and ``hour``.
     """
     model = supplied_model(spark, model_dir or data_dir, detector, model)
-    choice = DetectorChoice(detector, model, step_minutes, period, quantile, features)
     rows = prepared_counts(spark, data_dir, **options)
+    features = as_prepared(features, rows, own_column_names(options))
+    choice = DetectorChoice(detector, model, step_minutes, period, quantile, features)
     return next(iter(anomaly_reports(rows, Warehouse(spark, output_dir), choice, grouping).values()))
 
 
@@ -149,16 +157,14 @@ def transformer_forecast_report(
     data_dir: str,
     *,
     model: str = "standard",
-    chronos_model: str | None = None,
     output_dir: str | None = None,
     **options: Unpack[CountOptions],
 ) -> DataFrame:
     """The rows in the one percent of category buckets that a pretrained transformer misses by most.
 
-    ``model`` names a row of ``transformer_models``; ``chronos_model`` names published Chronos-2 weights instead.
-    Nothing is trained.
+    ``model`` names a row of ``transformer_models``. Nothing is trained.
     """
-    forecaster = ChronosForecaster(chronos_model) if chronos_model else read_transformer(spark, data_dir, model)
+    forecaster = read_transformer(spark, data_dir, model)
     return anomaly_report(spark, data_dir, detector="forecast", model=forecaster, output_dir=output_dir, **options)
 
 
@@ -189,6 +195,25 @@ def lstm_row_scores(
     return verdicts.select("id", *score_and_label())
 
 
+def forest_row_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = ("vehicle_count",),
+    output_dir: str | None = None,
+    **options: Unpack[CountOptions],
+) -> DataFrame:
+    """Score every row with an isolation forest on any numeric columns, and explain the most unusual five percent.
+
+    A feature that is missing or not numeric is refused. The flagged rows are stored as the report, and all rows are
+    returned; both have all the table's columns.
+    """
+    rows = prepared_counts(spark, data_dir, **options)
+    detection = IsolationForest.fit(rows, as_prepared(features, rows, own_column_names(options))).detect(rows)
+    store_report(detection, Warehouse(spark, output_dir), "isolation_forest_report")
+    return detection.scored().drop("reason").withColumn("reason", F.when(F.col("label") == 1, anomaly_reason()))
+
+
 def forest_anomaly_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, **options: Unpack[CountOptions]
 ) -> DataFrame:
@@ -196,11 +221,21 @@ def forest_anomaly_report(
 
     The flagged rows are stored whole as the report; all rows' scores are returned.
     """
-    rows = prepared_counts(spark, data_dir, **options)
-    detection = IsolationForest.fit(rows).detect(rows)
-    store_report(detection, Warehouse(spark, output_dir), "isolation_forest_report")
-    reason = F.when(F.col("label") == 1, anomaly_reason()).alias("reason")
-    return detection.scored().select("id", "vehicle_count", "anomaly_score", "label", reason)
+    scored = forest_row_scores(spark, data_dir, output_dir=output_dir, **options)
+    return scored.select("id", "vehicle_count", "anomaly_score", "label", "reason")
+
+
+def forest_own_columns_report(
+    spark: SparkSession, data_dir: str, *, table: str = "timed_gate_counts", output_dir: str | None = None
+) -> DataFrame:
+    """Find gate traffic that is unusual in its volume or its pace, such as a jam that lets a usual number through.
+
+    Stores the gate counts with their mean ``crossing_seconds`` as a count table, and runs ``forest_row_scores`` on it.
+    """
+    warehouse, features = Warehouse(spark, output_dir), ("vehicle_count", "crossing_seconds")
+    count_table(warehouse, table).replace(timed_gate_counts(read_feed(spark, data_dir, GATE)))
+    scored = forest_row_scores(spark, warehouse.folder, table=table, features=features, output_dir=warehouse.folder)
+    return scored.select("source_name", *VALUE_COLUMNS, "crossing_seconds", "anomaly_score", "label", "reason")
 
 
 def report_on_outside_table(
@@ -212,12 +247,12 @@ def report_on_outside_table(
     fields, score and reason follow, in place of any columns of their names.
     """
     spelled = count_spellings(table.columns, renamed)
-    ours = (raw_column(theirs).cast(COUNT_COLUMNS[name]).alias(name) for name, theirs in spelled.items())
-    rows = with_features(table.select(*ours, F.struct("*").alias("as_kept")))
+    rows = with_features(conform_counts(table.withColumn("_as_kept", F.struct("*")), renamed))
+    choice = replace(choice, features=as_prepared(choice.features, rows, renamed))
     detection = choice.fit(rows, group_by).detect(rows, group_by)
 
     added = ["weekday", "hour", "date", "anomaly_score", "reason"]
-    kept = {name: F.col("as_kept")[name] for name in table.columns if name.lower() not in added}
+    kept = {name: F.col("_as_kept")[name] for name in table.columns if name.lower() not in added}
     shown = kept | {spelled.get("direction", "direction"): F.col("direction")}
     report = detection.report().select(*(column.alias(name) for name, column in shown.items()), *added)
     return store_report(detection, warehouse, "outside_table_report", report)
@@ -231,6 +266,7 @@ def outside_table_report(
     group_by: str = "category",
     model: str | SuppliedModel = None,
     model_dir: str | None = None,
+    features: Sequence[str] = ("vehicle_count",),
     output_dir: str | None = None,
     **options: Unpack[CountOptions],
 ) -> DataFrame:
@@ -238,7 +274,7 @@ def outside_table_report(
 
     The table can lie in files or in a SQL database and needs no ids. Name its columns with the ``*_column`` options.
     """
-    choice = DetectorChoice(detector, supplied_model(spark, model_dir or data_dir, detector, model))
+    choice = DetectorChoice(detector, supplied_model(spark, model_dir or data_dir, detector, model), features=features)
     table = counts_as_kept(spark, data_dir, **options)
     return report_on_outside_table(table, own_column_names(options), choice, group_by, Warehouse(spark, output_dir))
 

@@ -8,6 +8,7 @@ from lanetally.plans.shared_sql import (
     REASON,
     ROLLUPS,
     TOTAL,
+    device,
     featured,
     floored,
     regular,
@@ -80,3 +81,14 @@ SELECT target AS target_table, rows_written, direction, category, start_time, de
        {REASON} AS reason
 FROM featured JOIN judged ON grp = series AND bucket_start = start_time
 WHERE threshold > 0 AND anomaly_score >= threshold - 1e-9"""
+
+TIMED_GATE_COUNTS = f"""WITH timed AS (
+    SELECT source_name, coalesce(gate_name, 'None') AS gate, category, {floored("trajectory_start_time")} AS start_time,
+           {device("device_id")} AS device, count(*) AS vehicle_count,
+           avg(epoch_us(trajectory_end_time) - epoch_us(trajectory_start_time))
+               FILTER (trajectory_end_time >= trajectory_start_time) / 1e6 AS crossing_seconds
+    FROM gate_data WHERE category IS NOT NULL AND trajectory_start_time IS NOT NULL GROUP BY ALL)
+SELECT source_name, coalesce(nullif(gate, ''), 'unknown') AS direction, category, start_time,
+       start_time + INTERVAL 15 MINUTES AS end_time, 15::DOUBLE AS interval_minutes, device AS device_id, vehicle_count,
+       crossing_seconds
+FROM timed"""

@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from lanetally.sources.files import Files
 
@@ -64,7 +64,7 @@ def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFra
 
 
 def materialize_packed(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize a frame without arrays, and return it with its size in bytes, which is 0 if it has no rows.
+    """Materialize a frame without maps, and return it with its size in bytes, which is 0 if it has no rows.
 
     Spark packs small input files into one task, but reads each file of a checkpoint in its own. A table that has
     shrunk, as in the later passes of a loop, is therefore packed here, though never into fewer tasks than cores.
@@ -110,6 +110,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     fixed = F.lit(_FIELD_BYTES).cast("long")
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, fixed, lambda size, item: size + _bytes_of(item, kind.elementType)), fixed)
     if not isinstance(kind, AtomicType):
-        raise TypeError("arrays and maps cannot be measured")
+        raise TypeError("maps cannot be measured")
     return fixed + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, StringType | BinaryType) else fixed

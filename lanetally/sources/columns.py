@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 
 class SchemaMismatch(ValueError):
-    """A table lacks a needed column, or has it more than once."""
+    """A table lacks a needed column, has it more than once, or has it with the wrong type."""
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -23,8 +23,13 @@ def raw_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def conform(rows: DataFrame, schema: StructType | str, spelled: Mapping[str, str] | None = None) -> DataFrame:
-    """Select and cast the schema's columns, found under their ``spelled`` names; those absent are null."""
+def conform(
+    rows: DataFrame, schema: StructType | str, spelled: Mapping[str, str] | None = None, kept: Iterable[str] = ()
+) -> DataFrame:
+    """Select and cast the schema's columns, found under their ``spelled`` names; those absent are null.
+
+    The ``kept`` columns follow as they are.
+    """
     found = {field.name: field.dataType for field in rows.schema}
     columns: list[Column | str] = []
     for field in StructType.fromDDL(schema) if isinstance(schema, str) else schema:
@@ -33,7 +38,16 @@ def conform(rows: DataFrame, schema: StructType | str, spelled: Mapping[str, str
             columns.append(name)
         else:
             columns.append((raw_column(name) if name in found else F.lit(None)).cast(field.dataType).alias(field.name))
-    return rows.select(*columns)
+    return rows.select(*columns, *map(raw_column, kept))
+
+
+def widened(schema: StructType, added: StructType) -> StructType:
+    """``schema`` followed by the columns that only ``added`` has. A column cannot change its type."""
+    kinds = {field.name.lower(): field.dataType.simpleString() for field in schema}
+    for field in added:
+        if kinds.get(field.name.lower()) not in (None, field.dataType.simpleString()):
+            raise SchemaMismatch(f"the column {field.name} is stored as {kinds[field.name.lower()]}")
+    return StructType([*schema, *(field for field in added if field.name.lower() not in kinds)])
 
 
 def plain_name(spelling: str) -> str:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from datetime import date, datetime
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.functions.clock import wall_clock
 from lanetally.sources.columns import conform, ddl, match_columns, plain_name, raw_column
-from lanetally.sources.store import StoredTable, Warehouse, by_day
+from lanetally.sources.partials import Merge
+from lanetally.sources.store import LAST_ID, Load, StoredTable, Warehouse, by_day, write_load
 
 COUNT_TABLE = "traffic_counts"
 
@@ -39,11 +40,18 @@ COUNT_ALIASES = {"interval": "interval_minutes", "count": "vehicle_count"}
 # The longest text, in characters, that a SQL count table accepts.
 TEXT_LIMITS = {"direction": 255, "category": 100, "device_id": 150}
 
+# How the partial counts of a streamed table make up its rows. A bucket keeps the id that it got first.
+RUNNING_TOTALS = Merge({"id": "min", "vehicle_count": "sum"})
+_BY_BATCH = "given_by_batch"
+
 Moment = str | date | None
 
 
 def count_spellings(
-    found: Collection[str], renamed: Mapping[str, str] | None = None, what: str = "the count table"
+    found: Collection[str],
+    renamed: Mapping[str, str] | None = None,
+    what: str = "the count table",
+    needed: Collection[str] = NEEDED_COLUMNS,
 ) -> dict[str, str]:
     """Map our column names to a count table's own; ``renamed`` maps those of its names that differ to ours.
 
@@ -52,14 +60,21 @@ def count_spellings(
     given = {plain_name(theirs): ours for theirs, ours in (renamed or {}).items()}
     usual = (*COUNT_COLUMNS, *COUNT_ALIASES)
     displaced = {name: "" for name in usual if COUNT_ALIASES.get(name, name) in given.values()}
-    return match_columns(found, COUNT_COLUMNS, NEEDED_COLUMNS, COUNT_ALIASES | displaced | given, what)
+    return match_columns(found, COUNT_COLUMNS, needed, COUNT_ALIASES | displaced | given, what)
 
 
 def conform_counts(raw: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
-    """Give an outside count table our names and types. An absent ``id`` is left out; other absent columns are null."""
+    """Give an outside count table our names and types. An absent ``id`` is left out; other absent columns are null.
+
+    The table's own further columns follow unchanged. If another column has taken the name of one, it gets the
+    prefix ``own_``.
+    """
     spelled = count_spellings(raw.columns, renamed)
     names = COUNT_COLUMNS if "id" in spelled else VALUE_COLUMNS
-    return conform(raw, ddl({name: COUNT_COLUMNS[name] for name in names}), spelled)
+    own = [name for name in raw.columns if name not in spelled.values()]
+    displaced = {name: f"own_{name}" for name in own if name.lower() in COUNT_COLUMNS}
+    schema = ddl({name: COUNT_COLUMNS[name] for name in names})
+    return conform(raw.withColumnsRenamed(displaced), schema, spelled, [displaced.get(name, name) for name in own])
 
 
 def too_long() -> Column:
@@ -88,21 +103,42 @@ def filter_counts(
     return counts
 
 
-def count_table(warehouse: Warehouse, name: str = COUNT_TABLE) -> StoredTable:
-    """A count table to write to: stored by day, with ids given out on writing. Its name's padding is ignored."""
+class CountTable(StoredTable):
+    """A count table to write to. It is stored by day, gives ids to rows without one, and keeps further columns."""
+
+    def next_id(self) -> int:
+        """An id above every one the table has held."""
+        return self.marks.get(LAST_ID, 0) + 1
+
+    def _write(self, rows: DataFrame) -> Load:
+        return write_counts(rows, self._beside("_incoming"), self.next_id())
+
+
+def count_table(warehouse: Warehouse, name: str = COUNT_TABLE, merge: Merge | None = None) -> CountTable:
+    """The warehouse's count table of that name, whose padding is ignored."""
     path = f"{warehouse.path(name.strip())}.parquet"
-    return StoredTable(warehouse.spark, path, ddl(STORED_COLUMNS), by_day("start_time"), assign_ids=True)
+    return CountTable(warehouse.spark, path, ddl(STORED_COLUMNS), by_day("start_time"), merge)
+
+
+def write_counts(counts: DataFrame, folder: str, first_id: int, apart: Sequence[str] = ()) -> Load:
+    """Write counts as a count table stores them, with new ids from ``first_id`` on."""
+    own = [name for name in counts.columns if name.lower() not in STORED_COLUMNS]
+    stored = conform(counts, ddl(STORED_COLUMNS), {name.lower(): name for name in counts.columns}, own)
+    return write_load(stored, folder, by_day("start_time"), first_id, apart)
 
 
 def raw_counts(
     spark: SparkSession, data_dir: str, table: str = COUNT_TABLE, start: Moment = None, end: Moment = None
 ) -> DataFrame:
     """The table ``<table>.parquet`` with its own columns. If a job stored it, only the days in range are opened."""
-    stored = count_table(Warehouse(spark, data_dir), table)
-    if stored.version:
-        return stored.read(stored.periods(_day(start), _day(end)) if stored.split and (start or end) else None)
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    stored = Warehouse(spark, data_dir).table(table.strip())
+    if not stored.version:
+        return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    rows = stored.read(since=start, until=end) if stored.split == by_day("start_time") else stored.read()
+    return rows.withMetadata("id", {_BY_BATCH: True}) if stored.merge and "id" in rows.columns else rows
 
 
-def _day(moment: Moment) -> str | None:
-    return datetime.fromisoformat(str(moment)).date().isoformat() if moment else None
+def tie_breakers(counts: DataFrame) -> list[str]:
+    """What orders rows of equal time: their ids or, where those depend on how a stream was batched, their values."""
+    by_value = (*ROW_ORDER[1:], "source_name", "feed") if counts.schema["id"].metadata.get(_BY_BATCH) else ()
+    return [*(name for name in by_value if name in counts.columns), "id"]

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Hadoop's view of the file system that holds ``root``. It never removes or overwrites anything."""
+    """Hadoop's view of the file system that holds ``root``. It never removes anything."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._system.makeQualified(self._path(root)).toString()
 
@@ -21,15 +20,17 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names of the entries directly in ``folder``; none if it is missing."""
-        if not self.exists(folder):
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match, fetched from the JVM in one piece."""
+        found = self._system.globStatus(self._path(pattern))
+        if not found:
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def holds_data(self, path: str) -> bool:
         """Whether ``path`` is a file, or a folder with anything in it that Spark does not hide."""
-        return any(not name.startswith(("_", ".")) for name in self.names(path))
+        return self.exists(path) and (self.is_file(path) or bool(self.glob(f"{path}/[^_.]*")))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -38,20 +39,17 @@ class Files:
         finally:
             stream.close()
 
-    def move_once(self, source: str, target: str) -> None:
-        """Rename a folder, unless that has been done."""
-        if not self.exists(target):
-            self._system.mkdirs(self._path(target).getParent())
-            if not self._system.rename(self._path(source), self._path(target)) and not self.exists(target):
-                raise OSError(f"{source} could not be renamed to {target}")
-
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all; raise if ``path`` is taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(f"{path} was created by another writer")
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder to a name that is not taken."""
+        if self.exists(target):
+            raise FileExistsError(f"{target} was created by another writer")
+        self._system.mkdirs(self._path(target).getParent())
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"{source} could not be renamed to {target}")

@@ -11,23 +11,33 @@ from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from itertools import accumulate
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lanetally.runtime import collect_bounded, materialize_measuring
-from lanetally.sources.counts import TEXT_LIMITS, VALUE_COLUMNS, conform_counts, count_spellings, too_long
+from lanetally.runtime import collect_bounded, materialize, materialize_measuring
+from lanetally.sources.counts import (
+    TEXT_LIMITS,
+    VALUE_COLUMNS,
+    Moment,
+    conform_counts,
+    count_spellings,
+    filter_counts,
+    too_long,
+)
 from lanetally.sources.feeds import GATE, OD, FeedLayout, FeedReader, Feeds, conform_feed
 
 # The names of the two feeds in a source database.
 FEED_TABLES = {OD.name: "od_matrix_view", GATE.name: "gate_data"}
 
+MISFITS = "rows have a name that is too long or a count beyond 32 bits"
+
 # Column types and the row count in standard SQL, and where SQL Server differs.
 _STANDARD_TYPES = {
     "identity": "BIGINT GENERATED BY DEFAULT AS IDENTITY",
@@ -59,18 +69,23 @@ class Connections:
     """The database that holds the count tables, and each source's own."""
 
     target: Database
-    sources: Mapping[str, Database]
+    sources: Mapping[str, Database] = field(default_factory=dict)
 
     @classmethod
-    def from_file(cls, path: str) -> Connections:
-        """Read ``{"target": {"url": ..., "options": {...}}, "sources": {name: {...}}}`` from a local JSON file."""
-        described = json.loads(Path(path).read_text(encoding="utf-8"))
+    def of(cls, given: str | Connections) -> Connections:
+        """Those given, or those in a local JSON file: ``{"target": {"url": ..., "options": ...}, "sources": ...}``."""
+        if isinstance(given, Connections):
+            return given
+        described = json.loads(Path(given).read_text(encoding="utf-8"))
         sources = {name: Database(**source) for name, source in described.get("sources", {}).items()}
         return cls(Database(**described["target"]), sources)
 
 
 def read_database_feeds(spark: SparkSession, database: Database, source_name: str | None = None) -> Feeds:
-    """Both feeds of one source database, whatever the case of their column names."""
+    """Both feeds of one source database, whatever the case of their column names.
+
+    The source goes on receiving rows, so its movements are fetched at once: the rows checked are the rows counted.
+    """
 
     def read(layout: FeedLayout) -> DataFrame:
         table = FEED_TABLES[layout.name]
@@ -78,13 +93,15 @@ def read_database_feeds(spark: SparkSession, database: Database, source_name: st
         feed = conform_feed(_read_in_ranges(spark, database, table, time_column), layout)
         return feed.withColumn("source_name", F.lit(source_name)) if source_name else feed
 
-    return Feeds(read(OD), read(GATE))
+    return Feeds(materialize(read(OD)), read(GATE))
 
 
 def from_databases(spark: SparkSession, databases: Mapping[str, Database]) -> FeedReader:
     """A reader for sources that each have their own database, given by source name."""
 
     def read(names: Sequence[str]) -> Feeds:
+        if unlisted := [name for name in names if name not in databases]:
+            raise ConnectionError(f"no connection is given for {', '.join(unlisted)}")
         each = [read_database_feeds(spark, databases[name], name) for name in names]
         return Feeds(*(reduce(DataFrame.unionByName, feed) for feed in zip(*each)))
 
@@ -92,11 +109,28 @@ def from_databases(spark: SparkSession, databases: Mapping[str, Database]) -> Fe
 
 
 def raw_database_counts(
-    spark: SparkSession, database: Database, table: str, renamed: Mapping[str, str] | None = None
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    renamed: Mapping[str, str] | None = None,
+    category: str | None = None,
+    start: Moment = None,
+    end: Moment = None,
 ) -> DataFrame:
-    """A SQL count table with its own columns. Filters on the result run in the database."""
-    found = _read(spark, database, _quoted(table)).columns
-    return _read_in_ranges(spark, database, _quoted(table), count_spellings(found, renamed, table)["start_time"])
+    """The rows of a SQL count table that pass ``filter_counts``, with the table's own columns.
+
+    The filters run in the database, and only the matching rows are counted and shared out among the connections.
+    Times kept as text are narrowed to their ISO dates there, and to the instant here.
+    """
+    schema = _read(spark, database, _quoted(table)).schema
+    spelled = count_spellings(schema.names, renamed, table)
+    time_column = spelled["start_time"]
+    as_text = isinstance(schema[time_column].dataType, StringType)
+    conditions = (_text_bounds if as_text else _time_bounds)(_quoted(time_column), start, end)
+    if category and isinstance(schema[spelled["category"]].dataType, StringType):
+        conditions.append(f"{_quoted(spelled['category'])} = {_literal(spark, database, category)}")
+    matching = _read_in_ranges(spark, database, _quoted(table), time_column, conditions)
+    return filter_counts(matching, category, start, end, spelled)
 
 
 def read_database_counts(
@@ -109,49 +143,57 @@ def read_database_counts(
 def create_count_table(spark: SparkSession, database: Database, table: str) -> None:
     """Create a count table whose ids the database gives out, unless it exists."""
     with _transaction(spark, database) as connection:
-        matches = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
-        while matches.next():
-            if matches.getString("TABLE_NAME") == table:
-                return
-        _create(connection, database, table, f'"id" {_types(database)["identity"]} PRIMARY KEY')
+        if not _exists(connection, table):
+            _create(connection, database, table)
 
 
-def write_database_counts(counts: DataFrame, database: Database, table: str, replace: bool = False) -> int:
-    """Append counts to a SQL table, or replace its rows, in one transaction; returns the rows written.
+def is_misfit() -> Column:
+    """Whether a count row holds more than a SQL count table can."""
+    return too_long() | F.col("vehicle_count").try_cast("int").isNull()
 
-    Tasks fill a staging table in parallel, and one statement then moves it into the target. Staged rows
-    are numbered, so the copies left by a task that was run twice are recognised.
-    """
-    spark = counts.sparkSession
-    misfit = too_long() | F.col("vehicle_count").try_cast("int").isNull()
+
+def write_database_counts(counts: DataFrame, database: Database, table: str, replace: bool = False) -> int:
+    """Check counts, store them as ``store_numbered_counts`` does, and return their number."""
     numbered = counts.select(F.monotonically_increasing_id().alias("id"), *VALUE_COLUMNS)
-    numbered, measured = materialize_measuring(numbered, rows=F.count("*"), misfits=F.count_if(misfit))
+    numbered, measured = materialize_measuring(numbered, rows=F.count("*"), misfits=F.count_if(is_misfit()))
     if measured["misfits"]:
-        raise CountsRefused(f"{measured['misfits']} rows have a name that is too long or a count beyond 32 bits")
+        raise CountsRefused(f"{measured['misfits']} {MISFITS}")
+    store_numbered_counts(numbered, measured["rows"], database, table, replace)
+    return measured["rows"]
+
 
-    create_count_table(spark, database, table)
-    spelled = count_spellings(_read(spark, database, _quoted(table)).columns, what=table)
-    target_columns = ", ".join(_quoted(spelled[name]) for name in VALUE_COLUMNS)
-    staging = f"staging_{uuid.uuid4().hex}"
+def store_numbered_counts(counts: DataFrame, rows: int, database: Database, table: str, replace: bool = False) -> None:
+    """Append so many ``rows`` to a SQL table or, whatever columns it had, recreate it from them.
+
+    Tasks fill a staging table in parallel; by their ``id``, the copies left by a task that ran twice are recognised.
+    One transaction then drops, creates and fills the target. Where the database can roll those statements back, as
+    SQL Server, PostgreSQL and Derby can, a stop leaves the old table or the new one.
+    """
+    spark, staging = counts.sparkSession, f"staging_{uuid.uuid4().hex}"
     with _transaction(spark, database) as connection:
-        _create(connection, database, staging, '"id" BIGINT')
+        existing = _exists(connection, table)
+        _create(connection, database, staging, numbered=False)
     try:
-        writer = numbered.write.option("numPartitions", database.connections)
+        appending = existing and not replace
+        found = _read(spark, database, _quoted(table)).columns if appending else VALUE_COLUMNS
+        spelled = count_spellings(found, what=table, needed=VALUE_COLUMNS)
+        writer = counts.select("id", *VALUE_COLUMNS).write.option("numPartitions", database.connections)
         writer.jdbc(database.url, _quoted(staging), "append", dict(database.options))
         with _transaction(spark, database) as connection:
             statement = connection.createStatement()
-            staged = statement.executeQuery(f"SELECT COUNT(*) FROM {_quoted(staging)}")
-            distinct = "DISTINCT" if staged.next() and staged.getLong(1) > measured["rows"] else ""
-            if replace:
-                statement.executeUpdate(f"DELETE FROM {_quoted(table)}")
+            staged = statement.executeQuery(f"SELECT {_types(database)['count']}(*) FROM {_quoted(staging)}")
+            distinct = "DISTINCT" if staged.next() and staged.getLong(1) > rows else ""
+            if existing and replace:
+                statement.executeUpdate(f"DROP TABLE {_quoted(table)}")
+            if not appending:
+                _create(connection, database, table)
             statement.executeUpdate(
-                f"INSERT INTO {_quoted(table)} ({target_columns}) SELECT {', '.join(map(_quoted, VALUE_COLUMNS))} "
-                f"FROM (SELECT {distinct} * FROM {_quoted(staging)}) staged"
+                f"INSERT INTO {_quoted(table)} ({', '.join(_quoted(spelled[name]) for name in VALUE_COLUMNS)}) "
+                f"SELECT {', '.join(map(_quoted, VALUE_COLUMNS))} FROM (SELECT {distinct} * FROM {_quoted(staging)}) s"
             )
     finally:
         with _transaction(spark, database) as connection:
             connection.createStatement().executeUpdate(f"DROP TABLE {_quoted(staging)}")
-    return measured["rows"]
 
 
 def _read(spark: SparkSession, database: Database, table: str, predicates: list[str] | None = None) -> DataFrame:
@@ -159,49 +201,90 @@ def _read(spark: SparkSession, database: Database, table: str, predicates: list[
     return spark.read.jdbc(database.url, table, predicates=predicates, properties=options)
 
 
-def _read_in_ranges(spark: SparkSession, database: Database, table: str, time_column: str) -> DataFrame:
-    """Read a table over several connections, each taking a range of times with about as many rows as the others.
+def _read_in_ranges(
+    spark: SparkSession, database: Database, table: str, time_column: str, conditions: Sequence[str] = ()
+) -> DataFrame:
+    """Read the rows that meet the SQL ``conditions`` over several connections, each taking about as many.
 
-    The database counts its rows per day, so a stray time far from the rest unbalances nothing. Times kept as text
-    are cut between their ISO dates.
+    The database counts those rows per day, so a stray time far from the rest unbalances nothing.
     """
-    whole, time = _read(spark, database, table), _quoted(time_column)
-    if database.connections < 2:
-        return whole
-    as_text = isinstance(whole.schema[time_column].dataType, StringType)
-    day = f"{{fn SUBSTRING({time}, 1, 10)}}" if as_text else f"CAST({time} AS DATE)"
-    counted = (
-        f"(SELECT MIN(seen) AS earliest, MAX(seen) AS latest, {_types(database)['count']}(*) AS held "
-        f"FROM (SELECT {time} AS seen, {day} AS seen_on FROM {table} WHERE {time} IS NOT NULL) timed "
-        "GROUP BY seen_on) days"
-    )
-    days = _read(spark, database, counted).toDF("earliest", "latest", "held")
-    if as_text:
-        days = days.where(F.col("earliest").rlike(r"^\d{4}-\d\d-\d\d"))
-    cuts = _equal_row_cuts(sorted(collect_bounded(days, _MAX_DAYS, "days")), database.connections)
-    if not cuts:
-        return whole
+    time, cuts = _quoted(time_column), []
+    if database.connections > 1:
+        as_text = isinstance(_read(spark, database, table).schema[time_column].dataType, StringType)
+        day = f"{{fn SUBSTRING({time}, 1, 10)}}" if as_text else f"CAST({time} AS DATE)"
+        counted = (
+            f"(SELECT MIN(seen) AS earliest, MAX(seen) AS latest, {_types(database)['count']}(*) AS held "
+            f"FROM (SELECT {time} AS seen, {day} AS seen_on FROM {table} "
+            f"WHERE {' AND '.join([f'{time} IS NOT NULL', *conditions])}) timed GROUP BY seen_on) days"
+        )
+        days = _read(spark, database, counted).toDF("earliest", "latest", "held")
+        cuts = _equal_row_cuts(collect_bounded(days, _MAX_DAYS, "days"), database.connections)
     between = [f"{time} >= {low} AND {time} < {high}" for low, high in zip(cuts, cuts[1:])]
-    return _read(spark, database, table, [f"({time} < {cuts[0]} OR {time} IS NULL)", *between, f"{time} >= {cuts[-1]}"])
+    ranges = [f"({time} < {cuts[0]} OR {time} IS NULL)", *between, f"{time} >= {cuts[-1]}"] if cuts else ["1 = 1"]
+    return _read(spark, database, table, [" AND ".join([within, *conditions]) for within in ranges])
 
 
 def _equal_row_cuts(days: Sequence[Row], ranges: int) -> list[str]:
     """SQL literals that cut the days' rows into equal ranges, taking a day's rows to be evenly spread."""
+    days = sorted(day for day in days if _instant(day.earliest) and _instant(day.latest))
     ends, cuts = list(accumulate(day.held for day in days)), set()
     for number in range(1, ranges if days else 0):
         rows_before = ends[-1] * number / ranges
         place = bisect_right(ends, rows_before)
         earliest, latest, held = days[place]
+        cut = _instant(latest) - (_instant(latest) - _instant(earliest)) * ((ends[place] - rows_before) / held)
         if isinstance(earliest, str):
-            cuts.add(f"'{earliest[:10]}'")
+            cuts.add(f"'{cut.isoformat('T' if 'T' in earliest else ' ', 'seconds')}'")
         else:
-            cut = datetime.fromisoformat(str(latest - (latest - earliest) * ((ends[place] - rows_before) / held)))
-            cuts.add(f"{{ts '{cut.isoformat(' ', 'seconds')}'}}")
+            cuts.add(_time_literal(cut.replace(microsecond=0)))
     return sorted(cuts)
 
 
-def _create(connection: Any, database: Database, table: str, id_column: str) -> None:
+def _time_bounds(time: str, start: Moment, end: Moment) -> list[str]:
+    bounds = {">=": _instant(start), "<=": _instant(end)}
+    return [f"{time} {relation} {_time_literal(bound)}" for relation, bound in bounds.items() if bound]
+
+
+def _text_bounds(time: str, start: Moment, end: Moment) -> list[str]:
+    """Conditions that only ISO times on other dates fail. Text of any other form is left for Spark to judge."""
+    first, last = _instant(start), _instant(end)
+    bounds = {">=": first, "<": last and last.date() < datetime.max.date() and last + timedelta(days=1)}
+    other_form = f"{time} NOT LIKE '____-__-__ %' AND {time} NOT LIKE '____-__-__T%'"
+    return [f"({time} {relation} '{bound.date()}' OR {other_form})" for relation, bound in bounds.items() if bound]
+
+
+def _instant(moment: Moment) -> datetime | None:
+    """A date, time or ISO text as a wall-clock time; none if it is empty or no such thing."""
+    try:
+        return datetime.fromisoformat(str(moment)).replace(tzinfo=None)
+    except ValueError:
+        return None
+
+
+def _time_literal(moment: datetime) -> str:
+    return f"{{ts '{moment.isoformat(' ')}'}}"
+
+
+def _literal(spark: SparkSession, database: Database, text: str) -> str:
+    """Text escaped by the rules of Spark's dialect for that database."""
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).compileValue(text)
+
+
+def _exists(connection: Any, table: str) -> bool:
+    matches = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
+    try:
+        while matches.next():
+            if matches.getString("TABLE_NAME") == table:
+                return True
+        return False
+    finally:
+        matches.close()
+
+
+def _create(connection: Any, database: Database, table: str, numbered: bool = True) -> None:
+    """Create a count table. If it is ``numbered``, the database gives out its ids."""
     types = _types(database)
+    id_column = f'"id" {types["identity"]} PRIMARY KEY' if numbered else '"id" BIGINT'
     # Databases measure text in UTF-16 units, and one character can take two.
     kinds = {name: f"{types['text']}({2 * limit})" for name, limit in TEXT_LIMITS.items()}
     kinds |= dict.fromkeys(("start_time", "end_time"), types["time"])

@@ -1,11 +1,11 @@
-"""Plain Parquet tables that a stopped job leaves neither short nor doubled.
+"""Partitioned Parquet tables that a stopped job leaves neither short nor doubled.
 
-Spark's own overwrite deletes before it writes, and its append can stop halfway. Here rows are first written to a
-hidden folder. One small file then commits the change, together with *marks* such as the last loaded day, and the
-folder is renamed into the table. If a job stops among the renames, whoever opens the table next completes them.
+    counts.parquet/generation-7/stored_load=9/stored_day=2024-03-31/part-00000.parquet
 
-``spark.read.parquet`` reads these tables as they are. Nothing is ever deleted: replaced folders are kept under
-``_replaced`` in the table's folder.
+Spark's own overwrite deletes before it writes, and its append can stop halfway. Here Spark writes a load out of
+sight, and one rename puts it into the table together with its *marks*, such as the last batch taken. A replacement
+is a new generation, to which that one rename switches the whole table. Spark finds and prunes the partitions.
+Nothing is deleted: replaced rows are moved to ``_replaced`` beside the table.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import logging
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -24,18 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanetally.runtime import shared_folder, small_frame
-from lanetally.sources.columns import conform
+from lanetally.sources.columns import conform, widened
 from lanetally.sources.files import Files
+from lanetally.sources.partials import Merge
 
 log = logging.getLogger(__name__)
 
-# The partition columns: a row's day or hour if the table is split by time, and the load that brought it.
-DAY, HOUR, LOAD = "stored_day", "stored_hour", "stored_load"
+# The partition columns: the load that brought a row, and its day or hour if the table is split by time.
+LOAD, DAY, HOUR = "stored_load", "stored_day", "stored_hour"
 # Rows without a time are stored under the name that Spark gives a null partition.
 NO_TIME = "__HIVE_DEFAULT_PARTITION__"
-# Marks that tables keep themselves: the highest id given out, and the last commit that took rows away.
+# Marks that tables keep themselves: the highest id given out, and the last load that took rows away.
 LAST_ID, LAST_REWRITE = "last_id", "last_rewrite"
 
+_MARKER = "_marks.json"
+_NOTICE = "Days of this table are being replaced. If that job has stopped, run it again."
+
 Marks = Mapping[str, Any]
 
 
@@ -51,6 +55,9 @@ class Split(NamedTuple):
         name = day if self.unit == DAY else F.concat(day, F.format_string("T%02d", F.hour(self.time)))
         return F.coalesce(name, F.lit(NO_TIME))
 
+    def among(self, periods: Collection[str]) -> Column:
+        return F.coalesce(self.unit, F.lit(NO_TIME)).isin(list(periods))
+
 
 def by_day(time: str) -> Split:
     return Split(DAY, time)
@@ -60,17 +67,25 @@ def by_hour(time: str) -> Split:
     return Split(HOUR, time)
 
 
-def write_files(
+class Load(NamedTuple):
+    """Files that are written but not yet part of a table."""
+
+    folder: str
+    schema: StructType
+    rows: int = 0
+    last_id: int | None = None
+
+
+def write_load(
     rows: DataFrame, folder: str, split: Split | None = None, first_id: int | None = None, apart: Sequence[str] = ()
-) -> tuple[int, int | None]:
-    """Write ``rows`` into a new folder and return their number and, if ids are given out, the highest.
+) -> Load:
+    """Write ``rows`` into a new folder, with a subfolder for each value of the ``apart`` columns.
 
     With ``first_id``, rows whose ``id`` is null get unique, though not consecutive, ids from there on.
     They are numbered after the last shuffle, so a retried task cannot repeat another task's ids.
     """
-    layout = list(apart)
+    layout = [*apart, split.unit] if split else list(apart)
     if split:
-        layout.append(split.unit)
         rows = rows.withColumn(split.unit, split.period())
     if layout:
         rows = rows.hint("rebalance", *layout)
@@ -80,177 +95,145 @@ def write_files(
         measures.append(F.max("id").alias(LAST_ID))
     observation = Observation()
     rows.observe(observation, *measures).write.partitionBy(*layout).parquet(folder)
-    measured = observation.get
-    return measured["rows"], measured.get(LAST_ID)
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """One change: the places in the table that it ``empties``, and those that it ``fills`` from written folders."""
-
-    number: int = 0
-    loads: int = 0
-    schema: dict | None = None
-    split: Sequence[str] | None = None
-    empties: list[str] = field(default_factory=list)
-    fills: dict[str, str] = field(default_factory=dict)
-    marks: dict[str, Any] = field(default_factory=dict)
+    return Load(folder, StructType([field for field in rows.schema if field.name not in layout]), **observation.get)
 
 
 class StoredTable:
-    """A table with one writer at a time. It is created by its first commit.
+    """A table with one writer at a time. It is created by its first load, which fixes its ``split``.
 
-    With ``assign_ids``, new rows get an ``id`` above all earlier ones. The schema is the given one, or else that of
-    the rows written.
+    Its schema is the given one, or else that of the rows written. With a ``merge`` rule, each load holds partial
+    results, one row per key. ``version`` is the number of the latest load, and 0 if the table does not exist yet.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str | StructType | None = None,
+        schema: str | None = None,
         split: Split | None = None,
-        assign_ids: bool = False,
+        merge: Merge | None = None,
     ):
-        self.spark = spark
-        self._files = Files(spark, path)
+        self.spark, self._files = spark, Files(spark, path)
         self.path = self._files.root
-        self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._assign_ids = assign_ids
-        self._last = self._read_last_commit() or _Commit(split=split)
-        self.split = Split(*self._last.split) if self._last.split else None
-        self._complete()
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far; 0 if the table does not exist yet."""
-        return self._last.number
-
-    @property
-    def marks(self) -> Marks:
-        return self._last.marks
+        self.folder, self.version = self._newest()
+        self._declared = self._schema = StructType.fromDDL(schema) if schema else None
+        self.split, self.merge, self.marks, self._outdated = split, merge, {}, []
+        if self.version:
+            marker = json.loads(self._files.read_text(f"{self.folder}/{LOAD}={self.version}/{_MARKER}"))
+            self._schema, self.marks = StructType.fromJson(marker["schema"]), marker["marks"]
+            self.split, self._outdated = marker["split"] and Split(*marker["split"]), marker["outdated"]
+            self.merge = Merge(*marker["merge"]) if marker["merge"] else merge
 
     @property
     def schema(self) -> StructType:
-        if not (self._last.schema or self._declared):
+        if self._schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return StructType.fromJson(self._last.schema) if self._last.schema else self._declared
-
-    def periods(self, first: str | None = None, last: str | None = None) -> list[str]:
-        """The stored days or hours within optional inclusive bounds."""
-        names = (place.partition("=")[2] for place in self._places(self.path, self.split.unit))
-        return [name for name in names if name != NO_TIME and (first or name) <= name <= (last or name)]
+        return self._schema
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, optionally only those of some days or hours."""
+    def read(
+        self, periods: Collection[str] | None = None, since: str | date | None = None, until: str | date | None = None
+    ) -> DataFrame:
+        """The table's rows, optionally only those of some days or hours, or within inclusive dates."""
+        if not self.version:
+            return small_frame(self.spark, [], self.schema)
+        rows = self._scan(self.folder)
+        if self._outdated:
+            rows = rows.where((F.col(LOAD) >= self.version) | ~self.split.among(self._outdated))
         if periods is not None:
-            return self._scan(self._partitions(periods))
-        return self._scan([""] if self._last.loads else [])
+            rows = rows.where(self.split.among(periods))
+        if since:
+            rows = rows.where(F.to_date(self.split.unit) >= F.to_date(F.lit(str(since))))
+        if until:
+            rows = rows.where(F.to_date(self.split.unit) <= F.to_date(F.lit(str(until))))
+        rows = rows.where(F.col(LOAD) <= self.version).drop(LOAD, DAY, HOUR)
+        return self.merge.apply(rows) if self.merge and self.version > _number(self.folder) else rows
 
     def read_last_written(self) -> DataFrame:
-        """The rows that the latest commit wrote."""
-        return self._scan(self._last.fills)
+        """The rows of the latest load."""
+        return self._scan(f"{self.folder}/{LOAD}={self.version}").drop(LOAD, DAY, HOUR)
 
-    def next_id(self) -> int:
-        """An id above every one the table has held."""
-        return self.marks.get(LAST_ID, 0) + 1
+    def periods(self, since: str | date) -> list[str]:
+        """The days or hours that have rows from a date on."""
+        return self.read(since=since).agg(F.collect_set(self.split.period())).first()[0] if self.version else []
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add ``rows`` and return their number."""
-        return self._write(rows, (), marks)
+        return self.publish(self._write(rows), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._write(rows, None, marks)
+        return self.publish(self._write(rows), marks, replacing=True)
 
     def replace_periods(self, rows: DataFrame, periods: Collection[str], marks: Marks | None = None) -> int:
         """Empty the given days or hours and add ``rows``. The other files are neither read nor rewritten."""
-        return self._write(rows, periods, marks)
-
-    def publish(self, folders: Sequence[str], marks: Marks | None = None, replacing: bool = False) -> None:
-        """Commit folders made by ``write_files``, in addition to or in place of the present rows."""
-        self._refuse_foreign_files()
-        self._commit(folders, None if replacing else (), marks or {}, self._declared)
-
-    def _refuse_foreign_files(self) -> None:
+        return self.publish(self._write(rows), marks, outdated=periods)
+
+    def mark(self, marks: Marks) -> None:
+        """Record marks without adding a row."""
+        self.publish(Load(self._beside("_incoming"), self.schema), marks)
+
+    def publish(
+        self, load: Load, marks: Marks | None = None, replacing: bool = False, outdated: Collection[str] = ()
+    ) -> int:
+        """Rename a load into the table: beside its rows, in place of the ``outdated`` periods, or in place of all."""
+        if self._newest()[1] != self.version:
+            raise FileExistsError(f"{self.path} was changed by another writer")
         if not self.version and self._files.holds_data(self.path):
             raise FileExistsError(f"{self.path} holds files that were not stored by this library")
-
-    def _scan(self, places: Collection[str]) -> DataFrame:
-        if not places:
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{place}" for place in places))
-
-    def _write(self, rows: DataFrame, emptied: Collection[str] | None, marks: Marks | None) -> int:
-        self._refuse_foreign_files()
-        if self._declared is not None:
-            rows = conform(rows, self._declared)
-        folder = f"{self.path}/_incoming/{uuid.uuid4().hex}"
-        first_id = self.next_id() if self._assign_ids else None
-        written, last_id = write_files(rows, folder, self.split, first_id)
-        id_mark = {} if last_id is None else {LAST_ID: max(last_id, first_id - 1)}
-        self._commit([folder] if written else [], emptied, {**(marks or {}), **id_mark}, rows.schema)
-        return written
-
-    def _commit(
-        self, folders: Sequence[str], emptied: Collection[str] | None, marks: Marks, schema: StructType | None
-    ) -> None:
-        """``emptied`` names the periods whose rows go; ``None`` means all rows."""
-        number, fills = self.version + 1, {}
-        for load, folder in enumerate(folders, start=self._last.loads + 1):
-            for partition in self._partitions(None, folder):
-                fills[f"{partition}{LOAD}={load}"] = f"{folder}/{partition}"
-        partitions = self._partitions(emptied) if emptied is None or emptied else []
-        empties = [part + load for part in partitions for load in self._places(f"{self.path}/{part}", LOAD)]
-        commit = _Commit(
-            number,
-            self._last.loads + len(folders),
-            schema.toNullable().jsonValue() if schema else self._last.schema,
-            self.split,
-            empties,
-            fills,
-            {**self.marks, **marks, **({LAST_REWRITE: number} if empties else {})},
-        )
-        self._files.create_text(self._commit_file(number), json.dumps(asdict(commit), indent=1))
-        self._last = commit
-        self._complete()
-        log.info("committed change %d of %s", number, self.path)
-
-    def _complete(self) -> None:
-        """Make the last commit's renames. No place is ever used twice, so making them again does no harm."""
-        moves = [(f"{self.path}/{place}", f"{self.path}/_replaced/{place}") for place in self._last.empties]
-        moves += [(folder, f"{self.path}/{place}") for place, folder in self._last.fills.items()]
-        # The table itself tells whether the last rename was made; ``_replaced`` may have been cleared out since.
-        places = [*self._last.empties, *self._last.fills]
-        if places and self._files.exists(f"{self.path}/{places[-1]}") != bool(self._last.fills):
-            for source, target in moves:
-                self._files.move_once(source, target)
-
-    def _partitions(self, periods: Collection[str] | None, folder: str | None = None) -> list[str]:
-        """The partition folders of some or all periods that exist, relative and with a closing slash."""
-        if self.split is None:
-            if periods is not None:
-                raise ValueError(f"{self.path} is not split by time")
-            return [""]
-        places = self._places(folder or self.path, self.split.unit)
-        return [f"{place}/" for place in places if periods is None or place.partition("=")[2] in periods]
-
-    def _places(self, folder: str, column: str) -> list[str]:
-        return [name for name in self._files.names(folder) if name.startswith(f"{column}=")]
-
-    def _commit_file(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:010d}.json"
-
-    def _read_last_commit(self) -> _Commit | None:
-        """Commit numbers have no holes, so a few probes find the last without listing a stream's thousands."""
-        last, stride = 0, 1
-        while stride:
-            if self._files.exists(self._commit_file(last + stride)):
-                last, stride = last + stride, stride * 2
-            else:
-                stride //= 2
-        return _Commit(**json.loads(self._files.read_text(self._commit_file(last)))) if last else None
+        self._retire()
+
+        number, fresh = self.version + 1, replacing or not self.version
+        schema, outdated = (load.schema, []) if fresh else (widened(self.schema, load.schema), list(outdated))
+        marks = {**self.marks, **(marks or {})}
+        if load.last_id is not None:
+            marks[LAST_ID] = max(load.last_id, marks.get(LAST_ID, 0))
+        if self.version and (replacing or outdated):
+            marks[LAST_REWRITE] = number
+        layout = {"schema": schema.jsonValue(), "split": self.split, "merge": self.merge, "outdated": outdated}
+        self._files.write_text(f"{load.folder}/{_MARKER}", json.dumps({"marks": marks, **layout}))
+
+        if outdated:
+            # A file that is no partition makes a plain Parquet reader fail instead of seeing those periods twice.
+            self._files.write_text(f"{self.folder}/changing/notice.parquet", _NOTICE)
+        generation = self._beside("_incoming") if fresh else self.folder
+        self._files.move(load.folder, f"{generation}/{LOAD}={number}")
+        if fresh:
+            self._files.move(generation, f"{self.path}/generation-{number}")
+            self.folder = f"{self.path}/generation-{number}"
+        self.version, self.marks, self._schema, self._outdated = number, marks, schema, outdated
+        log.info("committed load %d of %s", number, self.path)
+        self._retire()
+        return load.rows
+
+    def _write(self, rows: DataFrame) -> Load:
+        declared = rows if self._declared is None else conform(rows, self._declared)
+        return write_load(declared, self._beside("_incoming"), self.split)
+
+    def _scan(self, folder: str) -> DataFrame:
+        schema = StructType([*self.schema]).add(LOAD, "long").add(self.split.unit if self.split else DAY, "string")
+        return self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(folder)
+
+    def _retire(self) -> None:
+        """Move what the latest load has replaced out of the table's folder. ``read`` does not depend on it."""
+        if not self.version:
+            return
+        gone = self._files.glob(f"{self.folder}/changing")
+        if self.marks.get(LAST_REWRITE) == self.version:
+            periods = f"{self.folder}/*/*={{{','.join(self._outdated)}}}"
+            older = self._files.glob(periods if self._outdated else f"{self.path}/generation-*")
+            gone[:0] = [path for path in older if path != self.folder and f"/{LOAD}={self.version}/" not in path]
+        kept = self._beside("_replaced")
+        for path in gone:
+            self._files.move(path, kept + path.removeprefix(self.path))
+
+    def _newest(self) -> tuple[str | None, int]:
+        folder = max(self._files.glob(f"{self.path}/generation-*"), key=_number, default=None)
+        return folder, max(map(_number, self._files.glob(f"{folder}/{LOAD}=*"))) if folder else 0
+
+    def _beside(self, area: str) -> str:
+        """A new place for this table in a hidden folder beside it."""
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/{area}/{name}-{uuid.uuid4().hex}"
 
 
 class Warehouse:
@@ -258,26 +241,28 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = Files(spark, str(folder or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}")).root
+        self.files = Files(spark, str(folder or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"))
+        self.folder = self.files.root
 
     def path(self, name: str) -> str:
         """Where ``name`` lives. Names can come from data, so they are escaped: none leaves the folder or is hidden."""
         return f"{self.folder}/" + re.sub("^_", "%5F", quote(name, safe="").replace(".", "%2E"))
 
     def new_load_folder(self) -> str:
-        """An unused folder for one write that several commits will share."""
+        """An unused folder for one write that several loads will share."""
         return f"{self.folder}/_incoming/{uuid.uuid4().hex}"
 
-    def parts(self, folder: str, column: str) -> list[str]:
-        """The values of ``column`` that a write into a load folder kept apart, in order."""
-        names = Files(self.spark, folder).names(folder)
-        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
-
-    def table(self, name: str, schema: str | StructType | None = None, split: Split | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path(name)}.parquet", schema, split)
+    def table(
+        self, name: str, schema: str | None = None, split: Split | None = None, merge: Merge | None = None
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path(name)}.parquet", schema, split, merge)
 
     def save(self, name: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Store ``rows`` as the new content of a table and return them as stored."""
         table = self.table(name)
         table.replace(rows, marks)
         return table.read()
+
+
+def _number(path: str) -> int:
+    return int(re.search(r"\d+$", path)[0])

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Sensors deliver rows days late, and a watermark would silently drop them. These jobs therefore keep their state in
-tables, not in the state store. A micro-batch appends its own partial results, which are combined on reading, so it
+tables, not in the state store. A micro-batch appends its own partial results, which every read merges, so it
 costs what it brings. Each commit records its batch number, so a batch replayed after a stop changes nothing twice.
 """

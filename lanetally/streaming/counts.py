@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,18 +9,17 @@ from pyspark.sql import functions as F
 
 from lanetally.functions.clock import STEP_MINUTES, floor_time, minutes, slot_of
 from lanetally.functions.labels import device_identity
-from lanetally.operators.intervals import with_run_start
 from lanetally.operators.lookup import Lookup
-from lanetally.operators.merging import COMBINED_BY, combined
 from lanetally.operators.profile import totals_by
-from lanetally.operators.rollup import feed_readings, gate_readings, is_placeable, roll_up, unusable_counts
+from lanetally.operators.rollup import feed_readings, gate_readings, is_placeable, roll_up
 from lanetally.plans.inputs import CountOptions
 from lanetally.runtime import concurrently
 from lanetally.sources.columns import ddl
-from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, VALUE_COLUMNS, count_table
-from lanetally.sources.feeds import GATE, LAYOUTS, OD, Feeds
-from lanetally.sources.store import StoredTable, Warehouse, by_day, by_hour
-from lanetally.streaming.runner import Batch, Flow, count_flow, feed_stream, run_flows
+from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, RUNNING_TOTALS, VALUE_COLUMNS, count_table
+from lanetally.sources.feeds import GATE
+from lanetally.sources.partials import Merge, summed
+from lanetally.sources.store import Warehouse, by_day, by_hour
+from lanetally.streaming.runner import Batch, Flow, count_flow, feed_stream, feed_streams, quarantine_flow, run_flows
 
 STREAMED_COUNTS = "streamed_counts"
 SESSION_SCHEMA = "device_id string, first_crossing timestamp_ntz, last_crossing timestamp_ntz, crossings bigint"
@@ -30,29 +28,7 @@ PUNCTUALITY_SCHEMA = (
 )
 RANKING_SCHEMA = "date date, direction_rank int, direction string, total_count bigint"
 
-_COUNT_MEASURES = {"id": "min", "vehicle_count": "sum"}
-_SESSION_MEASURES = {"first_crossing": "min", "last_crossing": "max", "crossings": "sum"}
-_PAUSE_MINUTES = "pause_minutes"
-
-
-def counting_flows(
-    warehouse: Warehouse, name: str, counts: StoredTable, feeds: Feeds, then: Callable[[Batch], None] | None = None
-) -> list[Flow]:
-    """Flows that append the feed streams' counts to a count table, and their unusable rows to a table beside it.
-
-    ``then`` gets each batch's counts once they are stored.
-    """
-    quarantine = warehouse.table(f"{name}_unusable", ddl(OD.columns))
-
-    def apply(batch: Batch) -> None:
-        added = batch.append(counts, roll_up(batch.rows), {COMBINED_BY: _COUNT_MEASURES})
-        if then:
-            then(Batch(added, batch.number))
-
-    return [
-        Flow(name, feed_readings(feeds), apply),
-        Flow(f"{name}_unusable", unusable_counts(feeds.od), lambda batch: batch.append(quarantine, batch.rows)),
-    ]
+_SPELL = Merge({"first_crossing": "min", "last_crossing": "max", "crossings": "sum"})
 
 
 def stream_feeds_to_count_table(
@@ -65,12 +41,14 @@ def stream_feeds_to_count_table(
 ) -> DataFrame:
     """Keep each source's and feed's 15-minute counts current. A late row adds to its bucket, however late.
 
-    The stored table is a count table like any other, so detectors can read it and other streams follow it.
+    The stored table is a count table like any other, so detectors can read it and other streams follow it. They see
+    one row per bucket, under the id that it got first, however its rows were spread over batches.
     """
-    warehouse, feeds = Warehouse(spark, output_dir), Feeds(*(feed_stream(spark, data_dir, feed) for feed in LAYOUTS))
-    counts = count_table(warehouse, table)
-    run_flows(warehouse, *counting_flows(warehouse, table, counts, feeds), every=every)
-    return combined(counts.read().select("source_name", "feed", *VALUE_COLUMNS), _COUNT_MEASURES)
+    warehouse, feeds = Warehouse(spark, output_dir), feed_streams(spark, data_dir)
+    counts = count_table(warehouse, table, RUNNING_TOTALS)
+    counting = Flow(table, feed_readings(feeds), lambda batch: batch.append(counts, roll_up(batch.rows)))
+    run_flows(warehouse, counting, quarantine_flow(warehouse, f"{table}_unusable", feeds.od), every=every)
+    return counts.read().select("source_name", "feed", *VALUE_COLUMNS)
 
 
 def stream_gate_dedup_rollup(
@@ -84,7 +62,7 @@ def stream_gate_dedup_rollup(
     identity = {name: kind for name, kind in GATE.columns.items() if name != "received_at"}
     seen = warehouse.table("distinct_crossings", ddl(identity), by_hour(GATE.start))
     schema = ddl({name: COUNT_COLUMNS[name] for name in (*GRAIN, "vehicle_count")})
-    counts = warehouse.table("distinct_gate_counts", schema, by_day("start_time"))
+    counts = warehouse.table("distinct_gate_counts", schema, by_day("start_time"), summed("vehicle_count"))
 
     def apply(batch: Batch) -> None:
         if batch.is_due(seen):
@@ -95,11 +73,11 @@ def stream_gate_dedup_rollup(
                 fresh = fresh.subtract(starts.join(seen.read(hours), [GATE.start], "left_semi"))
             seen.append(fresh, batch.mark)
         crossings = seen.read_last_written().withColumn("received_at", F.lit(None))
-        batch.add_up(counts, roll_up(gate_readings(crossings), apart=[]), ["vehicle_count"])
+        batch.append(counts, roll_up(gate_readings(crossings), apart=[]))
 
     crossings = feed_stream(spark, data_dir, GATE).where(is_placeable(GATE)).select(*identity)
     run_flows(warehouse, Flow("distinct_gate_counts", crossings, apply), every=every)
-    return combined(counts.read(), _COUNT_MEASURES)
+    return counts.read()
 
 
 def stream_late_crossings(
@@ -115,9 +93,9 @@ def stream_late_crossings(
     Lateness is judged by when the source received a row, so it does not depend on when the stream runs.
     """
     warehouse = Warehouse(spark, output_dir)
-    counts = warehouse.table("punctual_counts", PUNCTUALITY_SCHEMA, by_day("bucket_start"))
+    keys, totals = ["source_name", "category", "bucket_start"], summed("on_time_count", "late_count")
+    counts = warehouse.table("punctual_counts", PUNCTUALITY_SCHEMA, by_day("bucket_start"), totals)
     diverted = warehouse.table("late_crossings", ddl(GATE.columns), by_day(GATE.start))
-    keys, measures = ["source_name", "category", "bucket_start"], ["on_time_count", "late_count"]
     closing = F.col("bucket_start") + minutes(STEP_MINUTES + grace_minutes)
     late = F.coalesce(F.col("received_at") > closing, F.lit(False))
 
@@ -125,14 +103,12 @@ def stream_late_crossings(
         tally = batch.rows.groupBy(*keys).agg(
             F.count_if(~late).alias("on_time_count"), F.count_if(late).alias("late_count")
         )
-        concurrently(
-            spark, lambda: batch.add_up(counts, tally, measures), lambda: batch.append(diverted, batch.rows.where(late))
-        )
+        concurrently(spark, lambda: batch.append(counts, tally), lambda: batch.append(diverted, batch.rows.where(late)))
 
     crossings = feed_stream(spark, data_dir, GATE).where(is_placeable(GATE))
     crossings = crossings.withColumn("bucket_start", floor_time(GATE.start))
     run_flows(warehouse, Flow("punctual_counts", crossings, apply), every=every)
-    return combined(counts.read(), dict.fromkeys(measures, "sum"))
+    return counts.read()
 
 
 def stream_device_sessions(
@@ -146,15 +122,18 @@ def stream_device_sessions(
     """Keep each device's spells of activity current. A pause ends one; a late crossing can unite two.
 
     Crossings are first reduced to one fragment per step shorter than the pause, which cannot hold a break.
-    A batch appends the sessions that its own crossings form, and those that meet are united on reading.
+    A batch appends the sessions that its own crossings form, and those that meet are united on every read.
     """
     warehouse = Warehouse(spark, output_dir)
-    sessions = warehouse.table("device_sessions", SESSION_SCHEMA)
+    united = _SPELL._replace(interval=("first_crossing", "last_crossing"), pause_minutes=pause_minutes)
+    sessions = warehouse.table("device_sessions", SESSION_SCHEMA, merge=united)
+    if sessions.merge.pause_minutes != pause_minutes:
+        raise ValueError(f"the stored sessions end after a pause of {sessions.merge.pause_minutes} minutes")
     step = slot_of("first_crossing", STEP_MINUTES if pause_minutes >= STEP_MINUTES else 1)
 
     def apply(batch: Batch) -> None:
-        fragments = combined(batch.rows.withColumn("step", step), _SESSION_MEASURES).drop("step")
-        batch.append(sessions, _united(fragments, pause_minutes), {_PAUSE_MINUTES: pause_minutes})
+        fragments = _SPELL.apply(batch.rows.withColumn("step", step)).drop("step")
+        batch.append(sessions, united.apply(fragments))
 
     start = F.col(GATE.start)
     timed = feed_stream(spark, data_dir, GATE).where(start.isNotNull())
@@ -165,7 +144,7 @@ def stream_device_sessions(
         F.lit(1).alias("crossings"),
     )
     run_flows(warehouse, Flow("device_sessions", crossings, apply), every=every)
-    return _united(sessions.read(), pause_minutes)
+    return sessions.read()
 
 
 def stream_top_directions(
@@ -179,44 +158,37 @@ def stream_top_directions(
 ) -> DataFrame:
     """Keep each day's busiest directions current. All totals are kept, as a late row can promote any direction."""
     warehouse = Warehouse(spark, output_dir)
-    totals = warehouse.table("daily_direction_totals", split=by_day("date"))
+    totals = warehouse.table("daily_direction_totals", split=by_day("date"), merge=summed("total_count"))
     ranking = warehouse.table("daily_top_directions", RANKING_SCHEMA, by_day("date"))
     rank = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("total_count"), "direction"))
 
     def apply(batch: Batch) -> None:
         rows = batch.rows.withColumn("date", F.to_date("start_time"))
-        added = batch.add_up(totals, totals_by(rows, "date", "direction"), ["total_count"])
+        batch.append(totals, totals_by(rows, "date", "direction"))
         if batch.is_due(ranking):
-            (days,) = added.agg(F.collect_set(totals.split.period())).first()
-            ranked = combined(totals.read(days), totals.marks[COMBINED_BY]).withColumn("direction_rank", rank)
+            (days,) = totals.read_last_written().agg(F.collect_set(totals.split.period())).first()
+            ranked = totals.read(days).withColumn("direction_rank", rank)
             ranking.replace_periods(ranked.where(F.col("direction_rank") <= directions), days, batch.mark)
 
-    run_flows(warehouse, count_flow("daily_top_directions", warehouse, data_dir, apply, **options), every=every)
+    flow = count_flow("daily_top_directions", warehouse, data_dir, apply, **options)
+    run_flows(warehouse, flow.taking(F.lit(True), "direction", "start_time", "vehicle_count"), every=every)
     return ranking.read()
 
 
 def fold_partial_results(
     spark: SparkSession, data_dir: str, *, table: str = STREAMED_COUNTS, since: str | None = None
 ) -> DataFrame:
-    """Merge what a stream or the daily load has appended to a table into one row per key, and return the table.
+    """Store a table that a stream or the daily load appends to as it reads: one row per key. Returns the table.
 
     Here ``data_dir`` is that job's output folder, which is changed. Run it now and then, while that job is paused,
-    to keep files few; in a table stored by day, ``since`` limits it to the days from a date on. No total changes,
-    but a stream that follows the table has to start afresh.
+    to keep files few; in a table stored by day, ``since`` limits it to the days from a date on. No reader's result
+    changes, but a stream that follows the table has to start afresh.
     """
     stored = Warehouse(spark, data_dir).table(table)
-    if _PAUSE_MINUTES in stored.marks:
-        stored.replace(_united(stored.read(), stored.marks[_PAUSE_MINUTES]))
-    elif COMBINED_BY not in stored.marks:
+    if not stored.merge:
         raise ValueError(f"{stored.path} is not a table of partial results")
-    elif stored.split and since:
-        days = stored.periods(first=since)
-        stored.replace_periods(combined(stored.read(days), stored.marks[COMBINED_BY]), days)
+    if stored.split and since:
+        stored.replace_periods(stored.read(since=since), stored.periods(since))
     else:
-        stored.replace(combined(stored.read(), stored.marks[COMBINED_BY]))
+        stored.replace(stored.read())
     return stored.read()
-
-
-def _united(pieces: DataFrame, pause_minutes: int) -> DataFrame:
-    runs = with_run_start(pieces, "device_id", "first_crossing", "last_crossing", minutes(pause_minutes))
-    return combined(runs, _SESSION_MEASURES).drop("run_start")

@@ -1,4 +1,4 @@
-"""Stopping a job at its most awkward moment: after files are written and just before they are committed."""
+"""Stopping a job at its most awkward moments: after its files are written, while it puts them in place."""
 
 import threading
 from contextlib import contextmanager
@@ -13,23 +13,28 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at_commit(number: int, of_table: str = ""):
-    """Let the block's commits through until the given one, counted from 1; yields the list of those refused."""
-    create_text, lock, attempts, refused = Files.create_text, threading.Lock(), [], []
+def stop_at_rename(number: int, into: str = ""):
+    """Let the block's renames through until the given one, counted from 1; yields the list of those refused."""
+    move, lock, attempts, refused = Files.move, threading.Lock(), [], []
 
-    def create_or_stop(files, path, text):
-        if f"{of_table}.parquet/_commits/" in path:
+    def move_or_stop(files, source, target):
+        if into in target:
             with lock:
-                attempts.append(path)
+                attempts.append(target)
                 if len(attempts) >= number:
-                    refused.append(path)
+                    refused.append(target)
                     raise Stopped
-        create_text(files, path, text)
+        move(files, source, target)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Files, "create_text", create_or_stop)
+        patch.setattr(Files, "move", move_or_stop)
         try:
             yield refused
         except Exception:
             if not refused:
                 raise
+
+
+def stop_at_commit(number: int, of_table: str = ""):
+    """As ``stop_at_rename``, counting only the renames that bring a load into a table."""
+    return stop_at_rename(number, f"{of_table}.parquet/generation-")

@@ -1,7 +1,5 @@
-import sys
 from datetime import timedelta
 from functools import partial
-from importlib.machinery import ModuleSpec
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,7 +10,6 @@ from lanetally.detectors import ForecastDetector, IsolationForest, LstmDetector,
 from lanetally.detectors.runs import DETECTORS, DetectorChoice
 from lanetally.models.forecasters import LagForecaster, LinearForecaster
 from lanetally.models.lstm import LstmCheckpoint
-from lanetally.models.transformer import ChronosForecaster
 from lanetally.plans import reports, reports_sql, seasonal, shared_sql, training
 from lanetally.plans.inputs import prepared_counts
 from lanetally.sources.models import read_checkpoint, read_transformer
@@ -122,22 +119,6 @@ def test_a_forecaster_that_loses_forecasts_fails_the_job(spark):
         ForecastDetector(lossy).detect(series_frame(spark, range(5)), "category")
 
 
-def test_the_chronos_adapter_asks_for_one_median(monkeypatch):
-    monkeypatch.setitem(sys.modules, "chronos", None)
-    with pytest.raises(ImportError, match="chronos-forecasting"):
-        ChronosForecaster("some/model")
-
-    def predict_quantiles(series, prediction_length, quantile_levels):
-        assert (prediction_length, quantile_levels) == (1, [0.5])
-        return [values[-1:].reshape(1, 1, 1) for values in series], None
-
-    # A made-up stand-in for the optional package.
-    pipelines = SimpleNamespace(from_pretrained=lambda *_, **__: SimpleNamespace(predict_quantiles=predict_quantiles))
-    package = SimpleNamespace(Chronos2Pipeline=pipelines, __spec__=ModuleSpec("chronos", None))
-    monkeypatch.setitem(sys.modules, "chronos", package)
-    assert ChronosForecaster("some/model").predict(np.array([[1.0, 2.0], [3.0, 4.0]])).tolist() == [2, 4]
-
-
 @pytest.mark.parametrize(("name", "context_length"), [("standard", 256), ("compact", 128)])
 def test_supplied_transformers_follow_the_textbook(spark, sample_tables, name, context_length):
     (model,) = run_sql(f"FROM transformer_models WHERE model_name = '{name}'", sample_tables).to_pylist()

@@ -7,7 +7,7 @@ import pytest
 
 from lanetally.operators.merging import merge_report
 from lanetally.plans import ingest, ingest_sql
-from lanetally.plans.inputs import stored_counts
+from lanetally.plans.inputs import stored_counts, working_copy
 from lanetally.plans.quality import compact_count_table
 from lanetally.plans.reports import feeds_to_anomaly_report, report_refresh_merge, seasonal_anomaly_report
 from lanetally.runtime import small_frame
@@ -72,6 +72,20 @@ def test_a_rebuild_from_only_failing_sources_keeps_the_old_rows(spark, tmp_path)
     assert_matches_sql(ingest.ingest_all_replace_shared(spark, data_dir), "FROM traffic_counts", data_dir)
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_source_replace, ingest.ingest_all_replace_shared])
+def test_a_successful_replace_writes_only_the_new_rows(spark, awkward_tables, tmp_path, job):
+    with logged_work(spark, tmp_path / "events") as work:
+        table = job(spark, awkward_tables)
+    assert work.rows_written == table.count() > 0
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_source_append, compact_count_table])
+def test_rows_that_are_kept_are_written_once(spark, awkward_tables, tmp_path, job):
+    with logged_work(spark, tmp_path / "events") as work:
+        table = job(spark, awkward_tables)
+    assert work.rows_written == max(table.count(), stored_counts(spark, awkward_tables).count())
+
+
 @pytest.fixture
 def only_feeds(tmp_path):
     feeds = {"od_matrix": [tables.movement(4.0)], "gate_data": [tables.crossing()]}
@@ -104,6 +118,7 @@ def test_a_single_source_load_reports_its_rows(spark, only_feeds, warehouse, cap
 
 @pytest.mark.parametrize("job", [ingest.ingest_all_replace_shared, ingest.ingest_source_append])
 def test_a_storage_error_fails_the_job_and_keeps_the_old_rows(spark, awkward_tables, warehouse, monkeypatch, job):
+    working_copy(awkward_tables, warehouse)
     below_a_file = f"{awkward_tables}/feed_sources.parquet/0.parquet/load"
     monkeypatch.setattr(Warehouse, "new_load_folder", lambda _: below_a_file)
     with pytest.raises(Exception, match="0.parquet"):
@@ -193,7 +208,8 @@ def test_backfilling_again_gives_the_same_counts_and_keeps_other_ids(spark, awkw
 
 def test_compaction_survives_a_stop_and_then_finds_nothing_more(spark, awkward_tables, warehouse):
     every_id = rows_of(stored_counts(spark, awkward_tables), "id")
-    with stop_at_commit(2, "traffic_counts") as refused:
+    working_copy(awkward_tables, warehouse)
+    with stop_at_commit(1, "traffic_counts") as refused:
         compact_count_table(spark, awkward_tables, output_dir=warehouse.folder)
     assert refused and rows_of(count_table(warehouse).read(), "id") == every_id
 

@@ -15,7 +15,7 @@ from tests import tables
 from tests.compare import assert_same_rows
 from tests.events import logged_work
 
-NEED_OTHER_INPUT = ("ingest_databases", "fold_partial_results")
+NEED_OTHER_INPUT = ("ingest_databases", "rebuild_and_detect", "fold_partial_results")
 
 
 def final_plan(frame) -> str:

@@ -116,7 +116,8 @@ def test_filters_are_optional_and_open_only_the_days_they_need(spark, warehouse)
 
     morning = read("car", date(2024, 3, 19), "2024-03-19 09:00:00")
     assert rows_of(morning, "vehicle_count") == [(96,), (132,)]
-    assert len(morning.inputFiles()) == 1
+    morning.collect()
+    assert morning._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value() == 1
     assert [read("", "", None).count(), read(None, "2024-03-20").count(), read("Car").count()] == [6, 1, 0]
 
 

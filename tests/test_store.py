@@ -1,4 +1,6 @@
+import re
 import shutil
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,12 +10,29 @@ from pyspark.sql import functions as F
 from lanetally.plans.inputs import stored_counts, working_copy
 from lanetally.runtime import collect_bounded, materialize, shared_folder
 from lanetally.session import build_session
-from lanetally.sources.counts import count_table
-from lanetally.sources.files import Files
+from lanetally.sources.counts import RUNNING_TOTALS, count_table
 from lanetally.sources.store import Warehouse
 from tests import tables
 from tests.compare import rows_of
-from tests.stops import Stopped
+from tests.events import logged_work
+from tests.stops import stop_at_rename
+
+
+def days_of(spark, vehicles, days=(0, 1, 2)):
+    return tables.count_frame(spark, [tables.count_row(96 * day, vehicles) for day in days]).drop("id")
+
+
+def vehicles_in(rows):
+    return [vehicles for (vehicles,) in rows_of(rows, "vehicle_count")]
+
+
+def seen_by_plain_reader(spark, folder):
+    """What ``spark.read.parquet`` finds in a folder; none if it refuses to read it."""
+    try:
+        return vehicles_in(spark.read.parquet(folder))
+    except Exception as refusal:
+        assert "CONFLICTING_DIRECTORY_STRUCTURES" in str(refusal)
+        return None
 
 
 def test_plain_spark_reads_the_table_and_replaced_rows_are_kept_aside(spark, warehouse):
@@ -26,24 +45,46 @@ def test_plain_spark_reads_the_table_and_replaced_rows_are_kept_aside(spark, war
     reopened = warehouse.table("numbers")
     assert (reopened.version, reopened.marks) == (3, {"step": 2, "origin": "test", "last_rewrite": 3})
     assert rows_of(reopened.read()) == rows_of(spark.read.parquet(table.path), "id") == [(7,)]
-    assert rows_of(spark.read.parquet(f"{table.path}/_replaced/*"), "id") == [(0,), (1,), (2,)]
-
-
-@pytest.mark.parametrize("renames", range(4))
-def test_a_stop_among_the_renames_is_completed_by_the_next_reader(spark, warehouse, monkeypatch, renames):
-    def two_days_of(count):
-        return tables.count_frame(spark, [tables.count_row(slot, count) for slot in (0, 96)])
-
-    def move_or_stop(*arguments, allowed=iter(range(renames)), move=Files.move_once):
-        if next(allowed, None) is None:
-            raise Stopped
-        move(*arguments)
-
-    count_table(warehouse).append(two_days_of(1))
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Files, "move_once", move_or_stop)
-        count_table(warehouse).replace(two_days_of(2))
-    assert rows_of(stored_counts(spark, warehouse.folder), "vehicle_count") == [(2,), (2,)]
+    assert rows_of(spark.read.parquet(f"{warehouse.folder}/_replaced/numbers*"), "id") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("change", "expected"),
+    [("append", [1, 1, 1, 2, 2, 2, 9, 9]), ("replace", [9, 9]), ("replace_periods", [1, 2, 9, 9])],
+)
+def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(spark, warehouse, change, expected):
+    periods = [["2024-03-18", "2024-03-19"]] if change == "replace_periods" else []
+    old, states = [1, 1, 1, 2, 2, 2], []
+    for renames in count(1):
+        table = count_table(warehouse, f"counts{renames}")
+        for vehicles in (1, 2):
+            table.append(days_of(spark, vehicles))
+        with stop_at_rename(renames) as refused:
+            getattr(table, change)(days_of(spark, 9, (0, 1)), *periods, marks={"changed": True})
+
+        table = count_table(warehouse, f"counts{renames}")
+        states.append(vehicles_in(table.read()))
+        assert states[-1] == (expected if "changed" in table.marks else old)
+        assert seen_by_plain_reader(spark, table.path) in (states[-1], None)
+        assert change == "replace_periods" or seen_by_plain_reader(spark, table.folder) == states[-1]
+        table.mark({})
+        assert vehicles_in(table.read()) == seen_by_plain_reader(spark, table.path) == states[-1]
+        if not refused:
+            break
+    assert states[0] == old and states[-1] == expected
+
+
+@pytest.mark.parametrize("merge", [None, RUNNING_TOTALS])
+def test_spark_prunes_the_days_outside_a_filter(spark, warehouse, tmp_path, setting, merge):
+    for vehicles in (1, 2):
+        count_table(warehouse, merge=merge).append(days_of(spark, vehicles, range(5)))
+    rows = stored_counts(spark, warehouse.folder, start="2024-03-19", end="2024-03-19 23:45", category="car")
+    with setting("spark.sql.maxMetadataStringLength", "1000"), setting("spark.sql.parquet.filterPushdown", "false"):
+        with logged_work(spark, tmp_path / "events") as work:
+            assert sum(row.vehicle_count for row in rows.collect()) == 3
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert work.rows_read == 2 and "EqualTo(category,car)" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*stored_day[^]]* >= 2024-03-19[^]]* <= 2024-03-19", plan)
 
 
 def test_a_table_does_not_depend_on_the_rows_it_has_put_aside(spark, warehouse, tmp_path):
@@ -53,12 +94,12 @@ def test_a_table_does_not_depend_on_the_rows_it_has_put_aside(spark, warehouse,
     assert Warehouse(spark, f"{tmp_path}/copy").table("numbers").read().isEmpty()
 
 
-def test_a_commit_does_not_grow_with_the_table(spark, warehouse):
+def test_the_marker_of_a_load_does_not_grow_with_the_table(spark, warehouse):
     table = warehouse.table("numbers")
     for number in range(5):
         table.append(spark.range(number, number + 1))
-    commits = Path(table.path.removeprefix("file:")).glob("_commits/*.json")
-    assert len({commit.stat().st_size for commit in commits}) == 1
+    markers = Path(table.path.removeprefix("file:")).rglob("*.json")
+    assert len({marker.stat().st_size for marker in markers}) == 1
 
 
 def test_files_that_someone_else_wrote_are_never_touched(spark, tmp_path):
@@ -71,7 +112,7 @@ def test_files_that_someone_else_wrote_are_never_touched(spark, tmp_path):
 def test_the_latest_of_many_versions_is_found(warehouse):
     table = warehouse.table("marks", "id bigint")
     for number in range(1, 14):
-        table.publish([], {"number": number})
+        table.mark({"number": number})
         assert warehouse.table("marks").marks == {"number": number}
 
 
@@ -101,7 +142,7 @@ def test_a_missing_table_is_empty_only_if_its_schema_is_known(warehouse):
 def test_replacing_a_day_keeps_the_files_and_ids_of_the_others(spark, warehouse):
     table = count_table(warehouse)
     table.append(tables.count_frame(spark, [tables.count_row(start, 1) for start in (0, None, 96)]))
-    others = set(table.read().inputFiles()) - set(table.read(["2024-03-19"]).inputFiles())
+    others = {file for file in table.read().inputFiles() if "=2024-03-19/" not in file}
     table.replace_periods(tables.count_frame(spark, [tables.count_row(100, 2)]).drop("id"), ["2024-03-19"])
     assert rows_of(table.read(), "id", "vehicle_count") == [(1, 1), (4, 1), (8, 2)]
     assert len(others) == 2 and others < set(table.read().inputFiles())

@@ -137,7 +137,7 @@ def test_twenty_batches_write_in_proportion_to_what_they_bring(spark, twenty_fil
     for job, rows in allowed.items():
         # No file is ever deleted, so the files hold every row that was written.
         written = sum(pq.read_metadata(file).num_rows for file in (tmp_path / job.__name__).rglob("part-*"))
-        assert 0 < written <= rows and list(tmp_path.glob(f"{job.__name__}/*/_commits/*20.json")), job.__name__
+        assert 0 < written <= rows and list(tmp_path.glob(f"{job.__name__}/*/*/stored_load=20")), job.__name__
 
 
 @pytest.mark.parametrize(
