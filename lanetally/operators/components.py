@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.operators.lookup import Lookup
-from lanetally.runtime import materialize_packed
+from lanetally.runtime import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain takes only a logarithmic number of them.
     """
     contractions: list[Lookup] = []
-    edges, size_left = materialize_packed(_thinned(edges))
-    while size_left or not contractions:
+    edges, edges_left = materialize_as_table(_thinned(edges))
+    while edges_left or not contractions:
         merged_into = Lookup(_first_neighbours(edges, draw=len(contractions)))
         contractions.append(merged_into)
         # Only a star's hub can be a hot key.
         hubs_merged = merged_into.join(edges.toDF("node", "id"), ["node"]).select("into", "id").toDF("a", "node")
         both_merged = hubs_merged.join(merged_into.hinted, "node").withColumnRenamed("into", "b")
-        edges, size_left = materialize_packed(_thinned(both_merged))
+        edges, edges_left = materialize_as_table(_thinned(both_merged))
 
     final = contractions.pop()
     for merged_into in reversed(contractions):

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanetally.runtime import materialize_packed, task_count
+from lanetally.runtime import materialize, materialize_packed, task_count
 from lanetally.sources.columns import raw_column
 
 # A key with this share of the rows is salted; there are at most a hundred such keys.
 HOT_SHARE = 0.01
 SALTS_PER_TASK = 4
+# A Bloom filter has at most this many 64-bit words, and a key sets this many bits in one of them.
+MAX_FILTER_WORDS = 1 << 22
+_BITS_PER_KEY = 4
 
 
 class Lookup:
@@ -55,6 +59,22 @@ class Lookup:
         joined = rows.join(lookup.withColumnsRenamed(theirs), condition, how)
         return joined.drop(*theirs.values(), "_route", "_salt", "_lookup_route")
 
+    def sieve(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Split ``rows``, without a shuffle, into those that may have a match and those that surely have none.
+
+        Only the first need to go through a join. What is broadcast is a Bloom filter of bounded size; beyond some
+        thirty million keys it lets ever more rows through, but it never loses one.
+        """
+        words = min(MAX_FILTER_WORDS, self.frame.count() // _BITS_PER_KEY + 1)
+        key = F.xxhash64(*(F.col(name).cast(self.frame.schema[name].dataType) for name in keys))
+        word, one = F.pmod(F.shiftrightunsigned(key, 6 * _BITS_PER_KEY), F.lit(words)), F.lit(1).cast("long")
+        places = (F.shiftrightunsigned(key, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
+        bits = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), (F.call_function("shiftleft", one, n) for n in places))
+        bloom = materialize(self.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+        possible = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return probed.where(possible).drop("_word", "_bits"), probed.where(~possible).drop("_word", "_bits")
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -44,16 +45,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    spark = frame.sparkSession
-    shared_folder(spark)
-    stored = frame.checkpoint()
-    execution = stored._jdf.queryExecution()
-    if execution.optimizedPlan().stats().sizeInBytes() < 2**63:
-        return stored
-    # A checkpoint inherits its plan's size estimate, and a join multiplies estimates. In a loop their digits double
-    # with each pass until planning stalls, so an estimate that has lost all meaning is dropped.
-    unestimated = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
-    return DataFrame(unestimated, spark)
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def materialize_as_table(frame: DataFrame, *partitioned_by: str) -> tuple[DataFrame, int]:
+    """Write ``frame`` into the shared folder as Parquet; returns it as read again, and its number of rows.
+
+    This is for what a loop hands on to its next pass. A checkpoint inherits its plan's size estimate and a join
+    multiplies estimates, so their digits would double with each pass until planning stalls. Files have a real size.
+    """
+    spark, observation = frame.sparkSession, Observation()
+    folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    frame.observe(observation, F.count("*").alias("rows")).write.partitionBy(*partitioned_by).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder), observation.get["rows"]
 
 
 def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

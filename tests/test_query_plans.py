@@ -96,6 +96,16 @@ def test_hot_keys_are_spread_when_the_lookup_is_too_large_to_broadcast(spark, se
     assert max(per_task) < 0.3 * sum(per_task)
 
 
+@pytest.mark.parametrize(("words", "let_through"), [(1 << 22, 5_000), (8, 100_000)])
+def test_a_sieve_keeps_every_match_and_needs_no_shuffle(spark, monkeypatch, words, let_through):
+    monkeypatch.setattr("lanetally.operators.lookup.MAX_FILTER_WORDS", words)
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(0)).cast("int").alias("id"))
+    wanted = rows.where("id IS NULL OR id % 25 = 0").select(F.col("id").cast("long"))
+    possible, others = Lookup(wanted).sieve(rows, ["id"])
+    assert wanted.subtract(possible).isEmpty() and possible.count() <= let_through
+    assert possible.count() + others.count() == 100_000 and "Exchange hash" not in final_plan(others)
+
+
 @pytest.fixture(scope="module")
 def empty_tables(tmp_path_factory):
     fixed = ("feed_sources", "forecast_models", "lstm_checkpoints", "transformer_models")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanetally.plans.inputs import stored_counts, working_copy
-from lanetally.runtime import collect_bounded, materialize, shared_folder
+from lanetally.runtime import collect_bounded, materialize, materialize_as_table, shared_folder
 from lanetally.session import build_session
 from lanetally.sources.counts import RUNNING_TOTALS, count_table
 from lanetally.sources.store import Warehouse
@@ -203,5 +203,5 @@ def test_an_unexpectedly_large_table_is_not_collected(spark):
 def test_size_estimates_stay_small_through_a_long_loop_of_joins(spark):
     rows = spark.range(3)
     for _ in range(12):
-        rows = materialize(rows.join(rows, "id"))
+        rows, _ = materialize_as_table(rows.join(rows, "id"))
     assert rows.count() == 3 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
