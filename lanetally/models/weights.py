@@ -12,6 +12,9 @@ Weights = dict[str, np.ndarray]
 StoredTensor = tuple[str, Sequence[int], Sequence[float]]
 Gradient = Callable[[Weights, np.ndarray], Weights]
 
+# Adam's memory is shorter than usual, as each step here is a Spark job and there are only some dozens.
+_MEAN_DECAY, _SQUARE_DECAY = 0.8, 0.95
+
 
 class BadCheckpoint(ValueError):
     """Stored tensors do not fit the shape of their model."""
@@ -62,3 +65,16 @@ def descend(
         vector -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         seen += len(minibatch)
     return vector, seen
+
+
+def adam(start: Weights, gradient: Callable[[Weights, int], np.ndarray], steps: int, rate: float) -> Weights:
+    """Take so many steps, at a rate that falls to 0. ``gradient`` gives the flattened slopes for a step's number."""
+    vector = flatten(start, start).astype(float)
+    mean, square = np.zeros_like(vector), np.zeros_like(vector)
+    for step in range(steps):
+        slope = gradient(unflatten(vector, start), step)
+        mean += (1 - _MEAN_DECAY) * (slope - mean)
+        square += (1 - _SQUARE_DECAY) * (slope * slope - square)
+        spread = np.sqrt(square / (1 - _SQUARE_DECAY ** (step + 1))) + 1e-8
+        vector = vector - rate * (1 - step / steps) * mean / (1 - _MEAN_DECAY ** (step + 1)) / spread
+    return unflatten(vector.astype(np.float32), start)

@@ -7,8 +7,7 @@ model, and Spark adds those vectors up. What comes back is therefore bounded by
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache, partial
-from itertools import batched, chain
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,20 +18,19 @@ from pyspark.sql import functions as F
 from lanetally.models import lstm_gradient
 from lanetally.models.forecasters import CONTEXT_LENGTH, LinearForecaster, ordinary_peak
 from lanetally.models.lstm import LstmCheckpoint
-from lanetally.models.weights import Gradient, Weights, descend, unflatten
+from lanetally.models.weights import Weights, adam, flatten
 from lanetally.operators.sliding import WindowBatch, map_windows
-from lanetally.runtime import materialize, materialize_measuring, task_count
+from lanetally.runtime import materialize_as_table, materialize_measuring, task_count
 
 SEED = 42
 
-# One copy of a network is trained per shard. Their number is part of the model, so it follows the table and never the
-# cluster. It is not simply large, as a copy with few examples takes too few steps to learn.
-MIN_SHARDS = 4
-SHARD_POINTS = 100_000
+# The network's steps per pass over the table. It is the same for every table; a larger one has larger minibatches.
+MINIBATCHES = 16
+LEARNING_RATE = 0.01
 # A regression is a plain sum, which any number of tasks gives alike; this many points keep a lost task cheap.
 TASK_POINTS = 20_000_000
-# A shard shuffles this many of its examples at a time.
-_SHUFFLED_EXAMPLES = 4096
+# A task takes this many sequences through the network at a time.
+_CHUNK_SEQUENCES = 32
 
 _VECTOR_SCHEMA = "index long, value double"
 
@@ -41,10 +39,27 @@ Examples = Callable[[Fold], np.ndarray]
 
 
 class Sequences(NamedTuple):
-    """The same examples twice: ``sharded`` in a fixed order for training, and ``spread`` over all tasks for sums."""
+    """Stored sequences of ``values``, partitioned by their ``minibatch``."""
 
-    sharded: Examples
-    spread: Examples
+    tiles: DataFrame
+    length: int
+
+    def add_up(self, fold: Fold, minibatch: int | None = None) -> np.ndarray:
+        """The sum of what each task makes of its share of one minibatch, or of all. NaN pads a short sequence."""
+        length = self.length
+
+        def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for batch in batches:
+                matrix = batch["values"].flatten().to_numpy().reshape(-1, length)
+                yield from np.split(matrix, range(_CHUNK_SEQUENCES, len(matrix), _CHUNK_SEQUENCES))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _as_rows(fold(chunks(batches)))
+
+        tiles = self.tiles if minibatch is None else self.tiles.where(F.col("minibatch") == minibatch)
+        padding = F.array_repeat(F.lit(float("nan")), length - F.size("values"))
+        padded = tiles.select(F.concat("values", padding).alias("values"))
+        return _sum_of_vectors(padded.mapInArrow(run, _VECTOR_SCHEMA))
 
 
 def forecast_examples(series: DataFrame, context_length: int = CONTEXT_LENGTH) -> Examples:
@@ -62,39 +77,20 @@ def forecast_examples(series: DataFrame, context_length: int = CONTEXT_LENGTH) -
     return add_up
 
 
-def sequence_examples(points: DataFrame, length: int, shards: int | None = None) -> Sequences:
-    """Numbered series cut end to end into sequences, so each point is in exactly one; NaN pads a series' last.
+def sequence_examples(points: DataFrame, length: int) -> Sequences:
+    """Numbered series cut end to end into sequences, so each point is in exactly one.
 
-    A hash of its series and place decides which of the ``shards`` a sequence is in, and where. By default there is one
-    shard per ``SHARD_POINTS`` points, and at least ``MIN_SHARDS``.
+    A hash of its series and place puts a sequence into a minibatch, and every minibatch is spread over all tasks.
     """
-    tile, draw = F.floor((F.col("position") - 1) / length), F.xxhash64("series", "tile")
     values = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-    padding = F.array_repeat(F.lit(float("nan")), length - F.size("values"))
-    tiles, measured = materialize_measuring(
-        points.withColumn("tile", tile)
+    tiles = (
+        points.withColumn("tile", F.floor((F.col("position") - 1) / length))
         .repartition(task_count(points.sparkSession), "series", "tile")
         .groupBy("series", "tile")
         .agg(values.alias("values"))
-        .select(draw.alias("draw"), "values"),
-        points=F.sum(F.size("values")),
+        .select("values", F.pmod(F.xxhash64("series", "tile"), F.lit(MINIBATCHES)).alias("minibatch"))
     )
-    if shards is None:
-        shards = max(MIN_SHARDS, -(-(measured["points"] or 0) // SHARD_POINTS))
-
-    @cache
-    def sharded() -> DataFrame:
-        dealt = tiles.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
-        return materialize(dealt.sortWithinPartitions("draw"))
-
-    def add_up(frame: DataFrame, fold: Fold) -> np.ndarray:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _as_rows(fold(batch["values"].flatten().to_numpy().reshape(-1, length) for batch in batches))
-
-        padded = frame.select(F.concat("values", padding).alias("values"))
-        return _sum_of_vectors(padded.mapInArrow(run, _VECTOR_SCHEMA))
-
-    return Sequences(lambda fold: add_up(sharded(), fold), partial(add_up, tiles))
+    return Sequences(materialize_as_table(tiles, "minibatch")[0], length)
 
 
 def fit_linear_forecaster(
@@ -125,54 +121,41 @@ def fit_linear_forecaster(
     return LinearForecaster(intercept, tuple(reversed(oldest_first)), spike_factor=spike_factor)
 
 
-def train_by_averaging(
-    examples: Examples, weights: Weights, gradient: Gradient, epochs: int, minibatch: int, rate: float
-) -> Weights:
-    """Parallel stochastic gradient descent (Zinkevich et al., 2010), with a rate that falls every epoch.
+def train_lstm(examples: Sequences, hidden_size: int, num_layers: int, epochs: int) -> LstmCheckpoint:
+    """Train a reconstruction LSTM from random weights, in ``MINIBATCHES`` steps per epoch.
 
-    In an epoch each shard trains a copy of the weights on its examples, and the copies are then averaged by
-    how many they saw. Shards do not talk to each other, so a lost one is simply run again.
+    A step's gradient is summed over all tasks in double precision, so their number does not change the weights.
     """
-    for epoch in range(epochs):
-        total = examples(partial(_train_copy, weights, gradient, minibatch, rate * (1 - epoch / epochs), epoch))
-        if total[0]:
-            weights = unflatten((total[1:] / total[0]).astype(np.float32), weights)
-    return weights
 
+    def gradient(weights: Weights, step: int) -> np.ndarray:
+        total = examples.add_up(partial(_points_and_slopes, weights), step % MINIBATCHES)
+        return total[1:] / total[0] if total[0] else np.zeros(1)
 
-def train_lstm(examples: Sequences, seq_len: int, hidden_size: int, num_layers: int, epochs: int) -> LstmCheckpoint:
-    """Train a reconstruction LSTM from random weights on ``sequence_examples``."""
     start = lstm_gradient.initial_weights(hidden_size, num_layers, SEED)
-    weights = train_by_averaging(examples.sharded, start, lstm_gradient.gradient, epochs, minibatch=8, rate=0.01)
-    return LstmCheckpoint(seq_len, hidden_size, num_layers, weights)
+    weights = adam(start, gradient, epochs * MINIBATCHES, LEARNING_RATE)
+    return LstmCheckpoint(examples.length, hidden_size, num_layers, weights)
 
 
 def reconstruction_error(examples: Sequences, checkpoint: LstmCheckpoint) -> tuple[int, float | None]:
     """The number of points in ``sequence_examples`` and the checkpoint's mean squared error on them."""
 
-    def tally(batches: Iterator[np.ndarray]) -> np.ndarray:
+    def tally(chunks: Iterator[np.ndarray]) -> np.ndarray:
         total = np.zeros(2)
-        for sequences in _minibatches(batches, 128, np.random.default_rng(SEED)):
+        for sequences in chunks:
             total += np.isfinite(sequences).sum(), lstm_gradient.squared_error(checkpoint.tensors, sequences)
         return total
 
-    total = examples.spread(tally).tolist()
+    total = examples.add_up(tally).tolist()
     return int(total[0]), total[1] / total[0] if total[0] else None
 
 
-def _train_copy(
-    weights: Weights, gradient: Gradient, minibatch: int, rate: float, epoch: int, batches: Iterator[np.ndarray]
-) -> np.ndarray:
-    shuffled = _minibatches(batches, minibatch, np.random.default_rng([SEED, epoch]))
-    vector, seen = descend(weights, gradient, shuffled, rate)
-    return np.concatenate([[1.0], vector]) * seen
-
-
-def _minibatches(batches: Iterator[np.ndarray], size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    """Shuffled minibatches that do not depend on how Spark batched the examples."""
-    for pool in batched(chain.from_iterable(batches), _SHUFFLED_EXAMPLES):
-        shuffled = random.permutation(pool)
-        yield from (shuffled[start : start + size] for start in range(0, len(pool), size))
+def _points_and_slopes(weights: Weights, chunks: Iterator[np.ndarray]) -> np.ndarray:
+    """The number of points, followed by the flattened gradient of their summed squared error."""
+    total = np.zeros(1 + sum(tensor.size for tensor in weights.values()))
+    for sequences in chunks:
+        slopes = flatten(lstm_gradient.gradient(weights, sequences), weights)
+        total += np.isfinite(sequences).sum() * np.concatenate([[1.0], slopes])
+    return total
 
 
 def _as_rows(vector: np.ndarray) -> pa.RecordBatch:

@@ -86,18 +86,16 @@ def lstm_train_checkpoint(
     hidden_size: int = DEFAULT_HIDDEN_SIZE,
     num_layers: int = DEFAULT_NUM_LAYERS,
     epochs: int = 3,
-    shards: int | None = None,
     output_dir: str | None = None,
     **options: Unpack[CountOptions],
 ) -> DataFrame:
     """Train the LSTM detector's network on all rows, scaled and ordered as the detector will see them.
 
     Stores and returns one row like those of the supplied checkpoints, with its error on the training rows.
-    ``shards`` copies are trained side by side and averaged; by default their number grows with the table. The
-    weights depend on that number, but not on the cluster.
+    Every table gets the same number of steps, and the weights do not depend on the cluster.
     """
-    examples = sequence_examples(scaled_rows(prepared_counts(spark, data_dir, **options), group_by), seq_len, shards)
-    checkpoint = train_lstm(examples, seq_len, hidden_size, num_layers, epochs)
+    examples = sequence_examples(scaled_rows(prepared_counts(spark, data_dir, **options), group_by), seq_len)
+    checkpoint = train_lstm(examples, hidden_size, num_layers, epochs)
     rows, error = reconstruction_error(examples, checkpoint)
     measures = {"training_rows": F.lit(rows).cast("long"), "training_error": F.lit(error).cast("double")}
     return store_checkpoint(Warehouse(spark, output_dir), name, checkpoint).withColumns(measures)

@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,9 +7,17 @@ from pyspark.sql import functions as F
 from lanetally.models import lstm_gradient
 from lanetally.models.forecasters import LinearForecaster
 from lanetally.models.lstm import LstmCheckpoint
+from lanetally.models.weights import adam, flatten
 from lanetally.operators.series import gap_free_series
 from lanetally.operators.sliding import scaled_rows
-from lanetally.operators.training import fit_linear_forecaster, reconstruction_error, sequence_examples
+from lanetally.operators.training import (
+    LEARNING_RATE,
+    MINIBATCHES,
+    fit_linear_forecaster,
+    reconstruction_error,
+    sequence_examples,
+    train_lstm,
+)
 from lanetally.plans import reports, training
 from lanetally.plans.inputs import prepared_counts
 from lanetally.sources.models import read_checkpoint, read_forecaster, store_forecaster
@@ -99,24 +109,22 @@ def test_the_default_training_explains_most_of_the_variance_of_other_series(spar
     assert error < 0.3 * by_device.agg(F.variance("value")).first()[0]
 
 
-def test_the_trained_lstm_depends_on_its_shards_but_not_on_the_cluster(spark, awkward_tables, setting, monkeypatch):
-    def weights(shards):
-        small = {"seq_len": 12, "hidden_size": 4, "num_layers": 1, "epochs": 2}
-        return training.lstm_train_checkpoint(spark, awkward_tables, **small, shards=shards).first().state_dict
-
-    usual = weights(3)
+def test_the_trained_lstm_is_the_same_on_any_number_of_tasks(spark, awkward_tables, setting, monkeypatch):
+    points = scaled_rows(prepared_counts(spark, awkward_tables), "category")
+    start = lstm_gradient.initial_weights(4, 1, seed=42)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
-    with setting("spark.sql.shuffle.partitions", "1"), setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        assert weights(3) == usual != weights(2)
+    for tasks in (1, 4, 16):
+        with setting("spark.sql.shuffle.partitions", str(tasks)), setting("spark.sql.files.maxPartitionBytes", "1m"):
+            examples = sequence_examples(points, 12)
+            assert examples.add_up(lambda chunks: np.ones(1), minibatch=3) == tasks
+            trained = train_lstm(examples, 4, 1, epochs=1).tensors
 
+        minibatches = defaultdict(list)
+        for values, minibatch in examples.tiles.collect():
+            minibatches[minibatch].append(values + [np.nan] * (12 - len(values)))
 
-def test_training_spreads_with_the_table_and_the_error_pass_with_the_cluster(spark, setting):
-    def tasks_and_points(batches):
-        return np.array([1.0, sum(np.isfinite(batch).sum() for batch in batches)])
+        def gradient(weights, step, minibatches=minibatches):
+            return flatten(lstm_gradient.gradient(weights, np.array(minibatches[step])), start)
 
-    points = spark.range(1, 1_000_001).select(F.lit(0).alias("series"), F.col("id").alias("position"))
-    with setting("spark.sql.shuffle.partitions", "12"):
-        examples = sequence_examples(points.withColumn("value", F.lit(0.5)), 96)
-    assert examples.sharded(tasks_and_points).tolist() == [10, 1_000_000]
-    tasks, seen = examples.spread(tasks_and_points)
-    assert tasks >= 12 and seen == 1_000_000
+        in_one_process = adam(start, gradient, MINIBATCHES, LEARNING_RATE)
+        assert flatten(trained, start) == pytest.approx(flatten(in_one_process, start), abs=1e-7)
