@@ -12,16 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetally.llm import chat, quality_rules
+from lanetally.llm.conversation_repair import repair_conversations
 from lanetally.llm.decontamination import WINDOW_WORDS, find_contamination
 from lanetally.llm.html_extraction import extract_main_text
 from lanetally.llm.jaccard_join import RECALL, THRESHOLD, jaccard_classes
 from lanetally.llm.language import LanguageProfiles
 from lanetally.llm.license_templates import BASE_TEMPLATES
 from lanetally.llm.licenses import LicenseIndex, labels_of
+from lanetally.llm.manifest import Manifest
 from lanetally.llm.mixing import Mixer
+from lanetally.llm.packing import pack_sequences, packed_pieces
 from lanetally.llm.quality_classifier import QualityClassifier
+from lanetally.llm.tiers import Tiers
+from lanetally.llm.token_ids import TokenEncoder
 from lanetally.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from lanetally.runtime import small_frame
+from lanetally.sources.store import Warehouse
 
 # The sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
@@ -142,5 +148,39 @@ def near_duplicate_classes(
     return classes.select("doc_id", "class_id", "n_links")
 
 
+def dataset_manifest(spark: SparkSession, data_dir: str, *, manifest_dir: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of the documents into a new folder, and list each language's subroot and the root."""
+    manifest = Manifest.build(read_table(spark, data_dir, "documents"), Warehouse(spark, manifest_dir).folder)
+    return manifest.shards.select(F.col("shard").alias("lang"), "subroot", F.lit(manifest.root).alias("root"))
+
+
+def verified_documents(spark: SparkSession, data_dir: str, *, manifest_dir: str | None = None) -> DataFrame:
+    """Prove every document against a manifest, by default the one in the data folder's ``manifest``."""
+    return Manifest(spark, manifest_dir or f"{data_dir}/manifest").verify(read_table(spark, data_dir, "documents"))
+
+
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer: str | None = None,
+    sizes: tuple[int, ...] = Tiers.sizes,
+    devices: int = Tiers.devices,
+) -> DataFrame:
+    """Tokenize all documents and pack them into sequences of the given sizes, in balanced steps for so many devices."""
+    documents = read_table(spark, data_dir, "documents")
+    return pack_sequences(documents, TokenEncoder(tokenizer), Tiers(tuple(sizes), devices))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
+    """Tell where in the training sequences each piece of each document lies, with a checksum of its ids."""
+    return packed_pieces(training_sequences(spark, data_dir, tokenizer=tokenizer))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation's order of roles, with its faults, the edits made and their cost."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

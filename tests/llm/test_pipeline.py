@@ -10,12 +10,15 @@ from lanetally.cli import jobs as jobs_of
 from lanetally.cli import main
 from lanetally.llm import jobs
 from lanetally.llm.chat import chat_windows
+from lanetally.llm.conversation_repair import repair_conversations
 from lanetally.llm.decontamination import find_contamination
 from lanetally.llm.html_extraction import extract_main_text
 from lanetally.llm.language import LanguageProfiles
 from lanetally.llm.licenses import LicenseIndex
+from lanetally.llm.packing import pack_sequences
 from lanetally.llm.quality_classifier import QualityClassifier
 from lanetally.llm.quality_rules import RULES, apply_policy, rule_ledger
+from lanetally.llm.token_ids import TokenEncoder
 from lanetally.llm.url_filter import filter_urls
 from lanetally.runtime import materialize
 from tests.llm import corpus
@@ -24,9 +27,12 @@ from tests.llm.corpus import ODD_TEXTS, by_id, prose
 # Names that the operators use for their results or on the way there.
 CLASHING = (
     "score predicted kept n_words failure_bits spans items contaminated matches labels lang_pred host path rule "
-    "verdict address log_ratio id row size place copies pattern version digest class_id tokens segment quality"
+    "verdict address log_ratio id row size place copies pattern version digest class_id tokens segment quality "
+    "draw block turns conversation cost"
 ).split()
 
+JOBS = [*(job for job in jobs_of([jobs]).values() if job is not jobs.verified_documents), corpus_pipeline.run]
+
 OPERATORS = {
     "classifier": ("documents", lambda rows, read: QualityClassifier.fit(rows, read("labels"), steps=5).score(rows)),
     "rules": ("documents", lambda rows, read: apply_policy(rule_ledger(rows))),
@@ -36,6 +42,8 @@ OPERATORS = {
     "extraction": ("pages", lambda rows, read: extract_main_text(rows)),
     "urls": ("pages", lambda rows, read: filter_urls(rows, jobs.URL_RULES)),
     "chat": ("conversations", lambda rows, read: chat_windows(rows)),
+    "packing": ("documents", lambda rows, read: pack_sequences(rows, TokenEncoder())),
+    "repair": ("conversations", lambda rows, read: repair_conversations(rows)),
 }
 
 
@@ -101,7 +109,7 @@ def empty_corpus(tmp_path_factory):
     return corpus.write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("job", [*jobs_of([jobs]).values(), corpus_pipeline.run])
+@pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_empty_results(run_job, empty_corpus, job):
     assert len(run_job(job, empty_corpus)[1]) == 0
 
@@ -111,9 +119,10 @@ def null_corpus(tmp_path_factory):
     return corpus.write(tmp_path_factory.mktemp("nulls"), **dict.fromkeys(corpus.SCHEMAS, [(1,), (2,)]))
 
 
-@pytest.mark.parametrize("job", [*jobs_of([jobs]).values(), corpus_pipeline.run])
+@pytest.mark.parametrize("job", JOBS)
 def test_rows_that_have_nothing_but_an_id_each_get_a_result(run_job, null_corpus, job):
     expected = {jobs.rule_ablations: len(RULES), corpus_pipeline.run: 0}
+    expected |= {jobs.dataset_manifest: 1, jobs.training_sequences: 1}
     assert len(run_job(job, null_corpus)[1]) == expected.get(job, 2)
 
 
