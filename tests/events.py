@@ -10,12 +10,14 @@ from pathlib import Path
 class Work:
     rows_read: int = 0
     rows_written: int = 0
+    bytes_shuffled: int = 0
     plan_nodes: set[str] = field(default_factory=set)
 
     def add(self, event: dict) -> None:
         if metrics := event.get("Task Metrics"):
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             self.rows_written += metrics["Output Metrics"]["Records Written"]
+            self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
         for node in nodes:
             self.plan_nodes.add(node["nodeName"])
