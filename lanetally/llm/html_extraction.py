@@ -40,7 +40,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     The text is the article's blocks, one per line, with character references decoded and white space collapsed.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out. A page that has
     none of its host's winning ``paths`` takes its own best container, and ``by_consensus`` is false. Null or empty
-    ``html``, or a page without an article, gives an empty text and no path. Other columns are not carried along.
+    ``html``, or a page without an article, gives an empty text and no path. Other columns are not carried along. Of
+    containers that score equally the first to end wins, and of paths with equal votes the alphabetically first. A
+    repeated page votes each time. A page of any length is parsed whole, in time and memory that grow with it.
 
     A page's own paths are joined to the winners, so its cost does not depend on how many its host has. Pages are
     parsed a second time, which costs less than storing them in between, and are shuffled only if the winners or the

@@ -9,7 +9,7 @@ import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import islice, takewhile
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -34,21 +34,33 @@ _TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
 # The open elements that an opening tag closes.
 _ENDS_OPEN = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
-# Tags, ARIA roles and words in class names or ids. An article is never inside an aside; a frame may wrap one.
-_ASIDE_TAGS = frozenset("aside audio button canvas dialog footer label object select svg template video".split())
+# Elements whose text is never prose.
+_CONTROLS = frozenset("audio button canvas label object select svg template video".split())
+
+# Tags, ARIA roles and words in class names or ids that speak for clutter. A frame often wraps the article as well.
+_ASIDE_TAGS = frozenset("aside dialog footer".split())
 _FRAME_TAGS = frozenset("form header menu nav".split())
-_ASIDE_WORDS = frozenset(
-    "ad adbox ads adsbygoogle advert advertisement advertising adverts alert alertdialog breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion disqus foot footer gdpr modal newsletter notice pager pagination paywall popup promo recommended "
-    "related replies reply respond share sharing signup social sponsor sponsored subscribe".split()
+_ADVERT_WORDS = frozenset("ad adbox ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+_ASIDE_WORDS = _ADVERT_WORDS | frozenset(
+    "alertdialog breadcrumb breadcrumbs comment commentlist comments complementary contentinfo cookie dialog disqus "
+    "foot footer modal newsletter notice pager pagination paywall popup replies respond signup subscribe".split()
+)
+_FRAME_WORDS = frozenset("aside banner header masthead menu nav navbar sidebar toolbar topbar widget".split())
+# These are also what a part of an article can be about, so they count in neither an id nor a section's class.
+_TOPICAL_WORDS = frozenset(
+    "advertising alert consent cookies copyright disclaimer discussion gdpr navigation recommended related reply "
+    "search share sharing side social".split()
 )
-_FRAME_WORDS = frozenset(
-    "aside banner header masthead menu nav navbar navigation search side sidebar toolbar topbar widget".split()
+# Words that say nothing about what an element holds.
+_FILLER_WORDS = frozenset(
+    "area bar block bottom box buttons container inner left links list right section site slot top unit wrap "
+    "wrapper".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # Class names that tell a state or a topic, not what the element is.
-_INCIDENTAL_NAME = re.compile(r"(has|no|with|without|is|tag|category)[-_]|.*[-_](open|closed|enabled|disabled|free)$")
+_INCIDENTAL_NAME = re.compile(
+    r"(has|no|with|without|is|tag|topic|category)[-_]|.*[-_](open|closed|enabled|disabled|free)$"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -56,38 +68,56 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A container hands this share of its text on to its parent, which thus wins only if the text is spread out.
 # Within an ``article`` element nothing is lost on the way up.
 INHERITED_SHARE = 0.6
-# Factors for a container that calls itself content, for its own text if it has a headline, and for one in a frame.
-CONTENT_BONUS, HEADLINE_BONUS, FRAMED_PENALTY = 2.0, 2.0, 0.2
+# Factors for a container that calls itself content, for its own text if it has a headline, and for each
+# element around it, itself included, that looks like clutter.
+CONTENT_BONUS, HEADLINE_BONUS, CLUTTER_PENALTY = 2.0, 2.0, 0.1
 MENU_LINK_SHARE = 0.75
+# In an article's own header, a block is a lead and no byline if it ends a sentence or has this many words.
+LEAD_WORDS = 10
 # A digest is this much of the SHA-256 of a text.
 DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
 class Kind:
-    """What an opening tag says about its element. ``step`` is its tag and classes without serial numbers."""
+    """What an opening tag says about its element. ``step`` is its tag and classes without serial numbers.
+
+    Only the text of a ``silent`` element is never read. A ``suspect`` one looks like clutter: it scores low, and is
+    left out unless it is or holds the article. It is ``plain`` if its names say nothing else, and an ``aside`` if it is
+    also of a kind that hardly ever holds an article.
+    """
 
     tag: str
     step: str = ""
+    silent: bool = False
+    suspect: bool = False
+    plain: bool = False
     aside: bool = False
-    frame: bool = False
     content: bool = False
 
 
 class Element:
     """An element that holds the blocks ``first`` up to ``end`` of its page, inside ``depth`` containers.
 
-    ``weight`` is its unlinked text, of which it has ``inherited`` some from inner containers.
+    ``weight`` is its unlinked text, of which it has ``inherited`` some from inner containers. What its ``kind``
+    says holds for all inside it, and ``suspect`` counts the suspect elements that it is in.
     """
 
     weight = inherited = chars = link_chars = links = score = 0
-    headed = False
+    headed = titled = False
 
     def __init__(self, kind: Kind, parent: Element | None, first: int):
         self.kind, self.parent, self.first, self.end = kind, parent, first, first
         self.depth = parent.depth + (kind.tag in _CONTAINERS) if parent else 0
-        self.aside = kind.aside or (parent is not None and parent.aside)
-        self.framed = kind.frame or (parent is not None and parent.framed)
+        outer = parent or kind
+        self.silent, self.suspect = kind.silent or outer.silent, kind.suspect + outer.suspect
+        self.plain, self.aside = kind.plain or outer.plain, kind.aside or outer.aside
+
+    def may_be_article(self) -> bool:
+        """Inside plain clutter a container has to call itself content, and inside an aside to have a headline too."""
+        if self.kind.tag not in _CONTAINERS or self.kind.plain or not self.weight:
+            return False
+        return not self.plain or (self.kind.content and (self.titled or not self.aside))
 
     def is_menu(self) -> bool:
         """Whether it is a part of the page that is mostly links: at least two, or three within a single line."""
@@ -122,12 +152,14 @@ class Outline:
         self._current = Element(Kind("div"), None, 0)
         parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", markup.removeprefix("\ufeff")))
         self._add_text(parts[0])
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for place, (closing, tag, attributes, text) in enumerate(zip(*(parts[start::5] for start in range(2, 6)))):
             if tag and closing:
                 self._end_tag(tag.lower())
             elif tag:
                 kind = kinds.get((tag, attributes)) or kinds.setdefault((tag, attributes), _kind(tag, attributes))
-                self._start_tag(kind, attributes)
+                # Left open, a silent inline element would swallow the rest of the page.
+                if not kind.silent or kind.tag in _BLOCKS or _is_closed(parts, place):
+                    self._start_tag(kind, attributes)
             if text:
                 self._add_text(text)
         self._end_block()
@@ -156,26 +188,26 @@ class Outline:
         return digests
 
     def text(self, article: Element) -> str:
-        """The blocks of ``article`` and of its siblings with the same named opening tag, less frames and menus.
+        """The blocks of ``article`` and of its siblings with the same named opening tag, less the clutter inside them.
 
-        A headline just ahead of it belongs to it, and so do the headings in its own header.
+        A headline just ahead of it belongs to it, and so do the headings and the lead in its own header.
         """
         named = article.kind.step not in ("div", "td", "section", "")
-        alike = (part for part in self.containers if part.parent is article.parent and part.kind is article.kind)
+        alike = [part for part in self.containers if part.parent is article.parent and part.kind is article.kind]
         blocks = [block for part in (alike if named else [article]) for block in range(part.first, part.end)]
 
-        around = set(article.lineage())
+        around = {*article.lineage(), *alike}
         clutter = [element for element in self._clutter if element not in around]
         in_header = _covered(element for element in clutter if "header" in element.kind.step)
         dropped = _covered(element for element in clutter if "header" not in element.kind.step)
         headlines = {block for block, tag in self._headings.items() if tag == "h1"}
         if blocks[0] - 1 in headlines - in_header and headlines.isdisjoint(blocks):
             blocks.insert(0, blocks[0] - 1)
-        dropped |= in_header - self._headings.keys()
+        dropped |= {block for block in in_header - self._headings.keys() if not _is_lead(self.blocks[block])}
         return "\n".join(self.blocks[block] for block in blocks if block not in dropped)
 
     def _add_text(self, text: str) -> None:
-        if not self._current.aside:
+        if not self._current.silent:
             self._pieces.append(html.unescape(text))
             if self._open["a"]:
                 self._link_chars += len(self._pieces[-1].strip())
@@ -214,16 +246,17 @@ class Outline:
         element, kind, parent = self._current, self._current.kind, self._current.parent
         self._current, element.end = parent, len(self.blocks)
         self._open[kind.tag] -= 1
-        is_container = kind.tag in _CONTAINERS
-        if element.chars and (kind.frame or element.is_menu()):
-            self._clutter.append(element)
-            return
-        if is_container and element.weight and (kind.content or not element.framed or self._open["form"]):
+        is_menu = element.is_menu()
+        if element.may_be_article() and not is_menu:
             own = (element.weight - element.inherited) * HEADLINE_BONUS**element.headed
-            element.score = (own + element.inherited) * CONTENT_BONUS**kind.content * FRAMED_PENALTY**element.framed
+            element.score = (own + element.inherited) * CONTENT_BONUS**kind.content * CLUTTER_PENALTY**element.suspect
             self.containers.append(element)
-        if parent is not None:
-            if is_container and (kind.tag == "article" or not self._open["article"]):
+        if parent is not None and (element.titled or kind.tag == "h1"):
+            parent.titled = True
+        if element.chars and (kind.suspect or is_menu):
+            self._clutter.append(element)
+        elif parent is not None:
+            if kind.tag in _CONTAINERS and (kind.tag == "article" or not self._open["article"]):
                 parent.weight += INHERITED_SHARE * element.weight
                 parent.inherited += INHERITED_SHARE * element.weight
             else:
@@ -244,19 +277,43 @@ def _covered(elements: Iterable[Element]) -> set[int]:
     return blocks
 
 
+def _is_closed(parts: list[str | None], place: int) -> bool:
+    """Whether, after the opening tag at a place of the split page, the next tag of that name is a closing one."""
+    tag = parts[5 * place + 3].lower()
+    later = (at for at in range(5 * place + 8, len(parts), 5) if (parts[at] or "").lower() == tag)
+    return any(parts[at - 1] for at in islice(later, 1))
+
+
+def _is_lead(block: str) -> bool:
+    return block.endswith((".", "!", "?", "。")) or block.count(" ") + 1 >= LEAD_WORDS
+
+
+def _words(names: Iterable[str]) -> set[str]:
+    return {word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(" ".join(names))} - {""}
+
+
 def _kind(tag: str, attributes: str) -> Kind:
     tag, values = tag.lower(), {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
     classes = sorted(name for name in values.get("class", "").split() if not _INCIDENTAL_NAME.match(name))
-    names = " ".join([*classes, *(values.get(name, "") for name in ("role", "itemprop"))])
     # The id of a heading or a section is mostly made of its title, which may be about anything.
     own_id = "" if tag in _HEADINGS or values.get("id", "").count("-") > 1 else values.get("id", "")
-    words = {word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(f"{names} {own_id}")}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    frame = tag in _FRAME_TAGS or bool(words & _FRAME_WORDS)
+    named = _words([*classes, *(values.get(name, "") for name in ("role", "itemprop"))])
+    words = named | _words([own_id])
+
+    accusing = words & (_ASIDE_WORDS | _FRAME_WORDS) | (set() if tag == "section" else named & _TOPICAL_WORDS)
+    by_name = bool(accusing) and words <= accusing | _TOPICAL_WORDS | _FILLER_WORDS
+    veiled = values.get("aria-hidden") == "true"
+    aside = veiled or tag in _ASIDE_TAGS or (by_name and bool(accusing & _ASIDE_WORDS))
+    # Some sites wrap their whole page in a form.
+    plain = aside or by_name or tag in _FRAME_TAGS - {"form"}
+    hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
+    inline_clutter = tag not in _BLOCKS and (veiled or (by_name and accusing <= _ADVERT_WORDS))
     return Kind(
         tag,
         step=_SERIAL_NUMBER.sub("0", ".".join([tag, *(classes or own_id.split())])).replace("/", ""),
-        aside=bool(hidden or tag in _ASIDE_TAGS or words & _ASIDE_WORDS or (frame and tag not in _BLOCKS)),
-        frame=frame,
+        silent=bool(hidden or tag in _CONTROLS or inline_clutter),
+        suspect=plain or (tag in _BLOCKS and (bool(accusing) or tag in _FRAME_TAGS)),
+        plain=plain,
+        aside=aside,
         content=bool(({tag} | words) & _CONTENT_WORDS),
     )

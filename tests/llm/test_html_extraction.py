@@ -2,7 +2,9 @@
 
 import hashlib
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -36,6 +38,17 @@ LAYOUTS = [
     f'<main><div class="k1">{BODY}</div><div class="k2"><div>{ONE}</div><div>{TWO}</div></div></main>',
     f'{LINKS.replace(" | ", "") * 200}<div class="x3ad9 comments-open">{BODY}<p>{LINKS}</p></div>',
     f"<DIV title='a > b'><!-- <p>{OTHER}</p> -->{BODY}<SCRIPT>x = '</div>{OTHER}'</SCRIPT><style>p{{}}</style>",
+    f'<div class="page ad-layout"><article>{BODY}</article><div class="ad">{ONE * 3}</div></div><div>{OTHER}</div>',
+    f'<div class="ad-layout"><div class="k1">{BODY}</div><div class="ad-slot">{ONE * 3}</div></div>',
+    f'<article class="post topic-social-policy">{BODY}</article><div class="user-comment">{ONE * 3}</div>',
+    f'<article class="post sponsored">{BODY}<div class="share-buttons">{OTHER}</div></article>',
+    f"<div><label>Search<article>{BODY}</article></div><form><label>Mail</label></form>",
+    f"<div><label>{BODY}</div>",
+    f'<article><h1>Title</h1><section id="discussion">{ONE}</section><section id="related-work">{TWO}</section>',
+    f'<article><h1>Title</h1><p>{ONE[:9]}<span class="search-highlight">{ONE[9:]}</span><p>{TWO}<i class=ad>Buy</i>',
+    f"<article><header><h1>Title</h1><p>{ONE}</p></header><p>{TWO}</p><footer>{OTHER}</footer></article>",
+    f'<div aria-hidden="true"><main><header><h1>Title</h1></header>{ONE}<p>{TWO}</main></div><dialog>{OTHER}</dialog>',
+    f'<article>{BODY}</article><div class="comment-thread">{f"<div class=comment-body>{ONE}</div>" * 50}</div>',
 ]
 
 
@@ -106,6 +119,26 @@ def test_path_digests_are_those_of_the_paths_however_deep_the_page():
     assert len(set(Outline("<div>x" * 50_000, {}).path_digests().values())) == 50_001
 
 
+def test_the_vote_equals_a_plain_tally_and_no_wrapper_costs_a_host_its_articles(spark):
+    chance = random.Random(1)
+    pages = [(f"https://host{n % 5}.example/", chance.choice(LAYOUTS[n % 5 :: 5])) for n in range(120)]
+    pages += [("https://wrapped.example/", f'<div class="page ad-layout"><article>{BODY}</article></div>')] * 20
+    votes, stood = Counter(), Counter()
+    for url, markup in pages:
+        outline, host = Outline(markup, {}), url.split("/")[2]
+        votes[host, outline.best().path()] += 1
+        stood.update({(host, container.path()) for container in outline.containers})
+    winners = [(*path, count, stood[path]) for path, count in votes.items() if count >= 2 and 2 * count > stood[path]]
+    assert rows_of(host_paths(pages_frame(spark, pages)), "host", "path", "votes", "pages") == sorted(winners)
+    assert by_id(extract_main_text(pages_frame(spark, pages)), "text", "by_consensus")[120:] == [(TEXT, True)] * 20
+
+
+def test_of_equal_containers_the_first_wins_and_plain_clutter_never_does():
+    assert own_text(f"<div><div>{ONE}</div></div><td><div>{ONE.upper()}</div>") == ONE
+    clutter = f'<div class="cookie-notice">{ONE}</div><div id="comments"><article>{TWO}</article></div>'
+    assert own_text(f"<header><div><h1>Site</h1></div></header>{clutter}<footer><div>{OTHER}</div></footer>") == ""
+
+
 def test_a_small_box_stands_on_every_page_that_has_it(spark):
     box = f'<div class="box">{OTHER}</div>'
     crowded = f"<main>{BODY}</main>" + f"<div><div><div><div>{TWO}</div></div></div></div>" * 9 + box
