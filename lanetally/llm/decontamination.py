@@ -12,29 +12,42 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.llm.columns import indices, let, with_fields
 from lanetally.llm.fm_index import ABSENT, PADDING, FmIndex
-from lanetally.llm.words import ALPHANUMERIC, SHARD_BYTES, Words, lists_by_owner, records, shard_udf, spread
-from lanetally.runtime import materialize
+from lanetally.llm.words import (
+    ALPHANUMERIC,
+    SHARD_BYTES,
+    Words,
+    lists_by_owner,
+    offsets_of,
+    records,
+    runs,
+    shard_udf,
+    spread,
+)
+from lanetally.runtime import materialize, materialize_measuring
 
 WINDOW_WORDS = 10
 
-# The benchmark text that is sent to the executors at once. Its windows take about eight times as much memory.
+# The benchmark text that a task searches for at once.
 BLOCK_BYTES = 8 << 20
+# The most benchmark text that is broadcast. As word numbers it takes about as much memory in each worker.
+BROADCAST_BYTES = 256 << 20
 
 _SPANS = "array<struct<first_word long, end_word long, start long, end long>>"
 _DOCUMENT_END, _FIRST_WORD = 1, 2
 
 
-class _Phrases(NamedTuple):
-    """A block of the benchmark: its distinct windows as numbers in ``vocabulary``, and the items that hold each."""
+class _Block(NamedTuple):
+    """Some benchmark items. Item ``i`` has the ``words`` from ``first[i]`` on, as numbers in ``vocabulary``."""
 
     vocabulary: pa.Array
-    windows: np.ndarray
-    holders: pa.ListArray
+    words: np.ndarray
+    first: np.ndarray
     item_ids: pa.Array
 
 
@@ -45,6 +58,7 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
     shard_bytes: int = SHARD_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Mark every word of each row's ``text`` that lies in a window of a ``benchmark`` item (``item_id``, ``text``).
 
@@ -56,18 +70,22 @@ def find_contamination(
       (``start``, ``end``), from 0 and with the end excluded
     - ``items``: the distinct ids of the items found, sorted as strings. An item without an id only marks words.
 
-    The benchmark is measured first. One beyond ``block_bytes`` is searched block by block, a pass over the
-    documents for each; ``shard_bytes`` should then be raised too, as every shard looks at every window.
+    Each shard's index is built once and searched for all blocks of the benchmark, so raise ``shard_bytes`` for a large
+    one. The benchmark is measured first, and each ``broadcast_bytes`` of it take one pass over the documents. A very
+    long text is a shard of its own, in up to 14 times its size. Rows are judged alone, so repeats get equal results.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset="text")
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    blocks = -(-size // block_bytes)
+    item_bytes = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+    items, measured = materialize_measuring(items.distinct(), size=F.sum(item_bytes))
+    passes = -(-(measured["size"] or 1) // broadcast_bytes)
     found = documents.withColumns({"spans": F.array().cast(_SPANS), "items": F.array().cast("array<string>")})
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
-        search = partial(_search_shard, _phrases(own, window_words))
+    for number in range(passes):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
+        cuts = list(runs(pc.binary_length(own["text"]).to_numpy(), block_bytes)) or [(0, 0)]
+        blocks = documents.sparkSession.sparkContext.broadcast([_block(own[start:stop]) for start, stop in cuts])
+        search = partial(_search_shard, blocks, window_words)
         hits = shard_udf(search, f"n_words long, spans {_SPANS}, items array<string>", shard_bytes)("text")
-        found = with_fields(materialize(found) if block else found, let(hits, _with_earlier_hits))
+        found = with_fields(materialize(found) if number else found, let(hits, _with_earlier_hits))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
     return found.withColumns({"n_hit": hit, "contaminated": F.size("spans") > 0})
 
@@ -98,40 +116,54 @@ def _with_earlier_hits(hits: Column) -> Column:
     return F.struct(hits.n_words.alias("n_words"), spans.alias("spans"), items.alias("items"))
 
 
-def _phrases(items: pa.Table, width: int) -> _Phrases:
+def _block(items: pa.Table) -> _Block:
     words = Words(items["text"].combine_chunks().cast(pa.large_binary()), ALPHANUMERIC)
-    numbered = words.strings().dictionary_encode()
-    numbers = np.append(numbered.indices.to_numpy(), np.int32(PADDING))
-    item, place = spread(np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0))
-    columns = [np.where(step < words.counts[item], words.first[item] + place + step, -1) for step in range(width)]
-    windows, window = np.unique(np.column_stack([numbers[column] for column in columns]), axis=0, return_inverse=True)
-    window, item = _distinct_pairs(window, item)
-    holders = lists_by_owner(window, pa.array(item, pa.int32()), len(windows))
-    return _Phrases(numbered.dictionary, windows, holders, items["item_id"].combine_chunks())
+    numbered, item_ids = words.strings().dictionary_encode(), pa.array(items["item_id"].to_pylist(), pa.string())
+    return _Block(numbered.dictionary, numbered.indices.to_numpy(), words.first, item_ids)
 
 
-def _search_shard(phrases: _Phrases, shard: pa.Array) -> pa.Array:
+def _search_shard(blocks: Broadcast[list[_Block]], width: int, shard: pa.Array) -> pa.Array:
     words = Words(shard, ALPHANUMERIC)
     numbered = words.strings().dictionary_encode()
     index = FmIndex(np.insert(numbered.indices.to_numpy() + _FIRST_WORD, words.first[1:], _DOCUMENT_END))
 
-    in_shard = pc.add(pc.index_in(phrases.vocabulary, numbered.dictionary), _FIRST_WORD).fill_null(ABSENT)
-    translation = np.append(in_shard.to_numpy(), [PADDING, ABSENT]).astype(np.int32)
-    window, position = index.occurrences(translation[phrases.windows])
-    text = np.searchsorted(words.first + np.arange(len(words.first)), position, "right") - 1
-    first_word = position - text
-    end_word = first_word + (phrases.windows[window] != PADDING).sum(axis=1)
-
-    hit_text, hit_window = _distinct_pairs(text, window)
-    holders = phrases.holders.take(hit_window)
-    hit_text, item = _distinct_pairs(hit_text[holders.value_parent_indices().to_numpy()], holders.flatten().to_numpy())
+    occurrences, holders, item_ids = [], [], []
+    for block in blocks.value:
+        item, phrases = _possible_windows(block, width, numbered.dictionary)
+        found, ranges = index.search_backward(phrases)
+        # Equal windows have equal ranges, and are located once however many items have them.
+        described = np.vstack([ranges, (phrases[found] != PADDING).sum(axis=1)])
+        distinct, window_of = np.unique(described, axis=1, return_inverse=True)
+        window, position = index.locate(distinct[:2])
+        text = np.searchsorted(words.first + np.arange(len(words.first)), position, "right") - 1
+        occurrences.append([text, position - text, position - text + distinct[2][window]])
+
+        own_window, item = _distinct_pairs(window_of, item[found])
+        text, window = _distinct_pairs(text, window)
+        held = lists_by_owner(own_window, pa.array(item), distinct.shape[1]).take(window)
+        text, item = _distinct_pairs(text[held.value_parent_indices().to_numpy()], held.flatten().to_numpy())
+        holders.append(text)
+        item_ids.append(block.item_ids.take(item))
+
+    order = np.argsort(text := np.concatenate(holders))
     return records(
         n_words=words.counts,
-        spans=_merged_spans(words, text, first_word, end_word),
-        items=lists_by_owner(hit_text, phrases.item_ids.take(item), len(shard)),
+        spans=_merged_spans(words, *np.hstack(occurrences)),
+        items=lists_by_owner(text[order], pa.concat_arrays(item_ids).take(order), len(shard)),
     )
 
 
+def _possible_windows(block: _Block, width: int, shard_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The windows whose words the shard's index has symbols for: the item of each, and its row of symbols."""
+    symbols = pc.add(pc.index_in(block.vocabulary, shard_words), _FIRST_WORD).fill_null(ABSENT).to_numpy()[block.words]
+    counts, absent_before = np.diff(block.first), offsets_of(symbols == ABSENT)
+    item, place = spread(np.where(counts > 0, np.maximum(counts - width + 1, 1), 0))
+    start, length = block.first[item] + place, np.minimum(counts[item], width)
+    possible, steps = absent_before[start + length] == absent_before[start], np.arange(width)
+    rows = symbols.take(start[possible, None] + steps, mode="clip") if possible.any() else np.empty((0, width), int)
+    return item[possible], np.where(steps < length[possible, None], rows, PADDING)
+
+
 def _merged_spans(words: Words, text: np.ndarray, first_word: np.ndarray, end_word: np.ndarray) -> pa.Array:
     """Join the occurrences of each text that overlap or touch."""
     order = np.argsort(first_word)

@@ -64,13 +64,13 @@ class FmIndex:
         sampled = suffixes % SAMPLE_EVERY == 0
         self.sampled, self.samples = RankedBits(sampled), suffixes[sampled]
 
-    def occurrences(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each occurrence of a row of ``phrases``, the number of that row and where it starts."""
-        found, ranges = self._search_backward(phrases)
-        phrase, place = spread(ranges[1] - ranges[0])
-        return found[phrase], self._locate(ranges[0][phrase] + place)
+    def locate(self, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each suffix in the ``ranges``, the number of its range and where it starts."""
+        number, place = spread(ranges[1] - ranges[0])
+        return number, self._starts(ranges[0][number] + place)
 
-    def _search_backward(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search_backward(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the rows of ``phrases`` that occur, and the range of sorted suffixes that start with each."""
         alive = np.flatnonzero((phrases != ABSENT).all(axis=1))
         ranges = np.repeat([[0], [self.size]], len(alive), axis=1)
         for column in reversed(range(phrases.shape[1])):
@@ -80,7 +80,7 @@ class FmIndex:
             alive, ranges = alive[occurring], ranges[:, occurring]
         return alive, ranges
 
-    def _locate(self, rows: np.ndarray) -> np.ndarray:
+    def _starts(self, rows: np.ndarray) -> np.ndarray:
         """Step back through the sequence from each suffix until one whose position was kept."""
         starts, pending = np.empty(len(rows), np.int64), np.arange(len(rows))
         steps = 0

@@ -22,7 +22,9 @@ def test_suffixes_are_sorted(sequence):
 def test_the_index_finds_what_a_scan_finds(sequence, phrases):
     known = ([word if word in sequence else ABSENT for word in words] for words in phrases)
     rows = [words + [PADDING] * (4 - len(words)) for words in known]
-    found = sorted(zip(*FmIndex(np.array(sequence, int)).occurrences(np.array(rows))))
+    index = FmIndex(np.array(sequence, int))
+    occurring, ranges = index.search_backward(np.array(rows))
+    found = sorted((occurring[number], start) for number, start in zip(*index.locate(ranges)))
     tried = ((number, start, words) for number, words in enumerate(phrases) for start in range(len(sequence)))
     assert found == [(number, start) for number, start, words in tried if sequence[start:][: len(words)] == words]
 
@@ -35,10 +37,20 @@ def test_hits_match_sql(spark, any_corpus):
 
 def test_blocks_and_shards_of_any_size_give_the_same_result(spark, awkward_corpus):
     tables = [jobs.read_table(spark, awkward_corpus, name) for name in ("documents", "benchmark")]
-    whole, cut = find_contamination(*tables), find_contamination(*tables, block_bytes=200, shard_bytes=300)
+    whole = find_contamination(*tables)
+    cut = find_contamination(*tables, block_bytes=100, shard_bytes=300, broadcast_bytes=300)
     assert by_id(cut, "n_words", "n_hit", "spans", "items") == by_id(whole, "n_words", "n_hit", "spans", "items")
 
 
+def test_many_blocks_take_one_pass_that_stores_no_text(spark, sample_tables):
+    documents, benchmark = (jobs.read_table(spark, sample_tables, name) for name in ("documents", "benchmark"))
+    assert sum(map(len, by_id(benchmark, "text"))) > 6 * 1_000
+    cut = find_contamination(documents, benchmark, block_bytes=1_000)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1 and "ExistingRDD" not in plan
+    assert by_id(cut, "spans", "items") == by_id(find_contamination(documents, benchmark), "spans", "items")
+
+
 def test_spans_of_different_items_are_merged_and_cut_out_by_code_point(spark):
     items = [("a", "one two three"), ("b", "three four"), ("c", "five"), ("d", "two"), ("e", "né né")]
     benchmark = small_frame(spark, items, "item_id string, text string")
