@@ -18,12 +18,6 @@ from lanetally.llm.columns import indices, let, or_empty, with_fields
 
 WINDOW_WORDS = 5
 
-# Common English insults. A corpus in other languages needs its own list.
-BLOCKED_WORDS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jackass",
-    "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
-)
-
 # When each rule fails. Its place in this table is its bit in stored ledgers, so new rules go at the end.
 RULES: dict[str, Callable[[Column], Column]] = {
     "too_few_words": lambda m: m.n_words < 10,
@@ -58,13 +52,12 @@ class Policy:
 
 
 BASE = Policy("v1", ("too_few_words", "repeated_windows"))
-STANDARD = Policy(
-    "v2", (*BASE.rules, "many_symbols", "duplicate_lines", "odd_word_length", "shouting", "stuttering", "abusive")
-)
-STRICT = Policy("v2-strict", (*STANDARD.rules, "under_fifty_words", "some_duplicate_lines"))
+STANDARD = Policy("v3", (*BASE.rules, "many_symbols", "duplicate_lines", "odd_word_length", "shouting", "stuttering"))
+# Its rule against abuse rejects nothing unless the ledger was given ``blocked_words``.
+STRICT = Policy("v3-strict", (*STANDARD.rules, "abusive", "under_fifty_words", "some_duplicate_lines"))
 
 
-def rule_ledger(documents: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+def rule_ledger(documents: DataFrame, blocked_words: Sequence[str] = ()) -> DataFrame:
     """Measure each row's whole ``text`` and set one bit of ``failure_bits`` per failed rule, without a shuffle.
 
     Words are runs of anything but ASCII white space; a null text has none. These columns are added or replaced:
@@ -74,7 +67,9 @@ def rule_ledger(documents: DataFrame, blocked_words: Sequence[str] = BLOCKED_WOR
     - ``n_lines`` with a word, and ``n_dup_lines``, those equal to an earlier one
     - ``n_repeat_words``: words inside any five-word window that the text holds more than once
     - ``n_stutters``: words equal to the word before
-    - ``n_blocked_words``: occurrences of ``blocked_words`` as whole words, in any case
+    - ``n_blocked_words``: occurrences of the caller's ``blocked_words`` as whole words, in any case
+
+    Each row is judged alone, so repeats get equal results. A text of n words takes n log n steps in one task.
     """
     text = or_empty("text")
     measures = let(_words(text), lambda words: _measures(text, words, blocked_words))

@@ -58,7 +58,7 @@ def planted(tmp_path_factory):
     groups = {
         "clean": clean,
         "quality_classifier": [None, "", *("### ".join(prose(100 + seed, 90).split()) for seed in range(30))],
-        "quality_rules": [f"{prose(200, 150)} idiot {prose(201, 9)} moron", prose(202, 150) + f" {prose(203, 22)}" * 2],
+        "quality_rules": [prose(202, 150) + f" {prose(203, 22)}" * 2],
         "near_duplicates": [clean[0], clean[0], clean[1] + " more"],
         "decontamination": [f"{prose(300, 100)} {prose(301, 12)}"],
     }

@@ -7,6 +7,7 @@ from lanetally.llm.quality_rules import BASE, RULES, STANDARD, STRICT, Policy, a
 from tests.llm.corpus import assert_columns_match_sql, by_id, prose, texts_frame
 
 CLEAN = prose(1, 100)
+INSULTS = ("idiot", "loser", "moron", "trash")
 
 # Made-up texts, each corrupted so that it fails the rules named and no other.
 FAILING = {
@@ -32,17 +33,23 @@ def test_measurements_match_sql(spark, any_corpus):
 
 
 def test_each_rule_sets_its_own_bit(spark):
-    bits = by_id(rule_ledger(texts_frame(spark, FAILING.values())), "failure_bits")
+    bits = by_id(rule_ledger(texts_frame(spark, FAILING.values()), INSULTS), "failure_bits")
     assert list(map(failed_rules, bits)) == list(FAILING)
 
 
+def test_no_word_is_blocked_unless_the_caller_lists_it(spark):
+    notice = texts_frame(spark, [f"Trash is collected on Mondays, so put your trash out early. {CLEAN}"])
+    assert by_id(apply_policy(rule_ledger(notice), STRICT), "kept") == [True]
+    assert by_id(apply_policy(rule_ledger(notice, INSULTS)), "kept") == [True]
+
+
 def test_overlapping_repeats_count_each_word_once_even_in_a_very_long_text(spark):
     texts = ["a " * 5, "a " * 6, "a b c d e x a b c d e", " ".join(map(str, [*range(200_000), *range(7)]))]
     assert by_id(rule_ledger(texts_frame(spark, texts)), "n_repeat_words") == [0, 6, 10, 14]
 
 
 def test_policies_are_applied_to_a_stored_ledger_without_its_texts(spark, tmp_path):
-    rule_ledger(texts_frame(spark, FAILING.values())).drop("text").write.parquet(f"{tmp_path}/ledger")
+    rule_ledger(texts_frame(spark, FAILING.values()), INSULTS).drop("text").write.parquet(f"{tmp_path}/ledger")
     for policy in (BASE, STANDARD, STRICT):
         verdicts = by_id(apply_policy(spark.read.parquet(f"{tmp_path}/ledger"), policy), "kept", "policy")
         assert verdicts == [(not set(failed) & set(policy.rules), policy.version) for failed in FAILING]
