@@ -29,16 +29,20 @@ class Mixer:
 
     A row's ``size`` is the number of words between ASCII white space in its ``text``, 0 if that is null. Its
     ``sources`` are an array of names, by default just its ``source``. Null is a name like any other, but a row with a
-    null or empty array belongs nowhere and is never drawn. A repeated row counts each time.
+    null or empty array belongs nowhere and is never drawn. A repeated row counts each time, and a very long text
+    is counted whole in one task.
+
+    The flow is solved in memory, with a node for each distinct set of sources. ``max_patterns`` guards against more
+    of those than expected, as when ids are passed as sources; raise it as far as memory allows.
     """
 
-    def __init__(self, documents: DataFrame, sources: Column | None = None):
+    def __init__(self, documents: DataFrame, sources: Column | None = None, max_patterns: int = MAX_PATTERNS):
         names = (F.array("source") if sources is None else sources).cast("array<string>")
         pattern = F.coalesce(F.to_json(F.array_sort(F.array_distinct(names))), F.lit("[]"))
         size = shard_udf(_word_counts, "long")("text")
         self._rows = materialize(documents.select("doc_id", _row_hash(), pattern.alias("pattern"), size.alias("size")))
         totals = self._rows.groupBy("pattern").agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
-        self._patterns = sorted(collect_bounded(totals, MAX_PATTERNS, "membership patterns"))
+        self._patterns = sorted(collect_bounded(totals, max_patterns, "membership patterns"))
 
     @property
     def source_sizes(self) -> dict[str | None, int]:
@@ -89,7 +93,8 @@ class Mixer:
 def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each planned copy as a row of ``documents``, with its ``epoch`` from 0 and ``drawn_for``.
 
-    Rows with the same ``doc_id`` and text pool their copies on one of them.
+    These two replace any columns of their names. Rows with the same ``doc_id`` and text pool their copies on one of
+    them. The texts are shuffled once, by a hash, which is also what interleaves the sources.
     """
     key = ["id_hash", "row_hash"]
     id_hash, pooled = F.xxhash64("doc_id").alias("id_hash"), F.sort_array(F.flatten(F.collect_list("drawn_for")))
