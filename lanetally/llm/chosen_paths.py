@@ -5,7 +5,7 @@ sets that share the tokens there go on together. Small buckets are compared by b
 again, unless their sets are so alike on average that splitting would only multiply them. Runs are repeated until the
 recall is reached.
 
-What leaves this module is not pairs but edges that connect them, so a group of n near copies costs about n rows.
+What leaves this module is not pairs but the groups that hold them, so n near copies cost about n rows.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
-from lanetally.llm.words import lists_by_owner, records, runs, spread
+from lanetally.llm.words import lists_by_owner, mixed, records, runs, spread
 from lanetally.operators.components import lowest_connected
 from lanetally.operators.lookup import Lookup
-from lanetally.runtime import materialize_packed
+from lanetally.runtime import materialize_as_table, materialize_packed
 
 SMALL_BUCKET = 128
 # About this many sets of a large bucket are looked at to tell how alike they are.
@@ -71,8 +72,23 @@ class PathShape:
         return np.array([math.comb(size, n) * chance**n * (1 - chance) ** (size - n) for n in range(size + 1)])
 
 
-def candidate_edges(sets: DataFrame, shape: PathShape, small_bucket: int = SMALL_BUCKET) -> DataFrame:
-    """Edges (``a``, ``b``) that connect every two ``sets`` (``id``, ``sketch``) which may reach the threshold."""
+class Candidates(NamedTuple):
+    """Sets that may be similar. Each row puts the set ``b`` with the hub of its group, ``a``.
+
+    In ``small``, a ``group`` is those of a small bucket whose sketches connect them. ``alike`` has the large buckets
+    that were not split.
+    """
+
+    small: DataFrame
+    alike: DataFrame
+
+    @property
+    def edges(self) -> DataFrame:
+        return self.small.select("a", "b").union(self.alike)
+
+
+def find_candidates(sets: DataFrame, shape: PathShape, small_bucket: int = SMALL_BUCKET) -> Candidates:
+    """Groups that bring together every two ``sets`` (``id``, ``sketch``) which may reach the threshold."""
     small, alike, done, depth = [], [], 0, EXPECTED_DEPTH
     while done < (needed := shape.runs(depth)):
         roots = F.explode(F.sequence(F.lit(done), F.lit(needed - 1)).cast("array<long>"))
@@ -80,7 +96,8 @@ def candidate_edges(sets: DataFrame, shape: PathShape, small_bucket: int = SMALL
         while crowd is not None:
             crowd, level = _split(crowd, shape, small_bucket, small, alike), level + 1
         done, depth = needed, max(depth, level)
-    return reduce(DataFrame.unionByName, alike, _brute_force(reduce(DataFrame.union, small), sets, shape))
+    groups = _brute_force(reduce(DataFrame.union, small), sets, shape)
+    return Candidates(groups, reduce(DataFrame.union, alike, groups.select("a", "b").limit(0)))
 
 
 def _split(
@@ -105,8 +122,8 @@ def _split(
     uniform = probed.where(_mean_agreement(F.col("seen")) >= ALIKE_SHARE * shape.least_agreement)
     judged = Lookup(uniform.drop("seen")).join(crowded, ["bucket"], "left")
     alike.append(judged.where(F.col("hub").isNotNull()).select(F.col("hub").alias("a"), F.col("id").alias("b")))
-    mixed, size = materialize_packed(judged.where(F.col("hub").isNull()).drop("size", "hub"))
-    return mixed if size else None
+    varied, rows = materialize_as_table(judged.where(F.col("hub").isNull()).drop("size", "hub"))
+    return varied if rows else None
 
 
 def _next(bucket: str, choice: int) -> Column:
@@ -142,7 +159,7 @@ def _brute_force(placed: DataFrame, sets: DataFrame, shape: PathShape) -> DataFr
         connect = partial(_connecting_edges, shape.least_agreement)
         return pa.concat_arrays([connect(bucket_sets[start:stop]) for start, stop in runs(sizes, 64 * SMALL_BUCKET)])
 
-    edges = F.arrow_udf(compare, "array<struct<a long, b long>>").asNondeterministic()
+    edges = F.arrow_udf(compare, "array<struct<group long, a long, b long>>").asNondeterministic()
     # Stored, as a further Python step in the same task would double the workers, and the memory, of each executor.
     return materialize_packed(buckets.select(edges("sets").alias("edges")).select(F.inline("edges")))[0]
 
@@ -157,5 +174,9 @@ def _connecting_edges(least_agreement: int, buckets: pa.Array) -> pa.Array:
         one = one[(sketches[one] == sketches[one + distance]).sum(axis=1, dtype=np.uint8) >= least_agreement]
         pairs.append([one, one + distance])
     hubs, ids = lowest_connected(len(sets), *np.hstack(pairs)), sets.field("id").to_numpy()
-    rays = np.flatnonzero(hubs != np.arange(len(sets)))
-    return lists_by_owner(bucket[rays], records(a=ids[hubs[rays]], b=ids[rays]), len(buckets))
+    # A group is named after its members, so the same sets found in different buckets are one group.
+    names = np.zeros(len(sets), np.uint64)
+    np.add.at(names, hubs, mixed(ids.astype(np.uint64) + np.uint64(1)))
+    grouped = np.flatnonzero(np.bincount(hubs)[hubs] > 1)
+    rows = records(group=names[hubs[grouped]].view(np.int64), a=ids[hubs[grouped]], b=ids[grouped])
+    return lists_by_owner(bucket[grouped], rows, len(buckets))

@@ -1,9 +1,13 @@
-"""Counting exactly which sets of a neighbourhood are similar, without ever listing the pairs.
+"""Counting exactly which of the candidate sets are similar.
 
-A neighbourhood that fits one task is compared there. A larger one is cut into blocks that are compared two at a time,
-and two things keep that cheap. Each set travels as its difference from a centre, which leaves every similarity intact.
-And by the triangle inequality, the sets in the *core* around the centre are all similar to each other and to no *far*
-set, so they are compared only with the *rim* in between. A million close variants of one text need no comparison.
+Candidates that hang together form a neighbourhood, and one that fits a task is compared there. A larger one can be a
+long chain in which each set has few partners, so its sets are compared only within their small buckets.
+
+That leaves the *crowds*: the large buckets whose sets are alike. A crowd is cut into blocks that are compared two at a
+time, without listing pairs, and two things keep that cheap. Each set travels as its difference from a centre, which
+leaves every similarity intact. And by the triangle inequality, the sets in the *core* around the centre are all
+similar to each other and to no *far* set, so they are compared only with the *rim* in between. A million close
+variants of one text need no comparison.
 """
 
 from __future__ import annotations
@@ -13,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanetally.llm.chosen_paths import Candidates
 from lanetally.llm.columns import with_fields
 from lanetally.llm.words import records
-from lanetally.operators.components import lowest_connected
+from lanetally.operators.components import connected_components, lowest_connected
 from lanetally.operators.lookup import Lookup
-from lanetally.runtime import materialize_packed
+from lanetally.runtime import materialize_packed, task_count
 
 # The shingles in a block. A set counts as at least the root of this many, which also bounds the sets in a block.
 BLOCK_SHINGLES = 1 << 19
@@ -26,17 +31,63 @@ CENTRE_SAMPLE = 15
 
 _FAR, _RIM, _CORE = range(3)
 _SHINGLES_AT_ONCE = 2_048
+_PARTNERS = pa.list_(pa.struct(dict.fromkeys(("id", "links", "hub"), pa.int64())))
 
 
-def exact_links(members: DataFrame, threshold: float, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Compare ``members`` (``id``, ``neighbourhood``, ``copies``, ``size``, ``shingles``) within their neighbourhoods.
+def exact_links(
+    members: DataFrame, candidates: Candidates, threshold: float, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Compare ``members`` (``id``, ``neighbourhood``, ``copies``, ``size``, ``shingles``) with their candidates.
 
     Returns rows (``id``, ``links``, ``hub``), perhaps several per set. A set's ``links`` add up to the copies of all
     other sets that reach the threshold with it, and the edges from ``id`` to ``hub`` connect what those links connect.
     """
+    large = _beyond_one_task(members, block_shingles)
+    if large.is_empty:
+        return _within_neighbourhoods(members, large, threshold, block_shingles)
+    crowds = Lookup(connected_components(candidates.alike).toDF("id", "crowd"))
+    marked = large.join(members, ["neighbourhood"], "left").join(crowds.hinted, "id", "left")
+    split = F.col("sets").isNotNull()
+    regrouped = {"neighbourhood": F.when(split, F.col("crowd")).otherwise(F.col("neighbourhood")), "split": split}
+    members, _ = materialize_packed(marked.withColumns(regrouped).drop("sets", "crowd"))
+    together = members.dropna(subset="neighbourhood").drop("split")
+    inside = _within_neighbourhoods(together, _beyond_one_task(together, block_shingles), threshold, block_shingles)
+    return inside.union(_within_buckets(members.where("split"), candidates.small, threshold))
+
+
+def _beyond_one_task(members: DataFrame, block_shingles: int) -> Lookup:
     load = F.sum(_load(block_shingles)).alias("load")
     totals = members.groupBy("neighbourhood").agg(F.count("*").alias("sets"), load)
-    large = Lookup(totals.where(F.col("load") > block_shingles).drop("load"))
+    return Lookup(totals.where(F.col("load") > block_shingles).drop("load"))
+
+
+def _within_buckets(members: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """The links between sets that share a small bucket but no crowd. One that several buckets find counts once."""
+
+    def compare(sets: pa.Array) -> pa.Array:
+        return pa.array([_partners(threshold, group.values) for group in sets], _PARTNERS)
+
+    apart = members.withColumn("crowd", F.coalesce("neighbourhood", "id"))
+    placed = groups.select("group", F.col("b").alias("id")).join(apart.select("id", "crowd").hint("merge"), "id")
+    several_crowds = (F.min("crowd") < F.max("crowd")).alias("needed")
+    needed = placed.groupBy("group").agg(F.collect_set("id").alias("ids"), several_crowds).where("needed")
+    filled = needed.select("group", F.explode("ids").alias("id")).join(apart.hint("merge"), "id")
+    gathered = F.collect_list(F.struct("id", "crowd", "copies", "size", "shingles")).alias("sets")
+    buckets = filled.repartition(task_count(members.sparkSession), "group").groupBy("group").agg(gathered)
+    verify = F.arrow_udf(compare, "array<struct<id long, links long, hub long>>").asNondeterministic()
+    return buckets.select(verify("sets").alias("found")).select(F.inline("found")).distinct()
+
+
+def _partners(threshold: float, sets: pa.StructArray) -> list[tuple[int, int, int]]:
+    ids, crowd, copies, sizes = (sets.field(name).to_numpy() for name in ("id", "crowd", "copies", "size"))
+    every = np.arange(len(sets))
+    linked = _similar(sets.field("shingles").to_pylist(), sizes, every, every, threshold)
+    one, other = np.nonzero(linked & (crowd[:, None] != crowd))
+    return list(zip(ids[one].tolist(), copies[other].tolist(), ids[other].tolist()))
+
+
+def _within_neighbourhoods(members: DataFrame, large: Lookup, threshold: float, block_shingles: int) -> DataFrame:
+    """The links between any two sets of a neighbourhood."""
     whole = {"block": F.lit(0), "partner": F.lit(0)}
     if large.is_empty:
         return _compare_blocks(members.withColumns(whole), threshold)
@@ -126,8 +177,7 @@ def _compare(threshold: float, sets: pa.Table) -> pa.Table:
     low, high = sets["low"][0].as_py(), sets["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
-    distances, both = _distances(sets["shingles"].to_pylist(), left, right), sizes[left, None] + sizes[right]
-    linked = ((both - distances) / (both + distances) >= threshold) & (left[:, None] != right)
+    linked = _similar(sets["shingles"].to_pylist(), sizes, left, right, threshold) & (left[:, None] != right)
     links = np.zeros(len(sets), np.int64)
     links[left], links[right] = linked @ copies[right], copies[left] @ linked
     one, other = np.nonzero(linked)
@@ -135,6 +185,11 @@ def _compare(threshold: float, sets: pa.Table) -> pa.Table:
     return pa.table({"id": ids[links > 0], "links": links[links > 0], "hub": hubs[links > 0]})
 
 
+def _similar(sets: list[bytes], sizes: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    distances, both = _distances(sets, left, right), sizes[left, None] + sizes[right]
+    return (both - distances) / (both + distances) >= threshold
+
+
 def _distances(sets: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The size of the symmetric difference of every left with every right set, by products of 0/1 matrices."""
     lengths = np.array([len(shingles) // 8 for shingles in sets])

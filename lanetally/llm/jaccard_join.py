@@ -1,7 +1,7 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, for removing near duplicates.
 
 Equal sets are folded into one. Chosen paths over short sketches then gather the sets into neighbourhoods, and only
-the texts in a neighbourhood are read again and compared exactly. No step lists pairs.
+the texts in a neighbourhood are read again and compared exactly.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanetally.llm.chosen_paths import SMALL_BUCKET, PathShape, candidate_edges
+from lanetally.llm.chosen_paths import SMALL_BUCKET, PathShape, find_candidates
 from lanetally.llm.columns import with_fields
 from lanetally.llm.exact_links import BLOCK_SHINGLES, exact_links
 from lanetally.llm.shingles import SHINGLE_WORDS, fingerprints, shingle_sets
@@ -39,7 +39,7 @@ def jaccard_classes(
     Two rows are linked if the shingles of their whole ``text`` reach the ``threshold``; ``n_links`` counts a row's
     partners, exact copies included. A class is what links connect, and its id is its lowest ``doc_id``. No link is
     false. A pair right at the threshold is found with a probability of at least ``recall``, a closer one far more
-    surely, and once two sets are in one neighbourhood their link cannot be missed.
+    surely. A very long text takes up to 14 times its size while it is cut, and eight bytes a word when compared.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A text of fewer than
     ``shingle_words`` matches only the same words, and one without a word only the same characters; null and blank
@@ -55,9 +55,10 @@ def jaccard_classes(
     folded = rows.groupBy("digest", "size", "sketch").agg(F.count("*").alias("copies"), *first_row)
     sets, _ = materialize_packed(folded.withColumn("id", F.monotonically_increasing_id()))
 
-    edges = candidate_edges(sets, PathShape(threshold, recall), small_bucket)
-    members = sets.drop("digest", "sketch").join(connected_components(edges).toDF("id", "neighbourhood"), "id")
-    found, _ = materialize_packed(exact_links(_with_shingles(members, texts, shingle_words), threshold, block_shingles))
+    candidates = find_candidates(sets, PathShape(threshold, recall), small_bucket)
+    neighbourhoods = connected_components(candidates.edges).toDF("id", "neighbourhood")
+    members = _with_shingles(sets.drop("digest", "sketch").join(neighbourhoods, "id"), texts, shingle_words)
+    found, _ = materialize_packed(exact_links(members, candidates, threshold, block_shingles))
 
     verdicts = Lookup(_verdicts(sets, found))
     judged = verdicts.join(rows.select("doc_id", "digest"), ["digest"], "left", spread_by="doc_id")
