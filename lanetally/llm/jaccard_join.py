@@ -69,13 +69,18 @@ def jaccard_classes(
 def drop_near_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Keep one row per class of ``jaccard_classes``, that of its lowest ``doc_id``, with all its columns.
 
-    Rows without a ``doc_id`` were not compared and stay. Of rows with the same id and text, one stays.
+    Rows without a ``doc_id`` were not compared and stay. Of rows with the same id and text, one stays. Only the rows
+    whose id may go or be repeated are shuffled.
     """
-    verdicts = classes.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("class_id")).alias("stays"))
-    going = Lookup(verdicts.where(~F.col("stays")).select("doc_id"))
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(going.hinted, "doc_id", "left_anti")
+    stays = F.bool_or(F.col("doc_id") == F.col("class_id")).alias("stays")
+    verdicts = classes.groupBy("doc_id").agg(stays, F.count("*").alias("rows"))
+    affected = Lookup(verdicts.where(~F.col("stays") | (F.col("rows") > 1)).drop("rows"))
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    possible, others = affected.sieve(rows.dropna(subset="doc_id"), ["doc_id"])
+    staying = possible.join(affected.hinted.where(~F.col("stays")), "doc_id", "left_anti")
     place = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id"))
-    return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    once = staying.union(rows.where(F.col("doc_id").isNull())).withColumn("place", place).where(F.col("place") == 1)
+    return others.union(once.drop("place")).select("row.*")
 
 
 def _verdicts(sets: DataFrame, found: DataFrame) -> DataFrame:
@@ -94,7 +99,8 @@ def _verdicts(sets: DataFrame, found: DataFrame) -> DataFrame:
 
 def _with_shingles(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Read one text of each set again. ``version`` tells it from other texts under the same ``doc_id``."""
-    fetched = texts.join(Lookup(members).hinted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+    wanted, keys = Lookup(members), ["doc_id", "version"]
+    fetched = wanted.sieve(texts, ["doc_id"])[0].join(wanted.hinted, keys).dropDuplicates(keys)
     shingles = shard_udf(partial(_packed_sets, shingle_words), "binary")("text")
     return materialize_packed(fetched.select("id", "neighbourhood", "copies", "size", shingles.alias("shingles")))[0]
 

@@ -85,12 +85,13 @@ def test_each_stage_drops_what_was_planted_for_it_and_the_mix_follows_the_weight
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_stages_take_odd_and_repeated_rows_and_leave_extra_columns_alone(spark, planted, name, stage):
-    rows = corpus.texts_frame(spark, [*ODD_TEXTS, prose(7, 200)]).withColumn("source", F.lit(None).cast("string"))
+    texts = [*ODD_TEXTS, prose(7, 200), prose(8, 60_000)]
+    rows = corpus.texts_frame(spark, texts).withColumn("source", F.lit(None).cast("string"))
     rows = with_clashing_columns(rows.union(rows).union(rows.withColumn("doc_id", F.lit(None))))
     result = stage(spark, materialize(rows), planted[0])
     assert result.columns[: len(rows.columns)] == rows.columns
     kept = result.collect()
-    assert prose(7, 200) in {row.text for row in kept} and all(row[name] == "own" for row in kept for name in CLASHING)
+    assert {row.text for row in kept} >= set(texts[-2:]) and {row[name] for row in kept for name in CLASHING} == {"own"}
 
 
 @pytest.mark.parametrize(("table", "operator"), OPERATORS.values(), ids=OPERATORS)
