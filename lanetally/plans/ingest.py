@@ -241,7 +241,7 @@ def _load_over_original(
         )
         return stage_sources(from_pooled_feeds(feeds), targets_of(sources, table), warehouse, (highest_id or 0) + 1)
 
-    staged, *_ = concurrently(spark, stage, *([] if replace else [lambda: stored.append(original)]))
+    staged, *_ = concurrently(spark, stage, *([] if replace else [lambda: stored.copy(original)]))
     if replace and not staged.loads:
-        stored.append(original)
+        stored.copy(original)
     return publish_sources(staged, warehouse, replace)

@@ -95,5 +95,5 @@ def working_copy(data_dir: str, warehouse: Warehouse, name: str = COUNT_TABLE) -
     """A count table in ``warehouse``. On first use it gets the rows of its namesake in ``data_dir``, if any."""
     table = count_table(warehouse, name)
     if not table.version and (original := original_counts(warehouse.spark, data_dir, name)):
-        table.append(original)
+        table.copy(original)
     return table

@@ -110,6 +110,10 @@ class CountTable(StoredTable):
         """An id above every one the table has held."""
         return self.marks.get(LAST_ID, 0) + 1
 
+    def copy(self, original: DataFrame) -> None:
+        """Add the rows of another count table without a shuffle, as each of its files holds only a few days."""
+        self.publish(write_counts(original, self._beside("_incoming"), self.next_id(), gather=False))
+
     def _write(self, rows: DataFrame) -> Load:
         return write_counts(rows, self._beside("_incoming"), self.next_id())
 
@@ -120,11 +124,11 @@ def count_table(warehouse: Warehouse, name: str = COUNT_TABLE, merge: Merge | No
     return CountTable(warehouse.spark, path, ddl(STORED_COLUMNS), by_day("start_time"), merge)
 
 
-def write_counts(counts: DataFrame, folder: str, first_id: int, apart: Sequence[str] = ()) -> Load:
+def write_counts(counts: DataFrame, folder: str, first_id: int, apart: Sequence[str] = (), gather: bool = True) -> Load:
     """Write counts as a count table stores them, with new ids from ``first_id`` on."""
     own = [name for name in counts.columns if name.lower() not in STORED_COLUMNS]
     stored = conform(counts, ddl(STORED_COLUMNS), {name.lower(): name for name in counts.columns}, own)
-    return write_load(stored, folder, by_day("start_time"), first_id, apart)
+    return write_load(stored, folder, by_day("start_time"), first_id, apart, gather)
 
 
 def raw_counts(

@@ -77,17 +77,23 @@ class Load(NamedTuple):
 
 
 def write_load(
-    rows: DataFrame, folder: str, split: Split | None = None, first_id: int | None = None, apart: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    split: Split | None = None,
+    first_id: int | None = None,
+    apart: Sequence[str] = (),
+    gather: bool = True,
 ) -> Load:
     """Write ``rows`` into a new folder, with a subfolder for each value of the ``apart`` columns.
 
-    With ``first_id``, rows whose ``id`` is null get unique, though not consecutive, ids from there on.
-    They are numbered after the last shuffle, so a retried task cannot repeat another task's ids.
+    To ``gather`` each partition's rows costs a shuffle and makes few files. With ``first_id``, rows whose ``id`` is
+    null get unique, though not consecutive, ids from there on. They are numbered after the last shuffle, so a retried
+    task cannot repeat another task's ids.
     """
     layout = [*apart, split.unit] if split else list(apart)
     if split:
         rows = rows.withColumn(split.unit, split.period())
-    if layout:
+    if layout and gather:
         rows = rows.hint("rebalance", *layout)
     measures = [F.count("*").alias("rows")]
     if first_id is not None:

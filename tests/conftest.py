@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Tests write thousands of tiny files; without checksum files they start half as many chmod processes.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Clocks there skip 02:00 to 03:00 on 31 March 2024, a day that all test tables cover.
         "spark.sql.session.timeZone": "Europe/Paris",
     }
