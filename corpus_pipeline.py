@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter by quality, drop near duplicates and benchmark leaks, then mix.
 
 Each stage takes the documents that the one before kept, and the data folder for the tables it needs besides. All
-but the last return the columns they were given.
+but the last return the columns they were given, whatever those are called. Every stage reads a text whole however
+long it is, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,28 +22,41 @@ from lanetally.runtime import shared_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, texts without a word among it. It learns from the folder's labels."""
+    """Drop what the quality classifier rejects, null texts and those without a word among it.
+
+    It learns from the folder's labels. Each row is judged alone, so repeated rows all stay or all go.
+    """
     return _keep(docs, trained_classifier(spark, sf_dir).score, F.col("predicted") == 1)
 
 
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails a rule of the standard policy, as null and very short texts do."""
+    """Drop what fails a rule of the standard policy, as null and very short texts do. Repeats share their fate."""
     return _keep(docs, lambda texts: apply_policy(rule_ledger(texts)), F.col("kept"))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the lowest id."""
+    """Of each group of exact and near copies, keep the document with the lowest id.
+
+    Null and blank texts are one group, a repeated row stays once, and a row without an id stays uncompared.
+    """
     return drop_near_duplicates(docs, jaccard_classes(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a benchmark item. Cutting out only the item could leave its answer behind."""
+    """Drop documents that repeat a benchmark item. Cutting out only the item could leave its answer behind.
+
+    Null and empty texts stay. Each row is judged alone, so repeated rows all stay or all go.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return _keep(docs, lambda texts: find_contamination(texts, benchmark), ~F.col("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as ``docs`` has, by the sources' weights: one row per copy, with its ``epoch``."""
+    """Draw as many words as ``docs`` has, by the sources' weights: one row per copy.
+
+    Its ``epoch`` and the source it is ``drawn_for`` replace any columns of those names. A null source is a source of
+    its own, a text without words is never drawn, and a repeated row counts each time.
+    """
     mixer = Mixer(docs)
     return mixed_documents(docs, mixer.plan(weighted_targets(mixer)))
 
