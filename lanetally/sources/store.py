@@ -90,7 +90,7 @@ def write_load(
     null get unique, though not consecutive, ids from there on. They are numbered after the last shuffle, so a retried
     task cannot repeat another task's ids.
     """
-    layout = [*apart, split.unit] if split else list(apart)
+    rows, layout = rows.drop(LOAD, DAY, HOUR), [*apart, split.unit] if split else list(apart)
     if split:
         rows = rows.withColumn(split.unit, split.period())
     if layout and gather:
