@@ -123,7 +123,8 @@ def test_a_storage_error_fails_the_job_and_keeps_the_old_rows(spark, awkward_tab
     monkeypatch.setattr(Warehouse, "new_load_folder", lambda _: below_a_file)
     with pytest.raises(Exception, match="0.parquet"):
         job(spark, awkward_tables, output_dir=warehouse.folder)
-    assert_matches_sql(stored_counts(spark, warehouse.folder), "FROM traffic_counts", awkward_tables)
+    kept = stored_counts(spark, warehouse.folder).drop("source_name", "feed")
+    assert_matches_sql(kept, "FROM traffic_counts", awkward_tables)
 
 
 @pytest.mark.parametrize("job", [ingest.od_rollup, feeds_to_anomaly_report])

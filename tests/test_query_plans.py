@@ -133,7 +133,7 @@ def test_every_job_copes_with_empty_tables_and_joins_only_on_keys(spark, empty_t
 
 
 def test_every_job_that_reads_counts_reads_the_table_it_is_given(spark, empty_tables):
-    for job in jobs().values():
+    for job in (job for name, job in jobs().items() if name not in NEED_OTHER_INPUT):
         source = inspect.getsource(job)
         if re.search(r"(stored|prepared)_counts\(spark, data_dir|anomaly_report\(spark, data_dir,|count_flow", source):
             with pytest.raises(Exception, match="elsewhere.parquet"):

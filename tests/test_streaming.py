@@ -47,11 +47,12 @@ def deliveries():
 
 def run_with_stops(run):
     """Run a stream that is stopped after every single commit, until it has nothing left to commit."""
-    while True:
+    for _ in range(20):
         with stop_at_commit(2) as refused:
             result = run()
         if not refused:
             return result
+    pytest.fail("the stream makes no progress between stops")
 
 
 def results_per_delivery(job, spark, tmp_path, warehouse):
