@@ -9,14 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lanetally.llm.words import offsets_of, spread
-from lanetally.models.weights import Weights, descend, unflatten
+from lanetally.llm.words import offsets_of
+from lanetally.models.weights import Weights
 
 EMBEDDING_SIZE = 32
 ATTENTION_SIZE = 16
-BAGS_PER_STEP = 64
-LEARNING_RATE = 0.005
-WEIGHT_DECAY = 1e-4
 
 
 class Pass(NamedTuple):
@@ -79,19 +76,5 @@ def initial_weights(features: int, chance: np.random.Generator) -> Weights:
     }
 
 
-def train(instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> Weights:
-    """Learn encoder, attention and head together from one label per bag."""
-    chance, starts = np.random.default_rng(seed), offsets_of(sizes)
-    start = {name: value.astype(np.float32) for name, value in initial_weights(instances.shape[1], chance).items()}
-
-    def decayed_gradient(weights: Weights, bags: np.ndarray) -> Weights:
-        bag, place = spread(sizes[bags])
-        slopes = gradient(weights, instances[starts[bags][bag] + place], sizes[bags], labels[bags])
-        return {name: slope + WEIGHT_DECAY * weights[name] for name, slope in slopes.items()}
-
-    minibatches = (chance.integers(len(sizes), size=BAGS_PER_STEP) for _ in range(steps if len(sizes) else 0))
-    return unflatten(descend(start, decayed_gradient, minibatches, LEARNING_RATE)[0], start)
-
-
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetally.llm import attention
 from lanetally.llm.columns import with_fields
 from lanetally.llm.passages import FEATURES, STYLE_FEATURES, passage_features
-from lanetally.llm.words import offsets_of, records, shard_udf
-from lanetally.models.weights import Weights
+from lanetally.llm.words import SHARD_BYTES, offsets_of, records, runs, shard_udf
+from lanetally.models.weights import Weights, adam, flatten
 from lanetally.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 KEEP_FROM = 0.3
+LEARNING_RATE = 0.07
+WEIGHT_DECAY = 1e-4
+# The labelled documents that one training task takes.
+TASK_DOCUMENTS = 1_500
 
 # Keeps a measure that hardly varies in the sample from being blown up when it is standardised.
 _LEAST_SPREAD = 0.05
 
+# What is added up over the sample, given some bags' passages, their sizes and their labels.
+Summand = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -36,48 +48,86 @@ class QualityClassifier:
         labels: DataFrame,
         *,
         max_documents: int = 8_000,
-        steps: int = 1_500,
+        steps: int = 50,
         seed: int = 0,
     ) -> QualityClassifier:
         """Learn from the ``text`` of the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-        The sample is ``max_documents`` drawn from the labels by a seeded hash, each with all its passages. It is held
-        in memory, at about 1.5 kB a passage. A repeated row counts once, and labels that disagree are averaged. Texts
-        without words teach nothing; with nothing to learn from, every text scores 0.5.
+        The sample is ``max_documents`` drawn from the labels by a seeded hash, each with all its passages, however
+        long it is. They stay on the executors, which add up the gradient of each of the ``steps``. An id counts once,
+        with one of its texts and the mean of its labels. Texts without words teach nothing; with nothing to learn
+        from, every text scores 0.5.
         """
-        draw = F.xxhash64("doc_id", F.lit(seed))
-        usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-        chosen = materialize(usable.orderBy(draw).limit(max_documents))
-        examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        bag = shard_udf(_training_bags, "binary")("text")
-        bags = examples.select(draw.alias("draw"), "quality", bag.alias("bag")).distinct()
-        sample = bags.where(F.length("bag") > 0).orderBy("draw", "bag").limit(max_documents).toArrow()
-
-        stored = [np.frombuffer(bag, np.float16).reshape(-1, FEATURES) for bag in sample["bag"].to_pylist()]
-        instances = np.concatenate([np.zeros((0, FEATURES), np.float32), *stored])
-        centre, scale = np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32)
-        if stored:
-            centre = instances.mean(axis=0)
-            scale[:STYLE_FEATURES] = instances[:, :STYLE_FEATURES].std(axis=0) + _LEAST_SPREAD
-        instances -= centre
-        instances /= scale
-        sizes, truth = np.array([len(bag) for bag in stored], np.int64), sample["quality"].to_numpy()
-        weights = attention.train(instances, sizes, truth.astype(np.float32), steps, seed)
+        bags = _sampled_bags(documents, labels, max_documents, seed)
+        start = attention.initial_weights(FEATURES, np.random.default_rng(seed))
+        moments = _summed(bags, _moments)
+        if not moments.any():
+            return cls(start)
+        count, passages, centre, squares = moments[0], moments[1], *moments[2:].reshape(2, -1) / moments[1]
+        scale = np.ones(FEATURES)
+        scale[:STYLE_FEATURES] = np.sqrt(np.maximum(squares - centre**2, 0))[:STYLE_FEATURES] + _LEAST_SPREAD
+        log.info("learning from %d passages of %d documents", passages, count)
+
+        def gradient(weights: Weights, _: int) -> np.ndarray:
+            slopes = _summed(bags, partial(_slopes, weights, centre, scale))
+            return slopes / count + WEIGHT_DECAY * flatten(weights, weights)
+
+        weights = adam(start, gradient, steps, LEARNING_RATE)
         encoder = weights["encoder"] / scale[:, None]
-        return cls(weights | {"encoder": encoder, "encoder_bias": weights["encoder_bias"] - centre @ encoder})
+        unscaled = weights | {"encoder": encoder, "encoder_bias": weights["encoder_bias"] - centre @ encoder}
+        return cls({name: tensor.astype(np.float32) for name, tensor in unscaled.items()})
 
     def score(self, documents: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
         """Judge every passage of every row's ``text``, without a shuffle.
 
         Adds or replaces ``score`` (the probability of good quality), ``predicted`` (1 from ``keep_from`` on),
-        ``n_passages`` and ``key_passage``, the one with the most attention, counted from 0. A null text or one
-        without words has no passage and scores 0.
+        ``n_passages`` and ``key_passage``, the first with the most attention, counted from 0. A null text or one
+        without words has no passage and scores 0. A very long text takes up to 14 times its size in its task.
         """
         judge = shard_udf(partial(_judged, self.weights), "score double, n_passages long, key_passage long")
         scored = with_fields(documents, judge("text"))
         return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
 
 
+def _sampled_bags(documents: DataFrame, labels: DataFrame, max_documents: int, seed: int) -> DataFrame:
+    """Each sampled document's ``quality`` and ``bag``, in tasks and an order that depend on the sample alone."""
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    chosen = materialize(usable.orderBy(draw).limit(max_documents))
+    tasks = chosen.count() // TASK_DOCUMENTS + 1
+    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    task, bag = F.pmod(draw, F.lit(tasks)).cast("int"), shard_udf(_training_bags, "binary")("text")
+    dealt = examples.select(task, draw, "quality", bag).toDF("task", "draw", "quality", "bag")
+    once = dealt.repartitionById(tasks, "task").groupBy("task", "draw", "quality").agg(F.max("bag").alias("bag"))
+    return materialize(once.where(F.length("bag") > 0).sortWithinPartitions("task", "draw"))
+
+
+def _summed(bags: DataFrame, summand: Summand) -> np.ndarray:
+    """Add up over all bags, a megabyte of them at a time. One vector per task comes back."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1)
+        for batch in batches:
+            lengths, labels = pc.binary_length(batch["bag"]).to_numpy(), batch["quality"].to_numpy()
+            for start, stop in runs(lengths, SHARD_BYTES):
+                passages = np.frombuffer(b"".join(batch["bag"][start:stop].to_pylist()), np.float16)
+                sizes = lengths[start:stop] // (FEATURES * passages.itemsize)
+                total = total + summand(passages.reshape(-1, FEATURES).astype(float), sizes, labels[start:stop])
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+    return sum((np.frombuffer(total) for (total,) in bags.mapInArrow(add_up, "total binary").collect()), np.zeros(1))
+
+
+def _moments(passages: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.concatenate([[len(labels), sizes.sum()], passages.sum(axis=0), np.square(passages).sum(axis=0)])
+
+
+def _slopes(
+    weights: Weights, centre: np.ndarray, scale: np.ndarray, passages: np.ndarray, sizes: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    return len(labels) * flatten(attention.gradient(weights, (passages - centre) / scale, sizes, labels), weights)
+
+
 def _training_bags(shard: pa.Array) -> pa.Array:
     features, sizes = passage_features(shard)
     bags = np.split(features.astype(np.float16), np.cumsum(sizes)[:-1])

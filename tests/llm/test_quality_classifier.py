@@ -1,11 +1,17 @@
-from unittest.mock import patch
+import logging
+import math
+import string
+import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lanetally.llm import attention, jobs
 from lanetally.llm.quality_classifier import QualityClassifier
+from lanetally.llm.words import UNSPACED, Words
 from lanetally.runtime import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, texts_frame
 
@@ -25,7 +31,7 @@ def examples(spark):
 
 @pytest.fixture(scope="module")
 def classifier(examples):
-    return QualityClassifier.fit(*examples, steps=300)
+    return QualityClassifier.fit(*examples)
 
 
 def test_the_gradient_is_that_of_the_cross_entropy():
@@ -53,13 +59,63 @@ def test_the_end_of_a_very_long_text_is_read(spark, classifier):
     assert by_id(scored, "n_passages", "key_passage") == [(5001, 5000)]
 
 
-def test_every_passage_of_a_long_labelled_text_is_learned_from(spark):
-    documents = texts_frame(spark, [prose(1, 48 * 100), f"{prose(2, 48)} {JUNK} {prose(3, 48 * 498)}"])
-    labels = small_frame(spark, [(0, 1), (1, 0)], "doc_id long, quality int")
-    with patch.object(attention, "train", wraps=attention.train) as train:
+def test_every_passage_of_long_labelled_texts_is_learned_from_without_leaving_the_executors(spark, caplog):
+    documents = spark.range(150).select(F.col("id").alias("doc_id"), F.lit(prose(1, 48 * 400)).alias("text"))
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    tracemalloc.start()
+    with caplog.at_level(logging.INFO, "lanetally"):
         QualityClassifier.fit(documents, labels, steps=1)
-    instances, sizes, *_ = train.call_args.args
-    assert sorted(sizes) == [100, 500] and len(instances) == 600
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert "learning from 60000 passages of 150 documents" in caplog.messages and peak_bytes < 5 << 20
+
+
+def plain_features(text):
+    """One passage at a time and one word at a time."""
+    data = (text or "").encode()
+    words = Words(pa.array([data], pa.large_binary()), UNSPACED)
+    spelled = data.lower().split()
+    triples = Counter(zip(spelled, spelled[1:], spelled[2:]))
+    kinds = [*map(str.encode, (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\n\r"))]
+    kinds += [bytes(range(128, 256)), *map(str.encode, string.punctuation), bytes(range(256))]
+
+    def shares(values, options):
+        return [values.count(option) / len(values) for option in options]
+
+    passages = math.ceil(len(spelled) / 48)
+    for number in range(passages):
+        places = range(number * len(spelled) // passages, (number + 1) * len(spelled) // passages)
+        own = [spelled[place] for place in places]
+        raw = words.data[words.starts[places[0]] : words.ends[places[-1]]]
+        yield np.sqrt(
+            shares([next(n for n, kind in enumerate(kinds) if byte in kind) for byte in raw], range(len(kinds)))
+            + shares([min(len(word) // 2, 7) for word in own], range(8))
+            + shares([word == before for word, before in zip(own, [None, *own])], [True])
+            + shares([own.count(word) > 1 for word in own], [True])
+            + shares([triples[tuple(spelled[place : place + 3])] > 1 for place in places], [True])
+            + [len(own) / 48]
+            + shares((words.hashes()[places] % 128).tolist(), range(128))
+        )
+
+
+def test_scores_equal_a_loop_over_documents_and_passages(spark, classifier):
+    def sigmoid(value):
+        return 1 / (1 + np.exp(-value))
+
+    def plain_score(text, w=classifier.weights):
+        embedded = [np.tanh(passage @ w["encoder"] + w["encoder_bias"]) for passage in plain_features(text)]
+        odds = [math.exp((np.tanh(h @ w["content"]) * sigmoid(h @ w["gate"])) @ w["relevance"]) for h in embedded]
+        pooled = sum(share * h for share, h in zip(odds, embedded)) / sum(odds)
+        return sigmoid(pooled @ w["head"] + w["head_bias"][0])
+
+    texts = [*ODD_TEXTS[3:], spoiled(1, 3), *(prose(seed, 37 * seed) for seed in range(1, 6))]
+    scores = by_id(classifier.score(texts_frame(spark, texts)), "score")
+    assert scores == pytest.approx(list(map(plain_score, texts)), abs=1e-5)
+
+
+def test_of_equal_passages_the_first_is_the_key(spark, classifier):
+    twice_spoiled = " ".join([prose(1, 48), JUNK, prose(2, 48), JUNK, prose(3, 48 * 4)])
+    assert by_id(classifier.score(texts_frame(spark, [twice_spoiled])), "key_passage") == [1]
 
 
 def test_texts_without_words_score_zero_and_other_odd_ones_get_a_probability(spark, classifier):
@@ -69,9 +125,9 @@ def test_texts_without_words_score_zero_and_other_odd_ones_get_a_probability(spa
 
 def test_the_sample_is_the_same_however_rows_are_partitioned_or_repeated(examples):
     documents, labels = examples
-    once = QualityClassifier.fit(documents, labels, max_documents=50, steps=20)
+    once = QualityClassifier.fit(documents, labels, max_documents=50, steps=5)
     doubled = (frame.union(frame).repartition(5) for frame in examples)
-    again = QualityClassifier.fit(*doubled, max_documents=50, steps=20)
+    again = QualityClassifier.fit(*doubled, max_documents=50, steps=5)
     assert all(np.array_equal(once.weights[name], again.weights[name]) for name in once.weights)
 
 
