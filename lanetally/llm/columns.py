@@ -34,10 +34,13 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
-    host = F.regexp_extract(or_empty(url), "://([^/?#]*)", 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(F.regexp_extract(or_empty(url), "://([^/?#]*)", 1))
 
 
 def url_path(url: Column | str) -> Column:

@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanetally.llm.columns import url_host, url_path, with_fields
+from lanetally.llm.columns import ascii_lower, indices, let, url_host, url_path
 from lanetally.llm.url_model import UrlModel, address_of
 from lanetally.operators.lookup import Lookup
+from lanetally.runtime import materialize, materialize_measuring, small_frame, task_count
 
 ALLOW, BLOCK = "allow", "block"
 BLOCK_ABOVE = 0.5
-# Every URL is held against every rule, which suits a list written by hand.
-MAX_RULES = 1_000
+RULE_SCHEMA = "verdict string, host string, path string"
 
 
 class Rule(NamedTuple):
@@ -26,38 +26,73 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def apply_rules(pages: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
     """Add or replace ``host``, ``path``, and the ``rule`` that fits the ``url`` with its ``verdict``, else nulls.
 
-    The longest rule wins; among equally long ones the longer host, and then ``block``. A null URL or one without
-    ``://`` has an empty host and path, and no rule.
+    The ``rules`` can be a table of any length. The longest wins; among equally long ones the longer host, and then
+    ``block``. A null URL or one without ``://`` has an empty host and path, and no rule.
     """
-    if len(rules) > MAX_RULES or any(rule.verdict not in (ALLOW, BLOCK) or not rule.host for rule in rules):
-        raise ValueError(f"expected at most {MAX_RULES} rules, each with a host and the verdict {ALLOW} or {BLOCK}")
-
-    def fitting(rule: Rule) -> Column:
-        host = rule.host.lower()
-        fits = ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(rule.path)
-        return F.when(fits, F.struct(F.lit(host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")))
-
-    ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    parsed = with_fields(pages, F.struct(url_host("url").alias("host"), url_path("url").alias("path")))
-    no_rule = F.lit(None).cast("struct<rule string, verdict string>")
-    return with_fields(parsed, F.coalesce(*map(fitting, ranked), no_rule))
+    return _joined_back(pages, _ruled_urls(pages, rules))
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None, block_above: float = BLOCK_ABOVE
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame, model: UrlModel | None = None, block_above: float = BLOCK_ABOVE
 ) -> DataFrame:
     """Give every row a ``verdict``: that of its rule, or else ``block`` if ``p_rejected`` is above ``block_above``.
 
     Adds or replaces the columns of ``apply_rules`` and the model's ``log_ratio`` and ``p_rejected``. Unless a model
-    is given, one is fitted on all URLs that have a rule; if none has, everything is allowed.
+    is given, one is fitted on all URLs that have a rule; if none has, everything is allowed. A URL is judged once
+    however often it is repeated, and a very long one costs a row per character.
     """
-    ruled = apply_rules(pages, rules)
+    ruled = materialize(_ruled_urls(pages, rules).withColumn("address", address_of("url")))
     model = model or UrlModel.fit(ruled.select("url", (F.col("verdict") == BLOCK).alias("rejected")))
-    rows = ruled.drop("log_ratio", "p_rejected").select(address_of("url").alias("address"), F.struct("*").alias("row"))
-    spread = rows.withColumn("id", F.col("row.page_id") if "page_id" in pages.columns else F.col("row.url"))
-    scored = Lookup(model.score(pages)).join(spread, ["address"], "left").select("row.*", "log_ratio", "p_rejected")
     learned = F.when(F.col("p_rejected") > block_above, BLOCK).otherwise(ALLOW)
-    return scored.withColumn("verdict", F.coalesce("verdict", learned))
+    scored = ruled.join(model.score(ruled).hint("merge"), "address").drop("address")
+    return _joined_back(pages, scored.withColumn("verdict", F.coalesce("verdict", learned)))
+
+
+def _ruled_urls(pages: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
+    """Each distinct ``url`` with the columns of ``apply_rules``.
+
+    A URL looks up each suffix of its host, and then one prefix of its path for each length that the rules of that
+    suffix have. Its cost therefore does not grow with their number.
+    """
+    spark = pages.sparkSession
+    table = rules if isinstance(rules, DataFrame) else small_frame(spark, rules, RULE_SCHEMA)
+    table = table.select(ascii_lower("host").alias("domain"), F.col("path").alias("prefix"), "verdict")
+    sound = F.col("verdict").isin(ALLOW, BLOCK) & (F.col("domain") != "") & F.col("prefix").isNotNull()
+    table, measured = materialize_measuring(
+        table, faulty=F.count_if(~sound.eqNullSafe(True)), labels=F.max(F.size(F.split("domain", r"\.")))
+    )
+    if measured["faulty"]:
+        raise ValueError(f"{measured['faulty']} rules lack a host, a path or the verdict {ALLOW} or {BLOCK}")
+    lengths = Lookup(table.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    verdicts = Lookup(table.groupBy("domain", "prefix").agg(F.max("verdict").alias("verdict")))
+
+    distinct = pages.select("url").distinct().repartition(task_count(spark), F.xxhash64("url"))
+    urls = materialize(distinct.withColumns({"host": url_host("url"), "path": url_path("url")}))
+    domains = urls.select("url", "path", F.explode(_suffixes("host", measured["labels"] or 0)).alias("domain"))
+    tried = lengths.join(domains, ["domain"], spread_by="url").withColumn("length", F.explode("lengths"))
+    prefixes = tried.where(F.col("length") <= F.length("path")).withColumn("prefix", F.left("path", "length"))
+    fitting = verdicts.join(prefixes, ["domain", "prefix"], spread_by="url")
+    rule = F.concat("domain", "prefix")
+    best = F.max(F.struct(F.length(rule), F.length("domain"), rule.alias("rule"), "verdict")).alias("best")
+    winners = fitting.groupBy("url").agg(best).select("url", "best.rule", "best.verdict")
+    return urls.join(winners.hint("merge"), "url", "left")
+
+
+def _suffixes(host: str, most_labels: int) -> Column:
+    """The host's last label, its last two, and so on."""
+
+    def endings(labels: Column) -> Column:
+        counts = indices(1, F.least(F.size(labels), F.lit(most_labels)) + 1)
+        return F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
+
+    return let(F.split(host, r"\."), endings)
+
+
+def _joined_back(pages: DataFrame, by_url: DataFrame) -> DataFrame:
+    added = by_url.drop("url").columns
+    spread = F.col("page_id" if "page_id" in pages.columns else "url").alias("id")
+    rows = pages.drop(*added).select("url", spread, F.struct("*").alias("row"))
+    return Lookup(by_url).join(rows, ["url"], "left").select("row.*", *added)

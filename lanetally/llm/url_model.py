@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lanetally.llm.columns import or_empty, url_host
 from lanetally.operators.lookup import Lookup
-from lanetally.runtime import materialize
+from lanetally.runtime import materialize, task_count
 
 CONTEXT_CHARS = 4
 # One in this many addresses is kept out of the counts, to calibrate on.
@@ -46,7 +46,7 @@ class UrlModel:
         a histogram of their ratios. Without examples every URL gets a probability of one half.
         """
         labelled = examples.select(address_of("url").alias("address"), "rejected").dropna(subset="rejected")
-        labelled = materialize(labelled.distinct())
+        labelled = materialize(_spread(labelled.distinct()))
         calibrates = F.pmod(F.xxhash64("address"), F.lit(CALIBRATION_FOLDS)) == 0
         tally = F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected")
         counts = _grams(labelled.where(~calibrates), context_chars).groupBy("gram").agg(*tally)
@@ -66,7 +66,7 @@ class UrlModel:
         return scored.withColumn("p_rejected", 1 / (1 + F.exp(-self.slope * F.col("log_ratio") - self.intercept)))
 
     def _with_ratios(self, addresses: DataFrame) -> DataFrame:
-        numbered = materialize(addresses.withColumn("id", F.monotonically_increasing_id()))
+        numbered = materialize(_spread(addresses).withColumn("id", F.monotonically_increasing_id()))
         grams = _grams(numbered.select("id", "address"), self.context_chars)
         ratios = Lookup(self._gram_ratios(grams.select("gram")))
         mean = F.sum("units") / (F.count("*") * _UNITS_PER_NAT)
@@ -116,6 +116,11 @@ def address_of(url: Column | str) -> Column:
     return F.when(url.contains("://"), F.concat(url_host(url), after_host)).otherwise(url)
 
 
+def _spread(addresses: DataFrame) -> DataFrame:
+    """An address becomes dozens of grams, so Spark must not size its tasks by the addresses' bytes."""
+    return addresses.repartition(task_count(addresses.sparkSession), F.xxhash64("address"))
+
+
 def _grams(addresses: DataFrame, context_chars: int) -> DataFrame:
     """In place of ``address``, each of its characters and its end, with the characters before, as a ``gram``."""
     padded = F.concat(F.lit("\n" * context_chars), F.regexp_replace("address", "[^!-~]", " "), F.lit("\n"))

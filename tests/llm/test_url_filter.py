@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanetally.llm import jobs, jobs_sql
-from lanetally.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls
+from lanetally.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, Rule, apply_rules, filter_urls
 from lanetally.llm.url_model import CALIBRATION_FOLDS, UrlModel, address_of
 from lanetally.runtime import small_frame
 from tests.llm.corpus import assert_columns_match_sql, by_id
@@ -39,6 +39,23 @@ def test_equally_long_rules_go_by_host_and_then_by_blocking(spark):
         apply_rules(pages_frame(spark, []), [Rule("maybe", "org")])
 
 
+def test_a_table_of_a_hundred_thousand_rules_gives_what_trying_each_gives(spark):
+    chance = random.Random(4)
+    rules = [Rule(chance.choice([ALLOW, BLOCK]), f"site{n}.example") for n in range(60_000)]
+    rules += [Rule(chance.choice([ALLOW, BLOCK]), "example", f"/user/{n}") for n in range(40_000)]
+    urls = [f"https://www.site{chance.randrange(90_000)}.example/user/{chance.randrange(10**9)}" for _ in range(30)]
+    urls += [urls[0], "https://site7.example/", "https://xsite7.example/", f"https://{'a.' * 20_000}site7.example/"]
+
+    def longest_fit(url):
+        host, path = url.split("/")[2], "/" + url.split("/", 3)[3]
+        fits = (rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path))
+        best = max(fits, key=lambda rule: (len(rule.host + rule.path), len(rule.host)), default=None)
+        return (best.host + best.path, best.verdict) if best else (None, None)
+
+    ruled = apply_rules(pages_frame(spark, urls), small_frame(spark, rules, RULE_SCHEMA))
+    assert by_id(ruled, "rule", "verdict") == list(map(longest_fit, urls))
+
+
 def test_ratios_equal_the_textbook_recursion(spark, setting):
     chance = random.Random(1)
     rows = [(made_up_url(chance, shady, "example.org"), shady) for shady in [False, True] * 30]
