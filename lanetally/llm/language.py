@@ -65,6 +65,7 @@ class LanguageProfiles:
 
         ``score`` is the cosine with that prototype, or 0 if it is negative. Ties go to the first name. A null text
         or one without a letter is ``und`` with a score of 0, and so is every text if no language was learned.
+        Repeated rows get equal results, and a very long text takes up to 14 times its size in its task.
         """
         nearest = partial(_nearest, self.languages, self.prototypes)
         return with_fields(documents, shard_udf(nearest, "lang_pred string, score double")("text"))

@@ -71,7 +71,8 @@ class LicenseIndex:
         Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case; null has none.
         Adds or replaces ``n_words``; ``matches``, each with the ``word`` (from 0) at which its first key phrase
         starts, the number of its ``template``, its ``label`` and its ``score``; their ``labels``; and the best
-        ``score``. Without a match these are empty and 0.
+        ``score``. Without a match these are empty and 0. Each row is scanned alone, so repeats get equal results, and
+        a very long text takes up to 14 times its size in its task.
         """
         scan = shard_udf(partial(_scan_shard, self.vocabulary, self.postings), f"n_words long, matches {_MATCHES}")
         matches = F.col("matches")

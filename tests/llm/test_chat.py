@@ -58,8 +58,24 @@ def test_system_turn_and_history_reach_across_the_segments_of_a_long_conversatio
     assert unbroken == [("0 1 2 3 4 5 6 7 8", "1 3 5 7", 90)]
 
 
+def plain_windows(tokens, system, budget, history_turns):
+    """Each window's first new turn, its numbers of repeated and of new turns, and its tokens, one turn at a time."""
+    retained, first = sum(tokens[:system]), 0
+    while first < len(tokens):
+        start = new = max(first, system)
+        while start > max(system, new - history_turns) and 2 * sum(tokens[start - 1 : new]) <= budget:
+            if retained + sum(tokens[start - 1 : new + 1]) > budget:
+                break
+            start -= 1
+        end = min(new + 1, len(tokens))
+        while end < len(tokens) and retained + sum(tokens[start : end + 1]) <= budget:
+            end += 1
+        yield first, system + first - start, end - first, retained + sum(tokens[start:end])
+        first = end
+
+
 @pytest.mark.parametrize(("budget", "segment_turns", "history_turns"), [(2048, 256, 2), (60, 4, 3), (300, 5, 0)])
-def test_segments_change_no_window(spark, budget, segment_turns, history_turns):
+def test_windows_equal_a_plain_loop_and_segments_change_none(spark, budget, segment_turns, history_turns):
     chance = random.Random(budget)
     rows = [
         (conv_id, n, chance.choice(["user", "assistant"]) if n else opening, str(n), chance.choice([0, 1, 5, 9, 70]))
@@ -73,6 +89,10 @@ def test_segments_change_no_window(spark, budget, segment_turns, history_turns):
         for size in (segment_turns, 1000)
     )
     assert cut == whole
+    for conv_id in (None, 1, 2, 3):
+        _, _, roles, _, costs = zip(*(row for row in rows if row[0] == conv_id))
+        expected = plain_windows([cost + 3 for cost in costs], int(roles[0] == "system"), budget, history_turns)
+        assert [window[1:5] for window in cut if window.conv_id == conv_id] == list(expected)
 
 
 @pytest.mark.parametrize(("budget", "segment_turns"), [(2048, 256), (40, 256), (60, 5)])

@@ -26,23 +26,40 @@ def examples(spark):
     return small_frame(spark, EXAMPLES, "text string, lang string")
 
 
-@pytest.mark.parametrize("piece", [7, 1_000_000])
-def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors(monkeypatch, piece):
-    monkeypatch.setattr("lanetally.llm.language._CHARACTERS_AT_ONCE", piece)
+def plain_profile(text):
+    """A profile of 128 dimensions, one trigram at a time."""
 
     def vector(letter, place):
         bits = np.unpackbits(np.frombuffer(hashlib.shake_128(letter.encode()).digest(16), np.uint8))
         return np.roll(1 - 2 * bits.astype(int), 8 * (2 - place))
 
-    text = prose(1, 400)
-    padded = " " + "".join(letter if letter.isalpha() else " " for letter in text) + " "
+    padded = " " + "".join(letter if letter.isalpha() else " " for letter in text.lower()) + " "
     trigrams = Counter(padded[start : start + 3] for start in range(len(padded) - 2) if padded[start + 1] != " ")
-    expected = sum(
+    bundle = sum(
         count.bit_length() * np.prod([vector(letter, place) for place, letter in enumerate(trigram)], axis=0)
         for trigram, count in trigrams.items()
     )
-    profiles = text_profiles([b"other", text.upper().encode(), b""], 128)
-    assert profiles[1] == pytest.approx(expected / np.linalg.norm(expected))
+    return bundle / np.linalg.norm(bundle)
+
+
+@pytest.mark.parametrize("piece", [7, 1_000_000])
+def test_a_profile_is_the_sum_of_bound_and_rotated_letter_vectors(monkeypatch, piece):
+    monkeypatch.setattr("lanetally.llm.language._CHARACTERS_AT_ONCE", piece)
+    text = prose(1, 400)
+    assert text_profiles([b"other", text.upper().encode(), b""], 128)[1] == pytest.approx(plain_profile(text))
+
+
+def test_predictions_equal_the_cosines_with_plainly_bundled_prototypes(spark):
+    rows = [*EXAMPLES[:3], EXAMPLES[0], *((prose(n, 30), ["en", "de", "xx"][n % 3]) for n in range(9))]
+    bundles = {name: sum(plain_profile(text) for text, lang in rows if lang == name) for _, name in rows}
+
+    def nearest(text):
+        cosine, name = max((plain_profile(text) @ one / np.linalg.norm(one), name) for name, one in bundles.items())
+        return name, pytest.approx(cosine, abs=1e-5)
+
+    texts = ["the northern weather", "северная дорога", prose(2, 30), prose(2, 30), prose(50, 200)]
+    model = LanguageProfiles.fit(small_frame(spark, rows, "text string, lang string"), dimensions=128)
+    assert by_id(model.identify(texts_frame(spark, texts)), "lang_pred", "score") == list(map(nearest, texts))
 
 
 def test_unseen_texts_and_texts_without_letters(spark, examples):

@@ -1,3 +1,7 @@
+import math
+import random
+import re
+
 import pytest
 
 from lanetally.llm import jobs, jobs_sql
@@ -41,6 +45,44 @@ def test_an_edited_notice_matches_only_with_its_key_phrases_in_place(spark):
     assert [score > 0 for score in scores[: len(texts)]] == list(texts.values()) and scores[1] < scores[0] == 1
 
 
+def test_matches_and_scores_equal_trying_every_notice_at_every_word(spark):
+    def words_of(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    def edited(text):
+        return " ".join(chance.choice([word] * 25 + ["", "other", f"{word} a b c d"]) for word in text.split())
+
+    def places_of(phrase, words):
+        return [start for start in range(len(words)) if words[start : start + len(phrase)] == phrase]
+
+    def rarity(word):
+        return math.log((len(texts) + 2) / (sum(word in words for words in corpus) + 1))
+
+    chance = random.Random(1)
+    texts = [f"{prose(n, 5)} {edited(template.text)} {prose(-n, 3)}" for n, template in enumerate(TEMPLATES * 4)]
+    texts += texts[:10]
+    corpus, expected = list(map(words_of, texts)), [{} for _ in texts]
+    for number, template in enumerate(TEMPLATES):
+        notice, phrases = words_of(template.text), list(map(words_of, template.key_phrases or [template.text]))
+        offsets = [places_of(phrase, notice)[0] for phrase in phrases]
+        rarest = sorted(enumerate(map(rarity, notice)), key=lambda posting: -posting[1])
+        pivot = next(posting for posting in rarest if 0 <= posting[0] - offsets[0] < len(phrases[0]))
+        postings = dict([pivot, *(posting for posting in rarest if posting != pivot)][:12])
+        for words, matches in zip(corpus, expected):
+            for start in places_of(phrases[0], words):
+
+                def near(phrase, offset, words=words, origin=start - offsets[0]):
+                    return any(abs(place - origin - offset) <= 6 for place in places_of(phrase, words))
+
+                score = sum(postings[at] for at in postings if near([notice[at]], at)) / sum(postings.values())
+                if score >= 0.6 and all(map(near, phrases, offsets)):
+                    matches[start, number, template.label] = score
+
+    found = [{match[:3]: match.score for match in matches} for matches in by_id(scan(spark, texts), "matches")]
+    assert found == list(map(pytest.approx, expected))
+    assert any(score < 1 for matches in found for score in matches.values())
+
+
 def test_the_word_that_is_rarest_in_the_corpus_leads_the_lookup(spark):
     for common, rare in (("quietly", "reuse"), ("reuse", "quietly")):
         index = LicenseIndex.fit(texts_frame(spark, [common] * 3 + [f"{rare} " * 9]), [NOTICE])
