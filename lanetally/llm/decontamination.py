@@ -82,8 +82,9 @@ def find_contamination(
     for number in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
         cuts = list(runs(pc.binary_length(own["text"]).to_numpy(), block_bytes)) or [(0, 0)]
-        blocks = documents.sparkSession.sparkContext.broadcast([_block(own[start:stop]) for start, stop in cuts])
-        search = partial(_search_shard, blocks, window_words)
+        # A broadcast names its classes, so plain tuples spare the executors a copy of this package.
+        blocks = [tuple(_block(own[start:stop])) for start, stop in cuts]
+        search = partial(_search_shard, documents.sparkSession.sparkContext.broadcast(blocks), window_words)
         hits = shard_udf(search, f"n_words long, spans {_SPANS}, items array<string>", shard_bytes)("text")
         found = with_fields(materialize(found) if number else found, let(hits, _with_earlier_hits))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
@@ -122,13 +123,13 @@ def _block(items: pa.Table) -> _Block:
     return _Block(numbered.dictionary, numbered.indices.to_numpy(), words.first, item_ids)
 
 
-def _search_shard(blocks: Broadcast[list[_Block]], width: int, shard: pa.Array) -> pa.Array:
+def _search_shard(blocks: Broadcast[list[tuple]], width: int, shard: pa.Array) -> pa.Array:
     words = Words(shard, ALPHANUMERIC)
     numbered = words.strings().dictionary_encode()
     index = FmIndex(np.insert(numbered.indices.to_numpy() + _FIRST_WORD, words.first[1:], _DOCUMENT_END))
 
     occurrences, holders, item_ids = [], [], []
-    for block in blocks.value:
+    for block in map(_Block._make, blocks.value):
         item, phrases = _possible_windows(block, width, numbered.dictionary)
         found, ranges = index.search_backward(phrases)
         # Equal windows have equal ranges, and are located once however many items have them.
