@@ -105,6 +105,14 @@ def test_extra_columns_change_no_result(spark, awkward_corpus, table, operator):
     assert sorted(map(repr, crowded.select(*plain.columns).collect())) == sorted(map(repr, plain.collect()))
 
 
+@pytest.mark.parametrize("name", ["licenses", "languages", "urls"])
+def test_each_copy_of_a_repeated_row_gets_the_same_result(spark, awkward_corpus, name):
+    table, operator = OPERATORS[name]
+    rows = jobs.read_table(spark, awkward_corpus, table)
+    results = Counter(map(repr, operator(rows.union(rows), None).collect()))
+    assert len(results) == rows.count() and set(results.values()) == {2}
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(tmp_path_factory):
     return corpus.write(tmp_path_factory.mktemp("empty"))
