@@ -2,6 +2,7 @@
 
 Documents are summed per membership pattern, a min-cost flow decides how many words each pattern gives to each
 source, and a seeded order picks the documents. Only sizes are shuffled, in buckets that cut up even the largest source.
+Nearly all buckets are drawn whole, so a few bucket ranges tell each text its copies in the task that reads it.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from lanetally.llm.flow import Pattern, capped_targets, cheapest_flow
 from lanetally.llm.words import UNSPACED, Words, lists_by_owner, shard_udf
-from lanetally.runtime import collect_bounded, materialize, small_frame
+from lanetally.operators.lookup import Lookup
+from lanetally.runtime import collect_bounded, materialize, materialize_packed, small_frame
 
 MAX_EPOCHS = 3
 MAX_PATTERNS = 100_000
 BUCKET_DOCUMENTS = 4_096
 
+_ROW_KEY = ["id_hash", "row_hash"]
+
 
 class Mixer:
     """Measures a corpus once, so that mixes with any weights can be planned without reading a text again.
@@ -39,8 +43,9 @@ class Mixer:
     def __init__(self, documents: DataFrame, sources: Column | None = None, max_patterns: int = MAX_PATTERNS):
         names = (F.array("source") if sources is None else sources).cast("array<string>")
         pattern = F.coalesce(F.to_json(F.array_sort(F.array_distinct(names))), F.lit("[]"))
+        self._documents, self._pattern = documents, pattern.alias("pattern")
         size = shard_udf(_word_counts, "long")("text")
-        self._rows = materialize(documents.select("doc_id", _row_hash(), pattern.alias("pattern"), size.alias("size")))
+        self._rows = materialize(documents.select("doc_id", _row_hash(), self._pattern, size.alias("size")))
         totals = self._rows.groupBy("pattern").agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
         self._patterns = sorted(collect_bounded(totals, max_patterns, "membership patterns"))
 
@@ -71,6 +76,50 @@ class Mixer:
         to a source misses its share of the target by half a document at most, and usually by a few words. The plan
         depends on the rows and the seed only. ``row_hash`` tells different texts under one ``doc_id`` apart.
         """
+        drawn = self._drawn(targets, max_epochs, seed, bucket_documents)
+        sources, taken = F.from_json("pattern", "array<string>"), F.col("size") * F.size("drawn_for")
+        return drawn.select("doc_id", sources.alias("sources"), "size", "drawn_for", taken.alias("taken"), "row_hash")
+
+    def mix(
+        self,
+        targets: Mapping[str | None, float],
+        max_epochs: int = MAX_EPOCHS,
+        seed: int = 0,
+        bucket_documents: int = BUCKET_DOCUMENTS,
+    ) -> DataFrame:
+        """Each copy of the ``plan`` as a row of the documents, with its ``epoch`` from 0 and ``drawn_for``.
+
+        These two replace any columns of their names. Rows with the same ``doc_id`` and text pool their copies on one
+        of them. Only those, and some of the bucket in which a source's share ends, are shuffled. So the rows keep
+        their places, and it is left to packing to interleave the sources.
+        """
+        drawn = self._drawn(targets, max_epochs, seed, bucket_documents).where(F.col("size") > 0)
+        drawn = drawn.select(_id_hash(), "row_hash", "pattern", F.sort_array("drawn_for").alias("copies"))
+        planned, _ = materialize_packed(self._bucketed(drawn, seed, bucket_documents))
+        ranges = _bucket_ranges(planned)
+        exceptions = _exceptions(_with_usual_copies(planned, ranges))
+
+        worded = self._documents.where(F.col("text").rlike(r"\S"))
+        rows = worded.select(_id_hash(), _row_hash(), self._pattern, F.struct("*").alias("row"))
+        rows = _with_usual_copies(self._bucketed(rows, seed, bucket_documents), ranges)
+        possible, others = exceptions.sieve(rows, _ROW_KEY)
+        place = F.row_number().over(Window.partitionBy(*_ROW_KEY).orderBy("pattern"))
+        once = possible.withColumn("place", place).where(F.col("place") == 1).join(exceptions.hinted, _ROW_KEY, "left")
+        settled = others.select("row", "usual").union(once.select("row", F.coalesce("copies", "usual")))
+        settled = settled.select(F.col("row").dropFields("epoch", "drawn_for").alias("row"), "usual")
+        return settled.select("row.*", F.posexplode("usual").alias("epoch", "drawn_for"))
+
+    def _bucketed(self, rows: DataFrame, seed: int, bucket_documents: int) -> DataFrame:
+        """Add each row's seeded ``draw``, and the ``bucket`` of its pattern that this puts it in."""
+        cuts = [(row.pattern, -(-row.documents // bucket_documents)) for row in self._patterns]
+        buckets = F.broadcast(small_frame(rows.sparkSession, cuts, "pattern string, buckets long"))
+        rows = rows.join(buckets, "pattern").withColumn("draw", F.xxhash64("row_hash", F.lit(seed)))
+        return rows.withColumn("bucket", F.pmod("draw", "buckets"))
+
+    def _drawn(
+        self, targets: Mapping[str | None, float], max_epochs: int, seed: int, bucket_documents: int
+    ) -> DataFrame:
+        """The measured rows, each with the sources that it is ``drawn_for``."""
         sizes = {_parsed(row.pattern): row.size for row in self._patterns}
         flow = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
         routes = {row.pattern: (row.size, flow[_parsed(row.pattern)]) for row in self._patterns}
@@ -78,31 +127,35 @@ class Mixer:
         def draw(rows: pa.Table, bucket: pa.Table) -> pa.Table:
             return _draw_bucket(routes, rows, bucket)
 
-        cuts = [(row.pattern, -(-row.documents // bucket_documents)) for row in self._patterns]
-        buckets = F.broadcast(small_frame(self._rows.sparkSession, cuts, "pattern string, buckets long"))
-        rows = self._rows.join(buckets, "pattern").withColumn("draw", F.xxhash64("row_hash", F.lit(seed)))
-        rows = rows.withColumn("bucket", F.pmod("draw", "buckets"))
+        rows = self._bucketed(self._rows, seed, bucket_documents)
         earlier = F.sum(F.sum("size")).over(Window.partitionBy("pattern").orderBy("bucket")) - F.sum("size")
         starts = materialize(rows.groupBy("pattern", "bucket").agg(earlier).toDF("of", "number", "start"))
         schema = f"{self._rows.schema.toDDL()}, drawn_for array<string>"
-        drawn = rows.groupBy("pattern", "bucket").cogroup(starts.groupBy("of", "number")).applyInArrow(draw, schema)
-        sources, taken = F.from_json("pattern", "array<string>"), F.col("size") * F.size("drawn_for")
-        return drawn.select("doc_id", sources.alias("sources"), "size", "drawn_for", taken.alias("taken"), "row_hash")
+        return rows.groupBy("pattern", "bucket").cogroup(starts.groupBy("of", "number")).applyInArrow(draw, schema)
 
 
-def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each planned copy as a row of ``documents``, with its ``epoch`` from 0 and ``drawn_for``.
+def _bucket_ranges(planned: DataFrame) -> Lookup:
+    """Per pattern, the first and last bucket of each way to be drawn. They grow with the sources, not the rows."""
+    ranges = planned.groupBy("pattern", "copies").agg(F.min("bucket").alias("first"), F.max("bucket").alias("last"))
+    return Lookup(ranges.groupBy("pattern").agg(F.collect_list(F.struct("first", "last", "copies")).alias("ranges")))
 
-    These two replace any columns of their names. Rows with the same ``doc_id`` and text pool their copies on one of
-    them. The texts are shuffled once, by a hash, which is also what interleaves the sources.
-    """
-    key = ["id_hash", "row_hash"]
-    id_hash, pooled = F.xxhash64("doc_id").alias("id_hash"), F.sort_array(F.flatten(F.collect_list("drawn_for")))
-    copies = plan.where(F.size("drawn_for") > 0).groupBy(id_hash, "row_hash").agg(pooled.alias("copies"))
-    rows = documents.drop("epoch", "drawn_for").select(id_hash, _row_hash(), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0)))
-    single = rows.join(copies, key).withColumn("place", place).where(F.col("place") == 1)
-    return single.select("row.*", F.posexplode("copies").alias("epoch", "drawn_for"))
+
+def _with_usual_copies(rows: DataFrame, ranges: Lookup) -> DataFrame:
+    """Add the ``usual`` copies of each row's bucket: those of the first range that covers it."""
+    covering = F.filter("ranges", lambda span: F.col("bucket").between(span["first"], span["last"]))
+    joined = ranges.join(rows, ["pattern"], spread_by="row_hash")
+    return joined.withColumn("usual", F.get(covering, 0)["copies"]).drop("ranges")
+
+
+def _exceptions(planned: DataFrame) -> Lookup:
+    """The pooled ``copies`` of the rows that are repeated, or drawn otherwise than is usual in their bucket."""
+    pooled = F.sort_array(F.flatten(F.collect_list("copies"))).alias("copies")
+    unusual = ((F.count("*") > 1) | F.bool_or(F.col("copies") != F.col("usual"))).alias("unusual")
+    return Lookup(planned.groupBy(*_ROW_KEY).agg(pooled, unusual).where("unusual").drop("unusual"))
+
+
+def _id_hash() -> Column:
+    return F.xxhash64("doc_id").alias("id_hash")
 
 
 def _row_hash() -> Column:
