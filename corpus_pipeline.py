@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lanetally.llm.decontamination import find_contamination
 from lanetally.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from lanetally.llm.jobs import read_table, trained_classifier, weighted_targets
-from lanetally.llm.mixing import Mixer, mixed_documents
+from lanetally.llm.mixing import Mixer
 from lanetally.llm.quality_rules import apply_policy, rule_ledger
 from lanetally.runtime import shared_folder
 
@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     its own, a text without words is never drawn, and a repeated row counts each time.
     """
     mixer = Mixer(docs)
-    return mixed_documents(docs, mixer.plan(weighted_targets(mixer)))
+    return mixer.mix(weighted_targets(mixer))
 
 
 STAGES = [
