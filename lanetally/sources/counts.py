@@ -111,8 +111,13 @@ class CountTable(StoredTable):
         return self.marks.get(LAST_ID, 0) + 1
 
     def copy(self, original: DataFrame) -> None:
-        """Add the rows of another count table without a shuffle, as each of its files holds only a few days."""
-        self.publish(write_counts(original, self._beside("_incoming"), self.next_id(), gather=False))
+        """Add the rows of another count table.
+
+        Of many files each holds only a few days, so they are copied without a shuffle. A table in a single file is
+        dealt out by day, as one task would otherwise write all its days one after another.
+        """
+        single_file = len(original.inputFiles()) == 1
+        self.publish(write_counts(original, self._beside("_incoming"), self.next_id(), gather=single_file))
 
     def _write(self, rows: DataFrame) -> Load:
         return write_counts(rows, self._beside("_incoming"), self.next_id())

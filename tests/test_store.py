@@ -159,6 +159,17 @@ def test_a_copy_stands_on_its_own_and_can_be_changed_by_day(spark, tmp_path, war
     assert spark.read.parquet(f"{data_dir}/traffic_counts.parquet").count() == 3
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_only_a_table_in_a_single_file_is_shuffled_to_be_copied(spark, tmp_path, warehouse, files):
+    rows = tables.with_ids([tables.count_row(96 * day, day) for day in range(6)])
+    for part in range(files):
+        data_dir = tables.write(tmp_path / "data", traffic_counts=rows[part::files])
+    with logged_work(spark, tmp_path / "events") as work:
+        table = working_copy(data_dir, warehouse)
+    assert rows_of(table.read(), "id", "vehicle_count") == [(row["id"], row["vehicle_count"]) for row in rows]
+    assert bool(work.bytes_shuffled) == (files == 1)
+
+
 def test_a_copy_keeps_values_that_the_original_holds_in_folder_names(spark, tmp_path, warehouse):
     counts = tables.count_frame(spark, [tables.count_row(0, 1, category="bus")])
     counts.write.partitionBy("category").parquet(f"{tmp_path}/traffic_counts.parquet")
