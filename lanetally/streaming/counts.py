@@ -1,7 +1,12 @@
-"""Streams that keep counts, sessions and rankings current. Each returns its table once it has caught up."""
+"""Streams that keep counts, sessions and rankings current. Each returns its table once it has caught up.
+
+Spark never opens a file twice, so rows added to one would be lost unnoticed. A stream of the feeds therefore lists its
+files in a ``*_deliveries`` table, and refuses to start again if one of them has changed.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +24,16 @@ from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, RUNNING_TOTALS, VALUE
 from lanetally.sources.feeds import GATE
 from lanetally.sources.partials import Merge, summed
 from lanetally.sources.store import Warehouse, by_day, by_hour
-from lanetally.streaming.runner import Batch, Flow, count_flow, feed_stream, feed_streams, quarantine_flow, run_flows
+from lanetally.streaming.runner import (
+    Batch,
+    Flow,
+    count_flow,
+    delivery_flow,
+    feed_stream,
+    feed_streams,
+    quarantine_flow,
+    run_flows,
+)
 
 STREAMED_COUNTS = "streamed_counts"
 SESSION_SCHEMA = "device_id string, first_crossing timestamp_ntz, last_crossing timestamp_ntz, crossings bigint"
@@ -46,8 +60,13 @@ def stream_feeds_to_count_table(
     """
     warehouse, feeds = Warehouse(spark, output_dir), feed_streams(spark, data_dir)
     counts = count_table(warehouse, table, RUNNING_TOTALS)
-    counting = Flow(table, feed_readings(feeds), lambda batch: batch.append(counts, roll_up(batch.rows)))
-    run_flows(warehouse, counting, quarantine_flow(warehouse, f"{table}_unusable", feeds.od), every=every)
+    run_flows(
+        warehouse,
+        Flow(table, feed_readings(feeds), lambda batch: batch.append(counts, roll_up(batch.rows))),
+        quarantine_flow(warehouse, f"{table}_unusable", feeds.od),
+        delivery_flow(warehouse, f"{table}_deliveries", data_dir, feeds),
+        every=every,
+    )
     return counts.read().select("source_name", "feed", *VALUE_COLUMNS)
 
 
@@ -75,8 +94,8 @@ def stream_gate_dedup_rollup(
         crossings = seen.read_last_written().withColumn("received_at", F.lit(None))
         batch.append(counts, roll_up(gate_readings(crossings), apart=[]))
 
-    crossings = feed_stream(spark, data_dir, GATE).where(is_placeable(GATE)).select(*identity)
-    run_flows(warehouse, Flow("distinct_gate_counts", crossings, apply), every=every)
+    flow, ledger = _gate_flows(warehouse, "distinct_gate_counts", data_dir, apply)
+    run_flows(warehouse, flow.taking(is_placeable(GATE), *identity), ledger, every=every)
     return counts.read()
 
 
@@ -105,9 +124,9 @@ def stream_late_crossings(
         )
         concurrently(spark, lambda: batch.append(counts, tally), lambda: batch.append(diverted, batch.rows.where(late)))
 
-    crossings = feed_stream(spark, data_dir, GATE).where(is_placeable(GATE))
-    crossings = crossings.withColumn("bucket_start", floor_time(GATE.start))
-    run_flows(warehouse, Flow("punctual_counts", crossings, apply), every=every)
+    flow, ledger = _gate_flows(warehouse, "punctual_counts", data_dir, apply)
+    bucket_start = floor_time(GATE.start).alias("bucket_start")
+    run_flows(warehouse, flow.taking(is_placeable(GATE), "*", bucket_start), ledger, every=every)
     return counts.read()
 
 
@@ -136,14 +155,15 @@ def stream_device_sessions(
         batch.append(sessions, united.apply(fragments))
 
     start = F.col(GATE.start)
-    timed = feed_stream(spark, data_dir, GATE).where(start.isNotNull())
-    crossings = timed.select(
+    flow, ledger = _gate_flows(warehouse, "device_sessions", data_dir, apply)
+    crossings = flow.taking(
+        start.isNotNull(),
         device_identity(GATE.host, "port").alias("device_id"),
         start.alias("first_crossing"),
         start.alias("last_crossing"),
         F.lit(1).alias("crossings"),
     )
-    run_flows(warehouse, Flow("device_sessions", crossings, apply), every=every)
+    run_flows(warehouse, crossings, ledger, every=every)
     return sessions.read()
 
 
@@ -192,3 +212,9 @@ def fold_partial_results(
     else:
         stored.replace(stored.read())
     return stored.read()
+
+
+def _gate_flows(warehouse: Warehouse, name: str, data_dir: str, apply: Callable[[Batch], None]) -> tuple[Flow, Flow]:
+    """A flow over the gate feed, and the one that records its files."""
+    gate = feed_stream(warehouse.spark, data_dir, GATE)
+    return Flow(name, gate, apply), delivery_flow(warehouse, f"{name}_deliveries", data_dir, [gate], [GATE])
