@@ -186,8 +186,8 @@ def ingest_daily_increments(
     """Load what was received since the last run, adding late rows to their stored buckets; returns the table.
 
     Progress goes by delivered files, so it can run at any time of day, and a source may lag behind the others by any
-    amount. A file that has changed since it was loaded is refused. ``through`` names a last date of receipt; later
-    rows wait for another run. Each load appends its own sums, and every reader gets them added up.
+    amount. A file that was changed, renamed or compacted after its load is refused. ``through`` names a last date of
+    receipt; later rows wait for another run. Each load appends its own sums, and every reader gets them added up.
     """
     loads = DailyLoads(Warehouse(spark, output_dir))
     loads.take_new_files(data_dir)

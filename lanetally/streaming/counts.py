@@ -1,7 +1,7 @@
 """Streams that keep counts, sessions and rankings current. Each returns its table once it has caught up.
 
-Spark never opens a file twice, so rows added to one would be lost unnoticed. A stream of the feeds therefore lists its
-files in a ``*_deliveries`` table, and refuses to start again if one of them has changed.
+Spark knows a file by its name, so rows added to one would be lost and rows moved to another would count twice. Each
+stream therefore lists its files in a ``*_deliveries`` table, and refuses to start again if either has happened.
 """
 
 from __future__ import annotations
