@@ -159,6 +159,12 @@ def verified_documents(spark: SparkSession, data_dir: str, *, manifest_dir: str
     return Manifest(spark, manifest_dir or f"{data_dir}/manifest").verify(read_table(spark, data_dir, "documents"))
 
 
+def manifest_differences(spark: SparkSession, data_dir: str, *, manifest_dir: str | None = None) -> DataFrame:
+    """List the documents that are missing, extra or changed against a manifest, by default the data folder's."""
+    manifest = Manifest(spark, manifest_dir or f"{data_dir}/manifest")
+    return manifest.differences(read_table(spark, data_dir, "documents"))
+
+
 def training_sequences(
     spark: SparkSession,
     data_dir: str,

@@ -131,6 +131,23 @@ class Manifest:
         findings = "leaf", "subroot", "root", "proof", "folded_root", verified
         return folded.select(F.col("key").alias(self.layout.key), *findings)
 
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """The keys under which ``rows`` depart from the whole dataset. Proofs cannot tell of a lost or doubled row.
+
+        ``n_missing`` counts a key's rows that only the manifest has, and ``n_extra`` those beyond it, repeats
+        included. Its ``change`` is ``missing``, ``extra``, or ``changed`` if it has both. There are none exactly if
+        ``rows`` would give the same root. Null is a key like any other, and only digests are shuffled.
+        """
+        key = raw_column(self.layout.key).cast(self.leaves.schema["key"].dataType)
+        shown = rows.select(key, self.layout.leaf(), F.lit(1))
+        both = self.leaves.select("key", "leaf", F.lit(-1).alias("surplus")).union(shown)
+        surplus = F.col("surplus")
+        uneven = both.groupBy("key", "leaf").agg(F.sum(surplus).alias("surplus")).where(surplus != 0)
+        missing, extra = (F.sum(F.greatest(side, F.lit(0))) for side in (-surplus, surplus))
+        change = F.when(extra == 0, "missing").when(missing == 0, "extra").otherwise("changed")
+        by_key = uneven.groupBy(F.col("key").alias(self.layout.key))
+        return by_key.agg(change.alias("change"), missing.alias("n_missing"), extra.alias("n_extra"))
+
 
 def proof_digest(proof: str = "proof") -> Column:
     """The digest of all of a proof's siblings in their order: a short name for it."""

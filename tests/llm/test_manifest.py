@@ -57,6 +57,7 @@ def test_the_sample_documents_prove_against_their_stored_manifest(spark, sample_
     checked = jobs.verified_documents(spark, sample_tables, manifest_dir=f"{tmp_path}/manifest")
     found = rows_of(checked, "doc_id", "leaf", "subroot", proof_digest(), "folded_root", "verified")
     assert found == sorted((*proof, root, True) for proof in expected)
+    assert jobs.manifest_differences(spark, sample_tables, manifest_dir=f"{tmp_path}/manifest").isEmpty()
 
 
 def test_odd_rows_and_every_shape_of_tree_match_a_plain_build_without_broadcasts(spark, tmp_path, setting):
@@ -86,9 +87,29 @@ def test_only_rows_that_were_in_the_dataset_are_verified(spark, tmp_path):
     )
 
 
+def test_a_copy_that_lost_doubled_or_changed_rows_differs_under_just_their_keys(spark, tmp_path):
+    rows = [(n, "s", "en", 1, f"text {n}") for n in range(4)] + [(None, None, None, None, None), (4, "s", "de", 0, "")]
+    repeated = (5, "s", "de", 1, "x" * 1_000_000)
+    manifest = Manifest.build(small_frame(spark, [*rows, *[repeated] * 3], SCHEMA), str(tmp_path))
+    altered = [(3, "s", "de", 1, "text 3"), (4, "s", "de", 0, None), (9, "s", "en", 1, "text 0")]
+    copy = [rows[0], rows[2], rows[2], repeated, *altered]
+    clashing = dict.fromkeys(("key", "leaf", "surplus", "change"), F.lit("own"))
+    found = manifest.differences(small_frame(spark, copy, SCHEMA).withColumns(clashing))
+    assert {doc_id: tuple(rest) for doc_id, *rest in found.collect()} == {
+        None: ("missing", 1, 0),
+        1: ("missing", 1, 0),
+        2: ("extra", 0, 1),
+        3: ("changed", 1, 1),
+        4: ("changed", 1, 1),
+        5: ("missing", 2, 0),
+        9: ("extra", 0, 1),
+    }
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]], ids=["none", "one"])
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_a_fixed_one(spark, tmp_path, rows):
     table = small_frame(spark, rows, SCHEMA)
     manifest = Manifest.build(table, str(tmp_path))
     assert manifest.root == (leaf_of(rows[0]) if rows else EMPTY_ROOT)
     assert rows_of(manifest.verify(table), "proof", "verified") == [([], True)] * len(rows)
+    assert manifest.differences(table).isEmpty() and manifest.differences(table.limit(0)).count() == len(rows)

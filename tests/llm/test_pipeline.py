@@ -31,7 +31,8 @@ CLASHING = (
     "draw block turns conversation cost"
 ).split()
 
-JOBS = [*(job for job in jobs_of([jobs]).values() if job is not jobs.verified_documents), corpus_pipeline.run]
+NEEDING_A_MANIFEST = (jobs.verified_documents, jobs.manifest_differences)
+JOBS = [*(job for job in jobs_of([jobs]).values() if job not in NEEDING_A_MANIFEST), corpus_pipeline.run]
 
 OPERATORS = {
     "classifier": ("documents", lambda rows, read: QualityClassifier.fit(rows, read("labels"), steps=5).score(rows)),
