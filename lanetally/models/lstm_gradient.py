@@ -5,21 +5,14 @@ A training sequence may end early; NaN marks its missing steps.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterable
 
 import numpy as np
 
 from lanetally.models.lstm import tensor_shapes
 from lanetally.models.weights import Weights
 
-
-class _Trace(NamedTuple):
-    """A layer's values by step and sequence. ``cells`` and ``hidden`` begin with the zero state."""
-
-    inputs: np.ndarray
-    gates: np.ndarray
-    cells: np.ndarray
-    hidden: np.ndarray
+_PARTS = ("weight_ih", "weight_hh", "bias_ih", "bias_hh")
 
 
 def initial_weights(hidden_size: int, num_layers: int, seed: int) -> Weights:
@@ -33,71 +26,120 @@ def initial_weights(hidden_size: int, num_layers: int, seed: int) -> Weights:
 
 def squared_error(weights: Weights, sequences: np.ndarray) -> float:
     """The reconstruction's squared error, summed over all steps."""
-    return float(np.square(_forward(weights, sequences)[0], dtype=float).sum())
+    return summed_error(weights, [sequences])[1]
 
 
 def gradient(weights: Weights, sequences: np.ndarray) -> Weights:
     """The gradient of the mean squared error per step."""
-    misses, traces = _forward(weights, sequences)
-    d_output = 2 * misses / int(np.isfinite(sequences).sum())
-    slopes = {"fc.weight": _over_steps(d_output, traces[-1].hidden[1:]), "fc.bias": d_output.sum(axis=(0, 1))}
-    d_hidden = d_output * weights["fc.weight"]
-    for layer, trace in reversed(list(enumerate(traces))):
-        d_gates = _backward(trace, d_hidden, weights[f"lstm.weight_hh_l{layer}"])
-        slopes[f"lstm.weight_ih_l{layer}"] = _over_steps(d_gates, trace.inputs)
-        slopes[f"lstm.weight_hh_l{layer}"] = _over_steps(d_gates, trace.hidden[:-1])
-        slopes[f"lstm.bias_ih_l{layer}"] = slopes[f"lstm.bias_hh_l{layer}"] = d_gates.sum(axis=(0, 1))
-        d_hidden = np.tensordot(d_gates, weights[f"lstm.weight_ih_l{layer}"], 1)
-    return slopes
-
-
-def _forward(weights: Weights, sequences: np.ndarray) -> tuple[np.ndarray, list[_Trace]]:
-    """Reconstruction minus sequence, 0 at missing steps, and what each layer did."""
-    targets = sequences.T[:, :, None].astype(weights["fc.bias"].dtype)
-    signal, traces = np.nan_to_num(targets), []
-    units = weights["fc.weight"].size
-    while f"lstm.weight_ih_l{len(traces)}" in weights:
-        weight_ih, weight_hh, bias_ih, bias_hh = (
-            weights[f"lstm.{part}_l{len(traces)}"] for part in ("weight_ih", "weight_hh", "bias_ih", "bias_hh")
-        )
-        steps, batch = signal.shape[:2]
-        gates = (np.tensordot(signal, weight_ih.T, 1) + (bias_ih + bias_hh)).reshape(steps, batch, 4, units)
-        cells, hidden = np.zeros((2, steps + 1, batch, units), gates.dtype)
-        # tanh for the cell gate, and sigmoid(x) = (1 + tanh(x / 2)) / 2 for the others.
-        half = np.array([[0.5], [0.5], [1], [0.5]], gates.dtype)
-        for step, now in enumerate(gates):
-            now[:] = np.tanh((now + (hidden[step] @ weight_hh.T).reshape(now.shape)) * half) * half + (1 - half)
-            admit, forget, candidate, emit = now.swapaxes(0, 1)
-            cells[step + 1] = forget * cells[step] + admit * candidate
-            hidden[step + 1] = emit * np.tanh(cells[step + 1])
-        traces.append(_Trace(signal, gates, cells, hidden))
-        signal = hidden[1:]
-    return np.nan_to_num(signal @ weights["fc.weight"].T + weights["fc.bias"] - targets), traces
-
-
-def _backward(trace: _Trace, d_hidden: np.ndarray, weight_hh: np.ndarray) -> np.ndarray:
-    """The slopes at a layer's gates before their activation, given those at its outputs."""
-    admit, forget, candidate, emit = np.moveaxis(trace.gates, 2, 0)
-    squashed = np.tanh(trace.cells[1:])
-    through_cell = emit * (1 - squashed**2)
-    d_gates = np.stack(
-        [
-            candidate * admit * (1 - admit),
-            trace.cells[:-1] * forget * (1 - forget),
-            admit * (1 - candidate**2),
-            squashed * emit * (1 - emit),
-        ],
-        axis=2,
-    )
-    from_later, d_cell = 0, 0
-    for step in reversed(range(len(d_gates))):
-        d_state = d_hidden[step] + from_later
-        d_cell = d_cell + d_state * through_cell[step]
-        d_gates[step, :, :3] *= d_cell[:, None]
-        d_gates[step, :, 3] *= d_state
-        from_later, d_cell = d_gates[step].reshape(len(d_state), -1) @ weight_hh, d_cell * forget[step]
-    return d_gates.reshape(*d_hidden.shape[:2], -1)
-
-
-def _over_steps(slopes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    return np.tensordot(slopes, inputs, axes=([0, 1], [0, 1]))
+    points, slopes = summed_gradient(weights, [sequences])
+    return {name: slope / points for name, slope in slopes.items()}
+
+
+def summed_error(weights: Weights, chunks: Iterable[np.ndarray]) -> tuple[int, float]:
+    """The number of points in some chunks of sequences, and their summed squared error."""
+    layers, points, error = _layers(weights), 0, 0.0
+    for sequences in chunks:
+        points += int(np.isfinite(sequences).sum())
+        error += float(np.square(_misses(weights, layers, sequences), dtype=float).sum())
+    return points, error
+
+
+def summed_gradient(weights: Weights, chunks: Iterable[np.ndarray]) -> tuple[int, Weights]:
+    """The number of points in some chunks of sequences, and the gradient of their summed squared error."""
+    layers, points = _layers(weights), 0
+    slopes = {name: np.zeros(weights[name].shape) for name in ("fc.weight", "fc.bias")}
+    for sequences in chunks:
+        points += int(np.isfinite(sequences).sum())
+        d_output = 2 * _misses(weights, layers, sequences)
+        slopes["fc.weight"] += (layers[-1].hidden[1:] @ d_output[:, :, None]).sum(axis=0).T
+        slopes["fc.bias"] += d_output.sum()
+        for step in reversed(range(len(d_output))):
+            d_signal = weights["fc.weight"].T * d_output[step]
+            for layer in reversed(layers):
+                d_signal = layer.backward(step, d_signal)
+    for layer in layers:
+        slopes |= layer.slopes()
+    return points, slopes
+
+
+class _Layer:
+    """A layer's values by step, unit and sequence, and the sum of the slopes at its weights.
+
+    Each step is worked in place while it is in the CPU cache, and chunks of one shape reuse the same arrays.
+    """
+
+    def __init__(self, weights: Weights, number: int):
+        self.names = [f"lstm.{part}_l{number}" for part in _PARTS]
+        weight_ih, weight_hh, bias_ih, bias_hh = (weights[name] for name in self.names)
+        fused = np.column_stack([weight_ih, weight_hh, bias_ih + bias_hh])
+        admit, forget, candidate, emit = np.split(fused, 4)
+        # sigmoid(x) = (1 + tanh(x / 2)) / 2, so one tanh serves all four gates.
+        self.to_gates = np.vstack([admit / 2, forget / 2, candidate, emit / 2])
+        self.from_gates = np.ascontiguousarray(fused[:, :-1].T)
+        self.d_fused, self.d_step = np.zeros(fused.shape), np.empty_like(fused)
+        self.units, self.shape = weight_hh.shape[1], None
+
+    def begin(self, steps: int, batch: int) -> None:
+        """Make room for a chunk. ``cells`` and ``hidden`` begin with the zero state."""
+        kind = self.to_gates.dtype
+        if self.shape != (steps, batch):
+            self.shape = steps, batch
+            self.stacked = np.zeros((steps + 1, self.to_gates.shape[1], batch), kind)
+            self.stacked[:, -1] = 1
+            self.hidden = self.stacked[:, -self.units - 1 : -1]
+            self.gates = np.empty((steps, 4, self.units, batch), kind)
+            self.cells, self.squashed = np.zeros((2, steps + 1, self.units, batch), kind)
+            self.d_gates = np.empty_like(self.gates[0])
+        self.d_hidden, self.d_cell = np.zeros((2, self.units, batch), kind)
+
+    def forward(self, step: int, signal: np.ndarray) -> np.ndarray:
+        """The layer's output at a step, given its input."""
+        stacked, gates = self.stacked[step], self.gates[step]
+        stacked[: -self.units - 1] = signal
+        np.matmul(self.to_gates, stacked, out=gates.reshape(4 * self.units, -1))
+        admit, forget, candidate, emit = np.tanh(gates, out=gates)
+        for sigmoids in (gates[:2], emit):
+            sigmoids *= 0.5
+            sigmoids += 0.5
+        cell = np.multiply(forget, self.cells[step], out=self.cells[step + 1])
+        cell += admit * candidate
+        return np.multiply(emit, np.tanh(cell, out=self.squashed[step]), out=self.hidden[step + 1])
+
+    def backward(self, step: int, d_output: np.ndarray) -> np.ndarray:
+        """The slopes at a step's input, given those at its output. Steps must come last to first."""
+        gates, d_gates, squashed = self.gates[step], self.d_gates, self.squashed[step]
+        admit, forget, candidate, emit = gates
+        d_state = d_output + self.d_hidden
+        self.d_cell += d_state * (emit - self.hidden[step + 1] * squashed)
+        d_admit, d_forget, d_candidate, d_emit = np.subtract(1, gates, out=d_gates)
+        admitted = self.d_cell * admit
+        self.d_cell *= forget
+        d_admit *= admitted * candidate
+        d_forget *= self.d_cell * self.cells[step]
+        d_candidate *= admitted * (1 + candidate)
+        d_emit *= d_state * self.hidden[step + 1]
+        d_gates = d_gates.reshape(4 * self.units, -1)
+        self.d_fused += np.matmul(d_gates, self.stacked[step].T, out=self.d_step)
+        d_stacked = self.from_gates @ d_gates
+        self.d_hidden = d_stacked[-self.units :]
+        return d_stacked[: -self.units]
+
+    def slopes(self) -> Weights:
+        """The sum over all steps so far, under the names of the layer's tensors."""
+        d_ih, d_hh, d_bias = np.split(self.d_fused, [-self.units - 1, -1], axis=1)
+        return dict(zip(self.names, (d_ih, d_hh, d_bias[:, 0], d_bias[:, 0])))
+
+
+def _layers(weights: Weights) -> list[_Layer]:
+    return [_Layer(weights, number) for number in range(sum("weight_ih" in name for name in weights))]
+
+
+def _misses(weights: Weights, layers: list[_Layer], sequences: np.ndarray) -> np.ndarray:
+    """Reconstruction minus sequence, by step and sequence; 0 at missing steps."""
+    targets = sequences.T.astype(weights["fc.bias"].dtype)
+    for layer in layers:
+        layer.begin(*targets.shape)
+    for step, signal in enumerate(np.nan_to_num(targets)):
+        for layer in layers:
+            signal = layer.forward(step, signal)
+    return np.nan_to_num(weights["fc.weight"][0] @ layers[-1].hidden[1:] + weights["fc.bias"] - targets)

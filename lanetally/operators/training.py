@@ -30,7 +30,7 @@ LEARNING_RATE = 0.01
 # A regression is a plain sum, which any number of tasks gives alike; this many points keep a lost task cheap.
 TASK_POINTS = 20_000_000
 # A task takes this many sequences through the network at a time.
-_CHUNK_SEQUENCES = 32
+_CHUNK_SEQUENCES = 64
 
 _VECTOR_SCHEMA = "index long, value double"
 
@@ -140,10 +140,7 @@ def reconstruction_error(examples: Sequences, checkpoint: LstmCheckpoint) -> tup
     """The number of points in ``sequence_examples`` and the checkpoint's mean squared error on them."""
 
     def tally(chunks: Iterator[np.ndarray]) -> np.ndarray:
-        total = np.zeros(2)
-        for sequences in chunks:
-            total += np.isfinite(sequences).sum(), lstm_gradient.squared_error(checkpoint.tensors, sequences)
-        return total
+        return np.array(lstm_gradient.summed_error(checkpoint.tensors, chunks))
 
     total = examples.add_up(tally).tolist()
     return int(total[0]), total[1] / total[0] if total[0] else None
@@ -151,11 +148,8 @@ def reconstruction_error(examples: Sequences, checkpoint: LstmCheckpoint) -> tup
 
 def _points_and_slopes(weights: Weights, chunks: Iterator[np.ndarray]) -> np.ndarray:
     """The number of points, followed by the flattened gradient of their summed squared error."""
-    total = np.zeros(1 + sum(tensor.size for tensor in weights.values()))
-    for sequences in chunks:
-        slopes = flatten(lstm_gradient.gradient(weights, sequences), weights)
-        total += np.isfinite(sequences).sum() * np.concatenate([[1.0], slopes])
-    return total
+    points, slopes = lstm_gradient.summed_gradient(weights, chunks)
+    return np.concatenate([[points], flatten(slopes, weights)])
 
 
 def _as_rows(vector: np.ndarray) -> pa.RecordBatch:

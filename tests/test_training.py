@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -47,6 +48,29 @@ def test_lstm_gradient_with_a_sequence_that_ends_early():
     assert_is_gradient(slopes, lambda nudged: lstm_gradient.squared_error(nudged, sequences) / 25, weights)
 
 
+def test_backpropagation_needs_little_memory_beyond_what_it_must_remember():
+    weights = in_double_precision(lstm_gradient.initial_weights(64, 2, seed=1))
+    sequences = np.random.default_rng(1).random((32, 96))
+    # Per point, layer and unit: an input, four gates, the cell, its tanh and the hidden state.
+    remembered = sequences.nbytes * 2 * 64 * 8
+    tracemalloc.start()
+    try:
+        lstm_gradient.gradient(weights, sequences)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.2 * remembered
+
+
+def test_a_chunk_of_sequences_leaves_nothing_behind_for_the_next():
+    weights = in_double_precision(lstm_gradient.initial_weights(3, 2, seed=1))
+    sequences = np.random.default_rng(1).random((8, 7))
+    sequences[4, 2:] = np.nan
+    points, slopes = lstm_gradient.summed_gradient(weights, np.split(sequences, [3, 6]))
+    assert points == 51
+    assert_is_gradient(slopes, lambda nudged: lstm_gradient.squared_error(nudged, sequences), weights)
+
+
 def root_mean_square(forecasts, column):
     return forecasts.agg(F.sqrt(F.avg(F.pow(F.col(column) - F.col("total_count"), 2)))).first()[0]
 
