@@ -11,12 +11,14 @@ from lanetally.detectors.base import ANOMALY_QUANTILE, Detection, reaches
 from lanetally.models.lstm import LstmCheckpoint
 from lanetally.operators.numbering import with_ids
 from lanetally.operators.quantiles import exact_quantiles
-from lanetally.operators.sliding import WindowFunction, apply_to_windows, scaled_rows
+from lanetally.operators.sliding import WindowFunction, apply_to_chosen_windows, apply_to_windows, scaled_rows
 from lanetally.runtime import materialize
 from lanetally.sources.counts import ROW_ORDER
 
 # The most rows in a task: a few minutes of work for the default network, and so all that a lost executor costs.
 TASK_ROWS = 500_000
+# Single precision moves a score by about a millionth of it; this share below the threshold is a hundred times that.
+ROUNDING_MARGIN = 1e-4
 
 
 @dataclass(frozen=True)
@@ -33,14 +35,34 @@ class LstmDetector:
         Rows of equal time are taken in the order of their ``id`` or, without that column, of their values.
         """
         columns, rows = rows.columns, with_ids(rows, ROW_ORDER)
-        errors = with_reconstruction_errors(scaled_rows(rows, group_by), self.checkpoint)
-        scores = materialize(errors.select("id", "anomaly_score"))
+        scores = self._scores(scaled_rows(rows, group_by))
         (threshold,) = exact_quantiles(scores, "anomaly_score", [self.quantile])
         verdicts = scores.withColumn("flagged", reaches("anomaly_score", threshold, tolerance=0))
         return Detection(rows, verdicts, {"id": F.col("id")}, threshold, columns=columns)
 
+    def _scores(self, points: DataFrame) -> DataFrame:
+        """Every point's ``id`` and ``anomaly_score``.
+
+        In single precision, work shared between windows shows in a score's last digits. The windows near or above the
+        threshold are therefore run again, each on its own, so neither the threshold nor a report depends on it.
+        """
+        errors, score = with_reconstruction_errors(points, self.checkpoint), F.col("anomaly_score")
+        if self.checkpoint.precision == "float64":
+            return materialize(errors.select("id", score))
+        errors = materialize(errors)
+        (threshold,) = exact_quantiles(errors, "anomaly_score", [self.quantile])
+        if not threshold:
+            return errors.select("id", score)
+        high = reaches("anomaly_score", threshold, tolerance=ROUNDING_MARGIN * threshold)
+        ends, alone = errors.where(high), WindowFunction(self.checkpoint.seq_len, self.checkpoint.reconstruction_errors)
+        again = apply_to_chosen_windows(points, ends, {"anomaly_score": alone}, -(-ends.count() // TASK_ROWS))
+        return errors.where(~high).select("id", score).union(materialize(again.select("id", score)))
+
 
 def with_reconstruction_errors(points: DataFrame, checkpoint: LstmCheckpoint) -> DataFrame:
     """Add ``anomaly_score`` to numbered, scaled points; null for those that end no full window."""
-    function = WindowFunction(checkpoint.seq_len, checkpoint.reconstruction_errors)
-    return apply_to_windows(points, {"anomaly_score": function}, min_tasks=-(-points.count() // TASK_ROWS))
+    size, windows = points.agg(F.count("*"), F.count_if(F.col("position") >= checkpoint.seq_len)).first()
+    # Sharing starts a run at every point, which does not pay in series that are hardly longer than a window.
+    errors = checkpoint.sliding_errors if 2 * windows > size else checkpoint.reconstruction_errors
+    function = WindowFunction(checkpoint.seq_len, errors)
+    return apply_to_windows(points, {"anomaly_score": function}, min_tasks=-(-size // TASK_ROWS))

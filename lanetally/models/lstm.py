@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from lanetally.models.weights import BadCheckpoint, StoredTensor, Weights, load_weights
 
@@ -16,6 +18,8 @@ DEFAULT_NUM_LAYERS = 2
 
 # Hidden units times windows in one step of the forward pass; this many keep its arrays in the CPU cache.
 _CHUNK_CELLS = 16_384
+# Comparing the states of neighbouring runs costs about half a step.
+_STEPS_PER_LOOK = 8
 
 
 def tensor_shapes(hidden_size: int, num_layers: int) -> dict[str, tuple[int, ...]]:
@@ -68,17 +72,57 @@ class LstmCheckpoint:
 
         Chunks are padded to one size, so a window's score does not depend on its neighbours in the batch.
         """
-        layers = [self._fused_layer(layer).astype(self.precision) for layer in range(self.num_layers)]
-        size = max(_CHUNK_CELLS // self.hidden_size // 64, 1) * 64
+        layers, size = self._fused_layers(), self._chunk_size()
         errors = np.empty(len(windows))
         for start in range(0, len(windows), size):
             chunk = windows[start : start + size]
             steps = np.zeros((windows.shape[1], size), self.precision)
             steps[:, : len(chunk)] = chunk.T
-            rebuilt = np.ascontiguousarray(self._reconstruct(steps, layers).T[: len(chunk)], dtype=float)
-            errors[start : start + size] = np.square(rebuilt + self.tensors["fc.bias"] - chunk).mean(axis=1)
+            rebuilt = _Runs(layers, self.tensors["fc.weight"][0], size).read(steps)
+            errors[start : start + size] = self._errors(rebuilt.T[: len(chunk)], chunk)
         return errors
 
+    def sliding_errors(self, windows: np.ndarray) -> np.ndarray:
+        """``reconstruction_errors``, up to rounding, for windows that slide over a series; they share their work.
+
+        A run starts at every value. Once a run's state equals that of the run begun one value later, the two go on
+        alike, so only the later is needed. A window is finished when that holds for all runs begun within it; until
+        then they go on, to its very end if the network never forgets. A score depends on its own window alone.
+        """
+        width, first_look = windows.shape[1], np.finfo(self.precision).nmant + 1
+        # A forget gate at one half loses a bit per step, so runs seldom meet in fewer steps than a number has bits.
+        if width <= first_look or not len(windows):
+            return self.reconstruction_errors(windows)
+        values, starts = _without_overlaps(windows)
+        # Chunks overlap by one run, so that each run has the next beside it.
+        layers, stride = self._fused_layers(), self._chunk_size() - 1
+        runs = {at: _Runs(layers, self.tensors["fc.weight"][0], stride + 1) for at in range(0, len(values), stride)}
+        steps = sliding_window_view(np.pad(values.astype(self.precision), (0, stride + width)), stride + 1)
+        outputs, apart = np.zeros((width, len(runs) * stride), self.precision), np.ones(len(runs) * stride, bool)
+        errors, unfinished = np.empty(len(windows)), np.arange(len(windows))
+        for taken, until in pairwise([0, *range(first_look, width, _STEPS_PER_LOOK), width]):
+            begins, rest = starts[unfinished], width - until
+            for at, run in runs.items():
+                if ((begins < at + stride) & (begins + rest >= at)).any():
+                    outputs[taken : until - 1, at : at + stride] = run.read(steps[at + taken : at + until - 1])[:, :-1]
+                    earlier = run.state()
+                    outputs[until - 1, at : at + stride] = run.read(steps[at + until - 1 : at + until])[0, :-1]
+                    apart[at : at + stride] = run.differs_from_next(earlier)
+            met = ~sliding_window_view(apart, rest)[begins].any(axis=1)
+            own, shared = outputs[: until - 1, begins[met]].T, sliding_window_view(outputs[until - 1], rest + 1)
+            errors[unfinished[met]] = self._errors(np.hstack([own, shared[begins[met]]]), windows[unfinished[met]])
+            unfinished = unfinished[~met]
+        return errors
+
+    def _errors(self, rebuilt: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        return np.square(np.ascontiguousarray(rebuilt, dtype=float) + self.tensors["fc.bias"] - windows).mean(axis=1)
+
+    def _chunk_size(self) -> int:
+        return max(_CHUNK_CELLS // self.hidden_size // 64, 1) * 64
+
+    def _fused_layers(self) -> list[np.ndarray]:
+        return [self._fused_layer(layer).astype(self.precision) for layer in range(self.num_layers)]
+
     def _fused_layer(self, layer: int) -> np.ndarray:
         """One matrix from (input, hidden state, 1) to the gates, ordered input, forget, output, cell.
 
@@ -91,27 +135,55 @@ class LstmCheckpoint:
         admit, forget, candidate, emit = np.split(np.column_stack([weight_ih, weight_hh, bias]), 4)
         return np.vstack([admit / 2, forget / 2, emit / 2, candidate])
 
-    def _reconstruct(self, steps: np.ndarray, layers: list[np.ndarray]) -> np.ndarray:
-        """Run all windows, one per column of ``steps``, from zero state; the output bias is left to the caller."""
-        units, width = self.hidden_size, steps.shape[1]
-        inputs = [np.zeros((layer.shape[1], width), steps.dtype) for layer in layers]
-        cells = [np.zeros((units, width), steps.dtype) for _ in layers]
-        for stacked in inputs:
+
+class _Runs:
+    """The network on several inputs side by side, one per column, from zero state."""
+
+    def __init__(self, layers: list[np.ndarray], output: np.ndarray, columns: int):
+        self.layers, self.output, self.units = layers, output, len(output)
+        kind = layers[0].dtype
+        self.inputs = [np.zeros((layer.shape[1], columns), kind) for layer in layers]
+        for stacked in self.inputs:
             stacked[-1] = 1
-        gates = np.empty((4 * units, width), steps.dtype)
-        sigmoids = gates[: 3 * units]
+        self.hidden = [stacked[-self.units - 1 : -1] for stacked in self.inputs]
+        self.cells = np.zeros((len(layers), self.units, columns), kind)
+        self.gates = np.empty((4 * self.units, columns), kind)
+
+    def read(self, steps: np.ndarray) -> np.ndarray:
+        """Go on by one step per row and return the outputs; the output bias is left to the caller."""
+        gates, sigmoids = self.gates, self.gates[: 3 * self.units]
         admit, forget, emit, candidate = np.split(gates, 4)
-        rebuilt = np.empty_like(steps)
+        rebuilt = np.empty(steps.shape, steps.dtype)
         for step, signal in enumerate(steps):
-            for layer, stacked, cell in zip(layers, inputs, cells):
-                stacked[: -units - 1] = signal
+            for layer, stacked, hidden, cell in zip(self.layers, self.inputs, self.hidden, self.cells):
+                stacked[: -self.units - 1] = signal
                 np.tanh(np.matmul(layer, stacked, out=gates), out=gates)
                 sigmoids *= 0.5
                 sigmoids += 0.5
                 candidate *= admit
                 cell *= forget
                 cell += candidate
-                signal = np.tanh(cell, out=stacked[-units - 1 : -1])
+                signal = np.tanh(cell, out=hidden)
                 signal *= emit
-            np.matmul(self.tensors["fc.weight"][0], signal, out=rebuilt[step])
+            np.matmul(self.output, signal, out=rebuilt[step])
         return rebuilt
+
+    def state(self) -> np.ndarray:
+        """A copy of the cells and hidden states, by layer, unit and column."""
+        return np.array([self.cells, self.hidden])
+
+    def differs_from_next(self, earlier: np.ndarray) -> np.ndarray:
+        """Whether each column's state is further than a step's rounding from the next column's ``earlier`` state.
+
+        Every unit is held to the size of its own cell and of the terms summed into it, however small those are.
+        """
+        terms = [np.abs(layer[-self.units :]) @ np.abs(stacked) for layer, stacked in zip(self.layers, self.inputs)]
+        rounding = 2 * np.finfo(earlier.dtype).eps * (np.minimum(terms, 1) + np.abs(self.cells))
+        return ~(np.abs(self.state()[..., :-1] - earlier[..., 1:]) <= rounding[..., :-1]).all(axis=(0, 1, 2))
+
+
+def _without_overlaps(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows end to end, and where each starts. One that is the last moved on by a step adds only one value."""
+    new = np.ones(windows.shape, bool)
+    new[1:, :-1] = (windows[1:, :-1] != windows[:-1, 1:]).any(axis=1, keepdims=True)
+    return windows[new], np.cumsum(new.sum(axis=1)) - windows.shape[1]
