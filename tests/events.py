@@ -11,6 +11,8 @@ class Work:
     rows_read: int = 0
     rows_written: int = 0
     bytes_shuffled: int = 0
+    most_task_memory: int = 0
+    most_rows_dealt: int = 0
     plan_nodes: set[str] = field(default_factory=set)
 
     def add(self, event: dict) -> None:
@@ -18,6 +20,8 @@ class Work:
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             self.rows_written += metrics["Output Metrics"]["Records Written"]
             self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            self.most_task_memory = max(self.most_task_memory, metrics["Peak Execution Memory"])
+            self.most_rows_dealt = max(self.most_rows_dealt, metrics["Shuffle Read Metrics"]["Total Records Read"])
         nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
         for node in nodes:
             self.plan_nodes.add(node["nodeName"])
