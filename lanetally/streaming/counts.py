@@ -16,9 +16,10 @@ from lanetally.functions.clock import STEP_MINUTES, floor_time, minutes, slot_of
 from lanetally.functions.labels import device_identity
 from lanetally.operators.lookup import Lookup
 from lanetally.operators.profile import totals_by
+from lanetally.operators.repeats import per_distinct_row
 from lanetally.operators.rollup import feed_readings, gate_readings, is_placeable, roll_up
 from lanetally.plans.inputs import CountOptions
-from lanetally.runtime import concurrently
+from lanetally.runtime import concurrently, materialize
 from lanetally.sources.columns import ddl
 from lanetally.sources.counts import COUNT_COLUMNS, GRAIN, RUNNING_TOTALS, VALUE_COLUMNS, count_table
 from lanetally.sources.feeds import GATE
@@ -83,14 +84,19 @@ def stream_gate_dedup_rollup(
     schema = ddl({name: COUNT_COLUMNS[name] for name in (*GRAIN, "vehicle_count")})
     counts = warehouse.table("distinct_gate_counts", schema, by_day("start_time"), summed("vehicle_count"))
 
+    def unseen(rows: DataFrame) -> DataFrame:
+        if not seen.version:
+            return per_distinct_row(rows, list(identity))
+        starts = Lookup(per_distinct_row(rows, [GATE.start]))
+        (hours,) = starts.frame.agg(F.collect_set(seen.split.period())).first()
+        # The sieve lets a few more stored crossings through than needed; they are not new, so they are dropped below.
+        stored = materialize(starts.sieve(seen.read(hours), [GATE.start])[0])
+        both = rows.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        return per_distinct_row(both, list(identity), F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+
     def apply(batch: Batch) -> None:
         if batch.is_due(seen):
-            fresh = batch.rows.distinct()
-            if seen.version:
-                starts = Lookup(batch.rows.select(GATE.start).distinct())
-                (hours,) = starts.frame.agg(F.collect_set(seen.split.period())).first()
-                fresh = fresh.subtract(starts.join(seen.read(hours), [GATE.start], "left_semi"))
-            seen.append(fresh, batch.mark)
+            seen.append(unseen(batch.rows), batch.mark)
         crossings = seen.read_last_written().withColumn("received_at", F.lit(None))
         batch.append(counts, roll_up(gate_readings(crossings), apart=[]))
 
