@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -38,7 +39,7 @@ def tensor_shapes(hidden_size: int, num_layers: int) -> dict[str, tuple[int, ...
 class LstmCheckpoint:
     """Validated weights, the window length they are meant for, and the ``precision`` to run them in.
 
-    ``float32`` is twice as fast as ``float64`` and moves a score by about a millionth of it.
+    ``float32`` is up to twice as fast as ``float64`` and moves a score by about a millionth of it.
     """
 
     seq_len: int
@@ -78,7 +79,7 @@ class LstmCheckpoint:
             chunk = windows[start : start + size]
             steps = np.zeros((windows.shape[1], size), self.precision)
             steps[:, : len(chunk)] = chunk.T
-            rebuilt = _Runs(layers, self.tensors["fc.weight"][0], size).read(steps)
+            rebuilt = self._runs(layers).read(steps)
             errors[start : start + size] = self._errors(rebuilt.T[: len(chunk)], chunk)
         return errors
 
@@ -96,7 +97,7 @@ class LstmCheckpoint:
         values, starts = _without_overlaps(windows)
         # Chunks overlap by one run, so that each run has the next beside it.
         layers, stride = self._fused_layers(), self._chunk_size() - 1
-        runs = {at: _Runs(layers, self.tensors["fc.weight"][0], stride + 1) for at in range(0, len(values), stride)}
+        runs = {at: self._runs(layers) for at in range(0, len(values), stride)}
         steps = sliding_window_view(np.pad(values.astype(self.precision), (0, stride + width)), stride + 1)
         outputs, apart = np.zeros((width, len(runs) * stride), self.precision), np.ones(len(runs) * stride, bool)
         errors, unfinished = np.empty(len(windows)), np.arange(len(windows))
@@ -120,8 +121,15 @@ class LstmCheckpoint:
     def _chunk_size(self) -> int:
         return max(_CHUNK_CELLS // self.hidden_size // 64, 1) * 64
 
+    def _runs(self, layers: list[np.ndarray]) -> _Runs:
+        return _Runs(layers, self.tensors["fc.weight"][0], self._chunk_size(), self.precision)
+
     def _fused_layers(self) -> list[np.ndarray]:
-        return [self._fused_layer(layer).astype(self.precision) for layer in range(self.num_layers)]
+        """The layers' matrices, widened to double precision if a window's place would otherwise show in its score."""
+        layers = [self._fused_layer(layer).astype(self.precision) for layer in range(self.num_layers)]
+        if all(_rounds_columns_alike(layer.shape, self._chunk_size(), self.precision) for layer in layers):
+            return layers
+        return [layer.astype(float) for layer in layers]
 
     def _fused_layer(self, layer: int) -> np.ndarray:
         """One matrix from (input, hidden state, 1) to the gates, ordered input, forget, output, cell.
@@ -139,9 +147,8 @@ class LstmCheckpoint:
 class _Runs:
     """The network on several inputs side by side, one per column, from zero state."""
 
-    def __init__(self, layers: list[np.ndarray], output: np.ndarray, columns: int):
+    def __init__(self, layers: list[np.ndarray], output: np.ndarray, columns: int, kind: str):
         self.layers, self.output, self.units = layers, output, len(output)
-        kind = layers[0].dtype
         self.inputs = [np.zeros((layer.shape[1], columns), kind) for layer in layers]
         for stacked in self.inputs:
             stacked[-1] = 1
@@ -182,6 +189,17 @@ class _Runs:
         return ~(np.abs(self.state()[..., :-1] - earlier[..., 1:]) <= rounding[..., :-1]).all(axis=(0, 1, 2))
 
 
+@cache
+def _rounds_columns_alike(shape: tuple[int, int], columns: int, kind: str) -> bool:
+    """Whether this machine's matrix product gives equal columns equal results.
+
+    OpenBLAS's single-precision kernel for AVX2 does not: how it rounds depends on a column's place.
+    """
+    random = np.random.default_rng(0)
+    product = random.standard_normal(shape, kind) @ np.tile(random.standard_normal((shape[1], 1), kind), columns)
+    return bool((product == product[:, :1]).all())
+
+
 def _without_overlaps(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows end to end, and where each starts. One that is the last moved on by a step adds only one value."""
     new = np.ones(windows.shape, bool)
